@@ -1,0 +1,26 @@
+"""Helpers for composing Spark SQL expressions."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def text(value: str) -> str:
+    """A string as a literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def listed(names: Iterable[str]) -> str:
+    """Column names as a comma-separated list of identifiers."""
+    return ", ".join(map(quoted, names))
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """SQL expressions as columns, for methods such as `agg` that take no text."""
+    return [F.expr(expression) for expression in expressions]

@@ -1,0 +1,145 @@
+"""Window operations that stay parallel when one group, or the whole table, must be put in order.
+
+A plain window gives each group to one task, and one vessel id can hold a third of a feed.
+`Ordering` cuts such groups into consecutive slices of about equal size and runs the window per
+slice. What a slice needs from the others (a count, a border row) comes from a summary with one
+row per slice, whose size is set by the number of shuffle partitions and not by the data.
+
+A sample decides only where the cuts go. Results are exact, and the same for any cuts.
+"""
+
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from plimsoll.functions.sql import exprs, listed, quoted, text
+from plimsoll.operators.joins import lookup
+
+SLICE = "_slice"
+SLICE_ROWS_SETTING = "spark.plimsoll.minSliceRows"
+_DEFAULT_SLICE_ROWS = 16_384
+_SLICES_PER_PARTITION = 4
+_SAMPLES_PER_SLICE = 32
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+
+
+@dataclass(frozen=True)
+class Ordering:
+    """Rows grouped by `keys` and ascending by `order`, nulls first.
+
+    Once planned, it applies to any DataFrame with those columns. Rows that tie in `order` stay in
+    one slice, so end `order` with a unique column where many can tie.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    in_large_group: str
+    slice_no: str
+
+    @classmethod
+    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
+        """Find the large groups and where to cut them, in one pass over `keys` and `order`."""
+        group_hash = f"xxhash64({listed(keys)})" if keys else "0L"
+        point = f"struct({listed([*keys, *order])})"
+        points = rows.selectExpr(f"{group_hash} AS group_hash", f"{point} AS point")
+        cuts = _choose_cuts(points)
+        if keys and not cuts:
+            return cls(keys, order, "false", "0")
+        # Groups are told apart by hash. One that collides with a large group is merely treated as large.
+        in_large_group = f"{group_hash} IN ({', '.join(f'{group}L' for group in cuts)})" if keys else "true"
+        all_cuts = [cut for group_cuts in cuts.values() for cut in group_cuts]
+        point_type = f"struct<{points.schema['point'].dataType.toNullable().toDDL()}>"
+        return cls(keys, order, in_large_group, f"IF({in_large_group}, {_count_cuts(point, point_type, all_cuts)}, 0)")
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add the column `SLICE`, which never decreases along a group's order.
+
+        The other methods leave it in place, so that a chain of them shuffles only once.
+        """
+        return rows if SLICE in rows.columns else rows.selectExpr("*", f"{self.slice_no} AS {SLICE}")
+
+    def number(self, rows: DataFrame, name: str, size: str | None = None, weight: str = "1") -> DataFrame:
+        """Add each row's place in its group from 0 as `name`, and the group's row count as `size`.
+
+        With `weight`, a row counts that many times.
+        """
+        rows = self.sliced(rows)
+        others = self._per_slice(rows, f"sum({weight}) AS _weight").selectExpr(
+            *self._slice_keys(),
+            f"sum(_weight) OVER ({self._across()} {_EARLIER}) AS _before",
+            f"sum(_weight) OVER ({self._across(ordered=False)}) AS _total",
+        )
+        local = f"row_number() OVER ({self._along()}) - 1L"
+        if weight != "1":
+            local = f"sum({weight}) OVER ({self._along()} {_SO_FAR}) - {weight}"
+        windows, results = [f"{local} AS _local"], {name: "_local + nvl(_before, 0)"}
+        if size:
+            windows.append(f"sum({weight}) OVER (PARTITION BY {', '.join(self._slice_keys())}) AS _local_total")
+            results[size] = "nvl(_total, _local_total)"
+        return self._combine(rows.selectExpr("*", *windows), others, results).drop("_local", "_local_total")
+
+    def neighbours(self, rows: DataFrame, value: str, before: str | None = None, after: str | None = None) -> DataFrame:
+        """Add the nearest non-null `value` among earlier rows as `before`, and among later rows as `after`."""
+        rows = self.sliced(rows)
+        sides = [side for side in [(before, "lag", "max_by"), (after, "lead", "min_by")] if side[0]]
+        rank = quoted(self.order[0]) if len(self.order) == 1 else f"struct({listed(self.order)})"
+        ends = [f"{pick}({value}, IF({value} IS NULL, NULL, {rank})) AS _end_{name}" for name, _, pick in sides]
+        borders = [f"{shift}(_end_{name}) IGNORE NULLS OVER ({self._across()}) AS _far_{name}" for name, shift, _ in sides]
+        windows = [f"{shift}({value}) IGNORE NULLS OVER ({self._along()}) AS {name}" for name, shift, _ in sides]
+        others = self._per_slice(rows, *ends).selectExpr(*self._slice_keys(), *borders)
+        return self._combine(rows.selectExpr("*", *windows), others, {name: f"nvl({name}, _far_{name})" for name, *_ in sides})
+
+    def _per_slice(self, rows: DataFrame, *aggregates: str) -> DataFrame:
+        return rows.where(self.in_large_group).groupBy(*self._slice_keys()).agg(*exprs(*aggregates))
+
+    def _combine(self, local: DataFrame, others: DataFrame, results: dict[str, str]) -> DataFrame:
+        # `others` has at most one row per cut and one per large group, so it is safe to broadcast.
+        joined = lookup(local, F.broadcast(others), [*self.keys, SLICE])
+        borrowed = others.columns[len(self.keys) + 1 :]
+        return joined.withColumns({name: F.expr(result) for name, result in results.items()}).drop(*borrowed)
+
+    def _slice_keys(self) -> list[str]:
+        return [*map(quoted, self.keys), SLICE]
+
+    def _along(self) -> str:
+        return f"PARTITION BY {', '.join(self._slice_keys())} ORDER BY {listed(self.order)}"
+
+    def _across(self, ordered: bool = True) -> str:
+        group = listed(self.keys) or f"{SLICE} >= 0"
+        return f"PARTITION BY {group} ORDER BY {SLICE}" if ordered else f"PARTITION BY {group}"
+
+
+def _choose_cuts(points: DataFrame) -> dict[int, list]:
+    """For each group that fills at least two slices, the points at which a new slice starts."""
+    settings = points.sparkSession.conf
+    slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
+    stride = min(_SAMPLES_PER_SLICE, slice_rows)
+    budget = stride * _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    sample = points.sample(stride / slice_rows, seed=0).persist()
+    try:
+        n_sampled = sample.count()
+        if n_sampled < 2 * stride:
+            return {}
+        large = (
+            sample.sample(min(1.0, budget / n_sampled), seed=1)
+            .groupBy("group_hash")
+            .agg(F.expr("sort_array(collect_list(point)) AS points"))
+            .where(f"size(points) >= {2 * stride}")
+            .selectExpr("group_hash", f"to_json(filter(points, (point, i) -> i > 0 AND i % {stride} = 0)) AS cuts")
+        )
+        return {group: json.loads(cuts) for group, cuts in large.collect()}
+    finally:
+        sample.unpersist()
+
+
+def _count_cuts(point: str, point_type: str, cuts: list) -> str:
+    """An expression for the number of cuts at or below `point`, by binary search."""
+    table = f"sort_array(from_json({text(json.dumps(cuts))}, {text(f'array<{point_type}>')}))"
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(1, len(cuts).bit_length()))))
+    advance = f"IF(get({table}, _found + _step - 1) <= _point, _found + _step, _found)"
+    # The outer lambda evaluates the point once instead of at every step.
+    return f"transform(array({point}), _point -> aggregate(array({steps}), 0, (_found, _step) -> {advance}))[0]"

@@ -1,0 +1,185 @@
+"""Interpolate gridded weather at the place and time of each message.
+
+Forecast rows become one row per node, and nodes become one row per cell holding its eight
+corners. A message then needs a single equi-join, whatever the number of parameters.
+"""
+
+import itertools
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from plimsoll.functions.fields import VALID_POSITION, if_finite
+from plimsoll.functions.sql import exprs, quoted, text
+from plimsoll.functions.time import SECOND, instant_micros, slot
+from plimsoll.operators.joins import lookup
+from plimsoll.schema import WEATHER_PARAMETERS
+
+NODE = ("ti", "yi", "xi")
+CORNERS = list(itertools.product((0, 1), repeat=3))
+_FRACTIONS = ("_tf", "_yf", "_xf")
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Nodes at multiples of `seconds` in time and of `degrees` in latitude and longitude.
+
+    A node is named by its multiples `ti`, `yi` and `xi`, and a cell by its lowest corner.
+    """
+
+    degrees: float = 0.25
+    seconds: int = 6 * 3600
+
+    @property
+    def micros(self) -> int:
+        """The time step in microseconds."""
+        return self.seconds * SECOND
+
+    def steps(self, degrees: str) -> str:
+        """A latitude or longitude measured in grid steps."""
+        return f"({degrees} * {1 / self.degrees!r}D)"
+
+    def degrees_at(self, steps: str) -> str:
+        """The latitude or longitude that lies this many steps from zero."""
+        return f"({steps} / {1 / self.degrees!r}D)"
+
+    def on_node(self) -> str:
+        """True for a forecast row that lies exactly on a node."""
+        places = [f"abs({axis}) < 1E15 AND {self.degrees_at(f'rint({self.steps(axis)})')} = {axis}" for axis in ("lat", "lon")]
+        return f"(pmod(unix_micros(valid_time), {self.micros}) = 0 AND {' AND '.join(places)})"
+
+    def coordinates(self) -> list[str]:
+        """`valid_time`, `lat` and `lon` of a node."""
+        return [
+            f"timestamp_micros(ti * {self.micros}) AS valid_time",
+            f"{self.degrees_at('yi')} AS lat",
+            f"{self.degrees_at('xi')} AS lon",
+        ]
+
+
+STANDARD_GRID = Grid()
+
+
+def is_parameter(parameters: dict[str, str]) -> str:
+    """True for a forecast row of one of these parameters."""
+    return f"parameter_name IN ({', '.join(map(text, parameters.values()))})"
+
+
+def node_rows(forecasts: DataFrame, parameters: dict[str, str], grid: Grid = STANDARD_GRID) -> DataFrame:
+    """The forecast rows of these parameters that lie on a node. Values that are not finite become null."""
+    return forecasts.where(f"{is_parameter(parameters)} AND {grid.on_node()}").selectExpr(
+        f"unix_micros(valid_time) DIV {grid.micros} AS ti",
+        f"try_cast(rint({grid.steps('lat')}) AS bigint) AS yi",
+        f"try_cast(rint({grid.steps('lon')}) AS bigint) AS xi",
+        "parameter_name",
+        "issued_at",
+        f"{if_finite('value')} AS value",
+    )
+
+
+def issue_of(parameter: str) -> str:
+    """A row's `issued_at` if it is of this parameter, else null, which aggregates pass over."""
+    return f"IF(parameter_name = {text(parameter)}, issued_at, NULL)"
+
+
+def current_nodes(forecasts: DataFrame, parameters: dict[str, str] = WEATHER_PARAMETERS, grid: Grid = STANDARD_GRID) -> DataFrame:
+    """One row per node with a column per parameter: the value of its latest issue, even if null."""
+    latest = [f"max_by(value, {issue_of(name)}) AS {quoted(column)}" for column, name in parameters.items()]
+    return node_rows(forecasts, parameters, grid).groupBy(*NODE).agg(*exprs(*latest))
+
+
+def corner(column: str, number: int) -> str:
+    """The cell column that holds a node column's value at one of the `CORNERS`."""
+    return quoted(f"_{column}_{number}")
+
+
+def as_cells(nodes: DataFrame) -> DataFrame:
+    """One row per cell that touches a node, with every node column at each of its corners."""
+    columns = [name for name in nodes.columns if name not in NODE]
+    offsets = ", ".join(f"struct({number} AS _corner, {t} AS _t, {y} AS _y, {x} AS _x)" for number, (t, y, x) in enumerate(CORNERS))
+    values = [
+        f"any_value(IF(_corner = {number}, {quoted(column)}, NULL), true) AS {corner(column, number)}"
+        for column in columns
+        for number in range(len(CORNERS))
+    ]
+    return (
+        nodes.selectExpr("*", f"inline(array({offsets}))")
+        .selectExpr("ti - _t AS ti", "yi - _y AS yi", "xi - _x AS xi", "_corner", *map(quoted, columns))
+        # A cell has eight rows at most. Shuffling them narrow is cheaper than combining them first.
+        .repartition(*NODE)
+        .groupBy(*NODE)
+        .agg(*exprs(*values))
+    )
+
+
+def locate(points: DataFrame, micros: str, grid: Grid = STANDARD_GRID) -> DataFrame:
+    """Add the cell of each point and its place within it; null without a valid position and a time."""
+    y, x = (f"IF({VALID_POSITION}, {grid.steps(axis)}, NULL)" for axis in ("lat", "lon"))
+    return points.selectExpr("*", f"{micros} AS _t", f"{y} AS _y", f"{x} AS _x").selectExpr(
+        "* EXCEPT (_t, _y, _x)",
+        f"{slot('_t', grid.micros)} AS ti",
+        "floor(_y) AS yi",
+        "floor(_x) AS xi",
+        f"pmod(_t, {grid.micros}) / {grid.micros}D AS _tf",
+        "_y - floor(_y) AS _yf",
+        "_x - floor(_x) AS _xf",
+    )
+
+
+def needed(number: int) -> str:
+    """True if the corner has weight for a located point, which it lacks on the opposite face."""
+    return "(" + (" AND ".join(f"{fraction} > 0" for fraction, far in zip(_FRACTIONS, CORNERS[number]) if far) or "true") + ")"
+
+
+def blend(column: str) -> str:
+    """A located point's value, linear on each axis. It is null if a needed corner is."""
+    terms = [corner(column, number) for number in range(len(CORNERS))]
+    for fraction in reversed(_FRACTIONS):
+        pairs = zip(terms[::2], terms[1::2])
+        terms = [f"({near} * (1 - {fraction}) + IF({fraction} > 0, {far} * {fraction}, 0D))" for near, far in pairs]
+    return terms[0]
+
+
+def interpolate_cells(
+    points: DataFrame, cells: DataFrame, columns: Sequence[str], micros: str = instant_micros(), grid: Grid = STANDARD_GRID
+) -> DataFrame:
+    """Add or replace `columns` at each point's `lat`, `lon` and time. Every point is kept."""
+    others = [quoted(name) for name in points.columns if name not in columns]
+    values = [f"{blend(column)} AS {quoted(column)}" for column in columns]
+    return lookup(locate(points, micros, grid), cells, NODE).selectExpr(*others, *values)
+
+
+def interpolate(
+    points: DataFrame,
+    forecasts: DataFrame,
+    parameters: dict[str, str] = WEATHER_PARAMETERS,
+    micros: str = instant_micros(),
+    grid: Grid = STANDARD_GRID,
+) -> DataFrame:
+    """Add a column for each of `parameters`, a mapping from column name to parameter name.
+
+    The time is read from `timestamp` unless `micros` gives another expression. Nothing is
+    extrapolated, longitude does not wrap, and a direction is treated as a plain number.
+    """
+    return interpolate_cells(points, as_cells(current_nodes(forecasts, parameters, grid)), list(parameters), micros, grid)
+
+
+def interpolate_direction(points: DataFrame, forecasts: DataFrame, column: str, parameter: str, grid: Grid = STANDARD_GRID) -> DataFrame:
+    """Interpolate an angle in degrees as a unit vector, so that 350 and 10 meet at 0.
+
+    Also adds `steadiness`, the length of the mean vector. Where the corners cancel out there is
+    no direction.
+    """
+    vectors = current_nodes(forecasts, {"angle": parameter}, grid).selectExpr(
+        *NODE, "sin(radians(angle)) AS _east", "cos(radians(angle)) AS _north"
+    )
+    return (
+        interpolate_cells(points, as_cells(vectors), ["_east", "_north"], grid=grid)
+        .selectExpr("* EXCEPT (_east, _north)", "degrees(atan2(_east, _north)) AS _angle", "hypot(_east, _north) AS _length")
+        .selectExpr(
+            "* EXCEPT (_angle, _length)",
+            f"CASE WHEN _length < 1E-6 THEN NULL WHEN abs(_angle) <= 1E-7 THEN 0D ELSE pmod(_angle, 360D) END AS {quoted(column)}",
+            "IF(_length > 1, 1D, _length) AS steadiness",
+        )
+    )
