@@ -1 +1 @@
-"""Scalar expressions, returned as Spark SQL text for `selectExpr`, `where` and `F.expr`."""
+"""Column expressions for message fields, times, positions, radio sentences and file names."""

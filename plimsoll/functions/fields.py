@@ -1,44 +1,75 @@
 """What a message field holds: whether it is there at all, and whether its value is usable."""
 
+import math
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
-from plimsoll.functions.sql import quoted, text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-VALID_POSITION = "(lat BETWEEN -90D AND 90D AND lon BETWEEN -180D AND 180D)"
-KNOWN_SPEED = "(speed >= 0D AND speed < 102.3D)"
-KNOWN_COURSE = "(course >= 0D AND course < 360D)"
-LYING_STILL = "(speed >= 0D AND speed < 0.5D)"
-UNDER_WAY = "(speed >= 1D AND speed < 102.3D)"
+from plimsoll.functions.columns import ColumnOrName, as_column, is_true, quoted
 
 
-def present(*names: str) -> str:
+def present(*names: str) -> Column:
     """True if the message carries all these keys. A key sent with a nil value is present."""
-    tests = [f"({quoted(name)} IS NOT NULL OR array_contains(nil_keys, {text(name)}) <=> true)" for name in names]
-    return "(" + (" AND ".join(tests) or "true") + ")"
+    carried = (F.isnotnull(quoted(name)) | is_true(F.array_contains("nil_keys", name)) for name in names)
+    return reduce(and_, carried) if names else F.lit(True)
 
 
-def present_keys(names: Iterable[str]) -> str:
+def present_keys(names: Iterable[str]) -> Column:
     """The array of those `names` that the message carries, in code point order."""
-    candidates = ", ".join(f"IF({present(name)}, {text(name)}, NULL)" for name in sorted(names))
-    return f"array_compact(array({candidates}))"
+    labels, blank = {name: F.lit(name) for name in sorted(names)}, F.lit("")
+    unless_null = (F.nvl2(quoted(name), label, blank) for name, label in labels.items())
+    with_value = F.array_remove(F.array(*unless_null), blank)
+    with_nil = F.array_intersect("nil_keys", F.array(*labels.values()))
+    has_nil = F.exists("nil_keys", F.isnotnull)
+    return F.when(has_nil, F.sort_array(F.array_union(with_value, with_nil))).otherwise(with_value)
 
 
-def known(measure: str) -> str:
+def valid_position() -> Column:
+    """True if `lat` and `lon` are in range; transponders send 91 and 181 for "not given"."""
+    return F.expr("lat >= -90 AND lat <= 90 AND lon >= -180 AND lon <= 180")
+
+
+def known_speed() -> Column:
+    """True if `speed` is a measurement; 102.3 knots stands for "not given"."""
+    return F.expr("speed >= 0 AND speed < 102.3")
+
+
+def known_course() -> Column:
+    """True if `course` is a measurement; 360 degrees stands for "not given"."""
+    return F.expr("course >= 0 AND course < 360")
+
+
+def lying_still() -> Column:
+    """True for a known speed below half a knot."""
+    return F.expr("speed >= 0 AND speed < 0.5")
+
+
+def under_way() -> Column:
+    """True for a known speed of at least one knot."""
+    return F.expr("speed >= 1 AND speed < 102.3")
+
+
+def known(measure: ColumnOrName) -> Column:
     """True for a finite value above zero; transponders send zero for "not given"."""
-    return f"({measure} > 0 AND {measure} < double('Infinity'))"
+    measure = as_column(measure)
+    return (measure > 0) & (measure < math.inf)
 
 
-def if_known(measure: str) -> str:
+def if_known(measure: ColumnOrName) -> Column:
     """The value if it is known, else null."""
-    return f"IF({known(measure)}, {measure}, NULL)"
+    measure = as_column(measure)
+    return F.when(known(measure), measure)
 
 
-def if_finite(number: str) -> str:
+def if_finite(number: ColumnOrName) -> Column:
     """The value, with NaN and the infinities turned into null."""
-    return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"
+    number = as_column(number)
+    return F.when(F.abs(number) < math.inf, number)
 
 
-def is_digits(value: str, count: int) -> str:
+def is_digits(text: ColumnOrName, count: int) -> Column:
     """True if the text is exactly `count` ASCII digits."""
-    pattern = rf"\A[0-9]{{{count}}}\z"
-    return f"({value} RLIKE {text(pattern)})"
+    return as_column(text).rlike(rf"\A[0-9]{{{count}}}\z")

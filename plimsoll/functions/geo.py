@@ -1,7 +1,10 @@
-"""Distances on a spherical Earth."""
+"""Distances on a spherical Earth. A point is a struct with `lat` and `lon`; a fix also has `micros`."""
 
 import math
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from plimsoll.functions.time import HOUR
 
 EARTH_RADIUS_KM = 6371.0
@@ -9,21 +12,24 @@ KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 METRES_PER_NAUTICAL_MILE = 1852.0
 
 
-def distance_km(a: str, b: str) -> str:
-    """Great-circle distance between two points, each given as the prefix of its `lat` and `lon`."""
-    haversine = (
-        f"pow(sin(radians({b}lat - {a}lat) / 2), 2)"
-        f" + cos(radians({a}lat)) * cos(radians({b}lat)) * pow(sin(radians({b}lon - {a}lon) / 2), 2)"
+def distance_km(a: str, b: str) -> Column:
+    """Great-circle distance between the points in two columns."""
+    haversine = F.expr(
+        f"pow(sin(radians({b}.lat - {a}.lat) / 2), 2)"
+        f" + cos(radians({a}.lat)) * cos(radians({b}.lat)) * pow(sin(radians({b}.lon - {a}.lon) / 2), 2)"
     )
     # Between antipodes the root can come out a hair above 1, where the arcsine is NaN.
-    return f"({2 * EARTH_RADIUS_KM}D * nanvl(asin(sqrt({haversine})), pi() / 2))"
+    return F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_KM)
 
 
-def speed_kmh(a: str, b: str) -> str:
-    """Speed needed to get from fix `a` to the later fix `b`, each also having `micros`."""
-    return f"try_divide({distance_km(a, b)}, ({b}micros - {a}micros) / {HOUR}D)"
+def speed_kmh(a: str, b: str) -> Column:
+    """Speed needed to get from the fix in column `a` to the later one in `b`."""
+    return F.try_divide(distance_km(a, b), (F.col(f"{b}.micros") - F.col(f"{a}.micros")) / HOUR)
 
 
-def cell_index(degrees: str, cells_per_degree: int) -> str:
-    """The grid row or column that holds a latitude or longitude."""
-    return f"int(floor({degrees} * {cells_per_degree}))"
+def grid_cell(cells_per_degree: int) -> list[Column]:
+    """`cell_y` and `cell_x`, the row and column of the cell that holds `lat` and `lon`."""
+    return [
+        F.floor(F.col(degrees) * cells_per_degree).cast("int").alias(name)
+        for name, degrees in (("cell_y", "lat"), ("cell_x", "lon"))
+    ]

@@ -8,30 +8,38 @@ from operator import xor
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from plimsoll.functions.sql import text
+from plimsoll.functions.columns import ColumnOrName
 
 # The fields with which every payload begins, and their widths in bits.
 HEADER_BITS = {"raw_type": 6, "raw_repeat": 2, "raw_mmsi": 30}
 
 _SENTENCE = re.compile(r"[^\r\n]+")
-_CHECKED = re.compile(r"!([\x00-\x7f]*)\*([0-9A-Fa-f]{2})")
+_CHECKED = re.compile(r"!(?P<body>[\x00-\x7f]*)\*(?P<checksum>[0-9A-Fa-f]{2})")
 
 
-def sentences(nmea: str) -> str:
+def sentences(nmea: ColumnOrName) -> Column:
     """The array of the non-empty lines of `nmea`."""
-    return f"regexp_extract_all({nmea}, {text(_SENTENCE.pattern)}, 0)"
+    return F.regexp_extract_all(nmea, F.lit(_SENTENCE.pattern), 0)
 
 
 def count_sound_sentences(nmea: str | None) -> tuple[int, int]:
     """How many sentences a message has, and how many of them match their checksum."""
-    lines = _SENTENCE.findall(nmea or "")
+    if not nmea:
+        return 0, 0
+    lines = _SENTENCE.findall(nmea)
     checked = filter(None, map(_CHECKED.fullmatch, lines))
-    return len(lines), sum(reduce(xor, line[1].encode(), 0) == int(line[2], 16) for line in checked)
+    return len(lines), sum(reduce(xor, line["body"].encode(), 0) == int(line["checksum"], 16) for line in checked)
 
 
 def read_payload_fields(batches: Iterator[pa.RecordBatch], widths: dict[str, int]) -> Iterator[pa.RecordBatch]:
-    """Replace the column `payload` by its leading unsigned bit fields, at most 60 bits in all."""
+    """Replace the column `payload` by its leading unsigned bit fields, at most 60 bits in all.
+
+    Each character stands for six bits. The fields are null if the payload is too short or holds
+    other characters there.
+    """
     n_characters = -(-sum(widths.values()) // 6)
     sextets = np.zeros(256, np.int64)
     sextets[[*range(48, 88), *range(96, 120)]] = np.arange(64)
@@ -45,5 +53,6 @@ def read_payload_fields(batches: Iterator[pa.RecordBatch], widths: dict[str, int
         bits = sextets[codes.reshape(-1, n_characters)] @ place_values
         result = batch.drop_columns("payload")
         for (name, width), shift in zip(widths.items(), shifts):
-            result = result.append_column(name, pa.array(bits >> shift & (1 << width) - 1, mask=~np.asarray(readable)))
+            values = (bits >> shift) & ((1 << width) - 1)
+            result = result.append_column(name, pa.array(values, mask=~np.asarray(readable)))
         yield result

@@ -1,16 +1,19 @@
 """File names as expressions."""
 
-from plimsoll.functions.sql import text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from plimsoll.functions.columns import ColumnOrName, as_column
 
-def numbered_path(pattern: str, number: str) -> str:
-    """The pattern with the unpadded number in place of its one `%s`."""
+
+def numbered_path(pattern: str, number: ColumnOrName) -> Column:
+    """The pattern with the unpadded number in place of its one `%s`. Any other `%` stands for itself."""
     if pattern.count("%s") != 1:
         raise ValueError(f"A file pattern needs exactly one %s: {pattern!r}")
     before, after = pattern.split("%s")
-    return f"concat({text(before)}, string({number}), {text(after)})"
+    return F.concat(F.lit(before), as_column(number).cast("string"), F.lit(after))
 
 
-def base_name(path: str) -> str:
+def base_name(path: ColumnOrName) -> Column:
     """A path without its folder."""
-    return f"substring_index({path}, '/', -1)"
+    return F.substring_index(path, "/", -1)

@@ -1,6 +1,12 @@
-"""Message times. No result depends on the time zone of the session or the machine."""
+"""Message times. No result depends on the time zone of the session or the machine.
 
-from plimsoll.functions.sql import text
+Times are compared and subtracted as microseconds since 1970, and durations are given in that unit.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from plimsoll.functions.columns import ColumnOrName, as_column
 
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
@@ -14,33 +20,34 @@ _READABLE = (
 )
 
 
-def instant(timestamp: str = "timestamp") -> str:
+def instant(text: ColumnOrName = "timestamp") -> Column:
     """The instant that an ISO 8601 text from 1970 to 2099 names, else null. No zone means UTC."""
-    zoned = f"endswith({timestamp}, 'Z') OR substr({timestamp}, -6, 1) IN ('+', '-')"
-    in_full = f"IF({zoned}, {timestamp}, concat({timestamp}, 'Z'))"
-    return f"try_cast(IF({timestamp} RLIKE {text(_READABLE)}, {in_full}, NULL) AS TIMESTAMP_LTZ)"
+    text = as_column(text)
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    with_zone = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(_READABLE), with_zone).try_cast("timestamp_ltz")
 
 
-def instant_micros(timestamp: str = "timestamp") -> str:
-    """`instant` as microseconds since 1970, the form in which times are compared and subtracted."""
-    return f"unix_micros({instant(timestamp)})"
+def instant_micros(text: ColumnOrName = "timestamp") -> Column:
+    """`instant` as microseconds since 1970."""
+    return F.unix_micros(instant(text))
 
 
-def written_date(timestamp: str = "timestamp") -> str:
+def written_date(text: ColumnOrName = "timestamp") -> Column:
     """The text before the first `T`: the date as the receiver wrote it, unchecked and unshifted."""
-    return f"substring_index({timestamp}, 'T', 1)"
+    return F.substring_index(text, "T", 1)
 
 
-def utc_day(moment: str) -> str:
-    """The UTC date of a timestamp."""
-    return f"date_from_unix_date(int(floor(unix_seconds({moment}) / 86400)))"
+def epoch_seconds(moment: ColumnOrName) -> Column:
+    """A timestamp as seconds since 1970, with their fraction."""
+    return F.unix_micros(moment) / SECOND
 
 
-def day_of_micros(micros: str = "micros") -> str:
-    """The UTC date of a time in microseconds."""
-    return utc_day(f"timestamp_micros({micros})")
+def utc_day(moment: ColumnOrName) -> Column:
+    """The UTC date of a timestamp."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / (DAY // SECOND)).cast("int"))
 
 
-def slot(micros: str, width: int) -> str:
-    """The number of the `width`-long interval that holds a time; exact, also before 1970."""
-    return f"(({micros} - pmod({micros}, {width})) DIV {width})"
+def day_of_micros(micros: ColumnOrName = "micros") -> Column:
+    """The UTC date of a time in microseconds."""
+    return utc_day(F.timestamp_micros(micros))

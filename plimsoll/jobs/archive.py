@@ -1,26 +1,28 @@
 """Rewrite archives of raw message files. Records keep their bytes; faulty files give what is sound."""
 
+import posixpath
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plimsoll.functions.fields import present
-from plimsoll.functions.sql import exprs, quoted
-from plimsoll.jobs.outcome import Outcome
+from plimsoll.functions.columns import floor_div
+from plimsoll.jobs.outcome import Outcome, fault_report
 from plimsoll.operators.collections import zip_with_index
 from plimsoll.operators.joins import lookup
 from plimsoll.operators.messages import WITH_DRAUGHT, with_nil_keys
-from plimsoll.operators.ordering import SLICE, Ordering
+from plimsoll.operators.slices import SLICE, Slices
 from plimsoll.schema import MESSAGE_FIELDS
-from plimsoll.sources.catalog import Catalog, Source, list_files
-from plimsoll.sources.msgpack.encode import packed_message
+from plimsoll.sources.catalog import Source, list_files
+from plimsoll.sources.msgpack.encode import as_message, as_read
 from plimsoll.sources.msgpack.scan import Scan, count_splits, read_records, read_splits
-from plimsoll.sources.msgpack.sink import write_files, write_partitions
+from plimsoll.sources.msgpack.sink import write_files
 from plimsoll.sources.msgpack.splits import plan_splits, task_count
-from plimsoll.workspace import materialize, materialize_measured, scratch
+from plimsoll.workspace import materialize, materialize_counted, materialize_measured
 
 RECORDS_PER_FILE = 2000
+
+# The default names of filtered files, and of all other message files that are written.
 FILTERED_NAMES = "test-output-%s.msgpack"
 MESSAGE_NAMES = "ais-%s.msgpack"
 
@@ -30,10 +32,12 @@ def copy_archive(spark: SparkSession, source: Source, pattern: str) -> Outcome:
 
     An empty or missing file gives an empty copy. The manifest names each copy's `source_name`.
     """
-    catalog, report = list_files(spark, source), scratch(spark, "faults")
-    numbered = zip_with_index(catalog.files.select("path", "file_name", "size_bytes"), ["file_name", "path"], "file_no")
-    records = read_records(catalog.annotated(numbered), Scan(columns=["record"], carry=["file_no", "first_pos"], report=report))
-    written = write_files(records.withColumnRenamed("first_pos", "part"), pattern, ["pos"], catalog.n_files)
+    catalog, report = list_files(spark, source), fault_report(posixpath.dirname(pattern))
+    listing = catalog.files.select("path", "file_name", "size_bytes")
+    numbered = materialize(zip_with_index(listing, ["file_name", "path"], "file_no", catalog.n_files))
+    scan = Scan(columns=["record"], carry=["file_no", "first_pos"], report=report)
+    records = read_records(catalog.annotated(numbered), scan).withColumnRenamed("first_pos", "part")
+    written = write_files(records, pattern, ["pos"], as_read(), min_files=catalog.n_files)
     manifest = written.files.join(numbered.selectExpr("file_no", "file_name AS source_name"), "file_no")
     return Outcome(catalog, report, manifest, written).logged("Copying")
 
@@ -45,16 +49,18 @@ def filter_archive(
 
     Small input files are combined, so that an output file stands for about one task's reading.
     """
-    catalog, report = list_files(spark, source), scratch(spark, "faults")
-    # A file's first split is read by the task of this number, so whole small files share one part.
-    file_no = f"pmod(hash(path, 0L), {task_count(catalog)}) AS file_no"
-    splits = plan_splits(catalog.annotated(catalog.files.selectExpr("path", "size_bytes", file_no)))
+    catalog, report = list_files(spark, source), fault_report(folder)
+    # This is the number of the task that reads a file's first split, so whole small files share one part.
+    file_no = F.pmod(F.hash("path", F.lit(0).cast("bigint")), task_count(catalog))
+    splits = plan_splits(catalog).withColumns({"file_no": file_no, "part": F.col("byte_offset")})
     scan = Scan(columns=["record"], require=keys, carry=["path", "file_no", "part"], report=report)
-    written = write_files(read_splits(splits.selectExpr("*", "byte_offset AS part"), scan), f"{folder}/{names}", ["path", "pos"])
+    written = write_files(read_splits(splits, scan), f"{folder}/{names}", ["path", "pos"], as_read())
     return Outcome(catalog, report, written.files, written).logged("Filtering")
 
 
-def compact_archive(spark: SparkSession, source: Source, pattern: str, records_per_file: int = RECORDS_PER_FILE) -> Outcome:
+def compact_archive(
+    spark: SparkSession, source: Source, pattern: str, records_per_file: int = RECORDS_PER_FILE
+) -> Outcome:
     """Rewrite files, in order of modification time and name, as files of `records_per_file` records.
 
     A first pass counts the records of each split. That fixes every record's place, so the second
@@ -63,27 +69,30 @@ def compact_archive(spark: SparkSession, source: Source, pattern: str, records_p
     """
     if records_per_file < 1:
         raise ValueError("records_per_file must be positive.")
-    catalog, report = list_files(spark, source), scratch(spark, "faults")
-    listing = catalog.annotated(catalog.files.select("path", "file_name", "mtime", "size_bytes"))
+    catalog, report = list_files(spark, source), fault_report(posixpath.dirname(pattern))
+    splits = plan_splits(catalog.annotated(catalog.files.select("path", "file_name", "mtime", "size_bytes")))
     counted, totals = materialize_measured(
-        count_splits(plan_splits(listing), report).where("n_records > 0"), n_records="nvl(sum(n_records), 0)"
+        count_splits(splits, report).where("n_records > 0"), n_splits=F.count("*"), n_records=F.sum("n_records")
     )
-    ordering = Ordering.plan(counted, [], ["mtime", "file_name", "path", "byte_offset"])
-    placed = ordering.number(counted, "first_place", weight="n_records")
+    slices = Slices.plan(counted, [], ["mtime", "file_name", "path", "byte_offset"], n_rows=totals["n_splits"])
+    placed = materialize(slices.number(counted, "first_place", weight=F.col("n_records")))
 
     n_tasks = task_count(catalog)
-    parts = placed.selectExpr("*", f"int(first_place DIV {totals['n_records'] // n_tasks + 1}) AS part", "first_place - first_pos AS shift")
-    records = read_splits(parts.repartitionById(n_tasks, "part"), Scan(columns=["record"], carry=["part", "shift"]))
-    rows = records.selectExpr("record", "part", "shift + pos AS place", f"(shift + pos) DIV {records_per_file} AS file_no")
-    written = write_files(rows, pattern, ["place"])
-
-    first, last = f"(first_place + {records_per_file - 1}) DIV {records_per_file}", f"(first_place + n_records - 1) DIV {records_per_file}"
-    openings = (
-        placed.where(f"{first} <= {last}")
-        .selectExpr("*", f"explode(sequence({first}, {last})) AS file_no")
-        .selectExpr("file_no", "file_name AS first_file", f"first_pos + file_no * {records_per_file} - first_place AS first_pos")
+    parts = placed.withColumns(
+        {
+            "part": floor_div("first_place", (totals["n_records"] or 0) // n_tasks + 1).cast("int"),
+            "shift": F.col("first_place") - F.col("first_pos"),
+        }
+    )
+    scan = Scan(columns=["record"], carry=["part", "shift"], report=report)
+    records = (
+        read_splits(parts.repartitionById(n_tasks, "part"), scan)
+        .withColumn("place", F.col("shift") + F.col("pos"))
+        .withColumn("file_no", floor_div("place", records_per_file))
     )
-    return Outcome(catalog, report, written.files.join(openings, "file_no"), written).logged("Compaction")
+    written = write_files(records, pattern, ["place"], as_read())
+    manifest = written.files.join(_first_records(placed, records_per_file), "file_no")
+    return Outcome(catalog, report, manifest, written).logged("Compaction")
 
 
 def export_messages(
@@ -98,50 +107,20 @@ def export_messages(
 
     Files are numbered by ascending shard. A large shard is sorted and encoded in slices.
     """
-    fields, messages = list(fields), with_nil_keys(messages)
-    shards = zip_with_index(materialize(messages.select(shard).distinct()), [shard], "file_no")
-    sliced = lookup(Ordering.plan(messages, [shard], order).sliced(messages), shards, [shard])
-    n_pairs = " + ".join(f"int({present(name)})" for name in fields)
-    n_values = " + ".join(f"int({quoted(name)} IS NOT NULL)" for name in fields)
-    rows = (
-        sliced.repartition("file_no", SLICE)
-        .withColumn("record", packed_message(fields))
-        .selectExpr("file_no", f"{SLICE} AS part", *map(quoted, order), "record", f"{n_pairs} AS n_pairs", f"{n_values} AS n_values")
-    )
-    written = write_files(rows, f"{folder}/{names}", order, totals=["n_pairs", "n_values"])
-    return written.files.join(shards, "file_no").selectExpr("* EXCEPT (n_values)", "n_pairs - n_values AS n_nil")
-
-
-def index_chunks(spark: SparkSession, source: Source, records_per_chunk: int = 1000) -> DataFrame:
-    """Cut each file's records into chunks, and count the messages with a vessel id in each.
-
-    `read_splits` reads any selection of these rows without touching the rest of their files.
-    """
-    if records_per_chunk < 1:
-        raise ValueError("records_per_chunk must be positive.")
-    scan = Scan({"mmsi": "string"}, ["byte_offset", "n_bytes", "nil_keys"], carry=["path", "file_name"])
-    return (
-        read_records(list_files(spark, source), scan)
-        .groupBy("path", "file_name", F.expr(f"pos DIV {records_per_chunk} AS chunk_no"))
-        .agg(
-            *exprs(
-                "count(*) AS n_records",
-                "min(pos) AS first_pos",
-                "min(byte_offset) AS byte_offset",
-                "sum(n_bytes) AS n_bytes",
-                f"count_if({present('mmsi')}) AS n_identified",
-            )
-        )
-    )
-
-
-def profile_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Per top-level key and kind of value: in how many messages and files it occurs, and the first such file."""
-    return (
-        read_records(list_files(spark, source), Scan(columns=["keys", "value_kinds"], require=()))
-        .selectExpr("file_name", "inline(arrays_zip(keys, value_kinds)) AS (field, kind)")
-        .groupBy("field", "kind", "file_name")
-        .count()
-        .groupBy("field", "kind")
-        .agg(*exprs("sum(count) AS n_messages", "count(*) AS n_files", "min(file_name) AS first_file"))
+    shards, n_shards = materialize_counted(messages.select(shard).distinct())
+    numbered = materialize(zip_with_index(shards, [shard], "file_no", n_shards))
+    sliced = Slices.plan(messages, [shard], order).assign(with_nil_keys(messages)).withColumnRenamed(SLICE, "part")
+    rows = lookup(sliced, numbered, [shard]).repartition("file_no", "part")
+    return write_files(rows, f"{folder}/{names}", order, as_message(list(fields))).files.join(numbered, "file_no")
+
+
+def _first_records(placed: DataFrame, records_per_file: int) -> DataFrame:
+    """For each output file, the source of its first record, worked out from the splits' places."""
+    start = F.col("first_place")
+    first = floor_div(start + (records_per_file - 1), records_per_file)
+    last = floor_div(start + F.col("n_records") - 1, records_per_file)
+    return placed.withColumn("file_no", F.explode(F.when(first <= last, F.sequence(first, last)))).select(
+        "file_no",
+        F.col("file_name").alias("first_file"),
+        (F.col("first_pos") + F.col("file_no") * records_per_file - start).alias("first_pos"),
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plimsoll.operators.arrivals import MTIME_SECONDS
 from plimsoll.operators.messages import DRAUGHT_REPORT, IDENTIFIED, label_subsets
 from plimsoll.schema import DRAUGHT_FIELDS, pick
 from plimsoll.sources.catalog import Catalog, newest_file
@@ -11,32 +10,40 @@ from plimsoll.sources.msgpack.decode import as_text
 from plimsoll.sources.msgpack.scan import Scan, read_records
 from plimsoll.sources.progress import write_csv
 
-_ITEMS = {"first_identified": IDENTIFIED, "first_draught": DRAUGHT_REPORT}
+_MESSAGE_ITEMS = {"first_identified": IDENTIFIED, "first_draught": DRAUGHT_REPORT}
 _LIKELY_FILES = 16
 
 
 def write_audit(catalog: Catalog, path: str, listing: DataFrame | None = None) -> DataFrame:
-    """Replace the audit CSV, and return its items as rows.
+    """Replace the audit CSV, and return its up to three items as rows.
 
     The first line is the newest file of `listing` (by default the catalog) with its time in epoch
     seconds. Then come the first message with a vessel id and the first draught report, in full.
     """
-    newest = newest_file(catalog.files if listing is None else listing).selectExpr("'newest_file' AS item", "path", "file_name", "mtime")
+    newest = newest_file(catalog.files if listing is None else listing)
+    newest = newest.select(F.lit("newest_file").alias("item"), "path", "file_name", "mtime")
     # Messages are ordered by file name, so a draught report in the leading files settles both
     # items. Only if they hold none are all files searched.
     for searched in (catalog.leading(_LIKELY_FILES), catalog):
         items = newest.unionByName(_first_messages(searched), allowMissingColumns=True)
-        found = items.selectExpr("*", f"{MTIME_SECONDS} AS seconds").toArrow()
+        found = items.toArrow()
         by_item = {row["item"]: row for row in found.to_pylist()}
         if "first_draught" in by_item or catalog.n_files <= _LIKELY_FILES:
             break
-    lines = [[by_item["newest_file"]["path"], by_item["newest_file"]["seconds"]]] if "newest_file" in by_item else []
-    write_csv(path, lines + [[as_text(by_item[item]["record"])] for item in _ITEMS if item in by_item])
-    return items.sparkSession.createDataFrame(found.drop_columns("seconds"), items.schema.toNullable())
+
+    lines = [[as_text(by_item[item]["record"])] for item in _MESSAGE_ITEMS if item in by_item]
+    if file := by_item.get("newest_file"):
+        lines.insert(0, [file["path"], file["mtime"].timestamp()])
+    write_csv(path, lines)
+    return items.sparkSession.createDataFrame(found, items.schema.toNullable())
 
 
 def _first_messages(catalog: Catalog) -> DataFrame:
     fields = pick(DRAUGHT_FIELDS, "mmsi", "timestamp", "draught")
     scan = Scan(fields, ["record", "nil_keys"], require=IDENTIFIED, carry=["file_name", "path", "mtime"])
-    first = "min(struct(file_name, path, pos, mtime, mmsi, timestamp, draught, record)) AS first"
-    return label_subsets(read_records(catalog, scan), _ITEMS).groupBy("subset").agg(F.expr(first)).selectExpr("subset AS item", "first.*")
+    return (
+        label_subsets(read_records(catalog, scan), _MESSAGE_ITEMS)
+        .groupBy(F.col("subset").alias("item"))
+        .agg(F.min(F.struct("file_name", "path", "pos", "mtime", *fields, "record")).alias("first"))
+        .select("item", "first.*")
+    )

@@ -3,9 +3,9 @@
 import logging
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from plimsoll.functions.sql import exprs, text
-from plimsoll.operators.quality import PROBLEMS, first_deliveries, with_problems
+from plimsoll.operators.quality import first_deliveries, problem_tests, with_problems
 from plimsoll.operators.summaries import vessel_sketches
 from plimsoll.sources.store import StoredTable
 
@@ -18,9 +18,10 @@ def divide_by_quality(messages: DataFrame, clean_folder: str, quarantine_folder:
     Returns the number of messages per problem.
     """
     spark, checked, counts = messages.sparkSession, with_problems(messages), Observation()
-    per_problem = exprs(*(f"count_if(array_contains(problems, {text(name)})) AS {name}" for name in PROBLEMS))
+    per_problem = [F.count_if(F.array_contains("problems", name)).alias(name) for name in problem_tests()]
+    quarantined = checked.where("NOT clean").drop("clean").observe(counts, *per_problem)
     StoredTable(spark, clean_folder).replace(checked.where("clean").drop("clean", "problems"))
-    StoredTable(spark, quarantine_folder).replace(checked.where("NOT clean").drop("clean").observe(counts, *per_problem))
+    StoredTable(spark, quarantine_folder).replace(quarantined)
     log.info("Messages per problem: %s", counts.get)
     return counts.get
 

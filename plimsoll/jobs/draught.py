@@ -5,22 +5,20 @@ output and a repeated run replaces only its own. Messages are decoded, filtered
 one stage, without a shuffle.
 """
 
-import datetime
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plimsoll.functions.time import epoch_seconds
 from plimsoll.jobs.audit import write_audit
-from plimsoll.jobs.outcome import Outcome
-from plimsoll.operators.arrivals import MTIME_SECONDS, with_status, without_newest
+from plimsoll.jobs.outcome import Outcome, fault_report
+from plimsoll.operators.arrivals import with_status
 from plimsoll.operators.messages import DRAUGHT_REPORT, as_draught_rows
 from plimsoll.schema import DRAUGHT_COLUMNS, DRAUGHT_FIELDS, ddl
 from plimsoll.sources import files
 from plimsoll.sources.catalog import Catalog, Source, list_files, newest_file
 from plimsoll.sources.msgpack.scan import Scan, read_records
-from plimsoll.sources.progress import Batch, Ledger, Run, advancing_mark, load_mark
-from plimsoll.workspace import materialize, scratch
+from plimsoll.sources.progress import Batch, Ledger, Run, RunDate, advancing_mark, load_mark
+from plimsoll.workspace import fresh_folder, materialize
 
 TABLE_SCHEMA = f"file_name string, pos bigint, run_no int, {ddl(DRAUGHT_COLUMNS)}, run_date date, run_id string"
 
@@ -30,7 +28,7 @@ def extract_draught(
     source: Source,
     table: str,
     audit_path: str | None = None,
-    run_date: datetime.date | str | None = None,
+    run_date: RunDate = None,
     run_id: str | None = None,
 ) -> Outcome:
     """Extract the given files, leaving any progress record alone.
@@ -46,12 +44,7 @@ def extract_draught(
 
 
 def ingest_since_mark(
-    spark: SparkSession,
-    folder: str,
-    table: str,
-    progress_path: str,
-    audit_path: str,
-    run_date: datetime.date | str | None = None,
+    spark: SparkSession, folder: Source, table: str, progress_path: str, audit_path: str, run_date: RunDate = None
 ) -> Outcome | None:
     """Extract the files modified since the saved mark, except the newest. None if nothing is due.
 
@@ -64,7 +57,7 @@ def ingest_since_mark(
     due = Catalog.of(with_status(listing, load_mark(progress_path)).where("status = 'due'").select(*listing.columns))
     if not due.n_files:
         return None
-    latest_path, latest_mtime = newest_file(due.files).selectExpr("path", MTIME_SECONDS).first()
+    latest_path, latest_mtime = newest_file(due.files).select("path", epoch_seconds("mtime")).first()
     with advancing_mark(progress_path, latest_path, latest_mtime, run_date) as run:
         outcome = write_run(due, table, run)
         write_audit(due, audit_path, listing)
@@ -77,7 +70,7 @@ def ingest_new_files(
     table: str,
     ledger_folder: str,
     hold_newest: bool = True,
-    run_date: datetime.date | str | None = None,
+    run_date: RunDate = None,
 ) -> Outcome:
     """Extract every file that no earlier run took, however old it is.
 
@@ -97,22 +90,26 @@ def write_batch(batch: Batch, table: str) -> Outcome:
 
 
 def write_run(catalog: Catalog, table: str, run: Run, run_no: int | None = None) -> Outcome:
-    """Write the draught rows of these files as one run. Files without content leave no output."""
+    """Write the draught rows of these files as one run. If none has content, the table is not touched."""
     spark, table = catalog.files.sparkSession, files.absolute(table)
-    report = f"{table}/_faults/{run.run_id}/{uuid.uuid4().hex}" if catalog.n_bytes else scratch(spark, "faults")
+    report = fault_report(table) if catalog.n_bytes else fresh_folder(spark, "faults")
     reports = read_records(catalog, Scan(DRAUGHT_FIELDS, require=DRAUGHT_REPORT, report=report))
-    rows = as_draught_rows(reports, "file_name", "pos", f"int({run_no or 'NULL'}) AS run_no")
-    if not catalog.n_bytes:
-        return Outcome(catalog, report, run.stamp(materialize(rows))).logged("Draught extraction")
-    rows.write.parquet(run.folder(table), mode="overwrite")
-    stored = spark.read.schema(TABLE_SCHEMA).option("basePath", table).parquet(run.folder(table))
+    rows = as_draught_rows(reports, "file_name", "pos", F.lit(run_no).cast("int").alias("run_no"))
+    if catalog.n_bytes:
+        rows.write.parquet(run.folder(table), mode="overwrite")
+        reader = spark.read.schema(TABLE_SCHEMA).option("basePath", table)
+        stored = reader.parquet(files.literal_glob(run.folder(table)))
+    else:
+        # The scan still runs, to report the missing files.
+        stored = run.stamp(materialize(rows))
     return Outcome(catalog, report, stored).logged("Draught extraction")
 
 
 def read_draught_table(spark: SparkSession, table: str) -> DataFrame:
     """The rows of all runs; none if nothing has been stored yet."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(*([files.absolute(table)] if files.is_folder(table) else []))
+    return spark.read.schema(TABLE_SCHEMA).parquet(*([files.literal_glob(table)] if files.is_folder(table) else []))
 
 
 def _fingerprint(catalog: Catalog) -> str:
-    return catalog.files.agg(F.expr("concat('files-', lower(hex(nvl(bit_xor(xxhash64(path)), 0))))")).first()[0]
+    paths_hash = catalog.files.agg(F.bit_xor(F.xxhash64("path"))).first()[0] or 0
+    return f"files-{paths_hash % 2**64:016x}"

@@ -5,33 +5,36 @@ the parameters' own names, so all its other fields survive exactly as they were.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plimsoll.functions.sql import exprs
 from plimsoll.jobs.archive import MESSAGE_NAMES
-from plimsoll.jobs.outcome import Outcome
+from plimsoll.jobs.outcome import Outcome, fault_report
+from plimsoll.operators.interpolation import WeatherTiles
 from plimsoll.operators.messages import POSITIONED
-from plimsoll.operators.weather import interpolate
 from plimsoll.schema import MESSAGE_FIELDS, WEATHER_PARAMETERS, pick
 from plimsoll.sources.catalog import Catalog, Source, list_files
 from plimsoll.sources.msgpack.encode import with_entries
 from plimsoll.sources.msgpack.scan import Scan, read_records
 from plimsoll.sources.msgpack.sink import count_numbered, write_partitions
 from plimsoll.sources.progress import Batch, Ledger
-from plimsoll.workspace import materialize, scratch
+from plimsoll.workspace import materialize
 
+# The table of forecasts, or tiles that were built from it to serve several runs.
+Weather = DataFrame | WeatherTiles
 
-def enrich_archive(spark: SparkSession, source: Source, forecasts: DataFrame, folder: str) -> Outcome:
+
+def enrich_archive(spark: SparkSession, source: Source, weather: Weather, folder: str) -> Outcome:
     """Write every message that has a position and a time, with its weather, to numbered files.
 
     The files of an earlier run are all replaced, by empty ones where this run needs fewer.
     """
-    catalog, report = list_files(spark, source), scratch(spark, "faults")
-    written = _write(_enriched(catalog, forecasts, report), folder)
+    catalog, report = list_files(spark, source), fault_report(folder)
+    written = _write(_enriched(catalog, weather, report), folder)
     return Outcome(catalog, report, written.files, written).logged("Enrichment")
 
 
 def enrich_new_files(
-    spark: SparkSession, source: Source, forecasts: DataFrame, folder: str, ledger_folder: str, hold_newest: bool = True
+    spark: SparkSession, source: Source, weather: Weather, folder: str, ledger_folder: str, hold_newest: bool = True
 ) -> Outcome:
     """Enrich the files that no earlier run took, into the subfolder `run-N` of `folder`.
 
@@ -39,32 +42,37 @@ def enrich_new_files(
     """
     ledger = Ledger(spark, ledger_folder)
     batch = ledger.begin(source, hold_newest)
-    outcome = enrich_batch(batch, forecasts, folder)
+    outcome = enrich_batch(batch, weather, folder)
     ledger.commit(batch)
     return outcome
 
 
-def enrich_batch(batch: Batch, forecasts: DataFrame, folder: str) -> Outcome:
+def enrich_batch(batch: Batch, weather: Weather, folder: str) -> Outcome:
     """Enrich a ledger's batch, and report per file how many messages were written and got all values."""
-    report = scratch(forecasts.sparkSession, "faults")
-    messages = materialize(_enriched(batch.catalog, forecasts, report))
-    written = _write(messages, f"{folder}/run-{batch.run_no}")
-    complete = " AND ".join(f"{column} IS NOT NULL" for column in WEATHER_PARAMETERS)
-    counts = messages.groupBy("path").agg(
-        *exprs("count(*) AS n_written", f"count_if({complete}) AS n_complete", "max(wave_height) AS max_wave_height")
+    folder = f"{folder}/run-{batch.run_no}"
+    report = fault_report(folder)
+    messages = materialize(_enriched(batch.catalog, weather, report))
+    written = _write(messages, folder)
+    is_complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in WEATHER_PARAMETERS))
+    counts = messages.groupBy("file_name").agg(
+        F.count("*").alias("n_written"),
+        F.count_if(is_complete).alias("n_complete"),
+        F.max("wave_height").alias("max_wave_height"),
     )
-    per_file = batch.catalog.files.join(counts, "path", "left").selectExpr(
-        "file_name", f"{batch.run_no} AS run_no", "nvl(n_written, 0) AS n_written", "nvl(n_complete, 0) AS n_complete", "max_wave_height"
+    per_file = (
+        batch.catalog.files.select("file_name", F.lit(batch.run_no).alias("run_no"))
+        .join(counts, "file_name", "left")
+        .fillna(0, ["n_written", "n_complete"])
     )
     return Outcome(batch.catalog, report, per_file, written).logged("Enrichment")
 
 
-def _enriched(catalog: Catalog, forecasts: DataFrame, report: str) -> DataFrame:
-    scan = Scan(pick(MESSAGE_FIELDS, *POSITIONED), ["record"], require=POSITIONED, carry=["path"], report=report)
-    return interpolate(read_records(catalog, scan), forecasts)
+def _enriched(catalog: Catalog, weather: Weather, report: str) -> DataFrame:
+    tiles = weather if isinstance(weather, WeatherTiles) else WeatherTiles.of_forecasts(weather)
+    scan = Scan(pick(MESSAGE_FIELDS, *POSITIONED), ["record"], require=POSITIONED, report=report)
+    return tiles.interpolate(read_records(catalog, scan)).drop(*POSITIONED)
 
 
 def _write(enriched: DataFrame, folder: str) -> Catalog:
-    record = with_entries("record", {name: column for column, name in WEATHER_PARAMETERS.items()})
-    pattern = f"{folder}/{MESSAGE_NAMES}"
-    return write_partitions(enriched.withColumn("record", record), pattern, ["path", "pos"], count_numbered(pattern))
+    pattern, encoding = f"{folder}/{MESSAGE_NAMES}", with_entries(WEATHER_PARAMETERS)
+    return write_partitions(enriched, pattern, ["file_name", "pos"], encoding, min_files=count_numbered(pattern))

@@ -1,18 +1,25 @@
 """Keep the weather lookup table current, and correct enriched messages when forecasts are revised."""
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
 
-from plimsoll.functions.sql import exprs, quoted, text
-from plimsoll.functions.time import day_of_micros, instant, instant_micros, utc_day
-from plimsoll.operators.joins import lookup
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from plimsoll.functions.columns import is_true, named, quoted
+from plimsoll.functions.time import DAY, instant, utc_day
+from plimsoll.operators.grid import NODE, STANDARD_GRID, Grid, is_usable, issues, node_rows
+from plimsoll.operators.interpolation import WeatherTiles, blend, interpolate
 from plimsoll.operators.messages import POSITIONED, having
-from plimsoll.operators.weather import CORNERS, NODE, STANDARD_GRID, Grid, as_cells, blend, corner, interpolate, is_parameter, issue_of, locate, node_rows
-from plimsoll.operators.weather_checks import in_any_corner, parameter_bits
+from plimsoll.operators.weather_checks import as_bits, in_any_corner
 from plimsoll.schema import WEATHER_PARAMETERS
 from plimsoll.sources.store import StoredTable
+from plimsoll.workspace import materialize_measured
 
 FORECAST_KEY = ["parameter_name", "valid_time", "lat", "lon", "issued_at"]
 
+_ISSUE_COLUMNS = {column: f"{column}_issued_at" for column in WEATHER_PARAMETERS}
+_EPOCH = datetime.date(1970, 1, 1)
+
 
 def load_issues(forecasts: DataFrame, folder: str, grid: Grid = STANDARD_GRID) -> None:
     """Merge forecast rows into the table `nodes` in `folder`, rewriting only the days they are for.
@@ -21,69 +28,88 @@ def load_issues(forecasts: DataFrame, folder: str, grid: Grid = STANDARD_GRID) -
     Rows off the grid or of other parameters go to the table `quarantine`.
     """
     spark = forecasts.sparkSession
-    strays = forecasts.where(f"({is_parameter(WEATHER_PARAMETERS)} AND {grid.on_node()}) IS NOT TRUE")
-    StoredTable(spark, f"{folder}/quarantine", "day").upsert(strays.selectExpr("*", f"{utc_day('issued_at')} AS day"), FORECAST_KEY)
-
-    def latest(rows: DataFrame, sources: dict[str, tuple[str, str]]) -> DataFrame:
-        values = [f"max_by({value}, {issue}) AS {column}" for column, (value, issue) in sources.items()]
-        issues = [f"max({issue}) AS {column}_issued_at" for column, (_, issue) in sources.items()]
-        return rows.groupBy(*NODE).agg(*exprs(*values, *issues, f"{day_of_micros(f'ti * {grid.micros}')} AS day"))
-
-    from_rows = {column: ("value", issue_of(name)) for column, name in WEATHER_PARAMETERS.items()}
-    from_nodes = {column: (column, f"{column}_issued_at") for column in WEATHER_PARAMETERS}
-    StoredTable(spark, f"{folder}/nodes", "day").merge(
-        latest(node_rows(forecasts, WEATHER_PARAMETERS, grid), from_rows), lambda stored, new: latest(stored.unionByName(new), from_nodes)
+    strays = forecasts.where(~is_true(is_usable(WEATHER_PARAMETERS, grid))).withColumn("day", utc_day("issued_at"))
+    StoredTable(spark, f"{folder}/quarantine", "day").upsert(strays, FORECAST_KEY)
+
+    latest = [F.max_by(column, issue).alias(column) for column, issue in _ISSUE_COLUMNS.items()]
+    latest += [F.max(issue).alias(issue) for issue in _ISSUE_COLUMNS.values()]
+
+    def merged(nodes: DataFrame) -> DataFrame:
+        return nodes.groupBy(*NODE).agg(*latest, utc_day(grid.time_at("ti")).alias("day"))
+
+    # A forecast row is a node that has an issue of just one parameter.
+    as_nodes = node_rows(forecasts, WEATHER_PARAMETERS, grid).withColumns(
+        dict.fromkeys(WEATHER_PARAMETERS, F.col("value"))
+        | {_ISSUE_COLUMNS[column]: issue for column, issue in issues(WEATHER_PARAMETERS).items()}
     )
+    table = StoredTable(spark, f"{folder}/nodes", "day")
+    table.merge(merged(as_nodes), lambda stored, new: merged(stored.unionByName(new)))
 
 
 def read_grid(spark: SparkSession, folder: str, grid: Grid = STANDARD_GRID) -> DataFrame:
     """The stored nodes, with a column per parameter and the time of their latest issue."""
-    last_issue = f"greatest({', '.join(f'{column}_issued_at' for column in WEATHER_PARAMETERS)}) AS last_issued_at"
-    return StoredTable(spark, f"{folder}/nodes").read().selectExpr(*grid.coordinates(), last_issue, *WEATHER_PARAMETERS)
+    last_issue = F.greatest(*_ISSUE_COLUMNS.values()).alias("last_issued_at")
+    return StoredTable(spark, f"{folder}/nodes").read().select(*grid.coordinates(), last_issue, *WEATHER_PARAMETERS)
+
+
+def read_tiles(spark: SparkSession, folder: str, grid: Grid = STANDARD_GRID) -> WeatherTiles:
+    """The stored nodes, ready for enriching messages."""
+    nodes = StoredTable(spark, f"{folder}/nodes").read()
+    return WeatherTiles.of_nodes(nodes.select(*NODE, *WEATHER_PARAMETERS), grid)
 
 
 def first_issues(forecasts: DataFrame) -> DataFrame:
     """The forecasts as they stood before any was issued again."""
-    return forecasts.groupBy(*FORECAST_KEY[:-1]).agg(*exprs("min(issued_at) AS issued_at", "min_by(value, issued_at) AS value"))
+    first = named(issued_at=F.min("issued_at"), value=F.min_by("value", "issued_at"))
+    return forecasts.groupBy(*FORECAST_KEY[:-1]).agg(*first)
 
 
 def store_enriched(messages: DataFrame, forecasts: DataFrame, folder: str, grid: Grid = STANDARD_GRID) -> None:
-    """Store the positioned messages with their weather, divided by day of sending."""
+    """Store the positioned messages with their `event_time` and weather, divided by day of sending."""
     table = StoredTable(messages.sparkSession, folder, "day")
-    enriched = interpolate(having(messages, POSITIONED), forecasts, grid=grid)
-    table.replace(table.gathered(enriched.selectExpr("*", f"{utc_day(instant())} AS day")))
+    timed = having(messages, POSITIONED).withColumn("event_time", instant())
+    enriched = interpolate(timed, forecasts, micros=F.unix_micros("event_time"), grid=grid)
+    table.replace(table.gathered(enriched.withColumn("day", utc_day("event_time"))))
 
 
 def apply_revisions(forecasts: DataFrame, folder: str, grid: Grid = STANDARD_GRID) -> DataFrame:
     """Correct the stored values that depend on a node whose latest issue differs from its first.
 
-    Only the days with such messages are rewritten. Returns one row per message and corrected
-    parameter, with the `old_value` that was stored and the `new_value` that now is.
+    Only the days within a step of such nodes are read and rewritten. Returns one row per message
+    and corrected parameter, with the `old_value` that was stored and the `new_value` that now is.
     """
     table = StoredTable(forecasts.sparkSession, folder, "day")
-    corrections, days = table.stage(_corrections(table.read(), forecasts, grid))
+    nodes, days = _revised_nodes(forecasts, grid)
     stored = table.read(days)
-    corrected = {column: f"IF(getbit(_revised, {bit}) = 1, _new.{column}, {column}) AS {column}" for bit, column in enumerate(WEATHER_PARAMETERS)}
-    merged = lookup(stored, corrections.select("msg_id", "_revised", "_new"), ["msg_id"])
-    table.replace_partitions(merged.selectExpr(*(corrected.get(name, quoted(name)) for name in stored.columns)), days)
-
-    changes = ", ".join(
-        f"struct({bit} AS bit, {text(name)} AS parameter_name, {column} AS old_value, _new.{column} AS new_value)"
-        for bit, (column, name) in enumerate(WEATHER_PARAMETERS.items())
-    )
-    per_parameter = corrections.selectExpr("msg_id", "_revised", f"inline(array({changes}))")
-    return per_parameter.where("getbit(_revised, bit) = 1").drop("_revised", "bit")
-
-
-def _corrections(enriched: DataFrame, forecasts: DataFrame, grid: Grid) -> DataFrame:
-    issues = {column: issue_of(name) for column, name in WEATHER_PARAMETERS.items()}
-    differs = [f"min_by(value, {issue}) IS DISTINCT FROM max_by(value, {issue})" for issue in issues.values()]
-    latest = [f"max_by(value, {issue}) AS {column}" for column, issue in issues.items()]
-    nodes = node_rows(forecasts, WEATHER_PARAMETERS, grid).groupBy(*NODE).agg(*exprs(*latest, f"{parameter_bits(differs)} AS revised"))
-    cells = as_cells(nodes).where(" OR ".join(f"{corner('revised', number)} > 0" for number in range(len(CORNERS))))
-    new_values = ", ".join(f"{blend(column)} AS {column}" for column in WEATHER_PARAMETERS)
-    return (
-        lookup(locate(enriched, instant_micros(), grid), cells, NODE, "inner")
-        .selectExpr("msg_id", "day", *WEATHER_PARAMETERS, f"{in_any_corner('revised')} AS _revised", f"struct({new_values}) AS _new")
-        .where("_revised > 0")
+    around = WeatherTiles.of_nodes(nodes, grid).around(stored, F.unix_micros("event_time"))
+    around = around.withColumn("_revised", in_any_corner("revised"))
+
+    corrected, changes = {}, []
+    for bit, (column, name) in enumerate(WEATHER_PARAMETERS.items()):
+        is_revised, old, new = F.getbit("_revised", F.lit(bit)) == 1, F.col(column), blend(column)
+        corrected[column] = F.when(is_revised, new).otherwise(old)
+        changes.append(F.when(is_revised, F.struct(*named(parameter_name=F.lit(name), old_value=old, new_value=new))))
+    table.replace_partitions(around.withColumns(corrected).select(*map(quoted, stored.columns)), days)
+    # `stored` still reads the files of the earlier version, which an update leaves in place.
+    return around.select("msg_id", F.inline(F.array(*changes))).where("parameter_name IS NOT NULL")
+
+
+def _revised_nodes(forecasts: DataFrame, grid: Grid) -> tuple[DataFrame, set[str]]:
+    """The current nodes with a bit per `revised` parameter, and the days on which a revised one counts."""
+
+    def was_revised(issue: Column) -> Column:
+        return ~F.min_by("value", issue).eqNullSafe(F.max_by("value", issue))
+
+    by_column = issues(WEATHER_PARAMETERS)
+    nodes, found = materialize_measured(
+        node_rows(forecasts, WEATHER_PARAMETERS, grid)
+        .groupBy(*NODE)
+        .agg(
+            *(F.max_by("value", issue).alias(column) for column, issue in by_column.items()),
+            as_bits(map(was_revised, by_column.values())).alias("revised"),
+        ),
+        steps=F.collect_set(F.when(F.col("revised") > 0, F.col("ti"))),
     )
+    reaches = (((step - 1) * grid.micros + 1, (step + 1) * grid.micros - 1) for step in found["steps"])
+    day_numbers = {number for first, last in reaches for number in range(first // DAY, last // DAY + 1)}
+    return nodes, {str(_EPOCH + datetime.timedelta(number)) for number in day_numbers}

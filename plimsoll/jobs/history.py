@@ -1,47 +1,44 @@
-"""Maintain the stored draught table and the vessel register."""
+"""Maintain the stored draught table: backfill its run dates, merge in corrections, and compact it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from plimsoll.functions.fields import known
-from plimsoll.functions.sql import exprs, quoted, text
-from plimsoll.functions.time import instant, instant_micros, utc_day
-from plimsoll.operators.joins import lookup, matching, without
+from plimsoll.functions.fields import if_known
+from plimsoll.functions.time import instant, utc_day
 from plimsoll.operators.messages import DRAUGHT_REPORT, WITH_DRAUGHT, as_draught_rows, having
 from plimsoll.schema import DRAUGHT_COLUMNS, ddl
 from plimsoll.sources import files
 from plimsoll.sources.progress import Run
 from plimsoll.sources.store import StoredTable
 
-# The nightly run stores the previous day's deliveries.
-RUN_DATE = f"date_add({utc_day('received_at')}, 1) AS run_date"
 REPORT_KEY = ["mmsi", "timestamp"]
-PARTICULARS = {"ship_type": "int", "length": "float", "draught": "float"}
 
-_REGISTER_BUCKETS = 8
+
+def nightly_run_date() -> Column:
+    """The `run_date` under which a delivery is stored: that of the run in the following night."""
+    return F.date_add(utc_day("received_at"), 1).alias("run_date")
 
 
 def write_run_dates(rows: DataFrame, table: str, run_id: str | None = None) -> str:
     """Replace the folder of each `run_date` that has rows, leaving all others. Returns the run's id."""
     run_id = Run.labelled(run_id=run_id).run_id
-    labelled = rows.selectExpr("*", f"{text(run_id)} AS run_id").hint("rebalance", "run_date")
+    labelled = rows.withColumn("run_id", F.lit(run_id)).hint("rebalance", "run_date")
     labelled.write.option("partitionOverwriteMode", "dynamic").parquet(files.absolute(table), "overwrite", "run_date")
     return run_id
 
 
 def backfill(messages: DataFrame, table: str, run_id: str | None = None) -> DataFrame:
     """Rewrite the run dates that these messages belong to, and summarize every date of the table."""
-    run_id = write_run_dates(as_draught_rows(having(messages, DRAUGHT_REPORT), RUN_DATE), table, run_id)
+    run_id = write_run_dates(as_draught_rows(having(messages, DRAUGHT_REPORT), nightly_run_date()), table, run_id)
     reader = messages.sparkSession.read.schema(f"{ddl(DRAUGHT_COLUMNS)}, run_id string, run_date date")
     return (
-        reader.parquet(*([files.absolute(table)] if files.is_folder(table) else []))
+        reader.parquet(*([files.literal_glob(table)] if files.is_folder(table) else []))
         .groupBy("run_date")
         .agg(
-            *exprs(
-                f"bool_or(run_id <=> {text(run_id)}) AS replaced",
-                "count(*) AS n_rows",
-                "count(DISTINCT mmsi) AS n_vessels",
-                f"max(IF({known('draught')}, draught, NULL)) AS max_draught",
-            )
+            F.bool_or(F.col("run_id").eqNullSafe(run_id)).alias("replaced"),
+            F.count("*").alias("n_rows"),
+            F.count_distinct("mmsi").alias("n_vessels"),
+            F.max(if_known("draught")).alias("max_draught"),
         )
     )
 
@@ -59,58 +56,37 @@ def merge_reports(messages: DataFrame, folder: str, quarantine_folder: str) -> D
     Messages that lack either go to the quarantine. Returns the table with the `action` that this
     merge took on each row: `inserted`, `updated` or `kept`.
     """
-    spark, reports = messages.sparkSession, having(messages, WITH_DRAUGHT)
-    keyed = "mmsi IS NOT NULL AND timestamp IS NOT NULL"
-    StoredTable(spark, quarantine_folder, "run_date").upsert(reports.where(f"NOT ({keyed})").selectExpr("*", RUN_DATE), ["msg_id"])
+    spark, reports = messages.sparkSession, having(messages, WITH_DRAUGHT).select("*", nightly_run_date())
+    has_key = F.isnotnull("mmsi") & F.isnotnull("timestamp")
+    StoredTable(spark, quarantine_folder, "run_date").upsert(reports.where(~has_key), ["msg_id"])
 
     table = StoredTable(spark, folder, "run_date")
-    merge_no = table.version() + 1
-    deliveries = as_draught_rows(reports.where(keyed), "msg_id", RUN_DATE)
-    latest = deliveries.groupBy(*REPORT_KEY).agg(*exprs("max_by(struct(* EXCEPT (msg_id)), msg_id) AS report")).select("report.*")
-    incoming, new_dates = table.stage(latest)
-    corrected, old_dates = table.stage(matching(table.read().select(*REPORT_KEY, "run_date").distinct(), incoming, REPORT_KEY))
-    actions = corrected.selectExpr(*REPORT_KEY, "'updated' AS action").distinct()
-    merged = lookup(incoming, actions, REPORT_KEY).fillna({"action": "inserted"}).selectExpr("*", f"{merge_no} AS merge_no")
-    touched = {*new_dates, *old_dates}
-    table.replace_partitions(without(table.read(touched), corrected, REPORT_KEY).unionByName(merged), touched)
-    return table.read().selectExpr(f"IF(merge_no = {merge_no}, action, 'kept') AS action", "* EXCEPT (action, merge_no)")
+    stored_keys, merge_no = table.read().select(*REPORT_KEY, "run_date").distinct(), table.version() + 1
+    incoming, new_dates = table.stage(
+        as_draught_rows(reports.where(has_key), "msg_id", "run_date")
+        .groupBy(*REPORT_KEY)
+        .agg(F.max_by(F.struct("run_date", *DRAUGHT_COLUMNS), "msg_id").alias("report"))
+        .select("report.*")
+    )
+    corrected, old_dates = table.stage(stored_keys.join(incoming, REPORT_KEY, "left_semi"))
+    updates = corrected.select(*REPORT_KEY, F.lit("updated").alias("action")).distinct()
+    merged = incoming.join(updates, REPORT_KEY, "left").fillna({"action": "inserted"})
+    untouched = table.read(new_dates | old_dates).join(corrected, REPORT_KEY, "left_anti")
+    columns = table.read().columns
+    rewritten = untouched.unionByName(merged.withColumn("merge_no", F.lit(merge_no))).select(*columns)
+    table.replace_partitions(rewritten, new_dates | old_dates)
+
+    action = F.when(F.col("merge_no") == merge_no, F.col("action")).otherwise("kept")
+    return table.read().withColumn("action", action).drop("merge_no")
 
 
 def compact_history(history: DataFrame, folder: str) -> DataFrame:
     """Store one row per set of copies, divided by the day of the message, and return the table."""
     table = StoredTable(history.sparkSession, folder, "day")
-    columns = list(map(quoted, DRAUGHT_COLUMNS))
-    distinct = history.groupBy(*columns).agg(*exprs("min(run_date) AS first_run", "max(run_date) AS last_run", "count(*) AS n_copies"))
-    table.replace(table.gathered(distinct.selectExpr(f"{utc_day(instant())} AS day", "first_run", "last_run", "n_copies", *columns)))
-    return table.read()
-
-
-def update_register(reports: DataFrame, folder: str, precedence: int = 0) -> None:
-    """Merge reports into the register of each vessel's latest known particulars.
-
-    Every value is stored with its instant and its source's `precedence`, which decides between
-    equal instants. Merging is then a maximum, so neither repeats nor order matter.
-    """
-    table = StoredTable(reports.sparkSession, folder, "bucket")
-    claims = [
-        f"IF({known(name)}, struct(micros, {precedence} AS precedence, CAST({name} AS {kind}) AS value), NULL) AS {name}"
-        for name, kind in PARTICULARS.items()
-    ]
-    entries = (
-        reports.where("mmsi IS NOT NULL")
-        .selectExpr("mmsi", f"{instant_micros()} AS micros", *PARTICULARS)
-        .where("micros IS NOT NULL")
-        .selectExpr("mmsi", f"pmod(hash(mmsi), {_REGISTER_BUCKETS}) AS bucket", "micros AS first_seen", "micros AS last_seen", *claims)
+    distinct = (
+        history.groupBy(*DRAUGHT_COLUMNS)
+        .agg(F.min("run_date").alias("first_run"), F.max("run_date").alias("last_run"), F.count("*").alias("n_copies"))
+        .select(utc_day(instant()).alias("day"), "first_run", "last_run", "n_copies", *DRAUGHT_COLUMNS)
     )
-
-    def merged(rows: DataFrame) -> DataFrame:
-        latest = [f"max({name}) AS {name}" for name in ("last_seen", *PARTICULARS)]
-        return rows.groupBy("mmsi", "bucket").agg(*exprs("min(first_seen) AS first_seen", *latest))
-
-    table.merge(merged(entries), lambda stored, new: merged(stored.unionByName(new)))
-
-
-def read_register(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per vessel: when it was first and last seen, and its particulars."""
-    seen = [f"timestamp_micros({name}) AS {name}" for name in ("first_seen", "last_seen")]
-    return StoredTable(spark, folder).read().selectExpr("mmsi", *seen, *(f"{name}.value AS {name}" for name in PARTICULARS))
+    table.replace(table.gathered(distinct))
+    return table.read()

@@ -3,14 +3,15 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plimsoll.functions.sql import exprs, quoted, text
+from plimsoll.functions.columns import quoted
 from plimsoll.functions.time import instant, utc_day
-from plimsoll.jobs.outcome import Outcome
+from plimsoll.jobs.outcome import Outcome, fault_report
 from plimsoll.sources.catalog import Source, list_files
 from plimsoll.sources.msgpack.scan import Scan, read_records
 from plimsoll.sources.store import StoredTable
-from plimsoll.workspace import materialize, scratch
+from plimsoll.workspace import materialize
 
 _BUCKET_BYTES = 4 << 30
 _MIN_BUCKETS = 8
@@ -22,12 +23,14 @@ def archive_to_parquet(spark: SparkSession, source: Source, fields: dict[str, st
     Besides the typed `fields`, a message keeps its `keys`, which tell absent from nil, and its
     `record`, which holds the undeclared fields. Records that are not maps go to the quarantine.
     """
-    catalog, report = list_files(spark, source), scratch(spark, "faults")
-    scan = Scan({**fields, "timestamp": "string"}, ["kind", "keys", "record"], report=report)
+    catalog, report = list_files(spark, source), fault_report(folder)
+    scan = Scan(fields | {"timestamp": "string"}, ["kind", "keys", "record"], report=report)
     records = materialize(read_records(catalog, scan))
-    StoredTable(spark, f"{folder}/quarantine").replace(records.where("kind != 'map'").select("file_name", "pos", "kind", "record"))
-    messages = records.where("kind = 'map'").selectExpr(
-        "file_name", "pos", f"{utc_day(instant())} AS day", *map(quoted, fields), "keys", "record"
+    others = records.where("kind != 'map'").select("file_name", "pos", "kind", "record")
+    StoredTable(spark, f"{folder}/quarantine").replace(others)
+
+    messages = records.where("kind = 'map'").select(
+        "file_name", "pos", utc_day(instant()).alias("day"), *map(quoted, fields), "keys", "record"
     )
     table = StoredTable(spark, f"{folder}/messages", "day")
     table.replace(table.gathered(messages))
@@ -40,30 +43,33 @@ def group_by_vessel(spark: SparkSession, source: Source, folder: str) -> Outcome
     Vessels are hashed into buckets and sorted within them. A group is a run of rows, never a
     single value, so it may be of any size; Spark spreads a large bucket over several files.
     """
-    catalog, report = list_files(spark, source), scratch(spark, "faults")
+    catalog, report = list_files(spark, source), fault_report(folder)
     n_buckets = max(_MIN_BUCKETS, math.ceil(catalog.n_bytes / _BUCKET_BYTES))
     messages = read_records(catalog, Scan({"mmsi": "string"}, ["n_bytes", "record"], require=(), report=report))
     table = StoredTable(spark, folder, "bucket")
-    bucketed = table.gathered(messages.selectExpr("*", f"pmod(hash(mmsi), {n_buckets}) AS bucket"))
+    bucketed = table.gathered(messages.withColumn("bucket", F.pmod(F.hash("mmsi"), n_buckets)))
     table.replace(bucketed.sortWithinPartitions("bucket", "mmsi", "file_name", "pos"), n_buckets=n_buckets)
     return Outcome(catalog, report, table.read().drop("bucket")).logged("Grouping")
 
 
 def fetch_vessel(spark: SparkSession, folder: str, mmsi: str | None) -> DataFrame:
     """One group stored by `group_by_vessel`; None fetches the messages without a vessel id."""
-    table, wanted = StoredTable(spark, folder), "string(NULL)" if mmsi is None else text(mmsi)
-    return table.read().where(f"bucket = pmod(hash({wanted}), {table.notes()['n_buckets']}) AND mmsi <=> {wanted}").drop("bucket")
+    table, wanted = StoredTable(spark, folder), F.lit(mmsi).cast("string")
+    in_bucket = F.col("bucket") == F.pmod(F.hash(wanted), table.notes()["n_buckets"])
+    return table.read().where(in_bucket & F.col("mmsi").eqNullSafe(wanted)).drop("bucket")
 
 
 def summarize_groups(messages: DataFrame) -> DataFrame:
     """Per vessel of a grouped table: its size, the files it came from, and its first message."""
-    per_file = messages.groupBy("mmsi", "file_name").agg(*exprs("count(*) AS n", "sum(n_bytes) AS n_bytes", "min(pos) AS pos"))
-    return per_file.groupBy("mmsi").agg(
-        *exprs(
-            "sum(n) AS n_messages",
-            "sum(n_bytes) AS n_bytes",
-            "count(*) AS n_files",
-            "min(file_name) AS first_file",
-            "min_by(pos, file_name) AS first_pos",
+    return (
+        messages.groupBy("mmsi", "file_name")
+        .agg(F.count("*").alias("n_messages"), F.sum("n_bytes").alias("n_bytes"), F.min("pos").alias("pos"))
+        .groupBy("mmsi")
+        .agg(
+            F.sum("n_messages").alias("n_messages"),
+            F.sum("n_bytes").alias("n_bytes"),
+            F.count("*").alias("n_files"),
+            F.min("file_name").alias("first_file"),
+            F.min_by("pos", "file_name").alias("first_pos"),
         )
     )

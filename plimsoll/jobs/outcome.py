@@ -1,6 +1,7 @@
 """What a job over raw files hands back."""
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,11 @@ from plimsoll.sources.msgpack.scan import reported_faults
 log = logging.getLogger(__name__)
 
 
+def fault_report(output_folder: str) -> str:
+    """A new place beside a job's output in which its scan can note the faulty files."""
+    return f"{files.absolute(output_folder)}/_faults/{uuid.uuid4().hex}"
+
+
 @dataclass(frozen=True)
 class Outcome:
     """The files a job took, where it noted the faulty ones, and what it wrote.

@@ -6,11 +6,11 @@ Both jobs take any number of polls at once and treat them in time order.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plimsoll.functions.time import SECOND
-from plimsoll.operators.arrivals import poll_marks, runs_by_mark, versions_to_take
+from plimsoll.functions.time import epoch_seconds
+from plimsoll.operators.arrivals import runs_by_mark, versions_to_take
 from plimsoll.sources.progress import load_mark, save_mark
 from plimsoll.sources.store import StoredTable
-from plimsoll.workspace import materialize
+from plimsoll.workspace import materialize_measured
 
 
 def take_versions(listings: DataFrame, folder: str) -> DataFrame:
@@ -22,7 +22,11 @@ def take_versions(listings: DataFrame, folder: str) -> DataFrame:
 
 def follow_mark(listings: DataFrame, progress_path: str) -> DataFrame:
     """Report what each poll's run takes after the saved mark. Only then is the last poll's mark saved."""
-    runs = materialize(runs_by_mark(listings, poll_marks(listings, load_mark(progress_path))))
-    if last_run := runs.orderBy(F.desc("polled_at")).selectExpr("newest_file", f"unix_micros(mark_after) / {SECOND}D").first():
-        save_mark(progress_path, *last_run)
+    runs, last = materialize_measured(
+        runs_by_mark(listings, load_mark(progress_path)),
+        file_name=F.max_by("newest_file", "polled_at"),
+        mark=F.max_by(epoch_seconds("mark_after"), "polled_at"),
+    )
+    if last["mark"] is not None:
+        save_mark(progress_path, last["file_name"], last["mark"])
     return runs

@@ -1,26 +1,23 @@
 """Sort collections larger than memory into runs: numbered files whose concatenation is in order.
 
-Rows are shuffled once, into consecutive slices. Each task numbers and writes its slices where
+Records are shuffled once, into consecutive slices. Each task numbers and writes its slices where
 they are, and the sink joins the files that straddle two of them.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plimsoll.functions.sql import exprs
+from plimsoll.functions.columns import ColumnOrName, as_column, floor_div
 from plimsoll.functions.time import instant
 from plimsoll.jobs.archive import RECORDS_PER_FILE
-from plimsoll.jobs.outcome import Outcome
-from plimsoll.operators.collections import as_column
-from plimsoll.operators.ordering import SLICE, Ordering
+from plimsoll.jobs.outcome import Outcome, fault_report
+from plimsoll.operators.slices import SLICE, Slices
 from plimsoll.sources.catalog import Catalog, Source, list_files
-from plimsoll.sources.msgpack.encode import packed
+from plimsoll.sources.msgpack.encode import as_read, as_value
 from plimsoll.sources.msgpack.scan import Scan, read_records
 from plimsoll.sources.msgpack.sink import write_files
 from plimsoll.sources.store import StoredTable
-from plimsoll.workspace import materialize, scratch
+from plimsoll.workspace import materialize
 
 SORTED_NAMES = "sorted-%s.msgpack"
 
@@ -28,64 +25,77 @@ SORTED_NAMES = "sorted-%s.msgpack"
 def sort_values(
     rows: DataFrame,
     folder: str,
-    key: Column | str = "value",
-    input_order: Sequence[str] = ("row_id",),
+    key: ColumnOrName = "value",
+    input_order: str = "row_id",
     records_per_file: int = RECORDS_PER_FILE,
 ) -> Catalog:
     """Write the column `value` as a run, ascending by `key`. Equal keys keep their `input_order`."""
-    placed = _place(rows.withColumn("_sort_key", as_column(key)), ["_sort_key", *input_order], records_per_file)
-    return write_files(placed.withColumn("record", packed("value")), f"{folder}/{SORTED_NAMES}", ["position"])
+    keyed = rows.select(as_column(key).alias("_sort_key"), input_order, "value")
+    slices = Slices.plan(keyed, [], ["_sort_key", input_order], identity=[input_order])
+    placed = _place(keyed, slices, records_per_file)
+    return write_files(placed, f"{folder}/{SORTED_NAMES}", ["position"], as_value("value"))
 
 
 def read_run(run: Catalog, value_type: str, records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
     """The values in a run's files, with their `position` in the whole and their `file_no`."""
     records = read_records(run, Scan(value_type=value_type, carry=["file_no"], on_fault="fail"))
-    return records.selectExpr(f"file_no * {records_per_file} + pos AS position", "file_no", "value")
+    position = F.col("file_no") * records_per_file + F.col("pos")
+    return records.select(position.alias("position"), "file_no", "value")
 
 
-def verify_run(values: DataFrame, original: DataFrame, key: Column | str = "value", records_per_file: int = RECORDS_PER_FILE) -> None:
+def verify_run(
+    values: DataFrame, original: DataFrame, key: ColumnOrName = "value", records_per_file: int = RECORDS_PER_FILE
+) -> None:
     """Raise unless the values read back are ordered by `key` and are the original ones, equally often."""
     # A file's first value also joins the file before it, so each file can be checked on its own.
-    in_files = f"explode(IF(position % {records_per_file} = 0, array(file_no, file_no - 1), array(file_no))) AS checked_with"
+    in_files = F.sequence(floor_div(F.col("position") - 1, records_per_file), "file_no")
+    rank = F.struct(as_column(key))
     out_of_order = (
-        values.withColumn("_sort_key", as_column(key))
-        .selectExpr("position", "struct(_sort_key) AS rank", in_files)
-        .selectExpr("rank < lag(rank) OVER (PARTITION BY checked_with ORDER BY position) AS descends")
+        values.withColumn("checked_with", F.explode(in_files))
+        .withColumn("descends", rank < F.lag(rank).over(Window.partitionBy("checked_with").orderBy("position")))
         .where("descends")
-        .selectExpr("'out of order' AS defect")
+        .select(F.lit("out of order").alias("defect"))
     )
     miscounted = (
         values.selectExpr("value", "1 AS n")
         .unionByName(original.selectExpr("value", "-1 AS n"))
         .groupBy("value")
-        .agg(F.expr("sum(n) AS surplus"))
+        .agg(F.sum("n").alias("surplus"))
         .where("surplus != 0")
-        .selectExpr("'lost or repeated' AS defect")
+        .select(F.lit("lost or repeated").alias("defect"))
     )
     if defects := out_of_order.unionByName(miscounted).groupBy("defect").count().collect():
         raise ValueError("The run is wrong: " + ", ".join(f"{count} values {defect}" for defect, count in defects))
 
 
-def sort_archive_by_vessel(spark: SparkSession, source: Source, folder: str, records_per_file: int = RECORDS_PER_FILE) -> Outcome:
+def sort_archive_by_vessel(
+    spark: SparkSession, source: Source, folder: str, records_per_file: int = RECORDS_PER_FILE
+) -> Outcome:
     """Rewrite an archive's messages ordered by vessel id, instant, source file and place in it.
 
     The outcome's rows say where each message went. The table `_manifest` in `folder` lists the
     run's files with their first and last keys, so that a reader can open just the ones it needs.
     """
-    catalog, report = list_files(spark, source), scratch(spark, "faults")
-    scan = Scan({"mmsi": "string", "timestamp": "string"}, ["record"], require=(), carry=["file_name", "path"], report=report)
-    messages = materialize(read_records(catalog, scan).selectExpr("* EXCEPT (timestamp)", f"{instant()} AS event_time"))
-    placed = _place(messages, ["mmsi", "event_time", "file_name", "path", "pos"], records_per_file)
-    keyed = placed.selectExpr("*", "struct(mmsi, event_time) AS key")
-    written = write_files(keyed, f"{folder}/{SORTED_NAMES}", ["position"])
-    bounds = keyed.groupBy("file_no").agg(*exprs("min(key) AS first_key", "max(key) AS last_key"))
+    catalog, report = list_files(spark, source), fault_report(folder)
+    # Files of one name may come from several folders; a hash tells them apart more cheaply than the path.
+    sources = catalog.annotated(catalog.files.withColumn("source_id", F.xxhash64("path")))
+    fields = {"mmsi": "string", "timestamp": "string"}
+    scan = Scan(fields, ["record"], require=(), carry=["file_name", "source_id"], report=report)
+    messages = materialize(read_records(sources, scan).withColumn("event_time", instant()).drop("timestamp"))
+
+    slices = Slices.plan(messages, [], ["mmsi", "event_time", "file_name", "source_id", "pos"])
+    placed = _place(messages, slices, records_per_file)
+    written = write_files(placed, f"{folder}/{SORTED_NAMES}", ["position"], as_read())
+
+    index = materialize(placed.select("position", "file_no", "file_name", "pos", "mmsi", "event_time"))
+    key = F.struct("mmsi", "event_time")
+    bounds = index.groupBy("file_no").agg(F.min(key).alias("first_key"), F.max(key).alias("last_key"))
     StoredTable(spark, f"{folder}/_manifest").replace(written.files.join(bounds, "file_no"))
-    rows = placed.select("position", "file_no", "file_name", "pos", "mmsi", "event_time")
-    return Outcome(catalog, report, rows, written).logged("Sorting")
+    return Outcome(catalog, report, index, written).logged("Sorting")
 
 
-def _place(rows: DataFrame, order: Sequence[str], records_per_file: int) -> DataFrame:
+def _place(rows: DataFrame, slices: Slices, records_per_file: int) -> DataFrame:
     if records_per_file < 1:
         raise ValueError("records_per_file must be positive.")
-    numbered = Ordering.plan(rows, [], order).number(rows, "position")
-    return numbered.selectExpr("*", f"position DIV {records_per_file} AS file_no", f"{SLICE} AS part")
+    numbered = slices.number(rows, "position").withColumnRenamed(SLICE, "part")
+    return numbered.withColumn("file_no", floor_div("position", records_per_file))

@@ -1,55 +1,41 @@
-"""What the models share: the held-out split, saving before predicting, and the report."""
+"""What the models share: feature vectors, saving before predicting, and the report of held-out scores."""
 
 import json
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plimsoll.functions.fields import is_digits
+from plimsoll.functions.columns import ColumnOrName
 from plimsoll.sources import files
 
 log = logging.getLogger(__name__)
 
-PROPER_ID = is_digits("mmsi", 9)
-# A fifth of the vessels are kept out of training, to measure a model on ships it has never seen.
-HELD_OUT_VESSEL = "right(mmsi, 1) IN ('0', '5')"
-
-# Vessel classes and their ship type codes.
-SHIP_CLASSES = {
-    "fishing": "= 30",
-    "pleasure": "= 37",
-    "tug": "= 52",
-    "passenger": "BETWEEN 60 AND 69",
-    "cargo": "BETWEEN 70 AND 79",
-    "tanker": "BETWEEN 80 AND 89",
-    "inland": ">= 8000",
-}
-
 _FAR_BELOW_ANY = -1e4
 
 
-def with_features(rows: DataFrame, features: Iterable[str]) -> DataFrame:
-    """Add the vector `features` from SQL expressions that are never null."""
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(f'double({f})' for f in features)})")))
+def with_features(rows: DataFrame, features: Iterable[ColumnOrName]) -> DataFrame:
+    """Add the vector `features` from numeric columns that are never null."""
+    return rows.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
 
 
-def for_trees(features: Iterable[str]) -> list[str]:
+def for_trees(features: Iterable[ColumnOrName]) -> list[Column]:
     """Give missing values a number that a tree can split off from all real ones."""
-    return [f"nvl({feature}, {_FAR_BELOW_ANY}D)" for feature in features]
+    return [F.coalesce(feature, F.lit(_FAR_BELOW_ANY)) for feature in features]
 
 
-def fit_saved(estimator: Estimator, training: DataFrame, key: list[str], folder: str) -> Model | None:
-    """Fit a model, save it in `folder`, and return it as loaded from there. None without training rows.
+def fit_saved(estimator: Estimator, training: DataFrame, key: Sequence[str], folder: str) -> Model | None:
+    """Fit a model, save it in the new `folder`, and return it as loaded from there. None without training rows.
 
     Rows are laid out by their unique `key`, so the model depends on the training rows alone and
     not on how they happened to be partitioned.
     """
     n_tasks = training.sparkSession.sparkContext.defaultParallelism
-    laid_out = training.repartition(n_tasks, *key).sortWithinPartitions(*key).persist()
+    inputs = [name for name in ("features", "label", "weight") if name in training.columns]
+    laid_out = training.repartition(n_tasks, *key).sortWithinPartitions(*key).select(*inputs).persist()
     try:
         if not laid_out.count():
             return None
@@ -62,7 +48,7 @@ def fit_saved(estimator: Estimator, training: DataFrame, key: list[str], folder:
 
 def predict(model: Model | None, rows: DataFrame) -> DataFrame:
     """Add `prediction`, null if there is no model."""
-    return model.transform(rows) if model else rows.selectExpr("*", "double(NULL) AS prediction")
+    return model.transform(rows) if model else rows.withColumn("prediction", F.lit(None).cast("double"))
 
 
 def report(scores: DataFrame, folder: str) -> None:
@@ -70,3 +56,13 @@ def report(scores: DataFrame, folder: str) -> None:
     rows = [row.asDict() for row in scores.collect()]
     log.info("Held-out scores of %s: %s", folder, rows)
     files.write_whole(f"{folder}/held_out.json", json.dumps(rows, indent=2).encode())
+
+
+def mean_absolute_error(label: str) -> Column:
+    """The aggregate that scores `predicted` against a numeric label."""
+    return F.avg(F.abs(F.col("predicted") - F.col(label))).alias("mean_absolute_error")
+
+
+def accuracy(label: str) -> Column:
+    """The aggregate that scores `predicted` against a class label."""
+    return F.avg((F.col("predicted") == F.col(label)).cast("int")).alias("accuracy")

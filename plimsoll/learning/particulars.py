@@ -1,20 +1,31 @@
 """Learn what vessels leave out of their reports: usual draught, class, and whether they are laden.
 
-Crews mistype, so a vessel is described by the medians of what it sends.
+Crews mistype, so a vessel is described by the medians of what it sends. The vessels whose id ends
+in 0 or 5 are `held_out` of training, to measure each model on ships it has never seen.
 """
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plimsoll.functions.fields import KNOWN_SPEED, LYING_STILL, UNDER_WAY, if_known, known
-from plimsoll.functions.sql import exprs, text
-from plimsoll.learning.models import HELD_OUT_VESSEL, PROPER_ID, SHIP_CLASSES, fit_saved, for_trees, predict, report, with_features
-from plimsoll.operators.joins import lookup
+from plimsoll.functions.columns import is_true
+from plimsoll.functions.fields import if_known, is_digits, known, known_speed, lying_still, under_way
+from plimsoll.learning.models import accuracy, fit_saved, for_trees, mean_absolute_error, predict, report, with_features
 from plimsoll.operators.medians import lower_medians
 from plimsoll.workspace import materialize
 
+# Vessel classes, with the first and the last of their ship type codes.
+SHIP_CLASSES = {
+    "fishing": (30, 30),
+    "pleasure": (37, 37),
+    "tug": (52, 52),
+    "passenger": (60, 69),
+    "cargo": (70, 79),
+    "tanker": (80, 89),
+    "inland": (8000, 2**31 - 1),
+}
+
 _USUAL_DRAUGHT_PER_BEAM = 0.35
 _LARGEST_LOG = 700
 
@@ -27,47 +38,55 @@ def learn_missing_draught(messages: DataFrame, folder: str) -> DataFrame:
     """
     measures = {name: if_known(name) for name in ("length", "beam", "ship_type", "draught")}
     vessels = materialize(
-        lower_medians(messages.where(PROPER_ID), ["mmsi"], measures)
+        lower_medians(_properly_identified(messages), ["mmsi"], **measures)
         .where("length IS NOT NULL AND beam IS NOT NULL")
-        .selectExpr("*", f"{HELD_OUT_VESSEL} AS held_out", "ln(draught) AS label")
+        .withColumns({"held_out": _held_out(), "label": F.ln("draught")})
     )
-    classes = [f"IF(ship_type {codes}, 1, 0)" for codes in SHIP_CLASSES.values()]
-    examples = with_features(vessels, ["ln(length)", "ln(beam)", *classes])
+    classes = [is_true(F.col("ship_type").between(*codes)).cast("int") for codes in SHIP_CLASSES.values()]
+    examples = with_features(vessels, [F.ln("length"), F.ln("beam"), *classes])
     estimator = LinearRegression(solver="normal", regParam=0.01)
     model = fit_saved(estimator, examples.where("NOT held_out AND label IS NOT NULL"), ["mmsi"], folder)
-    predicted = f"IF(prediction IS NULL, beam * {_USUAL_DRAUGHT_PER_BEAM}D, exp(least(prediction, {_LARGEST_LOG})))"
-    result = predict(model, examples).selectExpr("mmsi", "held_out", "draught", f"{predicted} AS predicted")
-    report(result.where("held_out").agg(*exprs("count(draught) AS n_vessels", "avg(abs(predicted - draught)) AS mean_absolute_error")), folder)
+
+    from_model = F.exp(F.least("prediction", F.lit(_LARGEST_LOG)))
+    predicted = from_model if model else F.col("beam") * _USUAL_DRAUGHT_PER_BEAM
+    result = predict(model, examples).select("mmsi", "held_out", "draught", predicted.alias("predicted"))
+    report(result.where("held_out").agg(F.count("draught").alias("n_vessels"), mean_absolute_error("draught")), folder)
     return result
 
 
 def learn_ship_class(messages: DataFrame, folder: str) -> DataFrame:
     """Per vessel: the `ship_class` it states most often, if any, and the one `predicted` from hull and motion."""
-    identified = messages.where(PROPER_ID)
+    identified = _properly_identified(messages)
     stated = (
         identified.where("ship_type > 0")
         .groupBy("mmsi", "ship_type")
         .count()
         .groupBy("mmsi")
-        .agg(F.expr("min(struct(-count AS rarity, ship_type)).ship_type AS ship_type"))
+        .agg(F.min_by("ship_type", F.struct(-F.col("count"), "ship_type")).alias("ship_type"))
     )
     described = identified.groupBy("mmsi").agg(
-        *exprs(
-            *(f"{_typical(if_known(name))} AS {name}" for name in ("length", "beam", "draught")),
-            f"{_typical(f'IF({UNDER_WAY}, speed, NULL)')} AS cruising_speed",
-            f"avg(IF({KNOWN_SPEED}, int({LYING_STILL}), NULL)) AS still_share",
-        )
+        *(_typical(if_known(name)).alias(name) for name in ("length", "beam", "draught")),
+        _typical(F.when(under_way(), F.col("speed"))).alias("cruising_speed"),
+        F.avg(F.when(known_speed(), lying_still().cast("int"))).alias("still_share"),
     )
-    label = " ".join(f"WHEN ship_type {codes} THEN {number}D" for number, codes in enumerate(SHIP_CLASSES.values()))
-    vessels = materialize(described.join(stated, "mmsi", "left").selectExpr("*", f"{HELD_OUT_VESSEL} AS held_out", f"CASE {label} END AS label"))
-    shape = ["ln(length)", "ln(beam)", "ln(draught)", "ln(length) - ln(beam)", "ln(draught) - ln(length)"]
+    numbered = enumerate(SHIP_CLASSES.values())
+    label = F.coalesce(*(F.when(F.col("ship_type").between(*codes), float(number)) for number, codes in numbered))
+    vessels = materialize(described.join(stated, "mmsi", "left").withColumns({"held_out": _held_out(), "label": label}))
+
+    length, beam, draught = map(F.ln, ("length", "beam", "draught"))
+    shape = [length, beam, draught, length - beam, draught - length]
     examples = with_features(vessels, for_trees([*shape, "cruising_speed", "still_share"]))
     estimator = RandomForestClassifier(numTrees=30, maxDepth=7, seed=0)
     model = fit_saved(estimator, examples.where("NOT held_out AND label IS NOT NULL"), ["mmsi"], folder)
-    names = f"array({', '.join(map(text, SHIP_CLASSES))})"
-    result = predict(model, examples).selectExpr("mmsi", "held_out", f"get({names}, int(label)) AS ship_class", f"get({names}, int(prediction)) AS predicted")
+
+    def class_name(number: str) -> Column:
+        return F.get(F.lit(list(SHIP_CLASSES)), F.col(number).cast("int"))
+
+    result = predict(model, examples).select(
+        "mmsi", "held_out", class_name("label").alias("ship_class"), class_name("prediction").alias("predicted")
+    )
     scored = result.where("held_out AND ship_class IS NOT NULL").groupBy("ship_class")
-    report(scored.agg(*exprs("count(*) AS n_vessels", "avg(int(predicted = ship_class)) AS accuracy")), folder)
+    report(scored.agg(F.count("*").alias("n_vessels"), accuracy("ship_class")), folder)
     return result
 
 
@@ -76,27 +95,39 @@ def learn_loaded_state(messages: DataFrame, folder: str) -> DataFrame:
 
     A draught is judged against the vessel's size, and against the range of its own reports.
     """
-    identified = messages.where(PROPER_ID)
-    vessels = identified.where("coalesce(draught, length, beam) IS NOT NULL").groupBy("mmsi").agg(
-        *exprs(
-            f"{_typical(if_known('length'))} AS usual_length",
-            f"{_typical(if_known('beam'))} AS usual_beam",
-            f"{_typical(if_known('draught'), 'array(0.15D, 0.85D)')} AS usual_draughts",
-        )
+    identified = _properly_identified(messages.where("coalesce(draught, length, beam) IS NOT NULL"))
+    vessels = identified.groupBy("mmsi").agg(
+        _typical(if_known("length")).alias("usual_length"),
+        _typical(if_known("beam")).alias("usual_beam"),
+        _typical(if_known("draught"), [0.15, 0.85]).alias("usual_draughts"),
     )
-    reports = identified.where(f"loaded IN (0, 1, 2) AND {known('draught')}").selectExpr(
-        "msg_id", "mmsi", f"{HELD_OUT_VESSEL} AS held_out", "loaded", "double(loaded - 1) AS label", "draught", "length", "beam"
+    reports = identified.where(F.col("loaded").isin(0, 1, 2) & known("draught")).select(
+        "msg_id", "mmsi", _held_out().alias("held_out"), "loaded", "draught", "length", "beam"
     )
     # Under a shared id only the report itself knows the size of the hull that sent it.
-    yardsticks = [f"nvl({if_known(name)}, usual_{name})" for name in ("length", "beam")] + ["usual_draughts[0]", "usual_draughts[1]", "1"]
-    examples = with_features(materialize(lookup(reports, vessels, ["mmsi"])), for_trees(f"ln(draught) - ln({size})" for size in yardsticks))
+    sizes = [F.coalesce(if_known(name), f"usual_{name}") for name in ("length", "beam")]
+    yardsticks = [*sizes, F.get("usual_draughts", 0), F.get("usual_draughts", 1), F.lit(1)]
+    examples = with_features(
+        reports.join(materialize(vessels), "mmsi", "left").withColumn("label", F.col("loaded") - 1.0),
+        for_trees(F.ln("draught") - F.ln(yardstick) for yardstick in yardsticks),
+    )
     estimator = RandomForestClassifier(numTrees=10, maxDepth=4, seed=0)
     model = fit_saved(estimator, examples.where("NOT held_out AND loaded > 0"), ["msg_id"], folder)
-    result = predict(model, examples).selectExpr("msg_id", "mmsi", "held_out", "loaded", "int(prediction) + 1 AS predicted")
-    report(result.where("held_out AND loaded > 0").agg(*exprs("count(*) AS n_reports", "avg(int(predicted = loaded)) AS accuracy")), folder)
+
+    predicted = F.col("prediction").cast("int") + 1
+    result = predict(model, examples).select("msg_id", "mmsi", "held_out", "loaded", predicted.alias("predicted"))
+    report(result.where("held_out AND loaded > 0").agg(F.count("*").alias("n_reports"), accuracy("loaded")), folder)
     return result
 
 
-def _typical(value: str, quantile: str = "0.5D") -> str:
-    """A quantile from a sketch of bounded size, which is close enough for a feature."""
-    return f"percentile_approx({value}, {quantile})"
+def _properly_identified(messages: DataFrame) -> DataFrame:
+    return messages.where(is_digits("mmsi", 9))
+
+
+def _held_out() -> Column:
+    return F.substring("mmsi", -1, 1).isin("0", "5")
+
+
+def _typical(value: Column, quantiles: float | list[float] = 0.5) -> Column:
+    """Quantiles from a sketch of bounded size, which is close enough for a feature."""
+    return F.percentile_approx(value, quantiles)

@@ -4,29 +4,32 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plimsoll.functions.fields import KNOWN_COURSE, UNDER_WAY
-from plimsoll.functions.sql import exprs, text
+from plimsoll.functions.columns import named
+from plimsoll.functions.fields import known_course, under_way
 from plimsoll.functions.time import instant_micros
-from plimsoll.learning.models import fit_saved, predict, report, with_features
-from plimsoll.operators.exposure import CROSS_WIND, HEAD_WIND
-from plimsoll.operators.joins import lookup
+from plimsoll.learning.models import fit_saved, mean_absolute_error, predict, report, with_features
+from plimsoll.operators.exposure import cross_wind, head_wind
+from plimsoll.operators.grid import NODE, STANDARD_GRID, current_nodes
+from plimsoll.operators.interpolation import interpolate
 from plimsoll.operators.series import fixes
-from plimsoll.operators.weather import NODE, STANDARD_GRID, current_nodes, interpolate
 from plimsoll.schema import WEATHER_PARAMETERS, pick
 from plimsoll.sources.store import StoredTable
-from plimsoll.workspace import materialize
-
-RESISTANCES = {
-    "waves": "wave_height",
-    "waves_squared": "wave_height * wave_height",
-    "head_wind": HEAD_WIND,
-    "side_wind": f"abs({CROSS_WIND})",
-}
+from plimsoll.workspace import materialize, materialize_measured
+
 REGIME_PARAMETERS = pick(WEATHER_PARAMETERS, "pressure", "temperature", "wind_u", "wind_v")
 
+# The speeds, in knots, that a ship under way can report.
+_SLOWEST, _FASTEST = 1.0, 102.2
+
+
+def resistances() -> dict[str, Column]:
+    """What holds a ship back."""
+    waves = F.col("wave_height")
+    return {"waves": waves, "waves_squared": waves * waves, "head_wind": head_wind(), "side_wind": F.abs(cross_wind())}
+
 
 def learn_speed(messages: DataFrame, forecasts: DataFrame, held_out_from: str, folder: str) -> DataFrame:
     """Per report under way: its `speed` and the one `predicted` from the reports sent before `held_out_from`.
@@ -34,48 +37,52 @@ def learn_speed(messages: DataFrame, forecasts: DataFrame, held_out_from: str, f
     Speed is the vessel's own pace times a factor that the weather sets for all. The factor is
     fitted on each vessel's departures from its own averages, so fast ships that happen to sail
     rough seas do not bias it. A vessel without training reports is taken to be an average one.
+    The averages are saved beside the model, in the table `vessels`.
     """
-    parameters = pick(WEATHER_PARAMETERS, "wave_height", "wind_u", "wind_v")
-    moving = fixes(messages.where(f"{UNDER_WAY} AND {KNOWN_COURSE}"), "speed", "course")
+    parameters, causes = pick(WEATHER_PARAMETERS, "wave_height", "wind_u", "wind_v"), resistances()
+    moving = fixes(messages.where(under_way() & known_course()), "speed", "course")
+    held_out = F.col("micros") >= instant_micros(F.lit(held_out_from))
     reports = materialize(
         interpolate(moving, forecasts, parameters, "micros")
         .dropna(subset=list(parameters))
-        .selectExpr(
-            "msg_id",
-            "mmsi",
-            f"micros >= {instant_micros(text(held_out_from))} AS held_out",
-            "speed",
-            "ln(speed) AS pace",
-            *(f"{expression} AS {name}" for name, expression in RESISTANCES.items()),
-        )
+        .select("msg_id", "mmsi", "speed", *named(held_out=held_out, pace=F.ln("speed"), **causes))
     )
 
-    def averages(prefix: str = "") -> str:
-        return f"struct({', '.join(f'avg({prefix}{name}) AS {name}' for name in ('pace', *RESISTANCES))}) AS usual"
+    def averages(prefix: str = "") -> Column:
+        return F.struct(*(F.avg(prefix + name).alias(name) for name in ("pace", *causes))).alias("usual")
 
     vessels = StoredTable(messages.sparkSession, f"{folder}/vessels")
-    vessels.replace(reports.where("NOT held_out").groupBy("mmsi").agg(*exprs(averages(), "count(*) AS n_reports")))
-    fleet = vessels.read().agg(F.expr(averages("usual."))).scalar()
-    # The weights give every vessel the same say, however many reports its id sends.
-    departures = lookup(reports, vessels.read(), ["mmsi"]).withColumn("usual", F.coalesce("usual", fleet))
-    examples = with_features(
-        departures.selectExpr("*", "pace - usual.pace AS label", "1 / n_reports AS weight"),
-        [f"nvl({name} - usual.{name}, 0)" for name in RESISTANCES],
+    vessels.replace(reports.where("NOT held_out").groupBy("mmsi").agg(averages(), F.count("*").alias("n_reports")))
+    departures = (
+        reports.join(vessels.read(), "mmsi", "left")
+        .withColumn("usual", F.coalesce("usual", vessels.read().agg(averages("usual.")).scalar()))
+        # The weights give every vessel the same say, however many reports its id sends.
+        .withColumns({"label": F.col("pace") - F.col("usual.pace"), "weight": 1 / F.col("n_reports")})
     )
+    examples = with_features(departures, [F.zeroifnull(F.col(name) - F.col(f"usual.{name}")) for name in causes])
     estimator = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
-    model = fit_saved(estimator, examples.where("NOT held_out").select("msg_id", "features", "label", "weight"), ["msg_id"], folder)
-    predicted = "IF(prediction IS NULL, NULL, greatest(1D, least(102.2D, exp(usual.pace + prediction))))"
-    result = predict(model, examples).selectExpr("msg_id", "mmsi", "held_out", "speed", f"{predicted} AS predicted")
-    report(result.where("held_out").agg(*exprs("count(*) AS n_reports", "avg(abs(predicted - speed)) AS mean_absolute_error")), folder)
+    model = fit_saved(estimator, examples.where("NOT held_out"), ["msg_id"], folder)
+
+    speed = F.exp(F.col("usual.pace") + F.col("prediction"))
+    predicted = F.when(F.isnotnull("prediction"), F.greatest(F.lit(_SLOWEST), F.least(F.lit(_FASTEST), speed)))
+    result = predict(model, examples).select("msg_id", "mmsi", "held_out", "speed", predicted.alias("predicted"))
+    report(result.where("held_out").agg(F.count("*").alias("n_reports"), mean_absolute_error("speed")), folder)
     return result
 
 
 def cluster_regimes(forecasts: DataFrame, folder: str, n_regimes: int = 8) -> DataFrame:
-    """Group the nodes by k-means on standardized pressure, temperature and wind, and save the model."""
-    nodes = with_features(materialize(_complete_nodes(forecasts)), REGIME_PARAMETERS)
+    """Group the nodes by k-means on standardized pressure, temperature and wind, and save the model.
+
+    If the weather is the same everywhere there is one regime and nothing to save.
+    """
+    weather = F.struct(*REGIME_PARAMETERS)
+    stored, found = materialize_measured(_complete_nodes(forecasts), varies=F.min(weather) < F.max(weather))
+    nodes = with_features(stored, REGIME_PARAMETERS)
+    if not found["varies"]:
+        return _regimes(None, nodes)
     scaler = StandardScaler(withMean=True, inputCol="features", outputCol="standardized")
     clusters = KMeans(k=n_regimes, featuresCol="standardized", maxIter=40, tol=0.02, seed=0)
-    return _regimes(fit_saved(Pipeline(stages=[scaler, clusters]), nodes, list(NODE), folder), nodes)
+    return _regimes(fit_saved(Pipeline(stages=[scaler, clusters]), nodes, NODE, folder), nodes)
 
 
 def assign_regimes(forecasts: DataFrame, folder: str) -> DataFrame:
@@ -88,4 +95,5 @@ def _complete_nodes(forecasts: DataFrame) -> DataFrame:
 
 
 def _regimes(model: PipelineModel | None, nodes: DataFrame) -> DataFrame:
-    return predict(model, nodes).selectExpr(*STANDARD_GRID.coordinates(), "int(prediction) AS regime")
+    regime = F.zeroifnull("prediction").cast("int")
+    return predict(model, nodes).select(*STANDARD_GRID.coordinates(), regime.alias("regime"))

@@ -4,45 +4,42 @@ The newest files are held back, since they may still be written to. Progress is
 modification-time mark, which misses files that arrive late, or a ledger of what was taken.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plimsoll.functions.sql import exprs
-from plimsoll.functions.time import SECOND
-from plimsoll.operators.joins import lookup, without
-from plimsoll.operators.ordering import Ordering
+from plimsoll.functions.time import SECOND, epoch_seconds
+from plimsoll.operators.collections import zip_with_index
+from plimsoll.operators.joins import without
 from plimsoll.sources.catalog import newest_file
-from plimsoll.workspace import materialize
+from plimsoll.workspace import materialize, materialize_counted
 
-MTIME_SECONDS = f"(unix_micros(mtime) / {SECOND}D)"
 VERSION = ["file_name", "mtime"]
-_TAKEN_BY_MARK = "(mtime > mark_before AND mtime < mark_after)"
 
 
 def modified_between(listing: DataFrame, low: float, high: float) -> DataFrame:
     """The files modified strictly between two times in epoch seconds."""
-    return listing.where(f"{MTIME_SECONDS} > double('{low!r}') AND {MTIME_SECONDS} < double('{high!r}')")
+    mtime = epoch_seconds("mtime")
+    return listing.where((mtime > low) & (mtime < high))
 
 
 def greatest_mtime(listing: DataFrame) -> float | None:
     """The latest modification time in epoch seconds, or None without files."""
-    return listing.agg(F.expr(f"max({MTIME_SECONDS})")).first()[0]
+    return listing.agg(epoch_seconds(F.max("mtime"))).first()[0]
 
 
 def without_newest(listing: DataFrame) -> DataFrame:
     """All files but those that share the greatest modification time."""
-    return listing.where(F.col("mtime") < listing.agg(F.expr("max(mtime)")).scalar())
+    return listing.where(F.col("mtime") < listing.agg(F.max("mtime")).scalar())
 
 
 def with_status(listing: DataFrame, mark: float) -> DataFrame:
     """Add each file's `status` (`done`, `held` or `due`) under a mark, and `is_newest` for one file."""
-    newest = newest_file(listing).selectExpr("struct(mtime, path)").scalar()
-    status = f"CASE WHEN {MTIME_SECONDS} <= double('{mark!r}') THEN 'done' WHEN mtime = _newest.mtime THEN 'held' ELSE 'due' END"
-    return (
-        listing.where("mtime IS NOT NULL")
-        .withColumn("_newest", newest)
-        .selectExpr("* EXCEPT (_newest)", f"{status} AS status", "path = _newest.path AS is_newest")
+    newest = newest_file(listing).select(F.struct("mtime", "path")).scalar()
+    status = (
+        F.when(epoch_seconds("mtime") <= mark, "done").when(F.col("mtime") == newest["mtime"], "held").otherwise("due")
     )
+    in_folder = listing.where("mtime IS NOT NULL")
+    return in_folder.withColumns({"status": status, "is_newest": F.col("path") == newest["path"]})
 
 
 def versions_to_take(listings: DataFrame, taken: DataFrame | None = None) -> DataFrame:
@@ -51,45 +48,50 @@ def versions_to_take(listings: DataFrame, taken: DataFrame | None = None) -> Dat
     A version is taken at the first poll in which it is not among the newest, however old it is.
     `read_no` counts a file's taken versions, of which there is at most one per poll.
     """
-    newest = listings.groupBy("polled_at").agg(F.expr("max(mtime) AS newest"))
+    polls = materialize(listings.groupBy("polled_at").agg(F.max("mtime").alias("newest")))
     versions = (
-        lookup(listings, newest, ["polled_at"])
+        listings.join(polls, "polled_at", "left")
         .where("mtime < newest")
         .groupBy(*VERSION)
-        .agg(*exprs("min(polled_at) AS taken_at", "min_by(size_bytes, polled_at) AS size_bytes"))
+        .agg(F.min("polled_at").alias("taken_at"), F.min_by("size_bytes", "polled_at").alias("size_bytes"))
     )
+    read_no = F.row_number().over(Window.partitionBy("file_name").orderBy("taken_at"))
     if taken is None:
-        versions = versions.selectExpr("*", "0 AS n_reads")
-    else:
-        reads = taken.groupBy("file_name").agg(F.expr("max(read_no) AS n_reads"))
-        versions = lookup(without(versions, taken, VERSION), reads, ["file_name"])
-    read_no = "nvl(n_reads, 0) + row_number() OVER (PARTITION BY file_name ORDER BY taken_at) AS read_no"
-    return versions.selectExpr("* EXCEPT (n_reads)", read_no)
+        return versions.withColumn("read_no", read_no)
+    return (
+        without(versions, taken, VERSION)
+        .join(taken.groupBy("file_name").agg(F.max("read_no").alias("read_no")), "file_name", "left")
+        .withColumn("read_no", F.zeroifnull("read_no") + read_no)
+    )
 
 
 def poll_marks(listings: DataFrame, first_mark: float = 0.0) -> DataFrame:
-    """Per poll, the marks before and after a run that remembers only the newest file's time."""
-    polls = materialize(
-        listings.groupBy("polled_at").agg(
-            *exprs("max(mtime) AS mark_after", "min(struct(-unix_micros(mtime) AS age, file_name)).file_name AS newest_file")
-        )
+    """Per poll: the marks before and after a run that remembers only its `newest_file`, and if it `is_last`."""
+    newest = F.min(F.struct((-F.unix_micros("mtime")).alias("age"), "file_name"))["file_name"]
+    polls, n_polls = materialize_counted(
+        listings.groupBy("polled_at").agg(F.max("mtime").alias("mark_after"), newest.alias("newest_file"))
+    )
+    numbered = materialize(zip_with_index(polls, ["polled_at"], "poll_no", n_polls))
+    previous = numbered.selectExpr("poll_no + 1 AS poll_no", "mark_after AS mark_before")
+    return numbered.join(previous, "poll_no", "left").select(
+        "polled_at",
+        F.coalesce("mark_before", F.timestamp_micros(F.lit(round(first_mark * SECOND)))).alias("mark_before"),
+        "mark_after",
+        "newest_file",
+        (F.col("poll_no") == n_polls - 1).alias("is_last"),
     )
-    paired = Ordering.plan(polls, [], ["polled_at"]).neighbours(polls, "mark_after", before="last_mark")
-    mark_before = f"nvl(last_mark, timestamp_micros({round(first_mark * SECOND)}L)) AS mark_before"
-    return paired.selectExpr("polled_at", mark_before, "mark_after", "newest_file")
 
 
-def runs_by_mark(listings: DataFrame, marks: DataFrame) -> DataFrame:
-    """Add to each poll's marks how many files it lists, and the files and bytes that its run takes."""
+def runs_by_mark(listings: DataFrame, first_mark: float = 0.0) -> DataFrame:
+    """Per poll: its marks, how many files it lists, and the files and bytes that its run takes."""
+    marks, taken = poll_marks(listings, first_mark).drop("is_last"), _taken_by_mark()
     return (
-        lookup(listings, marks, ["polled_at"])
+        listings.join(marks, "polled_at", "left")
         .groupBy(*marks.columns)
         .agg(
-            *exprs(
-                "count(*) AS n_listed",
-                f"count_if({_TAKEN_BY_MARK}) AS n_taken",
-                f"sum(IF({_TAKEN_BY_MARK}, size_bytes, 0)) AS bytes_taken",
-            )
+            F.count("*").alias("n_listed"),
+            F.count_if(taken).alias("n_taken"),
+            F.sum(F.when(taken, F.col("size_bytes")).otherwise(0)).alias("bytes_taken"),
         )
     )
 
@@ -100,26 +102,27 @@ def missed_by_mark(listings: DataFrame) -> DataFrame:
     The `reason` is `waiting` if it is held back right now, `newest` if it was once held back and
     then became the mark, and `late` if it appeared with a time that the mark had passed.
     """
-    marks = poll_marks(listings)
-    marks = marks.withColumn("is_last", F.col("polled_at") == marks.agg(F.expr("max(polled_at)")).scalar())
+    held_back = F.col("mtime") == F.col("mark_after")
+    reason = F.when(F.bool_or(held_back & F.col("is_last")), "waiting").when(F.bool_or(held_back), "newest")
     versions = (
-        lookup(listings, marks, ["polled_at"])
+        listings.join(poll_marks(listings), "polled_at", "left")
         .groupBy(*VERSION)
         .agg(
-            *exprs(
-                "max(polled_at) AS last_listed",
-                "max_by(size_bytes, polled_at) AS size_bytes",
-                f"bool_or({_TAKEN_BY_MARK}) AS taken",
-                "bool_or(is_last) AS still_listed",
-                "CASE WHEN bool_or(mtime = mark_after AND is_last) THEN 'waiting'"
-                " WHEN bool_or(mtime = mark_after) THEN 'newest' ELSE 'late' END AS reason",
-            )
+            F.max("polled_at").alias("last_listed"),
+            F.max_by("size_bytes", "polled_at").alias("size_bytes"),
+            F.bool_or(_taken_by_mark()).alias("taken"),
+            F.bool_or("is_last").alias("still_listed"),
+            reason.otherwise("late").alias("reason"),
         )
     )
-    final = "max_by(struct(mtime, size_bytes, reason, taken, still_listed), last_listed) AS final"
+    final = F.max_by(F.struct("mtime", "size_bytes", "reason", "taken", "still_listed"), "last_listed")
     return (
         versions.groupBy("file_name")
-        .agg(*exprs(final, "bool_or(taken) AS read_before"))
+        .agg(final.alias("final"), F.bool_or("taken").alias("read_before"))
         .where("NOT final.taken")
         .select("file_name", "final.mtime", "final.size_bytes", "final.reason", "read_before", "final.still_listed")
     )
+
+
+def _taken_by_mark() -> Column:
+    return F.expr("mtime > mark_before AND mtime < mark_after")

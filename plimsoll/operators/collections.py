@@ -6,40 +6,48 @@ Every `order` is a list of columns, ascending with nulls first, that must tell a
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plimsoll.functions.sql import exprs, listed, quoted
-from plimsoll.operators.ordering import SLICE, Ordering
-from plimsoll.workspace import materialize
+from plimsoll.functions.columns import ColumnOrName, as_column, floor_div
+from plimsoll.operators.slices import SLICE, Slices
+from plimsoll.workspace import materialize_counted
 
 
 def count_rows(rows: DataFrame) -> DataFrame:
     """The number of rows, as one row with `n_rows`."""
-    return rows.agg(F.expr("count(*) AS n_rows"))
+    return rows.agg(F.count("*").alias("n_rows"))
 
 
-def zip_with_index(rows: DataFrame, order: Sequence[str], name: str = "idx") -> DataFrame:
-    """Number all rows from 0 without gaps."""
-    return Ordering.plan(rows, [], order).number(rows, name).drop(SLICE)
+def zip_with_index(rows: DataFrame, order: Sequence[str], name: str = "idx", n_rows: int | None = None) -> DataFrame:
+    """Number all rows from 0 without gaps. Give `n_rows` if it is known; it can save a pass."""
+    return Slices.plan(rows, [], order, identity=order[-1:], n_rows=n_rows).number(rows, name).drop(SLICE)
 
 
-def zip_by_position(left: DataFrame, left_order: Sequence[str], right: DataFrame, right_order: Sequence[str]) -> DataFrame:
+def zip_by_position(
+    left: DataFrame, left_order: Sequence[str], right: DataFrame, right_order: Sequence[str]
+) -> DataFrame:
     """Pair the rows at each place `idx` that both sides have."""
     return zip_with_index(left, left_order).join(zip_with_index(right, right_order), "idx")
 
 
 def take_first(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first `count` rows with their `position`. Each task keeps only its own first rows."""
-    first = rows.orderBy(*order).limit(count)
-    in_order = f"sort_array(collect_list(struct(struct({listed(order)}) AS rank, struct(*) AS row))) AS ranked"
-    return first.agg(F.expr(in_order)).selectExpr("posexplode(ranked.row) AS (position, row)").select("position", "row.*")
+    ranked = F.struct(F.struct(*order).alias("rank"), F.struct("*").alias("row"))
+    return (
+        rows.orderBy(*order)
+        .limit(count)
+        .agg(F.sort_array(F.collect_list(ranked)).alias("first"))
+        .select(F.posexplode("first.row").alias("position", "row"))
+        .select("position", "row.*")
+    )
 
 
-def sort_shards(rows: DataFrame, shard: str, key: Column | str, input_order: Sequence[str]) -> DataFrame:
+def sort_shards(rows: DataFrame, shard: str, key: ColumnOrName, input_order: Sequence[str]) -> DataFrame:
     """Add each row's `position` in its shard by `key`. Equal keys keep their `input_order`."""
     keyed = rows.withColumn("_sort_key", as_column(key))
-    return Ordering.plan(keyed, [shard], ["_sort_key", *input_order]).number(keyed, "position").drop("_sort_key", SLICE)
+    slices = Slices.plan(keyed, [shard], ["_sort_key", *input_order], identity=input_order)
+    return slices.number(keyed, "position").drop("_sort_key", SLICE)
 
 
 def merge_sorted(left: DataFrame, right: DataFrame, keys: Sequence[str], within_side: Sequence[str] = ()) -> DataFrame:
@@ -50,8 +58,9 @@ def merge_sorted(left: DataFrame, right: DataFrame, keys: Sequence[str], within_
     """
     sides = left.selectExpr("'left' AS side", "*").unionByName(right.selectExpr("'right' AS side", "*"))
     # A stored id tells copies apart, so that a long run of equal rows can be sliced too.
-    rows = materialize(sides.selectExpr("*", "monotonically_increasing_id() AS _copy"))
-    return zip_with_index(rows, [*keys, "side", *within_side, "_copy"], "position").select("position", *map(quoted, sides.columns))
+    rows, n_rows = materialize_counted(sides.withColumn("_copy", F.monotonically_increasing_id()))
+    merged = zip_with_index(rows, [*keys, "side", *within_side, "_copy"], "position", n_rows)
+    return merged.select("position", *sides.columns)
 
 
 def from_list(spark: SparkSession, values: Sequence) -> DataFrame:
@@ -75,15 +84,17 @@ def from_sequence(
     if not given or min(given) < 1:
         raise ValueError("Give a positive shard_size or shard_count.")
     rows = sequence if isinstance(sequence, DataFrame) else from_list(SparkSession.active(), sequence)
-    shards = [f"_place DIV {shard_size} AS shard_by_size"] if shard_size else []
+    shards = {}
+    if shard_size:
+        shards["shard_by_size"] = floor_div("_place", shard_size)
     if shard_count:
-        shards.append(f"_place DIV ((_length + {shard_count - 1}) DIV {shard_count}) AS shard_by_count")
-    numbered = Ordering.plan(rows, [], order).number(rows, "_place", "_length" if shard_count else None)
-    return numbered.selectExpr(*map(quoted, rows.columns), *shards)
+        shards["shard_by_count"] = floor_div("_place", floor_div(F.col("_length") + (shard_count - 1), shard_count))
+    numbered = Slices.plan(rows, [], order).number(rows, "_place", "_length")
+    return numbered.withColumns(shards).drop("_place", "_length", SLICE)
 
 
 def group_collect(
-    rows: DataFrame, key: Column | str, order: Sequence[str], columns: Sequence[str], chunk_size: int = 1000
+    rows: DataFrame, key: ColumnOrName, order: Sequence[str], columns: Sequence[str], chunk_size: int = 1000
 ) -> DataFrame:
     """Collect each group's rows, in order, into lists of at most `chunk_size` structs.
 
@@ -92,10 +103,12 @@ def group_collect(
     if chunk_size < 1:
         raise ValueError("chunk_size must be positive.")
     keyed = rows.withColumn("_group", as_column(key))
-    numbered = Ordering.plan(keyed, ["_group"], order).number(keyed, "_place", "group_size")
+    placed = F.struct("_place", F.struct(*columns).alias("member"))
     return (
-        numbered.groupBy(*exprs("_group AS key", f"_place DIV {chunk_size} AS chunk_no", "group_size"))
-        .agg(F.expr(f"sort_array(collect_list(struct(_place, struct({listed(columns)}) AS member))).member AS members"))
+        Slices.plan(keyed, ["_group"], order, identity=order)
+        .number(keyed, "_place", "group_size")
+        .groupBy(F.col("_group").alias("key"), floor_div("_place", chunk_size).alias("chunk_no"), "group_size")
+        .agg(F.sort_array(F.collect_list(placed))["member"].alias("members"))
     )
 
 
@@ -105,17 +118,15 @@ def glom(rows: DataFrame, shard: str, order: Sequence[str], value: str) -> DataF
     A large shard is sorted in slices, but its one result row must still fit in memory. Where
     that is not certain, use `group_collect`.
     """
-    pieces = (
-        Ordering.plan(rows, [shard], order)
-        .sliced(rows)
+    ranked = F.struct(F.struct(*order).alias("rank"), F.col(value).alias("element"))
+    return (
+        Slices.plan(rows, [shard], order)
+        .assign(rows)
         .groupBy(shard, SLICE)
-        .agg(F.expr(f"sort_array(collect_list(struct(struct({listed(order)}) AS rank, {quoted(value)} AS element))).element AS piece"))
+        .agg(F.sort_array(F.collect_list(ranked))["element"].alias("piece"))
+        .groupBy(shard)
+        .agg(
+            F.sum(F.size("piece")).alias("n_elements"),
+            F.flatten(F.sort_array(F.collect_list(F.struct(SLICE, "piece")))["piece"]).alias("elements"),
+        )
     )
-    return pieces.groupBy(shard).agg(
-        *exprs("sum(size(piece)) AS n_elements", f"flatten(sort_array(collect_list(struct({SLICE}, piece))).piece) AS elements")
-    )
-
-
-def as_column(expression: Column | str) -> Column:
-    """A key given either as a column or as SQL text."""
-    return F.expr(expression) if isinstance(expression, str) else expression

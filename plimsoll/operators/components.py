@@ -15,10 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plimsoll.operators.joins import lookup
-from plimsoll.workspace import materialize, materialize_measured
-
-FINISH_EDGES_SETTING = "spark.plimsoll.maxEdgesPerTask"
-_DEFAULT_FINISH_EDGES = 500_000
+from plimsoll.settings import MAX_EDGES_PER_TASK
+from plimsoll.workspace import materialize, materialize_counted
 
 
 def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -26,33 +24,35 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     Connected nodes share a component. Its number is that of one of its nodes.
     """
-    limit = int(nodes.sparkSession.conf.get(FINISH_EDGES_SETTING, str(_DEFAULT_FINISH_EDGES)))
     moves = []
-    edges, n_edges = _tidy(edges)
-    while n_edges > limit:
-        both_ways = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
-        own_rank, other_rank = (f"xxhash64({len(moves)}, {end})" for end in ("node", "other"))
-        lowest = f"IF(min({other_rank}) < {own_rank}, min_by(other, {other_rank}), node) AS label"
-        moves.append(materialize(both_ways.groupBy("node").agg(F.expr(lowest))))
-        edges, n_edges = _tidy(_relabel(_relabel(edges, "a", moves[-1]), "b", moves[-1]))
-    labels = edges.coalesce(1).mapInArrow(_finish, "node bigint, label bigint")
+    edges, n_edges = _stored_once_each(edges)
+    while n_edges > MAX_EDGES_PER_TASK.get(nodes.sparkSession):
+        moves.append(materialize(_lowest_neighbours(edges, seed=len(moves))))
+        edges, n_edges = _stored_once_each(_relabel(_relabel(edges, "a", moves[-1]), "b", moves[-1]))
+    labels = materialize(edges.coalesce(1).mapInArrow(_finish, "node bigint, label bigint"))
     for move in reversed(moves):
         labels = materialize(_relabel(move, "label", labels))
-    return _relabel(nodes.selectExpr("*", "node AS component"), "component", labels)
+    return _relabel(nodes.withColumn("component", F.col("node")), "component", labels)
+
+
+def _stored_once_each(edges: DataFrame) -> tuple[DataFrame, int]:
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return materialize_counted(edges.where("a != b").select(*ends).distinct())
 
 
-def _tidy(edges: DataFrame) -> tuple[DataFrame, int]:
-    simple = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    stored, measures = materialize_measured(simple, n_edges="count(*)")
-    return stored, measures["n_edges"]
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    own_rank, other_rank = (F.xxhash64(F.lit(seed), end) for end in ("node", "other"))
+    lowest = F.when(F.min(other_rank) < own_rank, F.min_by("other", other_rank)).otherwise(F.col("node"))
+    return edges.selectExpr("stack(2, a, b, b, a) AS (node, other)").groupBy("node").agg(lowest.alias("label"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = lookup(rows, labels.selectExpr(f"node AS {column}", "label AS _label"), [column])
-    return joined.withColumn(column, F.expr(f"nvl(_label, {column})")).drop("_label")
+    joined = lookup(rows, labels.toDF(column, "_label"), [column])
+    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label the nodes of a small graph by hooking roots together until no edge joins two of them."""
     ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not ends:
         return

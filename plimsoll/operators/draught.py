@@ -1,57 +1,69 @@
 """How deep vessels lie in the water, over time and along their tracks."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plimsoll.functions.fields import if_known, known
-from plimsoll.functions.sql import exprs
 from plimsoll.functions.time import SECOND
-from plimsoll.operators.joins import lookup
+from plimsoll.operators.as_of import as_of_join
 from plimsoll.operators.medians import tally
-from plimsoll.operators.series import Series, as_of_join, fixes, readings
+from plimsoll.operators.series import fixes, readings, summarize_runs
+from plimsoll.workspace import materialize
 
 
 def daily_summary(draught_rows: DataFrame) -> DataFrame:
     """Per vessel and written date: the number of reports, and the range and mean of the known ones."""
     draught = if_known("draught")
     return draught_rows.groupBy("mmsi", "date").agg(
-        *exprs(
-            "count(*) AS n_reports",
-            f"count({draught}) AS n_known",
-            f"min({draught}) AS min_draught",
-            f"max({draught}) AS max_draught",
-            f"avg({draught}) AS mean_draught",
-        )
+        F.count("*").alias("n_reports"),
+        F.count(draught).alias("n_known"),
+        F.min(draught).alias("min_draught"),
+        F.max(draught).alias("max_draught"),
+        F.avg(draught).alias("mean_draught"),
     )
 
 
 def periods(messages: DataFrame) -> DataFrame:
     """The periods in which a vessel's draught stayed the same, and the `change` that began each."""
-    series = Series.of(readings(messages)).with_neighbours("draught", after="next").with_runs("draught = prev.draught")
-    return series.rows.groupBy(*exprs("mmsi", "timestamp_micros(run_start) AS valid_from")).agg(
-        *exprs(
-            "timestamp_micros(max_by(next.micros, micros)) AS valid_to",
-            "max(draught) AS draught",
-            "count(*) AS n_readings",
-            "min_by(draught - prev.draught, micros) AS change",
-        )
+    draught, previous = F.col("draught"), F.col("prev.draught")
+    runs = summarize_runs(
+        readings(messages),
+        ["draught"],
+        continues=draught == previous,
+        draught=(F.max, draught),
+        change=(F.max, F.when(draught != previous, draught - previous)),
+        next_start=(F.max, F.when(draught != F.col("next.draught"), F.col("next.micros"))),
+    )
+    return runs.select(
+        "mmsi",
+        F.timestamp_micros("run_start").alias("valid_from"),
+        F.timestamp_micros("next_start").alias("valid_to"),
+        "draught",
+        F.col("n_rows").alias("n_readings"),
+        "change",
     )
 
 
 def outliers(messages: DataFrame, factor: float = 4.0) -> DataFrame:
     """Reports more than `factor` times above or below the median of the same vessel's reports."""
-    reports = messages.where(f"mmsi IS NOT NULL AND {known('draught')}").select("msg_id", "mmsi", "draught")
-    usual = tally(reports, ["mmsi"], "draught").where("is_median").selectExpr("mmsi", "draught AS median_draught")
-    direction = f"CASE WHEN draught > median_draught * {factor}D THEN 'high' WHEN draught < median_draught / {factor}D THEN 'low' END"
-    return lookup(reports, usual, ["mmsi"]).selectExpr("*", f"{direction} AS direction").where("direction IS NOT NULL")
+    reports = messages.where(F.isnotnull("mmsi") & known("draught")).select("msg_id", "mmsi", "draught")
+    medians = tally(reports, ["mmsi"], "draught").where("is_median").selectExpr("mmsi", "draught AS median_draught")
+    draught, median = F.col("draught"), F.col("median_draught")
+    direction = F.when(draught > median * factor, "high").when(draught < median / factor, "low")
+    return (
+        reports.join(materialize(medians), "mmsi")
+        .select(*reports.columns, median, direction.alias("direction"))
+        .where("direction IS NOT NULL")
+    )
 
 
 def at_positions(messages: DataFrame) -> DataFrame:
     """Every fix with the draught that its vessel last reported, and the age of that report."""
-    return as_of_join(fixes(messages), "msg_id", readings(messages), "reading").selectExpr(
+    return as_of_join(fixes(messages), readings(messages)).select(
         "msg_id",
         "mmsi",
-        "timestamp_micros(micros) AS event_time",
-        "reading.msg_id AS reading_id",
-        "reading.draught AS draught",
-        f"(micros - reading.micros) / {SECOND}D AS age_seconds",
+        F.timestamp_micros("micros").alias("event_time"),
+        F.col("earlier.msg_id").alias("reading_id"),
+        "earlier.draught",
+        ((F.col("micros") - F.col("earlier.micros")) / SECOND).alias("age_seconds"),
     )

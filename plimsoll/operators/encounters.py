@@ -1,69 +1,78 @@
-"""Find vessels that were close to each other at about the same time."""
+"""Find vessels that were close to each other at about the same time.
 
-from pyspark.sql import DataFrame
+Space and time are cut into boxes. A vessel's fixes in one box travel as bundles of bounded size and
+meet only the other vessels' bundles in the boxes they can reach, so a busy id is never compared
+with itself fix by fix. Meetings are reduced to their summary before they are shuffled.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plimsoll.functions.columns import floor_div
 from plimsoll.functions.geo import EARTH_RADIUS_KM, METRES_PER_NAUTICAL_MILE, distance_km
-from plimsoll.functions.sql import exprs
-from plimsoll.functions.time import MINUTE, day_of_micros, slot
+from plimsoll.functions.time import MINUTE, day_of_micros
 from plimsoll.operators.series import fixes
 
-BOX = ["box_t", "box_x", "box_y", "box_z"]
-
-# A position in metres from the Earth's centre. Boxes in these axes know no date line and no poles.
-_AXES = {
-    "x": f"{1000 * EARTH_RADIUS_KM}D * cos(radians(lat)) * cos(radians(lon))",
-    "y": f"{1000 * EARTH_RADIUS_KM}D * cos(radians(lat)) * sin(radians(lon))",
-    "z": f"{1000 * EARTH_RADIUS_KM}D * sin(radians(lat))",
-}
+_BOX_RADII = 8
+_BOX_SPANS = 4
 _BUNDLE_FIXES = 128
 
 
 def encounters(messages: DataFrame, radius_m: float = METRES_PER_NAUTICAL_MILE, within: int = MINUTE) -> DataFrame:
-    """Per pair of vessels and day: when fixes of theirs were first and last this close, and how close.
+    """Per pair of vessels and day: when fixes of theirs were first and last this close, and how close."""
+    if radius_m <= 0 or within <= 0:
+        raise ValueError("radius_m and within must be positive.")
+    bundles = _bundles(fixes(messages), radius_m, within)
+    later = bundles.selectExpr("box", "mmsi AS mmsi_b", "bundle AS bundle_b")
+    for axis in "txyz":
+        bundles = bundles.withColumn(axis, F.explode(F.sequence(f"first_{axis}", f"last_{axis}")))
+    earlier = bundles.selectExpr("xxhash64(t, x, y, z) AS box", "mmsi AS mmsi_a", "bundle AS bundle_a")
 
-    Space and time are cut into boxes. A vessel's fixes in one box travel as a bundle and meet only
-    the other vessels' bundles in the boxes they can reach, so a busy id is never compared with
-    itself fix by fix. Pairs are reduced to their summary before they are shuffled.
-    """
-    side_m, span, reach_m = 4 * radius_m, 4 * within, radius_m + 1
-    boxed = (
-        fixes(messages)
-        .drop("msg_id")
-        .distinct()
-        .selectExpr("*", *(f"{position} AS {axis}" for axis, position in _AXES.items()))
-        .selectExpr("*", f"{slot('micros', span)} AS box_t", *(f"floor({axis} / {side_m}D) AS box_{axis}" for axis in _AXES))
-    )
-    in_box = f"PARTITION BY mmsi, {', '.join(BOX)} ORDER BY micros"
-    reachable = [f"sequence(box_t, {slot(f'(max(micros) + {within})', span)}) AS reach_t"] + [
-        f"sequence(floor((min({axis}) - {reach_m}D) / {side_m}D), floor((max({axis}) + {reach_m}D) / {side_m}D)) AS reach_{axis}"
-        for axis in _AXES
-    ]
-    bundles = (
-        boxed.selectExpr("*", f"row_number() OVER ({in_box}) DIV {_BUNDLE_FIXES} AS bundle_no")
-        .groupBy("mmsi", *BOX, "bundle_no")
-        .agg(*exprs("collect_list(struct(micros, lat, lon, x, y, z)) AS bundle", *reachable))
+    metres, time = distance_km("a", "b") * 1000, F.col("a.micros")
+    return (
+        earlier.join(later, "box")
+        .where("mmsi_a != mmsi_b")
+        .withColumn("a", F.explode("bundle_a"))
+        .withColumn("b", F.explode("bundle_b"))
+        .where((F.col("b.micros") - time).between(0, within) & (metres <= radius_m))
+        .groupBy(
+            F.least("mmsi_a", "mmsi_b").alias("mmsi_a"),
+            F.greatest("mmsi_a", "mmsi_b").alias("mmsi_b"),
+            day_of_micros(time).alias("day"),
+        )
+        .agg(
+            F.timestamp_micros(F.min(time)).alias("first_time"),
+            F.timestamp_micros(F.max(time)).alias("last_time"),
+            F.min(metres).alias("min_distance_m"),
+        )
     )
-    earlier = bundles.drop(*BOX).withColumnsRenamed({"mmsi": "mmsi_1", "bundle": "bundle_1"})
-    for axis in "txyz":
-        earlier = earlier.selectExpr(f"* EXCEPT (reach_{axis})", f"explode(reach_{axis}) AS box_{axis}")
-    later = bundles.selectExpr(*BOX, "mmsi AS mmsi_2", "bundle AS bundle_2")
-    # The straight line is shorter than the arc and cheaper to work out, so it sifts the pairs first.
-    chord_squared = " + ".join(f"(a.{axis} - b.{axis}) * (a.{axis} - b.{axis})" for axis in _AXES)
+
+
+def _bundles(position_fixes: DataFrame, radius_m: float, within: int) -> DataFrame:
+    """Each bundle with its `box`, and on every axis the first and last box in which it can meet another."""
+    side_m, span = _BOX_RADII * radius_m, _BOX_SPANS * within
+    # A chord is shorter than its arc, so this reach is enough; the extra metre covers rounding.
+    reach = (radius_m + 1) / side_m
+    reachable = {"first_t": floor_div(F.min("micros"), span), "last_t": floor_div(F.max("micros") + within, span)}
+    for axis in "xyz":
+        reachable |= {f"first_{axis}": F.floor(F.min(axis) - reach), f"last_{axis}": F.floor(F.max(axis) + reach)}
+    place_in_box = F.row_number().over(Window.partitionBy("box", "mmsi").orderBy("micros"))
     return (
-        earlier.join(later, BOX)
-        .where("mmsi_1 != mmsi_2")
-        .selectExpr("mmsi_1", "mmsi_2", "bundle_2", "explode(bundle_1) AS a")
-        .selectExpr("mmsi_1", "mmsi_2", "a", "explode(bundle_2) AS b")
-        .where(f"b.micros - a.micros BETWEEN 0 AND {within} AND {chord_squared} <= {reach_m**2}D")
-        .withColumn("metres", F.expr(f"1000 * {distance_km('a.', 'b.')}"))
-        .where(f"metres <= {radius_m}D")
-        .groupBy(*exprs("least(mmsi_1, mmsi_2) AS mmsi_a", "greatest(mmsi_1, mmsi_2) AS mmsi_b", f"{day_of_micros('a.micros')} AS day"))
+        position_fixes.drop("msg_id")
+        .distinct()
+        .withColumns(_from_earth_centre(side_m))
+        .withColumn("box", F.xxhash64(floor_div("micros", span), *map(F.floor, "xyz")))
+        .withColumn("place", place_in_box)
+        .groupBy("box", "mmsi", floor_div("place", _BUNDLE_FIXES))
         .agg(
-            *exprs(
-                "timestamp_micros(min(a.micros)) AS first_time",
-                "timestamp_micros(max(a.micros)) AS last_time",
-                "min(metres) AS min_distance_m",
-            )
+            F.collect_list(F.struct("micros", "lat", "lon")).alias("bundle"),
+            *(bound.alias(name) for name, bound in reachable.items()),
         )
     )
+
+
+def _from_earth_centre(unit_m: float) -> dict[str, Column]:
+    """A position on three straight axes, in which boxes know no date line and no poles."""
+    radius, lat, lon = 1000 * EARTH_RADIUS_KM / unit_m, F.radians("lat"), F.radians("lon")
+    from_axis = F.cos(lat) * radius
+    return {"x": from_axis * F.cos(lon), "y": from_axis * F.sin(lon), "z": F.sin(lat) * radius}

@@ -1,28 +1,38 @@
 """The weather that ships meet, and what it does to them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from plimsoll.functions.fields import KNOWN_COURSE, KNOWN_SPEED, UNDER_WAY, VALID_POSITION
+from plimsoll.functions.fields import known_course, known_speed, under_way, valid_position
 from plimsoll.functions.geo import METRES_PER_NAUTICAL_MILE
-from plimsoll.functions.sql import exprs
 from plimsoll.functions.time import SECOND, day_of_micros
-from plimsoll.operators.series import MAX_GAP, Series, as_of_join, fixes, readings
-from plimsoll.operators.weather import interpolate
+from plimsoll.operators.as_of import as_of_join
+from plimsoll.operators.interpolation import interpolate
+from plimsoll.operators.series import MAX_GAP, fixes, readings, with_next
 from plimsoll.schema import WEATHER_PARAMETERS, pick
 
-HEAD_WIND = "-(wind_u * sin(radians(course)) + wind_v * cos(radians(course)))"
-CROSS_WIND = "(wind_u * cos(radians(course)) - wind_v * sin(radians(course)))"
 ROUGH_SEA_M = 2.5
 
 
+def head_wind() -> Column:
+    """The part of `wind_u` and `wind_v` that blows against a ship on its `course`."""
+    return F.expr("-(wind_u * sin(radians(course)) + wind_v * cos(radians(course)))")
+
+
+def cross_wind() -> Column:
+    """The part of `wind_u` and `wind_v` that blows to the ship's starboard."""
+    return F.expr("wind_u * cos(radians(course)) - wind_v * sin(radians(course))")
+
+
 def relative_wind(messages: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Head wind (against the ship), cross wind (to starboard) and apparent wind speed, in m/s."""
-    moving = messages.where(f"{VALID_POSITION} AND {KNOWN_SPEED} AND {KNOWN_COURSE}")
+    """Add `head_wind`, `cross_wind` and `apparent_speed`, in m/s, to the messages for which they are known."""
+    moving = messages.where(valid_position() & known_speed() & known_course())
+    own_speed = F.col("speed") * METRES_PER_NAUTICAL_MILE / 3600
     return (
         interpolate(moving, forecasts, pick(WEATHER_PARAMETERS, "wind_u", "wind_v"))
         .where("wind_u IS NOT NULL AND wind_v IS NOT NULL")
-        .selectExpr("*", f"{HEAD_WIND} AS head_wind", f"{CROSS_WIND} AS cross_wind")
-        .selectExpr("*", f"hypot(head_wind + speed * {METRES_PER_NAUTICAL_MILE}D / 3600, cross_wind) AS apparent_speed")
+        .withColumns({"head_wind": head_wind(), "cross_wind": cross_wind()})
+        .withColumn("apparent_speed", F.hypot(F.col("head_wind") + own_speed, "cross_wind"))
     )
 
 
@@ -31,28 +41,34 @@ def daily_exposure(messages: DataFrame, forecasts: DataFrame, rough_m: float = R
 
     A fix lasts until the next one, unless reception was lost in between.
     """
-    track = Series.of(fixes(messages)).with_neighbours(before=None, after="next").rows
-    lasting = track.selectExpr("mmsi", "micros", "lat", "lon", f"IF(next.micros - micros <= {MAX_GAP}, next.micros - micros, 0) AS lasts")
+    parameters = pick(WEATHER_PARAMETERS, "wave_height", "wind_speed")
+    until_next = F.col("next.micros") - F.col("micros")
+    counts_as_rough = (until_next <= MAX_GAP) & (F.round("wave_height", 6) >= rough_m)
     return (
-        interpolate(lasting, forecasts, pick(WEATHER_PARAMETERS, "wave_height", "wind_speed"), "micros")
-        .groupBy(*exprs("mmsi", f"{day_of_micros()} AS day"))
+        interpolate(with_next(fixes(messages)), forecasts, parameters, "micros")
+        .groupBy("mmsi", day_of_micros().alias("day"))
         .agg(
-            *exprs(
-                "count(*) AS n_fixes",
-                "avg(wave_height) AS mean_wave_height",
-                "max(wave_height) AS max_wave_height",
-                "max(wind_speed) AS max_wind_speed",
-                f"sum(IF(round(wave_height, 6) >= {rough_m}D, lasts, 0)) / {SECOND}D AS rough_seconds",
-            )
+            F.count("*").alias("n_fixes"),
+            F.avg("wave_height").alias("mean_wave_height"),
+            F.max("wave_height").alias("max_wave_height"),
+            F.max("wind_speed").alias("max_wind_speed"),
+            (F.sum(F.when(counts_as_rough, until_next).otherwise(0)) / SECOND).alias("rough_seconds"),
         )
     )
 
 
 def speed_by_draught_and_waves(messages: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Mean speed of ships under way, by whole metres of last reported draught and of wave height."""
-    laden = as_of_join(fixes(messages.where(UNDER_WAY), "speed"), "msg_id", readings(messages), "reading")
+    moving = fixes(messages.where(under_way()), "speed")
+    in_waves = interpolate(moving, forecasts, pick(WEATHER_PARAMETERS, "wave_height"), "micros")
     return (
-        interpolate(laden, forecasts, pick(WEATHER_PARAMETERS, "wave_height"), "micros")
-        .groupBy(*exprs("floor(reading.draught) AS draught_band", "floor(round(wave_height, 6)) AS wave_band"))
-        .agg(*exprs("count(*) AS n_messages", "count(DISTINCT mmsi) AS n_vessels", "avg(speed) AS mean_speed"))
+        as_of_join(in_waves, readings(messages))
+        .groupBy(
+            F.floor("earlier.draught").alias("draught_band"), F.floor(F.round("wave_height", 6)).alias("wave_band")
+        )
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.count_distinct("mmsi").alias("n_vessels"),
+            F.avg("speed").alias("mean_speed"),
+        )
     )

@@ -7,16 +7,18 @@ hearing from the others. Tiles are swept in parallel and exchange margins until
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from plimsoll.functions.time import slot
-from plimsoll.operators.weather import NODE, STANDARD_GRID, Grid, current_nodes
+from plimsoll.functions.columns import floor_div
+from plimsoll.operators.grid import NODE, STANDARD_GRID, Grid, current_nodes
 from plimsoll.workspace import materialize_measured
 
-_TILE = ["ti", "tile_y", "tile_x"]
 _SWEPT = "ti bigint, yi bigint, xi bigint, value double, round_no int"
 
 
-def fill_gaps(forecasts: DataFrame, parameter: str, grid: Grid = STANDARD_GRID, tile: int = 256, margin: int = 32) -> DataFrame:
+def fill_gaps(
+    forecasts: DataFrame, parameter: str, grid: Grid = STANDARD_GRID, tile: int = 256, margin: int = 32
+) -> DataFrame:
     """One row per node whose current value is null, with the `value` it gets and the sweep as `round_no`.
 
     In each sweep, every gap with valued neighbours to the north, south, east or west takes their
@@ -24,29 +26,29 @@ def fill_gaps(forecasts: DataFrame, parameter: str, grid: Grid = STANDARD_GRID,
     """
     if not 0 < margin <= tile:
         raise ValueError("The margin must be positive and no wider than a tile.")
-    nodes = current_nodes(forecasts, {"value": parameter}, grid).selectExpr("*", "int(NULL) AS round_no")
+    nodes = current_nodes(forecasts, {"value": parameter}, grid).withColumn("round_no", F.lit(None).cast("int"))
     n_done = 0
     while True:
-        gaps, measures = materialize_measured(
-            _sweep_tiles(nodes, tile, margin, n_done), last_sweep="max(round_no)", n_open="count_if(value IS NULL)"
+        gaps, progress = materialize_measured(
+            _sweep_tiles(nodes, tile, margin, n_done),
+            last_sweep=F.max("round_no"),
+            n_open=F.count_if(F.isnull("value")),
         )
         n_done += margin
-        if measures["last_sweep"] != n_done or not measures["n_open"]:
-            return gaps.selectExpr(*grid.coordinates(), "value", "round_no")
+        if progress["last_sweep"] != n_done or not progress["n_open"]:
+            return gaps.select(*grid.coordinates(), "value", "round_no")
         # A gap that is still open touches no given value, so only the gaps take part from here on.
         nodes = gaps
 
 
 def _sweep_tiles(nodes: DataFrame, tile: int, margin: int, n_done: int) -> DataFrame:
     """Take `margin` more sweeps and return all the original gaps."""
-    side = tile + 2 * margin
 
     def sweep(key: tuple, rows: pa.Table) -> pa.Table:
-        y, x = (rows[axis].to_numpy() - number.as_py() * tile + margin for axis, number in zip(("yi", "xi"), key[1:]))
+        _, tile_y, tile_x = (part.as_py() for part in key)
+        y, x = rows["yi"].to_numpy(), rows["xi"].to_numpy()
         values, filled_in = rows["value"].to_numpy().copy(), rows["round_no"].fill_null(0).to_numpy().copy()
-        row_at = np.full((side + 2, side + 2), -1)
-        row_at[y + 1, x + 1] = np.arange(len(values))
-        around = np.stack([row_at[y, x + 1], row_at[y + 2, x + 1], row_at[y + 1, x], row_at[y + 1, x + 2]])
+        around = _neighbours(y, x)
         for sweep_no in range(n_done + 1, n_done + margin + 1):
             gaps = np.flatnonzero(np.isnan(values))
             seen = np.append(values, np.nan)[around[:, gaps]]
@@ -54,12 +56,20 @@ def _sweep_tiles(nodes: DataFrame, tile: int, margin: int, n_done: int) -> DataF
             if not reached.any():
                 break
             values[gaps[reached]], filled_in[gaps[reached]] = np.nanmean(seen[:, reached], axis=0), sweep_no
-        is_own = (np.minimum(y, x) >= margin) & (np.maximum(y, x) < margin + tile)
+        is_own = (y // tile == tile_y) & (x // tile == tile_x)
         swept = rows.select(NODE).append_column("value", pa.array(values, mask=np.isnan(values)))
         swept = swept.append_column("round_no", pa.array(filled_in, mask=filled_in == 0))
         return swept.filter(is_own & (np.isnan(values) | (filled_in > 0)))
 
-    for axis in "yx":
-        first, last = (slot(f"({axis}i {sign} {margin})", tile) for sign in "-+")
-        nodes = nodes.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
-    return nodes.groupBy(*_TILE).applyInArrow(sweep, _SWEPT)
+    for axis, name in (("yi", "tile_y"), ("xi", "tile_x")):
+        first, last = floor_div(F.col(axis) - margin, tile), floor_div(F.col(axis) + margin, tile)
+        nodes = nodes.withColumn(name, F.explode(F.sequence(first, last)))
+    return nodes.groupBy("ti", "tile_y", "tile_x").applyInArrow(sweep, _SWEPT)
+
+
+def _neighbours(y: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Per direction and node, the row of the neighbouring node, or -1 if there is none."""
+    y, x = y - y.min() + 1, x - x.min() + 1
+    row_at = np.full((y.max() + 2, x.max() + 2), -1)
+    row_at[y, x] = np.arange(len(y))
+    return np.stack([row_at[y - 1, x], row_at[y + 1, x], row_at[y, x - 1], row_at[y, x + 1]])

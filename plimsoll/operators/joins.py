@@ -10,14 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plimsoll.functions.sql import quoted
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add to each row the other columns of the `table` row with the same keys."""
     renamed = {key: f"_key_{number}" for number, key in enumerate(keys)}
-    same_keys = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items())
-    return rows.join(table.withColumnsRenamed(renamed), F.expr(same_keys), how).drop(*renamed.values())
+    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,15 +5,16 @@ along and across the straight line between the two. The line is divided into sta
 at a station is the median offset of the voyages that pass it, so a few strays do not move it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plimsoll.functions.geo import KM_PER_DEGREE, cell_index, speed_kmh
-from plimsoll.functions.sql import exprs
+from plimsoll.functions.columns import named
+from plimsoll.functions.geo import KM_PER_DEGREE, grid_cell, speed_kmh
+from plimsoll.operators.as_of import as_of_join
 from plimsoll.operators.joins import lookup
 from plimsoll.operators.medians import lower_medians
 from plimsoll.operators.regions import HARBOUR_CELLS_PER_DEGREE
-from plimsoll.operators.series import Series, fixes
+from plimsoll.operators.series import fixes
 from plimsoll.operators.tracks import IMPOSSIBLE_KMH
 from plimsoll.workspace import materialize
 
@@ -25,75 +26,98 @@ STATIONS = 20
 _DEVIATIONS_PER_SIGMA = 0.6745
 
 
+def fixes_at_sea(messages: DataFrame, areas: DataFrame) -> DataFrame:
+    """The fixes between calls at two different harbours, with those calls as `earlier` and `later`.
+
+    `areas` are the cells of `harbour_areas`. A call has the `micros`, `lat` and `lon` of the last or
+    first fix there, and its `harbour`: a `name` and the `lat` and `lon` of the centre. A fix that is
+    impossibly far from either call is a bad position or another ship's, and is left out.
+    """
+    area, weight = ["area_y", "area_x"], F.col("n_messages")
+
+    def centre(cell: str) -> Column:
+        return F.sum((F.col(cell) + 0.5) * weight) / F.sum(weight) / HARBOUR_CELLS_PER_DEGREE
+
+    harbour = F.struct(*named(name=F.concat_ws("/", *area), lat=centre("cell_y"), lon=centre("cell_x")))
+    cells = lookup(areas, areas.groupBy(*area).agg(harbour.alias("harbour")), area)
+    placed = materialize(
+        fixes(messages, *grid_cell(HARBOUR_CELLS_PER_DEGREE))
+        .join(materialize(cells.select("cell_y", "cell_x", "harbour")), ["cell_y", "cell_x"], "left")
+        .drop("cell_y", "cell_x")
+    )
+    fastest_leg = F.greatest(speed_kmh("earlier", "this"), speed_kmh("this", "later"))
+    return (
+        as_of_join(placed.where("harbour IS NULL").drop("harbour"), placed.where("harbour IS NOT NULL"))
+        .withColumn("this", F.struct("micros", "lat", "lon"))
+        .where("earlier.harbour.name != later.harbour.name")
+        .where(fastest_leg <= IMPOSSIBLE_KMH)
+    )
+
+
 def passages(messages: DataFrame, areas: DataFrame) -> DataFrame:
     """Per voyage and station passed: the vessel's mean position and `offset_km` from the straight line.
 
-    `areas` are the cells of `harbour_areas`. Both directions between two harbours are one route.
-    Fixes that could only be reached by an impossible jump are not part of a voyage.
+    Both directions between two harbours are one route, measured from `harbour_a` to `harbour_b`.
     """
-    area, per_degree = ["area_y", "area_x"], HARBOUR_CELLS_PER_DEGREE
-    centre = [f"sum((cell_{axis} + 0.5D) * n_messages) / sum(n_messages) / {per_degree} AS {name}" for axis, name in (("y", "lat"), ("x", "lon"))]
-    harbours = areas.groupBy(*area).agg(F.expr(f"struct(concat(area_y, '/', area_x) AS name, {', '.join(centre)}) AS harbour"))
-    cells = lookup(areas, harbours, area).select("cell_y", "cell_x", "harbour")
-
-    in_cells = fixes(messages, f"{cell_index('lat', per_degree)} AS cell_y", f"{cell_index('lon', per_degree)} AS cell_x")
-    track = Series.of(lookup(in_cells, cells, ["cell_y", "cell_x"])).with_neighbours("lat", "lon", after="next")
-    call = "IF(harbour IS NULL, NULL, struct(harbour.name, harbour.lat, harbour.lon, micros))"
-    at_sea = (
-        track.ordering.neighbours(track.rows, call, "left_from", "bound_for")
-        .where("harbour IS NULL AND left_from.name != bound_for.name")
-        .where(f"greatest({speed_kmh('prev.', '')}, {speed_kmh('', 'next.')}, {speed_kmh('left_from.', 'bound_for.')}) <= {IMPOSSIBLE_KMH}D")
-        .selectExpr("*", "least(left_from, bound_for) AS a", "greatest(left_from, bound_for) AS b")
-    )
 
-    def from_first_harbour(point: str, name: str) -> list[str]:
-        east = f"(pmod({point}lon - a.lon + 180, 360) - 180) * cos(radians((a.lat + b.lat) / 2))"
-        return [f"{east} * {KM_PER_DEGREE}D AS {name}_x", f"({point}lat - a.lat) * {KM_PER_DEGREE}D AS {name}_y"]
+    def from_first_harbour(point: str) -> tuple[Column, Column]:
+        east = F.expr(f"(pmod({point}.lon - a.lon + 180, 360) - 180) * cos(radians((a.lat + b.lat) / 2))")
+        return east * KM_PER_DEGREE, F.expr(f"{point}.lat - a.lat") * KM_PER_DEGREE
 
-    along = "try_divide(fix_x * line_x + fix_y * line_y, line_x * line_x + line_y * line_y)"
-    across = "try_divide(fix_y * line_x - fix_x * line_y, hypot(line_x, line_y))"
+    (x, y), (line_x, line_y) = from_first_harbour("this"), from_first_harbour("b")
+    along = F.try_divide(x * line_x + y * line_y, line_x * line_x + line_y * line_y)
+    across = F.try_divide(y * line_x - x * line_y, F.hypot(line_x, line_y))
+    station = F.greatest(F.lit(0), F.least(F.lit(STATIONS - 1), F.floor(along * STATIONS))).cast("int")
+    ends = "earlier.harbour", "later.harbour"
     return materialize(
-        at_sea.selectExpr("*", *from_first_harbour("", "fix"), *from_first_harbour("b.", "line"))
+        fixes_at_sea(messages, areas)
+        .withColumns({"a": F.least(*ends), "b": F.greatest(*ends)})
         .groupBy(
-            *exprs(
-                "mmsi",
-                "timestamp_micros(left_from.micros) AS departed_at",
-                "timestamp_micros(bound_for.micros) AS arrived_at",
-                "left_from.name AS origin",
-                "bound_for.name AS destination",
-                "a.name AS harbour_a",
-                "b.name AS harbour_b",
-                f"int(greatest(0, least({STATIONS - 1}, floor({along} * {STATIONS})))) AS station",
-            )
+            "mmsi",
+            F.timestamp_micros("earlier.micros").alias("departed_at"),
+            F.timestamp_micros("later.micros").alias("arrived_at"),
+            F.col("earlier.harbour.name").alias("origin"),
+            F.col("later.harbour.name").alias("destination"),
+            F.col("a.name").alias("harbour_a"),
+            F.col("b.name").alias("harbour_b"),
+            station.alias("station"),
         )
-        .agg(*exprs("count(*) AS n_fixes", "avg(lat) AS lat", "avg(lon) AS lon", f"avg({across}) AS offset_km"))
+        .agg(*named(n_fixes=F.count("*"), lat=F.avg("lat"), lon=F.avg("lon"), offset_km=F.avg(across)))
     )
 
 
 def learn_lanes(passed: DataFrame, min_voyages: int = 3, min_half_width_km: float = 2.0) -> DataFrame:
     """Per station that enough voyages pass: the lane's centre, and its half width of three robust deviations."""
-    centres = materialize(lower_medians(passed, STATION, {"centre_km": "offset_km", "lat": "lat", "lon": "lon"}))
-    half_width = f"greatest(3 * percentile_approx(abs(offset_km - centre_km), 0.5) / {_DEVIATIONS_PER_SIGMA}D, {min_half_width_km}D)"
+    centres = materialize(
+        lower_medians(passed, STATION, centre_km=F.col("offset_km"), lat=F.col("lat"), lon=F.col("lon"))
+    )
+    sigma = F.percentile_approx(_deviation(), 0.5) / _DEVIATIONS_PER_SIGMA
     return (
-        lookup(passed.select(*STATION, "offset_km"), centres, STATION)
+        passed.select(*STATION, "offset_km")
+        .join(centres, STATION)
         .groupBy(*centres.columns)
-        .agg(*exprs("count(*) AS n_voyages", f"{half_width} AS half_width_km"))
-        .where(f"n_voyages >= {min_voyages}")
+        .agg(*named(n_voyages=F.count("*"), half_width_km=F.greatest(3 * sigma, F.lit(min_half_width_km))))
+        .where(F.col("n_voyages") >= min_voyages)
     )
 
 
 def judge_voyages(passed: DataFrame, lanes: DataFrame) -> DataFrame:
-    """One row per voyage. It is `off_lane` if outside at two stations or more; null where no lane is known."""
-    deviation = "abs(offset_km - centre_km)"
+    """One row per voyage. It is `off_lane` if outside at two stations or more; null where no lane is known.
+
+    One station is not enough, because a single bad position can put a voyage outside there.
+    """
+    outside = _deviation() > F.col("half_width_km")
     return (
-        lookup(passed, lanes.drop("lat", "lon"), STATION)
+        passed.join(lanes.drop("lat", "lon"), STATION, "left")
         .groupBy(*VOYAGE)
         .agg(
-            *exprs(
-                "sum(n_fixes) AS n_fixes",
-                "max(n_voyages) AS lane_voyages",
-                f"max({deviation}) AS max_deviation_km",
-                f"sum(int({deviation} > half_width_km)) >= 2 AS off_lane",
-            )
+            F.sum("n_fixes").alias("n_fixes"),
+            F.max("n_voyages").alias("lane_voyages"),
+            F.max(_deviation()).alias("max_deviation_km"),
+            (F.sum(outside.cast("int")) >= 2).alias("off_lane"),
         )
     )
+
+
+def _deviation() -> Column:
+    return F.abs(F.col("offset_km") - F.col("centre_km"))

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plimsoll.functions.sql import exprs, quoted
-from plimsoll.operators.ordering import Ordering
+from plimsoll.operators.slices import Slices
+from plimsoll.workspace import materialize_counted
 
 
 def tally(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -15,18 +15,24 @@ def tally(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     The median is the lower middle one of the non-null values. Spark's own exact percentile would
     hold a group's values in one task's memory; here they are counted and then ranked in slices.
     """
-    counts = rows.groupBy(*keys, value).agg(F.expr("count(*) AS n"))
-    ranked = Ordering.plan(rows, keys, [value]).number(counts, "_below", "_all", weight=f"IF({value} IS NULL, 0, n)")
-    is_median = f"{value} IS NOT NULL AND (_all - 1) DIV 2 BETWEEN _below AND _below + n - 1"
-    return ranked.selectExpr(*map(quoted, keys), value, "n", f"{is_median} AS is_median")
+    counts, n_rows = materialize_counted(rows.groupBy(*keys, value).agg(F.count("*").alias("n")))
+    weight = F.when(F.isnull(value), 0).otherwise(F.col("n"))
+    ranked = Slices.plan(counts, keys, [value], n_rows=n_rows).number(counts, "n_below", "n_all", weight)
+    is_median = F.isnotnull(value) & F.expr("(n_all - 1) DIV 2 BETWEEN n_below AND n_below + n - 1")
+    return ranked.select(*keys, value, "n", is_median.alias("is_median"))
 
 
-def lower_medians(rows: DataFrame, keys: Sequence[str], values: dict[str, str]) -> DataFrame:
-    """One row per group with the median of each named expression, as a double.
+def lower_medians(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
+    """One row per group with the median of each measure, as a double.
 
-    Nulls are skipped, and a group in which every expression is always null gets no row.
+    Nulls are skipped, and a group in which every measure is always null gets no row.
     """
-    stacked = ", ".join(f"double({expression})" for expression in values.values())
-    long = rows.selectExpr(*map(quoted, keys), f"posexplode(array({stacked})) AS (_measure, _value)").where("_value IS NOT NULL")
-    medians = [f"max(IF(_measure = {number}, _value, NULL)) AS {quoted(name)}" for number, name in enumerate(values)]
-    return tally(long, [*keys, "_measure"], "_value").where("is_median").groupBy(*keys).agg(*exprs(*medians))
+    values = F.array(*(measure.cast("double") for measure in measures.values()))
+    stacked = rows.select(*keys, F.posexplode(values).alias("_measure", "_value")).where("_value IS NOT NULL")
+    measure_no, value = F.col("_measure"), F.col("_value")
+    return (
+        tally(stacked, [*keys, "_measure"], "_value")
+        .where("is_median")
+        .groupBy(*keys)
+        .agg(*(F.max(F.when(measure_no == number, value)).alias(name) for number, name in enumerate(measures)))
+    )

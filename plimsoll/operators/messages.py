@@ -6,71 +6,77 @@ value. A field is present if it is non-null or listed there, and absent otherwis
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plimsoll.functions.columns import ColumnOrName, named, quoted
 from plimsoll.functions.fields import present
-from plimsoll.functions.sql import exprs, quoted, text
 from plimsoll.functions.time import written_date
 from plimsoll.schema import DRAUGHT_COLUMNS
 
+# The keys that the usual selections require.
 IDENTIFIED = ("mmsi",)
 WITH_DRAUGHT = ("draught",)
 DRAUGHT_REPORT = ("mmsi", "draught")
 POSITIONED = ("lat", "lon", "timestamp")
 
 
-def having(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The messages that carry all `keys`, whatever their values."""
-    return with_nil_keys(messages).where(present(*keys))
-
-
 def with_nil_keys(messages: DataFrame) -> DataFrame:
     """Make a plain table a message frame, in which null means absent."""
     if "nil_keys" in messages.columns:
         return messages
-    return messages.selectExpr("*", "CAST(array() AS array<string>) AS nil_keys")
+    return messages.withColumn("nil_keys", F.array().cast("array<string>"))
+
+
+def having(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The messages that carry all `keys`, whatever their values."""
+    return with_nil_keys(messages).where(present(*keys))
 
 
 def label_subsets(messages: DataFrame, subsets: dict[str, Sequence[str]]) -> DataFrame:
     """One row per message and `subset` whose keys it carries; `has_nil` if one of them is nil."""
-    memberships = ", ".join(
-        f"struct({text(name)} AS subset, {present(*keys)} AS _member, "
-        f"{' OR '.join(f'{quoted(key)} IS NULL' for key in keys) or 'false'} AS has_nil)"
-        for name, keys in subsets.items()
-    )
-    return with_nil_keys(messages).selectExpr("*", f"inline(array({memberships}))").where("_member").drop("_member")
+
+    def membership(name: str, keys: Sequence[str]) -> Column:
+        has_nil = reduce(or_, map(F.isnull, keys), F.lit(False))
+        return F.struct(*named(subset=F.lit(name), _member=present(*keys), has_nil=has_nil))
+
+    memberships = F.array(*(membership(name, keys) for name, keys in subsets.items()))
+    return with_nil_keys(messages).select("*", F.inline(memberships)).where("_member").drop("_member")
 
 
 def get_field(name: str, default=None) -> Column:
     """A field's value, or `default` where the key is absent. Nil stays null."""
-    return F.when(F.expr(present(name)), F.col(quoted(name))).otherwise(default)
+    return F.when(present(name), F.col(quoted(name))).otherwise(default)
 
 
 def set_field(messages: DataFrame, name: str, value) -> DataFrame:
     """Add or replace a field with a column or constant. Afterwards it is present, as nil if null."""
-    others = f"array_remove(nil_keys, {text(name)})"
-    nil_keys = f"IF({quoted(name)} IS NULL, array_append({others}, {text(name)}), {others})"
-    return with_nil_keys(messages).withColumn(name, F.lit(value)).withColumn("nil_keys", F.expr(nil_keys))
+    others = F.array_remove("nil_keys", name)
+    nil_keys = F.when(F.isnull(quoted(name)), F.array_append(others, name)).otherwise(others)
+    return with_nil_keys(messages).withColumn(name, F.lit(value)).withColumn("nil_keys", nil_keys)
 
 
 def fill_default(messages: DataFrame, name: str, default) -> DataFrame:
     """Give `default` to the messages that lack the key, and mark them as `defaulted`."""
-    marked = with_nil_keys(messages).withColumn("defaulted", F.expr(f"NOT {present(name)}"))
+    marked = with_nil_keys(messages).withColumn("defaulted", ~present(name))
     return set_field(marked, name, get_field(name, default))
 
 
-def as_draught_rows(messages: DataFrame, *leading: str) -> DataFrame:
-    """Fit messages to the draught table's columns, after the `leading` expressions.
+def as_draught_rows(messages: DataFrame, *leading: ColumnOrName) -> DataFrame:
+    """Fit messages to the draught table's columns, after the `leading` ones.
 
     A field that the input lacks, or a value that does not fit its column, becomes null.
     """
-    available = set(messages.columns)
-    sources = {name: quoted(name) if name in available else "NULL" for name in DRAUGHT_COLUMNS}
-    sources["date"] = written_date(f"string({sources['timestamp']})")
-    columns = [f"try_cast({sources[name]} AS {kind}) AS {quoted(name)}" for name, kind in DRAUGHT_COLUMNS.items()]
-    return messages.selectExpr(*leading, *columns)
+    absent = {name: F.lit(None) for name in DRAUGHT_COLUMNS if name not in messages.columns}
+    complete = messages.withColumns(absent).withColumn("date", written_date(F.col("timestamp").cast("string")))
+    types = dict(complete.dtypes)
+    fitted = [
+        name if types[name] == kind else F.col(name).try_cast(kind).alias(name)
+        for name, kind in DRAUGHT_COLUMNS.items()
+    ]
+    return complete.select(*leading, *fitted)
 
 
 def concat(*collections: DataFrame) -> DataFrame:
@@ -79,29 +85,28 @@ def concat(*collections: DataFrame) -> DataFrame:
     A column takes its type from the first collection that has it, and is null where one lacks it.
     """
     types = {name: kind for collection in reversed(collections) for name, kind in collection.dtypes}
-    if "nil_keys" in types:
-        collections = tuple(map(with_nil_keys, collections))
-    aligned = (
-        collection.withColumns({name: F.col(quoted(name)).cast(types[name]) for name, kind in collection.dtypes if kind != types[name]})
-        for collection in collections
-    )
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), aligned)
+
+    def aligned(collection: DataFrame) -> DataFrame:
+        casts = {name: F.col(quoted(name)).cast(types[name]) for name, kind in collection.dtypes if kind != types[name]}
+        return (with_nil_keys(collection) if "nil_keys" in types else collection).withColumns(casts)
+
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(aligned, collections))
 
 
 def profile_stages(messages: DataFrame, stages: dict[str, Sequence[str]], shard: str) -> DataFrame:
     """Per stage, given as the keys it requires: the rows and shards left, and the largest shard."""
-    counts = ", ".join(f"struct({text(name)} AS stage, count_if({present(*keys)}) AS n)" for name, keys in stages.items())
-    per_shard = with_nil_keys(messages).groupBy(shard).agg(F.expr(f"array({counts}) AS counts")).selectExpr("inline(counts)")
-    every_stage = messages.sparkSession.sql(f"SELECT explode(array({', '.join(map(text, stages))})) AS stage")
+    counts = [F.struct(*named(stage=F.lit(name), n=F.count_if(present(*keys)))) for name, keys in stages.items()]
+    per_shard = with_nil_keys(messages).groupBy(shard).agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    # Every stage gets its row, even if there are no messages.
+    names = messages.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(stages))).alias("stage"))
+    n = F.col("n")
     return (
-        per_shard.unionByName(every_stage, allowMissingColumns=True)
+        per_shard.unionByName(names, allowMissingColumns=True)
         .groupBy("stage")
         .agg(
-            *exprs(
-                "nvl(sum(n), 0) AS n_rows",
-                "count_if(n > 0) AS n_shards",
-                "count_if(n = 0) AS n_emptied",
-                "nvl(max(n), 0) AS max_shard_rows",
-            )
+            F.zeroifnull(F.sum(n)).alias("n_rows"),
+            F.count_if(n > 0).alias("n_shards"),
+            F.count_if(n == 0).alias("n_emptied"),
+            F.zeroifnull(F.max(n)).alias("max_shard_rows"),
         )
     )

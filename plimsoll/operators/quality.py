@@ -2,32 +2,38 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from plimsoll.functions.fields import VALID_POSITION, is_digits, known, present
-from plimsoll.functions.sql import exprs, listed, quoted, text
+from plimsoll.functions.columns import evaluated_once, is_true
+from plimsoll.functions.fields import is_digits, known, present, present_keys, valid_position
 from plimsoll.functions.time import HOUR, SECOND, instant, instant_micros, utc_day
 from plimsoll.operators.medians import tally
 from plimsoll.schema import MESSAGE_FIELDS
 
-PROBLEMS = {
-    "no_mmsi": "mmsi IS NULL",
-    "bad_mmsi": f"NOT {is_digits('mmsi', 9)}",
-    "no_time": "timestamp IS NULL",
-    "bad_time": "timestamp IS NOT NULL AND _sent_at IS NULL",
-    "future_time": "_sent_at > received_at",
-    "bad_position": f"({present('lat')} OR {present('lon')}) AND {VALID_POSITION} IS NOT TRUE",
-    "bad_draught": f"{present('draught')} AND {known('draught')} IS NOT TRUE",
-}
+
+def problem_tests() -> dict[str, Column]:
+    """The problems that a message can have, in the order in which they are listed."""
+    sent_at = F.col("_sent_at")
+    return {
+        "no_mmsi": F.isnull("mmsi"),
+        "bad_mmsi": ~is_digits("mmsi", 9),
+        "no_time": F.isnull("timestamp"),
+        "bad_time": F.isnotnull("timestamp") & sent_at.isNull(),
+        "future_time": sent_at > F.col("received_at"),
+        "bad_position": (present("lat") | present("lon")) & ~is_true(valid_position()),
+        "bad_draught": present("draught") & ~is_true(known("draught")),
+    }
 
 
 def with_problems(messages: DataFrame) -> DataFrame:
-    """Add `problems`, the names of the `PROBLEMS` that apply, and `clean` if there are none."""
-    found = ", ".join(f"IF({test}, {text(name)}, NULL)" for name, test in PROBLEMS.items())
+    """Add `problems`, the names of the `problem_tests` that apply, and `clean` if there are none."""
+    found = F.array(*(F.when(test, name).otherwise("") for name, test in problem_tests().items()))
     return (
-        messages.selectExpr("*", f"{instant()} AS _sent_at")
-        .selectExpr("* EXCEPT (_sent_at)", f"array_compact(array({found})) AS problems")
-        .selectExpr("*", "size(problems) = 0 AS clean")
+        messages.withColumn("_sent_at", instant())
+        .withColumn("problems", evaluated_once(F.array_remove(found, "")))
+        .withColumn("clean", F.size("problems") == 0)
+        .drop("_sent_at")
     )
 
 
@@ -39,36 +45,35 @@ def first_deliveries(messages: DataFrame, fields: Iterable[str] = MESSAGE_FIELDS
     """
     fields = list(fields)
     delivery = [name for name in messages.columns if name not in fields]
-    presence = ", ".join(f"IF({present(name)}, '1', '0')" for name in fields)
     return (
-        messages.selectExpr("*", f"concat({presence}) AS _presence")
-        .groupBy("_presence", *map(quoted, fields))
+        messages.groupBy(*fields, F.concat_ws(",", present_keys(fields)))
         .agg(
-            *exprs(
-                f"min_by(struct({listed(delivery)}), struct(received_at, msg_id)) AS _first",
-                "count(*) AS n_copies",
-                "max(received_at) AS last_received_at",
-            )
+            F.min_by(F.struct(*delivery), F.struct("received_at", "msg_id")).alias("_first"),
+            F.count("*").alias("n_copies"),
+            F.max("received_at").alias("last_received_at"),
         )
-        .selectExpr("_first.*", *map(quoted, fields), "n_copies", "last_received_at")
+        .select("_first.*", *fields, "n_copies", "last_received_at")
     )
 
 
 def receiver_health(messages: DataFrame) -> DataFrame:
     """Per receiver and day of delivery: volume, unusable times, and how late messages came."""
-    delays = messages.selectExpr(
-        "device", f"{utc_day('received_at')} AS day", f"unix_micros(received_at) - {instant_micros()} AS delay"
+    delays = messages.select(
+        "device", utc_day("received_at").alias("day"), (F.unix_micros("received_at") - instant_micros()).alias("delay")
     )
+    delay, n = F.col("delay"), F.col("n")
+
+    def messages_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, n).otherwise(0))
+
     return (
         tally(delays, ["device", "day"], "delay")
         .groupBy("device", "day")
         .agg(
-            *exprs(
-                "sum(n) AS n_messages",
-                "sum(IF(delay IS NULL, n, 0)) AS n_no_time",
-                "sum(IF(delay < 0, n, 0)) AS n_future",
-                f"sum(IF(delay > {HOUR}, n, 0)) AS n_late",
-                f"max(IF(is_median, delay, NULL)) / {SECOND}D AS median_delay",
-            )
+            F.sum(n).alias("n_messages"),
+            messages_where(delay.isNull()).alias("n_no_time"),
+            messages_where(delay < 0).alias("n_future"),
+            messages_where(delay > HOUR).alias("n_late"),
+            (F.max(F.when(F.col("is_median"), delay)) / SECOND).alias("median_delay"),
         )
     )

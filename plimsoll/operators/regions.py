@@ -2,23 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plimsoll.functions.fields import LYING_STILL, VALID_POSITION, is_digits
-from plimsoll.functions.geo import cell_index
-from plimsoll.functions.sql import exprs
-from plimsoll.functions.time import slot
+from plimsoll.functions.fields import is_digits, lying_still, valid_position
+from plimsoll.functions.geo import grid_cell
 from plimsoll.operators.components import with_components
+from plimsoll.operators.grid import NODE, STANDARD_GRID, Grid, current_nodes
 from plimsoll.operators.joins import lookup
 from plimsoll.operators.messages import concat
 from plimsoll.operators.series import fixes
-from plimsoll.operators.weather import NODE, STANDARD_GRID, Grid, current_nodes
 from plimsoll.schema import WEATHER_PARAMETERS, pick
 from plimsoll.workspace import materialize
 
 HARBOUR_CELLS_PER_DEGREE = 32
 STRONG_BREEZE = 10.8
+
 _NO_HULL_NUMBER = "00000000"
 
 
@@ -30,71 +29,79 @@ def identity_groups(*reports: DataFrame) -> DataFrame:
     # Ids and hull numbers share one graph, the hulls as negative nodes.
     links = materialize(
         concat(*(table.select("mmsi", "eu_id") for table in reports))
-        .where(f"{is_digits('eu_id', 8)} AND eu_id != '{_NO_HULL_NUMBER}' AND {is_digits('mmsi', 9)}")
+        .where(is_digits("eu_id", 8) & (F.col("eu_id") != _NO_HULL_NUMBER) & is_digits("mmsi", 9))
         .selectExpr("bigint(mmsi) AS a", "-bigint(eu_id) AS b")
         .distinct()
     )
-    members = materialize(with_components(links.selectExpr("explode(array(a, b)) AS node").distinct(), links))
+    members = with_components(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), links)
+    node = F.col("node")
+    is_vessel = node >= 0
+
+    def as_mmsi(number: Column) -> Column:
+        return F.lpad(number.cast("string"), 9, "0")
+
     groups = members.groupBy("component").agg(
-        *exprs(
-            "lpad(string(min(IF(node >= 0, node, NULL))), 9, '0') AS group_id",
-            "count_if(node >= 0) AS n_mmsi",
-            "count_if(node < 0) AS n_hulls",
-        )
+        as_mmsi(F.min(F.when(is_vessel, node))).alias("group_id"),
+        F.count_if(is_vessel).alias("n_mmsi"),
+        F.count_if(~is_vessel).alias("n_hulls"),
     )
-    vessels = members.where("node >= 0").selectExpr("lpad(string(node), 9, '0') AS mmsi", "component")
+    vessels = members.where(is_vessel).select(as_mmsi(node).alias("mmsi"), "component")
     return lookup(vessels, groups, ["component"]).drop("component")
 
 
-def harbour_areas(messages: DataFrame, cells_per_degree: int = HARBOUR_CELLS_PER_DEGREE, min_messages: int = 10) -> DataFrame:
+def harbour_areas(
+    messages: DataFrame, cells_per_degree: int = HARBOUR_CELLS_PER_DEGREE, min_messages: int = 10
+) -> DataFrame:
     """The cells where many messages report lying still, joined into areas by sides and corners.
 
     An area is named by its first cell, as `area_y` and `area_x`.
     """
     busy = (
-        messages.where(f"{VALID_POSITION} AND {LYING_STILL}")
-        .groupBy(*exprs(f"{cell_index('lat', cells_per_degree)} AS cell_y", f"{cell_index('lon', cells_per_degree)} AS cell_x"))
-        .agg(F.expr("count(*) AS n_messages"))
-        .where(f"n_messages >= {min_messages}")
+        messages.where(valid_position() & lying_still())
+        .groupBy(*grid_cell(cells_per_degree))
+        .agg(F.count("*").alias("n_messages"))
+        .where(F.col("n_messages") >= min_messages)
     )
     cells = connect_cells(busy, ["cell_y", "cell_x"], [(0, 1), (1, -1), (1, 0), (1, 1)])
-    areas = cells.groupBy("component").agg(*exprs("min(struct(cell_y, cell_x)) AS origin", "count(*) AS area_cells"))
-    return lookup(cells, areas, ["component"]).selectExpr(
-        "cell_y", "cell_x", "n_messages", "origin.cell_y AS area_y", "origin.cell_x AS area_x", "area_cells"
+    first = F.min(F.struct("cell_y", "cell_x"))
+    areas = cells.groupBy("component").agg(
+        first["cell_y"].alias("area_y"), first["cell_x"].alias("area_x"), F.count("*").alias("area_cells")
     )
+    return lookup(cells, areas, ["component"]).drop("component")
 
 
-def storm_systems(forecasts: DataFrame, messages: DataFrame, min_speed: float = STRONG_BREEZE, grid: Grid = STANDARD_GRID) -> DataFrame:
+def storm_systems(
+    forecasts: DataFrame, messages: DataFrame, min_speed: float = STRONG_BREEZE, grid: Grid = STANDARD_GRID
+) -> DataFrame:
     """Connected volumes of windy nodes in space and time, with the number of vessels seen in each."""
-    windy = current_nodes(forecasts, pick(WEATHER_PARAMETERS, "wind_speed"), grid).where(f"wind_speed >= {min_speed}D")
-    nodes = connect_cells(windy, NODE, [(1, 0, 0), (0, 1, 0), (0, 0, 1)])
+    speeds = current_nodes(forecasts, pick(WEATHER_PARAMETERS, "wind_speed"), grid)
+    windy = speeds.where(F.col("wind_speed") >= min_speed)
+    nodes = materialize(connect_cells(windy, NODE, [(1, 0, 0), (0, 1, 0), (0, 0, 1)]))
     systems = nodes.groupBy("component").agg(
-        *exprs("min(struct(ti, yi, xi)) AS origin", "max(ti) AS last_step", "count(*) AS n_nodes", "max(wind_speed) AS peak_speed")
+        F.min(F.struct(*NODE)).alias("origin"),
+        grid.time_at(F.max("ti")).alias("end_time"),
+        F.count("*").alias("n_nodes"),
+        F.max("wind_speed").alias("peak_speed"),
     )
-    visits = fixes(messages).selectExpr(
-        "mmsi",
-        f"{slot(f'(micros + {grid.micros // 2})', grid.micros)} AS ti",
-        f"floor({grid.steps('lat')} + 0.5D) AS yi",
-        f"floor({grid.steps('lon')} + 0.5D) AS xi",
+    caught = (
+        fixes(messages)
+        .select("mmsi", *grid.nearest_node())
+        .join(nodes, list(NODE))
+        .groupBy("component")
+        .agg(F.count_distinct("mmsi").alias("n_vessels"))
     )
-    caught = lookup(visits.distinct(), nodes, NODE, "inner").groupBy("component").agg(F.expr("count(DISTINCT mmsi) AS n_vessels"))
     return (
         systems.join(caught, "component", "left")
-        .selectExpr("origin.*", "*")
-        .selectExpr(
-            *grid.coordinates(),
-            f"timestamp_micros(last_step * {grid.micros}) AS end_time",
-            "n_nodes",
-            "peak_speed",
-            "nvl(n_vessels, 0) AS n_vessels",
-        )
+        .select("*", "origin.*")
+        .select(*grid.coordinates(), "end_time", "n_nodes", "peak_speed", F.zeroifnull("n_vessels").alias("n_vessels"))
         .withColumnRenamed("valid_time", "start_time")
     )
 
 
 def connect_cells(cells: DataFrame, axes: Sequence[str], steps: Sequence[Sequence[int]]) -> DataFrame:
     """Add `component` to distinct grid cells, linking those that lie one of `steps` apart."""
-    nodes = materialize(cells.selectExpr("*", "monotonically_increasing_id() AS node"))
-    reached = ", ".join(f"struct({', '.join(f'{axis} + {move} AS {axis}' for axis, move in zip(axes, step))})" for step in steps)
-    edges = nodes.selectExpr("node AS a", f"inline(array({reached}))").join(nodes.selectExpr("node AS b", *axes), list(axes))
-    return materialize(with_components(nodes, edges).drop("node"))
+    nodes = materialize(cells.withColumn("node", F.monotonically_increasing_id()))
+    reached = [F.struct(*((F.col(axis) + move).alias(axis) for axis, move in zip(axes, step))) for step in steps]
+    neighbours = nodes.select(F.col("node").alias("a"), F.inline(F.array(*reached)))
+    edges = neighbours.join(nodes.select(F.col("node").alias("b"), *axes), list(axes))
+    return with_components(nodes, edges).drop("node")

@@ -1,31 +1,42 @@
 """Per-vessel time series: the building blocks of tracks and draught histories.
 
-Times are held in the column `micros`, microseconds since 1970.
+A series has one row per `mmsi` and instant, held in `micros`; of several messages at one instant
+the one with the greatest `msg_id` counts. The structs `prev`, `this` and `next` give a row's
+neighbours and itself.
+
+A very busy id is cut into slices that overlap by one row. Any two neighbours then share exactly
+one slice, so a single shuffle serves however skewed the ids are.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from plimsoll.functions.fields import VALID_POSITION, known
-from plimsoll.functions.sql import exprs, listed, quoted
+from plimsoll.functions.columns import ColumnOrName, evaluated_once, is_true
+from plimsoll.functions.fields import known, valid_position
 from plimsoll.functions.time import MINUTE, instant_micros
-from plimsoll.operators.ordering import SLICE, Ordering
+from plimsoll.operators.slices import SLICE, Slices
+from plimsoll.workspace import materialize
 
+# A longer silence means that reception was lost.
 MAX_GAP = 30 * MINUTE
 
+# The row at a cut has two copies: one closes the slice before it, the other opens the next.
+_BORDER = "_border"
+_CLOSES, _INSIDE, _OPENS = -1, 0, 1
+
 
-def timed(messages: DataFrame, *columns: str) -> DataFrame:
+def timed(messages: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """`msg_id`, `mmsi`, `micros` and `columns` of the messages with a vessel id and a readable time."""
-    identified = messages.where("mmsi IS NOT NULL")
-    # Unlike a projection, a generator keeps the filter above it, so each time is parsed only once.
-    return identified.selectExpr("msg_id", "mmsi", f"explode(array({instant_micros()})) AS micros", *columns).where("micros IS NOT NULL")
+    micros = evaluated_once(instant_micros()).alias("micros")
+    return messages.where("mmsi IS NOT NULL").select("msg_id", "mmsi", micros, *columns).where("micros IS NOT NULL")
 
 
-def fixes(messages: DataFrame, *columns: str) -> DataFrame:
+def fixes(messages: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The timed messages that have a valid position."""
-    return timed(messages.where(VALID_POSITION), "lat", "lon", *columns)
+    return timed(messages.where(valid_position()), "lat", "lon", *columns)
 
 
 def readings(messages: DataFrame) -> DataFrame:
@@ -33,58 +44,118 @@ def readings(messages: DataFrame) -> DataFrame:
     return timed(messages.where(known("draught")), "draught")
 
 
-def one_per_instant(rows: DataFrame) -> DataFrame:
-    """Of a vessel's rows at the same instant, keep the one with the greatest `msg_id`."""
-    others = [quoted(name) for name in rows.columns if name not in ("mmsi", "micros")]
-    return rows.groupBy("mmsi", "micros").agg(*exprs(*(f"max_by({name}, msg_id) AS {name}" for name in others)))
+def overlapping_slices(timed_rows: DataFrame) -> DataFrame:
+    """The series with the column `SLICE`, partitioned and sorted by vessel and slice."""
+    slices = Slices.plan(timed_rows, ["mmsi"], ["micros", "msg_id"], identity=["msg_id"])
+    slices = replace(slices, cuts=list({(cut["mmsi"], cut["micros"]): cut for cut in slices.cuts}.values()))
+    number, mmsi, micros = F.col(SLICE), F.col("mmsi"), F.col("micros")
 
+    def at_instant_of(cut: Column) -> Column:
+        return (cut["micros"] == micros) & (cut["mmsi"] == mmsi)
 
-@dataclass(frozen=True)
-class Series:
-    """One row per vessel and instant, in an order that is sliced for very busy vessel ids."""
+    # A row just below a cut of its own instant is superseded by the cut's row, whose msg_id is
+    # greater. Leaving it out here keeps a flood of copies of one message from being shuffled.
+    copies = (
+        F.when(at_instant_of(slices.cut(number)), None)
+        .when(at_instant_of(slices.cut(number - 1)), F.lit([_CLOSES, _OPENS]))
+        .otherwise(F.lit([_INSIDE]))
+    )
+    return (
+        slices.assign(timed_rows)
+        .withColumn(_BORDER, F.explode(copies))
+        .withColumn(SLICE, F.when(F.col(_BORDER) == _CLOSES, number - 1).otherwise(number))
+        .withColumn("_superseded", F.lead(micros).over(_along()).eqNullSafe(micros))
+        .where("NOT _superseded")
+        .drop("_superseded")
+    )
 
-    rows: DataFrame
-    ordering: Ordering
 
-    @classmethod
-    def of(cls, timed_rows: DataFrame) -> "Series":
-        """Order timed messages by vessel and instant."""
-        return cls(one_per_instant(timed_rows), Ordering.plan(timed_rows, ["mmsi"], ["micros"]))
+def without_overlap(sliced: DataFrame) -> DataFrame:
+    """Rows from `overlapping_slices`, each once again. Of the two copies at a cut, the later slice's stays."""
+    return sliced.where(F.col(_BORDER) != _CLOSES).drop(SLICE, _BORDER)
 
-    def with_neighbours(self, *columns: str, before: str | None = "prev", after: str | None = None) -> "Series":
-        """Add `micros` and `columns` of the vessel's previous and next rows, as structs."""
-        value = f"struct({listed(['micros', *columns])})"
-        return replace(self, rows=self.ordering.neighbours(self.rows, value, before, after))
 
-    def with_runs(self, continues: str) -> "Series":
-        """Add `run_start`: the instant of the latest row, up to this one, for which `continues` is not true."""
-        marked = self.rows.selectExpr("*", f"IF({continues}, NULL, micros) AS _opens")
-        joined = self.ordering.neighbours(marked, "_opens", before="_opened")
-        return replace(self, rows=joined.selectExpr("* EXCEPT (_opens, _opened)", "nvl(_opens, _opened) AS run_start"))
+def with_next(timed_rows: DataFrame, *columns: str) -> DataFrame:
+    """The series with `micros` and `columns` in the structs `this` and `next`, which is null at the end."""
+    return without_overlap(_paired(timed_rows, columns)).drop("prev")
 
 
-def as_of_join(probes: DataFrame, probe_id: str, history: DataFrame, before: str, after: str | None = None) -> DataFrame:
-    """Add to each probe, as the struct `before`, its vessel's latest `history` row at or before its `micros`.
+def where_neighbours(timed_rows: DataFrame, columns: Sequence[str], condition: Column) -> DataFrame:
+    """The rows of the series for which a condition on `prev`, `this` and `next` holds."""
+    return (
+        _paired(timed_rows, columns)
+        .where((F.col(_BORDER) != _INSIDE) | condition)
+        .groupBy(*timed_rows.columns)
+        .agg(*(F.max(side).alias(side) for side in ("prev", "this", "next")))
+        .where(condition)
+    )
 
-    The match may be of any age, and ties go to the greatest `msg_id`. `after` names a struct for the
-    earliest later row; for that, `history` must have one row per instant. Both sides are sorted into
-    one sequence, so the work grows with their sum and not with their product.
+
+def summarize_runs(
+    timed_rows: DataFrame, columns: Sequence[str], continues: Column, **totals: tuple[Callable, Column]
+) -> DataFrame:
+    """One row per run of a series, with `run_start`, `run_end`, `n_rows` and the `totals`.
+
+    A row belongs to the run of the previous one if `continues` is true. A total is one of `F.sum`,
+    `F.min` and `F.max`, and a value that depends on `this` and at most one neighbour. A summed
+    value must be null without that neighbour.
     """
-    values = [column for column in history.columns if column != "mmsi"]
-    events = probes.selectExpr("*", "true AS _is_probe", f"{probe_id} AS _id").unionByName(
-        history.selectExpr("mmsi", "micros", "false AS _is_probe", "msg_id AS _id", f"struct({listed(values)}) AS _known"),
-        allowMissingColumns=True,
+    border = F.col(_BORDER)
+    totals = {"run_end": (F.max, F.col("micros")), "n_rows": (F.sum, (border != _OPENS).cast("int")), **totals}
+    pieces = (
+        _with_run_start(timed_rows, columns, continues)
+        .groupBy("mmsi", SLICE, "run_start")
+        .agg(
+            F.when(F.every(border == _INSIDE), F.col("run_start")).alias("_uncut"),
+            *(combine(value).alias(name) for name, (combine, value) in totals.items()),
+        )
+    )
+    # Only the pieces that touch a cut, at most two per slice, share a window partition.
+    across_cuts = Window.partitionBy("mmsi", "_uncut").orderBy(SLICE, "run_start")
+    return (
+        pieces.withColumn("run_start", F.max("run_start").over(across_cuts))
+        .groupBy("mmsi", "_uncut", "run_start")
+        .agg(*(combine(name).alias(name) for name, (combine, _) in totals.items()))
+        .drop("_uncut")
+    )
+
+
+def label_runs(timed_rows: DataFrame, columns: Sequence[str], continues: Column, wanted: Column) -> DataFrame:
+    """The `wanted` rows of a series, each with the `run_start` of its run; see `summarize_runs`."""
+    border = F.col(_BORDER)
+    labelled = materialize(
+        _with_run_start(timed_rows, columns, continues)
+        .where((border == _CLOSES) | ((border == _INSIDE) & wanted))
+        .drop("prev", "this", "next")
+    )
+    # The run that is under way at each cut: one row per cut, so it is safe to broadcast.
+    carried = labelled.where(border == _CLOSES).select(
+        "mmsi",
+        F.max("run_start").over(Window.partitionBy("mmsi").orderBy("micros")).alias("_carried"),
+        (F.col(SLICE) + 1).alias(SLICE),
+    )
+    return (
+        labelled.where(wanted)
+        .join(F.broadcast(carried), ["mmsi", SLICE], "left")
+        .select(*timed_rows.columns, F.coalesce("run_start", "_carried").alias("run_start"))
     )
-    matched = Ordering.plan(events, ["mmsi"], ["micros", "_is_probe", "_id"]).neighbours(events, "_known", before, after)
-    return matched.where("_is_probe").drop("_is_probe", "_id", "_known", SLICE)
 
 
-def nearest_fixes(draught_readings: DataFrame, position_fixes: DataFrame, within: int) -> DataFrame:
-    """Add to each reading the `fix_id`, `lat` and `lon` of its vessel's fix nearest in time, if any is that near.
+def _along() -> WindowSpec:
+    return Window.partitionBy("mmsi", SLICE).orderBy("micros", "msg_id")
 
-    Ties go to the earlier instant, then to the greatest `msg_id`.
-    """
-    paired = as_of_join(draught_readings, "msg_id", one_per_instant(position_fixes), "earlier", "later")
-    since, until = "micros - earlier.micros", "later.micros - micros"
-    nearest = f"CASE WHEN {since} <= least({until}, {within}) THEN earlier WHEN {until} <= {within} THEN later END"
-    return paired.selectExpr("*", f"{nearest} AS fix").selectExpr(*draught_readings.columns, "fix.msg_id AS fix_id", "fix.lat", "fix.lon")
+
+def _paired(timed_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    along = _along()
+    return (
+        overlapping_slices(timed_rows)
+        .withColumn("this", F.struct("micros", *columns))
+        .withColumns({"prev": F.lag("this").over(along), "next": F.lead("this").over(along)})
+    )
+
+
+def _with_run_start(timed_rows: DataFrame, columns: Sequence[str], continues: Column) -> DataFrame:
+    """`run_start` is null where the run began in an earlier slice."""
+    starts_run = (F.col(_BORDER) != _OPENS) & ~is_true(continues)
+    so_far = _along().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _paired(timed_rows, columns).withColumn("run_start", F.max(F.when(starts_run, F.col("micros"))).over(so_far))

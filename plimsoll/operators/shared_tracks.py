@@ -10,17 +10,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plimsoll.functions.fields import KNOWN_COURSE, KNOWN_SPEED
+from plimsoll.functions.columns import floor_div
+from plimsoll.functions.fields import known_course, known_speed
 from plimsoll.functions.geo import KM_PER_DEGREE, METRES_PER_NAUTICAL_MILE
-from plimsoll.functions.sql import exprs
-from plimsoll.functions.time import HOUR, slot
+from plimsoll.functions.time import HOUR
 from plimsoll.operators.components import with_components
-from plimsoll.operators.joins import lookup, matching
+from plimsoll.operators.joins import lookup
 from plimsoll.operators.series import fixes
 from plimsoll.operators.tracks import shared_identities
 from plimsoll.workspace import materialize
 
 MAX_SILENCE = HOUR
+
 _TILE_MICROS, _TILE_DEGREES, _MARGIN_DEGREES = 6 * HOUR, 4, 0.5
 
 # How far from its reckoned position a ship may turn up: the error of a fix, plus a drift per hour
@@ -36,38 +37,49 @@ def split_shared_tracks(messages: DataFrame) -> DataFrame:
     A track is named by the `msg_id` of its first fix. `track_fixes` counts its distinct fixes; a
     stray position is a track of one. A ship that is silent for over an hour starts a new track.
     """
-    motion = [
-        f"IF({KNOWN_SPEED}, speed * {METRES_PER_NAUTICAL_MILE / 1000}D, NULL) AS kmh",
-        f"IF({KNOWN_COURSE}, radians(course), NULL) AS heading",
-    ]
-    mixed = materialize(matching(fixes(messages, *motion), shared_identities(messages).where("shared"), ["mmsi"]))
-    distinct = mixed.groupBy(*_PLACE).agg(*exprs("min(msg_id) AS node", "min_by(kmh, msg_id) AS kmh", "min_by(heading, msg_id) AS heading"))
+    shared_ids = materialize(shared_identities(messages).where("shared").select("mmsi"))
+    kmh = F.when(known_speed(), F.col("speed") * (METRES_PER_NAUTICAL_MILE / 1000)).alias("kmh")
+    heading = F.when(known_course(), F.radians("course")).alias("heading")
+    mixed = materialize(fixes(messages.join(shared_ids, "mmsi", "left_semi"), kmh, heading))
+    distinct = materialize(
+        mixed.groupBy(*_PLACE).agg(
+            F.min("msg_id").alias("node"), *(F.min_by(name, "msg_id").alias(name) for name in ("kmh", "heading"))
+        )
+    )
+    labelled = materialize(with_components(distinct, _links(distinct)))
+    tracks = labelled.groupBy("component").agg(
+        F.min(F.struct("micros", "node"))["node"].alias("track_id"), F.count("*").alias("track_fixes")
+    )
+    assigned = lookup(labelled, tracks, ["component"]).select(*_PLACE, "track_id", "track_fixes")
+    return mixed.join(assigned, _PLACE, "left").select(
+        "msg_id", "mmsi", F.timestamp_micros("micros").alias("event_time"), "lat", "lon", "track_id", "track_fixes"
+    )
 
-    tiled = distinct.selectExpr("*", f"explode(sequence({slot('micros', _TILE_MICROS)}, {slot(f'(micros + {MAX_SILENCE})', _TILE_MICROS)})) AS tile_t")
-    at_home = [f"tile_t = {slot('micros', _TILE_MICROS)}"]
+
+def _links(distinct_fixes: DataFrame) -> DataFrame:
+    """Each fix `a` that is continued, with the fix `b` that continues it."""
+    own_period = floor_div("micros", _TILE_MICROS)
+    periods = F.sequence(own_period, floor_div(F.col("micros") + MAX_SILENCE, _TILE_MICROS))
+    tiled, at_home = distinct_fixes.withColumn("period", F.explode(periods)), F.col("period") == own_period
     for axis in ("lat", "lon"):
-        first, last = (f"floor(({axis} {sign} {_MARGIN_DEGREES}D) / {_TILE_DEGREES})" for sign in "-+")
-        tiled = tiled.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
-        at_home.append(f"tile_{axis} = floor({axis} / {_TILE_DEGREES})")
+        first, own, last = (F.floor((F.col(axis) + side * _MARGIN_DEGREES) / _TILE_DEGREES) for side in (-1, 0, 1))
+        tiled = tiled.withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
+        at_home &= F.col(f"tile_{axis}") == own
     claims = (
-        tiled.selectExpr("*", f"{' AND '.join(at_home)} AS at_home")
-        .groupBy("mmsi", "tile_t", "tile_lat", "tile_lon")
+        tiled.withColumn("at_home", at_home)
+        .groupBy("mmsi", "period", "tile_lat", "tile_lon")
         .applyInArrow(_link_fixes, "a bigint, b bigint, misfit double")
     )
     # Two tiles can continue the same fix; the better fit keeps it, so that tracks never fork.
-    links = claims.groupBy("a").agg(F.expr("min(struct(misfit, b)).b AS b"))
-
-    labelled = materialize(with_components(distinct, links))
-    tracks = labelled.groupBy("component").agg(*exprs("min(struct(micros, node)).node AS track_id", "count(*) AS track_fixes"))
-    return lookup(mixed, lookup(labelled, tracks, ["component"]).select(*_PLACE, "track_id", "track_fixes"), _PLACE).selectExpr(
-        "msg_id", "mmsi", "timestamp_micros(micros) AS event_time", "lat", "lon", "track_id", "track_fixes"
-    )
+    return claims.groupBy("a").agg(F.min(F.struct("misfit", "b"))["b"].alias("b"))
 
 
 def _link_fixes(tile: pa.Table) -> pa.Table:
     """Link the tile's own fixes `b` to the fixes `a` that they continue. Places are east + north * 1j, in km."""
     tile = tile.sort_by([("micros", "ascending"), ("node", "ascending")])
-    node, micros, lat, lon, kmh, heading = (tile[name].to_numpy() for name in ("node", "micros", "lat", "lon", "kmh", "heading"))
+    node, micros, lat, lon, kmh, heading = (
+        tile[name].to_numpy() for name in ("node", "micros", "lat", "lon", "kmh", "heading")
+    )
     place = KM_PER_DEGREE * ((lon - lon[0]) * np.cos(np.radians(lat)) + 1j * lat)
     velocity = np.nan_to_num(kmh * (np.sin(heading) + 1j * np.cos(heading)))
     drift = _DRIFT_KMH + np.nan_to_num(kmh, nan=_UNKNOWN_SPEED_KMH)

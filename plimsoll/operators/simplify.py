@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plimsoll.functions.geo import EARTH_RADIUS_KM
-from plimsoll.functions.time import DAY, slot
-from plimsoll.operators.ordering import SLICE
-from plimsoll.operators.series import MAX_GAP, Series, fixes
+from plimsoll.functions.time import DAY
+from plimsoll.operators.series import MAX_GAP, fixes, overlapping_slices, without_overlap
+from plimsoll.operators.slices import SLICE
 
 _PIECE_FIXES = 200_000
 
@@ -20,22 +21,16 @@ def simplify(messages: DataFrame, tolerance_m: float = 200.0, max_gap: int = MAX
 
     Tracks are cut into pieces at gaps and at UTC midnight. Starting from a piece's ends, the fix
     furthest from its position by linear interpolation in time is kept until all fit. A very long
-    piece is cut further to bound a task's memory, which only keeps two more fixes per cut.
+    piece is cut further to bound a task's memory, which keeps at most two more fixes per cut.
     """
-    track = Series.of(fixes(messages))
-    ordered = (
-        track.ordering.sliced(track.rows)
-        .selectExpr("*", f"{slot('micros', DAY)} AS day_no")
-        .repartition("mmsi", "day_no", SLICE)
-        .sortWithinPartitions("mmsi", "micros")
-    )
+    track = overlapping_slices(fixes(messages)).sortWithinPartitions("mmsi", SLICE, "micros")
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, opens_piece in _whole_pieces(batches, max_gap):
             yield rows.filter(_fixes_to_keep(rows, opens_piece, tolerance_m))
 
-    kept = ordered.mapInArrow(thin_out, ordered.schema.toNullable())
-    return kept.selectExpr("msg_id", "mmsi", "timestamp_micros(micros) AS event_time", "lat", "lon")
+    kept = without_overlap(track.mapInArrow(thin_out, track.schema.toNullable()))
+    return kept.select("msg_id", "mmsi", F.timestamp_micros("micros").alias("event_time"), "lat", "lon")
 
 
 def _whole_pieces(batches: Iterator[pa.RecordBatch], max_gap: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -43,9 +38,9 @@ def _whole_pieces(batches: Iterator[pa.RecordBatch], max_gap: int) -> Iterator[t
     unfinished = None
     for batch in filter(len, batches):
         rows = batch if unfinished is None else pa.concat_batches([unfinished[0], batch])
-        opens = np.ones(rows.num_rows, bool)
-        opens[1:] = np.diff(rows["micros"].to_numpy()) > max_gap
-        for name in ("mmsi", "day_no", SLICE):
+        micros, opens = rows["micros"].to_numpy(), np.ones(rows.num_rows, bool)
+        opens[1:] = (np.diff(micros) > max_gap) | (np.diff(micros // DAY) != 0)
+        for name in ("mmsi", SLICE):
             opens[1:] |= np.asarray(pc.not_equal(rows[name][1:], rows[name][:-1]))
         last = np.flatnonzero(opens)[-1]
         if rows.num_rows - last > _PIECE_FIXES:

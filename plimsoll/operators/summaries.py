@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plimsoll.functions.fields import known
-from plimsoll.functions.sql import exprs
 from plimsoll.functions.time import utc_day
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -13,28 +12,31 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 def vessel_sketches(messages: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Per receiver and day of delivery: the message count and a HyperLogLog sketch of the vessel ids."""
     # The sketch passes over empty text, which is an id here, so it is given the hash instead.
-    sketch = f"hll_sketch_agg(xxhash64(mmsi), {precision_bits}) AS vessels"
+    sketch = F.hll_sketch_agg(F.xxhash64("mmsi"), precision_bits)
     return (
         messages.where("mmsi IS NOT NULL AND device IS NOT NULL")
-        .groupBy(*exprs("device", f"{utc_day('received_at')} AS day"))
-        .agg(*exprs("count(*) AS n_messages", sketch))
+        .groupBy("device", utc_day("received_at").alias("day"))
+        .agg(F.count("*").alias("n_messages"), sketch.alias("vessels"))
     )
 
 
 def distinct_vessels(sketches: DataFrame) -> DataFrame:
     """Combine sketches per receiver and day, per receiver, per day and overall; null stands for all."""
-    totals = exprs("sum(n_messages) AS n_messages", "hll_sketch_estimate(hll_union_agg(vessels)) AS n_vessels")
-    return sketches.cube("device", "day").agg(*totals).where("n_messages > 0")
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("vessels"))
+    return (
+        sketches.cube("device", "day")
+        .agg(F.sum("n_messages").alias("n_messages"), estimate.alias("n_vessels"))
+        .where("n_messages > 0")
+    )
 
 
 def draught_quantiles(messages: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Per ship type, reported draughts whose ranks are within `rank_error` of the `QUANTILES`."""
-    levels = ", ".join(f"{level}D" for level in QUANTILES.values())
+    quantiles = F.percentile_approx("draught", list(QUANTILES.values()), round(1 / rank_error))
     return (
         messages.where(known("draught"))
         .groupBy("ship_type")
-        .agg(*exprs("count(*) AS n_reports", f"percentile_approx(draught, array({levels}), {round(1 / rank_error)}) AS found"))
-        .selectExpr("ship_type", "n_reports", *(f"found[{place}] AS {name}" for place, name in enumerate(QUANTILES)))
+        .agg(F.count("*").alias("n_reports"), *(quantiles[place].alias(name) for place, name in enumerate(QUANTILES)))
     )
 
 
@@ -44,6 +46,6 @@ def busiest_vessels(messages: DataFrame, one_in: int = 5000) -> DataFrame:
     The counts are exact. A task meets so few distinct ids that its partial counts are no larger
     than a frequent-items sketch would be, and they are merged in parallel instead of in one task.
     """
-    counts = messages.where("mmsi IS NOT NULL").groupBy("mmsi").agg(F.expr("count(*) AS n_messages"))
-    total = counts.agg(F.expr("sum(n_messages)")).scalar()
-    return counts.withColumn("n_total", total).where(f"n_messages * {one_in} >= n_total")
+    counts = messages.where("mmsi IS NOT NULL").groupBy("mmsi").agg(F.count("*").alias("n_messages"))
+    with_total = counts.withColumn("n_total", counts.agg(F.sum("n_messages")).scalar())
+    return with_total.where(F.col("n_messages") * one_in >= F.col("n_total"))

@@ -1,13 +1,15 @@
 """What can be read from each vessel's positions in time order."""
 
-from pyspark.sql import DataFrame
-
-from plimsoll.functions.fields import KNOWN_SPEED, LYING_STILL, VALID_POSITION
-from plimsoll.functions.geo import cell_index, distance_km, speed_kmh
-from plimsoll.functions.sql import exprs
-from plimsoll.functions.time import MINUTE, instant, slot, utc_day
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from plimsoll.functions.columns import evaluated_once, floor_div, is_true
+from plimsoll.functions.fields import known_speed, lying_still, valid_position
+from plimsoll.functions.geo import distance_km, grid_cell, speed_kmh
+from plimsoll.functions.time import MINUTE, instant, utc_day
+from plimsoll.operators.as_of import as_of_join
 from plimsoll.operators.medians import lower_medians
-from plimsoll.operators.series import MAX_GAP, Series, as_of_join, fixes, one_per_instant, readings
+from plimsoll.operators.series import MAX_GAP, fixes, label_runs, readings, summarize_runs, where_neighbours, with_next
 from plimsoll.workspace import materialize
 
 IMPOSSIBLE_KMH = 100.0
@@ -15,38 +17,35 @@ IMPOSSIBLE_KMH = 100.0
 
 def segments(messages: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """Stretches of continuous reception, with their number of fixes and the distance covered."""
-    track = Series.of(fixes(messages)).with_neighbours("lat", "lon").with_runs(f"micros - prev.micros <= {max_gap}")
-    return track.rows.groupBy(*exprs("mmsi", "timestamp_micros(run_start) AS start_time")).agg(
-        *exprs(
-            "timestamp_micros(max(micros)) AS end_time",
-            "count(*) AS n_fixes",
-            f"sum(IF(micros = run_start, 0D, {distance_km('prev.', '')})) AS distance_km",
-        )
+    continues = _since_previous() <= max_gap
+    leg = F.when(continues, distance_km("prev", "this"))
+    return summarize_runs(fixes(messages), ["lat", "lon"], continues, km=(F.sum, leg)).select(
+        "mmsi", *_run_times(), F.col("n_rows").alias("n_fixes"), F.zeroifnull("km").alias("distance_km")
     )
 
 
 def spikes(messages: DataFrame, max_kmh: float = IMPOSSIBLE_KMH) -> DataFrame:
     """Fixes reached and left impossibly fast, although their neighbours agree with each other."""
-    track = Series.of(fixes(messages)).with_neighbours("lat", "lon", after="next")
-    return (
-        track.rows.selectExpr(
-            "msg_id",
-            "mmsi",
-            "timestamp_micros(micros) AS event_time",
-            f"{speed_kmh('prev.', '')} AS kmh_in",
-            f"{speed_kmh('', 'next.')} AS kmh_out",
-            f"{speed_kmh('prev.', 'next.')} AS kmh_past",
-        )
-        .where(f"kmh_in > {max_kmh}D AND kmh_out > {max_kmh}D AND kmh_past <= {max_kmh}D")
-        .drop("kmh_past")
+    kmh_in, kmh_out = speed_kmh("prev", "this"), speed_kmh("this", "next")
+    is_spike = (kmh_in > max_kmh) & (kmh_out > max_kmh) & (speed_kmh("prev", "next") <= max_kmh)
+    return where_neighbours(fixes(messages), ["lat", "lon"], is_spike).select(
+        "msg_id",
+        "mmsi",
+        F.timestamp_micros("micros").alias("event_time"),
+        kmh_in.alias("kmh_in"),
+        kmh_out.alias("kmh_out"),
     )
 
 
 def shared_identities(messages: DataFrame, max_kmh: float = IMPOSSIBLE_KMH) -> DataFrame:
     """Per vessel id, its legs and impossible jumps. It is `shared` with five jumps and over a tenth of the legs."""
-    legs = Series.of(fixes(messages)).with_neighbours("lat", "lon").rows.where("prev IS NOT NULL")
-    counts = legs.groupBy("mmsi").agg(*exprs("count(*) AS n_legs", f"count_if({speed_kmh('prev.', '')} > {max_kmh}D) AS n_jumps"))
-    return counts.selectExpr("*", "n_jumps >= 5 AND 10 * n_jumps > n_legs AS shared")
+    return (
+        with_next(fixes(messages), "lat", "lon")
+        .where("next IS NOT NULL")
+        .groupBy("mmsi")
+        .agg(F.count("*").alias("n_legs"), F.count_if(speed_kmh("this", "next") > max_kmh).alias("n_jumps"))
+        .withColumn("shared", F.expr("n_jumps >= 5 AND 10 * n_jumps > n_legs"))
+    )
 
 
 def resample(messages: DataFrame, every: int = 10 * MINUTE, max_gap: int = MAX_GAP) -> DataFrame:
@@ -54,62 +53,65 @@ def resample(messages: DataFrame, every: int = 10 * MINUTE, max_gap: int = MAX_G
 
     A leg across the date line is not bridged, and nothing is extrapolated.
     """
-    track = Series.of(fixes(messages)).with_neighbours("lat", "lon", before=None, after="next")
-    bridged = f"next.micros - micros <= {max_gap} AND abs(next.lon - lon) <= 180"
-    covered_until = f"IF({bridged}, next.micros - 1, micros)"
-    share = f"(tick_no * {every} - micros) / (next.micros - micros)"
+    since, until, tick = F.col("micros"), F.col("next.micros"), F.col("tick_no") * every
+    bridged = (until - since <= max_gap) & F.expr("abs(next.lon - lon) <= 180")
+    first_tick = floor_div(since - 1, every) + 1
+    last_tick = floor_div(F.when(bridged, until - 1).otherwise(since), every)
+    observed, share = tick == since, (tick - since) / (until - since)
+
+    def position(axis: str) -> Column:
+        start, end = F.col(axis), F.col(f"next.{axis}")
+        return F.when(observed, start).otherwise(start + (end - start) * share).alias(axis)
+
     return (
-        track.rows.selectExpr("*", f"{slot('(micros - 1)', every)} + 1 AS first_tick", f"{slot(covered_until, every)} AS last_tick")
-        .selectExpr("*", "explode(IF(first_tick <= last_tick, sequence(first_tick, last_tick), NULL)) AS tick_no")
-        .selectExpr("*", f"tick_no * {every} = micros AS observed")
-        .selectExpr(
-            "mmsi",
-            f"timestamp_micros(tick_no * {every}) AS tick",
-            *(f"IF(observed, {axis}, {axis} + (next.{axis} - {axis}) * ({share})) AS {axis}" for axis in ("lat", "lon")),
-            "observed",
+        with_next(fixes(messages), "lat", "lon")
+        .withColumn("tick_no", F.explode(F.when(first_tick <= last_tick, F.sequence(first_tick, last_tick))))
+        .select(
+            "mmsi", F.timestamp_micros(tick).alias("tick"), position("lat"), position("lon"), observed.alias("observed")
         )
     )
 
 
 def stops(messages: DataFrame, min_duration: int = 30 * MINUTE, max_gap: int = MAX_GAP) -> DataFrame:
     """Where and when vessels lay still, with the draught last reported before and first reported after."""
-    track = Series.of(fixes(messages, f"{LYING_STILL} IS TRUE AS still")).with_neighbours("still")
-    runs = track.with_runs(f"still AND prev.still AND micros - prev.micros <= {max_gap}")
-    stop = ["mmsi", "run_start"]
-    lying = materialize(runs.rows.where("still").select(*stop, "micros", "lat", "lon"))
-    spans = lying.groupBy(*stop).agg(*exprs("max(micros) AS run_end", "count(*) AS n_fixes"))
-    spans = spans.where(f"run_end - run_start >= {min_duration}")
-
-    # What comes after the microsecond before a stop's end is what comes at or after that end.
-    ends = spans.selectExpr("*", "inline(array(struct(false AS is_end, run_start AS micros), struct(true AS is_end, run_end - 1 AS micros)))")
-    draughts = (
-        as_of_join(ends, "run_start", one_per_instant(readings(messages)), "earlier", "later")
-        .groupBy(*spans.columns)
-        .agg(*exprs("max(IF(is_end, NULL, earlier.draught)) AS draught_before", "max(IF(is_end, later.draught, NULL)) AS draught_after"))
+    stop, still = ["mmsi", "run_start"], F.col("still")
+    track = fixes(messages, is_true(lying_still()).alias("still"))
+    lying = label_runs(track, ["still"], still & F.col("prev.still") & (_since_previous() <= max_gap), wanted=still)
+    spans = materialize(
+        lying.groupBy(*stop)
+        .agg(F.max("micros").alias("run_end"), F.count("*").alias("n_fixes"))
+        .where(F.col("run_end") - F.col("run_start") >= min_duration)
+        .join(lower_medians(lying, stop, lat=F.col("lat"), lon=F.col("lon")), stop)
     )
-    return draughts.join(lower_medians(lying, stop, {"lat": "lat", "lon": "lon"}), stop).selectExpr(
-        "mmsi",
-        "timestamp_micros(run_start) AS start_time",
-        "timestamp_micros(run_end) AS end_time",
-        "n_fixes",
-        "lat",
-        "lon",
-        "draught_before",
-        "draught_after",
+    ends = spans.selectExpr("*", "stack(2, false, run_start, true, run_end) AS (is_end, micros)")
+    return (
+        as_of_join(ends, readings(messages), probe_id="run_start")
+        .groupBy("mmsi", *_run_times(), "n_fixes", "lat", "lon")
+        .agg(
+            F.min_by("earlier.draught", "is_end").alias("draught_before"),
+            F.max_by("later.draught", "is_end").alias("draught_after"),
+        )
     )
 
 
 def traffic_density(messages: DataFrame, cells_per_degree: int = 4) -> DataFrame:
     """Per day of sending and grid cell: messages, distinct vessels and mean speed."""
     return (
-        messages.where(VALID_POSITION)
-        .groupBy(
-            *exprs(
-                f"{utc_day(instant())} AS day",
-                f"{cell_index('lat', cells_per_degree)} AS cell_y",
-                f"{cell_index('lon', cells_per_degree)} AS cell_x",
-            )
-        )
-        .agg(*exprs("count(*) AS n_messages", "count(DISTINCT mmsi) AS n_vessels", f"avg(IF({KNOWN_SPEED}, speed, NULL)) AS mean_speed"))
+        messages.where(valid_position())
+        .withColumn("day", evaluated_once(utc_day(instant())))
         .where("day IS NOT NULL")
+        .groupBy("day", *grid_cell(cells_per_degree))
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.count_distinct("mmsi").alias("n_vessels"),
+            F.avg(F.when(known_speed(), F.col("speed"))).alias("mean_speed"),
+        )
     )
+
+
+def _since_previous() -> Column:
+    return F.col("micros") - F.col("prev.micros")
+
+
+def _run_times() -> list[Column]:
+    return [F.timestamp_micros("run_start").alias("start_time"), F.timestamp_micros("run_end").alias("end_time")]

@@ -12,6 +12,7 @@ from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from functools import reduce
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -19,8 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from plimsoll.functions.sql import quoted
-from plimsoll.operators.collections import as_column
+from plimsoll.functions.columns import ColumnOrName, as_column, quoted
 
 _OPEN_FOLDS = 100_000
 _RESULT_BATCH = 10_000
@@ -35,7 +35,7 @@ def per_record(logic: Callable, returns: str) -> Callable[..., Column]:
     arrow_type = to_arrow_type(spark_type)
 
     def over_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(logic, *(column.to_pylist() for column in columns))), arrow_type)
+        return pa.array(list(map(logic, *map(_python_values, columns))), arrow_type)
 
     return F.arrow_udf(over_batch, spark_type)
 
@@ -46,7 +46,9 @@ def map_records(rows: DataFrame, logic: Callable, inputs: Sequence[str], schema:
     return rows.select("*", F.inline(results))
 
 
-def flat_map_records(rows: DataFrame, logic: Callable[..., Iterable] | Column, inputs: Sequence[str] = (), returns: str = "string") -> DataFrame:
+def flat_map_records(
+    rows: DataFrame, logic: Callable[..., Iterable] | Column, inputs: Sequence[str] = (), returns: str = "string"
+) -> DataFrame:
     """One row per `item` that `logic` yields for a record, numbered from 0 as `item_no`.
 
     `logic` is an array column, or a Python generator of values of type `returns` from `inputs`.
@@ -67,7 +69,7 @@ def map_partitions(rows: DataFrame, logic: Callable[..., Iterator[pa.RecordBatch
 
 def fold_by_key(
     rows: DataFrame,
-    key: Column | str,
+    key: ColumnOrName,
     start: Any,
     fold: Callable[[Any, dict], Any],
     combine: Callable[[Any, Any], Any],
@@ -78,27 +80,31 @@ def fold_by_key(
 
     Tasks fold the rows they hold, so only partial states are shuffled, however large a group is.
     `combine(state, state)` joins those in any order. Returns `key` and the columns of `schema`,
-    whose values `finish(state)` gives.
+    whose values `finish(state)` gives. States travel pickled, which is cheapest for built-in types.
     """
-    keyed = rows.select(as_column(key).alias("key"), F.struct("*").alias("record"))
-    partial_schema = StructType([keyed.schema["key"]]).toNullable().add("state", "binary")
+    names = rows.columns
+    keyed = rows.select(as_column(key).alias("_key"), "*")
+    partial_schema = StructType().add("key", keyed.schema["_key"].dataType).add("state", "binary").toNullable()
     result_schema = StructType([partial_schema["key"], *StructType.fromDDL(schema)])
     partial_arrow, result_arrow = to_arrow_schema(partial_schema), to_arrow_schema(result_schema)
 
-    def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        states = {}
+    def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        open_folds = {}
         for batch in batches:
-            for group, record in zip(batch["key"].to_pylist(), batch["record"].to_pylist()):
+            groups, *columns = map(_python_values, batch.columns)
+            for group, values in zip(groups, zip(*columns)):
                 identity = _identity(group)
-                state = states[identity][1] if identity in states else copy.deepcopy(start)
-                states[identity] = group, fold(state, record)
-            if len(states) > _OPEN_FOLDS:
-                yield from states.values()
-                states = {}
-        yield from states.values()
+                if (entry := open_folds.get(identity)) is None:
+                    entry = open_folds[identity] = [group, copy.deepcopy(start)]
+                entry[1] = fold(entry[1], dict(zip(names, values)))
+            if len(open_folds) > _OPEN_FOLDS:
+                yield from open_folds.values()
+                open_folds = {}
+        yield from open_folds.values()
 
     def partial_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _as_batches(((group, cloudpickle.dumps(state)) for group, state in fold_partition(batches)), partial_arrow)
+        pickled = ((group, cloudpickle.dumps(state)) for group, state in fold_partition(batches))
+        return _as_batches(pickled, partial_arrow)
 
     def combined_states(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         partials = (partial for batch in batches for partial in batch.to_pylist())
@@ -115,6 +121,15 @@ def fold_by_key(
     )
 
 
+def _python_values(column: pa.Array) -> list:
+    """Like `to_pylist`, but several times faster for text and numbers."""
+    if pa.types.is_string(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_integer(column.type) or pa.types.is_floating(column.type):
+        return np.where(column.is_valid(), column.fill_null(0).to_numpy().astype(object), None).tolist()
+    return column.to_pylist()
+
+
 def _identity(key: Any) -> Hashable:
     """A stand-in that is equal exactly for the keys that Spark groups together."""
     if isinstance(key, (list, dict)):
@@ -123,5 +138,5 @@ def _identity(key: Any) -> Hashable:
 
 
 def _as_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while chunk := list(itertools.islice(rows, _RESULT_BATCH)):
+    for chunk in itertools.batched(rows, _RESULT_BATCH):
         yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)

@@ -1,31 +1,32 @@
 """Checks on the weather grid, and on how well it covers the messages."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plimsoll.functions.sql import exprs, text
-from plimsoll.functions.time import instant_micros, utc_day
-from plimsoll.operators.joins import lookup
+from plimsoll.functions.time import utc_day
+from plimsoll.operators.grid import NODE, STANDARD_GRID, Grid, current_nodes, issues, node_rows
+from plimsoll.operators.interpolation import CORNERS, WeatherTiles
 from plimsoll.operators.messages import POSITIONED, having
-from plimsoll.operators.weather import CORNERS, NODE, STANDARD_GRID, Grid, as_cells, corner, current_nodes, issue_of, locate, needed, node_rows
 from plimsoll.schema import WEATHER_PARAMETERS, pick
 
-_PARAMETER_NAMES = f"array({', '.join(map(text, WEATHER_PARAMETERS.values()))})"
-
 
-def parameter_bits(conditions: list[str]) -> str:
-    """An integer with bit n set where the n-th condition holds."""
-    return "(" + " + ".join(f"IF({condition}, {1 << bit}, 0)" for bit, condition in enumerate(conditions)) + ")"
+def as_bits(conditions: Iterable[Column]) -> Column:
+    """An integer with bit n set where the n-th condition holds. None of them may be null."""
+    return reduce(add, (condition.cast("int") * (1 << bit) for bit, condition in enumerate(conditions)))
 
 
-def in_any_corner(bits: str) -> str:
-    """The bits that are set at some corner that a located point needs."""
-    return "(" + " | ".join(f"IF({needed(n)}, nvl({corner(bits, n)}, 0), 0)" for n in range(len(CORNERS))) + ")"
+def in_any_corner(bits: str) -> Column:
+    """The bits that are set at some corner around a point."""
+    return F.expr(" | ".join(f"nvl({corner}.{bits}, 0)" for corner in CORNERS))
 
 
-def in_every_corner(bits: str) -> str:
-    """The bits that are set at all corners that a located point needs."""
-    return "(" + " & ".join(f"IF({needed(n)}, nvl({corner(bits, n)}, 0), -1)" for n in range(len(CORNERS))) + ")"
+def in_every_corner(bits: str) -> Column:
+    """The bits that are set at all corners around a point."""
+    return F.expr(" & ".join(f"nvl({corner}.{bits}, 0)" for corner in CORNERS))
 
 
 def coverage(messages: DataFrame, forecasts: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
@@ -34,64 +35,75 @@ def coverage(messages: DataFrame, forecasts: DataFrame, grid: Grid = STANDARD_GR
     The outcome is `no_time`, `no_position`, `outside` the grid, a `gap` in it, or `covered`.
     Messages are counted by their pattern of outcomes first, so they are not copied per parameter.
     """
-    issues = [issue_of(name) for name in WEATHER_PARAMETERS.values()]
+    per_parameter = issues(WEATHER_PARAMETERS).values()
     nodes = (
         node_rows(forecasts, WEATHER_PARAMETERS, grid)
         .groupBy(*NODE)
         .agg(
-            *exprs(
-                f"{parameter_bits([f'max({issue}) IS NOT NULL' for issue in issues])} AS listed",
-                f"{parameter_bits([f'max_by(value, {issue}) IS NOT NULL' for issue in issues])} AS valued",
-            )
+            as_bits(F.max(issue).isNotNull() for issue in per_parameter).alias("listed"),
+            as_bits(F.max_by("value", issue).isNotNull() for issue in per_parameter).alias("valued"),
         )
     )
     patterns = (
-        lookup(locate(having(messages, POSITIONED), instant_micros(), grid), as_cells(nodes), NODE)
+        WeatherTiles.of_nodes(nodes, grid)
+        .around(having(messages, POSITIONED))
         .groupBy(
-            *exprs(
-                f"{utc_day('received_at')} AS day",
-                "CASE WHEN ti IS NULL THEN 'no_time' WHEN yi IS NULL THEN 'no_position' END AS unusable",
-                f"{in_any_corner('listed')} AS listed",
-                f"{in_every_corner('valued')} AS valued",
-            )
+            utc_day("received_at").alias("day"),
+            F.when(F.isnull("ti"), "no_time").when(F.isnull("yi"), "no_position").alias("unusable"),
+            in_any_corner("listed").alias("listed"),
+            in_every_corner("valued").alias("valued"),
         )
-        .agg(F.expr("count(*) AS n"))
+        .count()
     )
-    on_grid = "CASE WHEN getbit(listed, bit) = 0 THEN 'outside' WHEN getbit(valued, bit) = 0 THEN 'gap' ELSE 'covered' END"
+    on_grid = F.when(F.getbit("listed", "bit") == 0, "outside").when(F.getbit("valued", "bit") == 0, "gap")
     return (
-        patterns.selectExpr("*", f"posexplode({_PARAMETER_NAMES}) AS (bit, parameter_name)")
-        .groupBy(*exprs("day", "parameter_name", f"nvl(unusable, {on_grid}) AS outcome"))
-        .agg(F.expr("sum(n) AS n_messages"))
+        patterns.select("*", F.posexplode(_parameter_names()).alias("bit", "parameter_name"))
+        .groupBy("day", "parameter_name", F.coalesce("unusable", on_grid.otherwise("covered")).alias("outcome"))
+        .agg(F.sum("count").alias("n_messages"))
     )
 
 
 def layer_gaps(forecasts: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
     """For every parameter and time step, even one that never came: holes, reissues and double loads."""
     rows, layer = node_rows(forecasts, WEATHER_PARAMETERS, grid), ["parameter_name", "ti"]
-    per_issue = rows.groupBy(*layer, "yi", "xi", "issued_at").agg(*exprs("max(value) AS value", "count(*) AS n_rows"))
-    per_place = per_issue.groupBy(*layer, "yi", "xi").agg(*exprs("max_by(value, issued_at) AS value", "sum(n_rows - 1) AS n_repeats"))
-    found = per_place.groupBy(*layer).agg(*exprs("count(value) AS n_valued", "count(*) AS n_listed", "sum(n_repeats) AS n_repeats"))
-    issues = rows.groupBy(*layer).agg(F.expr("count(DISTINCT issued_at) AS n_issues"))
+    places = (
+        rows.groupBy(*layer, "yi", "xi", "issued_at")
+        .agg(F.max("value").alias("value"), (F.count("*") - 1).alias("n_repeats"))
+        .groupBy(*layer, "yi", "xi")
+        .agg(F.max_by("value", "issued_at").alias("value"), F.sum("n_repeats").alias("n_repeats"))
+        .groupBy(*layer)
+        .agg(F.count("value").alias("n_valued"), F.count("*").alias("n_listed"), F.sum("n_repeats").alias("n_repeats"))
+    )
+    issue_counts = rows.groupBy(*layer).agg(F.count_distinct("issued_at").alias("n_issues"))
     expected = (
-        rows.agg(*exprs("min(ti) AS first_step", "max(ti) AS last_step", "count(DISTINCT yi, xi) AS n_places"))
-        .selectExpr("n_places", "explode(sequence(first_step, last_step)) AS ti")
-        .selectExpr("*", f"explode({_PARAMETER_NAMES}) AS parameter_name")
+        rows.agg(F.sequence(F.min("ti"), F.max("ti")).alias("steps"), F.count_distinct("yi", "xi").alias("n_places"))
+        .select("n_places", F.explode("steps").alias("ti"))
+        .withColumn("parameter_name", F.explode(_parameter_names()))
     )
-    return expected.join(found.join(issues, layer), layer, "left").selectExpr(
-        "parameter_name",
-        grid.coordinates()[0],
-        "nvl(n_valued, 0) AS n_valued",
-        "nvl(n_listed - n_valued, 0) AS n_null",
-        "n_places - nvl(n_listed, 0) AS n_absent",
-        "nvl(n_issues, 0) AS n_issues",
-        "nvl(n_repeats, 0) AS n_repeats",
+    return (
+        expected.join(places.join(issue_counts, layer), layer, "left")
+        .fillna(0)
+        .select(
+            "parameter_name",
+            grid.time_at("ti").alias("valid_time"),
+            "n_valued",
+            (F.col("n_listed") - F.col("n_valued")).alias("n_null"),
+            (F.col("n_places") - F.col("n_listed")).alias("n_absent"),
+            "n_issues",
+            "n_repeats",
+        )
     )
 
 
 def inconsistent_wind(forecasts: DataFrame, tolerance: float = 0.5, grid: Grid = STANDARD_GRID) -> DataFrame:
     """The nodes whose stored wind speed is more than `tolerance` m/s from that of its components."""
+    derived = F.expr("sqrt(wind_u * wind_u + wind_v * wind_v)")
     return (
         current_nodes(forecasts, pick(WEATHER_PARAMETERS, "wind_u", "wind_v", "wind_speed"), grid)
-        .selectExpr(*grid.coordinates(), "wind_speed", "sqrt(wind_u * wind_u + wind_v * wind_v) AS derived_speed")
-        .where(f"round(abs(wind_speed - derived_speed), 6) > {tolerance}D")
+        .where(F.round(F.abs(F.col("wind_speed") - derived), 6) > tolerance)
+        .select(*grid.coordinates(), "wind_speed", derived.alias("derived_speed"))
     )
+
+
+def _parameter_names() -> Column:
+    return F.lit(list(WEATHER_PARAMETERS.values()))

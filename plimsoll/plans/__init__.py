@@ -2,3 +2,22 @@
 
 The `*_sql` modules state the same results in DuckDB's SQL, as an independent check.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = ("ingest", "archive", "messages", "collections", "draught", "weather", "tracks", "streams", "learning")
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of this package's query modules, by name."""
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -3,92 +3,93 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plimsoll.functions.paths import numbered_path
-from plimsoll.jobs import archive, loading, sorting
+from plimsoll.jobs import archive, inspection, loading, sorting
 from plimsoll.operators.collections import zip_with_index
+from plimsoll.plans.feed import feed_files
 from plimsoll.schema import DRAUGHT_FIELDS, MESSAGE_FIELDS, pick
-from plimsoll.sources.catalog import Catalog, unpack_folder
-from plimsoll.sources.msgpack.scan import Scan, read_records, verify_files
-from plimsoll.sources.tables import read_table
-from plimsoll.workspace import scratch
+from plimsoll.sources.msgpack.scan import Scan, read_records
+from plimsoll.sources.tables import read_messages, read_table
+from plimsoll.workspace import fresh_folder
 
 COPY_NAMES = "testout.%s.msgpack"
 
 
-def unpack_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> Catalog:
-    """Restore the feed as real files, in `folder` or else in the shared folder."""
-    return unpack_folder(read_table(spark, data_dir, "feed_files"), folder or scratch(spark, "feed"))
-
-
 def read_msgpack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the wholly sound files, without a schema. The rejected files are reported."""
-    scan = Scan(columns=["kind", "n_bytes", "keys"], on_fault="reject", report=scratch(spark, "faults"))
-    return read_records(unpack_feed(spark, data_dir), scan)
+    scan = Scan(columns=["kind", "n_bytes", "keys"], on_fault="reject", report=fresh_folder(spark, "faults"))
+    return read_records(feed_files(spark, data_dir), scan)
 
 
 def read_msgpack_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that comes before its file's first fault, with its main fields."""
     fields = pick(MESSAGE_FIELDS, "mmsi", "timestamp", "type", "lat", "lon", "draught")
-    return read_records(unpack_feed(spark, data_dir), Scan(fields, ["kind", "nil_keys"], report=scratch(spark, "faults")))
+    scan = Scan(fields, ["kind", "nil_keys"], report=fresh_folder(spark, "faults"))
+    return read_records(feed_files(spark, data_dir), scan)
 
 
 def verify_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, how much of it can be read and what is wrong with the rest."""
-    return verify_files(unpack_feed(spark, data_dir)).drop("path")
+    return inspection.verify_files(spark, feed_files(spark, data_dir)).drop("path")
 
 
 def read_msgpack_chunked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The byte ranges of each file's chunks of 1000 records."""
-    return archive.index_chunks(spark, unpack_feed(spark, data_dir), 1000).drop("path", "first_pos")
+    chunks = inspection.index_chunks(spark, feed_files(spark, data_dir), 1000)
+    return chunks.select("file_name", "chunk_no", "n_records", "byte_offset", "n_bytes", "n_identified")
 
 
 def archive_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys occur in the raw messages, with which kinds of value, and how often."""
-    return archive.profile_keys(spark, unpack_feed(spark, data_dir))
+    return inspection.profile_keys(spark, feed_files(spark, data_dir))
 
 
 def archive_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages as a typed table by day, read back from storage."""
     fields = pick(MESSAGE_FIELDS, "mmsi", "timestamp", "type", "lat", "lon") | pick(DRAUGHT_FIELDS, "draught")
-    return loading.archive_to_parquet(spark, unpack_feed(spark, data_dir), fields, scratch(spark, "loaded")).rows
+    return loading.archive_to_parquet(spark, feed_files(spark, data_dir), fields, fresh_folder(spark, "loaded")).rows
 
 
 def filter_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that report a draught, rewritten whole to new files and read back from them."""
-    written = archive.filter_archive(spark, unpack_feed(spark, data_dir), scratch(spark, "filtered")).written
+    written = archive.filter_archive(spark, feed_files(spark, data_dir), fresh_folder(spark, "filtered")).written
     records = read_records(written, Scan(pick(DRAUGHT_FIELDS, "mmsi", "draught"), ["record"], on_fault="fail"))
     return records.selectExpr("file_name AS out_file", "record", "mmsi", "draught")
 
 
 def copy_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of a copy of every file's sound records under numbered names."""
-    copies = archive.copy_archive(spark, unpack_feed(spark, data_dir), f"{scratch(spark, 'copies')}/{COPY_NAMES}").rows
-    return copies.selectExpr("source_name AS file_name", "file_name AS out_file", "n_records", "size_bytes AS n_bytes", "sha256")
+    pattern = f"{fresh_folder(spark, 'copies')}/{COPY_NAMES}"
+    return archive.copy_archive(spark, feed_files(spark, data_dir), pattern).rows.selectExpr(
+        "source_name AS file_name", "file_name AS out_file", "n_records", "size_bytes AS n_bytes", "sha256"
+    )
 
 
 def format_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name that a copy would give each file, as a dry run."""
     numbered = zip_with_index(read_table(spark, data_dir, "feed_files").select("file_name"), ["file_name"], "file_no")
-    return numbered.selectExpr("*", f"{numbered_path(COPY_NAMES, 'file_no')} AS out_file")
+    return numbered.withColumn("out_file", numbered_path(COPY_NAMES, "file_no"))
 
 
 def write_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the feed compacted, in its own order, into files of 2000 records."""
-    pattern = f"{scratch(spark, 'compacted')}/{archive.MESSAGE_NAMES}"
-    manifest = archive.compact_archive(spark, unpack_feed(spark, data_dir), pattern, 2000).rows
+    pattern = f"{fresh_folder(spark, 'compacted')}/{archive.MESSAGE_NAMES}"
+    manifest = archive.compact_archive(spark, feed_files(spark, data_dir), pattern, 2000).rows
     return manifest.selectExpr("file_no", "n_records", "size_bytes AS n_bytes", "first_file", "first_pos", "sha256")
 
 
 def write_msgpack(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the decoded messages exported as one MessagePack file per shard."""
-    manifest = archive.export_messages(read_table(spark, data_dir, "ais_messages"), scratch(spark, "exported"))
-    return manifest.selectExpr("shard_id", "file_name AS out_file", "n_records", "n_pairs", "n_nil", "size_bytes AS n_bytes")
+    return archive.export_messages(read_messages(spark, data_dir), fresh_folder(spark, "exported")).selectExpr(
+        "shard_id", "file_name AS out_file", "n_records", "n_pairs", "n_nil", "size_bytes AS n_bytes"
+    )
 
 
 def sort_archive_by_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each raw message lies after the archive is rewritten in order of vessel and time."""
-    return sorting.sort_archive_by_vessel(spark, unpack_feed(spark, data_dir), scratch(spark, "sorted"), 2000).rows
+    return sorting.sort_archive_by_vessel(spark, feed_files(spark, data_dir), fresh_folder(spark, "sorted"), 2000).rows
 
 
 def group_archive_by_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each vessel's group, after the raw messages are stored grouped by vessel."""
-    return loading.summarize_groups(loading.group_by_vessel(spark, unpack_feed(spark, data_dir), scratch(spark, "groups")).rows)
+    grouped = loading.group_by_vessel(spark, feed_files(spark, data_dir), fresh_folder(spark, "groups"))
+    return loading.summarize_groups(grouped.rows)

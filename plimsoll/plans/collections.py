@@ -1,19 +1,14 @@
 """Queries that number, sort, group and transform whole collections."""
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plimsoll.functions import nmea
-from plimsoll.functions.fields import VALID_POSITION, if_known
-from plimsoll.functions.time import instant_micros
+from plimsoll.functions.time import instant
 from plimsoll.jobs import sorting
-from plimsoll.operators import collections, messages, user_logic
+from plimsoll.operators import collections, messages, user_logic, vessel_summary
 from plimsoll.sources.tables import read_messages, read_table
-from plimsoll.workspace import materialize, scratch
-
-_NEVER = 2**63 - 1
+from plimsoll.workspace import fresh_folder, materialize
 
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +28,9 @@ def concat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_with_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """All messages numbered in order of sending, those without a readable time last."""
-    timed = read_messages(spark, data_dir).selectExpr("msg_id", f"nvl({instant_micros()}, {_NEVER}) AS micros")
-    numbered = collections.zip_with_index(timed, ["micros", "msg_id"])
-    return numbered.selectExpr("msg_id", f"timestamp_micros(nullif(micros, {_NEVER})) AS event_time", "idx")
+    timed = read_messages(spark, data_dir).select("msg_id", instant().alias("event_time"))
+    marked = timed.withColumn("untimed", F.isnull("event_time"))
+    return collections.zip_with_index(marked, ["untimed", "event_time", "msg_id"]).drop("untimed")
 
 
 def zip_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +49,8 @@ def from_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 def take_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 draught reports delivered."""
     reports = messages.having(read_messages(spark, data_dir), messages.DRAUGHT_REPORT)
-    return collections.take_first(reports.select("msg_id", "received_at", "mmsi", "timestamp", "draught"), ["received_at", "msg_id"], 20)
+    shown = reports.select("msg_id", "received_at", "mmsi", "timestamp", "draught")
+    return collections.take_first(shown, ["received_at", "msg_id"], 20)
 
 
 def sort_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +62,7 @@ def sort_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of `sort_keys` sorted into a run of files, read back and verified."""
     values = read_table(spark, data_dir, "sort_keys")
-    run = materialize(sorting.read_run(sorting.sort_values(values, scratch(spark, "run")), "string"))
+    run = materialize(sorting.read_run(sorting.sort_values(values, fresh_folder(spark, "run")), "string"))
     sorting.verify_run(run, values)
     return run
 
@@ -75,7 +71,8 @@ def merge_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and new draught reports merged by vessel and timestamp text, stored ones first."""
     stored = read_table(spark, data_dir, "draught_history").select("mmsi", "timestamp", "draught")
     reports = messages.having(read_messages(spark, data_dir), messages.DRAUGHT_REPORT)
-    return collections.merge_sorted(stored, reports.selectExpr("mmsi", "timestamp", "float(draught)"), ["mmsi", "timestamp"], ["draught"])
+    delivered = reports.select("mmsi", "timestamp", F.col("draught").cast("float"))
+    return collections.merge_sorted(stored, delivered, ["mmsi", "timestamp"], within_side=["draught"])
 
 
 def group_collect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,83 +89,40 @@ def glom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the raw sentences of each message match their checksums."""
-    raw, counts = read_messages(spark, data_dir).select("msg_id", "nmea"), "n_sentences int, n_sound int"
-    checked = user_logic.map_records(raw, nmea.count_sound_sentences, ["nmea"], counts)
-    return checked.selectExpr("* EXCEPT (nmea)", "IF(n_sentences > 0, n_sound = n_sentences, NULL) AS intact")
+    raw = read_messages(spark, data_dir).select("msg_id", "nmea")
+    checked = user_logic.map_records(raw, nmea.count_sound_sentences, ["nmea"], "n_sentences int, n_sound int")
+    n_sentences = F.col("n_sentences")
+    return checked.drop("nmea").withColumn("intact", F.when(n_sentences > 0, F.col("n_sound") == n_sentences))
 
 
 def flat_map_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per raw sentence, with its channel and payload if it is well formed."""
+    pieces = F.col("pieces")
+    well_formed = F.size(pieces) == 7
     return (
-        user_logic.flat_map_records(read_messages(spark, data_dir), F.expr(nmea.sentences("nmea")))
+        user_logic.flat_map_records(read_messages(spark, data_dir), nmea.sentences("nmea"))
         .selectExpr("msg_id", "item_no AS sentence_no", "item AS sentence", "split(item, ',') AS pieces")
-        .selectExpr(
-            "* EXCEPT (pieces)",
-            "IF(size(pieces) = 7, pieces[4], NULL) AS channel",
-            "IF(size(pieces) = 7, pieces[5], NULL) AS payload",
-        )
+        .withColumns({"channel": F.when(well_formed, pieces[4]), "payload": F.when(well_formed, pieces[5])})
+        .drop("pieces")
     )
 
 
 def map_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and sender that each raw payload states, and whether the decoded vessel id agrees."""
-    payloads = read_messages(spark, data_dir).where("nmea IS NOT NULL").selectExpr("msg_id", "mmsi", "split_part(nmea, ',', 6) AS payload")
+    raw = read_messages(spark, data_dir).where("nmea IS NOT NULL")
+    payloads = raw.selectExpr("msg_id", "mmsi", "split_part(nmea, ',', 6) AS payload")
     schema = "msg_id bigint, mmsi string, raw_type bigint, raw_repeat bigint, raw_mmsi bigint"
-    sender = "lpad(string(raw_mmsi), greatest(9, length(string(raw_mmsi))), '0')"
-    return user_logic.map_partitions(payloads, nmea.read_payload_fields, schema, nmea.HEADER_BITS).selectExpr(
-        "msg_id", "int(raw_type)", "int(raw_repeat)", f"{sender} AS raw_mmsi", f"{sender} = mmsi AS agrees"
+    digits = F.col("raw_mmsi").cast("string")
+    sender = F.when(F.length(digits) < 9, F.lpad(digits, 9, "0")).otherwise(digits)
+    return user_logic.map_partitions(payloads, nmea.read_payload_fields, schema, nmea.HEADER_BITS).select(
+        "msg_id",
+        F.col("raw_type").cast("int"),
+        F.col("raw_repeat").cast("int"),
+        sender.alias("raw_mmsi"),
+        (sender == F.col("mmsi")).alias("agrees"),
     )
 
 
 def fold_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vessel: its message types, the bounds of its positions and its mean draught."""
-    usable = read_messages(spark, data_dir).selectExpr(
-        "mmsi", "type", f"IF({VALID_POSITION}, lat, NULL) AS lat", "lon", f"{if_known('draught')} AS draught"
-    )
-    summaries = user_logic.fold_by_key(
-        usable, "mmsi", VesselSummary(), VesselSummary.add, VesselSummary.join, VesselSummary.row, VesselSummary.SCHEMA
-    )
-    return summaries.withColumnRenamed("key", "mmsi")
-
-
-@dataclass
-class VesselSummary:
-    """The state of the fold in `fold_by_key`."""
-
-    SCHEMA = "n_messages bigint, types array<int>, min_lat double, max_lat double, min_lon double, max_lon double, mean_draught double"
-
-    n_messages: int = 0
-    types: set = field(default_factory=set)
-    bounds: tuple[float, float, float, float] | None = None
-    n_draughts: int = 0
-    draught_sum: float = 0.0
-
-    def add(self, message: dict) -> "VesselSummary":
-        """Take in one message."""
-        self.n_messages += 1
-        self.types.add(message["type"])
-        if message["lat"] is not None:
-            self._cover(message["lat"], message["lat"], message["lon"], message["lon"])
-        if message["draught"] is not None:
-            self.n_draughts += 1
-            self.draught_sum += message["draught"]
-        return self
-
-    def join(self, other: "VesselSummary") -> "VesselSummary":
-        """Take in the summary of other messages."""
-        self.n_messages += other.n_messages
-        self.types |= other.types
-        if other.bounds:
-            self._cover(*other.bounds)
-        self.n_draughts += other.n_draughts
-        self.draught_sum += other.draught_sum
-        return self
-
-    def row(self) -> tuple:
-        """The values of `SCHEMA`."""
-        mean_draught = self.draught_sum / self.n_draughts if self.n_draughts else None
-        return self.n_messages, sorted(self.types - {None}), *(self.bounds or [None] * 4), mean_draught
-
-    def _cover(self, south: float, north: float, west: float, east: float) -> None:
-        known = self.bounds or (south, north, west, east)
-        self.bounds = min(south, known[0]), max(north, known[1]), min(west, known[2]), max(east, known[3])
+    return vessel_summary.summarize_vessels(read_messages(spark, data_dir))

@@ -2,37 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plimsoll.jobs import history
+from plimsoll.jobs import history, register
 from plimsoll.operators import draught, regions
 from plimsoll.sources.tables import read_messages, read_table
-from plimsoll.workspace import scratch
+from plimsoll.workspace import fresh_folder
 
 
 def write_parquet_dated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run date of the stored table after the feed's dates have been backfilled."""
-    table = scratch(spark, "draught")
+    table = fresh_folder(spark, "draught")
     history.write_run_dates(_history(spark, data_dir), table)
     return history.backfill(read_messages(spark, data_dir), table)
 
 
 def upsert_draught_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after the feed's draught messages are merged in, with what happened to each row."""
-    out = scratch(spark, "draught")
+    out = fresh_folder(spark, "draught")
     history.store_history(_history(spark, data_dir), f"{out}/table")
     return history.merge_reports(read_messages(spark, data_dir), f"{out}/table", f"{out}/quarantine")
 
 
 def compact_draught_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table without the rows that repeated runs stored twice."""
-    return history.compact_history(_history(spark, data_dir), scratch(spark, "compacted"))
+    return history.compact_history(_history(spark, data_dir), fresh_folder(spark, "compacted"))
 
 
 def vessel_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's latest known particulars, from the stored table and then the feed."""
-    register = scratch(spark, "register")
-    history.update_register(_history(spark, data_dir), register, precedence=0)
-    history.update_register(read_messages(spark, data_dir), register, precedence=1)
-    return history.read_register(spark, register)
+    folder = fresh_folder(spark, "register")
+    register.update_register(_history(spark, data_dir), folder, precedence=0)
+    register.update_register(read_messages(spark, data_dir), folder, precedence=1)
+    return register.read_register(spark, folder)
 
 
 def vessel_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

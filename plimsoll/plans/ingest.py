@@ -6,41 +6,40 @@ from pyspark.sql import functions as F
 from plimsoll.jobs import draught, polling
 from plimsoll.jobs.audit import write_audit
 from plimsoll.operators import arrivals
-from plimsoll.plans.archive import unpack_feed
+from plimsoll.plans.feed import feed_files, feed_folder
 from plimsoll.schema import DRAUGHT_COLUMNS
 from plimsoll.sources import catalog
 from plimsoll.sources.progress import save_mark
 from plimsoll.sources.tables import read_table
-from plimsoll.workspace import scratch
+from plimsoll.workspace import fresh_folder
 
 
 def extract_draught(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draught reports in all raw files, as stored under today's run."""
-    out = scratch(spark, "draught")
-    outcome = draught.extract_draught(spark, unpack_feed(spark, data_dir), f"{out}/table", f"{out}/audit.csv")
+    out = fresh_folder(spark, "draught")
+    outcome = draught.extract_draught(spark, feed_files(spark, data_dir), f"{out}/table", f"{out}/audit.csv")
     return outcome.rows.select("file_name", "pos", *DRAUGHT_COLUMNS)
 
 
 def ingest_draught(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draught reports that the next scheduled run stores, starting from the saved mark."""
-    out = scratch(spark, "ingest")
-    unpack_feed(spark, data_dir, f"{out}/feed")
-    save_mark(f"{out}/progress.csv", *_last_mark(spark, data_dir))
-    draught.ingest_since_mark(spark, f"{out}/feed", f"{out}/table", f"{out}/progress.csv", f"{out}/audit.csv")
-    return draught.read_draught_table(spark, f"{out}/table").select("file_name", "pos", *DRAUGHT_COLUMNS)
+    out = fresh_folder(spark, "ingest")
+    table, progress = f"{out}/table", f"{out}/progress.csv"
+    save_mark(progress, *_last_mark(spark, data_dir))
+    draught.ingest_since_mark(spark, feed_folder(spark, data_dir), table, progress, f"{out}/audit.csv")
+    return draught.read_draught_table(spark, table).select("file_name", "pos", *DRAUGHT_COLUMNS)
 
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest file, the first identified message and the first draught report of the feed."""
-    items = write_audit(unpack_feed(spark, data_dir), f"{scratch(spark, 'audit')}/audit.csv")
+    items = write_audit(feed_files(spark, data_dir), f"{fresh_folder(spark, 'audit')}/audit.csv")
     return items.select("item", "file_name", "mtime", "pos", "mmsi", "timestamp", "draught")
 
 
 def list_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in the feed's folder, and whether each is done, due or held back."""
-    folder = scratch(spark, "feed")
-    unpack_feed(spark, data_dir, folder)
-    return arrivals.with_status(catalog.list_files(spark, folder).files, _last_mark(spark, data_dir)[1]).drop("path")
+    listing = catalog.list_files(spark, feed_folder(spark, data_dir)).files
+    return arrivals.with_status(listing, _last_mark(spark, data_dir)[1]).drop("path")
 
 
 def newest_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +55,12 @@ def filter_mtime_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unprocessed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of a live folder's files that a run takes, and at which poll."""
-    return polling.take_versions(read_table(spark, data_dir, "folder_listings"), scratch(spark, "taken"))
+    return polling.take_versions(read_table(spark, data_dir, "folder_listings"), fresh_folder(spark, "taken"))
 
 
 def checkpoint_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each poll's run takes when progress is a single modification-time mark."""
-    return polling.follow_mark(read_table(spark, data_dir, "folder_listings"), f"{scratch(spark, 'progress')}/mark.csv")
+    return polling.follow_mark(read_table(spark, data_dir, "folder_listings"), f"{fresh_folder(spark, 'progress')}/mark.csv")
 
 
 def missed_files_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,30 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plimsoll.learning import particulars, weather
 from plimsoll.sources.tables import read_forecasts, read_messages
-from plimsoll.workspace import scratch
+from plimsoll.workspace import fresh_folder
+
+HELD_OUT_FROM = "2024-03-02T00:00:00Z"
 
 
 def learn_missing_draught(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's usual draught, predicted from its size and type."""
-    return particulars.learn_missing_draught(read_messages(spark, data_dir), scratch(spark, "draught-model"))
+    return particulars.learn_missing_draught(read_messages(spark, data_dir), fresh_folder(spark, "draught-model"))
 
 
 def learn_ship_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's class, predicted from its hull and its movement."""
-    return particulars.learn_ship_class(read_messages(spark, data_dir), scratch(spark, "class-model"))
+    return particulars.learn_ship_class(read_messages(spark, data_dir), fresh_folder(spark, "class-model"))
 
 
 def learn_loaded_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether an inland vessel is laden or empty at each report, predicted from its draught."""
-    return particulars.learn_loaded_state(read_messages(spark, data_dir), scratch(spark, "loaded-model"))
+    return particulars.learn_loaded_state(read_messages(spark, data_dir), fresh_folder(spark, "loaded-model"))
 
 
-def learn_speed_in_weather(spark: SparkSession, data_dir: str, held_out_from: str = "2024-03-02T00:00:00Z") -> DataFrame:
+def learn_speed_in_weather(spark: SparkSession, data_dir: str, held_out_from: str = HELD_OUT_FROM) -> DataFrame:
     """The speed of ships under way, predicted from waves and wind as learnt on earlier days."""
     messages, forecasts = read_messages(spark, data_dir), read_forecasts(spark, data_dir)
-    return weather.learn_speed(messages, forecasts, held_out_from, scratch(spark, "speed-model"))
+    return weather.learn_speed(messages, forecasts, held_out_from, fresh_folder(spark, "speed-model"))
 
 
 def cluster_weather_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid's nodes grouped into eight weather regimes."""
-    return weather.cluster_regimes(read_forecasts(spark, data_dir), scratch(spark, "regimes"), 8)
+    return weather.cluster_regimes(read_forecasts(spark, data_dir), fresh_folder(spark, "regimes"), 8)

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from plimsoll.functions.fields import present_keys
 from plimsoll.functions.time import instant, utc_day, written_date
 from plimsoll.jobs import cleaning
+from plimsoll.jobs.history import nightly_run_date
 from plimsoll.operators import messages, quality, summaries
 from plimsoll.operators.messages import DRAUGHT_REPORT, IDENTIFIED, POSITIONED, WITH_DRAUGHT
 from plimsoll.schema import MESSAGE_FIELDS
 from plimsoll.sources.progress import Run
 from plimsoll.sources.store import StoredTable
 from plimsoll.sources.tables import read_messages
-from plimsoll.workspace import scratch
+from plimsoll.workspace import fresh_folder
 
 SUBSETS = {"identified": IDENTIFIED, "draught": WITH_DRAUGHT, "positioned": POSITIONED}
 
@@ -44,8 +45,8 @@ def filter_positioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timestamp_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's written date and true instant, and whether they name the same UTC day."""
-    dated = read_messages(spark, data_dir).selectExpr("msg_id", f"{written_date()} AS date", f"{instant()} AS event_time")
-    return dated.selectExpr("*", f"date = string({utc_day('event_time')}) AS same_day")
+    dated = read_messages(spark, data_dir).select("msg_id", written_date().alias("date"), instant().alias("event_time"))
+    return dated.withColumn("same_day", F.col("date") == utc_day("event_time").cast("string"))
 
 
 def get_field(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,20 +56,20 @@ def get_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def set_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message with its written date added as a field, which is nil without a timestamp."""
-    dated = messages.set_field(read_messages(spark, data_dir), "date", F.expr(written_date()))
-    return dated.selectExpr("msg_id", "date", f"{present_keys([*MESSAGE_FIELDS, 'date'])} AS keys")
+    dated = messages.set_field(read_messages(spark, data_dir), "date", written_date())
+    return dated.select("msg_id", "date", present_keys([*MESSAGE_FIELDS, "date"]).alias("keys"))
 
 
 def get_and_set_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's destination and keys after those without one are given `UNKNOWN`."""
     filled = messages.fill_default(read_messages(spark, data_dir), "destination", "UNKNOWN")
-    return filled.selectExpr("msg_id", "destination", "defaulted", f"{present_keys(MESSAGE_FIELDS)} AS keys")
+    return filled.select("msg_id", "destination", "defaulted", present_keys(MESSAGE_FIELDS).alias("keys"))
 
 
 def stamp_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draught reports, labelled for the nightly run that follows the last delivery."""
     reports = messages.having(read_messages(spark, data_dir), DRAUGHT_REPORT)
-    run_date = reports.selectExpr(f"date_add({utc_day('max(received_at)')}, 1)").first()[0]
+    run_date = reports.agg(F.max(nightly_run_date())).first()[0]
     return Run.labelled(run_date, f"nightly-{run_date}").stamp(reports.select("msg_id", *DRAUGHT_REPORT))
 
 
@@ -80,15 +81,16 @@ def stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's problems, read back from the clean table and the quarantine."""
-    out = scratch(spark, "validated")
+    out = fresh_folder(spark, "validated")
     cleaning.divide_by_quality(read_messages(spark, data_dir), f"{out}/clean", f"{out}/quarantine")
     clean = StoredTable(spark, f"{out}/clean").read().selectExpr("msg_id", "true AS clean", "array() AS problems")
-    return StoredTable(spark, f"{out}/quarantine").read().selectExpr("msg_id", "false AS clean", "problems").unionByName(clean)
+    quarantined = StoredTable(spark, f"{out}/quarantine").read().selectExpr("msg_id", "false AS clean", "problems")
+    return quarantined.unionByName(clean)
 
 
 def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of each message, with how often and until when it came again."""
-    kept = cleaning.store_first_deliveries(read_messages(spark, data_dir), scratch(spark, "deduplicated"))
+    kept = cleaning.store_first_deliveries(read_messages(spark, data_dir), fresh_folder(spark, "deduplicated"))
     return kept.select("msg_id", "received_at", "mmsi", "timestamp", "n_copies", "last_received_at")
 
 
@@ -99,7 +101,8 @@ def receiver_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct vessels per receiver and day and their totals, from stored sketches."""
-    return summaries.distinct_vessels(cleaning.store_vessel_sketches(read_messages(spark, data_dir), scratch(spark, "sketches")))
+    sketches = cleaning.store_vessel_sketches(read_messages(spark, data_dir), fresh_folder(spark, "sketches"))
+    return summaries.distinct_vessels(sketches)
 
 
 def approx_draught_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,54 +2,56 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plimsoll.plans.archive import unpack_feed
+from plimsoll.plans.feed import feed_files
 from plimsoll.schema import DRAUGHT_COLUMNS, WEATHER_PARAMETERS
 from plimsoll.sources.tables import read_forecasts, stream_table
 from plimsoll.streaming import draught, feed, readings, vessels
-from plimsoll.workspace import scratch
+from plimsoll.workspace import fresh_folder, scratch
 
 
 def stream_draught(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draught reports extracted from raw files as they appear in a folder."""
-    out = scratch(spark, "draught")
-    unpack_feed(spark, data_dir, f"{out}/feed")
-    return draught.stream_draught(spark, f"{out}/feed", f"{out}/table").select("file_name", "pos", *DRAUGHT_COLUMNS)
+    folder = scratch(spark, "feed")
+    feed_files(spark, data_dir, folder)
+    table = draught.stream_draught(spark, folder, fresh_folder(spark, "draught"))
+    return table.select("file_name", "pos", *DRAUGHT_COLUMNS)
 
 
 def stream_enrich_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live messages with their seven weather values."""
-    enriched = feed.enrich_with_weather(_live(spark, data_dir), read_forecasts(spark, data_dir), scratch(spark, "enriched"))
+    forecasts = read_forecasts(spark, data_dir)
+    enriched = feed.enrich_with_weather(_live(spark, data_dir), forecasts, fresh_folder(spark, "enriched"))
     return enriched.select("msg_id", "event_time", *WEATHER_PARAMETERS)
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report of the live feed, once."""
-    return feed.deduplicate(_live(spark, data_dir), scratch(spark, "reports"))
+    return feed.deduplicate(_live(spark, data_dir), fresh_folder(spark, "reports"))
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timely messages counted per receiver and hour of sending."""
-    return feed.count_hourly_traffic(_live(spark, data_dir), scratch(spark, "traffic"))
+    return feed.count_hourly_traffic(_live(spark, data_dir), fresh_folder(spark, "traffic"))
 
 
 def stream_vessel_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vessel's last position and last draught."""
-    return vessels.track_vessel_state(_live(spark, data_dir), scratch(spark, "vessels"))
+    return vessels.track_vessel_state(_live(spark, data_dir), fresh_folder(spark, "vessels"))
 
 
 def stream_vessel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each vessel is heard."""
-    return vessels.track_sessions(_live(spark, data_dir), scratch(spark, "sessions"))
+    return vessels.track_sessions(_live(spark, data_dir), fresh_folder(spark, "sessions"))
 
 
 def stream_draught_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for changes of draught by half a metre or more."""
-    return readings.alert_on_changes(_live(spark, data_dir), scratch(spark, "alerts"))
+    return readings.alert_on_changes(_live(spark, data_dir), fresh_folder(spark, "alerts"))
 
 
 def stream_locate_draught(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each draught was reported."""
-    return readings.locate_readings(_live(spark, data_dir), scratch(spark, "matches"))
+    return readings.locate_readings(_live(spark, data_dir), fresh_folder(spark, "matches"))
 
 
 def _live(spark: SparkSession, data_dir: str) -> DataFrame:

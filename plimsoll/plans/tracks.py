@@ -7,7 +7,7 @@ from plimsoll.operators.encounters import encounters
 from plimsoll.operators.simplify import simplify
 from plimsoll.sources.store import StoredTable
 from plimsoll.sources.tables import read_messages
-from plimsoll.workspace import scratch
+from plimsoll.workspace import fresh_folder
 
 
 def track_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def harbour_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every voyage between two harbours, and whether it left the lane learnt for that route."""
-    messages, learnt = read_messages(spark, data_dir), StoredTable(spark, scratch(spark, "lanes"))
+    messages, learnt = read_messages(spark, data_dir), StoredTable(spark, fresh_folder(spark, "lanes"))
     passed = lanes.passages(messages, regions.harbour_areas(messages))
     learnt.replace(lanes.learn_lanes(passed))
     return lanes.judge_voyages(passed, learnt.read())

@@ -1,47 +1,57 @@
 """Queries that join messages with the weather, and that maintain and check its grid."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plimsoll.functions.sql import quoted
 from plimsoll.jobs import enrichment, forecasts
-from plimsoll.operators import exposure, regions, weather, weather_checks
+from plimsoll.jobs.outcome import Outcome
+from plimsoll.operators import exposure, regions, weather_checks
 from plimsoll.operators.gap_filling import fill_gaps
+from plimsoll.operators.interpolation import interpolate, interpolate_direction
 from plimsoll.operators.messages import POSITIONED, having
-from plimsoll.plans.archive import unpack_feed
+from plimsoll.plans.feed import feed_folder
 from plimsoll.schema import MESSAGE_FIELDS, WEATHER_PARAMETERS, pick
 from plimsoll.sources.msgpack.scan import Scan, read_records
 from plimsoll.sources.tables import read_forecasts, read_messages
-from plimsoll.workspace import scratch
+from plimsoll.workspace import fresh_folder
 
 
 def interpolate_parameter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wave height at each positioned message."""
     parameter = pick(WEATHER_PARAMETERS, "wave_height")
-    return weather.interpolate(_positioned(spark, data_dir), read_forecasts(spark, data_dir), parameter).select("msg_id", *parameter)
+    enriched = interpolate(_positioned(spark, data_dir), read_forecasts(spark, data_dir), parameter)
+    return enriched.select("msg_id", *parameter)
 
 
 def enrich_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven weather values at each positioned message."""
-    enriched = weather.interpolate(_positioned(spark, data_dir), read_forecasts(spark, data_dir))
+    enriched = interpolate(_positioned(spark, data_dir), read_forecasts(spark, data_dir))
     return enriched.select("msg_id", "mmsi", *WEATHER_PARAMETERS)
 
 
 def interpolate_wind_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wind direction at each positioned message, interpolated as an angle."""
-    column = "wind_direction"
-    turned = weather.interpolate_direction(_positioned(spark, data_dir), read_forecasts(spark, data_dir), column, WEATHER_PARAMETERS[column])
-    return turned.select("msg_id", column, "steadiness")
+    messages, weather, column = _positioned(spark, data_dir), read_forecasts(spark, data_dir), "wind_direction"
+    enriched = interpolate_direction(messages, weather, column, WEATHER_PARAMETERS[column])
+    return enriched.select("msg_id", column, "steadiness")
+
+
+def weather_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of the files to which the positioned raw messages are written with their weather."""
+    manifest = _enrich_feed(spark, data_dir).rows
+    return manifest.selectExpr("file_name AS out_file", "n_records", "size_bytes AS n_bytes", "sha256")
 
 
 def enrich_archive_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positioned raw messages, rewritten with their weather and read back from the new files."""
-    out = scratch(spark, "enriched")
-    unpack_feed(spark, data_dir, f"{out}/feed")
-    written = enrichment.enrich_archive(spark, f"{out}/feed", read_forecasts(spark, data_dir), f"{out}/messages").written
     own_fields = pick(MESSAGE_FIELDS, "mmsi", "timestamp", "lat", "lon")
     scan = Scan(own_fields | dict.fromkeys(WEATHER_PARAMETERS.values(), "double"), ["keys"], on_fault="fail")
-    values = [f"{quoted(name)} AS {column}" for column, name in WEATHER_PARAMETERS.items()]
-    return read_records(written, scan).selectExpr("file_name AS out_file", *own_fields, "size(keys) AS n_keys", *values)
+    return read_records(_enrich_feed(spark, data_dir).written, scan).select(
+        F.col("file_name").alias("out_file"),
+        *own_fields,
+        F.size("keys").alias("n_keys"),
+        *(F.col(name).alias(column) for column, name in WEATHER_PARAMETERS.items()),
+    )
 
 
 def load_weather_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,16 +60,17 @@ def load_weather_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     The recent half of the issues is loaded first, so that current weather is usable early, and the
     older half is then merged in beneath it.
     """
-    issues, folder = read_forecasts(spark, data_dir), scratch(spark, "grid")
-    middle = issues.selectExpr("nvl((unix_micros(min(issued_at)) + unix_micros(max(issued_at))) DIV 2, 0)").first()[0]
-    forecasts.load_issues(issues.where(f"issued_at > timestamp_micros({middle})"), folder)
-    forecasts.load_issues(issues.where(f"issued_at <= timestamp_micros({middle})"), folder)
+    issues, folder = read_forecasts(spark, data_dir), fresh_folder(spark, "grid")
+    issued = F.unix_seconds("issued_at")
+    middle = issues.agg((F.min(issued) + F.max(issued)) / 2).first()[0] or 0
+    forecasts.load_issues(issues.where(issued > middle), folder)
+    forecasts.load_issues(issues.where(issued <= middle), folder)
     return forecasts.read_grid(spark, folder)
 
 
 def reenrich_revised_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weather values that reissued forecasts correct, before and after."""
-    issues, folder = read_forecasts(spark, data_dir), scratch(spark, "enriched")
+    issues, folder = read_forecasts(spark, data_dir), fresh_folder(spark, "enriched")
     messages = read_messages(spark, data_dir).select("msg_id", "mmsi", "nil_keys", *POSITIONED)
     forecasts.store_enriched(messages, forecasts.first_issues(issues), folder)
     return forecasts.apply_revisions(issues, folder)
@@ -106,5 +117,10 @@ def speed_by_draught_and_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.speed_by_draught_and_waves(read_messages(spark, data_dir), read_forecasts(spark, data_dir))
 
 
+def _enrich_feed(spark: SparkSession, data_dir: str) -> Outcome:
+    weather, out = read_forecasts(spark, data_dir), fresh_folder(spark, "enriched")
+    return enrichment.enrich_archive(spark, feed_folder(spark, data_dir), weather, out)
+
+
 def _positioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return having(read_messages(spark, data_dir), POSITIONED).select("msg_id", "mmsi", *POSITIONED)

@@ -1,5 +1,7 @@
 """Names and types of the message fields, the draught table and the weather parameters."""
 
+from plimsoll.functions.columns import quoted
+
 # The fields of a decoded message.
 MESSAGE_FIELDS = {
     "mmsi": "string",
@@ -79,7 +81,7 @@ WEATHER_PARAMETERS = {
 
 def ddl(columns: dict[str, str]) -> str:
     """The schema string for a mapping of column names to types."""
-    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in columns.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
 
 
 def pick(mapping: dict[str, str], *names: str) -> dict[str, str]:

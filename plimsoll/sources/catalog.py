@@ -14,6 +14,7 @@ from plimsoll.sources import files
 from plimsoll.workspace import materialize_measured
 
 CATALOG_SCHEMA = "path string, file_name string, mtime timestamp, size_bytes bigint"
+
 _LISTING = "path string, mtime_micros bigint, size_bytes bigint"
 _ARROW_LISTING = pa.schema([("path", pa.string()), ("mtime_micros", pa.int64()), ("size_bytes", pa.int64())])
 _LISTING_BATCH = 10_000
@@ -23,8 +24,8 @@ _LISTING_BATCH = 10_000
 class Catalog:
     """A listing fixed at one moment, so that every step of a job sees the same files.
 
-    `files` has `path`, `file_name`, `mtime` and `size_bytes`; the last two are null for a
-    file that was named but is not there.
+    `files` has `path`, `file_name`, `mtime` and `size_bytes`; the last two are null for a file
+    that was named but is not there. `largest` is the size of the largest file.
     """
 
     files: DataFrame
@@ -35,13 +36,13 @@ class Catalog:
     @classmethod
     def of(cls, listing: DataFrame) -> "Catalog":
         """Store a listing and measure it."""
-        stored, measures = materialize_measured(
-            listing, n_files="count(*)", n_bytes="nvl(sum(size_bytes), 0)", largest="nvl(max(size_bytes), 0)"
+        stored, sizes = materialize_measured(
+            listing, n_files=F.count("*"), n_bytes=F.sum("size_bytes"), largest=F.max("size_bytes")
         )
-        return cls(stored, **measures)
+        return cls(stored, sizes["n_files"], sizes["n_bytes"] or 0, sizes["largest"] or 0)
 
     def annotated(self, same_files: DataFrame) -> "Catalog":
-        """The same files with further columns, which a scan can pass on to their records."""
+        """The same files with other columns, which a scan can pass on to their records."""
         return replace(self, files=same_files)
 
     def leading(self, count: int) -> "Catalog":
@@ -69,27 +70,18 @@ def list_files(spark: SparkSession, source: Source) -> Catalog:
 def unpack_folder(packed: DataFrame, folder: str) -> Catalog:
     """Restore a folder that is kept as a table of `file_name`, `mtime` and `content`.
 
-    A row without content names a file that is missing: it is catalogued but not created.
+    A row without content names a file that is missing: it is catalogued but not created. On
+    object stores, which set their own modification times, only the catalog has the original ones.
     """
+    folder = files.absolute(folder)
 
-    def restore(name: str, mtime_micros: int, content: bytes | None) -> dict:
-        if "/" in name or name in ("", ".", ".."):
-            raise ValueError(f"Not a plain file name: {name!r}")
-        path = f"{folder}/{name}"
-        if content is None:
-            return {"path": path}
-        files.write_whole(path, content)
-        system, inner = files.locate(path)
-        if isinstance(system, fs.LocalFileSystem):
-            os.utime(inner, ns=(mtime_micros * 1000, mtime_micros * 1000))
-        return {"path": path, "mtime_micros": mtime_micros, "size_bytes": len(content)}
-
-    def restore_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([restore(*row) for row in zip(*batch.to_pydict().values())], _ARROW_LISTING)
+            restored = [_restore_file(folder, *(value.as_py() for value in row)) for row in zip(*batch.columns)]
+            yield pa.RecordBatch.from_pylist(restored, _ARROW_LISTING)
 
     files.make_folder(folder)
-    return _catalog(packed.selectExpr("file_name", "unix_micros(mtime)", "content").mapInArrow(restore_all, _LISTING))
+    return _catalog(packed.select("file_name", F.unix_micros("mtime"), "content").mapInArrow(restore, _LISTING))
 
 
 def newest_file(listing: DataFrame) -> DataFrame:
@@ -98,8 +90,8 @@ def newest_file(listing: DataFrame) -> DataFrame:
 
 
 def _catalog(listing: DataFrame) -> Catalog:
-    columns = ["path", f"{base_name('path')} AS file_name", "timestamp_micros(mtime_micros) AS mtime", "size_bytes"]
-    return Catalog.of(listing.selectExpr(*columns))
+    mtime = F.timestamp_micros("mtime_micros").alias("mtime")
+    return Catalog.of(listing.select("path", base_name("path").alias("file_name"), mtime, "size_bytes"))
 
 
 def _path_table(spark: SparkSession, paths: Iterable) -> DataFrame:
@@ -114,7 +106,8 @@ def _describe(path: str, found: fs.FileInfo) -> dict:
 
 def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for folder in (path.rstrip("/") for batch in batches for path in batch["path"].to_pylist()):
-        found = [_describe(f"{folder}/{entry.base_name}", entry) for entry in files.entries(folder) if files.is_finished(entry)]
+        finished = filter(files.is_finished, files.entries(folder))
+        found = [_describe(f"{folder}/{entry.base_name}", entry) for entry in finished]
         yield from pa.Table.from_pylist(found, _ARROW_LISTING).to_batches(_LISTING_BATCH)
 
 
@@ -122,3 +115,15 @@ def _look_up_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         found = [_describe(path, files.info(path)) for path in batch["path"].to_pylist()]
         yield pa.RecordBatch.from_pylist(found, _ARROW_LISTING)
+
+
+def _restore_file(folder: str, name: str, mtime_micros: int, content: bytes | None) -> dict:
+    if "/" in name or name in ("", ".", ".."):
+        raise ValueError(f"Not a plain file name: {name!r}")
+    path = f"{folder}/{name}"
+    if content is None:
+        return {"path": path}
+    files.write_whole(path, content)
+    if files.is_mounted(path):
+        os.utime(files.locate(path)[1], ns=(mtime_micros * 1000, mtime_micros * 1000))
+    return {"path": path, "mtime_micros": mtime_micros, "size_bytes": len(content)}

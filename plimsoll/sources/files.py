@@ -4,13 +4,14 @@ Message files have colons in their names, which Hadoop's file systems reject, so
 opened through Arrow.
 """
 
+import atexit
 import functools
 import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 from pyarrow import fs
@@ -34,9 +35,9 @@ def literal_glob(path: str | os.PathLike) -> str:
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds `path`, and the path within it."""
-    remote = _REMOTE.fullmatch(path)
-    if not remote or remote["scheme"] == "file":
+    if is_mounted(path):
         return fs.LocalFileSystem(), os.path.abspath(re.sub(r"^file:/+", "/", path))
+    remote = _REMOTE.fullmatch(path)
     root = f"{_ARROW_SCHEMES.get(remote['scheme'], remote['scheme'])}://{remote['authority']}/"
     if root not in _CONNECTIONS:
         _CONNECTIONS[root] = fs.FileSystem.from_uri(root)
@@ -44,6 +45,12 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return system, prefix.rstrip("/") + remote["path"]
 
 
+def is_mounted(path: str) -> bool:
+    """Whether `path` lies in the machines' own directory tree, where a file's time can be set."""
+    remote = _REMOTE.fullmatch(path)
+    return not remote or remote["scheme"] == "file"
+
+
 def info(path: str) -> fs.FileInfo:
     """Type, size and modification time of a path, which need not exist."""
     system, inner = locate(path)
@@ -71,7 +78,9 @@ def read(path: str, offset: int = 0, length: int | None = None) -> bytes:
     system, inner = locate(path)
     with system.open_input_file(inner) as source:
         available = source.size() - offset
-        return source.read_at(available if length is None else min(length, available), offset) if available > 0 else b""
+        if available <= 0:
+            return b""
+        return source.read_at(available if length is None else min(length, available), offset)
 
 
 def make_folder(path: str) -> None:
@@ -115,3 +124,16 @@ def staging_folder(parent: str) -> Iterator[str]:
         yield folder
     finally:
         system.delete_dir(inner)
+
+
+def folder_until_exit(parent: str) -> str:
+    """The path for a new folder that is removed again when this program ends."""
+    folder = posixpath.join(parent, f"scratch-{uuid.uuid4().hex}")
+
+    @atexit.register
+    def remove() -> None:
+        with suppress(OSError, pa.ArrowException):
+            system, inner = locate(folder)
+            system.delete_dir(inner)
+
+    return folder

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from plimsoll.sources.msgpack.wire import ARRAY, BINARY, BOOLEAN, EXTENSION, FLOAT, INTEGER, KIND, KINDS, LENGTH, MAP, NIL, STRING, WIDTH, Block
+from plimsoll.sources.msgpack import wire
+from plimsoll.sources.msgpack.wire import KIND, LENGTH, WIDTH, Block
 
 COLUMN_TYPES = {
     "string": pa.string(),
@@ -28,7 +29,7 @@ class Entries:
     def __init__(self, block: Block, starts: np.ndarray):
         self.block, self.n_records = block, len(starts)
         at, children = block.step(starts)
-        left = np.where(KIND[block.bytes[starts]] == MAP, children // 2, 0)
+        left = np.where(KIND[block.bytes[starts]] == wire.MAP, children // 2, 0)
         self.record = np.repeat(np.arange(self.n_records), left)
         self.key_at, self.value_at = np.empty((2, len(self.record)), np.int64)
         entry = np.cumsum(left) - left
@@ -39,7 +40,7 @@ class Entries:
             at, entry, left = block.skip(value_at), entry + 1, left - 1
 
         first = block.bytes.take(self.key_at)
-        self.named = np.flatnonzero(KIND.take(first) == STRING)
+        self.named = np.flatnonzero(KIND.take(first) == wire.STRING)
         names = block.slices((self.key_at + 1 + WIDTH.take(first))[self.named], self.value_at[self.named])
         encoded = names.view(pa.string()).dictionary_encode()
         self.names, self.name_no = encoded.dictionary, encoded.indices.to_numpy()
@@ -70,7 +71,7 @@ class Entries:
 
 def kinds(block: Block, at: np.ndarray) -> pa.Array:
     """The name of the kind of each value."""
-    return pa.array(KINDS).take(KIND[block.bytes[at]])
+    return pa.array(wire.KINDS).take(KIND[block.bytes[at]])
 
 
 def convert(block: Block, at: np.ndarray, column_type: str) -> pa.Array:
@@ -81,13 +82,13 @@ def convert(block: Block, at: np.ndarray, column_type: str) -> pa.Array:
     """
     target = COLUMN_TYPES[column_type]
     first = block.bytes[at]
-    kind = np.where(at == ABSENT, NIL, KIND[first])
+    kind = np.where(at == ABSENT, wire.NIL, KIND[first])
     readers = [
-        (kind == STRING, _texts),
-        (kind == BOOLEAN, lambda block, at: pa.array(block.bytes[at] == 0xC3)),
-        ((kind == INTEGER) & (first != 0xCF), _integers),
-        ((kind == INTEGER) & (first == 0xCF), lambda block, at: pa.array(block.words[at + 1].astype(np.uint64))),
-        (kind == FLOAT, _floats),
+        (kind == wire.STRING, _texts),
+        (kind == wire.BOOLEAN, lambda block, at: pa.array(block.bytes[at] == 0xC3)),
+        ((kind == wire.INTEGER) & (first != 0xCF), _integers),
+        ((kind == wire.INTEGER) & (first == 0xCF), lambda block, at: pa.array(block.words[at + 1].astype(np.uint64))),
+        (kind == wire.FLOAT, _floats),
     ]
     pieces, source, n_values = [pa.nulls(1, target)], np.zeros(len(at), np.int64), 1
     for chosen, read in readers:
@@ -109,14 +110,14 @@ def as_text(record: bytes) -> str:
         for _ in range(children[0]):
             spelt, after = spell(after)
             inner.append(spelt)
-        if KIND[first] == MAP:
+        if KIND[first] == wire.MAP:
             return "{" + ", ".join(map(": ".join, zip(inner[::2], inner[1::2]))) + "}", after
-        if KIND[first] == ARRAY:
+        if KIND[first] == wire.ARRAY:
             return "[" + ", ".join(inner) + "]", after
-        if KIND[first] in (BINARY, EXTENSION):
+        if KIND[first] in (wire.BINARY, wire.EXTENSION):
             return f'"0x{record[at[0] + 1 + WIDTH[first] : after[0]].hex()}"', after
         value = convert(block, at, "string")[0].as_py()
-        return (json.dumps(value, ensure_ascii=False) if KIND[first] in (STRING, NIL) else value), after
+        return (json.dumps(value, ensure_ascii=False) if KIND[first] in (wire.STRING, wire.NIL) else value), after
 
     return spell(np.array([0]))[0]
 
@@ -153,7 +154,7 @@ def _cast(values: pa.Array, target: pa.DataType) -> pa.Array:
     limit = 2 ** (target.bit_width - 1)
     if values.type == pa.string():
         whole = (digits and int(digits.partition(".")[0]) for digits in _matching(values, _WHOLE_DECIMAL).to_pylist())
-        return pa.array([number if number is not None and -limit <= number < limit else None for number in whole], target)
+        return pa.array([n if n is not None and -limit <= n < limit else None for n in whole], target)
     numbers = values.to_numpy()
     fits = (numbers >= -limit) & (numbers < limit) & (np.floor(numbers) == numbers)
     return pa.array(np.where(fits, numbers, 0).astype(target.to_pandas_dtype()), mask=~fits)

@@ -1,13 +1,12 @@
-"""Columns as MessagePack, in the shortest encoding. The public functions return Spark columns."""
+"""How rows become MessagePack records, in the shortest encoding. The sink's tasks apply these."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from plimsoll.functions.fields import present
-from plimsoll.functions.sql import listed, quoted
 from plimsoll.sources.msgpack.decode import Entries
 from plimsoll.sources.msgpack.wire import Block
 
@@ -33,21 +32,52 @@ _MAP = [(0, 0x80, 0), (16, 0xDE, 2), (2**16, 0xDF, 4)]
 _NIL = b"\xc0"
 
 
-def packed(value: Column | str) -> Column:
+@dataclass(frozen=True)
+class Encoding:
+    """`encode` turns a batch of `columns` into `record` and the `counts`, which the sink adds up per file."""
+
+    columns: Sequence[str]
+    encode: Callable[[pa.RecordBatch], dict]
+    counts: Sequence[str] = ()
+
+
+def as_read() -> Encoding:
+    """The bytes in the column `record`, unchanged."""
+    return Encoding(["record"], lambda batch: {"record": batch["record"]})
+
+
+def as_value(column: str) -> Encoding:
     """A scalar, array or struct as one record. A struct becomes a map, and null becomes nil."""
-    return F.arrow_udf(encode_values, "binary")(value)
+    return Encoding([column], lambda batch: {"record": encode_values(batch[column])})
 
 
-def packed_message(fields: list[str]) -> Column:
+def as_message(fields: Sequence[str]) -> Encoding:
     """A message as a map of exactly those `fields` that it carries, nil ones included."""
-    carried = ", ".join(f"{present(name)} AS {quoted(name)}" for name in fields)
-    return F.arrow_udf(encode_messages, "binary")(F.expr(f"struct({listed(fields)})"), F.expr(f"struct({carried})"))
 
+    def encode(batch: pa.RecordBatch) -> dict:
+        has_value = np.array([np.asarray(batch[name].is_valid()) for name in fields])
+        field_no = pc.index_in(batch["nil_keys"].flatten(), pa.array(fields))
+        row_no = pc.list_parent_indices(batch["nil_keys"]).filter(field_no.is_valid())
+        carried = has_value.copy()
+        carried[field_no.drop_null().to_numpy(), row_no.to_numpy()] = True
+        pieces = [_headers(_MAP, carried.sum(axis=0))]
+        for name, key, rows in zip(fields, encode_values(pa.array(fields)), carried):
+            # Most messages lack most fields, so only the carried values are encoded and then spread out.
+            entries = pa.concat_arrays([pa.array([b""]), _concat(key, encode_values(batch[name].filter(rows)))])
+            pieces.append(entries.take(np.cumsum(rows) * rows))
+        return {"record": _concat(*pieces), "n_pairs": carried.sum(axis=0), "n_nil": (carried & ~has_value).sum(axis=0)}
+
+    return Encoding([*fields, "nil_keys"], encode, ["n_pairs", "n_nil"])
 
-def with_entries(record: Column | str, values: dict[str, str]) -> Column:
-    """A map record with keys set to the values of columns. Its other entries keep their bytes."""
-    entries = ", ".join(f"{quoted(column)} AS {quoted(key)}" for key, column in values.items())
-    return F.arrow_udf(overlay_entries, "binary")(record, F.expr(f"struct({entries})"))
+
+def with_entries(columns: dict[str, str]) -> Encoding:
+    """The map in `record`, with each of `columns` set under its key. The other entries keep their bytes."""
+
+    def encode(batch: pa.RecordBatch) -> dict:
+        values = pa.StructArray.from_arrays([batch[column] for column in columns], list(columns.values()))
+        return {"record": overlay_entries(batch["record"], values)}
+
+    return Encoding(["record", *columns], encode)
 
 
 def encode_values(values: pa.Array) -> pa.Array:
@@ -72,17 +102,10 @@ def encode_values(values: pa.Array) -> pa.Array:
     return pc.if_else(values.is_valid(), encoded, _NIL) if values.null_count else encoded
 
 
-def encode_messages(fields: pa.Array, carried: pa.Array) -> pa.Array:
-    """One map per struct, holding the fields whose flag in `carried` is set."""
-    flags = carried.flatten()
-    pairs = [pc.if_else(flag, pair, b"") for flag, pair in zip(flags, _pairs(fields))]
-    return _concat(_headers(_MAP, sum(map(_numbers, flags))), *pairs)
-
-
 def overlay_entries(records: pa.Array, values: pa.Array) -> pa.Array:
     """Each map with the fields of its struct in place of any entries of the same names."""
     lengths = _numbers(pc.binary_length(records))
-    block = Block(_concat_runs(records.cast(pa.binary()), np.array([len(records)]))[0].as_py())
+    block = Block(back_to_back(records))
     entries = Entries(block, np.cumsum(lengths) - lengths)
     kept = np.ones(len(entries.record), bool)
     kept[entries.matching([field.name for field in values.type])[0]] = False
@@ -91,6 +114,11 @@ def overlay_entries(records: pa.Array, values: pa.Array) -> pa.Array:
     return _concat(_headers(_MAP, n_kept + values.type.num_fields), others, *_pairs(values))
 
 
+def back_to_back(records: pa.Array) -> bytes:
+    """The records as they lie in a file."""
+    return _concat_runs(records.cast(pa.binary()), np.array([len(records)]))[0].as_py()
+
+
 def _pairs(structs: pa.Array) -> list[pa.Array]:
     keys = encode_values(pa.array([field.name for field in structs.type], pa.string()))
     return [_concat(key, encode_values(column)) for key, column in zip(keys, structs.flatten())]

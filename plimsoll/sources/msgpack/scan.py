@@ -14,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plimsoll.functions.paths import base_name
-from plimsoll.functions.sql import exprs
 from plimsoll.schema import ddl
 from plimsoll.sources import files
 from plimsoll.sources.catalog import Catalog
@@ -35,8 +35,9 @@ RECORD_COLUMNS = {
     "value_kinds": "array<string>",
     "nil_keys": "array<string>",
 }
+
 _SPLIT_COLUMNS = ["path", "byte_offset", "n_bytes", "first_pos", "file_fault", "file_good_bytes"]
-_BLOCK_BYTES = 2 << 20
+_BLOCK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,7 @@ class Scan:
     carry: columns of the catalog to repeat on each record.
     on_fault: `keep` the records before the fault, `reject` the whole file, or `fail` the job.
     report: a folder in which tasks note the faulty files they meet; see `reported_faults`.
+        Without one, each task logs how many it met.
     """
 
     fields: dict[str, str] = field(default_factory=dict)
@@ -67,6 +69,8 @@ class Scan:
             raise ValueError(f"on_fault must be keep, reject or fail, not {self.on_fault!r}")
         if unknown := {*self.fields.values(), self.value_type or "string"} - COLUMN_TYPES.keys():
             raise ValueError(f"Values convert to {', '.join(COLUMN_TYPES)}, not to {', '.join(sorted(unknown))}")
+        if taken := self.fields.keys() & {"pos", *self.columns, *self.carry}:
+            raise ValueError(f"The scan has columns of its own named {', '.join(sorted(taken))}")
 
     def output(self) -> dict[str, str]:
         """Names and types of the columns that come from the records themselves."""
@@ -82,18 +86,15 @@ def read_records(catalog: Catalog, scan: Scan) -> DataFrame:
 def read_splits(splits: DataFrame, scan: Scan) -> DataFrame:
     """Read byte ranges in the tasks that hold them: rows from `plan_splits`, or chunks of files."""
     if "file_fault" not in splits.columns:
-        splits = splits.selectExpr("*", "string(NULL) AS file_fault", "0L AS file_good_bytes")
+        splits = splits.withColumns({"file_fault": F.lit(None).cast("string"), "file_good_bytes": F.lit(0)})
     types = dict(splits.dtypes)
-    schema = ddl({**{name: types[name] for name in scan.carry}, **scan.output()})
+    schema = ddl({name: types[name] for name in scan.carry} | scan.output())
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        faults = []
-        for framed in _frame_splits(batches):
-            faults += framed.faults()
-            if faults and scan.on_fault == "fail":
+        for framed in _frame_splits(batches, scan.report):
+            if scan.on_fault == "fail" and (faults := framed.faults()):
                 raise ValueError("{path} is {fault} at byte {good_bytes}".format(**faults[0]))
             yield _decode(framed, scan)
-        _report(faults, scan.report)
 
     return splits.select(*dict.fromkeys([*_SPLIT_COLUMNS, *scan.carry])).mapInArrow(read, schema)
 
@@ -102,72 +103,52 @@ def count_splits(splits: DataFrame, report: str | None = None) -> DataFrame:
     """Add each split's `n_records` and `n_maps`, and its file's `fault` and the `good_bytes` before that."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        faults = []
-        for framed in _frame_splits(batches):
-            faults += framed.faults()
-            n_splits, is_map = framed.splits.num_rows, KIND[framed.block.bytes[framed.starts]] == MAP
+        for framed in _frame_splits(batches, report):
             counts = {
-                "n_records": np.bincount(framed.split_no, minlength=n_splits),
-                "n_maps": np.bincount(framed.split_no[is_map], minlength=n_splits),
+                "n_records": np.bincount(framed.split_no, minlength=framed.splits.num_rows),
+                "n_maps": np.bincount(framed.split_no[framed.is_map], minlength=framed.splits.num_rows),
                 "fault": pa.array(framed.fault, pa.string()),
                 "good_bytes": pa.array(framed.good_bytes, pa.int64()),
             }
             yield pa.record_batch(dict(zip(framed.splits.column_names, framed.splits.columns)) | counts)
-        _report(faults, report)
 
     added = {"n_records": "bigint", "n_maps": "bigint", "fault": "string", "good_bytes": "bigint"}
     return splits.mapInArrow(count, ddl(dict(splits.dtypes) | added))
 
 
-def verify_files(catalog: Catalog) -> DataFrame:
-    """Per file: its first `fault`, and how many records, maps and bytes can be read before it."""
-    return (
-        count_splits(plan_splits(catalog.annotated(catalog.files.select("path", "size_bytes"))))
-        .groupBy("path")
-        .agg(
-            *exprs(
-                f"{base_name('path')} AS file_name",
-                "max(fault) AS fault",
-                "sum(n_records) AS n_records",
-                "sum(n_maps) AS n_maps",
-                "max(good_bytes) AS good_bytes",
-                "nvl(max(size_bytes), 0) - max(good_bytes) AS lost_bytes",
-            )
-        )
-    )
-
-
 def reported_faults(spark: SparkSession, report: str) -> DataFrame:
     """The faulty files that finished scans noted in the folder `report`, each once."""
-    schema = "path string, fault string, good_bytes bigint"
-    notes = spark.read.schema(schema).json([report] if files.is_folder(report) else [])
-    return notes.distinct().selectExpr("path", f"{base_name('path')} AS file_name", "fault", "good_bytes")
+    reader = spark.read.schema("path string, fault string, good_bytes bigint")
+    notes = reader.json([files.literal_glob(report)] if files.is_folder(report) else [])
+    return notes.distinct().select("path", base_name("path").alias("file_name"), "fault", "good_bytes")
 
 
 class _Framed:
     """Several splits read into one block, with the place of every sound record."""
 
     def __init__(self, splits: pa.RecordBatch):
-        self.splits = splits
         rows = splits.select(_SPLIT_COLUMNS).to_pylist()
         contents = [_read_split(row) for row in rows]
+        self.splits = splits
         self.block = Block(b"".join(filter(None, contents)))
         self.fault, self.good_bytes = [], []
-        starts, stops, counts, origins, origin = [], [], [], [], 0
-        for row, content in zip(rows, contents):
-            bounds, fault = ([origin], "missing") if content is None else self.block.frame(origin, origin + len(content))
+
+        origins = np.cumsum([0, *(len(content or b"") for content in contents)]).tolist()
+        starts, stops, counts = [], [], []
+        for row, content, origin, end in zip(rows, contents, origins, origins[1:]):
+            bounds, fault = ([origin], "missing") if content is None else self.block.frame(origin, end)
             self.fault.append(row["file_fault"] or fault)
             self.good_bytes.append(max(row["file_good_bytes"], row["byte_offset"] + bounds[-1] - origin))
             starts += bounds[:-1]
             stops += bounds[1:]
             counts.append(len(bounds) - 1)
-            origins.append(origin)
-            origin += len(content or b"")
+
         self.starts, self.stops = np.array(starts, np.int64), np.array(stops, np.int64)
+        self.is_map = KIND[self.block.bytes[self.starts]] == MAP
         self.split_no = np.repeat(np.arange(len(rows)), counts)
         first_record = np.cumsum(counts) - counts
         self.pos = np.arange(len(starts)) + (splits["first_pos"].to_numpy() - first_record)[self.split_no]
-        self.byte_offset = self.starts + (splits["byte_offset"].to_numpy() - origins)[self.split_no]
+        self.byte_offset = self.starts + (splits["byte_offset"].to_numpy() - origins[:-1])[self.split_no]
 
     def faults(self) -> list[dict]:
         """A note for each split of a faulty file."""
@@ -182,33 +163,49 @@ def _read_split(split: dict) -> bytes | None:
         return None
 
 
-def _frame_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[_Framed]:
+def _frame_splits(batches: Iterator[pa.RecordBatch], report: str | None) -> Iterator[_Framed]:
     """Small files are decoded together, so that each array operation covers thousands of records."""
+    faults = []
     for batch in batches:
         sizes = batch["n_bytes"].to_numpy()
         _, firsts, counts = np.unique((np.cumsum(sizes) - sizes) // _BLOCK_BYTES, return_index=True, return_counts=True)
         for first, count in zip(firsts, counts):
-            yield _Framed(batch.slice(first, count))
+            framed = _Framed(batch.slice(first, count))
+            faults += framed.faults()
+            yield framed
+    if faults and report:
+        files.write_whole(f"{report}/{uuid.uuid4().hex}.json", "\n".join(map(json.dumps, faults)).encode())
+    elif faults:
+        log.warning("This task met %d faulty files, the first being %s", len(faults), faults[0])
+
+
+def _candidates(framed: _Framed, scan: Scan) -> np.ndarray:
+    """The records worth taking apart. One whose bytes do not hold a key's name cannot carry that key."""
+    wanted = framed.is_map | (scan.require is None)
+    if scan.on_fault == "reject":
+        wanted &= np.array([fault is None for fault in framed.fault])[framed.split_no]
+    candidates = np.flatnonzero(wanted)
+    if scan.require:
+        records = framed.block.slices(framed.starts[candidates], framed.stops[candidates])
+        candidates = candidates[np.asarray(pc.match_substring(records, max(scan.require, key=len)))]
+    return candidates
 
 
 def _decode(framed: _Framed, scan: Scan) -> pa.RecordBatch:
-    block, names = framed.block, list(dict.fromkeys([*scan.fields, *(scan.require or ())]))
+    block, candidates = framed.block, _candidates(framed, scan)
+    names = list(dict.fromkeys([*scan.fields, *(scan.require or ())]))
     wants_keys = "keys" in scan.columns or "value_kinds" in scan.columns
-    entries = Entries(block, framed.starts) if names or wants_keys else None
+    entries = Entries(block, framed.starts[candidates]) if names or wants_keys else None
     value_at = entries.find(names) if names else {}
 
-    is_map = KIND[block.bytes[framed.starts]] == MAP
-    wanted = np.ones(len(is_map), bool) if scan.require is None else is_map.copy()
+    passes = np.ones(len(candidates), bool)
     for name in scan.require or ():
-        wanted &= value_at[name] != ABSENT
-    if scan.on_fault == "reject":
-        wanted &= np.array([fault is None for fault in framed.fault])[framed.split_no]
-    kept = np.flatnonzero(wanted)
+        passes &= value_at[name] != ABSENT
+    kept = candidates[passes]
     starts, stops = framed.starts[kept], framed.stops[kept]
 
-    out = {name: framed.splits[name].take(framed.split_no[kept]) for name in scan.carry}
-    out |= {"pos": framed.pos[kept], "byte_offset": framed.byte_offset[kept], "n_bytes": stops - starts}
-    out |= {name: convert(block, value_at[name][kept], kind) for name, kind in scan.fields.items()}
+    out = {"pos": framed.pos[kept], "byte_offset": framed.byte_offset[kept], "n_bytes": stops - starts}
+    out |= {name: framed.splits[name].take(framed.split_no[kept]) for name in scan.carry}
     if scan.value_type:
         out["value"] = convert(block, starts, scan.value_type)
     if "kind" in scan.columns:
@@ -216,23 +213,16 @@ def _decode(framed: _Framed, scan: Scan) -> pa.RecordBatch:
     if "record" in scan.columns:
         out["record"] = block.slices(starts, stops)
     if wants_keys:
-        maps = pa.array(kept, mask=~is_map[kept])
+        maps = pa.array(np.flatnonzero(passes), mask=~framed.is_map[kept])
         out["keys"], out["value_kinds"] = (lists.take(maps) for lists in entries.keys_and_kinds())
+    out |= {name: convert(block, value_at[name][passes], kind) for name, kind in scan.fields.items()}
     if "nil_keys" in scan.columns:
-        is_nil = {name: pc.and_(out[name].is_null(), value_at[name][kept] != ABSENT) for name in scan.fields}
+        is_nil = {name: np.asarray(out[name].is_null()) & (value_at[name][passes] != ABSENT) for name in scan.fields}
         out["nil_keys"] = _names_where(is_nil, len(kept))
     return pa.record_batch({name: out[name] for name in (*scan.carry, *scan.output())})
 
 
-def _names_where(flags: dict[str, pa.Array], n_rows: int) -> pa.Array:
-    row, name_no = np.nonzero(np.array([np.asarray(flag) for flag in flags.values()]).reshape(len(flags), n_rows).T)
+def _names_where(flags: dict[str, np.ndarray], n_rows: int) -> pa.Array:
+    row, name_no = np.nonzero(np.array(list(flags.values())).reshape(len(flags), n_rows).T)
     offsets = np.searchsorted(row, np.arange(n_rows + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pa.array(list(flags), pa.string()).take(name_no))
-
-
-def _report(faults: list[dict], report: str | None) -> None:
-    if faults and report:
-        files.write_whole(f"{report}/{uuid.uuid4().hex}.json", "\n".join(map(json.dumps, faults)).encode())
-    else:
-        for fault in faults:
-            log.warning("%(path)s is %(fault)s at byte %(good_bytes)d", fault)

@@ -1,76 +1,85 @@
-"""Write encoded records to numbered MessagePack files.
+"""Write rows to numbered MessagePack files.
 
-Tasks write the rows they already hold as parts in a hidden folder, so the sink shuffles no
-records and a large file is produced by many tasks. When every part is written, each file's
-parts are joined and moved to the final name. A stopped run leaves no half-written file there,
-and a repeated task does no harm.
+Tasks encode the rows they already hold and write them as parts in a hidden folder, so the sink
+shuffles no records and a large file is produced by many tasks. When every part is written, each
+file's parts are joined and moved to the final name. A stopped run leaves no half-written file
+there, and a repeated task does no harm.
 """
 
+import collections
 import hashlib
 import itertools
 import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plimsoll.functions.columns import quoted
 from plimsoll.functions.paths import base_name, numbered_path
-from plimsoll.functions.sql import exprs
+from plimsoll.schema import ddl
 from plimsoll.sources import files
 from plimsoll.sources.catalog import Catalog
+from plimsoll.sources.msgpack.encode import Encoding, back_to_back
 from plimsoll.workspace import materialize, materialize_measured
 
+_PART_COLUMNS = {"file_no": "bigint", "part": "bigint", "staged": "string", "sha256": "string"}
 _COPY_BYTES = 16 << 20
+_NOTES_PER_BATCH = 1000
 
 
-def write_files(rows: DataFrame, pattern: str, order: Sequence[str], min_files: int = 0, totals: Sequence[str] = ()) -> Catalog:
-    """Write each `record` to the file that `pattern` names for its `file_no`, replacing any such file.
+def write_files(rows: DataFrame, pattern: str, order: Sequence[str], encoding: Encoding, min_files: int = 0) -> Catalog:
+    """Write each row to the file that `pattern` names for its `file_no`, replacing any such file.
 
     A file holds its records by `part`, then `order`. The rows of one part of one file must lie in
     one partition. Numbers without records give empty files, up to the greatest or to `min_files`.
 
-    Returns the written files with their `file_no`, `n_records` and `sha256`, and the sum of each
-    column named in `totals`.
+    Returns the written files with their `file_no`, `n_records`, `sha256` and the encoding's counts.
     """
     spark, pattern = rows.sparkSession, files.absolute(pattern)
     if "%s" in posixpath.dirname(pattern):
         raise ValueError(f"The number belongs in the file name, not in the folder: {pattern!r}")
-    sums = ["size_bytes", "n_records", *totals]
-    schema = "file_no bigint, part bigint, staged string, sha256 string, " + ", ".join(f"{name} bigint" for name in sums)
+    path = numbered_path(pattern, "file_no")
+    sums = ["size_bytes", "n_records", *encoding.counts]
+    schema = ddl(_PART_COLUMNS | dict.fromkeys(sums, "bigint"))
 
-    def empty_parts(numbers: DataFrame) -> DataFrame:
-        blank = ["id AS file_no", "0L AS part", "string(NULL) AS staged", "string(NULL) AS sha256"]
-        return numbers.selectExpr(*blank, *(f"0L AS {name}" for name in sums))
+    def numbers_below(limit: int) -> DataFrame:
+        return spark.range(limit, numPartitions=1).toDF("file_no")
 
     with files.staging_folder(posixpath.dirname(pattern)) as staging:
         parts = (
             rows.sortWithinPartitions("file_no", "part", *order)
-            .selectExpr("bigint(file_no) AS file_no", "bigint(part) AS part", "record", *totals)
-            .mapInArrow(lambda batches: _write_parts(batches, staging, totals), schema)
+            .select("file_no", "part", *map(quoted, encoding.columns))
+            .mapInArrow(lambda batches: _write_parts(batches, encoding, staging), schema)
         )
         if min_files:
-            parts = parts.unionByName(empty_parts(spark.range(min_files, numPartitions=1)))
-        written, measures = materialize_measured(
-            _publish(parts, pattern, staging, sums),
-            n_written="count(*)",
-            n_files="nvl(max(file_no) + 1, 0)",
-            n_bytes="nvl(sum(size_bytes), 0)",
-            largest="nvl(max(size_bytes), 0)",
+            parts = parts.unionByName(numbers_below(min_files), allowMissingColumns=True)
+        manifest, sizes = materialize_measured(
+            _publish(parts, path, staging, sums),
+            n_files=F.count("*"),
+            n_bytes=F.sum("size_bytes"),
+            largest=F.max("size_bytes"),
+            last_no=F.max("file_no"),
         )
-        if measures.pop("n_written") < measures["n_files"]:
-            gaps = spark.range(measures["n_files"]).join(written.selectExpr("file_no AS id"), "id", "left_anti")
-            written = written.unionByName(materialize(_publish(empty_parts(gaps), pattern, staging, sums)))
-    return Catalog(written, **measures)
+        written = Catalog(manifest, sizes["n_files"], sizes["n_bytes"] or 0, sizes["largest"] or 0)
+        if not written.n_files or written.n_files > sizes["last_no"]:
+            return written
+        gaps = numbers_below(sizes["last_no"]).join(manifest, "file_no", "left_anti")
+        empty = _publish(parts.limit(0).unionByName(gaps, allowMissingColumns=True), path, staging, sums)
+        return replace(written, files=manifest.unionByName(materialize(empty)), n_files=sizes["last_no"] + 1)
 
 
-def write_partitions(rows: DataFrame, pattern: str, order: Sequence[str], min_files: int = 0) -> Catalog:
-    """Write the `record` column as one file per partition."""
-    return write_files(rows.selectExpr("*", "spark_partition_id() AS file_no", "0 AS part"), pattern, order, min_files)
+def write_partitions(
+    rows: DataFrame, pattern: str, order: Sequence[str], encoding: Encoding, min_files: int = 0
+) -> Catalog:
+    """Write one file per partition."""
+    placed = rows.withColumns({"file_no": F.spark_partition_id(), "part": F.lit(0)})
+    return write_files(placed, pattern, order, encoding, min_files)
 
 
 def count_numbered(pattern: str) -> int:
@@ -81,44 +90,64 @@ def count_numbered(pattern: str) -> int:
     return max((int(match[1]) + 1 for match in matches if match), default=0)
 
 
-def _publish(parts: DataFrame, pattern: str, staging: str, sums: list[str]) -> DataFrame:
-    def finish(paths: pa.Array, parts_of_files: pa.Array) -> pa.Array:
-        jobs = zip(paths.to_pylist(), parts_of_files.to_pylist())
-        return pa.array([_finish_file(path, file_parts, staging) for path, file_parts in jobs], pa.string())
-
-    in_order = "sort_array(collect_list(IF(staged IS NULL, NULL, struct(part, staged, sha256)))) AS parts"
-    return (
-        parts.repartition(parts.sparkSession.sparkContext.defaultParallelism, "file_no")
-        .groupBy("file_no")
-        .agg(*exprs(f"{numbered_path(pattern, 'file_no')} AS path", in_order, *(f"sum({name}) AS {name}" for name in sums)))
-        .withColumn("sha256", F.arrow_udf(finish, "string").asNondeterministic()("path", "parts"))
-        .selectExpr("path", f"{base_name('path')} AS file_name", "now() AS mtime", "file_no", *sums, "sha256")
+def _write_parts(batches: Iterator[pa.RecordBatch], encoding: Encoding, staging: str) -> Iterator[pa.RecordBatch]:
+    """Write each part under a name of this task attempt's own, and describe it."""
+    attempt = f"{staging}/{uuid.uuid4().hex}"
+    notes = (
+        {"file_no": file_no, "part": part} | _write_part(f"{attempt}/{file_no}-{part}", (run for _, run in runs))
+        for (file_no, part), runs in itertools.groupby(_encoded_runs(batches, encoding), key=lambda run: run[0])
     )
+    for some in itertools.batched(notes, _NOTES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(some))
 
 
-def _write_parts(batches: Iterator[pa.RecordBatch], staging: str, totals: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    for (file_no, part), runs in itertools.groupby(_runs(batches), key=lambda run: run[0]):
-        sums = dict.fromkeys(["size_bytes", "n_records", *totals], 0)
-        staged, digest = f"{staging}/{uuid.uuid4().hex}", hashlib.sha256()
-        with files.create(staged) as target:
-            for _, run in runs:
-                records = pa.ListArray.from_arrays([0, run.num_rows], run["record"].cast(pa.binary()))
-                content = pc.binary_join(records, b"")[0].as_buffer()
-                target.write(content)
-                digest.update(content)
-                for name, amount in zip(sums, [content.size, run.num_rows, *(pc.sum(run[name]).as_py() for name in totals)]):
-                    sums[name] += amount
-        note = {"file_no": file_no, "part": part, "staged": staged, "sha256": digest.hexdigest(), **sums}
-        yield pa.RecordBatch.from_pylist([note])
-
-
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
-    """Cut batches wherever the file or the part changes."""
+def _encoded_runs(batches: Iterable[pa.RecordBatch], encoding: Encoding) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Encode batches, and cut them wherever the file or the part changes."""
     for batch in filter(len, batches):
+        encoded = pa.record_batch(encoding.encode(batch))
         file_no, part = batch["file_no"].to_numpy(), batch["part"].to_numpy()
         changes = 1 + np.flatnonzero(np.diff(file_no) | np.diff(part))
         for start, stop in itertools.pairwise([0, *changes, batch.num_rows]):
-            yield (int(file_no[start]), int(part[start])), batch.slice(start, stop - start)
+            yield (int(file_no[start]), int(part[start])), encoded.slice(start, stop - start)
+
+
+def _write_part(staged: str, runs: Iterable[pa.RecordBatch]) -> dict:
+    digest, sums = hashlib.sha256(), collections.Counter()
+    with files.create(staged) as target:
+        for run in runs:
+            content = back_to_back(run["record"])
+            target.write(content)
+            digest.update(content)
+            counts = {name: run[name].sum().as_py() for name in run.column_names if name != "record"}
+            sums.update(size_bytes=len(content), n_records=run.num_rows, **counts)
+    return {"staged": staged, "sha256": digest.hexdigest(), **sums}
+
+
+def _publish(parts: DataFrame, path: Column, staging: str, sums: list[str]) -> DataFrame:
+    """The manifest of the files. Computing a row puts its file in place."""
+
+    def finish(paths: pa.Array, parts_of_files: pa.Array) -> pa.Array:
+        jobs = zip(paths.to_pylist(), parts_of_files.to_pylist())
+        return pa.array([_finish_file(target, file_parts, staging) for target, file_parts in jobs], pa.string())
+
+    written_part = F.when(F.isnotnull("staged"), F.struct("part", "staged", "sha256"))
+    return (
+        parts.repartition(parts.sparkSession.sparkContext.defaultParallelism, "file_no")
+        .groupBy("file_no")
+        .agg(
+            path.alias("path"),
+            F.sort_array(F.collect_list(written_part)).alias("parts"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in sums),
+        )
+        .select(
+            "path",
+            base_name("path").alias("file_name"),
+            F.now().alias("mtime"),
+            "file_no",
+            *sums,
+            F.arrow_udf(finish, "string").asNondeterministic()("path", "parts").alias("sha256"),
+        )
+    )
 
 
 def _finish_file(path: str, parts: list[dict], staging: str) -> str:
@@ -128,7 +157,7 @@ def _finish_file(path: str, parts: list[dict], staging: str) -> str:
             files.move(parts[0]["staged"], path)
         except FileNotFoundError:
             # An earlier attempt of this task may have moved the part already.
-            if _digest(_pieces(path)) != parts[0]["sha256"]:
+            if _digest(path) != parts[0]["sha256"]:
                 raise
         return parts[0]["sha256"]
     joined, digest = f"{staging}/{uuid.uuid4().hex}", hashlib.sha256()
@@ -141,11 +170,14 @@ def _finish_file(path: str, parts: list[dict], staging: str) -> str:
 
 
 def _pieces(path: str) -> Iterator[bytes]:
-    return itertools.takewhile(len, (files.read(path, offset, _COPY_BYTES) for offset in itertools.count(0, _COPY_BYTES)))
+    offset = 0
+    while piece := files.read(path, offset, _COPY_BYTES):
+        yield piece
+        offset += len(piece)
 
 
-def _digest(pieces: Iterable[bytes]) -> str:
+def _digest(path: str) -> str:
     digest = hashlib.sha256()
-    for piece in pieces:
+    for piece in _pieces(path):
         digest.update(piece)
     return digest.hexdigest()

@@ -11,18 +11,19 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from plimsoll.settings import SPLIT_BYTES
 from plimsoll.sources import files
 from plimsoll.sources.catalog import Catalog
 from plimsoll.sources.msgpack.wire import Block
 from plimsoll.workspace import materialize_measured
 
-SPLIT_BYTES_SETTING = "spark.plimsoll.splitBytes"
-_DEFAULT_SPLIT_BYTES = 32 << 20
-_SPLITS_PER_TASK = 4
+_SPLITS_PER_TASK = 8
 _RUN_UP_BYTES = 64 << 10
 
+_RANGE = ["path", "size_bytes", "low", "high"]
 _MEASURED = "path string, size_bytes long, low long, high long, start long, stop long, n_records long, fault string"
 _ARROW_MEASURED = pa.schema(
     [("path", pa.string())]
@@ -37,64 +38,74 @@ def plan_splits(catalog: Catalog) -> DataFrame:
     Adds `byte_offset`, `n_bytes` and `first_pos`, the number of the split's first record. For a
     file that was cut, `file_fault` and `file_good_bytes` tell each split how the whole file ends.
     """
-    split_bytes = _split_bytes(catalog.files.sparkSession)
-    splits = catalog.files.where(f"nvl(size_bytes, 0) <= {split_bytes}").selectExpr(
-        "*",
-        "0L AS byte_offset",
-        "nvl(size_bytes, 0L) AS n_bytes",
-        "0L AS first_pos",
-        "IF(size_bytes IS NULL, 'missing', NULL) AS file_fault",
-        "0L AS file_good_bytes",
+    split_bytes = SPLIT_BYTES.get(catalog.files.sparkSession)
+    size, zero = F.zeroifnull("size_bytes"), F.lit(0).cast("bigint")
+    splits = catalog.files.where(size <= split_bytes).withColumns(
+        {
+            "byte_offset": zero,
+            "n_bytes": size,
+            "first_pos": zero,
+            "file_fault": F.when(F.isnull("size_bytes"), "missing"),
+            "file_good_bytes": zero,
+        }
     )
     if catalog.largest > split_bytes:
-        large = catalog.files.where(f"size_bytes > {split_bytes}")
-        splits = splits.unionByName(large.join(_cut(large, split_bytes), "path"))
+        large = catalog.files.where(size > split_bytes)
+        splits = splits.unionByName(large.join(_cut(large, split_bytes, task_count(catalog)), "path"))
     return splits.repartition(task_count(catalog), "path", "byte_offset")
 
 
 def task_count(catalog: Catalog) -> int:
     """How many tasks should share the reading: enough for every core, and for bounded work in each."""
     spark = catalog.files.sparkSession
-    full_splits = math.ceil(catalog.n_bytes / _split_bytes(spark))
-    for_cores = min(spark.sparkContext.defaultParallelism, max(catalog.n_files, full_splits))
-    return max(1, for_cores, full_splits // _SPLITS_PER_TASK)
+    full_splits = math.ceil(catalog.n_bytes / SPLIT_BYTES.get(spark))
+    return max(_tasks_for(spark, full_splits), min(spark.sparkContext.defaultParallelism, catalog.n_files))
 
 
-def _split_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(SPLIT_BYTES_SETTING, str(_DEFAULT_SPLIT_BYTES)))
+def _tasks_for(spark: SparkSession, full_splits: int) -> int:
+    return max(1, min(spark.sparkContext.defaultParallelism, full_splits), full_splits // _SPLITS_PER_TASK)
 
 
-def _cut(large: DataFrame, split_bytes: int) -> DataFrame:
-    ranges, measures = materialize_measured(
-        large.selectExpr("path", "size_bytes", f"explode(sequence(0L, size_bytes - 1, {split_bytes}L)) AS low").selectExpr(
-            "*", f"least(low + {split_bytes}, size_bytes) AS high", "IF(low = 0, 0L, NULL) AS start"
-        ),
-        n_open="count(*)",
+def _cut(large: DataFrame, split_bytes: int, n_tasks: int) -> DataFrame:
+    """The splits of large files, up to each one's first fault."""
+    whole_file = Window.partitionBy("path")
+    so_far = whole_file.orderBy("low")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    low, start, due = F.col("low"), F.col("start"), F.col("due")
+    guessed_wrong = due.isNotNull() & (start != due)
+    # A record that spans several ranges settles them all at once.
+    confirmed_end = F.max(F.when(F.col("confirmed"), F.col("stop"))).over(earlier)
+
+    lows = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes))
+    ranges = large.select("path", "size_bytes", F.explode(lows).alias("low")).withColumns(
+        {"high": F.least(low + split_bytes, "size_bytes"), "start": F.when(low == 0, low)}
     )
-    cores = large.sparkSession.sparkContext.defaultParallelism
-    in_file = "PARTITION BY path ORDER BY low"
-    earlier = f"{in_file} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    settled = None
-    while measures["n_open"]:
-        n_tasks = max(min(cores, measures["n_open"]), measures["n_open"] // _SPLITS_PER_TASK)
-        measured = ranges.repartition(n_tasks).mapInArrow(_measure_ranges, _MEASURED)
-        chained, measures = materialize_measured(
-            (measured if settled is None else measured.unionByName(settled))
-            .selectExpr("*", f"lag(IF(fault IS NULL, stop, NULL), 1, 0L) OVER ({in_file}) AS due")
-            .selectExpr("*", f"bool_and(start <=> due) OVER ({in_file}) AS confirmed")
-            .selectExpr("*", f"bool_or(confirmed AND fault IS NOT NULL) OVER ({earlier}) AS lost")
-            .where("lost IS NOT TRUE"),
-            n_open="count_if(start != due)",
+    measured = ranges.repartition(n_tasks).mapInArrow(_measure_ranges, _MEASURED)
+    while True:
+        chained, counts = materialize_measured(
+            measured.withColumn("due", F.lag(F.when(F.isnull("fault"), F.col("stop")), 1, 0).over(so_far))
+            .withColumn("confirmed", F.bool_and(start.eqNullSafe(due)).over(so_far))
+            .withColumn("after_fault", F.bool_or(F.col("confirmed") & F.isnotnull("fault")).over(earlier))
+            .withColumn("due", F.when(confirmed_end >= low, confirmed_end).otherwise(due))
+            .where("after_fault IS NOT TRUE"),
+            n_wrong=F.count_if(guessed_wrong),
+        )
+        if not counts["n_wrong"]:
+            break
+        measured = (
+            chained.where(guessed_wrong)
+            .select(*_RANGE, due.alias("start"))
+            .repartition(_tasks_for(large.sparkSession, counts["n_wrong"]))
+            .mapInArrow(_measure_ranges, _MEASURED)
+            .unionByName(chained.where(~guessed_wrong).select(*_ARROW_MEASURED.names))
         )
-        ranges = chained.where("start != due").selectExpr("path", "size_bytes", "low", "high", "due AS start")
-        settled = chained.where("(start != due) IS NOT TRUE").select(*measured.columns)
-    return chained.selectExpr(
+    return chained.select(
         "path",
-        "start AS byte_offset",
-        "stop - start AS n_bytes",
-        f"nvl(sum(n_records) OVER ({earlier}), 0L) AS first_pos",
-        "max(fault) OVER (PARTITION BY path) AS file_fault",
-        "max(stop) OVER (PARTITION BY path) AS file_good_bytes",
+        start.alias("byte_offset"),
+        (F.col("stop") - start).alias("n_bytes"),
+        F.zeroifnull(F.sum("n_records").over(earlier)).alias("first_pos"),
+        F.max("fault").over(whole_file).alias("file_fault"),
+        F.max("stop").over(whole_file).alias("file_good_bytes"),
     )
 
 

@@ -1,5 +1,8 @@
 """The MessagePack wire format: where values end, and where a file stops being sound."""
 
+import re
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
@@ -31,7 +34,14 @@ _CHILDREN = LENGTH * _CHILDREN_EACH
 _STEP = 1 + WIDTH + LENGTH * _BYTES_EACH
 _HAS_LENGTH_FIELD = WIDTH > 0
 
-_ORDINARY_TOKENS = 200
+# Nearly all messages are maps from short ASCII keys to numbers, booleans, nil and ASCII text. A
+# regular expression checks such a message several times faster than a loop over its values.
+_SHORT_TEXT = "|".join(rf"\x{0xA0 + length:x}[\x00-\x7f]{{{length}}}+" for length in range(32))
+_LONGER_TEXT = "|".join(rf"\x{length:x}[\x00-\x7f]{{{length}}}+" for length in range(32, 160))
+_NUMBER = "|".join(rf"\x{first:x}" + "." * _FORMATS[first][2] for first in range(0xCA, 0xD4))
+_ONE_BYTE = r"[\x00-\x7f\xc0\xc2\xc3\xe0-\xff]"
+_FLAT_ENTRY = rf"(?:{_SHORT_TEXT})(?:{_ONE_BYTE}|{_NUMBER}|{_SHORT_TEXT}|\xd9(?:{_LONGER_TEXT}))"
+_FLAT_MAPS: dict[int, Callable] = {}
 
 
 class Fault(Exception):
@@ -47,7 +57,6 @@ class Block:
         self.content = content + bytes(16)
         self.bytes = np.frombuffer(self.content, np.uint8)
         self.words = np.ndarray((self.size + 9,), ">u8", self.content, strides=(1,))
-        self._ordinary: dict[int, int] | None = None
 
     def unsigned(self, at: np.ndarray, width: np.ndarray) -> np.ndarray:
         """The big-endian numbers of 1 to 8 bytes at these offsets."""
@@ -83,47 +92,17 @@ class Block:
 
     def frame(self, start: int, stop: int) -> tuple[list[int], str | None]:
         """The boundaries of the sound records from `start` on, and the fault that ended them early."""
-        if self._ordinary is None:
-            self._ordinary = self._find_ordinary_messages()
-        ordinary, bounds, at = self._ordinary, [start], start
+        content, bounds, at = self.content, [start], start
         try:
             while at < stop:
-                end = ordinary.get(at)
-                at = end if end and end <= stop else self._walk(at, stop)
+                kind, width, length = _FORMATS[content[at]]
+                flat = kind == MAP and _flat_map(content[at + width] if width else length)(content, at, stop)
+                at = flat.end() if flat else self._walk(at, stop)
                 bounds.append(at)
         except Fault as fault:
             return bounds, str(fault)
         return bounds, None
 
-    def _find_ordinary_messages(self) -> dict[int, int]:
-        """Start and end of everything that reads as a short map of ASCII text and other sound values.
-
-        Records can only be told apart in sequence. Trying every possible start at once leaves
-        that sequence a single lookup per message; `_walk` decides whatever is not found here.
-        """
-        head = self.bytes[: self.size]
-        starts = np.flatnonzero((head & 0xF0 == 0x80) | (head == 0xDE))
-        at, pending = self.step(starts)
-        likely = (KIND[self.bytes[at]] == STRING) & (pending > 0) & (pending < _ORDINARY_TOKENS)
-        starts, at, pending = starts[likely], at[likely], pending[likely]
-        non_ascii_so_far = np.cumsum(self.bytes >> 7, dtype=np.int32)
-        found = {}
-        for _ in range(_ORDINARY_TOKENS):
-            if not starts.size:
-                break
-            first = self.bytes.take(at).astype(np.intp)
-            kind = KIND.take(first)
-            after, children = self.step(at)
-            non_ascii = non_ascii_so_far.take(after - 1, mode="clip") != non_ascii_so_far.take(at + WIDTH.take(first))
-            sound = (after <= self.size) & (kind != UNUSED) & ~(non_ascii & (kind == STRING))
-            at, pending = after, pending + children - 1
-            going_on = sound & (pending > 0)
-            if not going_on.all():
-                complete = sound & ~going_on
-                found.update(zip(starts[complete].tolist(), at[complete].tolist()))
-                starts, at, pending = starts[going_on], at[going_on], pending[going_on]
-        return found
-
     def _walk(self, at: int, stop: int) -> int:
         """The end of one value of any shape, checking all of it."""
         pending = 1
@@ -149,3 +128,11 @@ class Block:
                     raise Fault("invalid") from None
             pending -= 1
         return at
+
+
+def _flat_map(n_entries: int) -> Callable:
+    """The `match` method of a pattern for a sound, flat map of this many entries, fewer than 256."""
+    if n_entries not in _FLAT_MAPS:
+        header = rf"\x{0x80 + n_entries:x}" if n_entries < 16 else rf"\xde\x00\x{n_entries:x}"
+        _FLAT_MAPS[n_entries] = re.compile(rf"{header}(?:{_FLAT_ENTRY}){{{n_entries}}}+".encode(), re.DOTALL).match
+    return _FLAT_MAPS[n_entries]

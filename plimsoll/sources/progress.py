@@ -16,14 +16,16 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plimsoll.functions.sql import text
 from plimsoll.operators.arrivals import VERSION, without_newest
 from plimsoll.operators.joins import without
 from plimsoll.sources import files
 from plimsoll.sources.catalog import CATALOG_SCHEMA, Catalog, Source, list_files
 from plimsoll.sources.store import StoredTable
 
+RunDate = datetime.date | str | None
+
 
 @dataclass(frozen=True)
 class Run:
@@ -33,7 +35,7 @@ class Run:
     run_id: str
 
     @classmethod
-    def labelled(cls, run_date: datetime.date | str | None = None, run_id: str | None = None) -> "Run":
+    def labelled(cls, run_date: RunDate = None, run_id: str | None = None) -> "Run":
         """A run with these labels; by default today's UTC date and a fresh id."""
         run_date = run_date or datetime.datetime.now(datetime.UTC).date()
         run_id = run_id or str(uuid.uuid4())
@@ -43,7 +45,7 @@ class Run:
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Add the labels as columns, equal on every row and in every attempt of a task."""
-        return rows.selectExpr("*", f"DATE {text(self.run_date)} AS run_date", f"{text(self.run_id)} AS run_id")
+        return rows.withColumns({"run_date": F.lit(self.run_date).cast("date"), "run_id": F.lit(self.run_id)})
 
     def folder(self, table: str) -> str:
         """This run's own partition of a table."""
@@ -71,7 +73,7 @@ def save_mark(path: str, file_path: str, mtime: float) -> None:
 
 
 @contextmanager
-def advancing_mark(path: str, file_path: str, mtime: float, run_date: datetime.date | str | None = None) -> Iterator[Run]:
+def advancing_mark(path: str, file_path: str, mtime: float, run_date: RunDate = None) -> Iterator[Run]:
     """Name a run, and move the mark to this file only if the block succeeds."""
     intent_path, mark = f"{path}.run", load_mark(path)
     intent = json.loads(files.read(intent_path)) if files.info(intent_path).is_file else {}
@@ -95,20 +97,21 @@ class Ledger:
     """A table of every file version that has been taken, kept in `folder`."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._planned = StoredTable(spark, f"{folder}/planned")
         self._taken = StoredTable(spark, f"{folder}/taken")
 
     def taken(self) -> DataFrame:
         """The catalog rows of all completed runs, with their `run_no`."""
-        return self._taken.read(like=self._taken.spark.read.schema(f"{CATALOG_SCHEMA}, run_no int").parquet())
+        return self._taken.read(like=self._spark.read.schema(f"{CATALOG_SCHEMA}, run_no int").parquet())
 
-    def begin(self, source: Source, hold_newest: bool = True, run_date: datetime.date | str | None = None) -> Batch:
+    def begin(self, source: Source, hold_newest: bool = True, run_date: RunDate = None) -> Batch:
         """The batch of the run that stopped, if one did; else a new batch of the files not taken yet.
 
         A file counts as new again if it was modified after it was taken.
         """
         if self._planned.version() == self._taken.version():
-            listing = list_files(self._taken.spark, source).files.where("mtime IS NOT NULL")
+            listing = list_files(self._spark, source).files.where("mtime IS NOT NULL")
             new = Catalog.of(without(without_newest(listing) if hold_newest else listing, self.taken(), VERSION))
             sizes = {"n_files": new.n_files, "n_bytes": new.n_bytes, "largest": new.largest}
             self._planned.replace(new.files, run=asdict(Run.labelled(run_date)), sizes=sizes)
@@ -117,4 +120,4 @@ class Ledger:
 
     def commit(self, batch: Batch) -> None:
         """Record that the batch's output is complete."""
-        self._taken.in_batch(batch.run_no - 1).append(batch.catalog.files.selectExpr("*", f"{batch.run_no} AS run_no"))
+        self._taken.in_batch(batch.run_no - 1).append(batch.catalog.files.withColumn("run_no", F.lit(batch.run_no)))

@@ -1,8 +1,9 @@
 """Parquet tables that jobs update while others read them.
 
-An update writes new folders and then a small numbered file that lists the folders now in force.
-Nothing is overwritten or deleted, so a stopped update leaves the earlier table as it was. A table
-has one writer at a time.
+Spark cannot overwrite a folder that it is reading, nor replace one in a single step. So an update
+writes new folders and then a small numbered file that lists the folders now in force. Nothing is
+overwritten or deleted, and a stopped update leaves the earlier table as it was. A table has one
+writer at a time.
 """
 
 import json
@@ -11,6 +12,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plimsoll.operators.joins import without
@@ -24,7 +26,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class StoredTable:
     """A table in `folder`, optionally divided by a date or integer column with few values.
 
-    `partition_by` matters to writers only; readers find it in the table.
+    `partition_by` matters to writers only; readers find it in the table. Partitions are named by
+    their values as text.
     """
 
     spark: SparkSession
@@ -44,8 +47,8 @@ class StoredTable:
 
     def version(self) -> int | None:
         """The number of the latest update, or None if there has been none."""
-        names = [entry.base_name for entry in files.entries(f"{self.folder}/_versions") if files.is_finished(entry)]
-        numbers = [int(name.removesuffix(".json")) for name in names]
+        finished = filter(files.is_finished, files.entries(f"{self.folder}/_versions"))
+        numbers = [int(entry.base_name.removesuffix(".json")) for entry in finished]
         return max((number for number in numbers if self.batch_id is None or number < self.batch_id), default=None)
 
     def exists(self) -> bool:
@@ -57,56 +60,57 @@ class StoredTable:
         return self._state()["notes"]
 
     def partitions(self) -> set[str]:
-        """The partition values that have rows, as they are spelt in folder names."""
-        return {folder.rpartition("=")[2] for folder in self._state()["folders"]}
+        """The partitions that have rows."""
+        return set(map(_partition, self._state()["folders"]))
 
-    def read(self, partitions: Collection | None = None, like: DataFrame | None = None) -> DataFrame:
-        """The stored rows, or only those with one of these partition values.
+    def read(self, partitions: Collection[str] | None = None, like: DataFrame | None = None) -> DataFrame:
+        """The stored rows, or only those in these partitions.
 
         A table that does not exist yet reads as empty if `like` gives its columns.
         """
         state = self._state()
-        if not state["schema"]:
-            if like is None:
-                raise FileNotFoundError(f"No table has been stored in {self.folder}")
-            return like.limit(0)
-        folders = state["folders"] if partitions is None else _within(state["folders"], partitions)
-        schema = StructType.fromJson(state["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*(f"{self.folder}/{folder}" for folder in folders)).select(*schema.names)
+        if state["schema"]:
+            wanted = [name for name in state["folders"] if partitions is None or _partition(name) in partitions]
+            return self._read(wanted, StructType.fromJson(state["schema"]))
+        if like is None:
+            raise FileNotFoundError(f"No table has been stored in {self.folder}")
+        return self._read([], like.schema)
 
     def replace(self, rows: DataFrame, **notes) -> None:
-        """Make `rows` the whole table. They are written from the partitions they are in."""
+        """Make `rows` the whole table. They are written from the tasks they are in; see `gathered`."""
         self._update(rows, [], notes)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` to the table."""
+    def append(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
+        """Add `rows` to the table. Returns them as stored, and the partitions they fell in."""
         state = self._state()
-        self._update(rows, state["folders"], state["notes"])
+        added = self._update(rows, state["folders"], state["notes"])
+        return self._read(added, rows.schema), set(map(_partition, added))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Drop these partitions and add `rows`. The other partitions' files are not touched."""
         state = self._state()
-        dropped = set(_within(state["folders"], partitions))
-        self._update(self.gathered(rows), [name for name in state["folders"] if name not in dropped], state["notes"])
+        kept = [name for name in state["folders"] if _partition(name) not in partitions]
+        self._update(self.gathered(rows), kept, state["notes"])
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `rows` fall in as `combine(stored, rows)`. A new table takes `rows`."""
         if not self.exists():
             self.replace(self.gathered(rows))
-            return
-        rows, touched = self.stage(rows)
-        self.replace_partitions(combine(self.read(touched), rows), touched)
+        elif self.partition_by:
+            rows, touched = self.stage(rows)
+            self.replace_partitions(combine(self.read(touched), rows), touched)
+        else:
+            self.replace(combine(self.read(), rows))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store `rows` in place of those with the same keys, which must determine the partition."""
         self.merge(rows, lambda stored, new: without(stored, new, keys).unionByName(new))
 
-    def stage(self, rows: DataFrame) -> tuple[DataFrame, list]:
+    def stage(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
         """Compute incoming rows once, and find the partitions they belong to."""
-        column = self.partition_by
-        rows, found = materialize_measured(rows, named=f"collect_set({column})", n_null=f"count_if({column} IS NULL)")
-        return rows, [*found["named"], *([None] if found["n_null"] else [])]
+        partition = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        rows, found = materialize_measured(rows, partitions=F.collect_set(partition))
+        return rows, set(found["partitions"])
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for few files; Spark splits a large one over tasks."""
@@ -125,22 +129,30 @@ class StoredTable:
             return {"schema": None, "folders": [], "notes": {}}
         return json.loads(files.read(self._version_file(version)))
 
-    def _update(self, rows: DataFrame, kept: list[str], notes: dict) -> None:
+    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema)
+        if not folders:
+            return reader.parquet().limit(0)
+        paths = (files.literal_glob(f"{self.folder}/{name}") for name in folders)
+        return reader.option("basePath", self.folder).parquet(*paths).to(schema.toNullable())
+
+    def _update(self, rows: DataFrame, kept: list[str], notes: dict) -> list[str]:
         latest = self.version()
         following = 0 if latest is None else latest + 1
         write = f"write=w{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder}/{write}", partitionBy=self.partition_by)
         added = self._subfolders(write) if self.partition_by else [write]
-        state = {"schema": rows.schema.jsonValue(), "folders": kept + added, "notes": notes}
-        files.write_whole(self._version_file(following if self.batch_id is None else self.batch_id), json.dumps(state).encode())
+        state = json.dumps({"schema": rows.schema.jsonValue(), "folders": kept + added, "notes": notes})
+        files.write_whole(self._version_file(following if self.batch_id is None else self.batch_id), state.encode())
+        return added
 
     def _subfolders(self, write: str) -> list[str]:
-        return [f"{write}/{entry.base_name}" for entry in files.entries(f"{self.folder}/{write}") if "=" in entry.base_name]
+        names = (entry.base_name for entry in files.entries(f"{self.folder}/{write}"))
+        return [f"{write}/{name}" for name in names if "=" in name]
 
     def _version_file(self, version: int) -> str:
         return f"{self.folder}/_versions/{version:010d}.json"
 
 
-def _within(folders: list[str], partitions: Collection) -> list[str]:
-    names = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-    return [folder for folder in folders if folder.rpartition("=")[2] in names]
+def _partition(folder: str) -> str:
+    return folder.rpartition("=")[2]

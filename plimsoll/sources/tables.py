@@ -24,7 +24,7 @@ BATCH_BYTES = 64 << 30
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name`, stored as the file or folder `name.parquet`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(files.literal_glob(f"{data_dir}/{name}.parquet"))
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:

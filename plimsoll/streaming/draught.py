@@ -1,10 +1,12 @@
 """Extract draught reports from finished files as they appear in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plimsoll.functions.paths import base_name
 from plimsoll.functions.time import utc_day
 from plimsoll.jobs.draught import read_draught_table, write_run
+from plimsoll.session import overriding
 from plimsoll.sources import files
 from plimsoll.sources.catalog import Catalog
 from plimsoll.sources.progress import Run
@@ -24,19 +26,25 @@ def stream_draught(spark: SparkSession, folder: str, table: str, files_per_batch
     arrivals = reader.options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=files_per_batch).load(files.literal_glob(folder))
     # In a stream `now()` is the batch's start time, which a replay restores. So a replayed batch
     # has the same labels and replaces its own output, even on another day.
-    listed = arrivals.selectExpr(
+    listed = arrivals.select(
         "path",
-        f"{base_name('path')} AS file_name",
-        "modificationTime AS mtime",
-        "length AS size_bytes",
-        f"string({utc_day('now()')}) AS run_date",
-        "unix_millis(now()) AS started",
+        base_name("path").alias("file_name"),
+        F.col("modificationTime").alias("mtime"),
+        F.col("length").alias("size_bytes"),
+        utc_day(F.now()).alias("run_date"),
+        F.unix_millis(F.now()).alias("started"),
     )
 
     def extract(batch: DataFrame, batch_id: int) -> None:
-        catalog = Catalog.of(batch.distinct())
+        catalog = Catalog.of(batch)
         if labels := catalog.files.select("run_date", "started").first():
-            write_run(catalog, table, Run(labels.run_date, f"batch-{batch_id}-{labels.started}"))
-
-    drain(listed, table, extract)
+            write_run(catalog, table, Run.labelled(labels.run_date, f"batch-{batch_id}-{labels.started}"))
+
+    # The stream only names the files, so it need not spend a task on every few of them.
+    listing_only = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "0",
+    }
+    with overriding(spark, listing_only):
+        drain(listed, table, extract)
     return read_draught_table(spark, table)

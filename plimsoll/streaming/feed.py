@@ -1,29 +1,28 @@
 """Streams that pass decoded messages on: enriched, without repeats, or counted by the hour."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from plimsoll.functions.fields import VALID_POSITION, known
-from plimsoll.functions.sql import exprs
-from plimsoll.functions.time import HOUR, instant, instant_micros, slot, utc_day
+from plimsoll.functions.columns import evaluated_once, floor_div, is_true
+from plimsoll.functions.fields import known, valid_position
+from plimsoll.functions.time import HOUR, instant, instant_micros, utc_day
+from plimsoll.operators.interpolation import WeatherTiles
+from plimsoll.operators.joins import lookup
 from plimsoll.operators.messages import POSITIONED, having
-from plimsoll.operators.weather import as_cells, current_nodes, interpolate_cells
-from plimsoll.schema import WEATHER_PARAMETERS
+from plimsoll.sources import files
 from plimsoll.sources.store import StoredTable
-from plimsoll.streaming.runner import drain, empty_like
-from plimsoll.workspace import materialize
+from plimsoll.streaming.runner import drain
 
 REPORT_FIELDS = ["mmsi", "timestamp", "type", "lat", "lon", "draught"]
-_TRAFFIC_COUNTS = {"n_messages": "true", "n_positions": VALID_POSITION, "n_draughts": known("draught")}
 
 
 def enrich_with_weather(messages: DataFrame, forecasts: DataFrame, folder: str) -> DataFrame:
     """Append the positioned messages, with `event_time` and weather, to a Parquet table; return it.
 
-    The grid is shaped into cells once per start, not once per micro-batch.
+    The grid is packed into tiles once per start, not once per micro-batch.
     """
-    cells = materialize(as_cells(current_nodes(forecasts)))
-    timed = having(messages, POSITIONED).selectExpr("*", f"{instant()} AS event_time")
-    enriched = interpolate_cells(timed, cells, list(WEATHER_PARAMETERS), "unix_micros(event_time)")
+    folder, timed = files.absolute(folder), having(messages, POSITIONED).withColumn("event_time", instant())
+    enriched = WeatherTiles.of_forecasts(forecasts).interpolate(timed, F.unix_micros("event_time"))
     writer = enriched.writeStream.format("parquet").option("checkpointLocation", f"{folder}/_checkpoint")
     writer.trigger(availableNow=True).start(f"{folder}/messages").awaitTermination()
     return messages.sparkSession.read.schema(enriched.schema).parquet(f"{folder}/messages")
@@ -32,15 +31,25 @@ def enrich_with_weather(messages: DataFrame, forecasts: DataFrame, folder: str)
 def deduplicate(messages: DataFrame, folder: str) -> DataFrame:
     """Append each report to the table `reports` the first time it is seen, and return the table.
 
-    Deliveries may be any time apart, so the state never expires. It is kept by an aggregation
-    instead of `dropDuplicates`, which would shuffle every copy of a report to one task.
+    Deliveries may be any time apart, so a state store would have to hold every report for ever.
+    The table itself serves instead. Copies share their day of sending, and a batch is compared only
+    with the days that it holds.
     """
-    reports = StoredTable(messages.sparkSession, f"{folder}/reports")
-    # `now()` is constant within a micro-batch, so a report is new while it has met only one value.
-    seen = messages.groupBy(*REPORT_FIELDS).agg(*exprs("min(msg_id) AS msg_id", "min(now()) = max(now()) AS is_new"))
-    new_reports = seen.where("is_new").select("msg_id", *REPORT_FIELDS)
-    drain(new_reports, folder, lambda batch, batch_id: reports.in_batch(batch_id).append(batch), "update")
-    return reports.read(like=empty_like(new_reports))
+    reports = StoredTable(messages.sparkSession, f"{folder}/reports", "day")
+
+    def distinct(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*REPORT_FIELDS).agg(F.min("msg_id").alias("msg_id"), utc_day(instant()).alias("day"))
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        table, new = reports.in_batch(batch_id), distinct(batch)
+        if table.exists():
+            new, days = table.stage(new)
+            new = lookup(new, table.read(days).select(*REPORT_FIELDS), REPORT_FIELDS, "left_anti")
+        table.append(new)
+
+    stream = messages.select("msg_id", *REPORT_FIELDS)
+    drain(stream, folder, append_new)
+    return reports.read(like=stream).select(*stream.columns)
 
 
 def count_hourly_traffic(messages: DataFrame, folder: str, max_delay: int = HOUR) -> DataFrame:
@@ -48,28 +57,30 @@ def count_hourly_traffic(messages: DataFrame, folder: str, max_delay: int = HOUR
 
     Messages without a usable time, from the future or delayed by more than `max_delay` go to the
     table `untimely`. Each is judged by its own delay; a watermark would let one bad clock shut
-    out everyone else's messages.
+    out everyone else's messages. The two tables are fed by a stream each, so that counting reads
+    only the columns it needs.
     """
-    spark, key = messages.sparkSession, ["device", "hour_start", "day"]
+    spark, key = messages.sparkSession, ["device", "hour_start"]
     counts, untimely = StoredTable(spark, f"{folder}/counts", "day"), StoredTable(spark, f"{folder}/untimely")
-    is_timely = f"unix_micros(received_at) - {instant_micros()} BETWEEN 0 AND {max_delay}"
-
-    def count(batch: DataFrame) -> DataFrame:
-        return (
-            batch.where(is_timely)
-            .selectExpr("*", f"{instant_micros()} AS micros")
-            .selectExpr("*", f"timestamp_micros({slot('micros', HOUR)} * {HOUR}) AS hour_start")
-            .selectExpr("*", f"{utc_day('hour_start')} AS day")
-            .groupBy(*key)
-            .agg(*exprs(*(f"count_if({condition}) AS {name}" for name, condition in _TRAFFIC_COUNTS.items())))
-        )
-
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy(*key).agg(*exprs(*(f"sum({name}) AS {name}" for name in _TRAFFIC_COUNTS)))
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        untimely.in_batch(batch_id).append(batch.where(f"({is_timely}) IS NOT TRUE"))
-        counts.in_batch(batch_id).merge(count(batch), add_up)
-
-    drain(messages, folder, update)
-    return counts.read(like=count(empty_like(messages))).drop("day")
+    counted = {"n_messages": F.lit(True), "n_positions": valid_position(), "n_draughts": known("draught")}
+    timed = messages.withColumn("_sent", evaluated_once(instant_micros()))
+    is_timely = is_true((F.unix_micros("received_at") - F.col("_sent")).between(0, max_delay))
+    ones = timed.where(is_timely).select(
+        "device",
+        F.timestamp_micros(floor_div("_sent", HOUR) * HOUR).alias("hour_start"),
+        *(is_true(condition).cast("bigint").alias(name) for name, condition in counted.items()),
+    )
+
+    def added_up(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in counted)
+        return rows.groupBy(*key).agg(*sums, utc_day("hour_start").alias("day"))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts.in_batch(batch_id).merge(added_up(batch), lambda stored, new: added_up(stored.unionByName(new)))
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        untimely.in_batch(batch_id).append(batch)
+
+    drain(ones, counts.folder, count)
+    drain(timed.where(~is_timely).drop("_sent"), untimely.folder, set_aside)
+    return counts.read(like=ones).select(*ones.columns)

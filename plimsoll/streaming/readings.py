@@ -7,13 +7,15 @@ hand. They are kept in tables divided by day, of which a batch reads only the da
 import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from plimsoll.functions.sql import exprs
-from plimsoll.functions.time import DAY, MINUTE, day_of_micros, slot
+from plimsoll.functions.columns import floor_div
+from plimsoll.functions.time import DAY, MINUTE, day_of_micros
+from plimsoll.operators.as_of import nearest_fixes
 from plimsoll.operators.joins import matching, without
-from plimsoll.operators.series import Series, fixes, nearest_fixes, readings
+from plimsoll.operators.series import fixes, readings, with_next
 from plimsoll.sources.store import StoredTable
-from plimsoll.streaming.runner import drain, empty_like
+from plimsoll.streaming.runner import drain
 
 
 def alert_on_changes(messages: DataFrame, folder: str, min_change: float = 0.5) -> DataFrame:
@@ -22,24 +24,25 @@ def alert_on_changes(messages: DataFrame, folder: str, min_change: float = 0.5)
     A reading's neighbour lies in the same day, or is the first or last of another day. The table
     `day_ends` holds those, so that it can be found at any distance without reading other days.
     """
-    tables = [StoredTable(messages.sparkSession, f"{folder}/{name}", "day") for name in ("alerts", "readings", "day_ends")]
+    tables = _daily_tables(messages, folder, "alerts", "readings", "day_ends")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         alerts, history, day_ends = (table.in_batch(batch_id) for table in tables)
-        new, days = history.stage(batch)
-        stored = matching(history.read(days, new), new, ["mmsi", "day"]).unionByName(matching(day_ends.read(like=new), new, ["mmsi"]))
-        context = stored.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
-        paired = Series.of(context).with_neighbours("draught", "is_new").rows.where("is_new OR prev.is_new")
-        judged, judged_days = alerts.stage(_as_alerts(paired))
-        raised = judged.where(f"round(abs(draught - previous_draught), 6) >= {min_change}D")
-        unaffected = without(alerts.read(judged_days, judged), judged, ["mmsi", "event_time"])
+        new, days = history.append(batch)
+        day_ends.replace_partitions(_ends_of_days(day_ends.read(days, like=new).unionByName(new)), days)
+
+        same_days = matching(history.read(days, like=new), new, ["mmsi", "day"])
+        stored = same_days.unionByName(matching(day_ends.read(like=new), new, ["mmsi"]))
+        context = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+        pairs = with_next(context, "draught", "is_new").where("next IS NOT NULL AND (is_new OR next.is_new)")
+        judged, judged_days = alerts.stage(_as_alerts(pairs))
+        raised = judged.where(F.round(F.abs(F.col("draught") - F.col("previous_draught")), 6) >= min_change)
+        unaffected = without(alerts.read(judged_days, like=judged), judged, ["mmsi", "event_time"])
         alerts.replace_partitions(unaffected.unionByName(raised), judged_days)
-        day_ends.replace_partitions(_ends_of_days(day_ends.read(days, new).unionByName(new)), days)
-        history.append(history.gathered(new))
 
     stream = _with_day(readings(messages))
     drain(stream, folder, update)
-    return tables[0].read(like=_as_alerts(empty_like(stream).selectExpr("*", "struct(*) AS prev"))).drop("day")
+    return tables[0].read(like=_as_alerts(stream.withColumn("next", F.struct("*")))).drop("day")
 
 
 def locate_readings(messages: DataFrame, folder: str, within: int = 10 * MINUTE) -> DataFrame:
@@ -47,53 +50,61 @@ def locate_readings(messages: DataFrame, folder: str, within: int = 10 * MINUTE)
 
     Either may arrive first. A stored match is decided anew when a fix arrives close to it.
     """
-    tables = [StoredTable(messages.sparkSession, f"{folder}/{name}", "day") for name in ("matches", "fixes")]
+    tables = _daily_tables(messages, folder, "matches", "fixes")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         matches, history = (table.in_batch(batch_id) for table in tables)
-        new_fixes, fix_days = history.stage(_with_day(fixes(batch)))
+        new_fixes, fix_days = history.append(_with_day(fixes(batch)))
         new_readings = _with_day(readings(batch))
-        stored_readings = matches.read(_days_around(fix_days, within), new_readings).select(*new_readings.columns)
-        undecided, days = matches.stage(_close_to(stored_readings, new_fixes, within).unionByName(new_readings))
-        stored_fixes = _close_to(history.read(_days_around(days, within), new_fixes), undecided, within)
-        decided = nearest_fixes(undecided, stored_fixes.unionByName(new_fixes).drop("day"), within)
-        matches.replace_partitions(without(matches.read(days, decided), undecided, ["msg_id"]).unionByName(decided), days)
-        history.append(history.gathered(new_fixes))
+        old_readings = matches.read(_days_around(fix_days, within), like=new_readings).select(*new_readings.columns)
+        undecided, days = matches.stage(_close_to(old_readings, new_fixes, within).unionByName(new_readings))
+        old_fixes = _close_to(history.read(_days_around(days, within), like=new_fixes), undecided, within)
+        decided = nearest_fixes(undecided, old_fixes.unionByName(new_fixes).drop("day"), within)
+        unaffected = without(matches.read(days, like=decided), undecided, ["msg_id"])
+        matches.replace_partitions(unaffected.unionByName(decided), days)
 
     stream = messages.select("msg_id", "mmsi", "timestamp", "lat", "lon", "draught")
     drain(stream, folder, update)
-    stored = tables[0].read(like=empty_like(stream).selectExpr("*", "msg_id AS fix_id"))
+    stored = tables[0].read(like=stream.withColumn("fix_id", F.col("msg_id")))
     return stored.select("msg_id", "mmsi", "draught", "fix_id", "lat", "lon")
 
 
+def _daily_tables(messages: DataFrame, folder: str, *names: str) -> list[StoredTable]:
+    return [StoredTable(messages.sparkSession, f"{folder}/{name}", "day") for name in names]
+
+
 def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"{day_of_micros()} AS day")
+    return rows.withColumn("day", day_of_micros())
 
 
-def _as_alerts(paired: DataFrame) -> DataFrame:
-    return paired.selectExpr(
+def _as_alerts(pairs: DataFrame) -> DataFrame:
+    return pairs.select(
         "mmsi",
-        "timestamp_micros(micros) AS event_time",
-        "draught",
-        "timestamp_micros(prev.micros) AS previous_time",
-        "prev.draught AS previous_draught",
-        "day",
+        F.timestamp_micros("next.micros").alias("event_time"),
+        "next.draught",
+        F.timestamp_micros("micros").alias("previous_time"),
+        F.col("draught").alias("previous_draught"),
+        day_of_micros("next.micros").alias("day"),
     )
 
 
 def _ends_of_days(rows: DataFrame) -> DataFrame:
-    reading = "struct(msg_id, micros, draught)"
-    ends = f"array_distinct(array(min_by({reading}, struct(micros, -msg_id)), max_by({reading}, struct(micros, msg_id)))) AS ends"
-    return rows.groupBy("mmsi", "day").agg(*exprs(ends)).selectExpr("mmsi", "day", "inline(ends)")
+    """Each vessel's first and last reading of each day."""
+    reading = F.struct("msg_id", "micros", "draught")
+    first = F.min_by(reading, F.struct("micros", F.bitwise_not("msg_id")))
+    last = F.max_by(reading, F.struct("micros", "msg_id"))
+    ends = rows.groupBy("mmsi", "day").agg(F.array_distinct(F.array(first, last)).alias("ends"))
+    return ends.select("mmsi", "day", F.inline("ends"))
 
 
-def _days_around(days: list[datetime.date], within: int) -> set[datetime.date]:
+def _days_around(days: set[str], within: int) -> set[str]:
     reach = within // DAY + 1
-    return {day + datetime.timedelta(shift) for day in days for shift in range(-reach, reach + 1)}
+    shifts = [datetime.timedelta(count) for count in range(-reach, reach + 1)]
+    return {str(datetime.date.fromisoformat(day) + shift) for day in days for shift in shifts}
 
 
 def _close_to(rows: DataFrame, others: DataFrame, within: int) -> DataFrame:
     """The rows in the same or a neighbouring time slot as one of the same vessel's `others`."""
-    number = slot("micros", max(within, 1))
-    nearby = others.selectExpr("mmsi", f"explode(sequence({number} - 1, {number} + 1)) AS _slot")
-    return matching(rows.selectExpr("*", f"{number} AS _slot"), nearby, ["mmsi", "_slot"]).drop("_slot")
+    slot = floor_div("micros", max(within, 1))
+    nearby = others.select("mmsi", F.explode(F.sequence(slot - 1, slot + 1)).alias("_slot"))
+    return matching(rows.withColumn("_slot", slot), nearby, ["mmsi", "_slot"]).drop("_slot")

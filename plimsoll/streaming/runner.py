@@ -4,17 +4,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from plimsoll.sources import files
 
-def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
+
+def drain(
+    stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], object], output_mode: str = "append"
+) -> None:
     """Pass each new micro-batch to `handle`, then stop. Progress is kept in `folder`.
 
     A batch that was interrupted is passed again under the same number, so `handle` must replace
     what the first attempt wrote, as `StoredTable.in_batch` does.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start().awaitTermination()
-
-
-def empty_like(stream: DataFrame) -> DataFrame:
-    """A batch without rows, to shape the result of a stream that has had no input yet."""
-    return stream.sparkSession.read.schema(stream.schema).parquet()
+    (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(handle)
+        .option("checkpointLocation", f"{files.absolute(folder)}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )

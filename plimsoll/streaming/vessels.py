@@ -2,35 +2,38 @@
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from plimsoll.functions.fields import VALID_POSITION, known
-from plimsoll.functions.sql import exprs
-from plimsoll.functions.time import day_of_micros, instant, slot
+from plimsoll.functions.columns import floor_div, named
+from plimsoll.functions.fields import known, valid_position
+from plimsoll.functions.time import DAY, instant, utc_day
 from plimsoll.operators.series import MAX_GAP
 from plimsoll.sources.store import StoredTable
-from plimsoll.streaming.runner import drain, empty_like
-
-_STATE_BUCKETS = 8
+from plimsoll.streaming.runner import drain
+from plimsoll.workspace import materialize
 
 
 def track_vessel_state(messages: DataFrame, folder: str) -> DataFrame:
     """Keep the table `vessels` with each one's message count, last position and last draught; return it.
 
     Last means by time of sending, so a late old message overwrites nothing. A message dated after
-    its own delivery is counted but not believed.
+    its own delivery is counted but not believed. The stream's state is one row per vessel.
     """
-    vessels = StoredTable(messages.sparkSession, f"{folder}/vessels", "bucket")
+    vessels = StoredTable(messages.sparkSession, f"{folder}/vessels")
+
+    def latest(condition: Column, *values: str) -> Column:
+        believed = condition & (F.col("sent_at") <= F.col("received_at"))
+        return F.max(F.when(believed, F.struct("sent_at", "msg_id", *values)))
+
     state = (
         messages.where("mmsi IS NOT NULL")
-        .selectExpr("*", f"{instant()} AS sent_at")
+        .withColumn("sent_at", instant())
         .groupBy("mmsi")
         .agg(
-            *exprs(
-                "count(*) AS n_messages",
-                f"max(IF(sent_at <= received_at AND {VALID_POSITION}, struct(sent_at, msg_id, lat, lon), NULL)) AS fix",
-                f"max(IF(sent_at <= received_at AND {known('draught')}, struct(sent_at, msg_id, draught), NULL)) AS reading",
-            )
+            F.count("*").alias("n_messages"),
+            latest(valid_position(), "lat", "lon").alias("fix"),
+            latest(known("draught"), "draught").alias("reading"),
         )
         .selectExpr(
             "mmsi",
@@ -40,11 +43,14 @@ def track_vessel_state(messages: DataFrame, folder: str) -> DataFrame:
             "fix.lon",
             "reading.sent_at AS draught_time",
             "reading.draught",
-            f"pmod(hash(mmsi), {_STATE_BUCKETS}) AS bucket",
         )
     )
-    drain(state, folder, lambda changed, batch_id: vessels.in_batch(batch_id).upsert(changed, ["mmsi"]), "update")
-    return vessels.read(like=empty_like(state)).drop("bucket")
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        vessels.in_batch(batch_id).upsert(materialize(changed), ["mmsi"])
+
+    drain(state, folder, store, "update")
+    return vessels.read(like=state)
 
 
 def track_sessions(messages: DataFrame, folder: str, max_gap: int = MAX_GAP) -> DataFrame:
@@ -57,32 +63,35 @@ def track_sessions(messages: DataFrame, folder: str, max_gap: int = MAX_GAP) ->
 
     def update(batch: DataFrame, batch_id: int) -> None:
         table = sessions.in_batch(batch_id)
-        bursts, days = table.stage(_bursts(batch, max_gap))
+        # Messages within one slot of the gap's length share a session, so even a busy id has few bursts.
+        bursts, days = table.stage(_merge_spans(batch, floor_div(F.unix_micros("start_time"), max_gap)))
         if days:
-            reach = min(days) + datetime.timedelta(microseconds=-2 * max_gap)
-            open_days = [day for day in table.partitions() if datetime.date.fromisoformat(day) >= reach]
-            table.replace_partitions(_join_up(table.read(open_days, bursts).unionByName(bursts), max_gap), open_days)
-
-    drain(messages.select("mmsi", "received_at"), folder, update)
-    return sessions.read(like=_bursts(empty_like(messages), max_gap)).selectExpr(
-        "mmsi", "timestamp_micros(since) AS start_time", "timestamp_micros(until) AS end_time", "n_messages"
+            reach = datetime.date.fromisoformat(min(days)) - datetime.timedelta(max_gap // DAY + 1)
+            open_days = {day for day in table.partitions() if day >= reach.isoformat()}
+            spans = table.read(open_days, like=bursts).unionByName(bursts)
+            table.replace_partitions(_close_gaps(spans, max_gap), open_days)
+
+    heard = F.col("received_at")
+    single_messages = messages.where("mmsi IS NOT NULL").select(
+        "mmsi", *named(start_time=heard, end_time=heard, n_messages=F.lit(1).cast("bigint"))
     )
+    drain(single_messages, folder, update)
+    return sessions.read(like=single_messages).select(*single_messages.columns)
 
 
-def _bursts(messages: DataFrame, max_gap: int) -> DataFrame:
-    """Messages within one slot of the gap's length share a session, so even a busy id has few bursts."""
-    single = messages.where("mmsi IS NOT NULL").selectExpr(
-        "mmsi", "unix_micros(received_at) AS since", "unix_micros(received_at) AS until", "1L AS n_messages"
-    )
-    return _spans(single, slot("since", max_gap))
-
+def _close_gaps(spans: DataFrame, max_gap: int) -> DataFrame:
+    in_order = Window.partitionBy("mmsi").orderBy("start_time", "end_time")
+    last_heard = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = spans.withColumn(
+        "after_silence", F.unix_micros("start_time") - F.unix_micros(last_heard) > max_gap
+    ).withColumn("session_no", F.count_if("after_silence").over(in_order))
+    return _merge_spans(numbered, F.col("session_no"))
 
-def _join_up(spans: DataFrame, max_gap: int) -> DataFrame:
-    in_order = "PARTITION BY mmsi ORDER BY since, until ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    marked = spans.selectExpr("*", f"since - max(until) OVER ({in_order} 1 PRECEDING) > {max_gap} AS after_silence")
-    return _spans(marked.selectExpr("*", f"count_if(after_silence) OVER ({in_order} CURRENT ROW) AS session_no"), "session_no")
 
-
-def _spans(spans: DataFrame, within_vessel: str) -> DataFrame:
-    joined = spans.groupBy(*exprs("mmsi", within_vessel)).agg(*exprs("min(since) AS since", "max(until) AS until", "sum(n_messages) AS n_messages"))
-    return joined.selectExpr("mmsi", "since", "until", "n_messages", f"{day_of_micros('until')} AS day")
+def _merge_spans(spans: DataFrame, within_vessel: Column) -> DataFrame:
+    return (
+        spans.groupBy("mmsi", within_vessel.alias("_span"))
+        .agg(*named(start_time=F.min("start_time"), end_time=F.max("end_time"), n_messages=F.sum("n_messages")))
+        .withColumn("day", utc_day("end_time"))
+        .drop("_span")
+    )

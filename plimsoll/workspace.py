@@ -1,13 +1,14 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import atexit
-import shutil
+import functools
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from plimsoll.sources import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may go without."""
@@ -18,20 +19,23 @@ def shared_folder(spark: SparkSession) -> str:
     if resolved and (not named or named.rstrip("/") + "/" in resolved):
         return resolved
     if named:
-        return named.rstrip("/")
+        return files.absolute(named.rstrip("/"))
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    folder = tempfile.mkdtemp(prefix="plimsoll-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(folder)
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="plimsoll-"))
     return context.getCheckpointDir()
 
 
-def scratch(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, for output that the caller named no place for."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, for data that is needed only until this program ends."""
+    return f"{_scratch_root(shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and continue from the written table.
 
@@ -44,8 +48,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
-    """Like `materialize`, and also return SQL aggregates taken during the same pass."""
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and also return aggregates taken during the same pass."""
     observation = Observation()
-    measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *measures)), observation.get
+    observed = rows.observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return materialize(observed), observation.get
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, and also return the number of rows."""
+    stored, measures = materialize_measured(rows, n_rows=F.count("*"))
+    return stored, measures["n_rows"]
+
+
+@functools.cache
+def _scratch_root(shared: str) -> str:
+    return files.folder_until_exit(shared)

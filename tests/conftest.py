@@ -4,15 +4,17 @@ import os
 
 import pytest
 
-from plimsoll.operators.components import FINISH_EDGES_SETTING
-from plimsoll.operators.ordering import SLICE_ROWS_SETTING
-from plimsoll.session import build_session
-from plimsoll.sources.msgpack.splits import SPLIT_BYTES_SETTING
-from tests.support.frames import settings
+from plimsoll import settings
+from plimsoll.session import build_session, overriding
 from tests.support.rough_tables import write_rough_tables
 
 # Limits so low that a few thousand rows take the same paths as a cluster's worth of data.
-TINY_LIMITS = {SLICE_ROWS_SETTING: "8", SPLIT_BYTES_SETTING: "3000", FINISH_EDGES_SETTING: "40"}
+TINY_LIMITS = {
+    settings.MIN_SLICE_ROWS.key: "8",
+    settings.SPLIT_BYTES.key: "3000",
+    settings.MAX_EDGES_PER_TASK.key: "40",
+    settings.MAX_BROADCAST_BYTES.key: "0",
+}
 
 
 def pytest_addoption(parser):
@@ -57,7 +59,7 @@ def rough_dir(tmp_path_factory):
 
 @pytest.fixture
 def tiny_limits(spark):
-    with settings(spark, TINY_LIMITS):
+    with overriding(spark, TINY_LIMITS):
         yield
 
 

@@ -2,7 +2,6 @@
 
 import datetime
 import math
-from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -24,6 +23,10 @@ def stamp(minutes: float) -> str:
     return at(minutes).isoformat()
 
 
+def from_micros(micros: int) -> datetime.datetime:
+    return datetime.datetime.fromtimestamp(0, datetime.UTC) + datetime.timedelta(microseconds=micros)
+
+
 def frame(spark, schema: str, rows: list) -> DataFrame:
     """A DataFrame from tuples, or from dicts in which missing keys are null."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -37,21 +40,6 @@ def message_frame(spark, messages: list[dict]) -> DataFrame:
     return frame(spark, SCHEMAS["ais_messages"], delivered)
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
