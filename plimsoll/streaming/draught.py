@@ -24,19 +24,20 @@ def stream_draught(spark: SparkSession, folder: str, table: str, files_per_batch
     """
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     arrivals = reader.options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=files_per_batch).load(files.literal_glob(folder))
-    # In a stream `now()` is the batch's start time, which a replay restores. So a replayed batch
+    # A stream's current time is the start of its batch, which a replay restores. So a replayed batch
     # has the same labels and replaces its own output, even on another day.
     listed = arrivals.select(
         "path",
         base_name("path").alias("file_name"),
         F.col("modificationTime").alias("mtime"),
         F.col("length").alias("size_bytes"),
-        utc_day(F.now()).alias("run_date"),
-        F.unix_millis(F.now()).alias("started"),
+        utc_day(F.current_timestamp()).alias("run_date"),
+        F.unix_millis(F.current_timestamp()).alias("started"),
     )
 
     def extract(batch: DataFrame, batch_id: int) -> None:
-        catalog = Catalog.of(batch)
+        # Spark repeats a batch's files if one of their names looks like a pattern.
+        catalog = Catalog.of(batch.distinct())
         if labels := catalog.files.select("run_date", "started").first():
             write_run(catalog, table, Run.labelled(labels.run_date, f"batch-{batch_id}-{labels.started}"))
 
