@@ -1,6 +1,8 @@
 """Small helpers for working with columns."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -41,6 +43,12 @@ def evaluated_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
+def filter_barrier(rows: DataFrame, costly: Sequence[str]) -> DataFrame:
+    """Like `evaluated_once`, for columns that are already there. They move to the end."""
+    others = (quoted(name) for name in rows.columns if name not in costly)
+    return rows.select(*others, F.inline(F.array(F.struct(*map(quoted, costly)))))
+
+
 def compiled_apart(long_formula: Column) -> Column:
     """The same value, computed in a generated method of its own.
 

@@ -19,12 +19,15 @@ def present(*names: str) -> Column:
 
 def present_keys(names: Iterable[str]) -> Column:
     """The array of those `names` that the message carries, in code point order."""
-    labels, blank = {name: F.lit(name) for name in sorted(names)}, F.lit("")
-    unless_null = (F.nvl2(quoted(name), label, blank) for name, label in labels.items())
-    with_value = F.array_remove(F.array(*unless_null), blank)
-    with_nil = F.array_intersect("nil_keys", F.array(*labels.values()))
+    with_value, listed_as_nil = _valued_and_listed(names)
     has_nil = F.exists("nil_keys", F.isnotnull)
-    return F.when(has_nil, F.sort_array(F.array_union(with_value, with_nil))).otherwise(with_value)
+    return F.when(has_nil, F.sort_array(F.array_union(with_value, listed_as_nil))).otherwise(with_value)
+
+
+def nil_fields(names: Iterable[str]) -> Column:
+    """The array of those `names` that the message carries without a value, in code point order."""
+    with_value, listed_as_nil = _valued_and_listed(names)
+    return F.when(F.size("nil_keys") > 0, F.array_except(listed_as_nil, with_value)).otherwise(F.array())
 
 
 def valid_position() -> Column:
@@ -73,3 +76,10 @@ def if_finite(number: ColumnOrName) -> Column:
 def is_digits(text: ColumnOrName, count: int) -> Column:
     """True if the text is exactly `count` ASCII digits."""
     return as_column(text).rlike(rf"\A[0-9]{{{count}}}\z")
+
+
+def _valued_and_listed(names: Iterable[str]) -> tuple[Column, Column]:
+    """Of `names`, in order: those with a value, and those in `nil_keys`."""
+    labels, blank = {name: F.lit(name) for name in sorted(names)}, F.lit("")
+    unless_null = F.array(*(F.nvl2(quoted(name), label, blank) for name, label in labels.items()))
+    return F.array_remove(unless_null, blank), F.array_intersect(F.array(*labels.values()), "nil_keys")

@@ -1,5 +1,6 @@
 """The raw radio sentences of a message: `!AIVDM,count,number,sequence,channel,payload,fill*checksum`."""
 
+import math
 import re
 from collections.abc import Iterator
 from functools import reduce
@@ -40,7 +41,7 @@ def read_payload_fields(batches: Iterator[pa.RecordBatch], widths: dict[str, int
     Each character stands for six bits. The fields are null if the payload is too short or holds
     other characters there.
     """
-    n_characters = -(-sum(widths.values()) // 6)
+    n_characters = math.ceil(sum(widths.values()) / 6)
     sextets = np.zeros(256, np.int64)
     sextets[[*range(48, 88), *range(96, 120)]] = np.arange(64)
     place_values = 64 ** np.arange(n_characters)[::-1]

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plimsoll.functions.columns import is_true, named, quoted
+from plimsoll.functions.columns import filter_barrier, is_true, named, quoted
 from plimsoll.functions.time import DAY, instant, utc_day
 from plimsoll.operators.grid import NODE, STANDARD_GRID, Grid, is_usable, issues, node_rows
 from plimsoll.operators.interpolation import WeatherTiles, blend, interpolate
@@ -81,17 +81,18 @@ def apply_revisions(forecasts: DataFrame, folder: str, grid: Grid = STANDARD_GRI
     table = StoredTable(forecasts.sparkSession, folder, "day")
     nodes, days = _revised_nodes(forecasts, grid)
     stored = table.read(days)
+    fresh = {f"_new_{column}": blend(column) for column in WEATHER_PARAMETERS} | {"_revised": in_any_corner("revised")}
     around = WeatherTiles.of_nodes(nodes, grid).around(stored, F.unix_micros("event_time"))
-    around = around.withColumn("_revised", in_any_corner("revised"))
+    compared = filter_barrier(around.select(*map(quoted, stored.columns), *named(**fresh)), list(fresh))
 
     corrected, changes = {}, []
     for bit, (column, name) in enumerate(WEATHER_PARAMETERS.items()):
-        is_revised, old, new = F.getbit("_revised", F.lit(bit)) == 1, F.col(column), blend(column)
+        is_revised, old, new = F.getbit("_revised", F.lit(bit)) == 1, F.col(column), F.col(f"_new_{column}")
         corrected[column] = F.when(is_revised, new).otherwise(old)
         changes.append(F.when(is_revised, F.struct(*named(parameter_name=F.lit(name), old_value=old, new_value=new))))
-    table.replace_partitions(around.withColumns(corrected).select(*map(quoted, stored.columns)), days)
+    table.replace_partitions(compared.withColumns(corrected).drop(*fresh), days)
     # `stored` still reads the files of the earlier version, which an update leaves in place.
-    return around.select("msg_id", F.inline(F.array(*changes))).where("parameter_name IS NOT NULL")
+    return compared.select("msg_id", F.inline(F.array(*changes))).where("parameter_name IS NOT NULL")
 
 
 def _revised_nodes(forecasts: DataFrame, grid: Grid) -> tuple[DataFrame, set[str]]:

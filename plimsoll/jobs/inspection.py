@@ -51,19 +51,12 @@ def index_chunks(spark: SparkSession, source: Source, records_per_chunk: int = 1
 
 
 def profile_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Per top-level key and kind of value: in how many messages and files it occurs, and the first such file.
-
-    Most messages of a file have one of a few shapes, so shapes are counted before they are taken apart.
-    """
+    """Per top-level key and kind of value: in how many messages and files it occurs, and the first such file."""
     return (
         read_records(list_files(spark, source), Scan(columns=["keys", "value_kinds"], require=()))
-        .groupBy("file_name", "keys", "value_kinds")
+        .select("file_name", "value_kinds", F.posexplode("keys").alias("place", "field"))
+        .groupBy("field", F.get("value_kinds", "place").alias("kind"), "file_name")
         .count()
-        .select("file_name", "count", F.inline(F.arrays_zip("keys", "value_kinds")).alias("field", "kind"))
         .groupBy("field", "kind")
-        .agg(
-            F.sum("count").alias("n_messages"),
-            F.count_distinct("file_name").alias("n_files"),
-            F.min("file_name").alias("first_file"),
-        )
+        .agg(F.sum("count").alias("n_messages"), F.count("*").alias("n_files"), F.min("file_name").alias("first_file"))
     )

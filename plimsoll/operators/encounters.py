@@ -1,8 +1,8 @@
 """Find vessels that were close to each other at about the same time.
 
-Space and time are cut into boxes. A vessel's fixes in one box travel as bundles of bounded size and
-meet only the other vessels' bundles in the boxes they can reach, so a busy id is never compared
-with itself fix by fix. Meetings are reduced to their summary before they are shuffled.
+Space and time are cut into boxes, and a fix is compared only with the boxes it can reach. There
+each vessel's fixes lie in bundles of bounded size, so a fix of a busy id passes over its own id a
+bundle at a time. Meetings are reduced to their summary before they are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,31 +13,30 @@ from plimsoll.functions.geo import EARTH_RADIUS_KM, METRES_PER_NAUTICAL_MILE, di
 from plimsoll.functions.time import MINUTE, day_of_micros
 from plimsoll.operators.series import fixes
 
-_BOX_RADII = 8
-_BOX_SPANS = 4
-_BUNDLE_FIXES = 128
+# The sides of a box, as multiples of the greatest distance and of the greatest time apart.
+_BOX_RADII, _BOX_SPANS = 8, 4
+_BUNDLE_FIXES = 4096
 
 
 def encounters(messages: DataFrame, radius_m: float = METRES_PER_NAUTICAL_MILE, within: int = MINUTE) -> DataFrame:
     """Per pair of vessels and day: when fixes of theirs were first and last this close, and how close."""
     if radius_m <= 0 or within <= 0:
         raise ValueError("radius_m and within must be positive.")
-    bundles = _bundles(fixes(messages), radius_m, within)
-    later = bundles.selectExpr("box", "mmsi AS mmsi_b", "bundle AS bundle_b")
-    for axis in "txyz":
-        bundles = bundles.withColumn(axis, F.explode(F.sequence(f"first_{axis}", f"last_{axis}")))
-    earlier = bundles.selectExpr("xxhash64(t, x, y, z) AS box", "mmsi AS mmsi_a", "bundle AS bundle_a")
+    side_m, span = _BOX_RADII * radius_m, _BOX_SPANS * within
+    placed = fixes(messages).drop("msg_id").distinct().withColumns(_from_earth_centre(side_m))
+    # A chord is shorter than its arc, so this reach is enough; the extra metre covers rounding.
+    earlier = _in_reachable_boxes(placed, (radius_m + 1) / side_m, within, span)
 
-    metres, time = distance_km("a", "b") * 1000, F.col("a.micros")
+    metres, time = distance_km("a", "b") * 1000, F.col("micros")
     return (
-        earlier.join(later, "box")
-        .where("mmsi_a != mmsi_b")
-        .withColumn("a", F.explode("bundle_a"))
-        .withColumn("b", F.explode("bundle_b"))
+        earlier.join(_bundles(placed, span), "box")
+        .where("mmsi != other_mmsi")
+        .withColumn("a", F.struct("lat", "lon"))
+        .withColumn("b", F.explode("bundle"))
         .where((F.col("b.micros") - time).between(0, within) & (metres <= radius_m))
         .groupBy(
-            F.least("mmsi_a", "mmsi_b").alias("mmsi_a"),
-            F.greatest("mmsi_a", "mmsi_b").alias("mmsi_b"),
+            F.least("mmsi", "other_mmsi").alias("mmsi_a"),
+            F.greatest("mmsi", "other_mmsi").alias("mmsi_b"),
             day_of_micros(time).alias("day"),
         )
         .agg(
@@ -48,31 +47,28 @@ def encounters(messages: DataFrame, radius_m: float = METRES_PER_NAUTICAL_MILE,
     )
 
 
-def _bundles(position_fixes: DataFrame, radius_m: float, within: int) -> DataFrame:
-    """Each bundle with its `box`, and on every axis the first and last box in which it can meet another."""
-    side_m, span = _BOX_RADII * radius_m, _BOX_SPANS * within
-    # A chord is shorter than its arc, so this reach is enough; the extra metre covers rounding.
-    reach = (radius_m + 1) / side_m
-    reachable = {"first_t": floor_div(F.min("micros"), span), "last_t": floor_div(F.max("micros") + within, span)}
-    for axis in "xyz":
-        reachable |= {f"first_{axis}": F.floor(F.min(axis) - reach), f"last_{axis}": F.floor(F.max(axis) + reach)}
-    place_in_box = F.row_number().over(Window.partitionBy("box", "mmsi").orderBy("micros"))
-    return (
-        position_fixes.drop("msg_id")
-        .distinct()
-        .withColumns(_from_earth_centre(side_m))
-        .withColumn("box", F.xxhash64(floor_div("micros", span), *map(F.floor, "xyz")))
-        .withColumn("place", place_in_box)
-        .groupBy("box", "mmsi", floor_div("place", _BUNDLE_FIXES))
-        .agg(
-            F.collect_list(F.struct("micros", "lat", "lon")).alias("bundle"),
-            *(bound.alias(name) for name, bound in reachable.items()),
-        )
-    )
-
-
 def _from_earth_centre(unit_m: float) -> dict[str, Column]:
     """A position on three straight axes, in which boxes know no date line and no poles."""
     radius, lat, lon = 1000 * EARTH_RADIUS_KM / unit_m, F.radians("lat"), F.radians("lon")
     from_axis = F.cos(lat) * radius
     return {"x": from_axis * F.cos(lon), "y": from_axis * F.sin(lon), "z": F.sin(lat) * radius}
+
+
+def _in_reachable_boxes(placed: DataFrame, reach: float, within: int, span: int) -> DataFrame:
+    """Each fix once per `box` that can hold a fix which it meets, not earlier than itself."""
+    boxes = {"t": F.sequence(floor_div("micros", span), floor_div(F.col("micros") + within, span))}
+    boxes |= {axis: F.sequence(F.floor(F.col(axis) - reach), F.floor(F.col(axis) + reach)) for axis in "xyz"}
+    for axis, numbers in boxes.items():
+        placed = placed.withColumn(axis, F.explode(numbers))
+    return placed.select(F.xxhash64(*boxes).alias("box"), "mmsi", "micros", "lat", "lon")
+
+
+def _bundles(placed: DataFrame, span: int) -> DataFrame:
+    """The fixes of each vessel in each `box`. Boxes that share a hash merely give more pairs to reject."""
+    return (
+        placed.withColumn("box", F.xxhash64(floor_div("micros", span), *map(F.floor, "xyz")))
+        .withColumn("place", F.row_number().over(Window.partitionBy("box", "mmsi").orderBy("micros")))
+        .groupBy("box", "mmsi", floor_div("place", _BUNDLE_FIXES))
+        .agg(F.collect_list(F.struct("micros", "lat", "lon")).alias("bundle"))
+        .select("box", F.col("mmsi").alias("other_mmsi"), "bundle")
+    )

@@ -12,7 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plimsoll.functions.columns import ColumnOrName, as_column, compiled_apart, evaluated_once, floor_div, quoted
+from plimsoll.functions.columns import (
+    ColumnOrName,
+    as_column,
+    compiled_apart,
+    evaluated_once,
+    filter_barrier,
+    floor_div,
+    quoted,
+)
 from plimsoll.functions.fields import valid_position
 from plimsoll.functions.time import instant_micros
 from plimsoll.operators.grid import NODE, STANDARD_GRID, Grid, current_nodes
@@ -75,36 +83,38 @@ class WeatherTiles:
         so are `yi` and `xi` without a valid position. A point on a face of its cell does not depend
         on the opposite face, so the corners there repeat those on its own.
         """
-        time, y, x = F.col("_time"), F.col("_y"), F.col("_x")
-        in_range = valid_position()
-        located = (
-            points.withColumn("_time", evaluated_once(instant_micros() if micros is None else as_column(micros)))
-            .withColumns({"_y": F.when(in_range, self.grid.steps("lat")), "_x": F.when(in_range, self.grid.steps("lon"))})
-            .withColumns({"ti": floor_div(time, self.grid.micros), "yi": F.floor(y), "xi": F.floor(x)})
-            .withColumns(
-                {
-                    "_past_ti": F.pmod(time, self.grid.micros) / self.grid.micros,
-                    "_past_yi": y - F.col("yi"),
-                    "_past_xi": x - F.col("xi"),
-                    **{tile: F.shiftright(axis, _TILE_BITS) for axis, tile in zip(NODE, _TILE)},
-                }
-            )
-        )
-        far_steps = [f"IF(_past_{axis} > 0, {stride}, 0) AS _far_{axis}" for axis, stride in _STRIDES.items()]
-        corners = [
-            f"get(_nodes, {' + '.join(['_slot', *(f'_far_{axis}' for axis in itertools.compress(NODE, far))])}) AS {name}"
-            for name, far in CORNERS.items()
-        ]
+        corners = []
+        for name, sides in CORNERS.items():
+            steps = "".join(f" + _step_{axis}" for axis, is_far in zip(NODE, sides) if is_far)
+            corners.append(f"get(_nodes, _slot{steps}) AS {name}")
+        steps = (f"IF(_past_{axis} > 0, {stride}, 0) AS _step_{axis}" for axis, stride in _STRIDES.items())
         return (
-            located.join(self.table, _TILE, "left")
-            .selectExpr("*", f"{_SLOT} AS _slot", *far_steps)
+            self._locate(points, instant_micros() if micros is None else as_column(micros))
+            .join(self.table, _TILE, "left")
+            .selectExpr("*", f"{_SLOT} AS _slot", *steps)
             .selectExpr("* EXCEPT (_nodes)", *corners)
         )
 
     def interpolate(self, points: DataFrame, micros: ColumnOrName | None = None) -> DataFrame:
         """Add or replace the tiles' columns at each point. Every point is kept."""
         others = [quoted(name) for name in points.columns if name not in self.columns]
-        return self.around(points, micros).select(*others, *(blend(name).alias(name) for name in self.columns))
+        blended = self.around(points, micros).select(*others, *(blend(name).alias(name) for name in self.columns))
+        return filter_barrier(blended, self.columns)
+
+    def _locate(self, points: DataFrame, micros: Column) -> DataFrame:
+        """Add each point's cell, its tile, and how far it lies `_past` the cell's first corner, from 0 to 1."""
+        time, y, x, time_step = F.col("_time"), F.col("_y"), F.col("_x"), self.grid.micros
+        in_steps = {"_y": self.grid.steps("lat"), "_x": self.grid.steps("lon")}
+        past = F.pmod(time, time_step) / time_step, y - F.col("yi"), x - F.col("xi")
+        return (
+            points.withColumn("_time", evaluated_once(micros))
+            .withColumns({name: F.when(valid_position(), steps) for name, steps in in_steps.items()})
+            .withColumns({"ti": floor_div(time, time_step), "yi": F.floor(y), "xi": F.floor(x)})
+            .withColumns(
+                {f"_past_{axis}": fraction for axis, fraction in zip(NODE, past)}
+                | {tile: F.shiftright(axis, _TILE_BITS) for axis, tile in zip(NODE, _TILE)}
+            )
+        )
 
 
 def blend(column: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plimsoll.functions.columns import evaluated_once, is_true
-from plimsoll.functions.fields import is_digits, known, present, present_keys, valid_position
+from plimsoll.functions.fields import is_digits, known, nil_fields, present, valid_position
 from plimsoll.functions.time import HOUR, SECOND, instant, instant_micros, utc_day
 from plimsoll.operators.medians import tally
 from plimsoll.schema import MESSAGE_FIELDS
@@ -42,11 +42,12 @@ def first_deliveries(messages: DataFrame, fields: Iterable[str] = MESSAGE_FIELDS
 
     Messages are copies if they carry the same fields with equal values; nil differs from absent.
     Grouping on the fields themselves is exact, and collapses copies before they are shuffled.
+    Their hash leads the key only to make sorting by it cheap.
     """
     fields = list(fields)
     delivery = [name for name in messages.columns if name not in fields]
     return (
-        messages.groupBy(*fields, F.concat_ws(",", present_keys(fields)))
+        messages.groupBy(F.xxhash64(*fields), *fields, F.concat_ws(",", nil_fields(fields)))
         .agg(
             F.min_by(F.struct(*delivery), F.struct("received_at", "msg_id")).alias("_first"),
             F.count("*").alias("n_copies"),

@@ -1,100 +1,135 @@
 """Separate the positions that several ships send under one vessel id.
 
 Each fix continues the open track whose dead-reckoned position fits it best. That choice needs only
-the fixes nearby, so it is made per tile of sea and time, with a margin for context. The links from
-all tiles are then joined into whole tracks as connected components.
+the fixes nearby, so it is made per tile of sea, and a crowded tile is sliced by time. This gives
+pieces of tracks. Their loose ends are matched again on shifted tiles, which mends what the borders
+cut, and the pieces are joined into whole tracks as connected components.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plimsoll.functions.columns import floor_div
+from plimsoll.functions.columns import named
 from plimsoll.functions.fields import known_course, known_speed
 from plimsoll.functions.geo import KM_PER_DEGREE, METRES_PER_NAUTICAL_MILE
 from plimsoll.functions.time import HOUR
 from plimsoll.operators.components import with_components
 from plimsoll.operators.joins import lookup
+from plimsoll.operators.messages import concat
 from plimsoll.operators.series import fixes
+from plimsoll.operators.slices import SLICE, Slices
 from plimsoll.operators.tracks import shared_identities
-from plimsoll.workspace import materialize
+from plimsoll.workspace import materialize, materialize_measured
+
+MAX_SILENT_HOURS = 1.0
 
-MAX_SILENCE = HOUR
+_TILE_DEGREES = 1.5
 
-_TILE_MICROS, _TILE_DEGREES, _MARGIN_DEGREES = 6 * HOUR, 4, 0.5
+# Per pass, by what share the tiles are shifted and whether a ship may have turned. Places less than
+# a third of a tile apart share a tile in one of the first three, so all steady courses are linked
+# before a turn can claim their fixes.
+_PASSES = [(0, False), (1 / 3, False), (2 / 3, False), (0, True), (1 / 2, True)]
 
 # How far from its reckoned position a ship may turn up: the error of a fix, plus a drift per hour
-# of silence that grows with its speed, since it may have turned.
+# of silence, to which its speed is added if it may have turned.
 _FIX_ERROR_KM, _DRIFT_KMH, _UNKNOWN_SPEED_KMH = 0.25, 2.0, 40.0
 
-_PLACE = ["mmsi", "micros", "lat", "lon"]
-
 
 def split_shared_tracks(messages: DataFrame) -> DataFrame:
     """Every fix of the shared vessel ids, with the `track_id` of the single ship it is assigned to.
 
-    A track is named by the `msg_id` of its first fix. `track_fixes` counts its distinct fixes; a
-    stray position is a track of one. A ship that is silent for over an hour starts a new track.
+    A track is named by the `msg_id` of its first fix, and `track_fixes` counts its fixes; a stray
+    position is a track of one. A ship that is silent for over an hour starts a new track.
     """
     shared_ids = materialize(shared_identities(messages).where("shared").select("mmsi"))
-    kmh = F.when(known_speed(), F.col("speed") * (METRES_PER_NAUTICAL_MILE / 1000)).alias("kmh")
-    heading = F.when(known_course(), F.radians("course")).alias("heading")
-    mixed = materialize(fixes(messages.join(shared_ids, "mmsi", "left_semi"), kmh, heading))
-    distinct = materialize(
-        mixed.groupBy(*_PLACE).agg(
-            F.min("msg_id").alias("node"), *(F.min_by(name, "msg_id").alias(name) for name in ("kmh", "heading"))
-        )
+    unlinked = named(
+        kmh=F.when(known_speed(), F.col("speed") * (METRES_PER_NAUTICAL_MILE / 1000)),
+        heading=F.when(known_course(), F.radians("course")),
+        piece=F.col("msg_id"),
+        is_start=F.lit(True),
+        is_end=F.lit(True),
     )
-    labelled = materialize(with_components(distinct, _links(distinct)))
-    tracks = labelled.groupBy("component").agg(
-        F.min(F.struct("micros", "node"))["node"].alias("track_id"), F.count("*").alias("track_fixes")
+    mixed = fixes(messages.join(shared_ids, "mmsi", "left_semi"), *unlinked)
+    in_pieces, links = _pieces_and_links(mixed)
+
+    pieces = in_pieces.groupBy(F.col("piece").alias("node")).agg(*named(start=F.min("micros"), n_fixes=F.count("*")))
+    pieces = materialize(with_components(pieces, links))
+    tracks = pieces.groupBy("component").agg(
+        F.min_by("node", F.struct("start", "node")).alias("track_id"), F.sum("n_fixes").alias("track_fixes")
     )
-    assigned = lookup(labelled, tracks, ["component"]).select(*_PLACE, "track_id", "track_fixes")
-    return mixed.join(assigned, _PLACE, "left").select(
+    track_of_piece = lookup(pieces, tracks, ["component"]).selectExpr("node AS piece", "track_id", "track_fixes")
+    return in_pieces.join(materialize(track_of_piece), "piece", "left").select(
         "msg_id", "mmsi", F.timestamp_micros("micros").alias("event_time"), "lat", "lon", "track_id", "track_fixes"
     )
 
 
-def _links(distinct_fixes: DataFrame) -> DataFrame:
-    """Each fix `a` that is continued, with the fix `b` that continues it."""
-    own_period = floor_div("micros", _TILE_MICROS)
-    periods = F.sequence(own_period, floor_div(F.col("micros") + MAX_SILENCE, _TILE_MICROS))
-    tiled, at_home = distinct_fixes.withColumn("period", F.explode(periods)), F.col("period") == own_period
-    for axis in ("lat", "lon"):
-        first, own, last = (F.floor((F.col(axis) + side * _MARGIN_DEGREES) / _TILE_DEGREES) for side in (-1, 0, 1))
-        tiled = tiled.withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
-        at_home &= F.col(f"tile_{axis}") == own
-    claims = (
-        tiled.withColumn("at_home", at_home)
-        .groupBy("mmsi", "period", "tile_lat", "tile_lon")
-        .applyInArrow(_link_fixes, "a bigint, b bigint, misfit double")
+def _pieces_and_links(unlinked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All fixes with the `piece` that the first pass put them in, and the links that the others made between pieces."""
+    loose, n_loose = _link_in_tiles(unlinked, None, *_PASSES[0])
+    in_pieces = loose = loose.withColumn("piece", F.col("continues"))
+    links = []
+    for shift, may_turn in _PASSES[1:]:
+        loose, n_loose = _link_in_tiles(loose.where("is_start OR is_end"), n_loose, shift, may_turn)
+        links.append(loose.selectExpr("piece AS a", "continues AS b"))
+    return in_pieces, concat(*links)
+
+
+def _link_in_tiles(loose: DataFrame, n_loose: int | None, shift: float, may_turn: bool) -> tuple[DataFrame, int]:
+    """The fixes with the piece that each `continues`, or else its own, and how many are still loose."""
+    tile = {
+        "tile_y": F.floor(F.col("lat") / _TILE_DEGREES + shift),
+        "tile_x": F.pmod(F.floor(F.col("lon") / _TILE_DEGREES + shift), round(360 / _TILE_DEGREES)),
+    }
+    loose = loose.withColumn("continues", F.col("piece"))
+    tiled, keys, columns = loose.withColumns(tile), ["mmsi", *tile], loose.columns
+    linked, counts = materialize_measured(
+        Slices.plan(tiled, keys, ["micros", "msg_id"], identity=["msg_id"], n_rows=n_loose)
+        .assign(tiled)
+        .groupBy(*keys, SLICE)
+        .applyInArrow(lambda rows: _link(rows.select(columns), may_turn), loose.schema.toNullable()),
+        n_loose=F.count_if(F.col("is_start") | F.col("is_end")),
     )
-    # Two tiles can continue the same fix; the better fit keeps it, so that tracks never fork.
-    return claims.groupBy("a").agg(F.min(F.struct("misfit", "b"))["b"].alias("b"))
+    return linked, counts["n_loose"]
 
 
-def _link_fixes(tile: pa.Table) -> pa.Table:
-    """Link the tile's own fixes `b` to the fixes `a` that they continue. Places are east + north * 1j, in km."""
-    tile = tile.sort_by([("micros", "ascending"), ("node", "ascending")])
-    node, micros, lat, lon, kmh, heading = (
-        tile[name].to_numpy() for name in ("node", "micros", "lat", "lon", "kmh", "heading")
+def _link(rows: pa.Table, may_turn: bool) -> pa.Table:
+    """Link each start to the best open end before it. Places are complex numbers, east + north * 1j, in km."""
+    rows = rows.sort_by([("micros", "ascending"), ("msg_id", "ascending")])
+    micros, lat, lon, kmh, heading = (rows[name].to_numpy() for name in ("micros", "lat", "lon", "kmh", "heading"))
+    east = ((lon - lon[0] + 180) % 360 - 180) * math.cos(math.radians(lat[0]))
+    motion = zip(
+        ((micros - micros[0]) / HOUR).tolist(),
+        (KM_PER_DEGREE * (east + 1j * lat)).tolist(),
+        np.nan_to_num(kmh * (np.sin(heading) + 1j * np.cos(heading))).tolist(),
+        (_DRIFT_KMH + may_turn * np.nan_to_num(kmh, nan=_UNKNOWN_SPEED_KMH)).tolist(),
     )
-    place = KM_PER_DEGREE * ((lon - lon[0]) * np.cos(np.radians(lat)) + 1j * lat)
-    velocity = np.nan_to_num(kmh * (np.sin(heading) + 1j * np.cos(heading)))
-    drift = _DRIFT_KMH + np.nan_to_num(kmh, nan=_UNKNOWN_SPEED_KMH)
-
-    continued, misfit = np.full(len(node), -1), np.zeros(len(node))
-    track_ends = np.empty(0, np.int64)
-    for fix in range(len(node)):
-        track_ends = track_ends[micros[track_ends] >= micros[fix] - MAX_SILENCE]
-        hours = (micros[fix] - micros[track_ends]) / HOUR
-        error = np.abs(place[track_ends] + hours * (velocity[track_ends] + velocity[fix]) / 2 - place[fix])
-        fits = np.flatnonzero(error <= _FIX_ERROR_KM + hours * np.maximum(drift[track_ends], drift[fix]))
-        if fits.size:
-            best = fits[np.argmin(error[fits] + hours[fits] * _DRIFT_KMH)]
-            continued[fix], misfit[fix], track_ends[best] = track_ends[best], error[best], fix
-        else:
-            track_ends = np.append(track_ends, fix)
-    linked = (continued >= 0) & tile["at_home"].to_numpy()
-    return pa.table({"a": node[continued[linked]], "b": node[linked], "misfit": misfit[linked]})
+    state = {name: rows[name].to_numpy().tolist() for name in ("is_start", "is_end", "continues")}
+    is_start, is_end, continues = state.values()
+
+    open_ends = {}
+    for row, fix in enumerate(motion):
+        if is_start[row] and (best := _best_fit(fix, open_ends)) is not None:
+            del open_ends[best]
+            is_start[row], is_end[best], continues[row] = False, False, continues[best]
+        if is_end[row]:
+            open_ends[row] = fix
+    return pa.table({name: state.get(name, rows[name]) for name in rows.column_names})
+
+
+def _best_fit(fix: tuple, open_ends: dict[int, tuple]) -> int | None:
+    """The open end that leads to this fix most plausibly, if any can. Ends silent for too long are closed."""
+    time, place, velocity, drift = fix
+    best, least_cost = None, math.inf
+    for row, (end_time, end_place, end_velocity, end_drift) in list(open_ends.items()):
+        hours, moved = time - end_time, place - end_place
+        error = (abs(moved - hours * end_velocity) + abs(moved - hours * velocity)) / 2
+        cost = error + hours * _DRIFT_KMH
+        if hours > MAX_SILENT_HOURS:
+            del open_ends[row]
+        elif cost < least_cost and error <= _FIX_ERROR_KM + hours * max(drift, end_drift):
+            best, least_cost = row, cost
+    return best

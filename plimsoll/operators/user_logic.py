@@ -59,7 +59,9 @@ def flat_map_records(
     return rows.select("*", F.posexplode(items).alias("item_no", "item"))
 
 
-def map_partitions(rows: DataFrame, logic: Callable[..., Iterator[pa.RecordBatch]], schema: str, *args, **kwargs) -> DataFrame:
+def map_partitions(
+    rows: DataFrame, logic: Callable[..., Iterator[pa.RecordBatch]], schema: str, *args, **kwargs
+) -> DataFrame:
     """Call the generator `logic(batches, *args, **kwargs)` once per partition.
 
     Whatever it sets up before its loop serves all the partition's Arrow batches.

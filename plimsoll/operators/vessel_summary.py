@@ -20,7 +20,8 @@ def summarize_vessels(messages: DataFrame) -> DataFrame:
     """Per vessel id: its message types, the bounds of its valid positions and its mean known draught."""
     lat, draught = F.when(valid_position(), F.col("lat")), if_known("draught")
     usable = messages.select("mmsi", "type", lat.alias("lat"), "lon", draught.alias("draught"))
-    return fold_by_key(usable, "mmsi", _START, _add_message, _combine, _finish, _SCHEMA).withColumnRenamed("key", "mmsi")
+    summaries = fold_by_key(usable, "mmsi", _START, _add_message, _combine, _finish, _SCHEMA)
+    return summaries.withColumnRenamed("key", "mmsi")
 
 
 def _add_message(summary: dict, message: dict) -> dict:

@@ -19,7 +19,8 @@ def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def concat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored draught rows followed by the feed, their columns matched by name."""
     shared = ["mmsi", "timestamp", "type", "draught", "loaded"]
-    history = read_table(spark, data_dir, "draught_history").selectExpr("'history' AS source", "run_date", "date", *shared)
+    stored = read_table(spark, data_dir, "draught_history")
+    history = stored.selectExpr("'history' AS source", "run_date", "date", *shared)
     feed = read_messages(spark, data_dir).selectExpr("'feed' AS source", "msg_id", "lat", "lon", *shared)
     return messages.concat(history, feed).select(
         "source", "msg_id", "run_date", "mmsi", "timestamp", "date", "type", "lat", "lon", "draught", "loaded"

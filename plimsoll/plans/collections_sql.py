@@ -19,7 +19,8 @@ SELECT msg_id, make_timestamp(micros) AS event_time, row_number() OVER (ORDER BY
 FROM messages"""
 
 REPORTS_WITH_TOKENS = f"""
-SELECT * FROM (SELECT row_number() OVER (ORDER BY msg_id) - 1 AS idx, msg_id FROM ais_messages WHERE {present("draught")})
+SELECT *
+FROM (SELECT row_number() OVER (ORDER BY msg_id) - 1 AS idx, msg_id FROM ais_messages WHERE {present("draught")})
 JOIN (SELECT row_number() OVER (ORDER BY row_id) - 1 AS idx, row_id, value FROM sort_keys) USING (idx)"""
 
 EVEN_SHARDS = """
@@ -32,7 +33,8 @@ SELECT (row_number() OVER (ORDER BY m.received_at, msg_id) - 1)::INT AS position
 FROM ais_messages m WHERE {present("mmsi", "draught")} ORDER BY position LIMIT 20"""
 
 SORTED_SHARDS = """
-SELECT shard_id, row_number() OVER (PARTITION BY shard_id ORDER BY value NULLS FIRST, row_id) - 1 AS position, row_id, value
+SELECT shard_id, row_number() OVER (PARTITION BY shard_id ORDER BY value NULLS FIRST, row_id) - 1 AS position,
+       row_id, value
 FROM sort_keys"""
 
 SORTED_RUN = """
@@ -40,7 +42,8 @@ SELECT position, position // 2000 AS file_no, value
 FROM (SELECT row_number() OVER (ORDER BY value NULLS FIRST) - 1 AS position, value FROM sort_keys)"""
 
 MERGED_REPORTS = f"""
-SELECT row_number() OVER (ORDER BY mmsi NULLS FIRST, timestamp NULLS FIRST, side, draught NULLS FIRST) - 1 AS position, *
+SELECT row_number() OVER (ORDER BY mmsi NULLS FIRST, timestamp NULLS FIRST, side, draught NULLS FIRST) - 1 AS position,
+       *
 FROM (SELECT 'left' AS side, mmsi, timestamp, draught FROM draught_history
       UNION ALL SELECT 'right', mmsi, timestamp, draught::FLOAT FROM ais_messages WHERE {present("mmsi", "draught")})"""
 

@@ -1,6 +1,15 @@
 """What the queries in `draught` return, in DuckDB's SQL."""
 
-from plimsoll.plans.terms_sql import AS_DRAUGHT_COLUMNS, DRAUGHT_NAMES, MICROS, SERIES, known, lower_median, present, utc
+from plimsoll.plans.terms_sql import (
+    AS_DRAUGHT_COLUMNS,
+    DRAUGHT_NAMES,
+    MICROS,
+    SERIES,
+    known,
+    lower_median,
+    present,
+    utc,
+)
 
 _RUN_DATE = f"{utc('received_at')}::DATE + 1 AS run_date"
 

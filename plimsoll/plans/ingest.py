@@ -60,7 +60,8 @@ def unprocessed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkpoint_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each poll's run takes when progress is a single modification-time mark."""
-    return polling.follow_mark(read_table(spark, data_dir, "folder_listings"), f"{fresh_folder(spark, 'progress')}/mark.csv")
+    progress_path = f"{fresh_folder(spark, 'progress')}/mark.csv"
+    return polling.follow_mark(read_table(spark, data_dir, "folder_listings"), progress_path)
 
 
 def missed_files_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ folder AS (
     FROM feed_files WHERE content IS NOT NULL)"""
 
 _POLLS = f"""
-listings AS (SELECT {utc("polled_at")} AS polled_at, file_name, {utc("mtime")} AS mtime, size_bytes FROM folder_listings),
+listings AS (
+    SELECT {utc("polled_at")} AS polled_at, file_name, {utc("mtime")} AS mtime, size_bytes FROM folder_listings),
 polls AS (
     SELECT polled_at, lag(max(mtime), 1, TIMESTAMP '1970-01-01') OVER (ORDER BY polled_at) AS mark_before,
            max(mtime) AS mark_after, first(file_name ORDER BY mtime DESC, file_name) AS newest_file,
@@ -18,8 +19,9 @@ seen AS (SELECT *, mtime > mark_before AND mtime < mark_after AS taken FROM list
 
 FILE_STATUS = f"""
 WITH {_FOLDER}
-SELECT *, CASE WHEN epoch_us(mtime) / 1e6 <= (SELECT coalesce(arg_max(mtime, line_no), 0) FROM progress_marks) THEN 'done'
-               WHEN mtime = max(mtime) OVER () THEN 'held' ELSE 'due' END AS status,
+SELECT *,
+       CASE WHEN epoch_us(mtime) / 1e6 <= (SELECT coalesce(arg_max(mtime, line_no), 0) FROM progress_marks) THEN 'done'
+            WHEN mtime = max(mtime) OVER () THEN 'held' ELSE 'due' END AS status,
        row_number() OVER (ORDER BY mtime DESC, file_name) = 1 AS is_newest
 FROM folder"""
 

@@ -2,18 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plimsoll.plans.feed import feed_files
+from plimsoll.plans.feed import feed_folder
 from plimsoll.schema import DRAUGHT_COLUMNS, WEATHER_PARAMETERS
 from plimsoll.sources.tables import read_forecasts, stream_table
 from plimsoll.streaming import draught, feed, readings, vessels
-from plimsoll.workspace import fresh_folder, scratch
+from plimsoll.workspace import fresh_folder
 
 
 def stream_draught(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draught reports extracted from raw files as they appear in a folder."""
-    folder = scratch(spark, "feed")
-    feed_files(spark, data_dir, folder)
-    table = draught.stream_draught(spark, folder, fresh_folder(spark, "draught"))
+    table = draught.stream_draught(spark, feed_folder(spark, data_dir), fresh_folder(spark, "draught"))
     return table.select("file_name", "pos", *DRAUGHT_COLUMNS)
 
 

@@ -29,7 +29,8 @@ FROM (SELECT mmsi, count(*) AS n_messages FROM ais_messages WHERE mmsi IS NOT NU
 LEFT JOIN last_fix f USING (mmsi) LEFT JOIN last_reading r USING (mmsi)"""
 
 SESSIONS = f"""
-WITH heard AS (SELECT mmsi, epoch_us(received_at) AS t, count(*) AS n FROM ais_messages WHERE mmsi IS NOT NULL GROUP BY ALL),
+WITH heard AS (
+    SELECT mmsi, epoch_us(received_at) AS t, count(*) AS n FROM ais_messages WHERE mmsi IS NOT NULL GROUP BY ALL),
 gaps AS (SELECT *, t - lag(t) OVER (PARTITION BY mmsi ORDER BY t) AS gap FROM heard)
 SELECT mmsi, make_timestamp(min(t)) AS start_time, make_timestamp(max(t)) AS end_time, sum(n)::BIGINT AS n_messages
 FROM (SELECT *, count(*) FILTER (gap > {HALF_HOUR}) OVER (PARTITION BY mmsi ORDER BY t) AS session_no FROM gaps)

@@ -24,7 +24,8 @@ END"""
 
 def present(*names: str) -> str:
     """The message carries all these keys."""
-    return "(" + " AND ".join(f"""("{name}" IS NOT NULL OR list_contains(nil_keys, '{name}'))""" for name in names) + ")"
+    tests = (f"""("{name}" IS NOT NULL OR list_contains(nil_keys, '{name}'))""" for name in names)
+    return "(" + " AND ".join(tests) + ")"
 
 
 def known(measure: str) -> str:

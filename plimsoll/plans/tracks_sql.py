@@ -7,8 +7,8 @@ _LEGS = f"""{SERIES},
 legs AS (
     SELECT msg_id, mmsi, micros, lat, lon, coalesce(speed >= 0 AND speed < 0.5, false) AS still,
            lag(micros) OVER vessel AS last_micros, lag(lat) OVER vessel AS last_lat, lag(lon) OVER vessel AS last_lon,
-           lead(micros) OVER vessel AS next_micros, lead(lat) OVER vessel AS next_lat, lead(lon) OVER vessel AS next_lon,
-           lag(speed >= 0 AND speed < 0.5) OVER vessel AS last_still
+           lead(micros) OVER vessel AS next_micros, lead(lat) OVER vessel AS next_lat,
+           lead(lon) OVER vessel AS next_lon, lag(speed >= 0 AND speed < 0.5) OVER vessel AS last_still
     FROM track WINDOW vessel AS (PARTITION BY mmsi ORDER BY micros))"""
 
 

@@ -93,7 +93,8 @@ def wind_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_wave_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wave heights spread into the nodes that have none, such as those on the coast."""
-    return fill_gaps(read_forecasts(spark, data_dir), WEATHER_PARAMETERS["wave_height"]).withColumnRenamed("value", "wave_height")
+    filled = fill_gaps(read_forecasts(spark, data_dir), WEATHER_PARAMETERS["wave_height"])
+    return filled.withColumnRenamed("value", "wave_height")
 
 
 def storm_systems(spark: SparkSession, data_dir: str) -> DataFrame:

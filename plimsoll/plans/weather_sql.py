@@ -1,16 +1,30 @@
 """What the queries in `weather` return, in DuckDB's SQL, where a single statement can say it."""
 
-from plimsoll.plans.terms_sql import HALF_HOUR, KNOWN_SPEED, MESSAGES, NODES, PARAMETER_LIST, SERIES, SIX_HOURS, VALID_POSITION, WEATHER, present, utc
+from plimsoll.plans.terms_sql import (
+    HALF_HOUR,
+    KNOWN_SPEED,
+    MESSAGES,
+    NODES,
+    PARAMETER_LIST,
+    SERIES,
+    SIX_HOURS,
+    VALID_POSITION,
+    WEATHER,
+    present,
+    utc,
+)
 from plimsoll.schema import WEATHER_PARAMETERS
 
 _POSITIONED = present("lat", "lon", "timestamp")
 _NODE_VALUES = ", ".join(
-    f"last(value ORDER BY issued_at) FILTER (parameter_name = '{name}') AS {column}" for column, name in WEATHER_PARAMETERS.items()
+    f"last(value ORDER BY issued_at) FILTER (parameter_name = '{name}') AS {column}"
+    for column, name in WEATHER_PARAMETERS.items()
 )
 
 ENRICHED_MESSAGES = f"""
 WITH {MESSAGES}, {WEATHER}
-SELECT msg_id, mmsi, {", ".join(WEATHER_PARAMETERS)} FROM messages LEFT JOIN weather USING (msg_id) WHERE {_POSITIONED}"""
+SELECT msg_id, mmsi, {", ".join(WEATHER_PARAMETERS)}
+FROM messages LEFT JOIN weather USING (msg_id) WHERE {_POSITIONED}"""
 
 WAVE_HEIGHTS = f"SELECT msg_id, wave_height FROM ({ENRICHED_MESSAGES})"
 

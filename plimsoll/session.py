@@ -1,8 +1,5 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -22,19 +19,3 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or join a session. Leave `master` out under `spark-submit`."""
     builder = SparkSession.builder.appName("plimsoll").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-@contextmanager
-def overriding(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change some of a session's settings for the length of a block."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

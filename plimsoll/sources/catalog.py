@@ -1,11 +1,12 @@
 """Listings of message files. No file's content is read here."""
 
+import itertools
 import os
+import posixpath
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,14 +56,18 @@ Source = str | os.PathLike | Sequence[str] | DataFrame | Catalog
 
 
 def list_files(spark: SparkSession, source: Source) -> Catalog:
-    """Catalog a folder (not its subfolders), one file, a list of paths or a table with `path`."""
+    """Catalog a folder (not its subfolders), one file, a list of paths or a table with `path`.
+
+    A folder can only be listed in sequence, but the files' sizes and times are looked up in parallel.
+    """
     if isinstance(source, Catalog):
         return source
-    if isinstance(source, (str, os.PathLike)):
-        if files.is_folder(str(source)):
-            return _catalog(_path_table(spark, [source]).mapInArrow(_list_folders, _LISTING))
-        source = [source]
-    paths = source.select("path") if isinstance(source, DataFrame) else _path_table(spark, source)
+    if isinstance(source, DataFrame):
+        paths = source.select("path")
+    elif isinstance(source, (str, os.PathLike)):
+        paths = _path_table(spark, [source]).mapInArrow(_expand_folders, "path string")
+    else:
+        paths = _path_table(spark, source)
     spread = paths.repartition(spark.sparkContext.defaultParallelism, "path").distinct()
     return _catalog(spread.mapInArrow(_look_up_paths, _LISTING))
 
@@ -98,23 +103,23 @@ def _path_table(spark: SparkSession, paths: Iterable) -> DataFrame:
     return spark.createDataFrame(pa.table({"path": pa.array([files.absolute(path) for path in paths], pa.string())}))
 
 
-def _describe(path: str, found: fs.FileInfo) -> dict:
-    if not found.is_file:
-        return {"path": path}
-    return {"path": path, "mtime_micros": found.mtime_ns // 1000, "size_bytes": found.size}
-
-
-def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for folder in (path.rstrip("/") for batch in batches for path in batch["path"].to_pylist()):
-        finished = filter(files.is_finished, files.entries(folder))
-        found = [_describe(f"{folder}/{entry.base_name}", entry) for entry in finished]
-        yield from pa.Table.from_pylist(found, _ARROW_LISTING).to_batches(_LISTING_BATCH)
+def _expand_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        inside = (posixpath.join(path, name) for name in files.file_names(path))
+        for some in itertools.batched(inside if files.is_folder(path) else [path], _LISTING_BATCH):
+            yield pa.record_batch({"path": some})
 
 
 def _look_up_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [_describe(path, files.info(path)) for path in batch["path"].to_pylist()]
-        yield pa.RecordBatch.from_pylist(found, _ARROW_LISTING)
+        yield pa.RecordBatch.from_pylist(list(map(_look_up, batch["path"].to_pylist())), _ARROW_LISTING)
+
+
+def _look_up(path: str) -> dict:
+    found = files.info(path)
+    if not found.is_file:
+        return {"path": path}
+    return {"path": path, "mtime_micros": found.mtime_ns // 1000, "size_bytes": found.size}
 
 
 def _restore_file(folder: str, name: str, mtime_micros: int, content: bytes | None) -> dict:

@@ -73,6 +73,15 @@ def entries(folder: str) -> list[fs.FileInfo]:
     return system.get_file_info(fs.FileSelector(inner, allow_not_found=True))
 
 
+def file_names(folder: str) -> Iterator[str]:
+    """The names of the finished files directly in a folder. A mounted folder is never held in memory whole."""
+    if is_mounted(folder):
+        with os.scandir(locate(folder)[1]) as found:
+            yield from (entry.name for entry in found if entry.is_file() and not entry.name.startswith(_DRAFT_PREFIX))
+    else:
+        yield from (entry.base_name for entry in entries(folder) if is_finished(entry))
+
+
 def read(path: str, offset: int = 0, length: int | None = None) -> bytes:
     """Up to `length` bytes from `offset` on, or all the rest. The name's ending means nothing."""
     system, inner = locate(path)

@@ -131,8 +131,10 @@ def _headers(forms: list[tuple[int, int, int]], numbers: np.ndarray) -> pa.Array
     cells = np.empty((len(numbers), 9), np.uint8)
     cells[:, 0] = np.where(width == 0, first + numbers, first) & 0xFF
     cells[:, 1:] = (numbers << (64 - 8 * width) % 64).astype(">i8").view(np.uint8).reshape(-1, 8)
-    starts = 9 * np.arange(len(numbers))
-    return Block(cells.tobytes()).slices(starts, starts + 1 + width)
+    longest = 1 + width.max(initial=0)
+    content = cells[:, :longest][np.arange(longest) <= width[:, None]]
+    offsets = np.append(0, np.cumsum(1 + width)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(numbers), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
 
 
 def _numbers(values: pa.Array) -> np.ndarray:

@@ -1,51 +1,49 @@
-"""Extract draught reports from finished files as they appear in a folder."""
+"""Extract draught reports from finished files as they appear in a folder.
+
+The stream follows a table of arrivals and not the folder itself. Spark's own file source would pass
+over some names and old files, and would keep the name of every file ever seen in memory.
+"""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plimsoll.functions.paths import base_name
 from plimsoll.functions.time import utc_day
 from plimsoll.jobs.draught import read_draught_table, write_run
-from plimsoll.session import overriding
 from plimsoll.sources import files
-from plimsoll.sources.catalog import Catalog
+from plimsoll.sources.catalog import CATALOG_SCHEMA, Catalog, Source, list_files
 from plimsoll.sources.progress import Run
 from plimsoll.streaming.runner import drain
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_ANY_AGE = "100000d"
-
 
-def stream_draught(spark: SparkSession, folder: str, table: str, files_per_batch: int = 100_000) -> DataFrame:
+def stream_draught(spark: SparkSession, folder: Source, table: str, files_per_batch: int = 1_000_000) -> DataFrame:
     """Extract the files added since the last start, however old, and return the whole table.
 
-    A file is read once, so it must be complete when it appears; names beginning with `.` or `_`
-    count as unfinished. For files that grow in place, use `jobs.draught.ingest_new_files`.
+    A file is read once, so it must be complete when it appears. For files that grow in place, use
+    `jobs.draught.ingest_new_files`.
     """
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    arrivals = reader.options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=files_per_batch).load(files.literal_glob(folder))
-    # A stream's current time is the start of its batch, which a replay restores. So a replayed batch
-    # has the same labels and replaces its own output, even on another day.
-    listed = arrivals.select(
-        "path",
-        base_name("path").alias("file_name"),
-        F.col("modificationTime").alias("mtime"),
-        F.col("length").alias("size_bytes"),
-        utc_day(F.current_timestamp()).alias("run_date"),
-        F.unix_millis(F.current_timestamp()).alias("started"),
-    )
+    state = f"{files.absolute(table)}/_stream"
+    announce_new_files(spark, folder, f"{state}/arrivals", files_per_batch)
+    reader = spark.readStream.schema(CATALOG_SCHEMA).option("maxFilesPerTrigger", 1)
+    # A stream's current time is the start of its batch, which a replay restores. So a replayed
+    # batch has the same labels and replaces its own output, even on another day.
+    arrivals = reader.parquet(files.literal_glob(f"{state}/arrivals")).withColumn("started", F.current_timestamp())
 
     def extract(batch: DataFrame, batch_id: int) -> None:
-        # Spark repeats a batch's files if one of their names looks like a pattern.
-        catalog = Catalog.of(batch.distinct())
-        if labels := catalog.files.select("run_date", "started").first():
-            write_run(catalog, table, Run.labelled(labels.run_date, f"batch-{batch_id}-{labels.started}"))
-
-    # The stream only names the files, so it need not spend a task on every few of them.
-    listing_only = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": "0",
-    }
-    with overriding(spark, listing_only):
-        drain(listed, table, extract)
+        catalog = Catalog.of(batch)
+        if catalog.n_files:
+            run_date, started = catalog.files.select(utc_day("started"), F.unix_millis("started")).first()
+            write_run(catalog, table, Run.labelled(run_date, f"batch-{batch_id}-{started}"))
+
+    drain(arrivals, state, extract)
     return read_draught_table(spark, table)
+
+
+def announce_new_files(spark: SparkSession, folder: Source, arrivals: str, files_per_batch: int) -> None:
+    """Append the files that the table `arrivals` lacks to it, as one Parquet file per batch."""
+    files.make_folder(arrivals)
+    announced = spark.read.schema(CATALOG_SCHEMA).parquet(files.literal_glob(arrivals))
+    new = Catalog.of(list_files(spark, folder).files.where("size_bytes > 0").join(announced, "file_name", "left_anti"))
+    if new.n_files:
+        new.files.repartition(math.ceil(new.n_files / files_per_batch)).write.parquet(arrivals, mode="append")

@@ -2,11 +2,13 @@
 
 import datetime
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -36,10 +38,27 @@ def frame(spark, schema: str, rows: list) -> DataFrame:
 
 def message_frame(spark, messages: list[dict]) -> DataFrame:
     """Decoded messages, numbered in the order given."""
-    delivered = [{"msg_id": n, "shard_id": 0, "received_at": at(0), "nil_keys": []} | fields for n, fields in enumerate(messages)]
+    defaults = {"shard_id": 0, "received_at": at(0), "nil_keys": []}
+    delivered = [{"msg_id": number} | defaults | fields for number, fields in enumerate(messages)]
     return frame(spark, SCHEMAS["ais_messages"], delivered)
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -54,7 +73,8 @@ def run_sql(data_dir: str, statement: str) -> list[dict]:
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """Rows as dicts, with all times in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    in_utc = [field.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    utc = pa.timestamp("us", "UTC")
+    in_utc = [field.with_type(utc) if pa.types.is_timestamp(field.type) else field for field in table.schema]
     return table.cast(pa.schema(in_utc)).to_pylist()
 
 
@@ -64,7 +84,9 @@ def column(result: DataFrame, name: str, order: str = "msg_id") -> list:
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """Equal as multisets, with the same columns in the same order, and floats equal to nine digits."""
-    actual, expected = (sorted(rows if isinstance(rows, list) else records(rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = (
+        sorted(rows if isinstance(rows, list) else records(rows), key=_sort_key) for rows in (actual, expected)
+    )
     for found, wanted in zip(actual, expected):
         assert _same(found, wanted), f"\n   found {found}\nexpected {wanted}"
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"

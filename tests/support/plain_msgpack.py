@@ -79,7 +79,8 @@ def pack(value) -> bytes:
         value = Pairs(value.items())
     kind = KINDS[type(value)]
     if kind in ("map", "array"):
-        size, body = len(value), b"".join(map(pack, value if kind == "array" else [part for pair in value for part in pair]))
+        children = value if kind == "array" else [part for pair in value for part in pair]
+        size, body = len(value), b"".join(map(pack, children))
     else:
         body = value.encode() if kind == "string" else bytes(value)
         size = len(body) - (kind == "extension")
@@ -106,7 +107,9 @@ def unpack_file(content: bytes | None, file_name: str = "") -> tuple[list[Record
 
 def converted(value, column_type: str):
     if column_type == "string":
-        return {str: str, int: str, float: repr, bool: lambda flag: str(flag).lower()}.get(type(value), lambda _: None)(value)
+        if type(value) is bool:
+            return str(value).lower()
+        return str(value) if type(value) in (str, int, float) else None
     if type(value) is str and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", value):
         value = float(value)
     if type(value) not in (int, float):

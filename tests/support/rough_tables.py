@@ -21,9 +21,13 @@ TIMESTAMPS = [
     *("2024-03-01T00:00:00.1234567Z", "1969-12-31T23:59:59Z", "2024-03-01t00:00:00z", "2024-03-01T00:00:00Z\n"),
     *(" 2024-03-01T00:00:00Z", "2024-03-01", "２０２４-03-01T00:00:00Z", "T", "", None),
 ]
-IDS = ["111111111", "000000007", "7", "", " ", "200000005\n", "２00000005", "Ünknown", "\U0001f6a2", "\uffff", "it's \\ ${x}", None]
+IDS = ["111111111", "000000007", "7", "", " ", "200000005\n", "２00000005"]
+IDS += ["Ünknown", "\U0001f6a2", "\uffff", "it's \\ ${x}", None]
 MEASURES = [None, nan, inf, -inf, -0.0, 0.0, -3.0, 0.1, 0.6, 2.5, 7.0, 7.5, 21.3, 70.0]
-PLACES = [(50.25, -12.75), (50.3, -12.6), (0.0, -0.0), (-0.1, -0.1), (0.1, 0.25), (90.0, 180.0), (91.0, 181.0), (nan, 1.0), (50.0, None)]
+PLACES = [(50.25, -12.75), (50.3, -12.6), (0.0, -0.0), (-0.1, -0.1), (0.1, 0.25), (90.0, 180.0)]
+PLACES += [(91.0, 181.0), (nan, 1.0), (50.0, None)]
+NIL_KEYS = ["mmsi", "draught", "Draught", "lat", "lon", "timestamp", "destination", "other"]
+RAW_KEYS = ["mmsi", "mmsi", "draught", "draught", "type", "beam", "date", "Temperature", "é", "", 5, None, [1]]
 SENTENCES = [
     *("!*00", "!a*61\r\n\r\n!j*6a\n!j*6B", "!é*e9", "", "\n", "!a*61 ", ",,,,,,", ",,,,,wwwwwww"),
     *("!AIVDM,1,1,,A,13u?et,0*00", "!AIVDM,1,1,,B,1Xu?etP,0*00", "!AIVDM,1,1,,B,0000001é,0*00", None),
@@ -48,16 +52,18 @@ def write_rough_tables(source_dir: str, folder: Path) -> None:
         chance.shuffle(rows)
         (folder / f"{name}.parquet").mkdir()
         for part in range(3):
-            pq.write_table(pa.Table.from_pylist(rows[part::3], table.schema), folder / f"{name}.parquet" / f"{part}.parquet")
+            third = pa.Table.from_pylist(rows[part::3], table.schema)
+            pq.write_table(third, folder / f"{name}.parquet" / f"{part}.parquet")
 
 
 def _messages(chance: random.Random, given: list[dict]) -> list[dict]:
     pick = chance.choice
     odd = [
-        dict(zip(("lat", "lon"), pick(PLACES)), **{name: pick(MEASURES) for name in ("draught", "length", "beam", "speed", "course")})
+        dict(zip(("lat", "lon"), pick(PLACES)))
+        | {name: pick(MEASURES) for name in ("draught", "length", "beam", "speed", "course")}
         | {"mmsi": pick(IDS), "timestamp": pick(TIMESTAMPS), "nmea": pick(SENTENCES), "device": pick(["rx", "", None])}
-        | {"destination": pick(["", None]), "ship_type": pick([None, -200, 0, 70, 8010, 70000]), "loaded": pick([None, 0, 1, 2, 3])}
-        | {"nil_keys": chance.choices(["mmsi", "draught", "Draught", "lat", "lon", "timestamp", "destination", "other"], k=2)}
+        | {"destination": pick(["", None]), "ship_type": pick([None, -200, 0, 70, 8010, 70000])}
+        | {"loaded": pick([None, 0, 1, 2, 3]), "nil_keys": chance.choices(NIL_KEYS, k=2)}
         for _ in range(300)
     ]
     busy_id = [
@@ -66,7 +72,8 @@ def _messages(chance: random.Random, given: list[dict]) -> list[dict]:
         for minute in range(0, 2000, 2)
         if not 900 < minute < 932
     ]
-    copies = [{"mmsi": "111111111", "timestamp": stamp(100), "lat": 50.21, "lon": -12.7, "draught": 4.0, "received_at": at(101)}] * 400
+    repeated = {"mmsi": "111111111", "timestamp": stamp(100), "lat": 50.21, "lon": -12.7, "draught": 4.0}
+    copies = [repeated | {"received_at": at(101)}] * 400
     edges_of_the_world = [
         {"mmsi": mmsi, "timestamp": stamp(minute), "lat": lat, "lon": lon, "draught": draught}
         for mmsi, minute, lat, lon, draught in [
@@ -82,17 +89,20 @@ def _messages(chance: random.Random, given: list[dict]) -> list[dict]:
     hull_chain = [{"mmsi": f"4000000{(link + 1) // 2:02d}", "eu_id": f"900000{link // 2:02d}"} for link in range(90)]
     first_id = max(row["msg_id"] for row in given) + 1
     return [
-        {"msg_id": first_id + 1000 * number, "shard_id": pick([-1, 2**40, 2**40]), "nil_keys": [], "received_at": at(chance.randrange(0, 3000, 30))} | row
+        {"msg_id": first_id + 1000 * number, "shard_id": pick([-1, 2**40, 2**40]), "nil_keys": []}
+        | {"received_at": at(chance.randrange(0, 3000, 30))}
+        | row
         for number, row in enumerate(odd + busy_id + copies + edges_of_the_world + hull_chain)
     ]
 
 
 def _files(chance: random.Random, given: list[dict]) -> list[dict]:
     values = [None, True, 0, 257, -40, 2**40, 2**64 - 1, 7.0, 21.3, nan, "7", "-7.5", "5.0", "1e3", " 7", "", "é"]
-    values += [b"7", [7], {"mmsi": 1}, Extension(b"\x01ab"), Encoded(b"\xca\x40\xf0\x00\x00"), Encoded(b"\xd3" + bytes(7) + b"\x05")]
+    values += [b"7", [7], {"mmsi": 1}, Extension(b"\x01ab")]
+    values += [Encoded(b"\xca\x40\xf0\x00\x00"), Encoded(b"\xd3" + bytes(7) + b"\x05")]
 
     def odd_map() -> Pairs:
-        keys = chance.choices(["mmsi", "mmsi", "draught", "draught", "type", "beam", "date", "Temperature", "é", "", 5, None, [1]], k=7)
+        keys = chance.choices(RAW_KEYS, k=7)
         located = [*zip(("lat", "lon"), chance.choice(PLACES)), ("timestamp", chance.choice(TIMESTAMPS))]
         return Pairs([(key, chance.choice(values)) for key in keys] + located[: chance.choice([0, 2, 3, 3])])
 
@@ -103,7 +113,9 @@ def _files(chance: random.Random, given: list[dict]) -> list[dict]:
         "a:b+c [1] %20.json": odd_maps(40),
         "archive.gz": b"".join(map(pack, [*values, {}])) + odd_maps(3),
         "large": odd_maps(2100),
-        "large with a long record": odd_maps(20) + pack({"mmsi": 1, "draught": 1, "nested": odd_maps(150)}) + odd_maps(50),
+        "large with a long record": (
+            odd_maps(20) + pack({"mmsi": 1, "draught": 1, "nested": odd_maps(150)}) + odd_maps(50)
+        ),
         "large and invalid": odd_maps(120) + b"\x81\xa1a\xa2\xff\xfe" + odd_maps(120),
         "large and truncated": odd_maps(120) + b"\xdb\xff\xff\xff\xff" + odd_maps(60),
         "invalid before truncated": b"\x93\xa1\xff",
@@ -122,7 +134,8 @@ def _files(chance: random.Random, given: list[dict]) -> list[dict]:
 
 def _listings(chance: random.Random, given: list[dict]) -> list[dict]:
     return [
-        {"polled_at": at(10_000 + poll), "file_name": name, "mtime": at(chance.randrange(5)), "size_bytes": chance.randrange(3)}
+        {"polled_at": at(10_000 + poll), "file_name": name}
+        | {"mtime": at(chance.randrange(5)), "size_bytes": chance.randrange(3)}
         for poll in range(20)
         for name in chance.sample(IDS[:-1], 3)
     ]
@@ -149,7 +162,8 @@ def _forecasts(chance: random.Random, given: list[dict]) -> list[dict]:
 def _history(chance: random.Random, given: list[dict]) -> list[dict]:
     odd = [
         {"run_date": datetime.date(2024, 3, chance.choice([1, 2, 20])), "mmsi": chance.choice(IDS)}
-        | {"timestamp": chance.choice(TIMESTAMPS), "draught": chance.choice(MEASURES), "date": chance.choice(["", None])}
+        | {"timestamp": chance.choice(TIMESTAMPS), "draught": chance.choice(MEASURES)}
+        | {"date": chance.choice(["", None])}
         for _ in range(200)
     ]
     return odd + odd[:40] + given[:1] * 200
@@ -157,4 +171,7 @@ def _history(chance: random.Random, given: list[dict]) -> list[dict]:
 
 def _sort_keys(chance: random.Random, given: list[dict]) -> list[dict]:
     values = [*IDS, "e\u0301", "\u00e9", "\0", "x" * 300, *["same"] * 12]
-    return [{"row_id": 10**6 + 3 * number, "shard_id": chance.choice([-1, 7, 7]), "value": chance.choice(values)} for number in range(4000)]
+    return [
+        {"row_id": 10**6 + 3 * number, "shard_id": chance.choice([-1, 7, 7]), "value": chance.choice(values)}
+        for number in range(4000)
+    ]

@@ -11,8 +11,7 @@ from plimsoll.functions.fields import present_keys
 from plimsoll.operators import collections, messages, user_logic
 from plimsoll.operators.components import with_components
 from plimsoll.operators.medians import lower_medians
-from plimsoll.session import overriding
-from tests.support.frames import assert_same_rows, column, frame, message_frame, records
+from tests.support.frames import assert_same_rows, column, frame, message_frame, overriding, records
 
 
 def test_floor_division_is_exact_and_rounds_down(spark):
@@ -37,7 +36,8 @@ def test_a_local_list_is_spread_over_even_shards(spark):
 
 def test_shards_sort_stably_by_a_computed_key(spark):
     rows = frame(spark, "row_id int, shard int, value string", [(n, 0, value) for n, value in enumerate("bAaB")])
-    assert column(collections.sort_shards(rows, "shard", F.lower("value"), ["row_id"]), "value", "position") == [*"AabB"]
+    ordered = collections.sort_shards(rows, "shard", F.lower("value"), ["row_id"])
+    assert column(ordered, "value", "position") == [*"AabB"]
 
 
 def test_groups_are_chunked_by_a_computed_key(spark, tiny_limits):
@@ -54,7 +54,8 @@ def test_medians_take_the_lower_middle_and_skip_nulls(spark, tiny_limits):
 
 def test_long_chains_and_hubs_are_each_one_component(spark, tiny_limits):
     chain, hub = [(n, n + 1) for n in range(599)], [(600, n) for n in range(600, 900)]
-    labelled = with_components(spark.range(901).toDF("node"), frame(spark, "a bigint, b bigint", chain + hub + chain[:9]))
+    edges = frame(spark, "a bigint, b bigint", chain + hub + chain[:9])
+    labelled = with_components(spark.range(901).toDF("node"), edges)
     sizes = labelled.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("size"))
     assert column(sizes, "size", "first") == [600, 300, 1]
 
@@ -76,7 +77,8 @@ def test_filling_a_default_again_alters_no_message(spark):
 
 
 def test_sparse_messages_fit_the_draught_table(spark):
-    sparse = frame(spark, "mmsi int, draught string, scaled boolean, extra int", [(257, "7", True, 1), (1, "x", None, 1)])
+    schema = "mmsi int, draught string, scaled boolean, extra int"
+    sparse = frame(spark, schema, [(257, "7", True, 1), (1, "x", None, 1)])
     rows = records(messages.as_draught_rows(sparse))
     assert [{name: value for name, value in row.items() if value is not None} for row in rows] == [
         {"draught": 7.0, "mmsi": "257", "scaled": "true"},

@@ -114,9 +114,9 @@ def test_the_stream_takes_only_added_files_and_replays_without_repeats(spark, tm
         put_file(feed, f"2024-03-01T00:00+00:00 {number}", [report(number)])
     stream_draught(spark, str(feed), str(table), files_per_batch=1)
     # Without its commit record the last batch counts as interrupted.
-    for path in (table / "_checkpoint/commits").glob("*1*"):
+    for path in (table / "_stream/_checkpoint/commits").glob("*1*"):
         path.unlink()
-    put_file(feed, "very old [1]", [report(3)], mtime=1)
+    put_file(feed, "_very old [1]", [report(3)], mtime=1)
     stream_draught(spark, str(feed), str(table))
     assert stored_ids(spark, table) == [1, 2, 3]
 

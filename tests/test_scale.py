@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from plimsoll import settings
 from plimsoll.operators import series
+from plimsoll.operators.interpolation import interpolate
 from plimsoll.operators.slices import SLICE, Slices
 from plimsoll.plans import collections, draught, messages, tracks, weather
-from plimsoll.session import overriding
+from plimsoll.sources.tables import SCHEMAS
 from plimsoll.workspace import materialize
+from tests.support.frames import at, frame, overriding
 
 N_ROWS = 600_000
 
@@ -34,7 +36,9 @@ def largest_group(rows: DataFrame, *keys: str) -> int:
 def skewed_feed(spark, hot_micros: str) -> DataFrame:
     """A third of the rows belong to one vessel id."""
     return spark.range(N_ROWS).selectExpr(
-        "id AS msg_id", "IF(id % 3 = 0, 'hot', string(id % 3000)) AS mmsi", f"IF(id % 3 = 0, {hot_micros}, id) AS micros"
+        "id AS msg_id",
+        "IF(id % 3 = 0, 'hot', string(id % 3000)) AS mmsi",
+        f"IF(id % 3 = 0, {hot_micros}, id) AS micros",
     )
 
 
@@ -76,6 +80,23 @@ def test_weather_is_broadcast_only_below_its_size_limit(spark, rough_dir):
     assert "Python" not in small + large
 
 
+def test_a_crowded_tile_is_split_over_tasks_when_the_grid_is_shuffled(spark):
+    in_one_harbour = spark.range(N_ROWS, numPartitions=8).selectExpr(
+        "id AS micros", "IF(id % 3 = 0, 0D, id % 89) AS lat", "IF(id % 3 = 0, 0D, id % 179) AS lon"
+    )
+    like_a_large_job = {
+        settings.MAX_BROADCAST_BYTES.key: "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k",
+    }
+    with overriding(spark, like_a_large_job):
+        grid = frame(spark, SCHEMAS["weather_nodes"], [("Temperature", at(0), 0.0, 0.0, at(0), 280.0)])
+        counted = interpolate(in_one_harbour, grid, micros="micros").agg(F.count("temperature"))
+        counted.collect()
+    assert "SortMergeJoin(skew=true)" in plan_of(counted)
+
+
 def test_scans_read_only_what_they_need(spark, rough_dir):
     narrow = plan_of(messages.filter_draught(spark, rough_dir), "formatted")
     assert "ReadSchema: struct<msg_id:bigint,nil_keys:array<string>,draught:double>" in narrow

@@ -82,7 +82,8 @@ def test_a_fix_that_comes_later_locates_a_reading_across_midnight(deliver):
 
 
 def test_a_late_message_joins_two_sessions(deliver):
-    assert deliver(vessels.track_sessions, [{"mmsi": "a", "received_at": at(minute)} for minute in (-20, 40)]).count() == 2
+    an_hour_apart = [{"mmsi": "a", "received_at": at(minute)} for minute in (-20, 40)]
+    assert deliver(vessels.track_sessions, an_hour_apart).count() == 2
     assert records(deliver(vessels.track_sessions, [{"mmsi": "a", "received_at": at(10)}])) == [
         {"mmsi": "a", "start_time": at(-20), "end_time": at(40), "n_messages": 3}
     ]

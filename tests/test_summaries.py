@@ -33,8 +33,8 @@ def test_sketches_of_separate_days_combine_without_the_messages(spark, tmp_path)
 
 
 def test_quantiles_are_reported_draughts_of_about_the_right_rank(spark, data_dir):
-    statement = f"SELECT ship_type, list_sort(list(draught)) AS found FROM ais_messages WHERE {known('draught')} GROUP BY 1"
-    exact = {row["ship_type"]: row["found"] for row in run_sql(data_dir, statement)}
+    statement = f"SELECT ship_type, list(draught) AS found FROM ais_messages WHERE {known('draught')} GROUP BY 1"
+    exact = {row["ship_type"]: sorted(row["found"]) for row in run_sql(data_dir, statement)}
     rows = records(messages.approx_draught_quantiles(spark, data_dir))
     assert len(rows) == len(exact)
     for row in rows:

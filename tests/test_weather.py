@@ -87,7 +87,8 @@ def test_gaps_are_filled_ring_by_ring_whatever_the_tiles(spark, data_dir):
         values |= means
         filled_in |= dict.fromkeys(means, sweep)
     expected = [
-        place(node, "valid_time") | {"wave_height": values[node], "round_no": sweep} for node, sweep in filled_in.items()
+        place(node, "valid_time") | {"wave_height": values[node], "round_no": sweep}
+        for node, sweep in filled_in.items()
     ]
     assert_same_rows(weather.fill_wave_gaps(spark, data_dir), expected)
     in_small_tiles = fill_gaps(read_forecasts(spark, data_dir), "Wave Height", tile=8, margin=6)
