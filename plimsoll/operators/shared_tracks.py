@@ -7,10 +7,11 @@ cut, and the pieces are joined into whole tracks as connected components.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plimsoll.functions.columns import named
@@ -21,7 +22,7 @@ from plimsoll.operators.components import with_components
 from plimsoll.operators.joins import lookup
 from plimsoll.operators.messages import concat
 from plimsoll.operators.series import fixes
-from plimsoll.operators.slices import SLICE, Slices
+from plimsoll.operators.slices import SLICE, Slices, slice_count
 from plimsoll.operators.tracks import shared_identities
 from plimsoll.workspace import materialize, materialize_measured
 
@@ -38,6 +39,9 @@ _PASSES = [(0, False), (1 / 3, False), (2 / 3, False), (0, True), (1 / 2, True)]
 # of silence, to which its speed is added if it may have turned.
 _FIX_ERROR_KM, _DRIFT_KMH, _UNKNOWN_SPEED_KMH = 0.25, 2.0, 40.0
 
+# A fix's time in hours, its place and velocity as east + north * 1j, and its drift per hour.
+Motion = tuple[float, complex, complex, float]
+
 
 def split_shared_tracks(messages: DataFrame) -> DataFrame:
     """Every fix of the shared vessel ids, with the `track_id` of the single ship it is assigned to.
@@ -80,47 +84,58 @@ def _pieces_and_links(unlinked: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _link_in_tiles(loose: DataFrame, n_loose: int | None, shift: float, may_turn: bool) -> tuple[DataFrame, int]:
     """The fixes with the piece that each `continues`, or else its own, and how many are still loose."""
-    tile = {
-        "tile_y": F.floor(F.col("lat") / _TILE_DEGREES + shift),
-        "tile_x": F.pmod(F.floor(F.col("lon") / _TILE_DEGREES + shift), round(360 / _TILE_DEGREES)),
-    }
     loose = loose.withColumn("continues", F.col("piece"))
-    tiled, keys, columns = loose.withColumns(tile), ["mmsi", *tile], loose.columns
+    tiled, columns = loose.withColumns(_place_in_tile(shift)), loose.columns
+    # Most tiles hold few fixes, so they are handed to Python in lots about the size of a slice.
+    lot = F.pmod("tile", slice_count(loose.sparkSession)).alias("lot")
     linked, counts = materialize_measured(
-        Slices.plan(tiled, keys, ["micros", "msg_id"], identity=["msg_id"], n_rows=n_loose)
+        Slices.plan(tiled, ["tile"], ["micros", "msg_id"], identity=["msg_id"], n_rows=n_loose)
         .assign(tiled)
-        .groupBy(*keys, SLICE)
-        .applyInArrow(lambda rows: _link(rows.select(columns), may_turn), loose.schema.toNullable()),
+        .groupBy(lot, SLICE)
+        .applyInArrow(lambda rows: _link(rows, may_turn).select(columns), loose.schema.toNullable()),
         n_loose=F.count_if(F.col("is_start") | F.col("is_end")),
     )
     return linked, counts["n_loose"]
 
 
+def _place_in_tile(shift: float) -> dict[str, Column]:
+    """A number for the vessel id and the `tile` of a fix, and how many km `east` and `north` in it the fix lies."""
+    y, x = (F.col(axis) / _TILE_DEGREES + shift for axis in ("lat", "lon"))
+    row, column, side_km = F.floor(y), F.floor(x), _TILE_DEGREES * KM_PER_DEGREE
+    return {
+        "tile": F.xxhash64("mmsi", row, F.pmod(column, round(360 / _TILE_DEGREES))),
+        "east": (x - column) * side_km * F.cos(F.radians((row + (0.5 - shift)) * _TILE_DEGREES)),
+        "north": (y - row) * side_km,
+    }
+
+
 def _link(rows: pa.Table, may_turn: bool) -> pa.Table:
-    """Link each start to the best open end before it. Places are complex numbers, east + north * 1j, in km."""
-    rows = rows.sort_by([("micros", "ascending"), ("msg_id", "ascending")])
-    micros, lat, lon, kmh, heading = (rows[name].to_numpy() for name in ("micros", "lat", "lon", "kmh", "heading"))
-    east = ((lon - lon[0] + 180) % 360 - 180) * math.cos(math.radians(lat[0]))
-    motion = zip(
-        ((micros - micros[0]) / HOUR).tolist(),
-        (KM_PER_DEGREE * (east + 1j * lat)).tolist(),
-        np.nan_to_num(kmh * (np.sin(heading) + 1j * np.cos(heading))).tolist(),
-        (_DRIFT_KMH + may_turn * np.nan_to_num(kmh, nan=_UNKNOWN_SPEED_KMH)).tolist(),
+    """Link each start to the best open end before it in its tile."""
+    rows = rows.sort_by([(name, "ascending") for name in ("tile", "micros", "msg_id")])
+    tile, is_start, is_end, continues = (
+        rows[name].to_numpy().tolist() for name in ("tile", "is_start", "is_end", "continues")
     )
-    state = {name: rows[name].to_numpy().tolist() for name in ("is_start", "is_end", "continues")}
-    is_start, is_end, continues = state.values()
-
     open_ends = {}
-    for row, fix in enumerate(motion):
+    for row, fix in enumerate(_motions(rows, may_turn)):
+        if tile[row] != tile[row - 1]:
+            open_ends.clear()
         if is_start[row] and (best := _best_fit(fix, open_ends)) is not None:
             del open_ends[best]
             is_start[row], is_end[best], continues[row] = False, False, continues[best]
         if is_end[row]:
             open_ends[row] = fix
-    return pa.table({name: state.get(name, rows[name]) for name in rows.column_names})
+    unchanged = dict(zip(rows.column_names, rows.columns))
+    return pa.table(unchanged | {"is_start": is_start, "is_end": is_end, "continues": continues})
+
+
+def _motions(rows: pa.Table, may_turn: bool) -> Iterator[Motion]:
+    micros, east, north, kmh, heading = map(np.asarray, rows.select(["micros", "east", "north", "kmh", "heading"]))
+    velocity = np.nan_to_num(kmh * (np.sin(heading) + 1j * np.cos(heading)))
+    drift = _DRIFT_KMH + may_turn * np.nan_to_num(kmh, nan=_UNKNOWN_SPEED_KMH)
+    return zip((micros / HOUR).tolist(), (east + 1j * north).tolist(), velocity.tolist(), drift.tolist())
 
 
-def _best_fit(fix: tuple, open_ends: dict[int, tuple]) -> int | None:
+def _best_fit(fix: Motion, open_ends: dict[int, Motion]) -> int | None:
     """The open end that leads to this fix most plausibly, if any can. Ends silent for too long are closed."""
     time, place, velocity, drift = fix
     best, least_cost = None, math.inf

@@ -99,6 +99,7 @@ class Slices:
             return rows.withColumns(local)
 
         # `counts` has a row per cut and one per large group, so it is safe to order and to broadcast.
+        # The key that is always true spares Spark's warning about a window without any.
         in_group = Window.partitionBy(*self.keys, F.col(SLICE) >= 0)
         earlier = in_group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         counts = (
@@ -116,6 +117,12 @@ class Slices:
         return F.sort_array(F.from_json(F.lit(json.dumps(self.cuts)), ArrayType(self.cut_type)))
 
 
+def slice_count(spark: SparkSession) -> int:
+    """Into how many slices a large table is cut: several per shuffle partition, so that hashing balances them."""
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(_SLICES_PER_PARTITION * n_partitions, max(n_partitions, _ENOUGH_SLICES))
+
+
 def _group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
@@ -125,9 +132,6 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ide
     spark = rows.sparkSession
     slice_rows = MIN_SLICE_ROWS.get(spark)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_slices = min(_SLICES_PER_PARTITION * n_partitions, max(n_partitions, _ENOUGH_SLICES))
-
     is_sampled = F.xxhash64(*identity) <= 2**64 * stride // slice_rows - 2**63 - 1
     sample = rows.where(is_sampled).select(*keys, *order).persist()
     try:
@@ -136,7 +140,7 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ide
             return []
         cuts = F.filter("points", lambda _, place: (place > 0) & (place % stride == 0))
         return (
-            sample.sample(min(1.0, stride * n_slices / n_sampled), seed=0)
+            sample.sample(min(1.0, stride * slice_count(spark) / n_sampled), seed=0)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list(F.struct(*keys, *order))).alias("points"))
             .where(F.size("points") >= 2 * stride)

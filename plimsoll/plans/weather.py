@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plimsoll.jobs import enrichment, forecasts
-from plimsoll.jobs.outcome import Outcome
 from plimsoll.operators import exposure, regions, weather_checks
 from plimsoll.operators.gap_filling import fill_gaps
 from plimsoll.operators.interpolation import interpolate, interpolate_direction
@@ -36,17 +35,13 @@ def interpolate_wind_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.select("msg_id", column, "steadiness")
 
 
-def weather_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest of the files to which the positioned raw messages are written with their weather."""
-    manifest = _enrich_feed(spark, data_dir).rows
-    return manifest.selectExpr("file_name AS out_file", "n_records", "size_bytes AS n_bytes", "sha256")
-
-
 def enrich_archive_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positioned raw messages, rewritten with their weather and read back from the new files."""
+    folder, out = feed_folder(spark, data_dir), fresh_folder(spark, "enriched")
+    written = enrichment.enrich_archive(spark, folder, read_forecasts(spark, data_dir), out).written
     own_fields = pick(MESSAGE_FIELDS, "mmsi", "timestamp", "lat", "lon")
     scan = Scan(own_fields | dict.fromkeys(WEATHER_PARAMETERS.values(), "double"), ["keys"], on_fault="fail")
-    return read_records(_enrich_feed(spark, data_dir).written, scan).select(
+    return read_records(written, scan).select(
         F.col("file_name").alias("out_file"),
         *own_fields,
         F.size("keys").alias("n_keys"),
@@ -118,10 +113,5 @@ def speed_by_draught_and_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.speed_by_draught_and_waves(read_messages(spark, data_dir), read_forecasts(spark, data_dir))
 
 
-def _enrich_feed(spark: SparkSession, data_dir: str) -> Outcome:
-    weather, out = read_forecasts(spark, data_dir), fresh_folder(spark, "enriched")
-    return enrichment.enrich_archive(spark, feed_folder(spark, data_dir), weather, out)
-
-
 def _positioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return having(read_messages(spark, data_dir), POSITIONED).select("msg_id", "mmsi", *POSITIONED)

@@ -29,9 +29,9 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a time zone far from UTC, on which no result may depend."""
+    """A session in a time zone far from UTC, on which no result may depend. A failed task is tried again."""
     session = build_session(
-        "local[4]",
+        "local[4, 2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Chatham",

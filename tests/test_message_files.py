@@ -4,6 +4,7 @@ import hashlib
 import json
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -107,6 +108,29 @@ def test_a_failed_write_leaves_the_earlier_files_whole(spark, tmp_path):
     assert contents(tmp_path) == {"0": pack("earlier")}
 
 
+def test_tasks_that_die_while_writing_or_publishing_do_no_harm(spark, tmp_path, monkeypatch):
+    move = files.move
+
+    def die_in_first_attempt():
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    def encode_or_die(batch):
+        if batch["id"][0].as_py() % 15_000:
+            die_in_first_attempt()
+        return {"record": encode_values(batch["id"])}
+
+    def move_and_die(source, target):
+        move(source, target)
+        die_in_first_attempt()
+
+    monkeypatch.setattr(files, "move", move_and_die)
+    rows = spark.range(30_000, numPartitions=2).selectExpr("id", "id DIV 12000 AS file_no", "id DIV 15000 AS part")
+    written = write_files(rows, f"{tmp_path}/%s", ["id"], Encoding(["id"], encode_or_die))
+    assert column(written.files, "n_records", "file_no") == [12_000, 12_000, 6_000]
+    assert [value for name in sorted(contents(tmp_path)) for value in values_in(tmp_path / name)] == list(range(30_000))
+
+
 def test_exported_messages_read_back_with_nil_and_absent_apart(spark, tmp_path, tiny_limits):
     few = [{"shard_id": 9, "mmsi": "7", "nil_keys": ["draught"]}, {"shard_id": 9}]
     many = [{"shard_id": -1, "type": number, "lat": 0.5, "scaled": True} for number in range(200)]

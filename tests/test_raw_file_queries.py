@@ -9,7 +9,7 @@ from plimsoll.plans import archive, ingest, streams, weather
 from plimsoll.schema import WEATHER_PARAMETERS
 from plimsoll.sources.tables import read_forecasts
 from tests.support.folders import draught_rows, feed, messages_of
-from tests.support.frames import assert_same_rows, frame, records, table_rows
+from tests.support.frames import assert_same_rows, frame, table_rows
 from tests.support.plain_msgpack import KINDS, instant
 
 MAIN_FIELDS = {"mmsi": "string", "timestamp": "string", "type": "int", "lat": "double", "lon": "double"}
@@ -178,4 +178,3 @@ def test_raw_messages_get_the_weather_of_decoded_ones(spark, data_dir):
     decoded = frame(spark, "mmsi string, timestamp string, lat double, lon double, n_keys int", positioned)
     expected = interpolate(decoded, read_forecasts(spark, data_dir))
     assert_same_rows(weather.enrich_archive_weather(spark, data_dir).drop("out_file"), expected)
-    assert sum(row["n_records"] for row in records(weather.weather_pipeline(spark, data_dir))) == len(positioned)
