@@ -111,7 +111,7 @@ def _stream_draught(spark: SparkSession, options: argparse.Namespace) -> DataFra
 
 def _enrich(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Add weather to the messages that have a position and a time."""
-    source, weather = _source(options), spark.read.parquet(files.absolute(options.weather))
+    source, weather = _source(options), spark.read.parquet(files.qualified(options.weather))
     if options.ledger:
         return enrichment.enrich_new_files(spark, source, weather, options.output, options.ledger, not options.drain)
     return enrichment.enrich_archive(spark, source, weather, options.output)
@@ -152,5 +152,5 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     result = named_queries()[options.name](spark, options.data_dir)
     if not options.output:
         return result
-    result.write.parquet(files.absolute(options.output))
+    result.write.parquet(files.qualified(options.output))
     return spark.read.parquet(files.literal_glob(options.output))

@@ -91,7 +91,7 @@ def write_batch(batch: Batch, table: str) -> Outcome:
 
 def write_run(catalog: Catalog, table: str, run: Run, run_no: int | None = None) -> Outcome:
     """Write the draught rows of these files as one run. If none has content, the table is not touched."""
-    spark, table = catalog.files.sparkSession, files.absolute(table)
+    spark, table = catalog.files.sparkSession, files.qualified(table)
     report = fault_report(table) if catalog.n_bytes else fresh_folder(spark, "faults")
     reports = read_records(catalog, Scan(DRAUGHT_FIELDS, require=DRAUGHT_REPORT, report=report))
     rows = as_draught_rows(reports, "file_name", "pos", F.lit(run_no).cast("int").alias("run_no"))

@@ -23,7 +23,7 @@ def write_run_dates(rows: DataFrame, table: str, run_id: str | None = None) -> s
     """Replace the folder of each `run_date` that has rows, leaving all others. Returns the run's id."""
     run_id = Run.labelled(run_id=run_id).run_id
     labelled = rows.withColumn("run_id", F.lit(run_id)).hint("rebalance", "run_date")
-    labelled.write.option("partitionOverwriteMode", "dynamic").parquet(files.absolute(table), "overwrite", "run_date")
+    labelled.write.option("partitionOverwriteMode", "dynamic").parquet(files.qualified(table), "overwrite", "run_date")
     return run_id
 
 

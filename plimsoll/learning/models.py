@@ -42,8 +42,13 @@ def fit_saved(estimator: Estimator, training: DataFrame, key: Sequence[str], fol
         model = estimator.fit(laid_out)
     finally:
         laid_out.unpersist()
-    model.save(f"{folder}/model")
-    return type(model).load(f"{folder}/model")
+    model.save(model_path(folder))
+    return type(model).load(model_path(folder))
+
+
+def model_path(folder: str) -> str:
+    """Where `fit_saved` puts the model."""
+    return files.qualified(f"{folder}/model")
 
 
 def predict(model: Model | None, rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plimsoll.functions.columns import named
 from plimsoll.functions.fields import known_course, under_way
 from plimsoll.functions.time import instant_micros
-from plimsoll.learning.models import fit_saved, mean_absolute_error, predict, report, with_features
+from plimsoll.learning.models import fit_saved, mean_absolute_error, model_path, predict, report, with_features
 from plimsoll.operators.exposure import cross_wind, head_wind
 from plimsoll.operators.grid import NODE, STANDARD_GRID, current_nodes
 from plimsoll.operators.interpolation import interpolate
@@ -87,7 +87,8 @@ def cluster_regimes(forecasts: DataFrame, folder: str, n_regimes: int = 8) -> Da
 
 def assign_regimes(forecasts: DataFrame, folder: str) -> DataFrame:
     """Assign new weather to the regimes that `cluster_regimes` saved in `folder`."""
-    return _regimes(PipelineModel.load(f"{folder}/model"), with_features(_complete_nodes(forecasts), REGIME_PARAMETERS))
+    nodes = with_features(_complete_nodes(forecasts), REGIME_PARAMETERS)
+    return _regimes(PipelineModel.load(model_path(folder)), nodes)
 
 
 def _complete_nodes(forecasts: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def nearest_fixes(draught_readings: DataFrame, position_fixes: DataFrame, within
 def _nearest_outside(known: DataFrame, slices: Slices) -> DataFrame:
     """For each slice of a busy id, copies of the last history row before it and the first one after it."""
     ends = (
-        slices.assign(known.where(slices.in_large_group()))
+        slices.assign(known.where(slices.in_large_group))
         .groupBy("mmsi", SLICE)
         .agg(
             F.max(F.struct("micros", "_id", "_known")).alias("last"),
@@ -64,16 +64,13 @@ def _nearest_outside(known: DataFrame, slices: Slices) -> DataFrame:
     )
     # A slice without any history needs the copies too.
     every_slice = ends.unionByName(slices.listed(known.sparkSession), allowMissingColumns=True)
-    in_order = Window.partitionBy("mmsi").orderBy(SLICE)
+    earlier_slices, later_slices = (
+        Window.partitionBy("mmsi").orderBy(direction(SLICE)).rangeBetween(Window.unboundedPreceding, -1)
+        for direction in (F.asc, F.desc)
+    )
     return (
-        every_slice.withColumns(
-            {
-                "last": F.max("last").over(in_order.rangeBetween(Window.unboundedPreceding, -1)),
-                "first": F.min("first").over(
-                    Window.partitionBy("mmsi").orderBy(F.desc(SLICE)).rangeBetween(Window.unboundedPreceding, -1)
-                ),
-            }
-        )
+        every_slice.withColumn("last", F.max("last").over(earlier_slices))
+        .withColumn("first", F.min("first").over(later_slices))
         .select("mmsi", SLICE, F.explode(F.array("last._known", "first._known")).alias("_known"))
         .where("_known IS NOT NULL")
         .withColumns({"micros": F.col("_known.micros"), "_is_probe": F.lit(False), "_id": F.col("_known.msg_id")})

@@ -20,7 +20,10 @@ def count_rows(rows: DataFrame) -> DataFrame:
 
 
 def zip_with_index(rows: DataFrame, order: Sequence[str], name: str = "idx", n_rows: int | None = None) -> DataFrame:
-    """Number all rows from 0 without gaps. Give `n_rows` if it is known; it can save a pass."""
+    """Number all rows from 0 without gaps.
+
+    The work is spread best if the last column of `order` is an id. A known `n_rows` can save a pass.
+    """
     return Slices.plan(rows, [], order, identity=order[-1:], n_rows=n_rows).number(rows, name).drop(SLICE)
 
 

@@ -35,6 +35,8 @@ _TILE_BITS = 2
 _TILE_CELLS = 1 << _TILE_BITS
 _TILE_NODES = (_TILE_CELLS + 1) ** 3
 _TILE = [f"_tile_{axis}" for axis in NODE]
+
+# A tile's nodes lie in one array. A node's slot is its place there, given its own numbers and the tile's.
 _STRIDES = dict(zip(NODE, ((_TILE_CELLS + 1) ** 2, _TILE_CELLS + 1, 1)))
 _SLOT = " + ".join(f"int({axis} - _tile_{axis} * {_TILE_CELLS}) * {stride}" for axis, stride in _STRIDES.items())
 
@@ -71,7 +73,7 @@ class WeatherTiles:
             .agg(F.collect_list("slot").alias("slots"), F.collect_list("node").alias("found"))
             .select(*_TILE, by_slot.alias("_nodes"))
         )
-        # In memory a node takes eight bytes per value, and as much again for its place and its null flags.
+        # In memory a node takes eight bytes for each value, eight for its offset and eight for its null flags.
         n_bytes = n_tiles * _TILE_NODES * 8 * (len(columns) + 2)
         is_small = n_bytes <= MAX_BROADCAST_BYTES.get(nodes.sparkSession)
         return cls(F.broadcast(table) if is_small else table.hint("merge"), columns, grid)

@@ -63,19 +63,20 @@ class Slices:
         return cls(keys, order, cut_type, cuts, [group.hash for group in by_group])
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the column `SLICE`, the number of cuts at or before each row."""
+        """Add the column `SLICE`: in a large group the number of cuts at or before the row, elsewhere 0."""
         found, point = F.col(SLICE), F.col("_point")
-        searched = rows.withColumns({SLICE: F.lit(0), "_point": F.struct(*self.cut_type.names)})
+        searched = rows.withColumns({SLICE: F.when(self.in_large_group, 0), "_point": F.struct(*self.cut_type.names)})
         # A binary search with one projection per step, which stays in generated code.
         for bit in reversed(range(len(self.cuts).bit_length())):
             further = found + (1 << bit)
             searched = searched.withColumn(SLICE, F.when(self.cut(further - 1) <= point, further).otherwise(found))
-        return searched.drop("_point").withColumn(SLICE, evaluated_once(found))
+        return searched.drop("_point").withColumn(SLICE, evaluated_once(F.zeroifnull(found)))
 
     def cut(self, number: Column) -> Column:
         """The cut that ends the slice of this number; null if there is none."""
         return F.get(self._sorted_cuts, number)
 
+    @cached_property
     def in_large_group(self) -> Column:
         """True for the rows of a group that has cuts."""
         return _group_hash(self.keys).isin(self.large_groups)
@@ -103,7 +104,7 @@ class Slices:
         in_group = Window.partitionBy(*self.keys, F.col(SLICE) >= 0)
         earlier = in_group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         counts = (
-            rows.where(self.in_large_group())
+            rows.where(self.in_large_group)
             .groupBy(*self.keys, SLICE)
             .agg(F.sum(weight).alias("_count"))
             .withColumns({"_before": F.sum("_count").over(earlier), "_total": F.sum("_count").over(in_group)})

@@ -105,8 +105,8 @@ def _path_table(spark: SparkSession, paths: Iterable) -> DataFrame:
 
 def _expand_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        inside = (posixpath.join(path, name) for name in files.file_names(path))
-        for some in itertools.batched(inside if files.is_folder(path) else [path], _LISTING_BATCH):
+        found = (posixpath.join(path, name) for name in files.file_names(path)) if files.is_folder(path) else [path]
+        for some in itertools.batched(found, _LISTING_BATCH):
             yield pa.record_batch({"path": some})
 
 
@@ -128,7 +128,5 @@ def _restore_file(folder: str, name: str, mtime_micros: int, content: bytes | No
     path = f"{folder}/{name}"
     if content is None:
         return {"path": path}
-    files.write_whole(path, content)
-    if files.is_mounted(path):
-        os.utime(files.locate(path)[1], ns=(mtime_micros * 1000, mtime_micros * 1000))
+    files.restore(path, content, mtime_micros * 1000)
     return {"path": path, "mtime_micros": mtime_micros, "size_bytes": len(content)}

@@ -1,43 +1,55 @@
-"""File access that works inside tasks, on mounted folders and on object stores.
+"""File access that works inside tasks, on mounted folders and on remote stores.
 
-Message files have colons in their names, which Hadoop's file systems reject, so they are
-opened through Arrow.
+Message files have colons in their names, which Hadoop's file systems reject, so they are opened
+through Arrow. A path without a scheme is a mounted one, whatever the cluster's default file system.
 """
 
 import atexit
-import functools
 import os
 import posixpath
 import re
-import uuid
+import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 from pyarrow import fs
 
-_REMOTE = re.compile(r"(?P<scheme>[a-z][a-z0-9]*)://(?P<authority>[^/]*)(?P<path>.*)", re.DOTALL)
+_REMOTE = re.compile(r"(?!file:)(?P<scheme>[a-z][a-z0-9]*)://(?P<authority>[^/]*)(?P<path>.*)", re.DOTALL)
+_FILE_SCHEME = re.compile(r"^file:/+")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _DRAFT_PREFIX = ".plimsoll-draft-"
+_MOUNTED = fs.LocalFileSystem()
 _CONNECTIONS: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
 def absolute(path: str | os.PathLike) -> str:
     """A path that means the same in every task, whatever its working directory."""
     path = str(path)
-    return path if _REMOTE.fullmatch(path) or path.startswith("file:/") else os.path.abspath(path)
+    return path if _REMOTE.match(path) or _FILE_SCHEME.match(path) else os.path.abspath(path)
+
+
+def qualified(path: str | os.PathLike) -> str:
+    """The path with its scheme, so that it means the same to Spark's writers as it does here."""
+    path = absolute(path)
+    return f"file:{path}" if path.startswith("/") else path
 
 
 def literal_glob(path: str | os.PathLike) -> str:
     """A pattern for Spark's readers that matches just this path, whatever characters it holds."""
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", absolute(path))
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", qualified(path))
+
+
+def is_mounted(path: str) -> bool:
+    """Whether `path` lies in the machines' own directory tree, where a file's time can be set."""
+    return not _REMOTE.match(path)
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds `path`, and the path within it."""
-    if is_mounted(path):
-        return fs.LocalFileSystem(), os.path.abspath(re.sub(r"^file:/+", "/", path))
-    remote = _REMOTE.fullmatch(path)
+    remote = _REMOTE.match(path)
+    if not remote:
+        return _MOUNTED, os.path.abspath(_FILE_SCHEME.sub("/", path))
     root = f"{_ARROW_SCHEMES.get(remote['scheme'], remote['scheme'])}://{remote['authority']}/"
     if root not in _CONNECTIONS:
         _CONNECTIONS[root] = fs.FileSystem.from_uri(root)
@@ -45,12 +57,6 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return system, prefix.rstrip("/") + remote["path"]
 
 
-def is_mounted(path: str) -> bool:
-    """Whether `path` lies in the machines' own directory tree, where a file's time can be set."""
-    remote = _REMOTE.fullmatch(path)
-    return not remote or remote["scheme"] == "file"
-
-
 def info(path: str) -> fs.FileInfo:
     """Type, size and modification time of a path, which need not exist."""
     system, inner = locate(path)
@@ -62,24 +68,19 @@ def is_folder(path: str) -> bool:
     return info(path).type == fs.FileType.Directory
 
 
-def is_finished(entry: fs.FileInfo) -> bool:
-    """Whether a folder entry is a file, other than the draft of an interrupted `write_whole`."""
-    return entry.is_file and not entry.base_name.startswith(_DRAFT_PREFIX)
-
-
-def entries(folder: str) -> list[fs.FileInfo]:
-    """What lies directly in a folder; nothing if the folder does not exist."""
-    system, inner = locate(folder)
-    return system.get_file_info(fs.FileSelector(inner, allow_not_found=True))
+def folder_names(parent: str) -> list[str]:
+    """The names of the folders directly in `parent`; none if it does not exist."""
+    return [entry.base_name for entry in _entries(parent) if entry.type == fs.FileType.Directory]
 
 
 def file_names(folder: str) -> Iterator[str]:
-    """The names of the finished files directly in a folder. A mounted folder is never held in memory whole."""
-    if is_mounted(folder):
-        with os.scandir(locate(folder)[1]) as found:
-            yield from (entry.name for entry in found if entry.is_file() and not entry.name.startswith(_DRAFT_PREFIX))
+    """The names of the files directly in a folder, but for the drafts of an interrupted `write_whole`."""
+    if is_mounted(folder) and is_folder(folder):
+        # Unlike Arrow's listing, this neither looks up every file nor holds all names at once.
+        names = (entry.name for entry in os.scandir(locate(folder)[1]) if entry.is_file())
     else:
-        yield from (entry.base_name for entry in entries(folder) if is_finished(entry))
+        names = (entry.base_name for entry in _entries(folder) if entry.is_file)
+    return (name for name in names if not name.startswith(_DRAFT_PREFIX))
 
 
 def read(path: str, offset: int = 0, length: int | None = None) -> bytes:
@@ -101,12 +102,11 @@ def make_folder(path: str) -> None:
 def create(path: str) -> pa.NativeFile:
     """Open a new file for writing, making its folder if need be."""
     system, inner = locate(path)
-    open_stream = functools.partial(system.open_output_stream, inner, compression=None)
     try:
-        return open_stream()
+        return system.open_output_stream(inner, compression=None)
     except FileNotFoundError:
         system.create_dir(posixpath.dirname(inner))
-        return open_stream()
+        return system.open_output_stream(inner, compression=None)
 
 
 def move(source: str, target: str) -> None:
@@ -116,33 +116,55 @@ def move(source: str, target: str) -> None:
 
 
 def write_whole(path: str, content: bytes) -> None:
-    """Write a small file so that a reader sees either the old content or all of the new."""
-    draft = posixpath.join(posixpath.dirname(path), _DRAFT_PREFIX + uuid.uuid4().hex)
+    """Write a file so that a reader sees either the old content or all of the new."""
+    draft = _draft_for(path)
     with create(draft) as target:
         target.write(content)
     move(draft, path)
 
 
+def restore(path: str, content: bytes, mtime_ns: int) -> None:
+    """Like `write_whole`, into a folder that exists, and with this modification time if it is mounted."""
+    if not is_mounted(path):
+        write_whole(path, content)
+        return
+    path = locate(path)[1]
+    draft = _draft_for(path)
+    with open(draft, "wb") as target:
+        target.write(content)
+    os.utime(draft, ns=(mtime_ns, mtime_ns))
+    os.replace(draft, path)
+
+
 @contextmanager
 def staging_folder(parent: str) -> Iterator[str]:
     """A new hidden folder for unfinished files, removed again when the block ends."""
-    folder = posixpath.join(parent, f"_staging-{uuid.uuid4().hex}")
-    system, inner = locate(folder)
-    system.create_dir(inner)
+    folder = posixpath.join(parent, f"_staging-{secrets.token_hex(16)}")
+    make_folder(folder)
     try:
         yield folder
     finally:
-        system.delete_dir(inner)
+        _remove_own_folder(folder)
 
 
 def folder_until_exit(parent: str) -> str:
     """The path for a new folder that is removed again when this program ends."""
-    folder = posixpath.join(parent, f"scratch-{uuid.uuid4().hex}")
+    folder = posixpath.join(parent, f"scratch-{secrets.token_hex(16)}")
+    atexit.register(_remove_own_folder, folder)
+    return folder
 
-    @atexit.register
-    def remove() -> None:
-        with suppress(OSError, pa.ArrowException):
-            system, inner = locate(folder)
-            system.delete_dir(inner)
 
-    return folder
+def _entries(folder: str) -> list[fs.FileInfo]:
+    system, inner = locate(folder)
+    return system.get_file_info(fs.FileSelector(inner, allow_not_found=True))
+
+
+def _draft_for(path: str) -> str:
+    return posixpath.join(posixpath.dirname(path), _DRAFT_PREFIX + secrets.token_hex(16))
+
+
+def _remove_own_folder(folder: str) -> None:
+    """Only for folders that this run made. Failing to tidy up must not fail a job, or hide why it failed."""
+    with suppress(OSError, pa.ArrowException):
+        system, inner = locate(folder)
+        system.delete_dir(inner)

@@ -86,7 +86,7 @@ def count_numbered(pattern: str) -> int:
     """One more than the greatest number for which the file named by `pattern` exists."""
     folder, name = posixpath.split(files.absolute(pattern))
     numbered = re.compile("(0|[1-9][0-9]*)".join(map(re.escape, name.split("%s"))))
-    matches = (numbered.fullmatch(entry.base_name) for entry in files.entries(folder))
+    matches = map(numbered.fullmatch, files.file_names(folder))
     return max((int(match[1]) + 1 for match in matches if match), default=0)
 
 

@@ -36,7 +36,7 @@ class StoredTable:
     batch_id: int | None = None
 
     def __post_init__(self):
-        self.folder = files.absolute(self.folder)
+        self.folder = files.qualified(self.folder)
 
     def in_batch(self, batch_id: int) -> "StoredTable":
         """The table as a micro-batch must see it: as it was before that batch.
@@ -47,8 +47,7 @@ class StoredTable:
 
     def version(self) -> int | None:
         """The number of the latest update, or None if there has been none."""
-        finished = filter(files.is_finished, files.entries(f"{self.folder}/_versions"))
-        numbers = [int(entry.base_name.removesuffix(".json")) for entry in finished]
+        numbers = [int(name.removesuffix(".json")) for name in files.file_names(f"{self.folder}/_versions")]
         return max((number for number in numbers if self.batch_id is None or number < self.batch_id), default=None)
 
     def exists(self) -> bool:
@@ -119,7 +118,7 @@ class StoredTable:
     def superseded(self) -> list[str]:
         """Folders that the latest version does not use, for a retention job to clear."""
         live = self._state()["folders"]
-        writes = [entry.base_name for entry in files.entries(self.folder) if entry.base_name.startswith("write=")]
+        writes = [name for name in files.folder_names(self.folder) if name.startswith("write=")]
         unused = {name for write in writes if write not in live for name in self._subfolders(write) or [write]}
         return sorted(f"{self.folder}/{name}" for name in unused.difference(live))
 
@@ -147,8 +146,7 @@ class StoredTable:
         return added
 
     def _subfolders(self, write: str) -> list[str]:
-        names = (entry.base_name for entry in files.entries(f"{self.folder}/{write}"))
-        return [f"{write}/{name}" for name in names if "=" in name]
+        return [f"{write}/{name}" for name in files.folder_names(f"{self.folder}/{write}") if "=" in name]
 
     def _version_file(self, version: int) -> str:
         return f"{self.folder}/_versions/{version:010d}.json"

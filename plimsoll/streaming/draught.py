@@ -23,7 +23,7 @@ def stream_draught(spark: SparkSession, folder: Source, table: str, files_per_ba
     A file is read once, so it must be complete when it appears. For files that grow in place, use
     `jobs.draught.ingest_new_files`.
     """
-    state = f"{files.absolute(table)}/_stream"
+    state = f"{files.qualified(table)}/_stream"
     announce_new_files(spark, folder, f"{state}/arrivals", files_per_batch)
     reader = spark.readStream.schema(CATALOG_SCHEMA).option("maxFilesPerTrigger", 1)
     # A stream's current time is the start of its batch, which a replay restores. So a replayed

@@ -21,7 +21,7 @@ def enrich_with_weather(messages: DataFrame, forecasts: DataFrame, folder: str)
 
     The grid is packed into tiles once per start, not once per micro-batch.
     """
-    folder, timed = files.absolute(folder), having(messages, POSITIONED).withColumn("event_time", instant())
+    folder, timed = files.qualified(folder), having(messages, POSITIONED).withColumn("event_time", instant())
     enriched = WeatherTiles.of_forecasts(forecasts).interpolate(timed, F.unix_micros("event_time"))
     writer = enriched.writeStream.format("parquet").option("checkpointLocation", f"{folder}/_checkpoint")
     writer.trigger(availableNow=True).start(f"{folder}/messages").awaitTermination()

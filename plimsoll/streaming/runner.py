@@ -18,7 +18,7 @@ def drain(
     (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(handle)
-        .option("checkpointLocation", f"{files.absolute(folder)}/_checkpoint")
+        .option("checkpointLocation", f"{files.qualified(folder)}/_checkpoint")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()

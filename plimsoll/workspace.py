@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     if resolved and (not named or named.rstrip("/") + "/" in resolved):
         return resolved
     if named:
-        return files.absolute(named.rstrip("/"))
+        return files.qualified(named.rstrip("/"))
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="plimsoll-"))

@@ -1,6 +1,7 @@
 """Every named query must cope with a data folder whose tables have no rows."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,6 +21,8 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", named_queries())
-def test_query_runs_without_rows(spark, empty_dir, name):
-    assert len(named_queries()[name](spark, empty_dir).collect()) == FIXED_ROW_COUNTS.get(name, 0)
+def test_all_queries_run_side_by_side_without_rows(spark, empty_dir):
+    queries = named_queries()
+    with ThreadPoolExecutor(6) as pool:
+        results = pool.map(lambda query: query(spark, empty_dir).collect(), queries.values())
+    assert {name: len(rows) for name, rows in zip(queries, results) if rows} == FIXED_ROW_COUNTS
