@@ -80,7 +80,9 @@ def _parser() -> argparse.ArgumentParser:
     add("verify", _verify).add_argument("source", nargs="+", help="a folder of message files, or the files themselves")
 
     query = add("query", _query)
-    query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:28}{run.__doc__.splitlines()[0]}" for name, run in named_queries().items())
+    query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of the queries listed below")
     query.add_argument("data_dir", help="folder that holds the Parquet tables")
     query.add_argument("--output", help="new folder to which the whole result is written as Parquet")
     return parser

@@ -29,7 +29,8 @@ def encounters(messages: DataFrame, radius_m: float = METRES_PER_NAUTICAL_MILE,
 
     metres, time = distance_km("a", "b") * 1000, F.col("micros")
     return (
-        earlier.join(_bundles(placed, span), "box")
+        # Spark cannot estimate how much `earlier` has grown, so it must not choose to broadcast it.
+        earlier.join(_bundles(placed, span).hint("merge"), "box")
         .where("mmsi != other_mmsi")
         .withColumn("a", F.struct("lat", "lon"))
         .withColumn("b", F.explode("bundle"))

@@ -26,23 +26,31 @@ STATIONS = 20
 _DEVIATIONS_PER_SIGMA = 0.6745
 
 
-def fixes_at_sea(messages: DataFrame, areas: DataFrame) -> DataFrame:
-    """The fixes between calls at two different harbours, with those calls as `earlier` and `later`.
-
-    `areas` are the cells of `harbour_areas`. A call has the `micros`, `lat` and `lon` of the last or
-    first fix there, and its `harbour`: a `name` and the `lat` and `lon` of the centre. A fix that is
-    impossibly far from either call is a bad position or another ship's, and is left out.
-    """
+def harbour_cells(areas: DataFrame) -> DataFrame:
+    """The cells of `harbour_areas`, each with its `harbour`: `name`, `radius_km`, and the centre's `lat` and `lon`."""
     area, weight = ["area_y", "area_x"], F.col("n_messages")
 
     def centre(cell: str) -> Column:
         return F.sum((F.col(cell) + 0.5) * weight) / F.sum(weight) / HARBOUR_CELLS_PER_DEGREE
 
-    harbour = F.struct(*named(name=F.concat_ws("/", *area), lat=centre("cell_y"), lon=centre("cell_x")))
-    cells = lookup(areas, areas.groupBy(*area).agg(harbour.alias("harbour")), area)
+    def extent(cell: str) -> Column:
+        return (F.max(cell) - F.min(cell) + 1) * (KM_PER_DEGREE / HARBOUR_CELLS_PER_DEGREE)
+
+    lat, lon = centre("cell_y"), centre("cell_x")
+    radius = F.hypot(extent("cell_y"), extent("cell_x") * F.cos(F.radians(lat))) / 2
+    harbour = F.struct(*named(name=F.concat_ws("/", *area), radius_km=radius, lat=lat, lon=lon))
+    return lookup(areas, areas.groupBy(*area).agg(harbour.alias("harbour")), area).select("cell_y", "cell_x", "harbour")
+
+
+def fixes_at_sea(messages: DataFrame, areas: DataFrame) -> DataFrame:
+    """The fixes between calls at two different harbours, with those calls as `earlier` and `later`.
+
+    A call is the last or first fix in a `harbour`. A fix that is impossibly far from either call is
+    a bad position or another ship's, and is left out.
+    """
     placed = materialize(
         fixes(messages, *grid_cell(HARBOUR_CELLS_PER_DEGREE))
-        .join(materialize(cells.select("cell_y", "cell_x", "harbour")), ["cell_y", "cell_x"], "left")
+        .join(materialize(harbour_cells(areas)), ["cell_y", "cell_x"], "left")
         .drop("cell_y", "cell_x")
     )
     fastest_leg = F.greatest(speed_kmh("earlier", "this"), speed_kmh("this", "later"))
@@ -82,21 +90,27 @@ def passages(messages: DataFrame, areas: DataFrame) -> DataFrame:
             F.col("b.name").alias("harbour_b"),
             station.alias("station"),
         )
-        .agg(*named(n_fixes=F.count("*"), lat=F.avg("lat"), lon=F.avg("lon"), offset_km=F.avg(across)))
+        .agg(
+            *named(n_fixes=F.count("*"), lat=F.avg("lat"), lon=F.avg("lon"), offset_km=F.avg(across)),
+            F.max(F.greatest("a.radius_km", "b.radius_km")).alias("harbour_radius_km"),
+        )
     )
 
 
-def learn_lanes(passed: DataFrame, min_voyages: int = 3, min_half_width_km: float = 2.0) -> DataFrame:
-    """Per station that enough voyages pass: the lane's centre, and its half width of three robust deviations."""
+def learn_lanes(passed: DataFrame, min_voyages: int = 3) -> DataFrame:
+    """Per station that enough voyages pass: the lane's centre, and its half width of three robust deviations.
+
+    Ships head for their own berths, so a lane is never narrower than its larger harbour.
+    """
     centres = materialize(
         lower_medians(passed, STATION, centre_km=F.col("offset_km"), lat=F.col("lat"), lon=F.col("lon"))
     )
     sigma = F.percentile_approx(_deviation(), 0.5) / _DEVIATIONS_PER_SIGMA
     return (
-        passed.select(*STATION, "offset_km")
+        passed.drop("lat", "lon")
         .join(centres, STATION)
         .groupBy(*centres.columns)
-        .agg(*named(n_voyages=F.count("*"), half_width_km=F.greatest(3 * sigma, F.lit(min_half_width_km))))
+        .agg(*named(n_voyages=F.count("*"), half_width_km=F.greatest(3 * sigma, F.max("harbour_radius_km"))))
         .where(F.col("n_voyages") >= min_voyages)
     )
 
@@ -104,7 +118,8 @@ def learn_lanes(passed: DataFrame, min_voyages: int = 3, min_half_width_km: floa
 def judge_voyages(passed: DataFrame, lanes: DataFrame) -> DataFrame:
     """One row per voyage. It is `off_lane` if outside at two stations or more; null where no lane is known.
 
-    One station is not enough, because a single bad position can put a voyage outside there.
+    One station is not enough, because a single bad position can put a voyage outside there. For the
+    same reason `deviation_km` is its second greatest distance from the lane's centre.
     """
     outside = _deviation() > F.col("half_width_km")
     return (
@@ -113,7 +128,7 @@ def judge_voyages(passed: DataFrame, lanes: DataFrame) -> DataFrame:
         .agg(
             F.sum("n_fixes").alias("n_fixes"),
             F.max("n_voyages").alias("lane_voyages"),
-            F.max(_deviation()).alias("max_deviation_km"),
+            F.get(F.sort_array(F.collect_list(_deviation()), asc=False), 1).alias("deviation_km"),
             (F.sum(outside.cast("int")) >= 2).alias("off_lane"),
         )
     )

@@ -168,6 +168,13 @@ def test_the_sort_key_orders_the_whole_run(spark, tmp_path, tiny_limits, n_parti
     assert sum(written, []) == sorted((n * 37 % 101 for n in range(150)), reverse=True)
 
 
+def test_a_hundred_thousand_random_strings_come_back_sorted(spark, tmp_path):
+    rows = spark.range(100_000, numPartitions=4).selectExpr("id AS row_id", "md5(string(id)) AS value")
+    run = sorting.sort_values(rows, str(tmp_path))
+    expected = sorted(hashlib.md5(str(number).encode()).hexdigest() for number in range(100_000))
+    assert (run.n_files, column(sorting.read_run(run, "string"), "value", "position")) == (50, expected)
+
+
 @pytest.mark.parametrize(("values", "defect"), [([1, 3, 2, 4], "out of order"), ([1, 2, 2, 4], "lost or repeated")])
 def test_a_wrong_run_is_noticed(spark, values, defect):
     run = frame(spark, "position bigint, file_no bigint, value int", [(n, n // 2, v) for n, v in enumerate(values)])

@@ -1,5 +1,8 @@
 """Each named query must return what its plain SQL statement does."""
 
+import functools
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from plimsoll.plans import (
@@ -20,7 +23,7 @@ from plimsoll.plans import (
     weather,
     weather_sql,
 )
-from tests.support.frames import assert_same_rows, run_sql
+from tests.support.frames import assert_same_rows, records, run_sql
 
 STATEMENTS = {
     ingest.list_files: ingest_sql.FILE_STATUS,
@@ -98,7 +101,15 @@ STATEMENTS = {
 }
 
 
+@functools.cache
+def run_side_by_side(spark, data_dir: str, queries: frozenset) -> dict:
+    """On tables this small a query spends its time on planning, so several at once finish much sooner."""
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    expected = run_sql(data_dir, STATEMENTS[query])
-    assert_same_rows(query(spark, data_dir), expected)
+def test_query_matches_its_sql(request, spark, data_dir, query):
+    selected = frozenset(test.callspec.params["query"] for test in request.session.items if test.path == request.path)
+    found = run_side_by_side(spark, data_dir, selected)[query].result()
+    assert_same_rows(records(found), run_sql(data_dir, STATEMENTS[query]))
