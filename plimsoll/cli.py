@@ -17,6 +17,10 @@ from plimsoll.streaming.draught import stream_draught
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | Outcome | None]
 
+_SOURCE_HELP = "a folder of message files, or the files themselves"
+_LEDGER_HELP = "folder that records the files taken, so that each is taken once"
+_DRAIN_HELP = "with --ledger, take the newest files too"
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
@@ -39,14 +43,10 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         if output:
-            added.add_argument("source", nargs="+", help="a folder of message files, or the files themselves")
+            added.add_argument("source", nargs="+", help=_SOURCE_HELP)
             added.add_argument("--output", required=True, help=output)
         return added
 
-    def add_ledger(command: argparse.ArgumentParser, holder) -> None:
-        holder.add_argument("--ledger", help="folder that records the files taken, so that each is taken once")
-        command.add_argument("--drain", action="store_true", help="with --ledger, take the newest files too")
-
     extract = add("extract-draught", _extract_draught, "folder of the draught table")
     extract.add_argument("--audit", help="path of the audit CSV")
     extract.add_argument("--run-date", help="YYYY-MM-DD; today by default")
@@ -54,7 +54,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest = add("ingest-draught", _ingest_draught, "folder of the draught table")
     progress = ingest.add_mutually_exclusive_group(required=True)
     progress.add_argument("--mark", help="path of the CSV that holds the modification-time mark")
-    add_ledger(ingest, progress)
+    progress.add_argument("--ledger", help=_LEDGER_HELP)
+    ingest.add_argument("--drain", action="store_true", help=_DRAIN_HELP)
     ingest.add_argument("--audit", help="with --mark, path of the audit CSV; beside the mark by default")
     ingest.add_argument("--run-date", help="YYYY-MM-DD; today by default")
 
@@ -64,7 +65,8 @@ def _parser() -> argparse.ArgumentParser:
 
     enrich = add("enrich", _enrich, "folder for the enriched files")
     enrich.add_argument("--weather", required=True, help="Parquet table of forecasts")
-    add_ledger(enrich, enrich)
+    enrich.add_argument("--ledger", help=_LEDGER_HELP)
+    enrich.add_argument("--drain", action="store_true", help=_DRAIN_HELP)
 
     keep = add("filter", _filter, "folder for the filtered files")
     keep.add_argument("--keys", nargs="+", default=WITH_DRAUGHT, help="the keys that a message must carry")
@@ -77,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     ):
         sized.add_argument("--records-per-file", type=int, default=archive.RECORDS_PER_FILE)
 
-    add("verify", _verify).add_argument("source", nargs="+", help="a folder of message files, or the files themselves")
+    add("verify", _verify).add_argument("source", nargs="+", help=_SOURCE_HELP)
 
     query = add("query", _query)
     query.formatter_class = argparse.RawDescriptionHelpFormatter

@@ -15,7 +15,7 @@ from contextlib import contextmanager, suppress
 import pyarrow as pa
 from pyarrow import fs
 
-_REMOTE = re.compile(r"(?!file:)(?P<scheme>[a-z][a-z0-9]*)://(?P<authority>[^/]*)(?P<path>.*)", re.DOTALL)
+_REMOTE = re.compile(r"(?!file:)(?P<scheme>[a-z][a-z0-9]*):(?=/)(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 _FILE_SCHEME = re.compile(r"^file:/+")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _DRAFT_PREFIX = ".plimsoll-draft-"
@@ -50,7 +50,7 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     remote = _REMOTE.match(path)
     if not remote:
         return _MOUNTED, os.path.abspath(_FILE_SCHEME.sub("/", path))
-    root = f"{_ARROW_SCHEMES.get(remote['scheme'], remote['scheme'])}://{remote['authority']}/"
+    root = f"{_ARROW_SCHEMES.get(remote['scheme'], remote['scheme'])}://{remote['authority'] or ''}/"
     if root not in _CONNECTIONS:
         _CONNECTIONS[root] = fs.FileSystem.from_uri(root)
     system, prefix = _CONNECTIONS[root]

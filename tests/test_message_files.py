@@ -210,3 +210,15 @@ def test_a_small_file_is_replaced_in_one_step(tmp_path):
     for number in (1, 2):
         files.write_whole(f"file:{tmp_path}/new folder/a:b.json", json.dumps(number).encode())
     assert contents(tmp_path) == {"new folder/a:b.json": b"2"}
+
+
+@pytest.mark.parametrize("path", ["s3a://bucket/a:b", "hdfs:///feed", "viewfs:/feed"])
+def test_a_remote_path_is_never_taken_for_a_mounted_one(path):
+    assert not files.is_mounted(path)
+    assert files.qualified(path) == path
+
+
+@pytest.mark.parametrize("path", ["/feed/a:b", "file:/feed/a:b", "file:///feed/a:b"])
+def test_a_mounted_path_means_the_same_to_spark_and_to_tasks(path):
+    assert files.qualified(path).startswith("file:/")
+    assert files.locate(files.qualified(path))[1] == "/feed/a:b"
