@@ -1,5 +1,7 @@
 """Limits that can be tuned through the Spark configuration. They change plans, never results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -28,3 +30,19 @@ MAX_EDGES_PER_TASK = Setting("spark.plimsoll.maxEdgesPerTask", 500_000)
 
 # The weather grid is broadcast if it takes no more memory than this, and shuffled otherwise.
 MAX_BROADCAST_BYTES = Setting("spark.plimsoll.maxBroadcastBytes", 128 << 20)
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from plimsoll.settings import overriding
 from plimsoll.sources import files
 
 
@@ -40,11 +41,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and continue from the written table.
 
     This cuts lineage, fixes whatever could differ on a second evaluation, and gives the
-    optimizer a real size to choose joins by.
+    optimizer a real size to choose joins by. The shuffle files that led here are freed at once.
     """
     spark = rows.sparkSession
     path = scratch(spark, "rows")
-    rows.write.parquet(path)
+    with overriding(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

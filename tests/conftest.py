@@ -6,7 +6,7 @@ import pytest
 
 from plimsoll import settings
 from plimsoll.session import build_session
-from tests.support.frames import overriding
+from plimsoll.settings import overriding
 from tests.support.rough_tables import write_rough_tables
 
 # Limits so low that a few thousand rows take the same paths as a cluster's worth of data.

@@ -11,7 +11,8 @@ from plimsoll.functions.fields import present_keys
 from plimsoll.operators import collections, messages, user_logic
 from plimsoll.operators.components import with_components
 from plimsoll.operators.medians import lower_medians
-from tests.support.frames import assert_same_rows, column, frame, message_frame, overriding, records
+from plimsoll.settings import overriding
+from tests.support.frames import assert_same_rows, column, frame, message_frame, records
 
 
 def test_floor_division_is_exact_and_rounds_down(spark):

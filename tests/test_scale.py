@@ -16,9 +16,10 @@ from plimsoll.operators import series
 from plimsoll.operators.interpolation import interpolate
 from plimsoll.operators.slices import SLICE, Slices
 from plimsoll.plans import collections, draught, messages, tracks, weather
+from plimsoll.settings import overriding
 from plimsoll.sources.tables import SCHEMAS
 from plimsoll.workspace import materialize
-from tests.support.frames import at, frame, overriding
+from tests.support.frames import at, frame
 
 N_ROWS = 600_000
 

@@ -14,8 +14,9 @@ from plimsoll.operators.shared_tracks import split_shared_tracks
 from plimsoll.operators.simplify import simplify
 from plimsoll.plans import tracks
 from plimsoll.plans.terms_sql import HALF_HOUR, SERIES
+from plimsoll.settings import overriding
 from plimsoll.sources.tables import read_messages
-from tests.support.frames import column, message_frame, overriding, records, run_sql, stamp
+from tests.support.frames import column, message_frame, records, run_sql, stamp
 
 DAY = 48 * HALF_HOUR
 
