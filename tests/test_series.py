@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from plimsoll.operators import series
 from plimsoll.operators.as_of import as_of_join
-from plimsoll.settings import MIN_SLICE_ROWS
-from plimsoll.settings import overriding
+from plimsoll.settings import MIN_SLICE_ROWS, overriding
 from tests.support.frames import assert_same_rows, frame
 
 SCHEMA = "msg_id bigint, mmsi string, micros bigint, level int"
