@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plimsoll.functions.columns import named
 from plimsoll.llm.frames import restore, set_aside
 from plimsoll.llm.texts import Words, hash_runs, portion_bounds
 from plimsoll.operators.joins import lookup, matching

@@ -57,12 +57,10 @@ def test_odd_documents_come_back_out_of_the_sequences(spark, byte_vocabulary):
             300 - sum(row["lengths"])
         )
 
-    found = Counter(
-        (
-            piece["doc_id"], piece["start"], sequences[piece["sequence_id"]]["ids"][4 * piece["offset"] :][: 4 * piece["length"]]
-        )
-        for piece in pieces
-    )
+    def taken_out(piece: dict) -> bytes:
+        return sequences[piece["sequence_id"]]["ids"][4 * piece["offset"] :][: 4 * piece["length"]]
+
+    found = Counter((piece["doc_id"], piece["start"], taken_out(piece)) for piece in pieces)
     encoded = [(row["doc_id"], ids_of(row["text"])) for row in rows]
     assert found == Counter(
         (
@@ -86,7 +84,8 @@ def test_an_empty_table_and_a_piece_that_cannot_fit(spark):
 
 @settings(max_examples=60, deadline=None)
 @given(
-    st.sampled_from([1, 2, 16, 100, 301, 1024]), st.dictionaries(st.integers(0, 1023), st.integers(1, 10**11), max_size=30)
+    st.sampled_from([1, 2, 16, 100, 301, 1024]),
+    st.dictionaries(st.integers(0, 1023), st.integers(1, 10**11), max_size=30),
 )
 def test_a_plan_uses_every_piece_once(window, counts):
     histogram = {1 + length % window: count for length, count in counts.items()}
