@@ -72,7 +72,7 @@ def _pieces(
     for batch in batches:
         for first, last in portion_bounds(batch["text"], ENCODING_BYTES):
             encoded = vocabulary.encode(batch["text"][first:last])
-            doc_tokens = encoded.value_lengths().to_numpy() + 1
+            doc_tokens = encoded.value_lengths().to_numpy().astype(np.int64) + 1
             ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(doc_tokens - 1), end_id).astype(_ID, copy=False)
             n_pieces = -(-doc_tokens // window)
             owners, starts = np.repeat(np.arange(len(encoded)), n_pieces), window * places(n_pieces)

@@ -18,15 +18,15 @@ from pyspark.sql import SparkSession
 
 from plimsoll.llm.texts import as_bytes, portion_bounds
 
-Encoder = Callable[[list[str]], list[list[int]]]
+Encoder = Callable[[list[str]], pa.ListArray]
 
 # Texts are best encoded in portions of this size: the larger one is, the more of its words repeat.
 ENCODING_BYTES = 4 << 20
 
 _MAX_FILE_BYTES = 64 << 20
-_MAX_REMEMBERED_BYTES = 32 << 20
-_LIBRARY_CALL_BYTES = 64 << 10
-_IDS = pa.large_list(pa.uint32())
+_MAX_REMEMBERED_BYTES = 24 << 20
+_LIBRARY_CALL_BYTES = 4 << 10
+_IDS = pa.list_(pa.uint32())
 
 # How byte-level BPE vocabularies split a text before merging. Rank files do not say so themselves.
 _RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,8 +36,9 @@ class Vocabulary:
     """A `.json` (tokenizers), `.model` (sentencepiece) or `.tiktoken` file.
 
     A relative `path` lies in the folder that TOKENIZER_DIR names. Set `by_word` if the tokenizer
-    always starts afresh at a space that follows a visible character, as word-level and byte-level
-    BPE do. Each distinct word is then encoded once, which gives the same ids several times faster.
+    always starts afresh at a space after a visible character and at a comma or full stop after a
+    letter, as word-level and byte-level BPE commonly do. Each distinct word is then encoded once,
+    which gives the same ids several times faster.
     """
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike, by_word: bool = False):
@@ -58,30 +59,30 @@ class Vocabulary:
         self.normalizers: list[dict] = normalizer.get("normalizers", [normalizer])
         self.special_strings: list[str] = [token["content"] for token in described.get("added_tokens", [])]
 
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each whole text, with null as empty and no special token added."""
         if not self._by_word:
             return self._encode_each(texts)
-        words, bounds = _cut_before_spaces(texts)
+        words, bounds = _cut_into_words(texts)
         distinct = words.dictionary_encode()
         ids = self._encode_distinct(distinct.dictionary).take(distinct.indices)
-        return pa.LargeListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+        return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 
-    def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         # A worker keeps a broadcast value from task to task, and with it whatever is put there.
         kept = self._shared.value
         if "encoder" not in kept:
             kept["encoder"] = self._load(kept["content"])
-        calls = (texts[start:end].fill_null("") for start, end in portion_bounds(texts, _LIBRARY_CALL_BYTES))
-        encoded = [pa.array(kept["encoder"](call.to_pylist()), _IDS) for call in calls]
+        strings = texts.fill_null("").to_numpy(zero_copy_only=False).tolist()
+        encoded = [kept["encoder"](strings[start:end]) for start, end in portion_bounds(texts, _LIBRARY_CALL_BYTES)]
         return pa.chunked_array(encoded, _IDS).combine_chunks()
 
-    def _encode_distinct(self, words: pa.Array) -> pa.LargeListArray:
+    def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
         kept = self._shared.value
         known, known_ids = kept.get("words", (words[:0], pa.array([], _IDS)))
         # Frequent words are met early, so those met last are the ones to forget.
         while known.nbytes + known_ids.nbytes > _MAX_REMEMBERED_BYTES:
-            known, known_ids = known[: len(known) // 2], known_ids[: len(known) // 2]
+            known, known_ids = known[: len(known) * 7 // 8], known_ids[: len(known) * 7 // 8]
         matches = pc.index_in(known, words).fill_null(-1).to_numpy()
         found_at = np.full(len(words), -1)
         found_at[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
@@ -92,8 +93,8 @@ class Vocabulary:
         return known_ids.take(found_at)
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before spaces that follow a visible character, and the number of each text's first part."""
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut wherever `by_word` allows, and the number of each text's first part."""
     encoded = as_bytes(texts)
     data = np.frombuffer(b"".join(encoded), np.uint8)
     text_starts = np.cumsum([0, *map(len, encoded)])
@@ -102,6 +103,8 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     # Beyond ASCII, white space is two bytes that begin with C2, or three that begin with E1 to E3.
     is_cut[2:] &= data[:-1] != 0xC2
     is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    follows_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    is_cut[1:-1] |= follows_letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
     parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -114,18 +117,25 @@ def _load_json(content: bytes) -> Encoder:
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(texts: list[str]) -> pa.ListArray:
+        # The parts of a pretokenized input are encoded independently, at less cost than a batch of inputs.
+        encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.array(encoding.ids, np.uint32))
+
+    return encode
 
 
 def _load_model(content: bytes) -> Encoder:
     processor = sentencepiece.SentencePieceProcessor(model_proto=content)
-    return lambda texts: processor.encode(texts, num_threads=1)
+    return lambda texts: pa.array(processor.encode(texts, num_threads=1), _IDS)
 
 
 def _load_ranks(content: bytes) -> Encoder:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
     encoding = tiktoken.Encoding("ranks", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda texts: [encoding.encode_ordinary(text) for text in texts]
+    return lambda texts: pa.array([encoding.encode_ordinary(text) for text in texts], _IDS)
 
 
 _LIBRARIES = {

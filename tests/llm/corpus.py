@@ -21,9 +21,9 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "ONE",
-    "no break em\u0085next\x1cfile",
+    "no\u00a0break\u2003em\u0085next\x1cfile",
     "ÉCOLE école İstanbul ΟΔΟΣ",
-    "é J̌ ǰ 🚢 船 \x00 nul",
+    "e\u0301 J\u030c j\u030c 🚢 船 \x00 nul",
     "a  <|endoftext|>  b <|ENDOFTEXT|> it's",
     "line\r\nline\r\nline\n\n  \nline",
     "1234 5678 ... ###",

@@ -36,7 +36,7 @@ def standard_targets(sizes: Counter) -> dict:
 
 def test_the_query_takes_each_source_to_its_exact_budget(spark, sample_dir, tmp_path):
     rows = [row | {"source": "hot"} if row["doc_id"] % 3 == 0 else row for row in table_rows(sample_dir, "documents")]
-    odd_sources = [(None, prose(1, 9000)), ("", None), ("￿", prose(2, 30_000)), ("🚢", prose(3, 30_000))]
+    odd_sources = [(None, prose(1, 9000)), ("", None), ("\uffff", prose(2, 30_000)), ("🚢", prose(3, 30_000))]
     rows += [{"doc_id": -1 - n, "source": source, "text": text} for n, (source, text) in enumerate(odd_sources)]
     sizes, by_id = words_by_source(rows), {row["doc_id"]: row for row in rows}
     targets, taken, n_cut = standard_targets(sizes), Counter(), Counter()

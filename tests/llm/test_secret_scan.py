@@ -17,7 +17,7 @@ ACCESS_KEY = "AKIA" + "MADEUP0123456789"
 PLANTED = [
     "🚢 é PassWord' = 'made-up-for-a-test' api_key:short APIKEY : 0123456789abcdef0123",
     "token=token=short, secret:token: made-up-for-a-test",
-    "toKen=made-up-for-a-test ſecret=made-up-for-a-test token\t=made-up-for-a-test",
+    "to\u212aen=made-up-for-a-test \u017fecret=made-up-for-a-test token\t=made-up-for-a-test",
     f"{ACCESS_KEY} {ACCESS_KEY[:17]} secret={ACCESS_KEY} 0123456789abcde 0123456789abcdef",
     prose(0, 100_000) + f" {ACCESS_KEY}",
 ]

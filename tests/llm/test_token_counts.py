@@ -18,7 +18,7 @@ from tests.support.frames import assert_same_rows, column
 WORD_LIBRARY = corpus.library_tokenizer(queries.COUNTING_VOCABULARY)
 BYTE_LIBRARY = corpus.library_tokenizer(queries.PACKING_VOCABULARY)
 
-FRAGMENTS = [*"    \n\t\r\x0b\x1c\x85\xa0   　aZ9.é́Σ船🚢", "'s", "'ll", "<|endoftext|>", "word"]
+FRAGMENTS = [*"    \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000aZ9.,é\u0301Σ船🚢", "'s", "'ll", "<|endoftext|>", "word"]
 TRICKY_TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=20).map("".join)
 
 
@@ -42,7 +42,9 @@ def test_forgetting_words_changes_no_ids(spark, monkeypatch):
 
 
 def test_the_query_agrees_with_the_library(spark, tmp_path):
-    rows = corpus.odd_rows() + numbered(["<|endoftext|>", "<|ENDOFTEXT|>", "J̌", "ǰ", "a " * 2048, "a " * 2049])
+    rows = corpus.odd_rows() + numbered(
+        ["<|endoftext|>", "<|ENDOFTEXT|>", "J\u030c", "j\u030c", "a " * 2048, "a " * 2049]
+    )
     expected = [
         {"doc_id": row["doc_id"], "n_bytes": len((row["text"] or "").encode()), "n_tokens": n, "over_limit": n > 2048}
         for row in rows
