@@ -25,12 +25,13 @@ def portion_bounds(values: pa.Array, n_bytes: int = PORTION_BYTES) -> Iterator[t
 def portionwise(
     function: Callable[[pa.Array], pa.Array], result_type: str, n_bytes: int = PORTION_BYTES
 ) -> Callable[..., Column]:
-    """A column function that hands its strings or binaries to `function` in portions of about `n_bytes`."""
+    """A column function that hands its strings or binaries to `function` in portions of about `n_bytes`.
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            for start, end in portion_bounds(values, n_bytes):
-                yield function(values[start:end])
+    Several of these in one projection share one Python worker, and one transfer of their input.
+    """
+
+    def apply(values: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(values[start:end]) for start, end in portion_bounds(values, n_bytes)])
 
     return F.arrow_udf(apply, result_type)
 
@@ -46,11 +47,13 @@ def struct_array(**fields) -> pa.StructArray:
 
 
 def one_text_each(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """For each `key` in `wanted`, the `packed` text of one document that has it.
+    """For each binary `key` in `wanted`, the `packed` text of one document that has it.
 
     Copies are dropped before the shuffle, and what is shuffled is compressed. If Spark finds
     `wanted` small enough to broadcast, the other texts are not shuffled at all.
     """
+    # For a key that may be null, the join would add a filter that computes the key a second time.
+    key = F.coalesce(key, F.lit(b""))
     packed = docs.select(key.alias("key"), portionwise(_pack, "binary")("text").alias("packed"))
     return packed.groupBy("key").agg(F.first("packed").alias("packed")).join(wanted, "key", "left_semi")
 

@@ -41,7 +41,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache: str) -> DataFra
     unknown = without(keyed.select(*_CACHE_KEY).distinct(), cached_counts(spark, vocabulary, cache), _CACHE_KEY)
     misses, n_misses = materialize_counted(unknown.selectExpr("content_digest AS key"))
     if n_misses:
-        count = portionwise(partial(_count, vocabulary), "bigint", ENCODING_BYTES // 2)("packed")
+        count = portionwise(partial(_count, vocabulary), "bigint", ENCODING_BYTES)("packed")
         entries = named(content_digest=F.col("key"), n_tokens=count, tokenizer_digest=version)
         _write(one_text_each(docs, digest, misses).select(*entries), cache, "append")
     counts = cached_counts(spark, vocabulary, cache).dropDuplicates(_CACHE_KEY)
@@ -80,4 +80,4 @@ def _normalised(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
 
 
 def _count(vocabulary: Vocabulary, packed: pa.Array) -> pa.Array:
-    return vocabulary.encode(unpack(packed)).value_lengths()
+    return vocabulary.encode(unpack(packed)).value_lengths().cast(pa.int64())

@@ -66,6 +66,8 @@ class Vocabulary:
         words, bounds = _cut_into_words(texts)
         distinct = words.dictionary_encode()
         ids = self._encode_distinct(distinct.dictionary).take(distinct.indices)
+        # Arrow's allocator would keep the tables just used, at several times the size of the texts.
+        pa.default_memory_pool().release_unused()
         return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
