@@ -171,13 +171,12 @@ def _examples_of(texts: pa.Array) -> pa.Array:
 def _features(text: bytes) -> Features:
     """The square roots of the shares of a text's hashed n-grams: a sparse vector of length 1."""
     data = np.frombuffer(b" " + text + b" ", np.uint8)
-    grams, hashed = data.astype(np.uint32), []
+    grams, counts = data.astype(np.uint32), np.zeros(_N_FEATURES, np.int64)
     for n in range(1, _LONGEST_NGRAM + 1):
-        hashed.append((grams * np.uint32(0x9E3779B1)) >> (32 - _FEATURE_BITS))
+        np.add.at(counts, (grams * np.uint32(0x9E3779B1)) >> (32 - _FEATURE_BITS), 1)
         grams = (grams[:-1] << 8) | data[n:]
-    counts = np.bincount(np.concatenate(hashed))
     indices = np.flatnonzero(counts > 0)
-    return indices.astype(np.int16), np.sqrt(counts[indices] / sum(map(len, hashed)), dtype=np.float32)
+    return indices.astype(np.int16), np.sqrt(counts[indices] / counts.sum(), dtype=np.float32)
 
 
 def _margins(weights: np.ndarray, features: Features) -> np.ndarray:
