@@ -47,9 +47,10 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for the context. The cache starts empty."""
     vocabulary = Vocabulary(spark, COUNTING_VOCABULARY, by_word=True)
-    counted = count_tokens(read_documents(spark, data_dir), vocabulary, fresh_folder(spark, "token-counts"))
-    over_limit = F.col("n_tokens") > TOKEN_LIMIT
-    return counted.select("doc_id", _n_bytes().alias("n_bytes"), "n_tokens", over_limit.alias("over_limit"))
+    # With the bytes measured first, no text has to pass the join with the counts.
+    docs = read_documents(spark, data_dir).withColumn("n_bytes", _n_bytes())
+    counted = count_tokens(docs, vocabulary, fresh_folder(spark, "token-counts"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
 def shards(spark: SparkSession, data_dir: str) -> DataFrame:
