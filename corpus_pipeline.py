@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to their layout in packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. All but the
 last return the columns of the documents. Results are stored between stages, so a lost executor
