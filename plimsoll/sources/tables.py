@@ -21,6 +21,9 @@ SCHEMAS = {
 
 BATCH_BYTES = 64 << 30
 
+# By default a stream passes over files that are a week older than the newest it has seen.
+_ANY_AGE = "3650000d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name`, stored as the file or folder `name.parquet`."""
@@ -38,7 +41,11 @@ def read_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The same table as a stream of its files, about `batch_bytes` of them per micro-batch."""
+    """The same table as a stream of its files, about `batch_bytes` of them per micro-batch.
+
+    Every file is read, however old it is when it turns up.
+    """
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     pattern = f"{files.literal_glob(data_dir)}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
+    return reader.parquet(pattern)

@@ -1,6 +1,8 @@
 """A stream's table must not depend on how the messages are ordered and batched, nor on restarts."""
 
+import os
 import shutil
+import time
 from pathlib import Path
 
 import pytest
@@ -46,10 +48,11 @@ def test_shuffled_batches_and_a_replay_give_the_result_of_all_messages(spark, ro
     live = tmp_path / "ais_messages.parquet"
     live.mkdir()
     inputs = [read_forecasts(spark, rough_dir)] if job is feed.enrich_with_weather else []
-    for parts in ([0, 1], [2]):
+    for parts, days_old in (([0, 1], 0), ([2], 30)):
         forget_last_commit(tmp_path / "out")
         for part in parts:
-            shutil.copy(f"{rough_dir}/ais_messages.parquet/{part}.parquet", live)
+            delivered = shutil.copy(f"{rough_dir}/ais_messages.parquet/{part}.parquet", live)
+            os.utime(delivered, (time.time() - 86_400 * days_old,) * 2)
         table = job(stream_table(spark, str(tmp_path), "ais_messages", batch_bytes=1), *inputs, f"{tmp_path}/out")
     expected = run_sql(rough_dir, JOBS[job])
     assert_same_rows(table.select(*expected[0]), expected)
