@@ -8,13 +8,13 @@ bundle at a time. Meetings are reduced to their summary before they are shuffled
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plimsoll.functions.columns import floor_div
+from plimsoll.functions.columns import floor_div, named
 from plimsoll.functions.geo import EARTH_RADIUS_KM, METRES_PER_NAUTICAL_MILE, distance_km
 from plimsoll.functions.time import MINUTE, day_of_micros
 from plimsoll.operators.series import fixes
 
 # The sides of a box, as multiples of the greatest distance and of the greatest time apart.
-_BOX_RADII, _BOX_SPANS = 8, 4
+_BOX_RADII, _BOX_SPANS = 4, 2
 _BUNDLE_FIXES = 4096
 
 
@@ -31,7 +31,7 @@ def encounters(messages: DataFrame, radius_m: float = METRES_PER_NAUTICAL_MILE,
     return (
         # Spark cannot estimate how much `earlier` has grown, so it must not choose to broadcast it.
         earlier.join(_bundles(placed, span).hint("merge"), "box")
-        .where("mmsi != other_mmsi")
+        .where((F.col("mmsi") != F.col("other_mmsi")) & time.between(F.col("first") - within, F.col("last")))
         .withColumn("a", F.struct("lat", "lon"))
         .withColumn("b", F.explode("bundle"))
         .where((F.col("b.micros") - time).between(0, within) & (metres <= radius_m))
@@ -66,10 +66,11 @@ def _in_reachable_boxes(placed: DataFrame, reach: float, within: int, span: int)
 
 def _bundles(placed: DataFrame, span: int) -> DataFrame:
     """The fixes of each vessel in each `box`. Boxes that share a hash merely give more pairs to reject."""
+    times = named(first=F.min("micros"), last=F.max("micros"))
     return (
         placed.withColumn("box", F.xxhash64(floor_div("micros", span), *map(F.floor, "xyz")))
         .withColumn("place", F.row_number().over(Window.partitionBy("box", "mmsi").orderBy("micros")))
         .groupBy("box", "mmsi", floor_div("place", _BUNDLE_FIXES))
-        .agg(F.collect_list(F.struct("micros", "lat", "lon")).alias("bundle"))
-        .select("box", F.col("mmsi").alias("other_mmsi"), "bundle")
+        .agg(F.collect_list(F.struct("micros", "lat", "lon")).alias("bundle"), *times)
+        .select("box", F.col("mmsi").alias("other_mmsi"), "bundle", "first", "last")
     )

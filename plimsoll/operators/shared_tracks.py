@@ -1,12 +1,14 @@
 """Separate the positions that several ships send under one vessel id.
 
 Each fix continues the open track whose dead-reckoned position fits it best. That choice needs only
-the fixes nearby, so it is made per tile of sea, and a crowded tile is sliced by time. This gives
+the fixes nearby, so it is made per tile: a fixed square of sea during six hours. This gives
 pieces of tracks. Their loose ends are matched again on shifted tiles, which mends what the borders
 cut, and the pieces are joined into whole tracks as connected components.
 """
 
+import itertools
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,23 +24,26 @@ from plimsoll.operators.components import with_components
 from plimsoll.operators.joins import lookup
 from plimsoll.operators.messages import concat
 from plimsoll.operators.series import fixes
-from plimsoll.operators.slices import SLICE, Slices, slice_count
+from plimsoll.operators.slices import slice_count
 from plimsoll.operators.tracks import shared_identities
-from plimsoll.workspace import materialize, materialize_measured
+from plimsoll.workspace import materialize
 
 MAX_SILENT_HOURS = 1.0
 
-_TILE_DEGREES = 1.5
+_TILE_DEGREES, _TILE_HOURS = 1.5, 6
 
-# Per pass, by what share the tiles are shifted and whether a ship may have turned. Places less than
-# a third of a tile apart share a tile in one of the first three, so all steady courses are linked
+# Per pass, by what share the tiles are shifted and whether a ship may have turned. Fixes less than
+# a quarter of a tile apart share a tile in one of the first four, so all steady courses are linked
 # before a turn can claim their fixes.
-_PASSES = [(0, False), (1 / 3, False), (2 / 3, False), (0, True), (1 / 2, True)]
+_PASSES = [(0, False), (1 / 4, False), (1 / 2, False), (3 / 4, False), (0, True), (1 / 2, True)]
 
 # How far from its reckoned position a ship may turn up: the error of a fix, plus a drift per hour
 # of silence, to which its speed is added if it may have turned.
 _FIX_ERROR_KM, _DRIFT_KMH, _UNKNOWN_SPEED_KMH = 0.25, 2.0, 40.0
 
+# Open ends are filed anew after this time, by where they will be. So few are not worth looking up.
+_FILING_HOURS, _FEW_ENDS = 0.05, 8
+
 # A fix's time in hours, its place and velocity as east + north * 1j, and its drift per hour.
 Motion = tuple[float, complex, complex, float]
 
@@ -73,37 +78,32 @@ def split_shared_tracks(messages: DataFrame) -> DataFrame:
 
 def _pieces_and_links(unlinked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All fixes with the `piece` that the first pass put them in, and the links that the others made between pieces."""
-    loose, n_loose = _link_in_tiles(unlinked, None, *_PASSES[0])
-    in_pieces = loose = loose.withColumn("piece", F.col("continues"))
+    in_pieces = loose = _link_in_tiles(unlinked, *_PASSES[0]).withColumn("piece", F.col("continues"))
     links = []
     for shift, may_turn in _PASSES[1:]:
-        loose, n_loose = _link_in_tiles(loose.where("is_start OR is_end"), n_loose, shift, may_turn)
+        loose = _link_in_tiles(loose.where("is_start OR is_end"), shift, may_turn)
         links.append(loose.selectExpr("piece AS a", "continues AS b"))
     return in_pieces, concat(*links)
 
 
-def _link_in_tiles(loose: DataFrame, n_loose: int | None, shift: float, may_turn: bool) -> tuple[DataFrame, int]:
-    """The fixes with the piece that each `continues`, or else its own, and how many are still loose."""
+def _link_in_tiles(loose: DataFrame, shift: float, may_turn: bool) -> DataFrame:
+    """The fixes with the piece that each `continues`, or else its own."""
     loose = loose.withColumn("continues", F.col("piece"))
-    tiled, columns = loose.withColumns(_place_in_tile(shift)), loose.columns
+    columns, schema = loose.columns, loose.schema.toNullable()
     # Most tiles hold few fixes, so they are handed to Python in lots about the size of a slice.
-    lot = F.pmod("tile", slice_count(loose.sparkSession)).alias("lot")
-    linked, counts = materialize_measured(
-        Slices.plan(tiled, ["tile"], ["micros", "msg_id"], identity=["msg_id"], n_rows=n_loose)
-        .assign(tiled)
-        .groupBy(lot, SLICE)
-        .applyInArrow(lambda rows: _link(rows, may_turn).select(columns), loose.schema.toNullable()),
-        n_loose=F.count_if(F.col("is_start") | F.col("is_end")),
+    lots = loose.withColumns(_place_in_tile(shift)).groupBy(
+        F.pmod("tile", slice_count(loose.sparkSession)).alias("lot")
     )
-    return linked, counts["n_loose"]
+    return materialize(lots.applyInArrow(lambda rows: _link(rows, may_turn).select(columns), schema))
 
 
 def _place_in_tile(shift: float) -> dict[str, Column]:
     """A number for the vessel id and the `tile` of a fix, and how many km `east` and `north` in it the fix lies."""
     y, x = (F.col(axis) / _TILE_DEGREES + shift for axis in ("lat", "lon"))
     row, column, side_km = F.floor(y), F.floor(x), _TILE_DEGREES * KM_PER_DEGREE
+    period = F.floor(F.col("micros") / (_TILE_HOURS * HOUR) + shift)
     return {
-        "tile": F.xxhash64("mmsi", row, F.pmod(column, round(360 / _TILE_DEGREES))),
+        "tile": F.xxhash64("mmsi", period, row, F.pmod(column, round(360 / _TILE_DEGREES))),
         "east": (x - column) * side_km * F.cos(F.radians((row + (0.5 - shift)) * _TILE_DEGREES)),
         "north": (y - row) * side_km,
     }
@@ -115,15 +115,14 @@ def _link(rows: pa.Table, may_turn: bool) -> pa.Table:
     tile, is_start, is_end, continues = (
         rows[name].to_numpy().tolist() for name in ("tile", "is_start", "is_end", "continues")
     )
-    open_ends = {}
-    for row, fix in enumerate(_motions(rows, may_turn)):
-        if tile[row] != tile[row - 1]:
-            open_ends.clear()
-        if is_start[row] and (best := _best_fit(fix, open_ends)) is not None:
-            del open_ends[best]
-            is_start[row], is_end[best], continues[row] = False, False, continues[best]
-        if is_end[row]:
-            open_ends[row] = fix
+    for _, in_tile in itertools.groupby(enumerate(_motions(rows, may_turn)), lambda fix: tile[fix[0]]):
+        motions = dict(in_tile)
+        open_ends = _OpenEnds(motions)
+        for row, fix in motions.items():
+            if is_start[row] and (best := open_ends.claim(fix)) is not None:
+                is_start[row], is_end[best], continues[row] = False, False, continues[best]
+            if is_end[row]:
+                open_ends.add(row)
     unchanged = dict(zip(rows.column_names, rows.columns))
     return pa.table(unchanged | {"is_start": is_start, "is_end": is_end, "continues": continues})
 
@@ -135,16 +134,55 @@ def _motions(rows: pa.Table, may_turn: bool) -> Iterator[Motion]:
     return zip((micros / HOUR).tolist(), (east + 1j * north).tolist(), velocity.tolist(), drift.tolist())
 
 
-def _best_fit(fix: Motion, open_ends: dict[int, Motion]) -> int | None:
-    """The open end that leads to this fix most plausibly, if any can. Ends silent for too long are closed."""
-    time, place, velocity, drift = fix
-    best, least_cost = None, math.inf
-    for row, (end_time, end_place, end_velocity, end_drift) in list(open_ends.items()):
-        hours, moved = time - end_time, place - end_place
-        error = (abs(moved - hours * end_velocity) + abs(moved - hours * velocity)) / 2
-        cost = error + hours * _DRIFT_KMH
-        if hours > MAX_SILENT_HOURS:
-            del open_ends[row]
-        elif cost < least_cost and error <= _FIX_ERROR_KM + hours * max(drift, end_drift):
-            best, least_cost = row, cost
-    return best
+class _OpenEnds:
+    """The tracks of a tile that may still go on, filed by the cell that each is reckoned to be in.
+
+    A cell is so wide that the end which a fix continues lies in the fix's cell or next to it.
+    """
+
+    def __init__(self, motions: dict[int, Motion]):
+        _, _, velocities, drifts = zip(*motions.values())
+        greatest_error = _FIX_ERROR_KM + MAX_SILENT_HOURS * max(drifts)
+        self._side = 2 * greatest_error + _FILING_HOURS / 2 * max(map(abs, velocities))
+        self._motions, self._filed_at = motions, 0.0
+        self._cell_of: dict[int, tuple[int, int]] = {}
+        self._in_cell: dict[tuple[int, int], set[int]] = defaultdict(set)
+
+    def add(self, row: int) -> None:
+        """Open the end at this fix."""
+        time, place, velocity, _ = self._motions[row]
+        self._cell_of[row] = self._cell(place + (self._filed_at + _FILING_HOURS / 2 - time) * velocity)
+        self._in_cell[self._cell_of[row]].add(row)
+
+    def claim(self, fix: Motion) -> int | None:
+        """Close and return the end that leads to this fix most plausibly, if any can. Fixes come in order of time."""
+        time, place, velocity, drift = fix
+        if not 0 <= time - self._filed_at <= _FILING_HOURS:
+            self._refile(time)
+        fits = []
+        for row in self._near(place):
+            end_time, end_place, end_velocity, end_drift = self._motions[row]
+            hours, moved = time - end_time, place - end_place
+            error = (abs(moved - hours * end_velocity) + abs(moved - hours * velocity)) / 2
+            if hours <= MAX_SILENT_HOURS and error <= _FIX_ERROR_KM + hours * max(drift, end_drift):
+                fits.append((error + hours * _DRIFT_KMH, row))
+        if not fits:
+            return None
+        _, best = min(fits)
+        self._in_cell[self._cell_of.pop(best)].remove(best)
+        return best
+
+    def _refile(self, time: float) -> None:
+        still_open = [row for row in self._cell_of if time - self._motions[row][0] <= MAX_SILENT_HOURS]
+        self._filed_at, self._cell_of, self._in_cell = time, {}, defaultdict(set)
+        for row in still_open:
+            self.add(row)
+
+    def _near(self, place: complex) -> list[int]:
+        if len(self._cell_of) <= _FEW_ENDS:
+            return list(self._cell_of)
+        around = itertools.product(*(range(number - 1, number + 2) for number in self._cell(place)))
+        return [row for cell in around for row in self._in_cell.get(cell, ())]
+
+    def _cell(self, place: complex) -> tuple[int, int]:
+        return math.floor(place.real / self._side), math.floor(place.imag / self._side)

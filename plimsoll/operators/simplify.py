@@ -5,32 +5,98 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plimsoll.functions.geo import EARTH_RADIUS_KM
+from plimsoll.functions.columns import floor_div, is_true, named
+from plimsoll.functions.geo import EARTH_RADIUS_KM, distance_km
 from plimsoll.functions.time import DAY
-from plimsoll.operators.series import MAX_GAP, fixes, overlapping_slices, without_overlap
-from plimsoll.operators.slices import SLICE
+from plimsoll.operators.joins import lookup, matching, without
+from plimsoll.operators.messages import concat
+from plimsoll.operators.series import MAX_GAP, fixes, label_runs, where_neighbours, with_next
+from plimsoll.settings import MAX_FIXES_PER_TASK
+from plimsoll.workspace import materialize, materialize_counted, materialize_measured
 
-_PIECE_FIXES = 200_000
+_FIX = ["msg_id", "micros", "lat", "lon"]
+
+# If a fix can go, it and both neighbours fit one line, so it is within twice the tolerance of the
+# line between them. Keeping those beyond this multiple at once spares a jumping track one pass per fix.
+_JUMP_TOLERANCES = 3
 
 
 def simplify(messages: DataFrame, tolerance_m: float = 200.0, max_gap: int = MAX_GAP) -> DataFrame:
     """The fixes to keep so that each dropped one is within `tolerance_m` of where the kept ones put it.
 
     Tracks are cut into pieces at gaps and at UTC midnight. Starting from a piece's ends, the fix
-    furthest from its position by linear interpolation in time is kept until all fit. A very long
-    piece is cut further to bound a task's memory, which keeps at most two more fixes per cut.
+    furthest from its position by linear interpolation in time is kept until all fit. On a day with
+    too many fixes for one task, the first of these steps are taken by all tasks together.
     """
-    track = overlapping_slices(fixes(messages)).sortWithinPartitions("mmsi", SLICE, "micros")
+    daily, key = fixes(messages).withColumn("part", floor_div("micros", DAY)), ["mmsi", "part"]
+    is_busy = F.col("count") > MAX_FIXES_PER_TASK.get(messages.sparkSession)
+    busy, n_busy = materialize_counted(daily.groupBy(*key).count().where(is_busy))
+    kept = _simplify_parts(without(daily, busy, key) if n_busy else daily, tolerance_m, max_gap)
+    if n_busy:
+        anchors, parts = _divide(materialize(matching(daily, busy, key).drop("part")), tolerance_m, max_gap)
+        kept = kept.unionByName(anchors.unionByName(_simplify_parts(parts, tolerance_m, max_gap)).distinct())
+    return kept.select("msg_id", "mmsi", F.timestamp_micros("micros").alias("event_time"), "lat", "lon")
+
+
+def _divide(track: DataFrame, tolerance_m: float, max_gap: int) -> tuple[DataFrame, DataFrame]:
+    """Keep fixes until the stretches between them fit or are short. Returns those, and the misfits as parts."""
+
+    def in_one_piece(a: str, b: str) -> Column:
+        earlier, later = F.col(f"{a}.micros"), F.col(f"{b}.micros")
+        return is_true((later - earlier <= max_gap) & (floor_div(earlier, DAY) == floor_div(later, DAY)))
+
+    jumps = _error_m("prev", "next") > _JUMP_TOLERANCES * tolerance_m
+    is_anchor = ~in_one_piece("prev", "this") | ~in_one_piece("this", "next") | jumps
+    anchors = [materialize(where_neighbours(track, ["lat", "lon"], is_anchor).select("mmsi", *_FIX))]
+    flagged = track.join(anchors[0].selectExpr("msg_id", "true AS anchor"), "msg_id", "left")
+    ends = with_next(anchors[0], "msg_id", "lat", "lon").selectExpr(
+        "mmsi", "micros AS run_start", "this AS a", "next AS b"
+    )
+    inner = lookup(label_runs(flagged, [], F.isnull("anchor"), wanted=F.isnull("anchor")), ends, ["mmsi", "run_start"])
+    inner = inner.select("mmsi", F.struct("micros", "msg_id", "lat", "lon").alias("this"), "a", "b")
+
+    parts, is_long = [], F.col("n_fixes") > MAX_FIXES_PER_TASK.get(track.sparkSession)
+    while True:
+        inner = materialize(inner.withColumns({"part": F.col("a.micros"), "error": _error_m("a", "b")}))
+        worst = F.max_by("this", F.struct("error", F.negative("this.micros")))
+        stretches = inner.groupBy("mmsi", "part").agg(*named(worst=worst, most=F.max("error"), n_fixes=F.count("*")))
+        misfits, counts = materialize_measured(stretches.where(F.col("most") > tolerance_m), n_long=F.count_if(is_long))
+        inner = lookup(inner, misfits, ["mmsi", "part"], "inner")
+        with_ends = F.expr("inline(IF(this = worst, array(a, this, b), array(this)))")
+        parts.append(inner.where(~is_long).select("mmsi", "part", with_ends))
+        if not counts["n_long"]:
+            return concat(*anchors), concat(*parts)
+        anchors.append(misfits.where(is_long).select("mmsi", "worst.*"))
+        inner = inner.where(is_long & F.expr("this != worst")).selectExpr(
+            "mmsi", "this", "IF(this < worst, a, worst) AS a", "IF(this < worst, worst, b) AS b"
+        )
+
+
+def _error_m(before: str, after: str) -> Column:
+    """How far the fix `this` lies from where two others put it."""
+    share = f"((this.micros - {before}.micros) / ({after}.micros - {before}.micros))"
+    axes = (f"{before}.{axis} + ({after}.{axis} - {before}.{axis}) * {share} AS {axis}" for axis in ("lat", "lon"))
+    return 1000 * distance_km(f"struct({', '.join(axes)})", "this")
+
+
+def _simplify_parts(parts: DataFrame, tolerance_m: float, max_gap: int) -> DataFrame:
+    """Simplify each `part` of each vessel within one task."""
+    along = Window.partitionBy("mmsi", "part").orderBy("micros", "msg_id")
+    track = (
+        parts.withColumn("superseded", F.lead("micros").over(along).eqNullSafe(F.col("micros")))
+        .where("NOT superseded")
+        .select("mmsi", "part", *_FIX)
+        .sortWithinPartitions("mmsi", "part", "micros")
+    )
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, opens_piece in _whole_pieces(batches, max_gap):
             yield rows.filter(_fixes_to_keep(rows, opens_piece, tolerance_m))
 
-    kept = without_overlap(track.mapInArrow(thin_out, track.schema.toNullable()))
-    return kept.select("msg_id", "mmsi", F.timestamp_micros("micros").alias("event_time"), "lat", "lon")
+    return track.mapInArrow(thin_out, track.schema.toNullable()).drop("part")
 
 
 def _whole_pieces(batches: Iterator[pa.RecordBatch], max_gap: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -40,11 +106,9 @@ def _whole_pieces(batches: Iterator[pa.RecordBatch], max_gap: int) -> Iterator[t
         rows = batch if unfinished is None else pa.concat_batches([unfinished[0], batch])
         micros, opens = rows["micros"].to_numpy(), np.ones(rows.num_rows, bool)
         opens[1:] = (np.diff(micros) > max_gap) | (np.diff(micros // DAY) != 0)
-        for name in ("mmsi", SLICE):
+        for name in ("mmsi", "part"):
             opens[1:] |= np.asarray(pc.not_equal(rows[name][1:], rows[name][:-1]))
         last = np.flatnonzero(opens)[-1]
-        if rows.num_rows - last > _PIECE_FIXES:
-            last, opens[-1] = rows.num_rows - 1, True
         if last:
             yield rows.slice(0, last), opens[:last]
         unfinished = rows.slice(last), opens[last:]
@@ -63,10 +127,8 @@ def _fixes_to_keep(rows: pa.RecordBatch, opens_piece: np.ndarray, tolerance_m: f
         return 2000 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
 
     keep = opens_piece | np.append(opens_piece[1:], True)
-    # If a fix can go, it and both neighbours fit one line, so it is within twice the tolerance of
-    # the line between them. Keeping the others at once spares a jumping track one pass per fix.
     inner = np.flatnonzero(~keep)
-    keep[inner] = error_m(inner, inner - 1, inner + 1) > 3 * tolerance_m
+    keep[inner] = error_m(inner, inner - 1, inner + 1) > _JUMP_TOLERANCES * tolerance_m
     undecided = np.flatnonzero(~keep)
     while undecided.size:
         kept = np.flatnonzero(keep)

@@ -14,6 +14,7 @@ TINY_LIMITS = {
     settings.MIN_SLICE_ROWS.key: "8",
     settings.SPLIT_BYTES.key: "3000",
     settings.MAX_EDGES_PER_TASK.key: "40",
+    settings.MAX_FIXES_PER_TASK.key: "60",
     settings.MAX_BROADCAST_BYTES.key: "0",
 }
 

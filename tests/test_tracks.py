@@ -14,9 +14,10 @@ from plimsoll.operators.shared_tracks import split_shared_tracks
 from plimsoll.operators.simplify import simplify
 from plimsoll.plans import tracks
 from plimsoll.plans.terms_sql import HALF_HOUR, SERIES
-from plimsoll.settings import overriding
+from plimsoll.settings import MIN_SLICE_ROWS, overriding
 from plimsoll.sources.tables import read_messages
-from tests.support.frames import column, message_frame, records, run_sql, stamp
+from tests.conftest import TINY_LIMITS
+from tests.support.frames import assert_same_rows, column, message_frame, records, run_sql, stamp
 
 DAY = 48 * HALF_HOUR
 
@@ -67,6 +68,21 @@ def test_simplifying_keeps_about_as_few_fixes_as_the_plain_method(spark, sample_
     assert tracks.simplify_tracks(spark, sample_dir).count() <= 1.05 * sum(map(kept_by_worst_fit, pieces(sample_dir)))
 
 
+def test_busy_days_are_simplified_like_any_other(spark, rough_dir):
+    in_one_task_each = column(tracks.simplify_tracks(spark, rough_dir), "msg_id")
+    with overriding(spark, TINY_LIMITS):
+        assert column(tracks.simplify_tracks(spark, rough_dir), "msg_id") == in_one_task_each
+    assert len(in_one_task_each) <= 1.5 * sum(map(kept_by_worst_fit, pieces(rough_dir)))
+
+
+def test_a_straight_piece_keeps_only_its_ends_however_long_it_is(spark):
+    sent = "string(make_timestamp_ntz(2024, 3, 1, 0, 0, 0) + make_dt_interval(0, 0, 0, id / 5)) AS timestamp"
+    still = spark.range(380_000).selectExpr(
+        "id AS msg_id", "string(id < 80000) AS mmsi", sent, "1D AS lat", "2D AS lon"
+    )
+    assert column(simplify(still), "msg_id") == [0, 79_999, 80_000, 379_999]
+
+
 def test_a_piece_may_span_arrow_batches(spark):
     corner = [{"mmsi": "a", "timestamp": stamp(n), "lat": min(n, 20) / 100, "lon": n / 100} for n in range(40)]
     with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
@@ -121,3 +137,28 @@ def test_sample_ships_merged_under_one_id_come_apart_again(spark, sample_dir):
     assert n_fixes > 0.9 * len(truth)
     assert purity > 0.85
     assert in_long_tracks > 0.85
+
+
+def test_a_crowded_tile_comes_apart_alike_under_any_limits(spark):
+    chance, crowd = random.Random(0), []
+    for _ in range(300):
+        lat, lon, course, start = (chance.uniform(*span) for span in ((0.3, 1.2), (0.3, 1.2), (0, 360), (300, 310)))
+        north, east = (12 / 3600 * part(math.radians(course)) for part in (math.cos, math.sin))
+        crowd += [
+            {"mmsi": "shared", "timestamp": stamp(start + minute), "speed": 12.0, "course": course}
+            | {"lat": lat + north * minute, "lon": lon + east * minute}
+            for minute in range(0, 120, 10)
+        ]
+    found = records(split_shared_tracks(message_frame(spark, crowd)))
+    assert sum(row["track_id"] == row["msg_id"] // 12 * 12 for row in found) > 0.98 * len(crowd)
+    with overriding(spark, {MIN_SLICE_ROWS.key: "8", "spark.sql.shuffle.partitions": "7"}):
+        assert_same_rows(split_shared_tracks(message_frame(spark, crowd)), found)
+
+
+def test_the_named_queries_find_tracks_and_voyages_in_the_sample(spark, sample_dir):
+    split = records(tracks.split_shared_tracks(spark, sample_dir))
+    sizes = collections.Counter(row["track_id"] for row in split)
+    assert all(row["track_fixes"] == sizes[row["track_id"]] for row in split)
+    assert sum(size for size in sizes.values() if size >= 10) > 0.8 * len(split)
+    voyages = records(tracks.learn_shipping_lanes(spark, sample_dir))
+    assert sum(bool(row["off_lane"]) for row in voyages) < len(voyages) / 2
