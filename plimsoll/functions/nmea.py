@@ -1,10 +1,7 @@
 """The raw radio sentences of a message: `!AIVDM,count,number,sequence,channel,payload,fill*checksum`."""
 
 import math
-import re
 from collections.abc import Iterator
-from functools import reduce
-from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -17,22 +14,29 @@ from plimsoll.functions.columns import ColumnOrName
 # The fields with which every payload begins, and their widths in bits.
 HEADER_BITS = {"raw_type": 6, "raw_repeat": 2, "raw_mmsi": 30}
 
-_SENTENCE = re.compile(r"[^\r\n]+")
-_CHECKED = re.compile(r"!(?P<body>[\x00-\x7f]*)\*(?P<checksum>[0-9A-Fa-f]{2})")
+_SENTENCE = r"[^\r\n]+"
+_WITH_CHECKSUM = r"^![\x00-\x7f]*\*[0-9A-Fa-f]{2}$"
 
 
 def sentences(nmea: ColumnOrName) -> Column:
     """The array of the non-empty lines of `nmea`."""
-    return F.regexp_extract_all(nmea, F.lit(_SENTENCE.pattern), 0)
-
-
-def count_sound_sentences(nmea: str | None) -> tuple[int, int]:
-    """How many sentences a message has, and how many of them match their checksum."""
-    if not nmea:
-        return 0, 0
-    lines = _SENTENCE.findall(nmea)
-    checked = filter(None, map(_CHECKED.fullmatch, lines))
-    return len(lines), sum(reduce(xor, line["body"].encode(), 0) == int(line["checksum"], 16) for line in checked)
+    return F.regexp_extract_all(nmea, F.lit(_SENTENCE), 0)
+
+
+def count_sound_sentences(nmea: pa.Array) -> pa.Array:
+    """How many sentences each message has, and how many of them match their checksum."""
+    pieces = pc.split_pattern(pc.replace_substring(nmea.fill_null(""), "\r", "\n"), "\n")
+    lines, owners = pieces.flatten(), pc.list_parent_indices(pieces).to_numpy()
+    lengths = pc.binary_length(lines).to_numpy()
+    is_checked = np.asarray(pc.match_substring_regex(lines, _WITH_CHECKSUM))
+
+    codes = np.frombuffer(lines.filter(is_checked).buffers()[2] or b"", np.uint8)
+    ends, running = np.cumsum(lengths[is_checked]), np.bitwise_xor.accumulate(codes)
+    # A hex digit's value is its low four bits, plus 9 if it is a letter.
+    high, low = ((digit & 0x0F) + 9 * (digit >> 6) for digit in (codes[ends - 2], codes[ends - 1]))
+    is_sound = (running[ends - 4] ^ running[ends - lengths[is_checked]]) == 16 * high + low
+    counts = (np.bincount(own, minlength=len(nmea)) for own in (owners[lengths > 0], owners[is_checked][is_sound]))
+    return pa.StructArray.from_arrays([count.astype(np.int32) for count in counts], ["n_sentences", "n_sound"])
 
 
 def read_payload_fields(batches: Iterator[pa.RecordBatch], widths: dict[str, int]) -> Iterator[pa.RecordBatch]:

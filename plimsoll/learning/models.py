@@ -15,6 +15,7 @@ from plimsoll.sources import files
 log = logging.getLogger(__name__)
 
 _FAR_BELOW_ANY = -1e4
+_ROWS_PER_TASK = 1_000_000
 
 
 def with_features(rows: DataFrame, features: Iterable[ColumnOrName]) -> DataFrame:
@@ -31,17 +32,20 @@ def fit_saved(estimator: Estimator, training: DataFrame, key: Sequence[str], fol
     """Fit a model, save it in the new `folder`, and return it as loaded from there. None without training rows.
 
     Rows are laid out by their unique `key`, so the model depends on the training rows alone and
-    not on how they happened to be partitioned.
+    not on how they happened to be partitioned. A solver that sums over the rows in one pass needs
+    no layout and no cache; give it an empty `key`.
     """
-    n_tasks = training.sparkSession.sparkContext.defaultParallelism
+    if not (n_rows := training.count()):
+        return None
     inputs = [name for name in ("features", "label", "weight") if name in training.columns]
-    laid_out = training.repartition(n_tasks, *key).sortWithinPartitions(*key).select(*inputs).persist()
+    examples = training.select(*inputs)
+    if key:
+        n_tasks = max(training.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK)
+        examples = training.repartition(n_tasks, *key).sortWithinPartitions(*key).select(*inputs).persist()
     try:
-        if not laid_out.count():
-            return None
-        model = estimator.fit(laid_out)
+        model = estimator.fit(examples)
     finally:
-        laid_out.unpersist()
+        examples.unpersist()
     model.save(model_path(folder))
     return type(model).load(model_path(folder))
 

@@ -61,7 +61,7 @@ def learn_speed(messages: DataFrame, forecasts: DataFrame, held_out_from: str, f
     )
     examples = with_features(departures, [F.zeroifnull(F.col(name) - F.col(f"usual.{name}")) for name in causes])
     estimator = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
-    model = fit_saved(estimator, examples.where("NOT held_out"), ["msg_id"], folder)
+    model = fit_saved(estimator, examples.where("NOT held_out"), [], folder)
 
     speed = F.exp(F.col("usual.pace") + F.col("prediction"))
     predicted = F.when(F.isnotnull("prediction"), F.greatest(F.lit(_SLOWEST), F.least(F.lit(_FASTEST), speed)))

@@ -1,7 +1,7 @@
 """Run the caller's own logic over records.
 
-Prefer column expressions, which stay in the JVM. Python logic receives its rows in Arrow
-batches, and only the columns that it is given.
+Prefer column expressions, which stay in the JVM. Next best is Python logic that takes whole Arrow
+batches, and then logic that takes one record. Either gets only the columns that it is given.
 """
 
 import copy
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from plimsoll.functions.columns import ColumnOrName, as_column, quoted
@@ -40,10 +40,15 @@ def per_record(logic: Callable, returns: str) -> Callable[..., Column]:
     return F.arrow_udf(over_batch, spark_type)
 
 
-def map_records(rows: DataFrame, logic: Callable, inputs: Sequence[str], schema: str) -> DataFrame:
-    """Add the columns of `schema`, which `logic` returns as a tuple for each record's `inputs`."""
-    results = F.array(per_record(logic, schema)(*map(quoted, inputs)))
-    return rows.select("*", F.inline(results))
+def map_records(
+    rows: DataFrame, logic: Callable, inputs: Sequence[str], schema: str, batched: bool = False
+) -> DataFrame:
+    """Add the columns of `schema`, which `logic` returns as a tuple for each record's `inputs`.
+
+    If `batched`, it takes an Arrow array per input and returns a struct array, for thousands of records at once.
+    """
+    function = F.arrow_udf(logic, schema) if batched else per_record(logic, schema)
+    return rows.select("*", F.inline(F.array(function(*map(quoted, inputs)))))
 
 
 def flat_map_records(
@@ -123,6 +128,33 @@ def fold_by_key(
     )
 
 
+def fold_batches_by_key(
+    rows: DataFrame,
+    key: ColumnOrName,
+    start: pa.Table,
+    fold: Callable[[pa.Table, pa.RecordBatch], pa.Table],
+    combine: Sequence[Column],
+) -> DataFrame:
+    """Like `fold_by_key`, with one Python call per batch of records and none after the shuffle.
+
+    The state is a table of partial results with a column `key`, and `start` is the empty one.
+    `fold(state, batch)` gets the records with their `key` in front. The aggregates in `combine`
+    join a key's partial results.
+    """
+
+    def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = start
+        for batch in batches:
+            state = fold(state, batch)
+            if state.num_rows > _RESULT_BATCH:
+                yield from state.to_batches()
+                state = start
+        yield from state.to_batches()
+
+    partials = rows.select(as_column(key).alias("key"), "*").mapInArrow(fold_partition, from_arrow_schema(start.schema))
+    return partials.groupBy("key").agg(*combine)
+
+
 def _python_values(column: pa.Array) -> list:
     """Like `to_pylist`, but several times faster for text and numbers."""
     if pa.types.is_string(column.type):

@@ -1,52 +1,48 @@
-"""A summary of each vessel, written as a Python fold. It doubles as the example for `fold_by_key`."""
-
-import math
+"""A summary of each vessel, written as a fold over Arrow batches. It doubles as the example of such a fold."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plimsoll.functions.columns import named
 from plimsoll.functions.fields import if_known, valid_position
-from plimsoll.operators.user_logic import fold_by_key
+from plimsoll.operators.user_logic import fold_batches_by_key
 
-_SCHEMA = (
-    "n_messages bigint, types array<int>, "
-    "min_lat double, max_lat double, min_lon double, max_lon double, mean_draught double"
-)
-_NOWHERE = (math.inf, -math.inf, math.inf, -math.inf)
-_START = {"n_messages": 0, "types": set(), "bounds": _NOWHERE, "n_draughts": 0, "draught_sum": 0.0}
+# Each partial result: its type, how it comes from records, and how two of its kind are joined.
+_PARTIALS = {
+    "n_messages": (pa.int64(), ([], "count_all"), "sum"),
+    "min_lat": (pa.float64(), ("lat", "min"), "min"),
+    "max_lat": (pa.float64(), ("lat", "max"), "max"),
+    "min_lon": (pa.float64(), ("lon", "min"), "min"),
+    "max_lon": (pa.float64(), ("lon", "max"), "max"),
+    "n_draughts": (pa.int64(), ("draught", "count"), "sum"),
+    "draught_sum": (pa.float64(), ("draught", "sum"), "sum"),
+}
+_STATE = pa.schema({"key": pa.string(), "type": pa.int32()} | {name: kind for name, (kind, _, _) in _PARTIALS.items()})
 
 
 def summarize_vessels(messages: DataFrame) -> DataFrame:
     """Per vessel id: its message types, the bounds of its valid positions and its mean known draught."""
-    lat, draught = F.when(valid_position(), F.col("lat")), if_known("draught")
-    usable = messages.select("mmsi", "type", lat.alias("lat"), "lon", draught.alias("draught"))
-    summaries = fold_by_key(usable, "mmsi", _START, _add_message, _combine, _finish, _SCHEMA)
+    position = {axis: F.when(valid_position(), F.col(axis)) for axis in ("lat", "lon")}
+    usable = messages.select("mmsi", "type", *named(**position, draught=if_known("draught")))
+    combine = named(
+        n_messages=F.sum("n_messages"),
+        types=F.sort_array(F.collect_set("type")),
+        min_lat=F.min("min_lat"),
+        max_lat=F.max("max_lat"),
+        min_lon=F.min("min_lon"),
+        max_lon=F.max("max_lon"),
+        mean_draught=F.try_divide(F.sum("draught_sum"), F.sum("n_draughts")),
+    )
+    summaries = fold_batches_by_key(usable, "mmsi", _STATE.empty_table(), _add_messages, combine)
     return summaries.withColumnRenamed("key", "mmsi")
 
 
-def _add_message(summary: dict, message: dict) -> dict:
-    summary["n_messages"] += 1
-    summary["types"].add(message["type"])
-    lat, lon = message["lat"], message["lon"]
-    south, north, west, east = summary["bounds"]
-    if lat is not None and not (south <= lat <= north and west <= lon <= east):
-        summary["bounds"] = _covering(summary["bounds"], (lat, lat, lon, lon))
-    if message["draught"] is not None:
-        summary["n_draughts"] += 1
-        summary["draught_sum"] += message["draught"]
-    return summary
-
-
-def _combine(one: dict, other: dict) -> dict:
-    sums = {name: one[name] + other[name] for name in ("n_messages", "n_draughts", "draught_sum")}
-    return sums | {"types": one["types"] | other["types"], "bounds": _covering(one["bounds"], other["bounds"])}
-
-
-def _finish(summary: dict) -> tuple:
-    bounds = (None,) * 4 if summary["bounds"] == _NOWHERE else summary["bounds"]
-    mean_draught = summary["draught_sum"] / summary["n_draughts"] if summary["n_draughts"] else None
-    return summary["n_messages"], sorted(summary["types"] - {None}), *bounds, mean_draught
+def _add_messages(state: pa.Table, messages: pa.RecordBatch) -> pa.Table:
+    added = _per_vessel_and_type(pa.table(messages), [aggregate for _, aggregate, _ in _PARTIALS.values()])
+    joins = [(name, join) for name, (_, _, join) in _PARTIALS.items()]
+    return _per_vessel_and_type(pa.concat_tables([state, added.cast(_STATE)]), joins)
 
 
-def _covering(one: tuple, other: tuple) -> tuple:
-    return min(one[0], other[0]), max(one[1], other[1]), min(one[2], other[2]), max(one[3], other[3])
+def _per_vessel_and_type(rows: pa.Table, aggregates: list[tuple]) -> pa.Table:
+    return rows.group_by(["key", "type"], use_threads=False).aggregate(aggregates).rename_columns(_STATE.names)

@@ -91,7 +91,8 @@ def glom(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the raw sentences of each message match their checksums."""
     raw = read_messages(spark, data_dir).select("msg_id", "nmea")
-    checked = user_logic.map_records(raw, nmea.count_sound_sentences, ["nmea"], "n_sentences int, n_sound int")
+    counts = "n_sentences int, n_sound int"
+    checked = user_logic.map_records(raw, nmea.count_sound_sentences, ["nmea"], counts, batched=True)
     n_sentences = F.col("n_sentences")
     return checked.drop("nmea").withColumn("intact", F.when(n_sentences > 0, F.col("n_sound") == n_sentences))
 

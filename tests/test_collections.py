@@ -128,3 +128,24 @@ def test_a_fold_groups_keys_as_spark_does(spark, n_partitions):
 
     folded = user_logic.fold_by_key(rows, "k", [], add, list.__add__, lambda seen: [sorted(seen)], "seen array<int>")
     assert_same_rows(folded, rows.groupBy(F.col("k").alias("key")).agg(F.sort_array(F.collect_list("n")).alias("seen")))
+
+
+def test_logic_over_batches_agrees_with_logic_over_records(spark):
+    rows = spark.range(25_000, numPartitions=1).selectExpr("nullif(id % 12000, 0) AS k", "id AS n")
+
+    def doubled(n):
+        return pa.StructArray.from_arrays([2 * n.to_numpy()], ["twice"])
+
+    def add_batch(state, batch):
+        both = pa.concat_tables([state, pa.table([batch["key"], batch["n"]], schema=state.schema)])
+        return both.group_by("key").aggregate([("total", "sum")]).rename_columns(state.column_names)
+
+    start = pa.schema({"key": pa.int64(), "total": pa.int64()}).empty_table()
+    assert_same_rows(
+        user_logic.fold_batches_by_key(rows, "k", start, add_batch, [F.sum("total").alias("total")]),
+        user_logic.fold_by_key(rows, "k", 0, lambda n, row: n + row["n"], int.__add__, lambda n: [n], "total bigint"),
+    )
+    assert_same_rows(
+        user_logic.map_records(rows, doubled, ["n"], "twice bigint", batched=True),
+        user_logic.map_records(rows, lambda n: (2 * n,), ["n"], "twice bigint"),
+    )
