@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plimsoll.operators.quality import first_deliveries, problem_tests, with_problems
-from plimsoll.operators.summaries import vessel_sketches
+from plimsoll.operators.summaries import merged_sketches, vessel_sketches
 from plimsoll.sources.store import StoredTable
 
 log = logging.getLogger(__name__)
@@ -33,8 +33,11 @@ def store_first_deliveries(messages: DataFrame, folder: str) -> DataFrame:
     return table.read()
 
 
-def store_vessel_sketches(messages: DataFrame, folder: str) -> DataFrame:
-    """Store the sketches of the receivers and days that these messages cover, and return all stored ones."""
-    table = StoredTable(messages.sparkSession, folder, "day")
-    table.upsert(vessel_sketches(messages), ["device", "day"])
-    return table.read()
+def store_vessel_sketches(messages: DataFrame, folder: str, batch_id: int | None = None) -> DataFrame:
+    """Add these messages to the stored sketches of their receivers and days, and return all sketches.
+
+    Give each batch a greater `batch_id` than the last, and one that is stored again adds nothing.
+    """
+    table = StoredTable(messages.sparkSession, folder, "day", batch_id)
+    table.merge(vessel_sketches(messages), lambda stored, new: merged_sketches(stored.unionByName(new)))
+    return StoredTable(messages.sparkSession, folder).read()

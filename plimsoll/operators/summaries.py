@@ -20,6 +20,12 @@ def vessel_sketches(messages: DataFrame, precision_bits: int = 14) -> DataFrame:
     )
 
 
+def merged_sketches(sketches: DataFrame) -> DataFrame:
+    """Combine the sketches of several batches into one per receiver and day."""
+    totals = F.sum("n_messages").alias("n_messages"), F.hll_union_agg("vessels").alias("vessels")
+    return sketches.groupBy("device", "day").agg(*totals)
+
+
 def distinct_vessels(sketches: DataFrame) -> DataFrame:
     """Combine sketches per receiver and day, per receiver, per day and overall; null stands for all."""
     estimate = F.hll_sketch_estimate(F.hll_union_agg("vessels"))

@@ -32,6 +32,13 @@ def test_sketches_of_separate_days_combine_without_the_messages(spark, tmp_path)
     assert_same_rows(overall.drop("device", "day"), [{"n_messages": 5, "n_vessels": 4}])
 
 
+def test_batches_of_one_day_add_up_and_a_replay_adds_nothing(spark, tmp_path):
+    for batch_id, ids in ((0, "abc"), (1, "d"), (1, "d")):
+        heard = message_frame(spark, [{"mmsi": mmsi, "device": "rx"} for mmsi in ids])
+        sketches = store_vessel_sketches(heard, str(tmp_path), batch_id)
+    assert {(row["n_messages"], row["n_vessels"]) for row in records(distinct_vessels(sketches))} == {(4, 4)}
+
+
 def test_quantiles_are_reported_draughts_of_about_the_right_rank(spark, data_dir):
     statement = f"SELECT ship_type, list(draught) AS found FROM ais_messages WHERE {known('draught')} GROUP BY 1"
     exact = {row["ship_type"]: sorted(row["found"]) for row in run_sql(data_dir, statement)}
