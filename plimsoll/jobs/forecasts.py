@@ -2,13 +2,13 @@
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plimsoll.functions.columns import filter_barrier, is_true, named, quoted
 from plimsoll.functions.time import DAY, instant, utc_day
-from plimsoll.operators.grid import NODE, STANDARD_GRID, Grid, is_usable, issues, node_rows
-from plimsoll.operators.interpolation import WeatherTiles, blend, interpolate
+from plimsoll.operators.grid import NODE, STANDARD_GRID, Grid, current_nodes, is_usable, issues, node_rows
+from plimsoll.operators.interpolation import WeatherTiles, blend
 from plimsoll.operators.messages import POSITIONED, having
 from plimsoll.operators.weather_checks import as_bits, in_any_corner
 from plimsoll.schema import WEATHER_PARAMETERS
@@ -68,18 +68,19 @@ def store_enriched(messages: DataFrame, forecasts: DataFrame, folder: str, grid:
     """Store the positioned messages with their `event_time` and weather, divided by day of sending."""
     table = StoredTable(messages.sparkSession, folder, "day")
     timed = having(messages, POSITIONED).withColumn("event_time", instant())
-    enriched = interpolate(timed, forecasts, micros=F.unix_micros("event_time"), grid=grid)
+    nodes = _record_applied(table, current_nodes(forecasts, WEATHER_PARAMETERS, grid))
+    enriched = WeatherTiles.of_nodes(nodes, grid).interpolate(timed, F.unix_micros("event_time"))
     table.replace(table.gathered(enriched.withColumn("day", utc_day("event_time"))))
 
 
 def apply_revisions(forecasts: DataFrame, folder: str, grid: Grid = STANDARD_GRID) -> DataFrame:
-    """Correct the stored values that depend on a node whose latest issue differs from its first.
+    """Correct the stored values that depend on a node whose latest value is not the one last applied.
 
     Only the days within a step of such nodes are read and rewritten. Returns one row per message
     and corrected parameter, with the `old_value` that was stored and the `new_value` that now is.
     """
     table = StoredTable(forecasts.sparkSession, folder, "day")
-    nodes, days = _revised_nodes(forecasts, grid)
+    nodes, days = _revised_nodes(forecasts, _applied(table).read(), grid)
     stored = table.read(days)
     fresh = {f"_new_{column}": blend(column) for column in WEATHER_PARAMETERS} | {"_revised": in_any_corner("revised")}
     around = WeatherTiles.of_nodes(nodes, grid).around(stored, F.unix_micros("event_time"))
@@ -90,25 +91,34 @@ def apply_revisions(forecasts: DataFrame, folder: str, grid: Grid = STANDARD_GRI
         is_revised, old, new = F.getbit("_revised", F.lit(bit)) == 1, F.col(column), F.col(f"_new_{column}")
         corrected[column] = F.when(is_revised, new).otherwise(old)
         changes.append(F.when(is_revised, F.struct(*named(parameter_name=F.lit(name), old_value=old, new_value=new))))
+    _record_applied(table, nodes.drop("revised"))
     table.replace_partitions(compared.withColumns(corrected).drop(*fresh), days)
     # `stored` still reads the files of the earlier version, which an update leaves in place.
     return compared.select("msg_id", F.inline(F.array(*changes))).where("parameter_name IS NOT NULL")
 
 
-def _revised_nodes(forecasts: DataFrame, grid: Grid) -> tuple[DataFrame, set[str]]:
-    """The current nodes with a bit per `revised` parameter, and the days on which a revised one counts."""
+def _applied(table: StoredTable) -> StoredTable:
+    """The node values behind the messages' present version. An update is numbered for their next one.
+
+    It therefore counts only once the messages are updated too, and a run that stops between the two loses nothing.
+    """
+    version = table.version()
+    return StoredTable(table.spark, f"{table.folder}/_applied").in_batch(0 if version is None else version + 1)
 
-    def was_revised(issue: Column) -> Column:
-        return ~F.min_by("value", issue).eqNullSafe(F.max_by("value", issue))
 
-    by_column = issues(WEATHER_PARAMETERS)
+def _record_applied(table: StoredTable, nodes: DataFrame) -> DataFrame:
+    applied = _applied(table)
+    applied.replace(nodes)
+    return applied.in_batch(applied.batch_id + 1).read()
+
+
+def _revised_nodes(forecasts: DataFrame, applied: DataFrame, grid: Grid) -> tuple[DataFrame, set[str]]:
+    """The current nodes with a bit per `revised` parameter, and the days on which a revised one counts."""
+    differences = (~F.col(column).eqNullSafe(F.col(f"applied.{column}")) for column in WEATHER_PARAMETERS)
     nodes, found = materialize_measured(
-        node_rows(forecasts, WEATHER_PARAMETERS, grid)
-        .groupBy(*NODE)
-        .agg(
-            *(F.max_by("value", issue).alias(column) for column, issue in by_column.items()),
-            as_bits(map(was_revised, by_column.values())).alias("revised"),
-        ),
+        current_nodes(forecasts, WEATHER_PARAMETERS, grid)
+        .join(applied.select(*NODE, F.struct(*WEATHER_PARAMETERS).alias("applied")), list(NODE), "full")
+        .select(*NODE, *WEATHER_PARAMETERS, as_bits(differences).alias("revised")),
         steps=F.collect_set(F.when(F.col("revised") > 0, F.col("ti"))),
     )
     reaches = (((step - 1) * grid.micros + 1, (step + 1) * grid.micros - 1) for step in found["steps"])

@@ -2,12 +2,16 @@
 
 Nodes are packed into tiles of 4 x 4 x 4 cells, one row each, with the nodes on a tile's faces
 repeated in its neighbours. All eight corners of a message's cell then lie in one row, so a single
-equi-join serves any number of parameters, and the grid grows only about twofold.
+equi-join serves any number of parameters, and the grid grows only about twofold. Of a grid that is
+too large to broadcast, only the tiles that the points touch are built. Those often are small enough,
+so that an hour of messages neither reads years of weather nor is shuffled itself.
 """
 
 import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +30,7 @@ from plimsoll.functions.time import instant_micros
 from plimsoll.operators.grid import NODE, STANDARD_GRID, Grid, current_nodes
 from plimsoll.schema import WEATHER_PARAMETERS
 from plimsoll.settings import MAX_BROADCAST_BYTES
-from plimsoll.workspace import materialize_counted
+from plimsoll.workspace import materialize_counted, materialize_measured
 
 # The columns that hold a cell's corners, and whether each lies on the far side of the three axes.
 CORNERS = {f"_corner_{t}{y}{x}": (t, y, x) for t, y, x in itertools.product((0, 1), repeat=3)}
@@ -36,6 +40,11 @@ _TILE_CELLS = 1 << _TILE_BITS
 _TILE_NODES = (_TILE_CELLS + 1) ** 3
 _TILE = [f"_tile_{axis}" for axis in NODE]
 
+# About what a forecast row takes in a tile. It decides only whether looking for the needed tiles pays.
+_BYTES_PER_FORECAST = 48
+_MAX_PERIODS = 32
+_NO_TILE = -(1 << 60)
+
 # A tile's nodes lie in one array. A node's slot is its place there, given its own numbers and the tile's.
 _STRIDES = dict(zip(NODE, ((_TILE_CELLS + 1) ** 2, _TILE_CELLS + 1, 1)))
 _SLOT = " + ".join(f"int({axis} - _tile_{axis} * {_TILE_CELLS}) * {stride}" for axis, stride in _STRIDES.items())
@@ -48,6 +57,7 @@ class WeatherTiles:
     table: DataFrame
     columns: Sequence[str]
     grid: Grid
+    is_broadcast: bool
 
     @classmethod
     def of_forecasts(
@@ -57,12 +67,31 @@ class WeatherTiles:
         return cls.of_nodes(current_nodes(forecasts, parameters, grid), grid)
 
     @classmethod
-    def of_nodes(cls, nodes: DataFrame, grid: Grid = STANDARD_GRID) -> "WeatherTiles":
-        """Any numeric columns of a table with one row per node."""
+    def for_points(
+        cls,
+        points: DataFrame,
+        forecasts: DataFrame,
+        parameters: dict[str, str] = WEATHER_PARAMETERS,
+        micros: ColumnOrName | None = None,
+        grid: Grid = STANDARD_GRID,
+    ) -> "WeatherTiles":
+        """Like `of_forecasts`, but good for these points only. They are scanned once more if the grid is large."""
+        if forecasts.count() * _BYTES_PER_FORECAST <= MAX_BROADCAST_BYTES.get(forecasts.sparkSession):
+            return cls.of_forecasts(forecasts, parameters, grid)
+        touched = _locate(points, micros, grid).select(*_TILE).dropna().distinct()
+        touched, found = materialize_measured(touched, times=F.collect_set(_TILE[0]))
+        in_time = forecasts.where(_valid_during(sorted(found["times"]), grid))
+        return cls.of_nodes(current_nodes(in_time, parameters, grid), grid, touched)
+
+    @classmethod
+    def of_nodes(cls, nodes: DataFrame, grid: Grid = STANDARD_GRID, only: DataFrame | None = None) -> "WeatherTiles":
+        """Any numeric columns of a table with one row per node, in all tiles or `only` in some."""
         columns = nodes.drop(*NODE).columns
         for axis, tile in zip(NODE, _TILE):
             first, last = F.shiftright(F.col(axis) - 1, _TILE_BITS), F.shiftright(axis, _TILE_BITS)
             nodes = nodes.withColumn(tile, F.explode(F.sequence(first, last)))
+        if only is not None:
+            nodes = nodes.join(only, _TILE, "left_semi")
         every_slot = F.sequence(F.lit(0), F.lit(_TILE_NODES - 1))
         by_slot = F.transform(every_slot, lambda slot: F.get("found", F.array_position("slots", slot).cast("int") - 1))
         table, n_tiles = materialize_counted(
@@ -76,7 +105,7 @@ class WeatherTiles:
         # In memory a node takes eight bytes for each value, eight for its offset and eight for its null flags.
         n_bytes = n_tiles * _TILE_NODES * 8 * (len(columns) + 2)
         is_small = n_bytes <= MAX_BROADCAST_BYTES.get(nodes.sparkSession)
-        return cls(F.broadcast(table) if is_small else table.hint("merge"), columns, grid)
+        return cls(F.broadcast(table) if is_small else table.hint("merge"), columns, grid, is_small)
 
     def around(self, points: DataFrame, micros: ColumnOrName | None = None) -> DataFrame:
         """Add each point's cell, as `ti`, `yi` and `xi`, and the nodes at its `CORNERS` as structs.
@@ -90,9 +119,12 @@ class WeatherTiles:
             steps = "".join(f" + _step_{axis}" for axis, is_far in zip(NODE, sides) if is_far)
             corners.append(f"get(_nodes, _slot{steps}) AS {name}")
         steps = (f"IF(_past_{axis} > 0, {stride}, 0) AS _step_{axis}" for axis, stride in _STRIDES.items())
+        located = _locate(points, micros, self.grid)
+        if not self.is_broadcast:
+            # Points without a time or a position would all meet in one task. These keys spread them and match nothing.
+            located = located.withColumns({tile: F.coalesce(tile, _NO_TILE + F.spark_partition_id()) for tile in _TILE})
         return (
-            self._locate(points, instant_micros() if micros is None else as_column(micros))
-            .join(self.table, _TILE, "left")
+            located.join(self.table, _TILE, "left")
             .selectExpr("*", f"{_SLOT} AS _slot", *steps)
             .selectExpr("* EXCEPT (_nodes)", *corners)
         )
@@ -103,21 +135,6 @@ class WeatherTiles:
         blended = self.around(points, micros).select(*others, *(blend(name).alias(name) for name in self.columns))
         return filter_barrier(blended, self.columns)
 
-    def _locate(self, points: DataFrame, micros: Column) -> DataFrame:
-        """Add each point's cell, its tile, and how far it lies `_past` the cell's first corner, from 0 to 1."""
-        time, y, x, time_step = F.col("_time"), F.col("_y"), F.col("_x"), self.grid.micros
-        in_steps = {"_y": self.grid.steps("lat"), "_x": self.grid.steps("lon")}
-        past = F.pmod(time, time_step) / time_step, y - F.col("yi"), x - F.col("xi")
-        return (
-            points.withColumn("_time", evaluated_once(micros))
-            .withColumns({name: F.when(valid_position(), steps) for name, steps in in_steps.items()})
-            .withColumns({"ti": floor_div(time, time_step), "yi": F.floor(y), "xi": F.floor(x)})
-            .withColumns(
-                {f"_past_{axis}": fraction for axis, fraction in zip(NODE, past)}
-                | {tile: F.shiftright(axis, _TILE_BITS) for axis, tile in zip(NODE, _TILE)}
-            )
-        )
-
 
 def blend(column: str) -> Column:
     """A column's value between the corners around a point, linear on each axis; null if a corner lacks it."""
@@ -139,7 +156,7 @@ def interpolate(
     The time is read from `timestamp` unless `micros` gives it. Nothing is extrapolated, longitude
     does not wrap, and a direction is treated as a plain number.
     """
-    return WeatherTiles.of_forecasts(forecasts, parameters, grid).interpolate(points, micros)
+    return WeatherTiles.for_points(points, forecasts, parameters, micros, grid).interpolate(points, micros)
 
 
 def interpolate_direction(
@@ -162,3 +179,34 @@ def interpolate_direction(
         .withColumns({column: direction, "steadiness": F.when(length > 1, 1.0).otherwise(length)})
         .drop("_east", "_north", "_angle", "_length")
     )
+
+
+def _locate(points: DataFrame, micros: ColumnOrName | None, grid: Grid) -> DataFrame:
+    """Add each point's cell, its tile, and how far it lies `_past` the cell's first corner, from 0 to 1."""
+    time, y, x, time_step = F.col("_time"), F.col("_y"), F.col("_x"), grid.micros
+    in_steps = {"_y": grid.steps("lat"), "_x": grid.steps("lon")}
+    past = F.pmod(time, time_step) / time_step, y - F.col("yi"), x - F.col("xi")
+    return (
+        points.withColumn("_time", evaluated_once(instant_micros() if micros is None else as_column(micros)))
+        .withColumns({name: F.when(valid_position(), steps) for name, steps in in_steps.items()})
+        .withColumns({"ti": floor_div(time, time_step), "yi": F.floor(y), "xi": F.floor(x)})
+        .withColumns(
+            {f"_past_{axis}": fraction for axis, fraction in zip(NODE, past)}
+            | {tile: F.shiftright(axis, _TILE_BITS) for axis, tile in zip(NODE, _TILE)}
+        )
+    )
+
+
+def _valid_during(tile_times: list[int], grid: Grid) -> Column:
+    """A filter for the scan that keeps the forecasts of these ascending tile times, in a few periods.
+
+    One period from first to last would not do, as a single wrong clock stretches it over decades.
+    """
+
+    def start_of(tile_time: int) -> Column:
+        return grid.time_at(F.lit(tile_time * _TILE_CELLS).cast("bigint"))
+
+    gaps = sorted(itertools.pairwise(tile_times), key=lambda pair: pair[0] - pair[1])[: _MAX_PERIODS - 1]
+    ends = sorted([*tile_times[:1], *(time for gap in gaps if gap[1] - gap[0] > 1 for time in gap), *tile_times[-1:]])
+    periods = ((start_of(first), start_of(last + 1)) for first, last in itertools.batched(ends, 2))
+    return reduce(or_, itertools.starmap(F.col("valid_time").between, periods), F.lit(False))

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from plimsoll.functions.columns import evaluated_once, floor_div, is_true
 from plimsoll.functions.fields import known, valid_position
 from plimsoll.functions.time import HOUR, instant, instant_micros, utc_day
-from plimsoll.operators.interpolation import WeatherTiles
+from plimsoll.operators.interpolation import interpolate
 from plimsoll.operators.joins import lookup
 from plimsoll.operators.messages import POSITIONED, having
-from plimsoll.sources import files
+from plimsoll.schema import WEATHER_PARAMETERS
 from plimsoll.sources.store import StoredTable
 from plimsoll.streaming.runner import drain
 
@@ -17,15 +17,18 @@ REPORT_FIELDS = ["mmsi", "timestamp", "type", "lat", "lon", "draught"]
 
 
 def enrich_with_weather(messages: DataFrame, forecasts: DataFrame, folder: str) -> DataFrame:
-    """Append the positioned messages, with `event_time` and weather, to a Parquet table; return it.
+    """Append the positioned messages, with `event_time` and weather, to the table `messages`; return it.
 
-    The grid is packed into tiles once per start, not once per micro-batch.
+    Of a large grid, each micro-batch reads only the days and builds only the tiles that it needs.
     """
-    folder, timed = files.qualified(folder), having(messages, POSITIONED).withColumn("event_time", instant())
-    enriched = WeatherTiles.of_forecasts(forecasts).interpolate(timed, F.unix_micros("event_time"))
-    writer = enriched.writeStream.format("parquet").option("checkpointLocation", f"{folder}/_checkpoint")
-    writer.trigger(availableNow=True).start(f"{folder}/messages").awaitTermination()
-    return messages.sparkSession.read.schema(enriched.schema).parquet(f"{folder}/messages")
+    table = StoredTable(messages.sparkSession, f"{folder}/messages")
+    timed = having(messages, POSITIONED).withColumn("event_time", instant())
+
+    def append_enriched(batch: DataFrame, batch_id: int) -> None:
+        table.in_batch(batch_id).append(interpolate(batch, forecasts, micros=F.unix_micros("event_time")))
+
+    drain(timed, folder, append_enriched)
+    return table.read(like=timed.withColumns(dict.fromkeys(WEATHER_PARAMETERS, F.lit(None).cast("double"))))
 
 
 def deduplicate(messages: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Build small DataFrames and compare results."""
 
+import contextlib
 import datetime
+import io
 import math
 
 import duckdb
@@ -41,6 +43,12 @@ def message_frame(spark, messages: list[dict]) -> DataFrame:
     return frame(spark, SCHEMAS["ais_messages"], delivered)
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

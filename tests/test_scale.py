@@ -3,8 +3,6 @@
 The skewed feeds are made up for the tests.
 """
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -19,17 +17,11 @@ from plimsoll.plans import collections, draught, messages, tracks, weather
 from plimsoll.settings import overriding
 from plimsoll.sources.tables import SCHEMAS
 from plimsoll.workspace import materialize
-from tests.support.frames import at, frame
+from tests.support.frames import at, frame, from_micros, plan_of
 
 N_ROWS = 600_000
 
 
-def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
-
-
 def largest_group(rows: DataFrame, *keys: str) -> int:
     return rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
 
@@ -92,7 +84,7 @@ def test_a_crowded_tile_is_split_over_tasks_when_the_grid_is_shuffled(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k",
     }
     with overriding(spark, like_a_large_job):
-        grid = frame(spark, SCHEMAS["weather_nodes"], [("Temperature", at(0), 0.0, 0.0, at(0), 280.0)])
+        grid = frame(spark, SCHEMAS["weather_nodes"], [("Temperature", from_micros(0), 0.0, 0.0, at(0), 280.0)])
         counted = interpolate(in_one_harbour, grid, micros="micros").agg(F.count("temperature"))
         counted.collect()
     assert "SortMergeJoin(skew=true)" in plan_of(counted)

@@ -3,19 +3,33 @@
 import collections
 import itertools
 import math
+import re
 
 import pytest
 
 from plimsoll.jobs import forecasts
+from plimsoll.operators import interpolation
 from plimsoll.operators.gap_filling import fill_gaps
-from plimsoll.operators.grid import Grid
+from plimsoll.operators.grid import Grid, current_nodes
 from plimsoll.operators.interpolation import interpolate, interpolate_direction
 from plimsoll.plans import weather, weather_sql
 from plimsoll.plans.terms_sql import NODES, SERIES, SIX_HOURS
 from plimsoll.schema import WEATHER_PARAMETERS
+from plimsoll.settings import MAX_BROADCAST_BYTES, overriding
 from plimsoll.sources.store import StoredTable
 from plimsoll.sources.tables import SCHEMAS, read_forecasts, read_messages
-from tests.support.frames import assert_same_rows, at, column, frame, from_micros, message_frame, run_sql, stamp
+from tests.support.frames import (
+    assert_same_rows,
+    at,
+    column,
+    frame,
+    from_micros,
+    message_frame,
+    plan_of,
+    records,
+    run_sql,
+    stamp,
+)
 
 
 def current_values(data_dir: str, parameter: str) -> dict[tuple, float | None]:
@@ -73,6 +87,35 @@ def test_corrected_messages_equal_a_fresh_enrichment(spark, rough_dir, tmp_path)
         assert_same_rows(stored, run_sql(rough_dir, weather_sql.ENRICHED_MESSAGES))
 
 
+def test_a_value_that_comes_late_or_returns_to_an_earlier_one_is_corrected(spark, tmp_path):
+    issues = [("Temperature", at(0), 0.0, 0.0, at(number), value) for number, value in enumerate([280.0, 290.0, 280.0])]
+    messages = message_frame(spark, [{"timestamp": stamp(0), "lat": 0.0, "lon": 0.0}])
+    forecasts.store_enriched(messages, frame(spark, SCHEMAS["weather_nodes"], []), str(tmp_path))
+    for number, issue in enumerate(issues):
+        forecasts.apply_revisions(frame(spark, SCHEMAS["weather_nodes"], issues[: number + 1]), str(tmp_path))
+        assert column(StoredTable(spark, str(tmp_path)).read(), "temperature") == [issue[-1]]
+
+
+def test_a_small_batch_reads_little_of_a_large_grid_and_is_not_shuffled(spark, sample_dir, monkeypatch):
+    issues, scans = read_forecasts(spark, sample_dir), []
+    messages = read_messages(spark, sample_dir).select("msg_id", "timestamp", "lat", "lon")
+    batch = messages.where("timestamp RLIKE '^(2024-03-01T23|1970|2043)'")
+    expected = records(interpolate(batch, issues))
+
+    def noting_the_scan(rows, *arguments):
+        scans.append(plan_of(rows, "formatted"))
+        return current_nodes(rows, *arguments)
+
+    whole_grid_bytes = interpolation.WeatherTiles.of_forecasts(issues).table.count() * 9000
+    monkeypatch.setattr(interpolation, "current_nodes", noting_the_scan)
+    with overriding(spark, {MAX_BROADCAST_BYTES.key: str(whole_grid_bytes // 3)}):
+        enriched = interpolate(batch, issues)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(valid_time", scans[0])
+    assert "hashpartitioning" not in plan_of(enriched)
+    assert any(row["temperature"] for row in expected)
+    assert_same_rows(enriched, expected)
+
+
 def test_gaps_are_filled_ring_by_ring_whatever_the_tiles(spark, data_dir):
     values = current_values(data_dir, "Wave Height")
     filled_in = {node: None for node, value in values.items() if value is None}
