@@ -13,10 +13,11 @@ from plimsoll.operators.joins import lookup
 from plimsoll.operators.messages import WITH_DRAUGHT, with_nil_keys
 from plimsoll.operators.slices import SLICE, Slices
 from plimsoll.schema import MESSAGE_FIELDS
-from plimsoll.sources.catalog import Source, list_files
+from plimsoll.settings import SPLIT_BYTES
+from plimsoll.sources.catalog import Catalog, Source, list_files
 from plimsoll.sources.msgpack.encode import as_message, as_read
-from plimsoll.sources.msgpack.scan import Scan, count_splits, read_records, read_splits
-from plimsoll.sources.msgpack.sink import write_files
+from plimsoll.sources.msgpack.scan import Scan, as_in_splits, count_splits, read_splits
+from plimsoll.sources.msgpack.sink import replace_files, write_files
 from plimsoll.sources.msgpack.splits import plan_splits, task_count
 from plimsoll.workspace import materialize, materialize_counted, materialize_measured
 
@@ -35,9 +36,8 @@ def copy_archive(spark: SparkSession, source: Source, pattern: str) -> Outcome:
     catalog, report = list_files(spark, source), fault_report(posixpath.dirname(pattern))
     listing = catalog.files.select("path", "file_name", "size_bytes")
     numbered = materialize(zip_with_index(listing, ["file_name", "path"], "file_no", catalog.n_files))
-    scan = Scan(columns=["record"], carry=["file_no", "first_pos"], report=report)
-    records = read_records(catalog.annotated(numbered), scan).withColumnRenamed("first_pos", "part")
-    written = write_files(records, pattern, ["pos"], as_read(), min_files=catalog.n_files)
+    splits = plan_splits(catalog.annotated(numbered)).withColumn("part", F.col("byte_offset"))
+    written = write_files(splits, pattern, [], as_in_splits(report=report), min_files=catalog.n_files)
     manifest = written.files.join(numbered.selectExpr("file_no", "file_name AS source_name"), "file_no")
     return Outcome(catalog, report, manifest, written).logged("Copying")
 
@@ -47,14 +47,11 @@ def filter_archive(
 ) -> Outcome:
     """Write the messages that carry all `keys` to numbered files, keeping each input file's order.
 
-    Small input files are combined, so that an output file stands for about one task's reading.
+    Small input files are combined, so that an output file stands for about one task's reading. A
+    large one gives a file for each of its splits, under consecutive numbers.
     """
     catalog, report = list_files(spark, source), fault_report(folder)
-    # This is the number of the task that reads a file's first split, so whole small files share one part.
-    file_no = F.pmod(F.hash("path", F.lit(0).cast("bigint")), task_count(catalog))
-    splits = plan_splits(catalog).withColumns({"file_no": file_no, "part": F.col("byte_offset")})
-    scan = Scan(columns=["record"], require=keys, carry=["path", "file_no", "part"], report=report)
-    written = write_files(read_splits(splits, scan), f"{folder}/{names}", ["path", "pos"], as_read())
+    written = replace_files(_splits_with_outputs(catalog), f"{folder}/{names}", ["path"], as_in_splits(keys, report))
     return Outcome(catalog, report, written.files, written).logged("Filtering")
 
 
@@ -90,7 +87,7 @@ def compact_archive(
         .withColumn("place", F.col("shift") + F.col("pos"))
         .withColumn("file_no", floor_div("place", records_per_file))
     )
-    written = write_files(records, pattern, ["place"], as_read())
+    written = replace_files(records, pattern, ["place"], as_read())
     manifest = written.files.join(_first_records(placed, records_per_file), "file_no")
     return Outcome(catalog, report, manifest, written).logged("Compaction")
 
@@ -114,6 +111,24 @@ def export_messages(
     return write_files(rows, f"{folder}/{names}", order, as_message(list(fields))).files.join(numbered, "file_no")
 
 
+def _splits_with_outputs(catalog: Catalog) -> DataFrame:
+    """The splits, each with the `file_no` and `part` that it is filtered into. Large files come first."""
+    split_bytes, size = SPLIT_BYTES.get(catalog.files.sparkSession), F.col("size_bytes")
+    listing, n_numbered = catalog.files.select("path", "size_bytes", F.lit(0).alias("first_no")), 0
+    if catalog.largest > split_bytes:
+        n_outputs = F.when(size > split_bytes, floor_div(size - 1, split_bytes) + 1).otherwise(0)
+        numbered = Slices.plan(
+            listing, [], ["path"], n_rows=catalog.n_files
+        ).number(listing, "first_no", weight=n_outputs)
+        listing, totals = materialize_measured(numbered, n_outputs=F.sum(n_outputs))
+        n_numbered = totals["n_outputs"]
+    # This is the number of the task that reads a small file, so all that it reads share one part.
+    task_no = F.pmod(F.hash("path", "byte_offset"), task_count(catalog))
+    own_no = F.when(size > split_bytes, F.col("first_no") + floor_div("byte_offset", split_bytes))
+    outputs = {"file_no": own_no.otherwise(n_numbered + task_no), "part": F.col("byte_offset")}
+    return plan_splits(catalog.annotated(listing)).withColumns(outputs)
+
+
 def _first_records(placed: DataFrame, records_per_file: int) -> DataFrame:
     """For each output file, the source of its first record, worked out from the splits' places."""
     start = F.col("first_place")

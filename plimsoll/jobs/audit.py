@@ -40,9 +40,12 @@ def write_audit(catalog: Catalog, path: str, listing: DataFrame | None = None) -
 
 def _first_messages(catalog: Catalog) -> DataFrame:
     fields = pick(DRAUGHT_FIELDS, "mmsi", "timestamp", "draught")
-    scan = Scan(fields, ["record", "nil_keys"], require=IDENTIFIED, carry=["file_name", "path", "mtime"])
+    columns = ["record", "nil_keys", "unconverted_keys"]
+    scan = Scan(fields, columns, require=IDENTIFIED, carry=["file_name", "path", "mtime"])
+    # A key is present whatever its value, so one that does not convert counts like a nil.
+    messages = read_records(catalog, scan).withColumn("nil_keys", F.concat("nil_keys", "unconverted_keys"))
     return (
-        label_subsets(read_records(catalog, scan), _MESSAGE_ITEMS)
+        label_subsets(messages, _MESSAGE_ITEMS)
         .groupBy(F.col("subset").alias("item"))
         .agg(F.min(F.struct("file_name", "path", "pos", "mtime", *fields, "record")).alias("first"))
         .select("item", "first.*")

@@ -4,6 +4,8 @@ Only position and time are decoded. The seven values are spliced into each messa
 the parameters' own names, so all its other fields survive exactly as they were.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from plimsoll.schema import MESSAGE_FIELDS, WEATHER_PARAMETERS, pick
 from plimsoll.sources.catalog import Catalog, Source, list_files
 from plimsoll.sources.msgpack.encode import with_entries
 from plimsoll.sources.msgpack.scan import Scan, read_records
-from plimsoll.sources.msgpack.sink import count_numbered, write_partitions
+from plimsoll.sources.msgpack.sink import write_partitions
 from plimsoll.sources.progress import Batch, Ledger
 from plimsoll.workspace import materialize
 
@@ -68,11 +70,12 @@ def enrich_batch(batch: Batch, weather: Weather, folder: str) -> Outcome:
 
 
 def _enriched(catalog: Catalog, weather: Weather, report: str) -> DataFrame:
-    tiles = weather if isinstance(weather, WeatherTiles) else WeatherTiles.of_forecasts(weather)
-    scan = Scan(pick(MESSAGE_FIELDS, *POSITIONED), ["record"], require=POSITIONED, report=report)
-    return tiles.interpolate(read_records(catalog, scan)).drop(*POSITIONED)
+    places = Scan(pick(MESSAGE_FIELDS, *POSITIONED), require=POSITIONED, report=report)
+    if not isinstance(weather, WeatherTiles):
+        weather = WeatherTiles.for_points(read_records(catalog, places), weather)
+    return weather.interpolate(read_records(catalog, replace(places, columns=["record"]))).drop(*POSITIONED)
 
 
 def _write(enriched: DataFrame, folder: str) -> Catalog:
     pattern, encoding = f"{folder}/{MESSAGE_NAMES}", with_entries(WEATHER_PARAMETERS)
-    return write_partitions(enriched, pattern, ["file_name", "pos"], encoding, min_files=count_numbered(pattern))
+    return write_partitions(enriched, pattern, ["file_name", "pos"], encoding)

@@ -35,7 +35,7 @@ def index_chunks(spark: SparkSession, source: Source, records_per_chunk: int = 1
     """
     if records_per_chunk < 1:
         raise ValueError("records_per_chunk must be positive.")
-    scan = Scan({"mmsi": "string"}, ["byte_offset", "n_bytes", "nil_keys"], carry=["path"])
+    scan = Scan({"mmsi": "string"}, ["byte_offset", "n_bytes", "nil_keys", "unconverted_keys"], carry=["path"])
     return (
         read_records(list_files(spark, source), scan)
         .groupBy("path", floor_div("pos", records_per_chunk).alias("chunk_no"))
@@ -45,7 +45,7 @@ def index_chunks(spark: SparkSession, source: Source, records_per_chunk: int = 1
             F.min("pos").alias("first_pos"),
             F.min("byte_offset").alias("byte_offset"),
             F.sum("n_bytes").alias("n_bytes"),
-            F.count_if(present("mmsi")).alias("n_identified"),
+            F.count_if(present("mmsi") | F.array_contains("unconverted_keys", "mmsi")).alias("n_identified"),
         )
     )
 

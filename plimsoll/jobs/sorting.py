@@ -15,7 +15,7 @@ from plimsoll.operators.slices import SLICE, Slices
 from plimsoll.sources.catalog import Catalog, Source, list_files
 from plimsoll.sources.msgpack.encode import as_read, as_value
 from plimsoll.sources.msgpack.scan import Scan, read_records
-from plimsoll.sources.msgpack.sink import write_files
+from plimsoll.sources.msgpack.sink import replace_files
 from plimsoll.sources.store import StoredTable
 from plimsoll.workspace import materialize
 
@@ -33,7 +33,7 @@ def sort_values(
     keyed = rows.select(as_column(key).alias("_sort_key"), input_order, "value")
     slices = Slices.plan(keyed, [], ["_sort_key", input_order], identity=[input_order])
     placed = _place(keyed, slices, records_per_file)
-    return write_files(placed, f"{folder}/{SORTED_NAMES}", ["position"], as_value("value"))
+    return replace_files(placed, f"{folder}/{SORTED_NAMES}", ["position"], as_value("value"))
 
 
 def read_run(run: Catalog, value_type: str, records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
@@ -85,7 +85,7 @@ def sort_archive_by_vessel(
 
     slices = Slices.plan(messages, [], ["mmsi", "event_time", "file_name", "source_id", "pos"])
     placed = _place(messages, slices, records_per_file)
-    written = write_files(placed, f"{folder}/{SORTED_NAMES}", ["position"], as_read())
+    written = replace_files(placed, f"{folder}/{SORTED_NAMES}", ["position"], as_read())
 
     index = materialize(placed.select("position", "file_no", "file_name", "pos", "mmsi", "event_time"))
     key = F.struct("mmsi", "event_time")

@@ -1,32 +1,49 @@
 """Queries over the raw message files, which `feed_files` holds packed as a table."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plimsoll.functions.paths import numbered_path
-from plimsoll.jobs import archive, inspection, loading, sorting
+from plimsoll.jobs import archive, inspection, loading, sorting, typed
 from plimsoll.operators.collections import zip_with_index
-from plimsoll.plans.feed import feed_files
+from plimsoll.plans.feed import feed_files, feed_folder
 from plimsoll.schema import DRAUGHT_FIELDS, MESSAGE_FIELDS, pick
 from plimsoll.sources.msgpack.scan import Scan, read_records
 from plimsoll.sources.tables import read_messages, read_table
 from plimsoll.workspace import fresh_folder
 
+log = logging.getLogger(__name__)
+
 COPY_NAMES = "testout.%s.msgpack"
 
+# What receivers add to a message about themselves, beside its vessel id.
+RECEIVER_FIELDS = {
+    "mmsi": "string",
+    "signal": "struct<dbm: int, slots: array<int>, ok: boolean>",
+    "data": "binary",
+    "uptime_ns": "bigint",
+}
+
 
 def read_msgpack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the wholly sound files, without a schema. The rejected files are reported."""
-    scan = Scan(columns=["kind", "n_bytes", "keys"], on_fault="reject", report=fresh_folder(spark, "faults"))
+    scan = Scan(columns=["kind", "n_bytes", "keys"], on_fault="reject", report=_fault_folder(spark))
     return read_records(feed_files(spark, data_dir), scan)
 
 
 def read_msgpack_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record that comes before its file's first fault, with its main fields."""
+    """Every record before its file's first fault, with its main fields and which were nil or did not convert."""
     fields = pick(MESSAGE_FIELDS, "mmsi", "timestamp", "type", "lat", "lon", "draught")
-    scan = Scan(fields, ["kind", "nil_keys"], report=fresh_folder(spark, "faults"))
+    scan = Scan(fields, ["kind", "nil_keys", "unconverted_keys"], report=_fault_folder(spark))
     return read_records(feed_files(spark, data_dir), scan)
 
 
+def read_nested_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested, array and binary values of every raw message, typed, written as new files and read back."""
+    return typed.rewrite_typed(spark, feed_folder(spark, data_dir), fresh_folder(spark, "typed"), RECEIVER_FIELDS).rows
+
+
 def verify_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, how much of it can be read and what is wrong with the rest."""
     return inspection.verify_files(spark, feed_files(spark, data_dir)).drop("path")
@@ -93,3 +110,9 @@ def group_archive_by_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each vessel's group, after the raw messages are stored grouped by vessel."""
     grouped = loading.group_by_vessel(spark, feed_files(spark, data_dir), fresh_folder(spark, "groups"))
     return loading.summarize_groups(grouped.rows)
+
+
+def _fault_folder(spark: SparkSession) -> str:
+    folder = fresh_folder(spark, "faults")
+    log.info("Faulty files will be listed in %s", folder)
+    return folder

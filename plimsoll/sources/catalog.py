@@ -59,12 +59,15 @@ def list_files(spark: SparkSession, source: Source) -> Catalog:
     """Catalog a folder (not its subfolders), one file, a list of paths or a table with `path`.
 
     A folder can only be listed in sequence, but the files' sizes and times are looked up in parallel.
+    A single path must exist, so that a mistyped or unmounted folder is not taken for an empty one.
     """
     if isinstance(source, Catalog):
         return source
     if isinstance(source, DataFrame):
         paths = source.select("path")
     elif isinstance(source, (str, os.PathLike)):
+        if not files.exists(files.absolute(source)):
+            raise FileNotFoundError(f"There is no file or folder {source}")
         paths = _path_table(spark, [source]).mapInArrow(_expand_folders, "path string")
     else:
         paths = _path_table(spark, source)

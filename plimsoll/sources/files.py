@@ -63,6 +63,11 @@ def info(path: str) -> fs.FileInfo:
     return system.get_file_info(inner)
 
 
+def exists(path: str) -> bool:
+    """Whether there is anything at `path`."""
+    return info(path).type != fs.FileType.NotFound
+
+
 def is_folder(path: str) -> bool:
     """Whether `path` exists and is a folder."""
     return info(path).type == fs.FileType.Directory

@@ -1,10 +1,15 @@
 """Sound MessagePack records as Arrow columns."""
 
 import json
+import struct
+from collections.abc import Callable
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from plimsoll.sources.msgpack import wire
 from plimsoll.sources.msgpack.wire import KIND, LENGTH, WIDTH, Block
@@ -16,6 +21,7 @@ COLUMN_TYPES = {
     "bigint": pa.int64(),
     "float": pa.float32(),
     "double": pa.float64(),
+    "binary": pa.binary(),
 }
 ABSENT = -1
 
@@ -74,17 +80,39 @@ def kinds(block: Block, at: np.ndarray) -> pa.Array:
     return pa.array(wire.KINDS).take(KIND[block.bytes[at]])
 
 
-def convert(block: Block, at: np.ndarray, column_type: str) -> pa.Array:
+def arrow_type(column_type: str) -> pa.DataType:
+    """One of the `COLUMN_TYPES`, or arrays and structs of them to any depth, from its name in SQL."""
+    is_nested = column_type.lower().startswith(("array<", "struct<"))
+    target = to_arrow_type(DataType.fromDDL(column_type)) if is_nested else COLUMN_TYPES.get(column_type, pa.null())
+    within = [target]
+    for inner in within:
+        if pa.types.is_list(inner) or pa.types.is_struct(inner):
+            within += [inner.field(number).type for number in range(inner.num_fields)]
+        elif inner not in COLUMN_TYPES.values():
+            raise ValueError(f"Values convert to {', '.join(COLUMN_TYPES)}, arrays and structs, not to {column_type}")
+    return target
+
+
+def convert(block: Block, at: np.ndarray, column_type: str | pa.DataType) -> pa.Array:
     """The values at ascending offsets as one typed column; null where absent, nil or unconvertible.
 
     Strings take text, numbers and booleans. Numbers take numbers and plain decimal text; integer
-    types only those that are whole and in range.
+    types only those that are whole and in range. Binaries, arrays and structs take only binaries,
+    arrays and maps, whose elements and entries are converted by the same rules.
     """
-    target = COLUMN_TYPES[column_type]
+    target = COLUMN_TYPES[column_type] if isinstance(column_type, str) else column_type
     first = block.bytes[at]
     kind = np.where(at == ABSENT, wire.NIL, KIND[first])
+    for is_target, own_kind, read in (
+        (pa.types.is_binary, wire.BINARY, _bodies),
+        (pa.types.is_list, wire.ARRAY, _lists),
+        (pa.types.is_struct, wire.MAP, _structs),
+    ):
+        if is_target(target):
+            fits = kind == own_kind
+            return read(block, at[fits], target).take(pa.array(np.cumsum(fits) - 1, mask=~fits))
     readers = [
-        (kind == wire.STRING, _texts),
+        (kind == wire.STRING, _bodies),
         (kind == wire.BOOLEAN, lambda block, at: pa.array(block.bytes[at] == 0xC3)),
         ((kind == wire.INTEGER) & (first != 0xCF), _integers),
         ((kind == wire.INTEGER) & (first == 0xCF), lambda block, at: pa.array(block.words[at + 1].astype(np.uint64))),
@@ -101,29 +129,79 @@ def convert(block: Block, at: np.ndarray, column_type: str) -> pa.Array:
 
 def as_text(record: bytes) -> str:
     """One record in JSON notation, for people to read. Binary and extension values are shown in hex."""
-    block = Block(record)
-
-    def spell(at: np.ndarray) -> tuple[str, np.ndarray]:
-        first = block.bytes[at[0]]
-        after, children = block.step(at)
-        inner = []
-        for _ in range(children[0]):
-            spelt, after = spell(after)
-            inner.append(spelt)
-        if KIND[first] == wire.MAP:
-            return "{" + ", ".join(map(": ".join, zip(inner[::2], inner[1::2]))) + "}", after
-        if KIND[first] == wire.ARRAY:
-            return "[" + ", ".join(inner) + "]", after
-        if KIND[first] in (wire.BINARY, wire.EXTENSION):
-            return f'"0x{record[at[0] + 1 + WIDTH[first] : after[0]].hex()}"', after
-        value = convert(block, at, "string")[0].as_py()
-        return (json.dumps(value, ensure_ascii=False) if KIND[first] in (wire.STRING, wire.NIL) else value), after
-
-    return spell(np.array([0]))[0]
-
-
-def _texts(block: Block, at: np.ndarray) -> pa.Array:
-    return block.slices(at + 1 + WIDTH[block.bytes[at]], block.step(at)[0]).view(pa.string())
+
+    def scalar(value: Any) -> str:
+        return json.dumps(f"0x{value.hex()}" if isinstance(value, bytes) else value, ensure_ascii=False)
+
+    def mapping(inner: list[str]) -> str:
+        return "{" + ", ".join(map(": ".join, zip(inner[::2], inner[1::2]))) + "}"
+
+    return _assemble(record, scalar, lambda inner: "[" + ", ".join(inner) + "]", mapping)
+
+
+def as_object(record: bytes) -> Any:
+    """One record as dicts, lists and scalars. An extension is its bytes, and a key that is no scalar its text."""
+
+    def mapping(inner: list) -> dict:
+        return dict(zip((str(key) if isinstance(key, (list, dict)) else key for key in inner[::2]), inner[1::2]))
+
+    return _assemble(record, lambda value: value, list, mapping)
+
+
+def _assemble(record: bytes, scalar: Callable, array: Callable, mapping: Callable) -> Any:
+    """Build a record from the inside out. The open containers are kept in a list, so any depth will do."""
+    unfinished, at = [], 0
+    while True:
+        first = record[at]
+        kind, body = KIND[first], at + 1 + int(WIDTH[first])
+        length = int(LENGTH[first]) + int.from_bytes(record[at + 1 : body])
+        if kind in (wire.MAP, wire.ARRAY):
+            unfinished.append((mapping, 2 * length, []) if kind == wire.MAP else (array, length, []))
+            at = body
+        else:
+            at = body + length
+            unfinished.append((lambda only: scalar(only[0]), 1, [_scalar(first, record[body:at])]))
+        while len(unfinished[-1][2]) == unfinished[-1][1]:
+            finish, _, inner = unfinished.pop()
+            if not unfinished:
+                return finish(inner)
+            unfinished[-1][2].append(finish(inner))
+
+
+def _scalar(first: int, body: bytes) -> Any:
+    match KIND[first]:
+        case wire.INTEGER:
+            return int.from_bytes(body or [first], signed=first >= 0xD0)
+        case wire.FLOAT:
+            return struct.unpack(">f" if len(body) == 4 else ">d", body)[0]
+        case wire.STRING:
+            return body.decode()
+        case wire.BOOLEAN:
+            return first == 0xC3
+        case wire.NIL:
+            return None
+    return body
+
+
+def _bodies(block: Block, at: np.ndarray, target: pa.DataType = pa.string()) -> pa.Array:
+    return block.slices(at + 1 + WIDTH[block.bytes[at]], block.step(at)[0]).view(target)
+
+
+def _lists(block: Block, at: np.ndarray, target: pa.ListType) -> pa.Array:
+    at, left = block.step(at)
+    offsets = np.append(0, np.cumsum(left))
+    element_at, element = np.empty(offsets[-1], np.int64), offsets[:-1]
+    while (more := left > 0).any():
+        at, element, left = at[more], element[more], left[more]
+        element_at[element] = at
+        at, element, left = block.skip(at), element + 1, left - 1
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), convert(block, element_at, target.value_type), target)
+
+
+def _structs(block: Block, at: np.ndarray, target: pa.StructType) -> pa.Array:
+    value_at = Entries(block, at).find(target.names)
+    columns = [convert(block, value_at[field.name], field.type) for field in target]
+    return pa.StructArray.from_arrays(columns, fields=target.fields)
 
 
 def _integers(block: Block, at: np.ndarray) -> pa.Array:

@@ -1,6 +1,6 @@
 """How rows become MessagePack records, in the shortest encoding. The sink's tasks apply these."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,11 +34,15 @@ _NIL = b"\xc0"
 
 @dataclass(frozen=True)
 class Encoding:
-    """`encode` turns a batch of `columns` into `record` and the `counts`, which the sink adds up per file."""
+    """`encode` turns a batch of `columns` into `record` and the `counts`, which the sink adds up per file.
+
+    Where a row stands for many records, `expand` first turns the batches into those that `encode` takes.
+    """
 
     columns: Sequence[str]
     encode: Callable[[pa.RecordBatch], dict]
     counts: Sequence[str] = ()
+    expand: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter
 
 
 def as_read() -> Encoding:

@@ -1,14 +1,15 @@
 """Read MessagePack files into DataFrames.
 
 A file's records are its complete top-level values before its first fault. A fault is `missing`,
-`invalid` (a byte that starts no value, or text that is not UTF-8) or `truncated`.
+`unreadable`, `invalid` (a byte that starts no value, or text that is not UTF-8) or `truncated`.
 """
 
 import json
 import logging
 import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,10 @@ from plimsoll.functions.paths import base_name
 from plimsoll.schema import ddl
 from plimsoll.sources import files
 from plimsoll.sources.catalog import Catalog
-from plimsoll.sources.msgpack.decode import ABSENT, COLUMN_TYPES, Entries, convert, kinds
-from plimsoll.sources.msgpack.splits import plan_splits
-from plimsoll.sources.msgpack.wire import KIND, MAP, Block
+from plimsoll.sources.msgpack.decode import ABSENT, Entries, arrow_type, convert, kinds
+from plimsoll.sources.msgpack.encode import Encoding, as_read
+from plimsoll.sources.msgpack.splits import LASTING_ERRORS, fault_of, plan_splits
+from plimsoll.sources.msgpack.wire import KIND, MAP, NIL, Block
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +36,7 @@ RECORD_COLUMNS = {
     "keys": "array<string>",
     "value_kinds": "array<string>",
     "nil_keys": "array<string>",
+    "unconverted_keys": "array<string>",
 }
 
 _SPLIT_COLUMNS = ["path", "byte_offset", "n_bytes", "first_pos", "file_fault", "file_good_bytes"]
@@ -44,11 +47,11 @@ _BLOCK_BYTES = 4 << 20
 class Scan:
     """What to take from the records. Filters and the choice of columns apply before decoding.
 
-    fields: keys to convert into columns, with their types. Case matters.
+    fields: keys to convert into columns, with their types, arrays and structs included. Case matters.
     columns: facts about each record, from `RECORD_COLUMNS`. `record` is its bytes. `keys` are a
         map's distinct text keys in order, and `value_kinds` the kinds of their values. `nil_keys`
-        are the `fields` that are present but gave null, as the message operators expect.
-    value_type: convert the record itself into a column `value`, for files of bare scalars.
+        are the `fields` that were sent as nil, and `unconverted_keys` those whose value does not fit its type.
+    value_type: convert the record itself into a column `value`, for files of bare values.
     require: keep only the maps that carry these keys, even as nil. None keeps every record.
     carry: columns of the catalog to repeat on each record.
     on_fault: `keep` the records before the fault, `reject` the whole file, or `fail` the job.
@@ -63,12 +66,12 @@ class Scan:
     carry: Sequence[str] = ("file_name",)
     on_fault: str = "keep"
     report: str | None = None
+    arrow_types: dict[str, pa.DataType] = field(default_factory=dict, init=False, repr=False)
 
     def __post_init__(self):
         if self.on_fault not in ("keep", "reject", "fail"):
             raise ValueError(f"on_fault must be keep, reject or fail, not {self.on_fault!r}")
-        if unknown := {*self.fields.values(), self.value_type or "string"} - COLUMN_TYPES.keys():
-            raise ValueError(f"Values convert to {', '.join(COLUMN_TYPES)}, not to {', '.join(sorted(unknown))}")
+        self.arrow_types.update({name: arrow_type(name) for name in {*self.fields.values(), self.value_type} - {None}})
         if taken := self.fields.keys() & {"pos", *self.columns, *self.carry}:
             raise ValueError(f"The scan has columns of its own named {', '.join(sorted(taken))}")
 
@@ -89,14 +92,13 @@ def read_splits(splits: DataFrame, scan: Scan) -> DataFrame:
         splits = splits.withColumns({"file_fault": F.lit(None).cast("string"), "file_good_bytes": F.lit(0)})
     types = dict(splits.dtypes)
     schema = ddl({name: types[name] for name in scan.carry} | scan.output())
+    return splits.select(*dict.fromkeys([*_SPLIT_COLUMNS, *scan.carry])).mapInArrow(partial(_read, scan), schema)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for framed in _frame_splits(batches, scan.report):
-            if scan.on_fault == "fail" and (faults := framed.faults()):
-                raise ValueError("{path} is {fault} at byte {good_bytes}".format(**faults[0]))
-            yield _decode(framed, scan)
 
-    return splits.select(*dict.fromkeys([*_SPLIT_COLUMNS, *scan.carry])).mapInArrow(read, schema)
+def as_in_splits(require: Sequence[str] | None = None, report: str | None = None) -> Encoding:
+    """Let the sink take rows from `plan_splits` and copy their records, which then never leave the reading task."""
+    scan = Scan(columns=["record"], require=require, carry=["file_no", "part"], report=report)
+    return replace(as_read(), columns=_SPLIT_COLUMNS, expand=partial(_read, scan))
 
 
 def count_splits(splits: DataFrame, report: str | None = None) -> DataFrame:
@@ -128,16 +130,16 @@ class _Framed:
 
     def __init__(self, splits: pa.RecordBatch):
         rows = splits.select(_SPLIT_COLUMNS).to_pylist()
-        contents = [_read_split(row) for row in rows]
+        contents, read_faults = zip(*map(_read_split, rows))
         self.splits = splits
-        self.block = Block(b"".join(filter(None, contents)))
+        self.block = Block(b"".join(contents))
         self.fault, self.good_bytes = [], []
 
-        origins = np.cumsum([0, *(len(content or b"") for content in contents)]).tolist()
+        origins = np.cumsum([0, *map(len, contents)]).tolist()
         starts, stops, counts = [], [], []
-        for row, content, origin, end in zip(rows, contents, origins, origins[1:]):
-            bounds, fault = ([origin], "missing") if content is None else self.block.frame(origin, end)
-            self.fault.append(row["file_fault"] or fault)
+        for row, read_fault, origin, end in zip(rows, read_faults, origins, origins[1:]):
+            bounds, fault = self.block.frame(origin, end)
+            self.fault.append(row["file_fault"] or read_fault or fault)
             self.good_bytes.append(max(row["file_good_bytes"], row["byte_offset"] + bounds[-1] - origin))
             starts += bounds[:-1]
             stops += bounds[1:]
@@ -156,11 +158,19 @@ class _Framed:
         return [{"path": path, "fault": fault, "good_bytes": good_bytes} for path, fault, good_bytes in found if fault]
 
 
-def _read_split(split: dict) -> bytes | None:
+def _read(scan: Scan, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for framed in _frame_splits(batches, scan.report):
+        if scan.on_fault == "fail" and (faults := framed.faults()):
+            raise ValueError("{path} is {fault} at byte {good_bytes}".format(**faults[0]))
+        yield _decode(framed, scan)
+
+
+def _read_split(split: dict) -> tuple[bytes, str | None]:
+    """A split's bytes, or else the fault that keeps them from being read."""
     try:
-        return files.read(split["path"], split["byte_offset"], split["n_bytes"]) if split["n_bytes"] else b""
-    except FileNotFoundError:
-        return None
+        return (files.read(split["path"], split["byte_offset"], split["n_bytes"]) if split["n_bytes"] else b""), None
+    except LASTING_ERRORS as error:
+        return b"", fault_of(error)
 
 
 def _frame_splits(batches: Iterator[pa.RecordBatch], report: str | None) -> Iterator[_Framed]:
@@ -207,7 +217,7 @@ def _decode(framed: _Framed, scan: Scan) -> pa.RecordBatch:
     out = {"pos": framed.pos[kept], "byte_offset": framed.byte_offset[kept], "n_bytes": stops - starts}
     out |= {name: framed.splits[name].take(framed.split_no[kept]) for name in scan.carry}
     if scan.value_type:
-        out["value"] = convert(block, starts, scan.value_type)
+        out["value"] = convert(block, starts, scan.arrow_types[scan.value_type])
     if "kind" in scan.columns:
         out["kind"] = kinds(block, starts)
     if "record" in scan.columns:
@@ -215,10 +225,15 @@ def _decode(framed: _Framed, scan: Scan) -> pa.RecordBatch:
     if wants_keys:
         maps = pa.array(np.flatnonzero(passes), mask=~framed.is_map[kept])
         out["keys"], out["value_kinds"] = (lists.take(maps) for lists in entries.keys_and_kinds())
-    out |= {name: convert(block, value_at[name][passes], kind) for name, kind in scan.fields.items()}
-    if "nil_keys" in scan.columns:
-        is_nil = {name: np.asarray(out[name].is_null()) & (value_at[name][passes] != ABSENT) for name in scan.fields}
-        out["nil_keys"] = _names_where(is_nil, len(kept))
+    field_at = {name: value_at[name][passes] for name in scan.fields}
+    out |= {name: convert(block, at, scan.arrow_types[scan.fields[name]]) for name, at in field_at.items()}
+    for column, lists_nil in (("nil_keys", True), ("unconverted_keys", False)):
+        if column in scan.columns:
+            is_listed = {
+                name: np.asarray(out[name].is_null()) & (at != ABSENT) & ((KIND[block.bytes[at]] == NIL) == lists_nil)
+                for name, at in field_at.items()
+            }
+            out[column] = _names_where(is_listed, len(kept))
     return pa.record_batch({name: out[name] for name in (*scan.carry, *scan.output())})
 
 

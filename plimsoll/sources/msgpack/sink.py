@@ -74,12 +74,15 @@ def write_files(rows: DataFrame, pattern: str, order: Sequence[str], encoding: E
         return replace(written, files=manifest.unionByName(materialize(empty)), n_files=sizes["last_no"] + 1)
 
 
-def write_partitions(
-    rows: DataFrame, pattern: str, order: Sequence[str], encoding: Encoding, min_files: int = 0
-) -> Catalog:
-    """Write one file per partition."""
+def replace_files(rows: DataFrame, pattern: str, order: Sequence[str], encoding: Encoding) -> Catalog:
+    """Like `write_files`, and leave nothing of an earlier run: the files beyond this run's become empty."""
+    return write_files(rows, pattern, order, encoding, min_files=count_numbered(pattern))
+
+
+def write_partitions(rows: DataFrame, pattern: str, order: Sequence[str], encoding: Encoding) -> Catalog:
+    """Write one file per partition, in place of all the files of an earlier run."""
     placed = rows.withColumns({"file_no": F.spark_partition_id(), "part": F.lit(0)})
-    return write_files(placed, pattern, order, encoding, min_files)
+    return replace_files(placed, pattern, order, encoding)
 
 
 def count_numbered(pattern: str) -> int:
@@ -103,7 +106,7 @@ def _write_parts(batches: Iterator[pa.RecordBatch], encoding: Encoding, staging:
 
 def _encoded_runs(batches: Iterable[pa.RecordBatch], encoding: Encoding) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """Encode batches, and cut them wherever the file or the part changes."""
-    for batch in filter(len, batches):
+    for batch in filter(len, encoding.expand(batches)):
         encoded = pa.record_batch(encoding.encode(batch))
         file_no, part = batch["file_no"].to_numpy(), batch["part"].to_numpy()
         changes = 1 + np.flatnonzero(np.diff(file_no) | np.diff(part))

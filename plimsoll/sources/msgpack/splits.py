@@ -7,9 +7,11 @@ previous range found. Ranges that guessed wrong are read again from that end.
 """
 
 import bisect
+import codecs
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,11 +19,15 @@ from pyspark.sql import functions as F
 from plimsoll.settings import SPLIT_BYTES
 from plimsoll.sources import files
 from plimsoll.sources.catalog import Catalog
-from plimsoll.sources.msgpack.wire import Block
+from plimsoll.sources.msgpack.wire import KIND, STRING, WIDTH, Block, Fault
 from plimsoll.workspace import materialize_measured
 
 _SPLITS_PER_TASK = 8
 _RUN_UP_BYTES = 64 << 10
+_WINDOW_BYTES = 1 << 20
+
+# Errors that another attempt would meet again. Any other is left to Spark, which retries the task.
+LASTING_ERRORS = (FileNotFoundError, PermissionError, IsADirectoryError, NotADirectoryError)
 
 _RANGE = ["path", "size_bytes", "low", "high"]
 _MEASURED = "path string, size_bytes long, low long, high long, start long, stop long, n_records long, fault string"
@@ -62,6 +68,11 @@ def task_count(catalog: Catalog) -> int:
     return max(_tasks_for(spark, full_splits), min(spark.sparkContext.defaultParallelism, catalog.n_files))
 
 
+def fault_of(error: OSError) -> str:
+    """The fault that one of the `LASTING_ERRORS` is reported as."""
+    return "missing" if isinstance(error, FileNotFoundError) else "unreadable"
+
+
 def _tasks_for(spark: SparkSession, full_splits: int) -> int:
     return max(1, min(spark.sparkContext.defaultParallelism, full_splits), full_splits // _SPLITS_PER_TASK)
 
@@ -116,22 +127,49 @@ def _measure_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _measure(path: str, size_bytes: int, low: int, high: int, start: int | None) -> dict:
     """Count the records that begin from `start` up to `high`, and find where the last one ends."""
+    n_records, n_bytes, fault = 0, 0, None
     try:
         start = _guess_boundary(path, low) if start is None else start
-        stop, n_records, fault, overhang = start, 0, None, _RUN_UP_BYTES
-        while stop < high and not fault:
-            wanted = min(high + overhang, size_bytes) - stop
-            block = Block(files.read(path, stop, wanted))
-            bounds, fault = block.frame(0, block.size)
-            taken = min(bisect.bisect_left(bounds, high - stop), len(bounds) - 1)
-            stop, n_records = stop + bounds[taken], n_records + taken
-            file_goes_on = block.size == wanted and high + overhang < size_bytes
-            if stop >= high or (fault == "truncated" and file_goes_on):
-                fault, overhang = None, 4 * overhang
-    except FileNotFoundError:
-        start = stop = low if start is None else start
-        n_records, fault = 0, "missing"
-    return {"start": start, "stop": stop, "n_records": n_records, "fault": fault}
+        if start < high:
+            block = Block(files.read(path, start, min(high + _RUN_UP_BYTES, size_bytes) - start))
+            bounds, _ = block.frame(0, block.size)
+            n_records = min(bisect.bisect_left(bounds, high - start), len(bounds) - 1)
+            n_bytes = bounds[n_records]
+        if start + n_bytes < high:
+            n_bytes = _end_of_record(path, start + n_bytes, size_bytes) - start
+            n_records += 1
+    except Fault as found:
+        fault = str(found)
+    except LASTING_ERRORS as error:
+        start, fault = low if start is None else start, fault_of(error)
+    return {"start": start, "stop": start + n_bytes, "n_records": n_records, "fault": fault}
+
+
+def _end_of_record(path: str, at: int, size_bytes: int) -> int:
+    """Where a record of any length ends. It is read a window at a time, whatever length it claims to have."""
+    pending = 1
+    while pending:
+        block = Block(files.read(path, at, min(_WINDOW_BYTES, size_bytes - at)))
+        bounds, fault = block.frame(0, block.size)
+        if n_whole := min(pending, len(bounds) - 1):
+            at, pending = at + bounds[n_whole], pending - n_whole
+            continue
+        length, n_children = (int(found[0]) for found in block.step(np.array([0])))
+        if fault != "truncated" or at + length > size_bytes:
+            raise Fault(fault or "truncated")
+        if KIND[block.bytes[0]] == STRING:
+            _check_text(path, at + 1 + int(WIDTH[block.bytes[0]]), at + length)
+        at, pending = at + length, pending + n_children - 1
+    return at
+
+
+def _check_text(path: str, start: int, stop: int) -> None:
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    try:
+        for at in range(start, stop, _WINDOW_BYTES):
+            decoder.decode(files.read(path, at, min(_WINDOW_BYTES, stop - at)), final=at + _WINDOW_BYTES >= stop)
+    except UnicodeDecodeError:
+        raise Fault("invalid") from None
 
 
 def _guess_boundary(path: str, low: int) -> int:

@@ -8,12 +8,13 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from plimsoll.jobs import archive, inspection, loading, sorting
+from plimsoll.jobs import archive, audit, enrichment, inspection, loading, sorting, typed
+from plimsoll.settings import SPLIT_BYTES, overriding
 from plimsoll.sources import files
 from plimsoll.sources.catalog import list_files
 from plimsoll.sources.msgpack.encode import Encoding, as_value, encode_values
 from plimsoll.sources.msgpack.scan import Scan, read_records, read_splits, reported_faults
-from plimsoll.sources.msgpack.sink import write_files
+from plimsoll.sources.msgpack.sink import count_numbered, write_files
 from plimsoll.sources.msgpack.splits import plan_splits
 from plimsoll.sources.store import StoredTable
 from tests.support.folders import contents, put_file, report
@@ -27,6 +28,10 @@ def values_in(path) -> list:
     return [record.value if record.fields is None else record.fields for record in found]
 
 
+def numbered_values(folder, names: str) -> list[list]:
+    return [values_in(folder / (names % number)) for number in range(count_numbered(f"{folder}/{names}"))]
+
+
 def test_a_folder_is_listed_without_its_subfolders(spark, tmp_path):
     for name in ("a:b+c.json", "_underscore", ".dot"):
         put_file(tmp_path, name, [], mtime=1.5)
@@ -145,9 +150,11 @@ def test_filtering_keeps_a_files_order_and_is_idempotent(spark, tmp_path, tiny_l
     first = archive.filter_archive(spark, sources, f"{tmp_path}/once")
     archive.filter_archive(spark, f"{tmp_path}/once", f"{tmp_path}/twice")
     assert (first.inputs.n_files, column(first.faults(), "fault", "file_name")) == (2, ["missing", "invalid"])
-    for folder in ("once", "twice"):
-        written = [value for path in (tmp_path / folder).glob("test-output-*.msgpack") for value in values_in(path)]
-        assert written == [value for value in values if "draught" in value]
+    once, twice = (numbered_values(tmp_path / folder, archive.FILTERED_NAMES) for folder in ("once", "twice"))
+    assert len(once) > 3 and all(once)
+    assert sum(once, []) == [value for value in values if "draught" in value]
+    assert sum(map(len, twice)) == sum(map(len, once))
+    assert all([value for value in sum(twice, []) if value in own] == own for own in once)
 
 
 def test_compaction_fills_each_file_to_its_limit(spark, tmp_path):
@@ -222,3 +229,66 @@ def test_a_remote_path_is_never_taken_for_a_mounted_one(path):
 def test_a_mounted_path_means_the_same_to_spark_and_to_tasks(path):
     assert files.qualified(path).startswith("file:/")
     assert files.locate(files.qualified(path))[1] == "/feed/a:b"
+
+
+def test_a_wrong_source_path_raises_and_leaves_the_output_alone(spark, tmp_path):
+    put_file(tmp_path / "out", "ais-0.msgpack", [report(1)])
+    with pytest.raises(FileNotFoundError):
+        enrichment.enrich_archive(spark, f"{tmp_path}/unmounted", spark.range(0), f"{tmp_path}/out")
+    assert contents(tmp_path) == {"out/ais-0.msgpack": pack(report(1))}
+
+
+def test_a_shorter_rerun_leaves_only_its_own_records(spark, tmp_path):
+    for values in ([1, 2, 3, 4, 5, 6], [9, 8]):
+        rows = frame(spark, "row_id bigint, value bigint", list(enumerate(values)))
+        sorting.sort_values(rows, f"{tmp_path}/run", records_per_file=2)
+        archive.compact_archive(spark, put_file(tmp_path, "f", values), f"{tmp_path}/compact/%s", records_per_file=2)
+    assert numbered_values(tmp_path / "run", sorting.SORTED_NAMES) == [[8, 9], [], []]
+    assert numbered_values(tmp_path / "compact", "%s") == [[9, 8], [], []]
+
+
+def test_no_single_file_stops_a_scan_or_is_read_whole(spark, tmp_path, monkeypatch):
+    read, rest = files.read, pack(report(2)) * 80_000
+
+    def guarded(path, offset=0, length=None):
+        if "locked" in path:
+            raise PermissionError(path)
+        if length > 1_200_000:
+            raise MemoryError(length)
+        return read(path, offset, length)
+
+    put_file(tmp_path, "false array", [1], tail=b"\xdd\xff\xff\xff\xff" + rest + b"\xc1")
+    put_file(tmp_path, "false text", [1], tail=b"\xdb\xff\xff\xff\xff" + rest)
+    put_file(tmp_path, "garbled text", [1], tail=b"\xdb\x00\x20\x00\x00" + b"a" * 2_000_000 + rest)
+    put_file(tmp_path, "locked", [1])
+    put_file(tmp_path, "locked and large", [1], tail=rest)
+    monkeypatch.setattr(files, "read", guarded)
+    with overriding(spark, {SPLIT_BYTES.key: "1000000"}):
+        found = sorted(records(inspection.verify_files(spark, tmp_path)), key=lambda row: row["file_name"])
+    assert [row["fault"] for row in found] == ["invalid", "truncated", "invalid", "unreadable", "unreadable"]
+    assert [row["n_records"] for row in found] == [1, 1, 1, 0, 0]
+
+
+def test_the_audit_takes_a_deeply_nested_report_whose_draught_does_not_convert(spark, tmp_path):
+    opening = pack({"mmsi": [], "draught": "n/a", "deep": None})[:-1]
+    source = put_file(tmp_path, "f", [], tail=opening + b"\x91" * 5000 + b"\x07")
+    audit.write_audit(list_files(spark, source), f"{tmp_path}/audit.csv")
+    assert (tmp_path / "audit.csv").read_text().count("[" * 5000 + "7" + "]" * 5000) == 2
+
+
+def test_a_run_of_structs_reads_back(spark, tmp_path):
+    kind = "struct<n: int, tags: array<struct<raw: binary>>>"
+    values = [{"n": n * 7 % 10, "tags": [{"raw": bytes([n])}, None][: n % 3]} for n in range(10)] + [None]
+    rows = frame(spark, f"row_id bigint, value {kind}", list(enumerate(values)))
+    run = sorting.read_run(sorting.sort_values(rows, str(tmp_path), "value.n", records_per_file=4), kind, 4)
+    sorting.verify_run(run, rows, "value.n", 4)
+    assert column(run, "value", "position") == [None, *sorted(values[:-1], key=lambda value: value["n"])]
+
+
+def test_the_callers_logic_sees_whole_messages(spark, tmp_path):
+    undeclared = {"b": [-1, -300, 2**63, 0.5, True, None, b"x", "é"]}
+    messages = [{"a": [1, "2", None, [3], 4.5], "more": undeclared}, {"a": 1}, {}]
+    source, derived = put_file(tmp_path, "f", [*messages, "no map"]), {"whole": (repr, "string")}
+    rows = typed.rewrite_typed(spark, source, f"{tmp_path}/out", {"a": "array<int>"}, derived).rows
+    assert column(rows, "a", "pos") == [[1, 2, None, None, None], None, None]
+    assert column(rows, "whole", "pos") == list(map(repr, messages))

@@ -8,9 +8,10 @@ from plimsoll.operators.interpolation import interpolate
 from plimsoll.plans import archive, ingest, streams, weather
 from plimsoll.schema import WEATHER_PARAMETERS
 from plimsoll.sources.tables import read_forecasts
+from tests.support import plain_msgpack
 from tests.support.folders import draught_rows, feed, messages_of
 from tests.support.frames import assert_same_rows, frame, table_rows
-from tests.support.plain_msgpack import KINDS, instant
+from tests.support.plain_msgpack import KINDS, Pairs, instant
 
 MAIN_FIELDS = {"mmsi": "string", "timestamp": "string", "type": "int", "lat": "double", "lon": "double"}
 
@@ -67,12 +68,36 @@ def test_tolerant_reading_tells_nil_from_absent(spark, data_dir):
     expected = []
     for record in (record for file in feed(data_dir) for record in file["records"]):
         values = converted(record, MAIN_FIELDS | {"draught": "double"})
-        nil_keys = [name for name, value in values.items() if value is None and record.has(name)]
-        facts = {"kind": KINDS[type(record.value)], "nil_keys": nil_keys}
+        nil_keys = [name for name in values if record.has(name) and record.fields[name] is None]
+        unconverted = [name for name in values if record.has(name) and values[name] is None and name not in nil_keys]
+        facts = {"kind": KINDS[type(record.value)], "nil_keys": nil_keys, "unconverted_keys": unconverted}
         expected.append({"file_name": record.file_name, "pos": record.pos} | values | facts)
     assert_same_rows(archive.read_msgpack_tolerant(spark, data_dir), expected)
 
 
+def test_nested_values(spark, data_dir):
+    def signal(value) -> dict | None:
+        if type(value) is not Pairs:
+            return None
+        sent = {key: inner for key, inner in value if type(key) is str}
+        slots, ok = sent.get("slots"), sent.get("ok")
+        return {
+            "dbm": plain_msgpack.converted(sent.get("dbm"), "int"),
+            "slots": [plain_msgpack.converted(slot, "int") for slot in slots] if type(slots) is list else None,
+            "ok": ok if type(ok) is bool else None,
+        }
+
+    expected = []
+    for record in messages_of(feed(data_dir)):
+        data, uptime = record.fields.get("data"), record.fields.get("uptime_ns")
+        expected.append(
+            {"file_name": record.file_name, "pos": record.pos, "mmsi": record.get("mmsi")}
+            | {"signal": signal(record.fields.get("signal")), "data": data if type(data) is bytes else None}
+            | {"uptime_ns": uptime if type(uptime) is int and uptime < 2**63 else None}
+        )
+    assert_same_rows(archive.read_nested_values(spark, data_dir), expected)
+
+
 def test_verify_archive(spark, data_dir):
     expected = []
     for file in feed(data_dir):
