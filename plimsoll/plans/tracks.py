@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plimsoll.operators import lanes, regions, shared_tracks, tracks
+from plimsoll.operators import lanes, regions, shared_tracks, tracks, voyages
 from plimsoll.operators.encounters import encounters
 from plimsoll.operators.simplify import simplify
 from plimsoll.sources.store import StoredTable
-from plimsoll.sources.tables import read_messages
+from plimsoll.sources.tables import read_forecasts, read_messages
 from plimsoll.workspace import fresh_folder
 
 
@@ -60,6 +60,11 @@ def harbour_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.harbour_areas(read_messages(spark, data_dir))
 
 
+def voyage_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every voyage from one harbour to another, with its distance, its draught and the weather it met."""
+    return voyages.voyage_log(read_messages(spark, data_dir), read_forecasts(spark, data_dir))
+
+
 def learn_shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every voyage between two harbours, and whether it left the lane learnt for that route."""
     messages, learnt = read_messages(spark, data_dir), StoredTable(spark, fresh_folder(spark, "lanes"))

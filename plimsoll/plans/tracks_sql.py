@@ -1,6 +1,8 @@
 """What the queries in `tracks` return, in DuckDB's SQL, where their result is fixed."""
 
+from plimsoll.plans.draught_sql import FIXES_WITH_DRAUGHT
 from plimsoll.plans.terms_sql import HALF_HOUR, KNOWN_SPEED, MESSAGES, SERIES, VALID_POSITION, km, lower_median
+from plimsoll.plans.weather_sql import ENRICHED_MESSAGES
 
 _TEN_MINUTES = 600_000_000
 _LEGS = f"""{SERIES},
@@ -85,3 +87,29 @@ reachable AS (
     FROM reachable r JOIN busy b ON b.cell_y BETWEEN y - 1 AND y + 1 AND b.cell_x BETWEEN x - 1 AND x + 1)
 SELECT cell_y, cell_x, n_messages, min(y) AS area_y, first(x ORDER BY y, x) AS area_x, count(*) AS area_cells
 FROM reachable GROUP BY ALL"""
+
+VOYAGES = f"""
+WITH {SERIES},
+usable AS (
+    SELECT msg_id, track.mmsi, micros, lat, lon, wave_height, wind_speed,
+           CASE WHEN speed >= 0 AND speed < 0.5 AND area_y IS NOT NULL THEN [area_y, area_x] END AS berth
+    FROM track JOIN ({ENRICHED_MESSAGES}) USING (msg_id)
+    LEFT JOIN ({HARBOUR_CELLS}) ON cell_y = floor(lat * 32) AND cell_x = floor(lon * 32)
+    WHERE track.mmsi NOT IN (SELECT mmsi FROM ({JUMP_COUNTS}) WHERE shared)
+      AND msg_id NOT IN (SELECT msg_id FROM ({SPIKES}))),
+steps AS (
+    SELECT *, micros - lag(micros) OVER vessel AS gap,
+           lag(lat) OVER vessel AS last_lat, lag(lon) OVER vessel AS last_lon
+    FROM usable WINDOW vessel AS (PARTITION BY mmsi ORDER BY micros)),
+passages AS (
+    SELECT mmsi, lag(micros) OVER vessel AS departed, micros AS arrived, lag(berth) OVER vessel AS origin,
+           berth AS goal, msg_id AS arrival_id
+    FROM usable WHERE berth IS NOT NULL WINDOW vessel AS (PARTITION BY mmsi ORDER BY micros) QUALIFY origin != goal)
+SELECT passages.mmsi, make_timestamp(departed) AS departed_at, make_timestamp(arrived) AS arrived_at,
+       origin[1] AS from_y, origin[2] AS from_x, goal[1] AS to_y, goal[2] AS to_x, count(*) AS n_fixes,
+       sum({km("last_", "")}) FILTER (micros > departed) AS distance_km, any_value(draught) AS draught,
+       avg(wave_height) AS mean_wave_height, avg(wind_speed) AS mean_wind_speed
+FROM passages JOIN steps ON steps.mmsi = passages.mmsi AND micros BETWEEN departed AND arrived
+JOIN ({FIXES_WITH_DRAUGHT}) AS laden ON laden.msg_id = arrival_id
+GROUP BY passages.mmsi, departed, arrived, origin, goal
+HAVING max(gap) FILTER (micros > departed) <= {12 * HALF_HOUR}"""

@@ -92,6 +92,7 @@ STATEMENTS = {
     tracks.vessel_encounters: tracks_sql.ENCOUNTERS,
     tracks.shared_identities: tracks_sql.JUMP_COUNTS,
     tracks.harbour_areas: tracks_sql.HARBOUR_CELLS,
+    tracks.voyage_log: tracks_sql.VOYAGES,
     streams.stream_enrich_weather: streams_sql.TIMED_WEATHER,
     streams.stream_hourly_traffic: streams_sql.HOURLY_TRAFFIC,
     streams.stream_vessel_state: streams_sql.VESSEL_STATES,
