@@ -16,6 +16,8 @@ from plimsoll.llm.frames import with_fields
 
 # A text counts as having at least this many lines, so that a repeat or two does not condemn a short one.
 _FEW_LINES = 7
+# Enough for any place in an array.
+_START_BITS = 31
 
 
 @dataclass(frozen=True, eq=False)
@@ -128,18 +130,29 @@ def _count(pattern: str) -> Column:
 
 
 def _n_words_in_repeated_triples(words: Column) -> Column:
-    """Sort the triples, so that equal ones become neighbours, and count the places that those cover."""
+    """Count the places that repeated triples cover. Hashes pick the suspects, so that few texts have to be sorted."""
 
-    def triple(start: Column) -> Column:
-        text = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(text.alias("text"), start.alias("start"))
+    def triple(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
 
-    def n_covered(triples: Column) -> Column:
+    starts = F.sequence(F.lit(0), F.size(words) - 3)
+    hash_and_start = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*triple(start)), _START_BITS) + start)
+    suspects = F.transform(
+        _with_twins(hash_and_start, lambda both: F.shiftright(both, _START_BITS)),
+        lambda both: both.bitwiseAND(2**_START_BITS - 1).cast("int"),
+    )
+    spelt = F.transform(suspects, lambda start: F.struct(*named(text=F.concat_ws(" ", *triple(start)), start=start)))
+    covered = F.transform(_with_twins(spelt, lambda own: own.text), lambda own: F.sequence(own.start, own.start + 2))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements whose key occurs more than once. Sorting them must make equal keys neighbours."""
+
+    def twins(in_order: Column) -> Column:
         def has_twin(own: Column, place: Column) -> Column:
-            return (own.text == F.get(triples, place - 1).text) | (own.text == F.get(triples, place + 1).text)
+            return (key(own) == key(F.get(in_order, place - 1))) | (key(own) == key(F.get(in_order, place + 1)))
 
-        covered = F.transform(F.filter(triples, has_twin), lambda own: F.sequence(own.start, own.start + 2))
-        return F.size(F.array_distinct(F.flatten(covered)))
+        return F.filter(in_order, has_twin)
 
-    triples = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), triple))
-    return F.when(F.size(words) > 3, _let(triples, n_covered)).otherwise(0)
+    return _let(F.sort_array(values), twins)
