@@ -30,11 +30,12 @@ _MERGED_SPANS = """
         (opening, closing) -> named_struct('start', opening.start, 'end', closing.end))
 """
 
+# The outer transform converts the text to bytes once, and not once per stretch.
 _TEXT_BETWEEN = """
-    IF(size(removed) = 0, text, concat_ws('',
-        string(substring(binary(text), 1, removed[0].start)),
+    IF(size(removed) = 0, text, transform(array(binary(text)), bytes -> concat_ws('',
+        string(substring(bytes, 1, removed[0].start)),
         transform(removed, (span, at) -> string(substring(
-            binary(text), span.end + 1, coalesce(get(removed, at + 1).start, octet_length(text)) - span.end)))))
+            bytes, span.end + 1, coalesce(get(removed, at + 1).start, length(bytes)) - span.end)))))[0])
 """
 
 
