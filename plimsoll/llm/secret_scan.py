@@ -29,22 +29,15 @@ KNOWN_SHAPES = {
 
 _CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 
-# Strings that may look random and are no secrets.
-_HARMLESS = re.compile(
-    r"""
-    (?: sha(?:1|256|384|512)-.*                                   # a subresource integrity digest
-      | [0-7][0-9A-HJKMNP-TV-Z]{25}                               # a ULID
-      | [/_+-]*+ (?:                                              # a name or path, made up of:
-          (?> (?: (?i: [0-9a-f]{8} (?:-[0-9a-f]{4}){3} -[0-9a-f]{12} )                  # UUIDs
-                | (?i: (?:0x)? (?:[0-9a-f]{32}){1,4} | (?:0x)? [0-9a-f]{40} | [0-9a-f]{56} )  # MD5 and SHA digests
-                | (?: [a-z]++ | [A-Z]++ | [A-Z][a-z]++ )? [0-9]*+                       # words and numbers
-                | (?: [a-z]{2,}+ )? (?: [A-Z]{1,5}+ [a-z]{2,}+ [0-9]{0,3}+ )++ [A-Z]{0,5}+  # camelCase
-              ) (?: [/_+-]++ | $ ) )
-        )++
-    )
-    """,
-    re.VERBOSE,
-)
+# Strings that may look random and are no secrets: some whole ones, and names and paths made of harmless parts.
+_INTEGRITY_DIGEST = r"sha(?:1|256|384|512)-.*"
+_ULID = r"[0-7][0-9A-HJKMNP-TV-Z]{25}"
+_UUID = r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
+_HEX_DIGEST = r"(?i:(?:0x)?(?:(?:[0-9a-f]{32}){1,4}|[0-9a-f]{40})|[0-9a-f]{56})"
+_WORD_OR_NUMBER = r"(?:[a-z]++|[A-Z]++|[A-Z][a-z]++)?[0-9]*+"
+_CAMEL_CASE = r"(?:[a-z]{2,}+)?(?:[A-Z]{1,5}+[a-z]{2,}+[0-9]{0,3}+)++[A-Z]{0,5}+"
+_NAME_PART = rf"(?>(?:{_UUID}|{_HEX_DIGEST}|{_WORD_OR_NUMBER}|{_CAMEL_CASE})(?:[/_+-]++|$))"
+_HARMLESS = re.compile(rf"{_INTEGRITY_DIGEST}|{_ULID}|[/_+-]*+{_NAME_PART}++")
 
 # Merging takes quadratic time in the length of a run of letters, so a long string is encoded in parts.
 _PART_CHARS = 512
