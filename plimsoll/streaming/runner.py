@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from plimsoll.sources import files
+from plimsoll.workspace import scratch_scope
 
 
 def drain(
@@ -13,11 +14,17 @@ def drain(
     """Pass each new micro-batch to `handle`, then stop. Progress is kept in `folder`.
 
     A batch that was interrupted is passed again under the same number, so `handle` must replace
-    what the first attempt wrote, as `StoredTable.in_batch` does.
+    what the first attempt wrote, as `StoredTable.in_batch` does. A batch's intermediate tables are
+    freed when it ends, so a long stream needs no more scratch space than its largest batch.
     """
+
+    def handle_and_free(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
     (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle)
+        .foreachBatch(handle_and_free)
         .option("checkpointLocation", f"{files.qualified(folder)}/_checkpoint")
         .trigger(availableNow=True)
         .start()

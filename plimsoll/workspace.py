@@ -3,6 +3,9 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,8 @@ from pyspark.sql import functions as F
 from plimsoll.settings import overriding
 from plimsoll.sources import files
 
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may go without."""
@@ -33,8 +38,19 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def scratch(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for data that is needed only until this program ends."""
-    return f"{_scratch_root(shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, for data that is needed only until this program or `scratch_scope` ends."""
+    return f"{_SCOPE_FOLDER.get() or _scratch_root(shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch data that this thread stores during a block. No table read from it may be used afterwards."""
+    with files.staging_folder(_scratch_root(shared_folder(spark))) as folder:
+        outer = _SCOPE_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE_FOLDER.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,11 +59,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage, fixes whatever could differ on a second evaluation, and gives the
     optimizer a real size to choose joins by. The shuffle files that led here are freed at once.
     """
-    spark = rows.sparkSession
+    return _stored(rows, scratch(rows.sparkSession, "rows"))
+
+
+def materialize_result(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """Store the table that `work` returns, and free all that it stored on the way there."""
     path = scratch(spark, "rows")
-    with overriding(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return _stored(work(), path)
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -63,6 +82,13 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measures["n_rows"]
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with overriding(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @functools.cache
 def _scratch_root(shared: str) -> str:
     return files.folder_until_exit(shared)
