@@ -1,11 +1,13 @@
 """The audit record of a draught run: enough to see at a glance what the run was fed."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plimsoll.functions.time import SECOND
 from plimsoll.operators.messages import DRAUGHT_REPORT, IDENTIFIED, label_subsets
 from plimsoll.schema import DRAUGHT_FIELDS, pick
-from plimsoll.sources.catalog import Catalog, newest_file
+from plimsoll.sources.catalog import Catalog
 from plimsoll.sources.msgpack.decode import as_text
 from plimsoll.sources.msgpack.scan import Scan, read_records
 from plimsoll.sources.progress import write_csv
@@ -14,26 +16,27 @@ _MESSAGE_ITEMS = {"first_identified": IDENTIFIED, "first_draught": DRAUGHT_REPOR
 _LIKELY_FILES = 16
 
 
-def write_audit(catalog: Catalog, path: str, listing: DataFrame | None = None) -> DataFrame:
+def write_audit(catalog: Catalog, path: str, listing: Catalog | None = None) -> DataFrame:
     """Replace the audit CSV, and return its up to three items as rows.
 
     The first line is the newest file of `listing` (by default the catalog) with its time in epoch
     seconds. Then come the first message with a vessel id and the first draught report, in full.
     """
-    newest = newest_file(catalog.files if listing is None else listing)
-    newest = newest.select(F.lit("newest_file").alias("item"), "path", "file_name", "mtime")
     # Messages are ordered by file name, so a draught report in the leading files settles both
     # items. Only if they hold none are all files searched.
     for searched in (catalog.leading(_LIKELY_FILES), catalog):
-        items = newest.unionByName(_first_messages(searched), allowMissingColumns=True)
+        items = _first_messages(searched)
         found = items.toArrow()
         by_item = {row["item"]: row for row in found.to_pylist()}
         if "first_draught" in by_item or catalog.n_files <= _LIKELY_FILES:
             break
 
     lines = [[as_text(by_item[item]["record"])] for item in _MESSAGE_ITEMS if item in by_item]
-    if file := by_item.get("newest_file"):
-        lines.insert(0, [file["path"], file["mtime"].timestamp()])
+    _, newest_path, newest_name, newest_micros = (listing or catalog).summary()
+    if newest_path:
+        lines.insert(0, [newest_path, newest_micros / SECOND])
+        newest = {"item": "newest_file", "path": newest_path, "file_name": newest_name, "mtime": newest_micros}
+        found = pa.concat_tables([pa.Table.from_pylist([newest], found.schema), found])
     write_csv(path, lines)
     return items.sparkSession.createDataFrame(found, items.schema.toNullable())
 

@@ -5,17 +5,17 @@ output and a repeated run replaces only its own. Messages are decoded, filtered
 one stage, without a shuffle.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from plimsoll.functions.time import epoch_seconds
+from plimsoll.functions.time import SECOND
 from plimsoll.jobs.audit import write_audit
 from plimsoll.jobs.outcome import Outcome, fault_report
-from plimsoll.operators.arrivals import with_status
+from plimsoll.operators.arrivals import modified_between
 from plimsoll.operators.messages import DRAUGHT_REPORT, as_draught_rows
 from plimsoll.schema import DRAUGHT_COLUMNS, DRAUGHT_FIELDS, ddl
 from plimsoll.sources import files
-from plimsoll.sources.catalog import Catalog, Source, list_files, newest_file
+from plimsoll.sources.catalog import Catalog, Source, list_files
 from plimsoll.sources.msgpack.scan import Scan, read_records
 from plimsoll.sources.progress import Batch, Ledger, Run, RunDate, advancing_mark, load_mark
 from plimsoll.workspace import fresh_folder, materialize
@@ -53,12 +53,13 @@ def ingest_since_mark(
     """
     if files.locate(audit_path)[1] == files.locate(progress_path)[1]:
         raise ValueError("The audit would overwrite the progress record; give each its own path.")
-    listing = list_files(spark, folder).files
-    due = Catalog.of(with_status(listing, load_mark(progress_path)).where("status = 'due'").select(*listing.columns))
+    listing = list_files(spark, folder)
+    held_from = (listing.summary().newest_micros or 0) / SECOND
+    due = Catalog.of(modified_between(listing.files, load_mark(progress_path), held_from))
     if not due.n_files:
         return None
-    latest_path, latest_mtime = newest_file(due.files).select("path", epoch_seconds("mtime")).first()
-    with advancing_mark(progress_path, latest_path, latest_mtime, run_date) as run:
+    latest = due.summary()
+    with advancing_mark(progress_path, latest.newest_path, latest.newest_micros / SECOND, run_date) as run:
         outcome = write_run(due, table, run)
         write_audit(due, audit_path, listing)
     return outcome
@@ -90,13 +91,16 @@ def write_batch(batch: Batch, table: str) -> Outcome:
 
 
 def write_run(catalog: Catalog, table: str, run: Run, run_no: int | None = None) -> Outcome:
-    """Write the draught rows of these files as one run. If none has content, the table is not touched."""
+    """Write the draught rows of these files as one run. If none has content, the table is not touched.
+
+    An earlier output of the same run stays in place until the new one is complete.
+    """
     spark, table = catalog.files.sparkSession, files.qualified(table)
     report = fault_report(table) if catalog.n_bytes else fresh_folder(spark, "faults")
     reports = read_records(catalog, Scan(DRAUGHT_FIELDS, require=DRAUGHT_REPORT, report=report))
     rows = as_draught_rows(reports, "file_name", "pos", F.lit(run_no).cast("int").alias("run_no"))
     if catalog.n_bytes:
-        rows.write.parquet(run.folder(table), mode="overwrite")
+        _store_run(rows, table, run)
         reader = spark.read.schema(TABLE_SCHEMA).option("basePath", table)
         stored = reader.parquet(files.literal_glob(run.folder(table)))
     else:
@@ -110,6 +114,18 @@ def read_draught_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(*([files.literal_glob(table)] if files.is_folder(table) else []))
 
 
+def _store_run(rows: DataFrame, table: str, run: Run) -> None:
+    if not files.exists(run.folder(table)):
+        rows.write.parquet(run.folder(table))
+        return
+    # A dynamic overwrite swaps a partition only when the job commits, and only if it has rows for it.
+    written = Observation()
+    writer = run.stamp(rows.observe(written, F.count("*").alias("n_rows"))).write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(table, "overwrite", ["run_date", "run_id"])
+    if not written.get["n_rows"]:
+        rows.limit(0).write.parquet(run.folder(table), "overwrite")
+
+
 def _fingerprint(catalog: Catalog) -> str:
-    paths_hash = catalog.files.agg(F.bit_xor(F.xxhash64("path"))).first()[0] or 0
+    paths_hash = catalog.summary().paths_hash or 0
     return f"files-{paths_hash % 2**64:016x}"

@@ -5,11 +5,13 @@ import os
 import posixpath
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plimsoll.functions.columns import named
 from plimsoll.functions.paths import base_name
 from plimsoll.sources import files
 from plimsoll.workspace import materialize_measured
@@ -21,6 +23,15 @@ _ARROW_LISTING = pa.schema([("path", pa.string()), ("mtime_micros", pa.int64()),
 _LISTING_BATCH = 10_000
 
 
+class Summary(NamedTuple):
+    """A hash of a listing's paths in any order, and its `newest_file`. All are None without files."""
+
+    paths_hash: int | None
+    newest_path: str | None
+    newest_name: str | None
+    newest_micros: int | None
+
+
 @dataclass(frozen=True)
 class Catalog:
     """A listing fixed at one moment, so that every step of a job sees the same files.
@@ -33,14 +44,20 @@ class Catalog:
     n_files: int
     n_bytes: int
     largest: int
+    known_summary: Summary | None = None
 
     @classmethod
     def of(cls, listing: DataFrame) -> "Catalog":
         """Store a listing and measure it."""
-        stored, sizes = materialize_measured(
-            listing, n_files=F.count("*"), n_bytes=F.sum("size_bytes"), largest=F.max("size_bytes")
+        stored, found = materialize_measured(
+            listing, n_files=F.count("*"), n_bytes=F.sum("size_bytes"), largest=F.max("size_bytes"), **_summarizing()
         )
-        return cls(stored, sizes["n_files"], sizes["n_bytes"] or 0, sizes["largest"] or 0)
+        summary = Summary(*(found[name] for name in Summary._fields))
+        return cls(stored, found["n_files"], found["n_bytes"] or 0, found["largest"] or 0, summary)
+
+    def summary(self) -> Summary:
+        """What identifies these files. It takes a job only if it was not measured when the listing was stored."""
+        return self.known_summary or Summary(**self.files.agg(*named(**_summarizing())).first().asDict())
 
     def annotated(self, same_files: DataFrame) -> "Catalog":
         """The same files with other columns, which a scan can pass on to their records."""
@@ -97,6 +114,16 @@ def newest_file(listing: DataFrame) -> DataFrame:
     return listing.where("mtime IS NOT NULL").orderBy(F.desc("mtime"), "file_name").limit(1)
 
 
+def _summarizing() -> dict[str, Column]:
+    age = "IF(mtime IS NULL, NULL, struct(-unix_micros(mtime), file_name))"
+    return {
+        "paths_hash": F.expr("bit_xor(xxhash64(path))"),
+        "newest_path": F.expr(f"min_by(path, {age})"),
+        "newest_name": F.expr(f"min_by(file_name, {age})"),
+        "newest_micros": F.expr("max(unix_micros(mtime))"),
+    }
+
+
 def _catalog(listing: DataFrame) -> Catalog:
     mtime = F.timestamp_micros("mtime_micros").alias("mtime")
     return Catalog.of(listing.select("path", base_name("path").alias("file_name"), mtime, "size_bytes"))

@@ -4,6 +4,7 @@ import csv
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from plimsoll.jobs import draught, enrichment, polling
 from plimsoll.jobs.audit import write_audit
@@ -33,6 +34,24 @@ def test_extracting_again_replaces_only_its_own_output(spark, tmp_path):
     assert [path.name for path in table.iterdir()] == ["run_date=2024-03-02"]
 
 
+def test_a_rerun_replaces_its_output_only_once_it_has_succeeded(spark, tmp_path, monkeypatch):
+    table, as_draught_rows = tmp_path / "table", draught.as_draught_rows
+
+    def extract(messages: list) -> None:
+        draught.extract_draught(spark, put_file(tmp_path, "a", messages), str(table), run_date="2024-03-02")
+
+    def failing_in_a_task(*arguments):
+        return as_draught_rows(*arguments).withColumn("mmsi", F.raise_error(F.lit("stopped")).cast("string"))
+
+    extract([report(1)])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(draught, "as_draught_rows", failing_in_a_task)
+        extract([report(2)])
+    assert stored_ids(spark, table) == [1]
+    extract([{"mmsi": 3}])
+    assert stored_ids(spark, table) == []
+
+
 def test_extracting_nothing_changes_nothing(spark, tmp_path):
     for source in ([], [f"{tmp_path}/gone"]):
         outcome = draught.extract_draught(spark, source, f"{tmp_path}/table", f"{tmp_path}/audit.csv")
