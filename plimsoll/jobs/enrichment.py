@@ -6,6 +6,8 @@ the parameters' own names, so all its other fields survive exactly as they were.
 
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,10 @@ from plimsoll.operators.interpolation import WeatherTiles
 from plimsoll.operators.messages import POSITIONED
 from plimsoll.schema import MESSAGE_FIELDS, WEATHER_PARAMETERS, pick
 from plimsoll.sources.catalog import Catalog, Source, list_files
-from plimsoll.sources.msgpack.encode import with_entries
+from plimsoll.sources.msgpack.encode import Encoding, Tally, with_entries
 from plimsoll.sources.msgpack.scan import Scan, read_records
 from plimsoll.sources.msgpack.sink import write_partitions
 from plimsoll.sources.progress import Batch, Ledger
-from plimsoll.workspace import materialize
 
 # The table of forecasts, or tiles that were built from it to serve several runs.
 Weather = DataFrame | WeatherTiles
@@ -31,7 +32,7 @@ def enrich_archive(spark: SparkSession, source: Source, weather: Weather, folder
     The files of an earlier run are all replaced, by empty ones where this run needs fewer.
     """
     catalog, report = list_files(spark, source), fault_report(folder)
-    written = _write(_enriched(catalog, weather, report), folder)
+    written = _write(_enriched(catalog, weather, report), folder, with_entries(WEATHER_PARAMETERS))
     return Outcome(catalog, report, written.files, written).logged("Enrichment")
 
 
@@ -53,13 +54,16 @@ def enrich_batch(batch: Batch, weather: Weather, folder: str) -> Outcome:
     """Enrich a ledger's batch, and report per file how many messages were written and got all values."""
     folder = f"{folder}/run-{batch.run_no}"
     report = fault_report(folder)
-    messages = materialize(_enriched(batch.catalog, weather, report))
-    written = _write(messages, folder)
-    is_complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in WEATHER_PARAMETERS))
-    counts = messages.groupBy("file_name").agg(
-        F.count("*").alias("n_written"),
-        F.count_if(is_complete).alias("n_complete"),
-        F.max("wave_height").alias("max_wave_height"),
+    # The writing tasks do the counting, so no message is stored or read a second time for it.
+    tally = Tally("file_name: string, n_written: bigint, n_complete: bigint, max_wave_height: double", _count_by_file)
+    encoding = with_entries(WEATHER_PARAMETERS)
+    encoding = replace(encoding, columns=[*encoding.columns, "file_name"], tally=tally)
+    written = _write(_enriched(batch.catalog, weather, report), folder, encoding)
+    tallies = written.files.select(F.inline("tallies"))
+    counts = tallies.groupBy("file_name").agg(
+        F.sum("n_written").alias("n_written"),
+        F.sum("n_complete").alias("n_complete"),
+        F.max("max_wave_height").alias("max_wave_height"),
     )
     per_file = (
         batch.catalog.files.select("file_name", F.lit(batch.run_no).alias("run_no"))
@@ -76,6 +80,16 @@ def _enriched(catalog: Catalog, weather: Weather, report: str) -> DataFrame:
     return weather.interpolate(read_records(catalog, replace(places, columns=["record"]))).drop(*POSITIONED)
 
 
-def _write(enriched: DataFrame, folder: str) -> Catalog:
-    pattern, encoding = f"{folder}/{MESSAGE_NAMES}", with_entries(WEATHER_PARAMETERS)
-    return write_partitions(enriched, pattern, ["file_name", "pos"], encoding)
+def _write(enriched: DataFrame, folder: str, encoding: Encoding) -> Catalog:
+    return write_partitions(enriched, f"{folder}/{MESSAGE_NAMES}", ["file_name", "pos"], encoding)
+
+
+def _count_by_file(enriched: pa.RecordBatch) -> pa.Table:
+    is_complete = np.all([np.asarray(enriched[column].is_valid()) for column in WEATHER_PARAMETERS], axis=0)
+    measured = pa.table(enriched.select(["file_name", "wave_height"])).append_column("is_complete", [is_complete])
+    counts = measured.group_by("file_name", use_threads=False).aggregate(
+        [([], "count_all"), ("is_complete", "sum"), ("wave_height", "max")]
+    )
+    return counts.rename_columns(
+        {"count_all": "n_written", "is_complete_sum": "n_complete", "wave_height_max": "max_wave_height"}
+    )

@@ -32,6 +32,14 @@ _MAP = [(0, 0x80, 0), (16, 0xDE, 2), (2**16, 0xDF, 4)]
 _NIL = b"\xc0"
 
 
+@dataclass(frozen=True)
+class Tally:
+    """`summarize` turns rows that are being written into a few rows of `schema`, which the sink lists per file."""
+
+    schema: str
+    summarize: Callable[[pa.RecordBatch], pa.Table]
+
+
 @dataclass(frozen=True)
 class Encoding:
     """`encode` turns a batch of `columns` into `record` and the `counts`, which the sink adds up per file.
@@ -43,6 +51,7 @@ class Encoding:
     encode: Callable[[pa.RecordBatch], dict]
     counts: Sequence[str] = ()
     expand: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter
+    tally: Tally | None = None
 
 
 def as_read() -> Encoding:

@@ -19,6 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from plimsoll.functions.columns import quoted
 from plimsoll.functions.paths import base_name, numbered_path
@@ -32,6 +34,9 @@ _PART_COLUMNS = {"file_no": "bigint", "part": "bigint", "staged": "string", "sha
 _COPY_BYTES = 16 << 20
 _NOTES_PER_BATCH = 1000
 
+# Consecutive encoded rows of one part, and their tallies.
+_Run = tuple[pa.RecordBatch, list[dict]]
+
 
 def write_files(rows: DataFrame, pattern: str, order: Sequence[str], encoding: Encoding, min_files: int = 0) -> Catalog:
     """Write each row to the file that `pattern` names for its `file_no`, replacing any such file.
@@ -39,14 +44,17 @@ def write_files(rows: DataFrame, pattern: str, order: Sequence[str], encoding: E
     A file holds its records by `part`, then `order`. The rows of one part of one file must lie in
     one partition. Numbers without records give empty files, up to the greatest or to `min_files`.
 
-    Returns the written files with their `file_no`, `n_records`, `sha256` and the encoding's counts.
+    Returns the written files with their `file_no`, `n_records`, `sha256` and the encoding's counts,
+    and with `tallies` if it has a tally.
     """
     spark, pattern = rows.sparkSession, files.absolute(pattern)
     if "%s" in posixpath.dirname(pattern):
         raise ValueError(f"The number belongs in the file name, not in the folder: {pattern!r}")
     path = numbered_path(pattern, "file_no")
     sums = ["size_bytes", "n_records", *encoding.counts]
-    schema = ddl(_PART_COLUMNS | dict.fromkeys(sums, "bigint"))
+    tallies = {"tallies": f"array<struct<{encoding.tally.schema}>>"} if encoding.tally else {}
+    schema = StructType.fromDDL(ddl(_PART_COLUMNS | dict.fromkeys(sums, "bigint") | tallies))
+    note_schema = to_arrow_schema(schema)
 
     def numbers_below(limit: int) -> DataFrame:
         return spark.range(limit, numPartitions=1).toDF("file_no")
@@ -55,7 +63,7 @@ def write_files(rows: DataFrame, pattern: str, order: Sequence[str], encoding: E
         parts = (
             rows.sortWithinPartitions("file_no", "part", *order)
             .select("file_no", "part", *map(quoted, encoding.columns))
-            .mapInArrow(lambda batches: _write_parts(batches, encoding, staging), schema)
+            .mapInArrow(lambda batches: _write_parts(batches, encoding, staging, note_schema), schema)
         )
         if min_files:
             parts = parts.unionByName(numbers_below(min_files), allowMissingColumns=True)
@@ -93,7 +101,9 @@ def count_numbered(pattern: str) -> int:
     return max((int(match[1]) + 1 for match in matches if match), default=0)
 
 
-def _write_parts(batches: Iterator[pa.RecordBatch], encoding: Encoding, staging: str) -> Iterator[pa.RecordBatch]:
+def _write_parts(
+    batches: Iterator[pa.RecordBatch], encoding: Encoding, staging: str, note_schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     """Write each part under a name of this task attempt's own, and describe it."""
     attempt = f"{staging}/{uuid.uuid4().hex}"
     notes = (
@@ -101,29 +111,31 @@ def _write_parts(batches: Iterator[pa.RecordBatch], encoding: Encoding, staging:
         for (file_no, part), runs in itertools.groupby(_encoded_runs(batches, encoding), key=lambda run: run[0])
     )
     for some in itertools.batched(notes, _NOTES_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(some))
+        yield pa.RecordBatch.from_pylist(list(some), note_schema)
 
 
-def _encoded_runs(batches: Iterable[pa.RecordBatch], encoding: Encoding) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+def _encoded_runs(batches: Iterable[pa.RecordBatch], encoding: Encoding) -> Iterator[tuple[tuple, _Run]]:
     """Encode batches, and cut them wherever the file or the part changes."""
     for batch in filter(len, encoding.expand(batches)):
         encoded = pa.record_batch(encoding.encode(batch))
         file_no, part = batch["file_no"].to_numpy(), batch["part"].to_numpy()
         changes = 1 + np.flatnonzero(np.diff(file_no) | np.diff(part))
         for start, stop in itertools.pairwise([0, *changes, batch.num_rows]):
-            yield (int(file_no[start]), int(part[start])), encoded.slice(start, stop - start)
+            tallies = encoding.tally.summarize(batch.slice(start, stop - start)).to_pylist() if encoding.tally else []
+            yield (int(file_no[start]), int(part[start])), (encoded.slice(start, stop - start), tallies)
 
 
-def _write_part(staged: str, runs: Iterable[pa.RecordBatch]) -> dict:
-    digest, sums = hashlib.sha256(), collections.Counter()
+def _write_part(staged: str, runs: Iterable[_Run]) -> dict:
+    digest, sums, all_tallies = hashlib.sha256(), collections.Counter(), []
     with files.create(staged) as target:
-        for run in runs:
+        for run, tallies in runs:
             content = back_to_back(run["record"])
             target.write(content)
             digest.update(content)
             counts = {name: run[name].sum().as_py() for name in run.column_names if name != "record"}
             sums.update(size_bytes=len(content), n_records=run.num_rows, **counts)
-    return {"staged": staged, "sha256": digest.hexdigest(), **sums}
+            all_tallies += tallies
+    return {"staged": staged, "sha256": digest.hexdigest(), "tallies": all_tallies, **sums}
 
 
 def _publish(parts: DataFrame, path: Column, staging: str, sums: list[str]) -> DataFrame:
@@ -134,6 +146,7 @@ def _publish(parts: DataFrame, path: Column, staging: str, sums: list[str]) -> D
         return pa.array([_finish_file(target, file_parts, staging) for target, file_parts in jobs], pa.string())
 
     written_part = F.when(F.isnotnull("staged"), F.struct("part", "staged", "sha256"))
+    tallies = [F.flatten(F.collect_list("tallies")).alias("tallies")] if "tallies" in parts.columns else []
     return (
         parts.repartition(parts.sparkSession.sparkContext.defaultParallelism, "file_no")
         .groupBy("file_no")
@@ -141,6 +154,7 @@ def _publish(parts: DataFrame, path: Column, staging: str, sums: list[str]) -> D
             path.alias("path"),
             F.sort_array(F.collect_list(written_part)).alias("parts"),
             *(F.zeroifnull(F.sum(name)).alias(name) for name in sums),
+            *tallies,
         )
         .select(
             "path",
@@ -148,6 +162,7 @@ def _publish(parts: DataFrame, path: Column, staging: str, sums: list[str]) -> D
             F.now().alias("mtime"),
             "file_no",
             *sums,
+            *(["tallies"] if tallies else []),
             F.arrow_udf(finish, "string").asNondeterministic()("path", "parts").alias("sha256"),
         )
     )
