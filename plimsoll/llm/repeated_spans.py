@@ -41,17 +41,21 @@ _TEXT_BETWEEN = """
 
 @dataclass(frozen=True)
 class SpanShape:
-    """How far a span reaches from the sentence that it starts with.
+    """How far a span reaches, onwards from each sentence and backwards from each.
 
     It takes `n_sentences`, and more if need be to have `min_words`, since a few very short sentences
     recur by chance. It stops sooner once it has `enough_words`, so that a repeated passage of one or
     two long sentences is found too. A sentence ends with its line, or with a word that ends in one
-    of `.!?`, which a quote or bracket may follow.
+    of `.!?`, which a quote or bracket may follow. One of more than `longest_sentence` words is text
+    without punctuation, such as a transcript, and there each word counts as a sentence.
+
+    As spans reach both ways, they cover all of any run of sentences that is long enough for one.
     """
 
     n_sentences: int = 3
     min_words: int = 20
     enough_words: int = 25
+    longest_sentence: int = 50
 
     def spans(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each span's document, hash and range of bytes, which includes the white space after it."""
@@ -61,13 +65,10 @@ class SpanShape:
                 yield pa.record_batch({name: batch[name].take(start + owners) for name in _DOCUMENT} | spans)
 
     def _spans_of(self, words: Words) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        bounds = _sentence_bounds(words)
+        bounds = _sentence_bounds(words, self.longest_sentence)
         sentences = hash_runs(words.hashes(), bounds[:-1], np.diff(bounds))
-        firsts = np.arange(len(sentences))
-        ends = np.maximum(firsts + self.n_sentences, np.searchsorted(bounds, bounds[:-1] + self.min_words))
-        ends = np.minimum(ends, np.searchsorted(bounds, bounds[:-1] + self.enough_words))
-
-        owners = np.searchsorted(words.bounds, bounds[:-1], side="right") - 1
+        firsts, ends = self._runs(bounds)
+        owners = np.searchsorted(words.bounds, bounds[firsts], side="right") - 1
         fits = ends <= np.searchsorted(bounds, words.bounds[1:])[owners]
         owners, firsts, ends = owners[fits], firsts[fits], ends[fits]
         next_word = np.append(words.starts, len(words.data))[bounds[ends]]
@@ -78,6 +79,21 @@ class SpanShape:
             "end": (np.minimum(next_word, words.text_starts[owners + 1] - 1) - origins).astype(np.int32),
         }
 
+    def _runs(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first sentence of every span and the one after its last, regardless of where texts end."""
+        n_sentences = len(bounds) - 1
+        firsts, ends = np.arange(n_sentences), self._reach(bounds)
+        back_firsts, back_ends = n_sentences - self._reach(-bounds[::-1])[::-1], firsts + 1
+        is_other = (back_firsts >= 0) & (ends.take(back_firsts, mode="clip") != back_ends)
+        # No span lies strictly within another, so both sides can be sorted on their own.
+        return np.sort(np.append(firsts, back_firsts[is_other])), np.sort(np.append(ends, back_ends[is_other]))
+
+    def _reach(self, bounds: np.ndarray) -> np.ndarray:
+        """Where the span ends that starts with each sentence. It lies beyond the last if too few follow."""
+        by_sentences = np.arange(len(bounds) - 1) + self.n_sentences
+        ends = np.maximum(by_sentences, np.searchsorted(bounds, bounds[:-1] + self.min_words))
+        return np.minimum(ends, np.searchsorted(bounds, bounds[:-1] + self.enough_words))
+
 
 def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
     """Take out of `text` every sentence that a repeat of an earlier span covers.
@@ -109,9 +125,11 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     return restore(cleaned, docs, "removed", "n_removed_bytes").withColumn("text", F.expr(_TEXT_BETWEEN))
 
 
-def _sentence_bounds(words: Words) -> np.ndarray:
+def _sentence_bounds(words: Words, longest: int) -> np.ndarray:
     """The number of the first word of every sentence, and then the number of words."""
     last, before_last = words.data[words.ends - 1], words.data[words.ends - 2]
     is_bound = np.append(True, np.isin(last, _STOPS) | (np.isin(last, _CLOSERS) & np.isin(before_last, _STOPS)))
     is_bound[np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))] = True
+    lengths = np.diff(np.flatnonzero(is_bound))
+    is_bound[:-1] |= np.repeat(lengths > longest, lengths)
     return np.flatnonzero(is_bound)

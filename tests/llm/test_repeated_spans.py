@@ -1,5 +1,7 @@
 """The removal of repeated passages against a plain Python version that reads the documents in order."""
 
+import itertools
+import random
 import re
 
 from plimsoll.llm import queries
@@ -9,29 +11,45 @@ from tests.llm.corpus import documents, numbered, prose
 from tests.support.frames import column, records, table_rows
 
 
-def sentences_of(text: str) -> list[list[str]]:
+def sentences_of(text: str, shape: SpanShape) -> list[list[str]]:
     """Each sentence's words, with the white space after each."""
     sentences = [[]]
     for word in re.findall(r"\S+\s*", text, re.ASCII):
         sentences[-1].append(word)
         if re.search(r"""\n|[.!?]["')\]]?\s*$""", word, re.ASCII):
             sentences.append([])
-    return [sentence for sentence in sentences if sentence]
+    divided = ([[word] for word in words] if len(words) > shape.longest_sentence else [words] for words in sentences)
+    return [sentence for parts in divided for sentence in parts if sentence]
 
 
-def cleaned_in_order(texts: list[str], shape: SpanShape = SpanShape()) -> list[str]:
+def is_long_enough(sentences: list, shape: SpanShape) -> bool:
+    n_words = sum(map(len, sentences))
+    return n_words >= shape.enough_words or (len(sentences) >= shape.n_sentences and n_words >= shape.min_words)
+
+
+def all_runs(sentences: list, shape: SpanShape) -> list[tuple[int, int]]:
+    runs = itertools.combinations(range(len(sentences) + 1), 2)
+    return [(first, end) for first, end in runs if is_long_enough(sentences[first:end], shape)]
+
+
+def shortest_runs(sentences: list, shape: SpanShape) -> list[tuple[int, int]]:
+    found = set()
+    for number in range(len(sentences)):
+        onwards = ((number, end) for end in range(number + 1, len(sentences) + 1))
+        backwards = ((first, number + 1) for first in range(number, -1, -1))
+        for runs in (onwards, backwards):
+            found.update(itertools.islice((run for run in runs if is_long_enough(sentences[slice(*run)], shape)), 1))
+    return sorted(found)
+
+
+def cleaned_in_order(texts: list[str], runs_of=shortest_runs, shape: SpanShape = SpanShape()) -> list[str]:
     seen, cleaned = set(), []
     for text in texts:
-        sentences, covered = sentences_of(text), set()
-        for first in range(len(sentences)):
-            span = ()
-            for last in range(first, len(sentences)):
-                span += (tuple(corpus.words_of("".join(sentences[last]))),)
-                n_words = sum(map(len, span))
-                if n_words >= shape.enough_words or (len(span) >= shape.n_sentences and n_words >= shape.min_words):
-                    covered.update(range(first, last + 1) if span in seen else ())
-                    seen.add(span)
-                    break
+        sentences, covered = sentences_of(text, shape), set()
+        for first, end in runs_of(sentences, shape):
+            span = tuple(tuple(corpus.words_of("".join(sentence))) for sentence in sentences[first:end])
+            covered.update(range(first, end) if span in seen else ())
+            seen.add(span)
         kept = (word for number, sentence in enumerate(sentences) if number not in covered for word in sentence)
         cleaned.append(re.match(r"\s*", text, re.ASCII)[0] + "".join(kept))
     return cleaned
@@ -66,6 +84,24 @@ def test_long_sentences_count_alone_and_short_ones_do_not(spark):
     assert column(remove_repeated_spans(documents(spark, numbered(texts))), "text", "doc_id") == expected
 
 
+def test_sliding_spans_find_what_comparing_runs_of_every_length_finds(spark):
+    draw = random.Random(0)
+    sentences = [" ".join(f"w{n_words}x{place}" for place in range(n_words)) + "." for n_words in (1, 2, 5, 9, 14, 30)]
+    texts = [" ".join(draw.choices(sentences, k=draw.randrange(9))) for _ in range(150)]
+    cleaned = column(remove_repeated_spans(documents(spark, numbered(texts))), "text", "doc_id")
+    assert cleaned == cleaned_in_order(texts, all_runs)
+
+
+def test_short_last_sentences_and_passages_without_punctuation_go_too(spark):
+    def unpunctuated(stem: str, n_words: int) -> str:
+        return " ".join(f"{stem}{place}" for place in range(n_words))
+
+    letter, speech = unpunctuated("dear", 30) + ". Kind regards.", unpunctuated("um", 51)
+    texts = [letter, letter, f"so {speech} and then", f"well now {speech} but no"]
+    cleaned = column(remove_repeated_spans(documents(spark, numbered(texts))), "text", "doc_id")
+    assert cleaned == [letter, "", texts[2], "well now but no"]
+
+
 def test_odd_rows_and_clashing_names(spark):
     rows = corpus.odd_rows()
     found = corpus.undisturbed(
