@@ -2,10 +2,12 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. All but the
 last return the columns of the documents. Results are stored between stages, so a lost executor
-costs a part of one stage at most. Odd rows fare as each operator describes, and an empty table
-stays empty throughout.
+costs a part of one stage at most, and a stage's working tables are freed before the next begins.
+Odd rows fare as each operator describes, and an empty table stays empty throughout.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from plimsoll.llm.frames import on_columns
 from plimsoll.llm.near_duplicates import drop_near_duplicates
 from plimsoll.llm.secret_scan import redact_secrets
 from plimsoll.llm.vocabulary import Vocabulary
-from plimsoll.workspace import materialize
+from plimsoll.workspace import materialize_result
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -70,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
     docs = queries.read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
