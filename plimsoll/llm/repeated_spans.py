@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from plimsoll.llm.frames import restore, set_aside
 from plimsoll.llm.texts import Words, hash_runs, portion_bounds
-from plimsoll.operators.joins import lookup, matching
-from plimsoll.workspace import materialize
+from plimsoll.operators.joins import lookup
+from plimsoll.workspace import materialize, materialize_result
 
 _DOCUMENT = ["doc_id", "text_hash"]
-_SPAN = "doc_id bigint, text_hash bigint, span bigint, start int, end int"
+_SPAN = "doc_id bigint, text_hash bigint, span bigint, start int, n_bytes int"
 _STOPS = list(b".!?")
 _CLOSERS = list(b"\"')]")
 
@@ -72,11 +72,11 @@ class SpanShape:
         fits = ends <= np.searchsorted(bounds, words.bounds[1:])[owners]
         owners, firsts, ends = owners[fits], firsts[fits], ends[fits]
         next_word = np.append(words.starts, len(words.data))[bounds[ends]]
-        origins = words.text_starts[owners]
+        first_word = words.starts[bounds[firsts]]
         return owners, {
             "span": hash_runs(sentences, firsts, ends - firsts).view(np.int64),
-            "start": (words.starts[bounds[firsts]] - origins).astype(np.int32),
-            "end": (np.minimum(next_word, words.text_starts[owners + 1] - 1) - origins).astype(np.int32),
+            "start": (first_word - words.text_starts[owners]).astype(np.int32),
+            "n_bytes": (np.minimum(next_word, words.text_starts[owners + 1] - 1) - first_word).astype(np.int32),
         }
 
     def _runs(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,12 +108,12 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     """
     text_hash = F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("bigint"), text_hash.alias("text_hash"), "text")
-    spans = materialize(texts.mapInArrow(shape.spans, _SPAN))
-    repeated = materialize(matching(spans, spans.groupBy("span").count().where("count > 1"), ["span"]))
+    repeated = materialize_result(docs.sparkSession, lambda: _recurring(texts.mapInArrow(shape.spans, _SPAN)))
 
     place = F.struct(F.isnull("doc_id").alias("lacks_id"), *_DOCUMENT, "start")
     firsts = repeated.groupBy("span").agg(F.min(place).alias("first"))
     later = lookup(repeated, firsts, ["span"]).where(place != F.col("first"))
+    later = later.withColumn("end", F.col("start") + F.col("n_bytes"))
     covered = later.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     stretches = materialize(covered.select(*_DOCUMENT, F.expr(_MERGED_SPANS).alias("removed")))
 
@@ -125,6 +125,13 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     return restore(cleaned, docs, "removed", "n_removed_bytes").withColumn("text", F.expr(_TEXT_BETWEEN))
 
 
+def _recurring(spans: DataFrame) -> DataFrame:
+    """The spans whose hash occurs more than once. Storing those hashes frees the count's shuffle before the join's."""
+    spans = materialize(spans)
+    hashes = materialize(spans.groupBy("span").count().where("count > 1").select("span"))
+    return lookup(spans, hashes, ["span"], "left_semi")
+
+
 def _sentence_bounds(words: Words, longest: int) -> np.ndarray:
     """The number of the first word of every sentence, and then the number of words."""
     last, before_last = words.data[words.ends - 1], words.data[words.ends - 2]
