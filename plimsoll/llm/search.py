@@ -1,9 +1,11 @@
 """Exact search for the highest inner products, over a forest of M-trees.
 
 Vectors are dealt into blocks of bounded size, and each block is stored as a tree. A task searches
-one tree for one block of queries, and the best matches of all trees are merged. The trees skip most
-vectors where those form clusters. Where they are spread evenly over many dimensions no exact index
-can, and the work approaches that of comparing every query with every vector.
+one tree for one block of queries, and the best matches of all trees are merged. Every tree is
+shuffled once per block of queries, so those are as large as still keeps all cores busy.
+
+The trees skip most vectors where those form clusters. Where they are spread evenly over many
+dimensions no exact index can, and the work approaches that of comparing every query with every vector.
 """
 
 import math
@@ -19,6 +21,9 @@ from plimsoll.workspace import materialize, materialize_counted
 
 _MATCH = ("query", "query_id", "vec_id", "score")
 
+# A search holds a bound for each query and waiting page, so a block's queries take turns in groups of this size.
+_QUERIES_PER_SEARCH = 1024
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -48,7 +53,7 @@ def build_forest(vectors: DataFrame, tree_size: int = 16_384, page_size: int = 2
     return Forest(materialize(stored.groupBy("block").applyInArrow(build, f"{mtree.ENTRY}, tree bigint")), n_trees)
 
 
-def top_matches(forest: Forest, queries: DataFrame, k: int, block_size: int = 1024) -> DataFrame:
+def top_matches(forest: Forest, queries: DataFrame, k: int, block_size: int = 16_384) -> DataFrame:
     """The `k` highest inner products of each query, as `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Queries have `vec_id` and `vector` too, and are left out for the same reasons as indexed rows.
@@ -56,29 +61,35 @@ def top_matches(forest: Forest, queries: DataFrame, k: int, block_size: int = 10
     all are returned. Repeated rows count each, as queries and as matches. A shorter vector is
     padded with zeros, and a score beyond the range of a bigint stops at its limit.
     """
-    stored, n_blocks = _in_blocks(queries, block_size)
+    n_cores = queries.sparkSession.sparkContext.defaultParallelism
+    stored, n_blocks = _in_blocks(queries, block_size, min_blocks=math.ceil(n_cores / forest.n_trees))
     trees = forest.entries.withColumn("block", _each_of(n_blocks)).groupBy("tree", "block")
     blocks = stored.withColumn("tree", _each_of(forest.n_trees)).groupBy("tree", "block")
 
     def search(entries: pa.Table, block: pa.Table) -> pa.Table:
         if not len(entries) or not len(block):
             return pa.schema(dict.fromkeys(_MATCH, pa.int64())).empty_table()
-        found = mtree.Search(entries, block["vec_id"], block["vector"], k).run()
-        rows, ranks = np.nonzero(np.arange(k) < found.n_found[:, None])
-        asked = block["row"].take(rows), block["vec_id"].take(rows)
-        return pa.table([*asked, found.ids[rows, ranks], found.scores[rows, ranks]], _MATCH)
+        starts = range(0, len(block), _QUERIES_PER_SEARCH)
+        return pa.concat_tables(_matches(entries, block.slice(start, _QUERIES_PER_SEARCH), k) for start in starts)
 
     matches = trees.cogroup(blocks).applyInArrow(search, ", ".join(f"{name} bigint" for name in _MATCH))
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _in_blocks(vectors: DataFrame, block_size: int) -> tuple[DataFrame, int]:
+def _matches(entries: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    found = mtree.Search(entries, queries["vec_id"], queries["vector"], k).run()
+    rows, ranks = np.nonzero(np.arange(k) < found.n_found[:, None])
+    asked = queries["row"].take(rows), queries["vec_id"].take(rows)
+    return pa.table([*asked, found.ids[rows, ranks], found.scores[rows, ranks]], _MATCH)
+
+
+def _in_blocks(vectors: DataFrame, block_size: int, min_blocks: int = 1) -> tuple[DataFrame, int]:
     """The usable rows, each with a `row` number and a `block`. Neither a hot id nor a hot vector can crowd a block."""
     usable = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
     usable = usable.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
     stored, n_rows = materialize_counted(usable.withColumn("row", F.monotonically_increasing_id()))
-    n_blocks = max(1, math.ceil(n_rows / block_size))
+    n_blocks = max(min_blocks, math.ceil(n_rows / block_size))
     return stored.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(n_blocks))), n_blocks
 
 

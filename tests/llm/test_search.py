@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from plimsoll.llm import mtree, queries, queries_sql, search
@@ -36,7 +37,9 @@ def test_the_query_agrees_with_its_sql(spark, sample_dir):
     assert_same_rows(queries.best_matches(spark, sample_dir), expected)
 
 
-def test_many_deep_trees_with_ties_and_a_hot_vector(spark):
+@pytest.mark.parametrize("queries_per_search", [1024, 5])
+def test_many_deep_trees_with_ties_and_a_hot_vector(spark, monkeypatch, queries_per_search):
+    monkeypatch.setattr(search, "_QUERIES_PER_SEARCH", queries_per_search)
     vectors = clustered(1500)
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
