@@ -19,8 +19,8 @@ from plimsoll.llm.texts import places
 ENTRY = "page int, child int, vec_id bigint, vector array<bigint>, lift double, parent_distance double, radius double"
 
 # Bounds are widened by this share of the vectors' lengths, so that rounding never prunes a tie.
-_SLACK = 1e-6
-_LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+SLACK = 1e-6
+LOWEST, HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 class _Page(NamedTuple):
@@ -34,7 +34,7 @@ class _Page(NamedTuple):
 def build(block: pa.Table, page_size: int) -> pa.Table:
     """Bulk-load rows of `vec_id` and `vector` into pages of at most `page_size` entries. Page 0 is the root."""
     block = block.sort_by("vec_id")
-    points = _matrix(block["vector"]).astype(float)
+    points = matrix(block["vector"]).astype(float)
     squares = (points**2).sum(axis=1)
     points = np.column_stack([points, np.sqrt(squares.max() - squares)])
 
@@ -76,23 +76,29 @@ class Search:
 
     def __init__(self, entries: pa.Table, query_ids: pa.ChunkedArray, queries: pa.ChunkedArray, k: int):
         entries = entries.sort_by("page")
-        vectors = _matrix(entries["vector"])
+        vectors = matrix(entries["vector"])
         children, ids = entries["child"].fill_null(-1).to_numpy(), entries["vec_id"].to_numpy()
         fields = children, ids, vectors, entries["parent_distance"].to_numpy(), entries["radius"].to_numpy()
         page_starts = np.flatnonzero(np.diff(entries["page"].to_numpy())) + 1
         self._pages = [_Page(*page) for page in zip(*(np.split(field, page_starts) for field in fields))]
 
-        self._query_ids, self._queries = query_ids.to_numpy(), _matrix(queries, vectors.shape[1])
+        self._query_ids, self._queries = query_ids.to_numpy(), matrix(queries, vectors.shape[1])
         sphere = (vectors[0].astype(float) ** 2).sum() + entries["lift"][0].as_py() ** 2
         self._squares = (self._queries.astype(float) ** 2).sum(axis=1) + sphere
         # Doubles are exact up to 2 ** 53. Beyond that, Python's integers take over.
         self._exact_type = float if self._squares.max() < 2.0**53 else object
 
-        self.ids = np.full((len(queries), k), _HIGHEST)
-        self.scores = np.full((len(queries), k), _LOWEST)
+        self.ids = np.full((len(queries), k), HIGHEST)
+        self.scores = np.full((len(queries), k), LOWEST)
         self.n_found = np.zeros(len(queries), int)
         self.n_products = 0
 
+    def above(self, scores: pa.ChunkedArray, ids: pa.ChunkedArray) -> "Search":
+        """Before `run`: look only for matches at least as good as these, one per query. Null rules nothing out."""
+        self.scores[:] = scores.fill_null(LOWEST).to_numpy()[:, None]
+        self.ids[:] = ids.fill_null(HIGHEST).to_numpy()[:, None]
+        return self
+
     def run(self) -> "Search":
         """Visit pages in the order of the least distance that any query can have to anything in them."""
         everyone = np.arange(len(self._queries))
@@ -123,8 +129,8 @@ class Search:
     def _reach(self, queries: np.ndarray) -> np.ndarray:
         """How far from each query a vector may lie and still be among its best."""
         last = self.scores[queries, -1]
-        reach = self._distances(queries, last) + _SLACK * np.sqrt(self._squares[queries])
-        return np.where(last > _LOWEST, reach, np.inf)
+        reach = self._distances(queries, last) + SLACK * np.sqrt(self._squares[queries])
+        return np.where(last > LOWEST, reach, np.inf)
 
     def _products(self, queries: np.ndarray, vectors: np.ndarray, is_open: np.ndarray) -> np.ndarray:
         """The inner products of the queries and entries that are in some open pair, and 0 for the others."""
@@ -132,7 +138,7 @@ class Search:
         products = self._queries[queries[rows]].astype(self._exact_type) @ vectors[columns].astype(self._exact_type).T
         self.n_products += products.size
         scores = np.zeros(is_open.shape, np.int64)
-        scores[np.ix_(rows, columns)] = products.clip(_LOWEST, _HIGHEST)
+        scores[np.ix_(rows, columns)] = products.clip(LOWEST, HIGHEST)
         return scores
 
     def _keep_best(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, is_open: np.ndarray) -> None:
@@ -149,7 +155,7 @@ class Search:
         self.n_found[changed] = np.minimum(self.n_found[changed] + n_new, k)
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+def matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """The vectors as rows, padded with zeros or cut to one width."""
     vectors = vectors.combine_chunks()
     lengths = vectors.value_lengths().to_numpy()

@@ -1,36 +1,46 @@
-"""Exact search for the highest inner products, over a forest of M-trees.
+"""Exact search for the highest inner products, best first through an M-tree that is spread over the cluster.
 
-Vectors are dealt into blocks of bounded size, and each block is stored as a tree. A task searches
-one tree for one block of queries, and the best matches of all trees are merged. Every tree is
-shuffled once per block of queries, so those are as large as still keeps all cores busy.
+A small root page divides the vectors into regions around pivots, and each region is stored as trees
+of bounded size. Queries go through their most promising trees in *waves* of growing width. After
+each wave a query's k-th best match so far is its *floor*: the query is not sent to a region that
+cannot reach it, and a task prunes its tree by it and returns only matches that do reach it. So the
+matches shuffled per query grow with the number of waves, and not with that of trees.
 
-The trees skip most vectors where those form clusters. Where they are spread evenly over many
-dimensions no exact index can, and the work approaches that of comparing every query with every vector.
+Most trees and pages are skipped where vectors form clusters. Where they are spread evenly over many
+dimensions no exact index can skip them, and the work approaches that of comparing every query with every vector.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plimsoll.functions.columns import named
 from plimsoll.llm import mtree
-from plimsoll.workspace import materialize, materialize_counted
+from plimsoll.llm.mtree_root import MAX_REGIONS, PLACEMENT, Root, place
+from plimsoll.operators.joins import lookup
+from plimsoll.workspace import materialize, materialize_counted, materialize_measured
 
-_MATCH = ("query", "query_id", "vec_id", "score")
+_MATCH = pa.schema(dict.fromkeys(("query", "query_id", "vec_id", "score"), pa.int64()))
 
 # A search holds a bound for each query and waiting page, so a block's queries take turns in groups of this size.
 _QUERIES_PER_SEARCH = 1024
 
+# A wave takes so many times the trees of all waves before it, up to a limit that bounds its shuffle.
+_WAVE_GROWTH, _WIDEST_WAVE = 15, 1024
+
 
 @dataclass(frozen=True)
 class Forest:
-    """The entries of the pages of some M-trees, each with the number of its `tree`."""
+    """The entries of the pages of some M-trees, each with the number of its `tree`, and the root above them."""
 
     entries: DataFrame
-    n_trees: int
+    root: Root
 
 
 def quantized(embedding: Column, scale: int) -> Column:
@@ -40,17 +50,32 @@ def quantized(embedding: Column, scale: int) -> Column:
 
 
 def build_forest(vectors: DataFrame, tree_size: int = 16_384, page_size: int = 256) -> Forest:
-    """Index all rows of `vec_id` and integer `vector`, about `tree_size` of them per tree.
+    """Index all rows of `vec_id` and integer `vector`, up to about `tree_size` of them per tree.
 
-    Rows whose id or vector is null, or whose vector holds a null, are left out.
+    The pivots are a sample of at most `MAX_REGIONS` rows, which affects the work but never a result.
+    A crowded region, such as that of a hot vector, is dealt over many trees. Rows whose id or vector
+    is null, or whose vector holds a null, are left out.
     """
-    stored, n_trees = _in_blocks(vectors, tree_size)
+    stored, n_rows = materialize_counted(_usable(vectors))
+    n_pivots = min(MAX_REGIONS, math.ceil(n_rows / tree_size))
+    pivots = stored.orderBy(F.hash("row")).limit(n_pivots).toArrow()["vector"].combine_chunks()
+
+    def placement(some: pa.Array) -> pa.Array:
+        return place(pivots, some)
+
+    placed = stored.select("*", F.inline(F.array(F.arrow_udf(placement, PLACEMENT)("vector"))))
+    measures = named(radius=F.max("pivot_distance"), n_trees=F.ceil(F.count("*") / tree_size))
+    regions = placed.groupBy("region").agg(*measures).toArrow().sort_by("region")
+    root = Root(pivots.take(regions["region"].to_numpy()), regions["radius"].to_numpy(), regions["n_trees"].to_numpy())
+    numbered = vectors.sparkSession.createDataFrame(regions.append_column("first_tree", pa.array(root.first_trees)))
 
-    def build(block: pa.Table) -> pa.Table:
-        entries = mtree.build(block, page_size)
-        return entries.append_column("tree", pa.repeat(block["block"][0], len(entries)))
+    def build(members: pa.Table) -> pa.Table:
+        entries = mtree.build(members, page_size)
+        return entries.append_column("tree", pa.repeat(members["tree"][0], len(entries)))
 
-    return Forest(materialize(stored.groupBy("block").applyInArrow(build, f"{mtree.ENTRY}, tree bigint")), n_trees)
+    tree = (F.col("first_tree") + _dealt_into("n_trees")).cast("int")
+    in_trees = placed.join(F.broadcast(numbered), "region").select(tree.alias("tree"), "vec_id", "vector")
+    return Forest(materialize(in_trees.groupBy("tree").applyInArrow(build, f"{mtree.ENTRY}, tree int")), root)
 
 
 def top_matches(forest: Forest, queries: DataFrame, k: int, block_size: int = 16_384) -> DataFrame:
@@ -61,37 +86,75 @@ def top_matches(forest: Forest, queries: DataFrame, k: int, block_size: int = 16
     all are returned. Repeated rows count each, as queries and as matches. A shorter vector is
     padded with zeros, and a score beyond the range of a bigint stops at its limit.
     """
-    n_cores = queries.sparkSession.sparkContext.defaultParallelism
-    stored, n_blocks = _in_blocks(queries, block_size, min_blocks=math.ceil(n_cores / forest.n_trees))
-    trees = forest.entries.withColumn("block", _each_of(n_blocks)).groupBy("tree", "block")
-    blocks = stored.withColumn("tree", _each_of(forest.n_trees)).groupBy("tree", "block")
-
-    def search(entries: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(entries) or not len(block):
-            return pa.schema(dict.fromkeys(_MATCH, pa.int64())).empty_table()
-        starts = range(0, len(block), _QUERIES_PER_SEARCH)
-        return pa.concat_tables(_matches(entries, block.slice(start, _QUERIES_PER_SEARCH), k) for start in starts)
-
-    matches = trees.cogroup(blocks).applyInArrow(search, ", ".join(f"{name} bigint" for name in _MATCH))
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    asked = materialize(_usable(queries))
+    best = _ranked(queries.sparkSession.createDataFrame(_MATCH.empty_table()), k)
+    for turns in _waves(forest.root.n_trees):
+        routed = _routed(forest.root, asked, best.where(F.col("rank") == k), turns)
+        routed, found = materialize_measured(routed, n_visits=F.sum(F.size("trees")))
+        if not found["n_visits"]:
+            break
+        # A tree is shuffled once per block of its visitors, so blocks are as large as still keeps all cores busy.
+        per_core = math.ceil(found["n_visits"] / queries.sparkSession.sparkContext.defaultParallelism)
+        matches = _visit(forest.entries, routed, k, min(block_size, per_core))
+        best = materialize(_ranked(best.drop("rank").unionByName(matches), k))
+        asked = routed.where(F.size("trees") > 0).select(*asked.columns)
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _routed(root: Root, asked: DataFrame, last_matches: DataFrame, turns: range) -> DataFrame:
+    """Each query with its `floor` and `floor_id`, if it has a last match, and the `trees` to visit in this wave."""
+
+    def trees(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+        return root.route(turns, vectors, floors)
+
+    floors = last_matches.selectExpr("query AS row", "score AS floor", "vec_id AS floor_id")
+    return asked.join(floors, "row", "left").withColumn("trees", F.arrow_udf(trees, "array<int>")("vector", "floor"))
+
+
+def _waves(n_trees: int) -> Iterator[range]:
+    """The places in the queries' queues that each wave takes."""
+    turns = range(1)
+    while turns.start < n_trees:
+        yield turns
+        turns = range(turns.stop, turns.stop + min(_WAVE_GROWTH * turns.stop, _WIDEST_WAVE))
+
+
+def _visit(entries: DataFrame, routed: DataFrame, k: int, block_size: int) -> DataFrame:
+    """The matches of one wave. A task searches one tree for one block of its visitors, however many it has."""
+    visits = routed.withColumn("tree", F.explode("trees")).drop("trees")
+    counts = materialize(visits.groupBy("tree").agg(F.ceil(F.count("*") / block_size).alias("n_blocks")))
+    each_block = F.expr("explode(sequence(0L, n_blocks - 1))")
+    blocks = lookup(visits, counts, ["tree"], "inner").withColumn("block", _dealt_into("n_blocks"))
+    trees = lookup(entries, counts, ["tree"], "inner").withColumn("block", each_block)
+    trees, blocks = (side.drop("n_blocks").groupBy("tree", "block") for side in (trees, blocks))
+
+    def search(tree: pa.Table, block: pa.Table) -> pa.Table:
+        groups = (block.slice(start, _QUERIES_PER_SEARCH) for start in range(0, len(block), _QUERIES_PER_SEARCH))
+        return pa.concat_tables([_MATCH.empty_table(), *map(partial(_matches, tree, k=k), groups)])
+
+    return trees.cogroup(blocks).applyInArrow(search, ", ".join(f"{name} bigint" for name in _MATCH.names))
 
 
 def _matches(entries: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    found = mtree.Search(entries, queries["vec_id"], queries["vector"], k).run()
+    search = mtree.Search(entries, queries["vec_id"], queries["vector"], k)
+    found = search.above(queries["floor"], queries["floor_id"]).run()
     rows, ranks = np.nonzero(np.arange(k) < found.n_found[:, None])
     asked = queries["row"].take(rows), queries["vec_id"].take(rows)
-    return pa.table([*asked, found.ids[rows, ranks], found.scores[rows, ranks]], _MATCH)
+    return pa.table([*asked, found.ids[rows, ranks], found.scores[rows, ranks]], schema=_MATCH)
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    return matches.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _in_blocks(vectors: DataFrame, block_size: int, min_blocks: int = 1) -> tuple[DataFrame, int]:
-    """The usable rows, each with a `row` number and a `block`. Neither a hot id nor a hot vector can crowd a block."""
+def _usable(vectors: DataFrame) -> DataFrame:
+    """The rows that take part, each with a `row` number. They must be stored, so that the numbers last."""
     usable = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
     usable = usable.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
-    stored, n_rows = materialize_counted(usable.withColumn("row", F.monotonically_increasing_id()))
-    n_blocks = max(min_blocks, math.ceil(n_rows / block_size))
-    return stored.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(n_blocks))), n_blocks
+    return usable.withColumn("row", F.monotonically_increasing_id())
 
 
-def _each_of(n_blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1)))
+def _dealt_into(n_parts: str) -> Column:
+    """A row's part, by its number, so that neither a hot id nor a hot vector can crowd one."""
+    return F.pmod(F.xxhash64("row"), n_parts)

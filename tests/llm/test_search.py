@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plimsoll.llm import mtree, queries, queries_sql, search
+from plimsoll.llm.mtree_root import Root
 from tests.llm import corpus
 from tests.support.frames import assert_same_rows, column, frame
 
@@ -49,16 +50,17 @@ def test_many_deep_trees_with_ties_and_a_hot_vector(spark, monkeypatch, queries_
     assert_same_rows(found, by_brute_force(rows, asked, 7))
 
 
-def test_odd_rows_and_clashing_names(spark):
+@pytest.mark.parametrize("tree_size", [16_384, 2])
+def test_odd_rows_and_clashing_names(spark, tree_size):
     usable = [
         (1, [1, 2]), (1, [1, 2]), (2, [3]), (2, [-4, 1, 7]), (3, []), (4, [2**30 + 1, 2**30]), (5, [2**30 + 3, -1])
     ]
     table = corpus.with_clashing_columns(
         frame(spark, VECTORS, [*usable, (None, [1]), (6, None), (7, [1, None])]), "block", "row"
     )
-    assert_same_rows(
-        search.top_matches(search.build_forest(table, page_size=2), table, k=20), by_brute_force(usable, usable, 20)
-    )
+    forest = search.build_forest(table, tree_size, page_size=2)
+    for k in (20, 2):
+        assert_same_rows(search.top_matches(forest, table, k), by_brute_force(usable, usable, k))
 
 
 def test_only_finite_embeddings_are_quantized(spark):
@@ -87,3 +89,30 @@ def test_the_stored_bounds_spare_most_products_on_clustered_vectors():
     for row, found in enumerate(searches):
         assert found.scores[0].tolist() == sorted(np.delete(vectors, row, axis=0) @ vectors[row], reverse=True)[:5]
     assert np.mean([found.n_products for found in searches]) < 6000 / 8
+
+
+def test_the_root_spares_most_trees_on_clustered_vectors(spark):
+    rows = list(enumerate(clustered(3000).tolist()))
+    asked, expected = rows[::50], by_brute_force(rows, rows[::50], 5)
+    forest = search.build_forest(frame(spark, VECTORS, rows), tree_size=15, page_size=8)
+    assert_same_rows(search.top_matches(forest, frame(spark, VECTORS, asked), k=5), expected)
+
+    floors = pa.array([match["score"] for match in expected if match["rank"] == 5])
+    visited = forest.root.route(range(forest.root.n_trees), pa.array([vector for _, vector in asked]), floors)
+    assert len(visited.flatten()) < len(asked) * forest.root.n_trees / 8
+
+
+def test_without_a_floor_the_waves_visit_every_tree_once():
+    vectors = pa.array(clustered(40).tolist())
+    root = Root(vectors[:30], np.arange(30.0), np.arange(30) % 4 + 1)
+    no_floors = pa.nulls(len(vectors), pa.int64())
+    waves = [root.route(turns, vectors, no_floors).to_pylist() for turns in (range(1), range(1, 16), range(16, 256))]
+    assert all(sorted(first + second + third) == list(range(root.n_trees)) for first, second, third in zip(*waves))
+
+
+def test_a_tree_returns_only_what_reaches_the_floor():
+    block = pa.table({"vec_id": range(10), "vector": [[number // 2] for number in range(10)]})
+    asked = pa.table({"vec_id": [-1], "vector": [[1]], "floor": [3], "floor_id": [6]})
+    found = mtree.Search(mtree.build(block, page_size=2), asked["vec_id"], asked["vector"], 5)
+    found.above(asked["floor"], asked["floor_id"]).run()
+    assert found.ids[0, : found.n_found[0]].tolist() == [8, 9, 6]
