@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyarrow.fs import FileInfo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +76,8 @@ Source = str | os.PathLike | Sequence[str] | DataFrame | Catalog
 def list_files(spark: SparkSession, source: Source) -> Catalog:
     """Catalog a folder (not its subfolders), one file, a list of paths or a table with `path`.
 
-    A folder can only be listed in sequence, but the files' sizes and times are looked up in parallel.
+    A folder can only be listed in sequence. A remote store's listing has the files' sizes and times;
+    all others are looked up in parallel.
     A single path must exist, so that a mistyped or unmounted folder is not taken for an empty one.
     """
     if isinstance(source, Catalog):
@@ -85,6 +87,9 @@ def list_files(spark: SparkSession, source: Source) -> Catalog:
     elif isinstance(source, (str, os.PathLike)):
         if not files.exists(files.absolute(source)):
             raise FileNotFoundError(f"There is no file or folder {source}")
+        if not files.is_mounted(str(source)) and files.is_folder(str(source)):
+            listing = _path_table(spark, [source]).mapInArrow(_list_remote_folders, _LISTING)
+            return _catalog(listing.repartition(spark.sparkContext.defaultParallelism, "path"))
         paths = _path_table(spark, [source]).mapInArrow(_expand_folders, "path string")
     else:
         paths = _path_table(spark, source)
@@ -140,13 +145,20 @@ def _expand_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch({"path": some})
 
 
+def _list_remote_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        rows = (_described(posixpath.join(folder, found.base_name), found) for found in files.file_infos(folder))
+        for some in itertools.batched(rows, _LISTING_BATCH):
+            yield pa.RecordBatch.from_pylist(some, _ARROW_LISTING)
+
+
 def _look_up_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_pylist(list(map(_look_up, batch["path"].to_pylist())), _ARROW_LISTING)
+        rows = [_described(path, files.info(path)) for path in batch["path"].to_pylist()]
+        yield pa.RecordBatch.from_pylist(rows, _ARROW_LISTING)
 
 
-def _look_up(path: str) -> dict:
-    found = files.info(path)
+def _described(path: str, found: FileInfo) -> dict:
     if not found.is_file:
         return {"path": path}
     return {"path": path, "mtime_micros": found.mtime_ns // 1000, "size_bytes": found.size}

@@ -20,7 +20,16 @@ _FILE_SCHEME = re.compile(r"^file:/+")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _DRAFT_PREFIX = ".plimsoll-draft-"
 _MOUNTED = fs.LocalFileSystem()
-_CONNECTIONS: dict[str, tuple[fs.FileSystem, str]] = {}
+
+
+class _OwnToProcess(dict):
+    """A cache that reaches tasks empty. This module travels with them, and its open connections must not."""
+
+    def __reduce__(self):
+        return dict, ()
+
+
+_CONNECTIONS: dict[str, tuple[fs.FileSystem, str]] = _OwnToProcess()
 
 
 def absolute(path: str | os.PathLike) -> str:
@@ -78,14 +87,18 @@ def folder_names(parent: str) -> list[str]:
     return [entry.base_name for entry in _entries(parent) if entry.type == fs.FileType.Directory]
 
 
+def file_infos(folder: str) -> list[fs.FileInfo]:
+    """The `file_names` of a folder with their sizes and times, which a remote store's listing gives at no cost."""
+    return [entry for entry in _entries(folder) if entry.is_file and not entry.base_name.startswith(_DRAFT_PREFIX)]
+
+
 def file_names(folder: str) -> Iterator[str]:
     """The names of the files directly in a folder, but for the drafts of an interrupted `write_whole`."""
     if is_mounted(folder) and is_folder(folder):
         # Unlike Arrow's listing, this neither looks up every file nor holds all names at once.
         names = (entry.name for entry in os.scandir(locate(folder)[1]) if entry.is_file())
-    else:
-        names = (entry.base_name for entry in _entries(folder) if entry.is_file)
-    return (name for name in names if not name.startswith(_DRAFT_PREFIX))
+        return (name for name in names if not name.startswith(_DRAFT_PREFIX))
+    return (entry.base_name for entry in file_infos(folder))
 
 
 def read(path: str, offset: int = 0, length: int | None = None) -> bytes:
