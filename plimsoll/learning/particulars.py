@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plimsoll.functions.columns import is_true
 from plimsoll.functions.fields import if_known, is_digits, known, known_speed, lying_still, under_way
 from plimsoll.learning.models import accuracy, fit_saved, for_trees, mean_absolute_error, predict, report, with_features
+from plimsoll.operators.joins import balanced_lookup
 from plimsoll.operators.medians import lower_medians
 from plimsoll.workspace import materialize
 
@@ -108,7 +109,7 @@ def learn_loaded_state(messages: DataFrame, folder: str) -> DataFrame:
     sizes = [F.coalesce(if_known(name), f"usual_{name}") for name in ("length", "beam")]
     yardsticks = [*sizes, F.get("usual_draughts", 0), F.get("usual_draughts", 1), F.lit(1)]
     examples = with_features(
-        reports.join(materialize(vessels), "mmsi", "left").withColumn("label", F.col("loaded") - 1.0),
+        balanced_lookup(reports, vessels, ["mmsi"], "msg_id").withColumn("label", F.col("loaded") - 1.0),
         for_trees(F.ln("draught") - F.ln(yardstick) for yardstick in yardsticks),
     )
     estimator = RandomForestClassifier(numTrees=10, maxDepth=4, seed=0)

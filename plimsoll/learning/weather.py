@@ -14,6 +14,7 @@ from plimsoll.learning.models import fit_saved, mean_absolute_error, model_path,
 from plimsoll.operators.exposure import cross_wind, head_wind
 from plimsoll.operators.grid import NODE, STANDARD_GRID, current_nodes
 from plimsoll.operators.interpolation import interpolate
+from plimsoll.operators.joins import balanced_lookup
 from plimsoll.operators.series import fixes
 from plimsoll.schema import WEATHER_PARAMETERS, pick
 from plimsoll.sources.store import StoredTable
@@ -54,7 +55,7 @@ def learn_speed(messages: DataFrame, forecasts: DataFrame, held_out_from: str, f
     vessels = StoredTable(messages.sparkSession, f"{folder}/vessels")
     vessels.replace(reports.where("NOT held_out").groupBy("mmsi").agg(averages(), F.count("*").alias("n_reports")))
     departures = (
-        reports.join(vessels.read(), "mmsi", "left")
+        balanced_lookup(reports, vessels.read(), ["mmsi"], "msg_id")
         .withColumn("usual", F.coalesce("usual", vessels.read().agg(averages("usual.")).scalar()))
         # The weights give every vessel the same say, however many reports its id sends.
         .withColumns({"label": F.col("pace") - F.col("usual.pace"), "weight": 1 / F.col("n_reports")})

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from plimsoll.functions.fields import if_known, known
 from plimsoll.functions.time import SECOND
 from plimsoll.operators.as_of import as_of_join
+from plimsoll.operators.joins import balanced_lookup
 from plimsoll.operators.medians import tally
 from plimsoll.operators.series import fixes, readings, summarize_runs
-from plimsoll.workspace import materialize
 
 
 def daily_summary(draught_rows: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def outliers(messages: DataFrame, factor: float = 4.0) -> DataFrame:
     draught, median = F.col("draught"), F.col("median_draught")
     direction = F.when(draught > median * factor, "high").when(draught < median / factor, "low")
     return (
-        reports.join(materialize(medians), "mmsi")
+        balanced_lookup(reports, medians, ["mmsi"], "msg_id", "inner")
         .select(*reports.columns, median, direction.alias("direction"))
         .where("direction IS NOT NULL")
     )

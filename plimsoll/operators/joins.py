@@ -1,8 +1,8 @@
 """Joins in which null is a key like any other.
 
 Null-safe keys also make Spark shuffle both sides afresh, even if one was just grouped by the same
-columns. Only then can adaptive execution split a hot key over many tasks. Whether a side is small
-enough to broadcast is left to Spark, which checks its size.
+columns. Only then can adaptive execution split a hot key over many tasks. A side is broadcast only
+after its size has been checked, by Spark or here.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plimsoll.settings import MAX_BROADCAST_BYTES
+from plimsoll.workspace import materialize_measured
+
+# About what a hash table spends on a row besides its values.
+_ROW_OVERHEAD_BYTES = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add to each row the other columns of the `table` row with the same keys."""
@@ -18,6 +24,30 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def balanced_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "left"
+) -> DataFrame:
+    """A `lookup` that gives no task a hot key whole, even without adaptive execution.
+
+    The table is stored and measured, and broadcast if it is small enough. Otherwise the rows of a
+    key that would fill several shuffle partitions are dealt over as many by their `row_id`, and its
+    table row is repeated for each.
+    """
+    spark, row_bytes = rows.sparkSession, F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    table, found = materialize_measured(table, n_bytes=F.zeroifnull(F.sum(row_bytes)))
+    if found["n_bytes"] <= MAX_BROADCAST_BYTES.get(spark):
+        return lookup(rows, F.broadcast(table), keys, how)
+
+    counts, found = materialize_measured(rows.groupBy(*keys).agg(F.count("*").alias("_n")), n_rows=F.sum("_n"))
+    per_partition = (found["n_rows"] or 1) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # There are fewer such keys than partitions.
+    hot = F.broadcast(counts.withColumn("_n", F.ceil(F.col("_n") / per_partition)).where("_n > 1"))
+    n_salts = F.coalesce("_n", F.lit(1))
+    salted = lookup(rows, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(row_id), n_salts))
+    repeated = lookup(table, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return lookup(salted.drop("_n"), repeated.drop("_n").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `others`."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")

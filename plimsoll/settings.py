@@ -31,7 +31,7 @@ MAX_EDGES_PER_TASK = Setting("spark.plimsoll.maxEdgesPerTask", 500_000)
 # A stretch of a track is simplified in parallel until it has no more fixes than this.
 MAX_FIXES_PER_TASK = Setting("spark.plimsoll.maxFixesPerTask", 200_000)
 
-# The weather grid is broadcast if it takes no more memory than this, and shuffled otherwise.
+# The weather grid or a table of vessels is broadcast if it takes no more memory than this, and shuffled otherwise.
 MAX_BROADCAST_BYTES = Setting("spark.plimsoll.maxBroadcastBytes", 128 << 20)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plimsoll import settings
 from plimsoll.operators import series
 from plimsoll.operators.interpolation import interpolate
+from plimsoll.operators.joins import balanced_lookup
 from plimsoll.operators.slices import SLICE, Slices
 from plimsoll.plans import collections, draught, messages, tracks, weather
 from plimsoll.settings import overriding
@@ -90,6 +91,23 @@ def test_a_crowded_tile_is_split_over_tasks_when_the_grid_is_shuffled(spark):
     assert "SortMergeJoin(skew=true)" in plan_of(counted)
 
 
+@pytest.mark.parametrize("hot_key", ["'hot'", "NULL"])
+def test_a_hot_key_is_dealt_over_tasks_without_adaptive_execution(spark, hot_key):
+    rows = skewed_feed(spark, "id").withColumn("mmsi", F.expr(f"IF(mmsi = 'hot', {hot_key}, mmsi)"))
+    table = rows.select("mmsi").distinct().withColumn("code", F.xxhash64("mmsi"))
+    assert "hashpartitioning" not in plan_of(balanced_lookup(rows, table, ["mmsi"], "msg_id"))
+    like_a_large_job = {
+        settings.MAX_BROADCAST_BYTES.key: "1000",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with overriding(spark, like_a_large_job):
+        joined = balanced_lookup(rows, table, ["mmsi"], "msg_id")
+        joined = materialize(joined.withColumn("task", F.spark_partition_id()))
+    assert joined.count() == joined.where("code = xxhash64(mmsi)").count() == N_ROWS
+    assert largest_group(joined, "task") < N_ROWS / 8
+
+
 def test_scans_read_only_what_they_need(spark, rough_dir):
     narrow = plan_of(messages.filter_draught(spark, rough_dir), "formatted")
     assert "ReadSchema: struct<msg_id:bigint,nil_keys:array<string>,draught:double>" in narrow
