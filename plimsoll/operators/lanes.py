@@ -1,11 +1,12 @@
 """Learn the usual routes between harbours, and find the voyages that leave them.
 
 A voyage is a vessel's fixes between leaving one harbour and reaching another. Each fix is placed
-along and across the straight line between the two. The line is divided into stations, and the lane
-at a station is the median offset of the voyages that pass it, so a few strays do not move it.
+along and across the straight line between the two. The line is divided into stations. At each,
+voyages are grouped by the nearest peak of traffic, as two harbours may be joined by several routes.
+A lane's centre is the median offset of its voyages, so a few strays do not move it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plimsoll.functions.columns import named
@@ -14,14 +15,18 @@ from plimsoll.operators.as_of import as_of_join
 from plimsoll.operators.joins import lookup
 from plimsoll.operators.medians import lower_medians
 from plimsoll.operators.regions import HARBOUR_CELLS_PER_DEGREE
-from plimsoll.operators.series import fixes
 from plimsoll.operators.tracks import IMPOSSIBLE_KMH
 from plimsoll.workspace import materialize
 
 VOYAGE = ["mmsi", "departed_at", "arrived_at", "origin", "destination"]
 STATION = ["harbour_a", "harbour_b", "station"]
+LANE = [*STATION, "lane"]
 STATIONS = 20
 
+# Offsets are counted in bins of this width, and voyages within so many bins pass close together. Twice
+# that reach is less than any harbour's radius, so routes that fork stay in one lane until they are told apart.
+_BIN_KM, _NEAR_BINS = 0.25, 3
+
 # The median absolute deviation of normal data is this share of its standard deviation.
 _DEVIATIONS_PER_SIGMA = 0.6745
 
@@ -42,14 +47,14 @@ def harbour_cells(areas: DataFrame) -> DataFrame:
     return lookup(areas, areas.groupBy(*area).agg(harbour.alias("harbour")), area).select("cell_y", "cell_x", "harbour")
 
 
-def fixes_at_sea(messages: DataFrame, areas: DataFrame) -> DataFrame:
+def fixes_at_sea(track: DataFrame, areas: DataFrame) -> DataFrame:
     """The fixes between calls at two different harbours, with those calls as `earlier` and `later`.
 
     A call is the last or first fix in a `harbour`. A fix that is impossibly far from either call is
     a bad position or another ship's, and is left out.
     """
     placed = materialize(
-        fixes(messages, *grid_cell(HARBOUR_CELLS_PER_DEGREE))
+        track.select("*", *grid_cell(HARBOUR_CELLS_PER_DEGREE))
         .join(materialize(harbour_cells(areas)), ["cell_y", "cell_x"], "left")
         .drop("cell_y", "cell_x")
     )
@@ -62,10 +67,10 @@ def fixes_at_sea(messages: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
-def passages(messages: DataFrame, areas: DataFrame) -> DataFrame:
+def passages(track: DataFrame, areas: DataFrame) -> DataFrame:
     """Per voyage and station passed: the vessel's mean position and `offset_km` from the straight line.
 
-    Both directions between two harbours are one route, measured from `harbour_a` to `harbour_b`.
+    `track` holds fixes. Both directions between two harbours are measured from `harbour_a` to `harbour_b`.
     """
 
     def from_first_harbour(point: str) -> tuple[Column, Column]:
@@ -78,7 +83,7 @@ def passages(messages: DataFrame, areas: DataFrame) -> DataFrame:
     station = F.greatest(F.lit(0), F.least(F.lit(STATIONS - 1), F.floor(along * STATIONS))).cast("int")
     ends = "earlier.harbour", "later.harbour"
     return materialize(
-        fixes_at_sea(messages, areas)
+        fixes_at_sea(track, areas)
         .withColumns({"a": F.least(*ends), "b": F.greatest(*ends)})
         .groupBy(
             "mmsi",
@@ -97,18 +102,23 @@ def passages(messages: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
-def learn_lanes(passed: DataFrame, min_voyages: int = 3) -> DataFrame:
-    """Per station that enough voyages pass: the lane's centre, and its half width of three robust deviations.
+def learn_lanes(passed: DataFrame, min_voyages: int = 3, min_share: float = 0.1) -> DataFrame:
+    """Per station and `lane` that enough voyages take: its centre, and its half width of three robust deviations.
 
-    Ships head for their own berths, so a lane is never narrower than its larger harbour.
+    A station has a lane wherever at least `min_share` of its voyages pass close together, and a
+    single one if they nowhere do. Ships head for their own berths, so a lane is never narrower than
+    its larger harbour.
     """
+    to_peaks = F.transform("peaks", lambda peak: F.abs(F.col("offset_km") - peak))
+    nearest = F.coalesce(F.array_position(to_peaks, F.array_min(to_peaks)), F.lit(1))
+    in_lanes = lookup(passed, materialize(_peaks(passed, min_voyages, min_share)), STATION).withColumn("lane", nearest)
     centres = materialize(
-        lower_medians(passed, STATION, centre_km=F.col("offset_km"), lat=F.col("lat"), lon=F.col("lon"))
+        lower_medians(in_lanes, LANE, centre_km=F.col("offset_km"), lat=F.col("lat"), lon=F.col("lon"))
     )
-    sigma = F.percentile_approx(_deviation(), 0.5) / _DEVIATIONS_PER_SIGMA
+    sigma = F.percentile_approx(F.expr("abs(offset_km - centre_km)"), 0.5) / _DEVIATIONS_PER_SIGMA
     return (
-        passed.drop("lat", "lon")
-        .join(centres, STATION)
+        in_lanes.drop("lat", "lon")
+        .join(centres, LANE)
         .groupBy(*centres.columns)
         .agg(*named(n_voyages=F.count("*"), half_width_km=F.greatest(3 * sigma, F.max("harbour_radius_km"))))
         .where(F.col("n_voyages") >= min_voyages)
@@ -116,23 +126,45 @@ def learn_lanes(passed: DataFrame, min_voyages: int = 3) -> DataFrame:
 
 
 def judge_voyages(passed: DataFrame, lanes: DataFrame) -> DataFrame:
-    """One row per voyage. It is `off_lane` if outside at two stations or more; null where no lane is known.
+    """One row per voyage. It is `off_lane` if outside all lanes at two stations or more; null where none is known.
 
     One station is not enough, because a single bad position can put a voyage outside there. For the
-    same reason `deviation_km` is its second greatest distance from the lane's centre.
+    same reason `deviation_km` is its second greatest distance from the centre of the nearest lane.
     """
-    outside = _deviation() > F.col("half_width_km")
+
+    def fit(lane: Column) -> Column:
+        deviation = F.abs(F.col("offset_km") - lane.centre_km)
+        return F.struct(*named(beyond_km=deviation - lane.half_width_km, km=deviation, n_voyages=lane.n_voyages))
+
+    abreast = F.collect_list(F.struct("centre_km", "half_width_km", "n_voyages")).alias("lanes")
     return (
-        passed.join(lanes.drop("lat", "lon"), STATION, "left")
+        lookup(passed, lanes.groupBy(*STATION).agg(abreast), STATION)
+        .withColumn("nearest", F.array_min(F.transform("lanes", fit)))
         .groupBy(*VOYAGE)
         .agg(
             F.sum("n_fixes").alias("n_fixes"),
-            F.max("n_voyages").alias("lane_voyages"),
-            F.get(F.sort_array(F.collect_list(_deviation()), asc=False), 1).alias("deviation_km"),
-            (F.sum(outside.cast("int")) >= 2).alias("off_lane"),
+            F.max("nearest.n_voyages").alias("lane_voyages"),
+            F.get(F.sort_array(F.collect_list("nearest.km"), asc=False), 1).alias("deviation_km"),
+            F.expr("sum(int(nearest.beyond_km > 0)) >= 2").alias("off_lane"),
         )
     )
 
 
-def _deviation() -> Column:
-    return F.abs(F.col("offset_km") - F.col("centre_km"))
+def _peaks(passed: DataFrame, min_voyages: int, min_share: float) -> DataFrame:
+    """Per station, the offsets at which traffic `peaks`. A window sees a histogram, however busy the route is."""
+    station = Window.partitionBy(*STATION)
+
+    def within(n_bins: int) -> WindowSpec:
+        return station.orderBy("bin").rangeBetween(-n_bins, n_bins)
+
+    height = F.struct("n_near", "count", "bin")
+    is_busy = F.col("n_near") >= F.greatest(F.lit(min_voyages), min_share * F.sum("count").over(station))
+    return (
+        passed.groupBy(*STATION, F.floor(F.col("offset_km") / _BIN_KM).alias("bin"))
+        .count()
+        .withColumn("n_near", F.sum("count").over(within(_NEAR_BINS)))
+        .withColumn("is_peak", is_busy & (height == F.max(height).over(within(2 * _NEAR_BINS))))
+        .where("is_peak")
+        .groupBy(*STATION)
+        .agg(F.sort_array(F.collect_list((F.col("bin") + 0.5) * _BIN_KM)).alias("peaks"))
+    )

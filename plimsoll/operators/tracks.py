@@ -8,6 +8,7 @@ from plimsoll.functions.fields import known_speed, lying_still, valid_position
 from plimsoll.functions.geo import distance_km, grid_cell, speed_kmh
 from plimsoll.functions.time import MINUTE, instant, utc_day
 from plimsoll.operators.as_of import as_of_join
+from plimsoll.operators.joins import without
 from plimsoll.operators.medians import lower_medians
 from plimsoll.operators.series import MAX_GAP, fixes, label_runs, readings, summarize_runs, where_neighbours, with_next
 from plimsoll.workspace import materialize
@@ -48,6 +49,13 @@ def shared_identities(messages: DataFrame, max_kmh: float = IMPOSSIBLE_KMH) -> D
     )
 
 
+def trusted_fixes(messages: DataFrame, *columns: str) -> DataFrame:
+    """The fixes of the ids that are not shared, without their spikes."""
+    single = without(fixes(messages, *columns), shared_identities(messages).where("shared"), ["mmsi"])
+    # A spike goes with all the fixes of its instant, so that none that it superseded takes its place.
+    return without(single, spikes(messages).withColumn("micros", F.unix_micros("event_time")), ["mmsi", "micros"])
+
+
 def resample(messages: DataFrame, every: int = 10 * MINUTE, max_gap: int = MAX_GAP) -> DataFrame:
     """Positions at multiples of `every` microseconds, linear between fixes that are close in time.
 

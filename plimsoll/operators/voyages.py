@@ -9,10 +9,10 @@ from plimsoll.functions.geo import distance_km, grid_cell
 from plimsoll.functions.time import HOUR
 from plimsoll.operators.as_of import as_of_join
 from plimsoll.operators.interpolation import interpolate
-from plimsoll.operators.joins import lookup, without
+from plimsoll.operators.joins import lookup
 from plimsoll.operators.regions import HARBOUR_CELLS_PER_DEGREE, harbour_areas
-from plimsoll.operators.series import fixes, readings, summarize_runs
-from plimsoll.operators.tracks import shared_identities, spikes
+from plimsoll.operators.series import readings, summarize_runs
+from plimsoll.operators.tracks import trusted_fixes
 from plimsoll.schema import WEATHER_PARAMETERS, pick
 from plimsoll.workspace import materialize
 
@@ -54,12 +54,8 @@ def voyage_log(messages: DataFrame, forecasts: DataFrame, max_gap: int = 6 * HOU
 
 def _fixes_with_berths(messages: DataFrame) -> DataFrame:
     """The fixes of single ships without their spikes. Those lying still in a harbour name it as `berth`."""
-    single = without(fixes(messages, "speed"), shared_identities(messages).where("shared"), ["mmsi"])
-    # A spike goes with all the fixes of its instant, so that none that it superseded takes its place.
-    smooth = without(single, spikes(messages).withColumn("micros", F.unix_micros("event_time")), ["mmsi", "micros"])
-    in_cells = lookup(
-        smooth.select("*", *grid_cell(HARBOUR_CELLS_PER_DEGREE)), harbour_areas(messages), ["cell_y", "cell_x"]
-    )
+    smooth = trusted_fixes(messages, "speed").select("*", *grid_cell(HARBOUR_CELLS_PER_DEGREE))
+    in_cells = lookup(smooth, harbour_areas(messages), ["cell_y", "cell_x"])
     berth = F.when(lying_still() & F.isnotnull("area_y"), F.struct("area_y", "area_x"))
     return in_cells.select("msg_id", "mmsi", "micros", "lat", "lon", berth.alias("berth"))
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plimsoll.operators import lanes, regions, shared_tracks, tracks, voyages
 from plimsoll.operators.encounters import encounters
+from plimsoll.operators.series import fixes
 from plimsoll.operators.simplify import simplify
 from plimsoll.sources.store import StoredTable
-from plimsoll.sources.tables import read_forecasts, read_messages
+from plimsoll.sources.tables import read_forecasts, read_messages, read_table
 from plimsoll.workspace import fresh_folder
 
 
@@ -66,8 +67,18 @@ def voyage_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every voyage between two harbours, and whether it left the lane learnt for that route."""
-    messages, learnt = read_messages(spark, data_dir), StoredTable(spark, fresh_folder(spark, "lanes"))
-    passed = lanes.passages(messages, regions.harbour_areas(messages))
+    """Every voyage between two harbours, and whether it left the lanes learnt between them."""
+    messages = read_messages(spark, data_dir)
+    return _judged_by_own_lanes(lanes.passages(fixes(messages), regions.harbour_areas(messages)))
+
+
+def learn_service_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past voyage of the ships on regular services, and whether it made a detour from their usual routes."""
+    reports = read_table(spark, data_dir, "track_history")
+    return _judged_by_own_lanes(lanes.passages(tracks.trusted_fixes(reports), regions.harbour_areas(reports)))
+
+
+def _judged_by_own_lanes(passed: DataFrame) -> DataFrame:
+    learnt = StoredTable(passed.sparkSession, fresh_folder(passed.sparkSession, "lanes"))
     learnt.replace(lanes.learn_lanes(passed))
     return lanes.judge_voyages(passed, learnt.read())

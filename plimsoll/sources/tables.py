@@ -17,6 +17,7 @@ SCHEMAS = {
     ),
     "draught_history": f"run_date date, {ddl(DRAUGHT_COLUMNS)}",
     "sort_keys": "row_id bigint, shard_id bigint, value string",
+    "track_history": "msg_id bigint, mmsi string, timestamp string, lat double, lon double, speed double",
 }
 
 BATCH_BYTES = 64 << 30

@@ -103,7 +103,7 @@ def voyage(mmsi: str, detour: float, eastward: bool, spike_at: int | None = None
 def test_the_lane_follows_the_usual_route_and_only_a_detour_leaves_it(spark):
     usual = [fix for number in range(8) for fix in voyage(f"usual {number}", 0, number % 2 == 0)]
     messages = message_frame(spark, usual + voyage("straight", -0.1, True) + voyage("spiked", 0, False, spike_at=30))
-    passed = lanes.passages(messages, harbour_areas(messages))
+    passed = lanes.passages(fixes(messages), harbour_areas(messages))
     learnt = lanes.learn_lanes(passed)
     assert 10 < max(abs(row["centre_km"]) for row in records(learnt)) < 12
     judged = records(lanes.judge_voyages(passed, learnt))
@@ -111,6 +111,22 @@ def test_the_lane_follows_the_usual_route_and_only_a_detour_leaves_it(spark):
     assert [row["mmsi"] for row in judged if row["off_lane"]] == ["straight"]
 
 
+def test_a_second_route_is_a_lane_and_the_water_between_the_two_is_not(spark):
+    northern = [fix for number in range(12) for fix in voyage(f"north {number}", 0, number % 2 == 0)]
+    southern = [fix for number in range(5) for fix in voyage(f"south {number}", -0.25, number % 2 == 0)]
+    messages = message_frame(spark, northern + southern + voyage("between", -0.12, True))
+    passed = lanes.passages(fixes(messages), harbour_areas(messages))
+    learnt = lanes.learn_lanes(passed)
+    assert learnt.where(F.col("station") == lanes.STATIONS // 2).count() == 2
+    assert [row["mmsi"] for row in records(lanes.judge_voyages(passed, learnt)) if row["off_lane"]] == ["between"]
+
+
+def test_few_voyages_of_the_regular_services_are_detours(spark, sample_dir):
+    voyages = records(tracks.learn_service_lanes(spark, sample_dir))
+    detours = [row["deviation_km"] for row in voyages if row["off_lane"]]
+    assert 0 < len(detours) < len(voyages) / 5 and min(detours) > 2
+
+
 def test_crossing_ships_under_one_id_are_told_apart_across_tiles(spark, tiny_limits):
     knots = 0.002 * 60 * 60
     routes = {"east": (0, 0.002, 90.0), "north": (0.002, 0, 0.0), "west": (0, -0.002, 270.0)}
