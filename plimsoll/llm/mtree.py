@@ -137,14 +137,31 @@ class Search:
         rows, columns = np.flatnonzero(is_open.any(axis=1)), np.flatnonzero(is_open.any(axis=0))
         products = self._queries[queries[rows]].astype(self._exact_type) @ vectors[columns].astype(self._exact_type).T
         self.n_products += products.size
+        if self._exact_type is object:
+            products = products.clip(LOWEST, HIGHEST)
+        if products.shape == is_open.shape:
+            return products.astype(np.int64)
         scores = np.zeros(is_open.shape, np.int64)
-        scores[np.ix_(rows, columns)] = products.clip(LOWEST, HIGHEST)
+        scores[np.ix_(rows, columns)] = products
         return scores
 
+    def _contenders(
+        self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, is_open: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns of the scores of a leaf that may be among their queries' best."""
+        k, last_scores, last_ids = self.ids.shape[1], self.scores[queries, -1], self.ids[queries, -1]
+        may_enter = is_open & (scores >= last_scores[:, None]) & (ids != self._query_ids[queries, None])
+        crowded = np.flatnonzero(np.count_nonzero(may_enter, axis=1) > k)
+        if len(crowded):
+            # Selecting a page's own k best costs far less than sorting all of them in.
+            offered = np.where(may_enter[crowded], scores[crowded], LOWEST)
+            may_enter[crowded] &= offered >= np.partition(offered, -k, axis=1)[:, -k, None]
+        rows, columns = np.divmod(np.flatnonzero(may_enter), len(ids))
+        is_better = (scores[rows, columns] > last_scores[rows]) | (ids[columns] <= last_ids[rows])
+        return rows[is_better], columns[is_better]
+
     def _keep_best(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, is_open: np.ndarray) -> None:
-        last_scores, last_ids = self.scores[queries, -1:], self.ids[queries, -1:]
-        is_better = (scores > last_scores) | ((scores == last_scores) & (ids <= last_ids))
-        rows, columns = np.nonzero(is_open & is_better & (ids != self._query_ids[queries, None]))
+        rows, columns = self._contenders(queries, ids, scores, is_open)
         changed, n_new = np.unique(queries[rows], return_counts=True)
         k = self.ids.shape[1]
         owners = np.append(np.repeat(changed, k), queries[rows])

@@ -7,7 +7,8 @@ cannot reach it, and a task prunes its tree by it and returns only matches that
 matches shuffled per query grow with the number of waves, and not with that of trees.
 
 Most trees and pages are skipped where vectors form clusters. Where they are spread evenly over many
-dimensions no exact index can skip them, and the work approaches that of comparing every query with every vector.
+dimensions no exact index can skip them, and the work approaches that of comparing every query with
+every vector.
 """
 
 import math
@@ -57,7 +58,8 @@ def build_forest(vectors: DataFrame, tree_size: int = 16_384, page_size: int = 2
     is null, or whose vector holds a null, are left out.
     """
     stored, n_rows = materialize_counted(_usable(vectors))
-    n_pivots = min(MAX_REGIONS, math.ceil(n_rows / tree_size))
+    # Regions are uneven, so most fit one tree only if the average one fills half.
+    n_pivots = min(MAX_REGIONS, math.ceil(2 * n_rows / tree_size))
     pivots = stored.orderBy(F.hash("row")).limit(n_pivots).toArrow()["vector"].combine_chunks()
 
     def placement(some: pa.Array) -> pa.Array:
