@@ -1,11 +1,16 @@
-"""Remove passages that were seen before, by hashing every run of a few consecutive sentences.
+"""Remove passages that were seen before, by hashing every run of a few sentences and every long window of words.
 
-Only hashes and offsets are shuffled to find the repeats. The first occurrence of each span comes
-from an aggregate, so a passage that is in a third of all documents is never gathered in one task.
+Repeats are found by hashes and offsets. The first occurrence of each span comes from an
+aggregate, so a passage that is in a third of all documents is never gathered in one task.
+
+There is a window for every word, so those that cannot recur are ruled out first. A window's anchor
+is the least hash among its runs of half its length. Neighbours mostly share one, and equal windows
+always have equal ones, so no repeat is lost by looking only where an anchor recurs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plimsoll.llm.frames import restore, set_aside
-from plimsoll.llm.texts import Words, hash_runs, portion_bounds
+from plimsoll.llm.texts import Words, hash_runs, mix, portion_bounds
 from plimsoll.operators.joins import lookup
 from plimsoll.workspace import materialize, materialize_result
 
@@ -22,7 +27,7 @@ _SPAN = "doc_id bigint, text_hash bigint, span bigint, start int, n_bytes int"
 _STOPS = list(b".!?")
 _CLOSERS = list(b"\"')]")
 
-# A span that starts later never ends sooner, so a stretch begins and ends wherever two neighbours leave a gap.
+# Starts and ends are each sorted on their own, so a stretch begins and ends wherever two neighbours leave a gap.
 _MERGED_SPANS = """
     zip_with(
         filter(spans, (span, at) -> at = 0 OR span.start > spans[at - 1].end),
@@ -37,6 +42,13 @@ _TEXT_BETWEEN = """
         transform(removed, (span, at) -> string(substring(
             bytes, span.end + 1, coalesce(get(removed, at + 1).start, length(bytes)) - span.end)))))[0])
 """
+_TEXT_WITHIN = """
+    inline(transform(array(binary(text)), bytes -> transform(stretches, span -> named_struct(
+        'origin', span.start, 'text', string(substring(bytes, span.start + 1, span.end - span.start)))))[0])
+"""
+
+# Of each run of words: its hash, the number of its first word, and that of the word after its last.
+Runs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -50,34 +62,40 @@ class SpanShape:
     without punctuation, such as a transcript, and there each word counts as a sentence.
 
     As spans reach both ways, they cover all of any run of sentences that is long enough for one.
+    Any `window_words` consecutive words are a span too, wherever sentences and lines end, so a
+    repeated passage of that length or more is covered from its first word to its last.
     """
 
     n_sentences: int = 3
     min_words: int = 20
     enough_words: int = 25
     longest_sentence: int = 50
+    window_words: int = 51
 
-    def spans(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each span's document, hash and range of bytes, which includes the white space after it."""
-        for batch in batches:
-            for start, end in portion_bounds(batch["text"]):
-                owners, spans = self._spans_of(Words(batch["text"][start:end]))
-                yield pa.record_batch({name: batch[name].take(start + owners) for name in _DOCUMENT} | spans)
-
-    def _spans_of(self, words: Words) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    def sentence_runs(self, words: Words) -> Runs:
+        """The spans of whole sentences."""
         bounds = _sentence_bounds(words, self.longest_sentence)
         sentences = hash_runs(words.hashes(), bounds[:-1], np.diff(bounds))
         firsts, ends = self._runs(bounds)
-        owners = np.searchsorted(words.bounds, bounds[firsts], side="right") - 1
-        fits = ends <= np.searchsorted(bounds, words.bounds[1:])[owners]
-        owners, firsts, ends = owners[fits], firsts[fits], ends[fits]
-        next_word = np.append(words.starts, len(words.data))[bounds[ends]]
-        first_word = words.starts[bounds[firsts]]
-        return owners, {
-            "span": hash_runs(sentences, firsts, ends - firsts).view(np.int64),
-            "start": (first_word - words.text_starts[owners]).astype(np.int32),
-            "n_bytes": (np.minimum(next_word, words.text_starts[owners + 1] - 1) - first_word).astype(np.int32),
-        }
+        firsts, ends = firsts[ends < len(bounds)], ends[ends < len(bounds)]
+        return hash_runs(sentences, firsts, ends - firsts), bounds[firsts], bounds[ends]
+
+    def windows(self, words: Words) -> Runs:
+        """The window that starts with each word."""
+        hashes = _sliding_hashes(words.hashes(), self.window_words)
+        firsts = np.arange(len(hashes))
+        return hashes, firsts, firsts + self.window_words
+
+    def anchors(self, words: Words) -> Runs:
+        """Each occurrence of an anchor, with the words of all the windows that share it."""
+        anchor_words = (self.window_words + 1) // 2
+        hashes = _sliding_hashes(words.hashes(), anchor_words)
+        places = _sliding_argmin(hashes, self.window_words - anchor_words + 1)
+        text_ends = np.repeat(words.bounds[1:], np.diff(words.bounds))[: len(places)]
+        firsts = np.flatnonzero(np.arange(len(places)) + self.window_words <= text_ends)
+        places = places[firsts]
+        opens, closes = np.diff(places, prepend=-1) != 0, np.diff(places, append=-1) != 0
+        return hashes[places[opens]], firsts[opens], firsts[closes] + self.window_words
 
     def _runs(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first sentence of every span and the one after its last, regardless of where texts end."""
@@ -96,10 +114,10 @@ class SpanShape:
 
 
 def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
-    """Take out of `text` every sentence that a repeat of an earlier span covers.
+    """Take out of `text` every word that a repeat of an earlier span covers.
 
     Also add `removed`, the `start` and `end` of each stretch taken out, in UTF-8 bytes of the old
-    text, and their sum `n_removed_bytes`. Spans are equal if their sentences have the same words, as
+    text, and their sum `n_removed_bytes`. Spans are equal if they have the same words, as
     judged by a 64-bit hash. Earlier means a smaller `doc_id`, null last, or sooner in the same text.
 
     Null texts, and those too short for a span, stay as they are. A copy of an earlier document is
@@ -107,15 +125,11 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     between other rows of one id, the texts' hashes decide.
     """
     text_hash = F.xxhash64("text")
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_hash.alias("text_hash"), "text")
-    repeated = materialize_result(docs.sparkSession, lambda: _recurring(texts.mapInArrow(shape.spans, _SPAN)))
-
-    place = F.struct(F.isnull("doc_id").alias("lacks_id"), *_DOCUMENT, "start")
-    firsts = repeated.groupBy("span").agg(F.min(place).alias("first"))
-    later = lookup(repeated, firsts, ["span"]).where(place != F.col("first"))
-    later = later.withColumn("end", F.col("start") + F.col("n_bytes"))
-    covered = later.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    stretches = materialize(covered.select(*_DOCUMENT, F.expr(_MERGED_SPANS).alias("removed")))
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_hash.alias("text_hash"), F.lit(0).alias("origin"), "text")
+    windows = materialize_result(docs.sparkSession, lambda: _later(_spans(_anchored(texts, shape), shape.windows)))
+    sentences = materialize_result(docs.sparkSession, lambda: _later(_spans(texts, shape.sentence_runs)))
+    both = windows.union(sentences).select(*_DOCUMENT, F.inline("stretches"))
+    stretches = materialize(_merged(both).withColumnRenamed("stretches", "removed"))
 
     cleaned = (
         lookup(set_aside(docs, doc_id=F.col("doc_id"), text_hash=text_hash), stretches, _DOCUMENT)
@@ -125,11 +139,84 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     return restore(cleaned, docs, "removed", "n_removed_bytes").withColumn("text", F.expr(_TEXT_BETWEEN))
 
 
+def _spans(texts: DataFrame, runs_of: Callable[[Words], Runs]) -> DataFrame:
+    """Each run's document, hash and range of bytes, which includes the white space after it.
+
+    A text may be a part of its document, which begins at the byte `origin`.
+    """
+    return texts.mapInArrow(partial(_located, runs_of), _SPAN)
+
+
+def _located(runs_of: Callable[[Words], Runs], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, end in portion_bounds(batch["text"]):
+            words = Words(batch["text"][start:end])
+            hashes, firsts, ends = runs_of(words)
+            owners = np.searchsorted(words.bounds, firsts, side="right") - 1
+            fits = ends <= words.bounds[owners + 1]
+            owners, first_word = owners[fits], words.starts[firsts[fits]]
+            next_word = np.append(words.starts, len(words.data))[ends[fits]]
+            origins = batch["origin"].to_numpy()[start + owners]
+            spans = {
+                "span": hashes[fits].view(np.int64),
+                "start": (origins + first_word - words.text_starts[owners]).astype(np.int32),
+                "n_bytes": (np.minimum(next_word, words.text_starts[owners + 1] - 1) - first_word).astype(np.int32),
+            }
+            yield pa.record_batch({name: batch[name].take(start + owners) for name in _DOCUMENT} | spans)
+
+
+def _anchored(texts: DataFrame, shape: SpanShape) -> DataFrame:
+    """The parts of the texts whose anchors recur, which hold every occurrence of every repeated window."""
+    stretches = materialize_result(texts.sparkSession, lambda: _merged(_recurring(_spans(texts, shape.anchors))))
+    return lookup(texts, stretches, _DOCUMENT, "inner").select(*_DOCUMENT, F.expr(_TEXT_WITHIN))
+
+
+def _later(spans: DataFrame) -> DataFrame:
+    """The `stretches` of each document that are covered by repeats of earlier spans."""
+    repeated = _recurring(spans)
+    place = F.struct(F.isnull("doc_id").alias("lacks_id"), *_DOCUMENT, "start")
+    firsts = repeated.groupBy("span").agg(F.min(place).alias("first"))
+    return _merged(lookup(repeated, firsts, ["span"]).where(place != F.col("first")))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """The `stretches` of each document that its spans cover, even where one lies within another."""
+    ranges = F.collect_set(F.struct("start", "end"))
+    covered = spans.groupBy(*_DOCUMENT).agg(*(F.sort_array(ranges[side]).alias(side) for side in ("start", "end")))
+    covered = covered.withColumn("spans", F.arrays_zip("start", "end"))
+    return covered.select(*_DOCUMENT, F.expr(_MERGED_SPANS).alias("stretches"))
+
+
 def _recurring(spans: DataFrame) -> DataFrame:
     """The spans whose hash occurs more than once. Storing those hashes frees the count's shuffle before the join's."""
-    spans = materialize(spans)
-    hashes = materialize(spans.groupBy("span").count().where("count > 1").select("span"))
-    return lookup(spans, hashes, ["span"], "left_semi")
+
+    def find() -> DataFrame:
+        stored = materialize(spans)
+        hashes = materialize(stored.groupBy("span").count().where("count > 1").select("span"))
+        return lookup(stored, hashes, ["span"], "left_semi")
+
+    return materialize_result(spans.sparkSession, find).withColumn("end", F.col("start") + F.col("n_bytes"))
+
+
+def _doublings(width: int) -> Iterator[int]:
+    """The steps by which a run of one grows to `width`, none longer than the run so far."""
+    return (min(1 << power, width - (1 << power)) for power in range((width - 1).bit_length()))
+
+
+def _sliding_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every `width` consecutive values."""
+    for step in _doublings(width):
+        values = mix(mix(values[:-step]) + values[step:])
+    return values
+
+
+def _sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the least of every `width` consecutive values lies. Of equal ones, the first counts."""
+    places = np.arange(len(values))
+    for step in _doublings(width):
+        places = np.where(values[step:] < values[:-step], places[step:], places[:-step])
+        values = np.minimum(values[step:], values[:-step])
+    return places
 
 
 def _sentence_bounds(words: Words, longest: int) -> np.ndarray:

@@ -50,11 +50,26 @@ def cleaned_in_order(texts: list[str], runs_of=shortest_runs, shape: SpanShape =
             span = tuple(tuple(corpus.words_of("".join(sentence))) for sentence in sentences[first:end])
             covered.update(range(first, end) if span in seen else ())
             seen.add(span)
-        kept = (word for number, sentence in enumerate(sentences) if number not in covered for word in sentence)
+        words = [(word, number) for number, sentence in enumerate(sentences) for word in sentence]
+        bare, in_window = corpus.words_of(text), set()
+        for first in range(len(bare) - shape.window_words + 1):
+            window = " ".join(bare[first : first + shape.window_words])
+            in_window.update(range(first, first + shape.window_words) if window in seen else ())
+            seen.add(window)
+        kept = (word for place, (word, number) in enumerate(words) if number not in covered and place not in in_window)
         cleaned.append(re.match(r"\s*", text, re.ASCII)[0] + "".join(kept))
     return cleaned
 
 
+def without_seen_openings(runs: list[list[str]]) -> list[list[str]]:
+    seen, rests = set(), []
+    for words in runs:
+        openings = {tuple(words[: place + 1]) for place in range(len(words))}
+        rests.append(words[len(openings & seen) :])
+        seen |= openings
+    return rests
+
+
 def test_the_query_agrees_with_plain_python(spark, sample_dir):
     texts = [row["text"] for row in sorted(table_rows(sample_dir, "documents"), key=lambda row: row["doc_id"])]
     found = sorted(records(queries.unrepeated_texts(spark, sample_dir)), key=lambda row: row["doc_id"])
@@ -71,7 +86,10 @@ def test_a_passage_in_many_documents_stays_only_in_the_first(spark):
     own = [(prose(seed, 20), prose(-seed, 18, "fa re sol ti do")) for seed in range(1, 300)]
     texts = [f"{before} {passage}\n{after}" for before, after in own]
     cleaned = column(remove_repeated_spans(documents(spark, numbered(texts)).repartition(5)), "text", "doc_id")
-    assert cleaned == texts[:1] + [f"{before} {after}" for before, after in own[1:]]
+    # Words that stood next to the passage in an earlier text as well are part of the repeat.
+    befores = without_seen_openings([before.split()[::-1] for before, _ in own])
+    afters = without_seen_openings([after.split() for _, after in own])
+    assert cleaned == texts[:1] + [" ".join(before[::-1] + after) for before, after in zip(befores[1:], afters[1:])]
 
 
 def test_long_sentences_count_alone_and_short_ones_do_not(spark):
@@ -102,6 +120,27 @@ def test_short_last_sentences_and_passages_without_punctuation_go_too(spark):
     assert cleaned == [letter, "", texts[2], "well now but no"]
 
 
+def test_a_long_passage_goes_whole_wherever_its_sentences_end(spark):
+    texts, expected = [], []
+    for case, (n_words, sentence_words) in enumerate(itertools.product((51, 52, 76, 200), (4, 18, 30, 45))):
+        words = [f"é{case}x{place}" + "." * (place % sentence_words == 0) for place in range(1, n_words + 1)]
+        passage, lead = " ".join(words), " ".join(f"lead{case}x{place}" for place in range(48))
+        texts += [f"So {passage} then.", f"Well now {passage} but no.", f"{lead} {passage} too.", "\n".join(words)]
+        expected += [texts[-4], "Well now but no.", f"{lead} too.", ""]
+    assert column(remove_repeated_spans(documents(spark, numbered(texts))), "text", "doc_id") == expected
+
+
+def test_anchors_lose_no_window_of_excerpts_or_of_texts_that_repeat_themselves(spark):
+    draw = random.Random(0)
+    words = [f"w{place}" + "." * (draw.random() < 0.04) for place in range(4000)]
+    texts = [" ".join(words[first : first + draw.randrange(45, 120)]) for first in draw.choices(range(4000), k=150)]
+    for period in (1, 2, 7, 26, 40):
+        cycle = [f"p{period}x{place}" + "." * (place == period // 2) for place in range(period)]
+        texts.append(" ".join(itertools.islice(itertools.cycle(cycle), period + 51)))
+    cleaned = column(remove_repeated_spans(documents(spark, numbered(texts))), "text", "doc_id")
+    assert cleaned == cleaned_in_order(texts)
+
+
 def test_odd_rows_and_clashing_names(spark):
     rows = corpus.odd_rows()
     found = corpus.undisturbed(
