@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plimsoll.llm import language, mixing, queries
-from plimsoll.llm.frames import on_columns
+from plimsoll.llm.frames import on_columns, with_fields
 from plimsoll.llm.near_duplicates import drop_near_duplicates
 from plimsoll.llm.secret_scan import redact_secrets
 from plimsoll.llm.vocabulary import Vocabulary
@@ -24,12 +24,14 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is not recognised, and label those that came without one.
 
-    Null, empty and letterless texts go. So does everything if no document has a label to learn from.
+    Null, empty and letterless texts go, and those in no learned language. So does everything if no
+    document has a label to learn from.
     """
     model = language.fit_language_model(docs)
 
     def recognised(texts: DataFrame) -> DataFrame:
-        identified = language.identify_language(texts, model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+        found = language.recognised_language(F.col("text"), model, MIN_LANGUAGE_SCORE)
+        identified = with_fields(texts, F.struct(found.alias("lang_pred"))).where("lang_pred IS NOT NULL")
         return identified.withColumn("lang", F.coalesce("lang", "lang_pred"))
 
     return on_columns(docs, ["text", "lang"], recognised)

@@ -3,17 +3,21 @@
 Both steps use linear support vector machines over hashed byte n-grams. Each family is set against
 all others. Within a family every two languages get a machine of their own, which can attend to
 the little that tells close relatives apart, and the machines vote.
+
+The machines only choose among the learned languages. Whether a text is in any of them is judged
+apart, by how common its n-grams are in each.
 """
 
 import itertools
 import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plimsoll.llm.frames import with_fields
@@ -46,6 +50,8 @@ _COST = 4.0
 _EPOCHS = 4
 # A text on a machine's margin is taken to be on the right side with odds of e ** 4 to one.
 _LOG_ODDS_AT_MARGIN = 4.0
+# The share of a language's n-grams that are taken to be arbitrary, such as those of names and numbers.
+_STRAY_SHARE = 0.05
 
 Features = tuple[np.ndarray, np.ndarray]
 
@@ -70,10 +76,14 @@ class Family:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned families, with a column of weights that sets each against the rest."""
+    """The learned families, with a column of weights that sets each against the rest.
+
+    `profiles` has a column for each language: the log odds of every n-gram there against chance.
+    """
 
     families: list[Family]
     weights: np.ndarray
+    profiles: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The language, score and family of each text."""
@@ -86,6 +96,21 @@ class LanguageModel:
         )
         return struct_array(lang_pred=languages, score=scores, family=pa.array(families, pa.string()))
 
+    def recognise(self, min_score: float, texts: pa.Array) -> pa.Array:
+        """The language of each text, or null if it is in none that was learned or scores too low."""
+        has_letter = pc.match_substring_regex(texts, r"\pL").to_pylist()
+        languages = (
+            self._recognise(_features(text), min_score) if is_legible and self.families else None
+            for text, is_legible in zip(as_bytes(pc.utf8_lower(texts)), has_letter)
+        )
+        return pa.array(languages, pa.string())
+
+    def _recognise(self, features: Features, min_score: float) -> str | None:
+        language, score, _ = self._predict(features)
+        # Of one or two families, one claims any text, so the margins alone would not do.
+        is_learned = _margins(self.weights, features).max() > 0 and _margins(self.profiles, features).max() > 0
+        return language if is_learned and score >= min_score else None
+
     def _predict(self, features: Features) -> tuple[str, float, str]:
         margins = _margins(self.weights, features)
         best = margins.argmax()
@@ -118,7 +143,9 @@ def fit_language_model(
         Family(name, languages, machines([1 * (labels == one) - 1 * (labels == other) for one, other in pairs[name]]))
         for name, languages in members.items()
     ]
-    return LanguageModel(learned, machines([np.where(np.isin(labels, own), 1, -1) for own in members.values()]))
+    against_rest = machines([np.where(np.isin(labels, own), 1, -1) for own in members.values()])
+    whole_texts = slice(None, None, 1 + len(_EXCERPT_WORDS))
+    return LanguageModel(learned, against_rest, _profiles(examples[whole_texts], labels[whole_texts]))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -131,6 +158,15 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, portionwise(model.predict, "lang_pred string, score double, family string")("text"))
 
 
+def recognised_language(text: Column, model: LanguageModel, min_score: float) -> Column:
+    """The language that `identify_language` predicts, or null if the text seems to be in none that was learned.
+
+    The score must reach `min_score`, a family must claim the text against the rest, and in some
+    learned language its n-grams must be more common, on balance, than by chance.
+    """
+    return portionwise(partial(model.recognise, min_score), "string")(text)
+
+
 def _training_examples(labelled: DataFrame, sample_size: int) -> tuple[list[Features], np.ndarray]:
     """The sample's features, which are of bounded size however long a text is, and their labels."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -179,6 +215,15 @@ def _features(text: bytes) -> Features:
     return indices.astype(np.int16), np.sqrt(counts[indices] / counts.sum(), dtype=np.float32)
 
 
+def _profiles(examples: list[Features], labels: np.ndarray) -> np.ndarray:
+    """For each language, the logarithm of every n-gram's mean share over that which it would have by chance."""
+    languages, numbers = np.unique(labels, return_inverse=True)
+    shares = np.zeros((_N_FEATURES, len(languages)), np.float32)
+    for (indices, values), number in zip(examples, numbers):
+        shares[indices, number] += values**2
+    return np.log((1 - _STRAY_SHARE) * _N_FEATURES * shares / shares.sum(axis=0) + _STRAY_SHARE)
+
+
 def _margins(weights: np.ndarray, features: Features) -> np.ndarray:
     indices, values = features
     return values @ weights.take(indices, axis=0)

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from plimsoll.workspace import materialize
 from tests.llm import corpus
@@ -59,6 +61,22 @@ def test_the_stages_in_turn(spark, sample_dir):
     assert packed == expected and sum(sequence_fills(pieces, 1024)) == expected.total()
 
 
+@pytest.mark.parametrize("learned", [("en",), ("en", "de"), ("en", "de", "fr", "es")])
+def test_texts_in_no_learned_language_go(spark, sample_dir, learned):
+    rows = table_rows(sample_dir, "documents")[:400]
+    clean = [row for row in rows if row["lang"] in learned and len(corpus.words_of(row["text"])) >= 20]
+    # These texts are made up for the test.
+    foreign = [
+        "Hyvää huomenta, tänään on kaunis päivä ja lähdemme kävelylle metsään ystävien kanssa.",
+        "Вчера вечером мы пошли с друзьями в кино.",
+        "昨天晚上我们和朋友一起去看电影。",
+        corpus.prose(1, 80),
+    ]
+    planted = [{"doc_id": 1001 + number, "text": text} for number, text in enumerate(foreign)]
+    kept = records(corpus_pipeline.keep_known_languages(spark, corpus.documents(spark, clean + planted), sample_dir))
+    assert sorted(row["doc_id"] for row in kept) == sorted(row["doc_id"] for row in clean)
+
+
 def test_odd_rows_from_end_to_end(spark, tmp_path):
     rows = [row | {"lang": "xx"} for row in corpus.odd_rows()]
     pieces = records(corpus_pipeline.run(spark, corpus.write_documents(spark, tmp_path, rows)))
