@@ -27,15 +27,19 @@ KNOWN_SHAPES = {
     "hex": (r"([0-9a-f]{16,})", 16),
 }
 
-_CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+# A random string may be as short as the shortest known shape.
+_CANDIDATE = r"[A-Za-z0-9+/_-]{12,}={0,2}"
+# Up to this length, rare words need as many tokens as random letters of one case do.
+_LONGEST_WORD = 19
 
 # Strings that may look random and are no secrets: some whole ones, and names and paths made of harmless parts.
 _INTEGRITY_DIGEST = r"sha(?:1|256|384|512)-.*"
 _ULID = r"[0-7][0-9A-HJKMNP-TV-Z]{25}"
 _UUID = r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
 _HEX_DIGEST = r"(?i:(?:0x)?(?:(?:[0-9a-f]{32}){1,4}|[0-9a-f]{40})|[0-9a-f]{56})"
-_WORD_OR_NUMBER = r"(?:[a-z]++|[A-Z]++|[A-Z][a-z]++)?[0-9]*+"
-_CAMEL_CASE = r"(?:[a-z]{2,}+)?(?:[A-Z]{1,5}+[a-z]{2,}+[0-9]{0,3}+)++[A-Z]{0,5}+"
+_WORD_OR_NUMBER = rf"(?:(?![A-Za-z0-9]{{{_LONGEST_WORD + 1}}})(?:[a-z]++|[A-Z]++|[A-Z][a-z]++))?[0-9]*+"
+_LOWER_CASE = rf"[a-z]{{2,{_LONGEST_WORD - 1}}}+"
+_CAMEL_CASE = rf"(?:{_LOWER_CASE})?(?:[A-Z]{{1,5}}+{_LOWER_CASE}[0-9]{{0,3}}+)++[A-Z]{{0,5}}+"
 _NAME_PART = rf"(?>(?:{_UUID}|{_HEX_DIGEST}|{_WORD_OR_NUMBER}|{_CAMEL_CASE})(?:[/_+-]++|$))"
 _HARMLESS = re.compile(rf"{_INTEGRITY_DIGEST}|{_ULID}|[/_+-]*+{_NAME_PART}++")
 

@@ -6,6 +6,8 @@ import re
 import string
 import uuid
 
+import pytest
+
 from plimsoll.llm import queries
 from plimsoll.llm.secret_scan import find_secrets, redact_secrets
 from tests.llm import corpus
@@ -57,6 +59,27 @@ def test_random_strings_of_no_known_shape_are_exposed(spark, rank_vocabulary):
     assert sum(is_exposed) > 0.95 * len(keys)
 
 
+@pytest.mark.parametrize(
+    "key_of",
+    [
+        lambda seed: random_key(seed, string.ascii_lowercase),
+        lambda seed: random_key(seed, string.ascii_lowercase).capitalize(),
+        lambda seed: random_key(seed, string.ascii_uppercase) + "42",
+        lambda seed: ("7" + random_key(seed))[: 12 + seed % 8],
+    ],
+    ids=["lower", "capitalized", "upper_and_digits", "short"],
+)
+def test_keys_of_one_case_and_short_keys_are_masked(spark, rank_vocabulary, key_of):
+    # The keys are made up for the test.
+    docs = documents(spark, numbered([f"é {key_of(seed)}, no less" for seed in range(200)]))
+    assert column(redact_secrets(docs, rank_vocabulary), "text", "doc_id").count("é [REDACTED], no less") > 180
+
+
+def test_long_words_and_numbers_are_not_masked(spark, rank_vocabulary):
+    text = "Donaudampfschifffahrtsgesellschaft INTERNATIONALIZATION najprawdopodobniej 3rd-generation 123456789012345"
+    assert redact_secrets(documents(spark, numbered([text])), rank_vocabulary).first().text == text
+
+
 def test_digests_and_identifiers_are_not_taken_for_random(spark, rank_vocabulary):
     harmless = [
         *(hashlib.new(name, b"x").hexdigest().upper() for name in ("md5", "sha1", "sha256", "sha512")),
