@@ -1,4 +1,4 @@
-"""From raw documents to their layout in packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. All but the
 last return the columns of the documents. Results are stored between stages, so a lost executor
@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plimsoll.llm import language, mixing, queries
+from plimsoll.llm import language, mixing, packing, queries
 from plimsoll.llm.frames import on_columns, with_fields
 from plimsoll.llm.near_duplicates import drop_near_duplicates
 from plimsoll.llm.secret_scan import redact_secrets
@@ -57,8 +57,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row, repeats included, in a sequence, and return a row for each piece."""
-    return queries.packing_manifest(docs)
+    """Pack every token of every row, repeats included, and return a row for each `sequence_id`.
+
+    Its `ids` are padded with the end id. `lengths`, `doc_ids` and `starts` describe its pieces in order.
+    """
+    vocabulary = Vocabulary(spark, queries.PACKING_VOCABULARY, by_word=True)
+    placed = packing.place_pieces(packing.cut_pieces(docs, vocabulary, queries.WINDOW, queries.END_ID), queries.WINDOW)
+    return packing.assemble_sequences(placed, queries.WINDOW, queries.END_ID, doc_ids="doc_id", starts="start")
 
 
 STAGES = [

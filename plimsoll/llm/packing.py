@@ -58,12 +58,17 @@ def place_pieces(pieces: DataFrame, window: int) -> DataFrame:
     return restore(placed, pieces, "sequence_id", "offset")
 
 
-def assemble_sequences(placed: DataFrame, window: int, pad_id: int) -> DataFrame:
-    """Each `sequence_id` with its `ids`, padded to the window, and the `lengths` of its pieces for attention masks."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
+def assemble_sequences(placed: DataFrame, window: int, pad_id: int, **listed: str) -> DataFrame:
+    """Each `sequence_id` with its `ids`, padded to the window, and the `lengths` of its pieces for attention masks.
+
+    `listed` names further lists like `lengths`, each with the column of the pieces that fills it.
+    """
+    listed = {"lengths": "length", **listed}
+    pieces = F.sort_array(F.collect_list(F.struct(*dict.fromkeys(["offset", *listed.values(), "ids"]))))
     joined = F.aggregate(pieces["ids"], F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padded = F.call_function("rpad", joined, F.lit(window * _ID.itemsize), F.lit(np.array(pad_id, _ID).tobytes()))
-    return placed.groupBy("sequence_id").agg(padded.alias("ids"), pieces["length"].alias("lengths"))
+    lists = (pieces[column].alias(name) for name, column in listed.items())
+    return placed.groupBy("sequence_id").agg(padded.alias("ids"), *lists)
 
 
 def _pieces(

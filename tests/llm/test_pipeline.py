@@ -14,6 +14,19 @@ from tests.llm.test_secret_scan import known_spans
 from tests.support.frames import records, table_rows
 
 
+def pieces_of(sequences: list[dict]) -> list[dict]:
+    """The pieces in the sequences, after checking that each sequence is padded to the window."""
+    pieces = []
+    for sequence in sequences:
+        offset = 0
+        for doc_id, start, length in zip(sequence["doc_ids"], sequence["starts"], sequence["lengths"], strict=True):
+            ids = sequence["ids"][4 * offset : 4 * (offset + length)]
+            pieces.append(sequence | {"doc_id": doc_id, "start": start, "length": length, "offset": offset, "ids": ids})
+            offset += length
+        assert sequence["ids"][4 * offset :] == bytes(4 * (1024 - offset))
+    return pieces
+
+
 def test_the_stages_in_turn(spark, sample_dir):
     rows = table_rows(sample_dir, "documents")[:400]
     long_text = max((row["text"] for row in rows if row["lang"] == "en"), key=len)
@@ -53,12 +66,17 @@ def test_the_stages_in_turn(spark, sample_dir):
     )
     assert all(row["n_chars"] == len(row["text"]) for row in mixed)
 
-    pieces, packed, expected = records(corpus_pipeline.pack(spark, docs, sample_dir)), Counter(), Counter()
+    pieces, packed, expected = pieces_of(records(corpus_pipeline.pack(spark, docs, sample_dir))), Counter(), Counter()
     for piece in pieces:
         packed[piece["doc_id"]] += piece["length"]
     for row in mixed:
         expected[row["doc_id"]] += len(ids_of(row["text"]))
     assert packed == expected and sum(sequence_fills(pieces, 1024)) == expected.total()
+    assert Counter((piece["doc_id"], piece["start"], bytes(piece["ids"])) for piece in pieces) == Counter(
+        (doc_id, start, ids[start : start + 1024].tobytes())
+        for doc_id, ids in ((row["doc_id"], ids_of(row["text"])) for row in mixed)
+        for start in range(0, len(ids), 1024)
+    )
 
 
 @pytest.mark.parametrize("learned", [("en",), ("en", "de"), ("en", "de", "fr", "es")])
@@ -79,7 +97,7 @@ def test_texts_in_no_learned_language_go(spark, sample_dir, learned):
 
 def test_odd_rows_from_end_to_end(spark, tmp_path):
     rows = [row | {"lang": "xx"} for row in corpus.odd_rows()]
-    pieces = records(corpus_pipeline.run(spark, corpus.write_documents(spark, tmp_path, rows)))
+    pieces = pieces_of(records(corpus_pipeline.run(spark, corpus.write_documents(spark, tmp_path, rows))))
     assert sequence_fills(pieces, 1024) and not {piece["doc_id"] for piece in pieces} & {0, 1, 2}
 
 
