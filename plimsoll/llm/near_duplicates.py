@@ -21,7 +21,7 @@ from plimsoll.llm.hyperminhash import N_BUCKETS
 from plimsoll.llm.shingles import PROFILE, SKETCH, Similarity
 from plimsoll.llm.texts import one_text_each, portionwise
 from plimsoll.operators.components import with_components
-from plimsoll.operators.joins import lookup, matching, without
+from plimsoll.operators.joins import lookup, matching, measured_broadcasts, without
 from plimsoll.settings import Setting
 from plimsoll.workspace import materialize, materialize_counted
 
@@ -48,7 +48,9 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group of `group_near_duplicates`: that with the smallest id, once even if it is repeated."""
     firsts = materialize(_documents_with_firsts(docs, similarity).where("key = first.key").select("key"))
-    return restore(set_aside(docs, key=document_key()).dropDuplicates(["key"]).join(firsts, "key", "left_semi"), docs)
+    distinct = set_aside(docs, key=document_key()).dropDuplicates(["key"])
+    # The rows are shuffled by their key already, so a broadcast of the keys would save nothing.
+    return restore(distinct.join(firsts.hint("merge"), "key", "left_semi"), docs)
 
 
 def _documents_with_firsts(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -62,11 +64,13 @@ def _documents_with_firsts(docs: DataFrame, similarity: Similarity) -> DataFrame
         .agg(*named(first=F.min(itself), registers=F.first("registers")))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = _links(docs, nodes, similarity)
-    grouped = materialize(with_components(nodes.select("node", "set_digest", "first"), links))
+    # Buckets, sets and tiles are all far larger than the stored tables that they come from.
+    with measured_broadcasts(docs.sparkSession):
+        links = _links(docs, nodes, similarity)
+        grouped = materialize(with_components(nodes.select("node", "set_digest", "first"), links))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
-    by_set = lookup(grouped.select("set_digest", "component"), firsts, ["component"])
-    documents = lookup(sketches.drop("registers").distinct(), by_set, ["set_digest"])
+    by_set = lookup(grouped.select("set_digest", "component"), firsts.hint("merge"), ["component"])
+    documents = lookup(sketches.drop("registers").distinct(), by_set.hint("merge"), ["set_digest"])
     return documents.select("key", "doc_id", "n_shingles", F.coalesce("first", itself).alias("first"))
 
 

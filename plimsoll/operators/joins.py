@@ -6,11 +6,12 @@ after its size has been checked, by Spark or here.
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plimsoll.settings import MAX_BROADCAST_BYTES
+from plimsoll.settings import MAX_BROADCAST_BYTES, overriding
 from plimsoll.workspace import materialize_measured
 
 # About what a hash table spends on a row besides its values.
@@ -56,3 +57,13 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
 def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in `others`."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
+def measured_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, hold the session's broadcast limit against measured sizes only.
+
+    Spark's estimates follow the size of the files. They miss the rows that `explode` adds and the
+    bytes that compression hides, so a side can be a hundred times larger than it seems.
+    """
+    estimated, measured = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    return overriding(spark, {measured: spark.conf.get(measured, None) or spark.conf.get(estimated), estimated: "-1"})

@@ -1,9 +1,11 @@
-"""The vocabularies that the corpus tests share."""
+"""The vocabularies and other fixtures that the corpus tests share."""
 
 import pytest
 
+from plimsoll import workspace
 from plimsoll.llm import queries
 from plimsoll.llm.vocabulary import Vocabulary
+from tests.support.frames import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -19,3 +21,16 @@ def byte_vocabulary(spark):
 @pytest.fixture(scope="session")
 def rank_vocabulary(spark):
     return Vocabulary(spark, queries.SCANNING_VOCABULARY)
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plan of each table that is stored during a test, as chosen by estimates before any of it runs."""
+    plans, store = [], workspace._stored
+
+    def recording(rows, path):
+        plans.append(plan_of(rows))
+        return store(rows, path)
+
+    monkeypatch.setattr(workspace, "_stored", recording)
+    return plans

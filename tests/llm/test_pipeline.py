@@ -95,6 +95,13 @@ def test_texts_in_no_learned_language_go(spark, sample_dir, learned):
     assert sorted(row["doc_id"] for row in kept) == sorted(row["doc_id"] for row in clean)
 
 
+def test_dropping_copies_broadcasts_nothing_on_an_estimate(spark, stored_plans):
+    texts = [corpus.edited(corpus.prose(seed // 3, 200), seed, 1) for seed in range(30)]
+    kept = materialize(corpus_pipeline.keep_one_of_each(spark, corpus.documents(spark, corpus.numbered(texts)), ""))
+    assert sorted(row["doc_id"] for row in records(kept)) == list(range(0, 30, 3))
+    assert len(stored_plans) > 1 and not any("BroadcastExchange" in plan for plan in stored_plans)
+
+
 def test_odd_rows_from_end_to_end(spark, tmp_path):
     rows = [row | {"lang": "xx"} for row in corpus.odd_rows()]
     pieces = pieces_of(records(corpus_pipeline.run(spark, corpus.write_documents(spark, tmp_path, rows))))
