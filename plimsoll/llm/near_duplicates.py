@@ -42,7 +42,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     found = _documents_with_firsts(docs, similarity).select(
         "key", "n_shingles", *named(component_id=F.col("first.doc_id"), kept=F.expr("doc_id <=> first.doc_id"))
     )
-    return attach(docs, found, key=document_key())
+    return attach(docs, found.hint("merge"), key=document_key())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

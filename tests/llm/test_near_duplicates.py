@@ -10,6 +10,7 @@ from plimsoll.llm import hyperminhash, queries, queries_sql
 from plimsoll.llm.near_duplicates import BLOCK_SIZE, drop_near_duplicates, group_near_duplicates
 from plimsoll.llm.shingles import Similarity
 from plimsoll.settings import overriding
+from plimsoll.workspace import materialize
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, numbered, prose
 from tests.support.frames import assert_same_rows, records
@@ -74,6 +75,16 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(str(row["doc_id"]) for row in kept) == ["3", "8", "9", "None"]
 
 
+def test_grouping_broadcasts_nothing_on_an_estimate_and_restores_the_limits(spark, tmp_path, stored_plans):
+    limits = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = [spark.conf.get(limit) for limit in limits]
+    rows = numbered([edited(prose(seed // 10, 150), seed, seed % 14) for seed in range(40)])
+    grouped = materialize(queries.near_duplicates(spark, corpus.write_documents(spark, tmp_path, rows)))
+    assert_same_rows(grouped, by_all_pairs(rows, 2))
+    assert len(stored_plans) > 1 and not any("BroadcastExchange" in plan for plan in stored_plans)
+    assert [spark.conf.get(limit) for limit in limits] == before
+
+
 def test_an_empty_table(spark):
     assert group_near_duplicates(documents(spark, [])).count() == 0
 
