@@ -86,8 +86,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those of known shapes, and the places of all."""
-    scanned = secret_scan.find_secrets(read_documents(spark, data_dir), Vocabulary(spark, SCANNING_VOCABULARY))
+    """Each document's secrets: counts and a digest of those of known shapes, and the places of all.
+
+    The place of an assigned secret includes the name that it is assigned to.
+    """
+    vocabulary = Vocabulary(spark, SCANNING_VOCABULARY)
+    scanned = secret_scan.find_secrets(read_documents(spark, data_dir), vocabulary, with_names=True)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))

@@ -50,18 +50,22 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 Span = tuple[str, int, int]
 
 
-def find_secrets(docs: DataFrame, vocabulary: Vocabulary, max_chars_per_token: float = 1.9) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, vocabulary: Vocabulary, max_chars_per_token: float = 1.9, with_names: bool = False
+) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each find in the whole text, in code points, end exclusive.
 
     They are ordered by start, then by kind: `assign` (the value given to a password, token or key),
     `access` (a cloud access key id), `hex` and `random`. Finds of different kinds may overlap, but a
     random string that lies within another find is not listed again. A null or empty text has none.
     Only `text` is read, so repeated rows get the same result.
+
+    Set `with_names` for an `assign` to span the whole assignment, from the name to the end of the value.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
         found = [[] for _ in texts]
-        for row, _, spans in _scan(vocabulary, max_chars_per_token, texts):
+        for row, _, spans in _scan(vocabulary, max_chars_per_token, texts, with_names):
             found[row] = spans
         return pa.array(found, _SPANS)
 
@@ -90,14 +94,16 @@ def _redact(vocabulary: Vocabulary, max_chars_per_token: float, mask: str, texts
     return pa.array(redacted, pa.string())
 
 
-def _scan(vocabulary: Vocabulary, max_chars_per_token: float, texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
+def _scan(
+    vocabulary: Vocabulary, max_chars_per_token: float, texts: pa.Array, with_names: bool = False
+) -> Iterator[tuple[int, str, list[Span]]]:
     """The number, the text and the spans of each text that has any."""
     # One pass of an automaton clears most texts, so that only the rest are searched in Python.
     anything = "|".join([_CANDIDATE, *(pattern for pattern, _ in KNOWN_SHAPES.values())])
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, anything)).to_pylist():
         text = texts[row].as_py()
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span(0 if with_names else 1))
             for kind, (pattern, min_chars) in KNOWN_SHAPES.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= min_chars

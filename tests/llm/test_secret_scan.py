@@ -27,7 +27,7 @@ PLANTED = [
 
 def known_spans(text: str | None) -> list[str]:
     assigned = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assigned, text or "", re.I | re.A) if len(m[2]) >= 12]
+    spans = [("assign", *m.span()) for m in re.finditer(assigned, text or "", re.I | re.A) if len(m[2]) >= 12]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 18]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 16]
     return [f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1])]
@@ -47,6 +47,14 @@ def test_the_query_finds_the_known_shapes_and_leaves_prose_alone(spark, sample_d
         assert all(row[f"n_{kind}"] == expected.count(kind) for kind in ("assign", "access", "hex"))
 
 
+def test_the_query_spans_a_whole_assignment_and_measures_only_its_value(spark, tmp_path):
+    texts = ['é token = "0123456789abcdef"', "password=eleven.char"]
+    found = queries.secret_spans(spark, corpus.write_documents(spark, tmp_path, numbered(texts)))
+    expected = ["assign:2:27,hex:11:27", ""]
+    assert column(found, "spans", "doc_id") == expected
+    assert column(found, "base_sha256", "doc_id") == [hashlib.sha256(spans.encode()).hexdigest() for spans in expected]
+
+
 def test_random_strings_of_no_known_shape_are_exposed(spark, rank_vocabulary):
     alphabets = [
         string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits, string.ascii_letters
