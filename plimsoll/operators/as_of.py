@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plimsoll.functions.columns import named
 from plimsoll.operators.slices import SLICE, Slices
+from plimsoll.settings import MAX_SORTED_ROWS_PER_TASK
 
 
 def as_of_join(probes: DataFrame, history: DataFrame, probe_id: str = "msg_id") -> DataFrame:
@@ -13,7 +14,7 @@ def as_of_join(probes: DataFrame, history: DataFrame, probe_id: str = "msg_id")
     The struct `earlier` is the latest row at or before it, and `later` the earliest at or after it.
     They may be any time away, and ties go to the greatest `msg_id`. Both sides are sorted into one
     sequence, so the work grows with their sum and not with their product. Spark computes only the
-    direction that is used.
+    direction that is used. More rows take more tasks, so a task's memory does not grow with them.
     """
     known = history.select(
         "mmsi",
@@ -22,7 +23,8 @@ def as_of_join(probes: DataFrame, history: DataFrame, probe_id: str = "msg_id")
     )
     marked = probes.withColumns({"_is_probe": F.lit(True), "_id": F.col(probe_id)})
     events = marked.unionByName(known, allowMissingColumns=True)
-    slices = Slices.plan(events, ["mmsi"], ["micros", "_is_probe", "_id"], identity=["_id"])
+    limit = MAX_SORTED_ROWS_PER_TASK.get(probes.sparkSession)
+    slices = Slices.plan(events, ["mmsi"], ["micros", "_is_probe", "_id"], identity=["_id"], rows_per_task=limit)
     sliced = slices.assign(events)
     if slices.cuts:
         sliced = sliced.unionByName(_nearest_outside(known, slices), allowMissingColumns=True)
@@ -32,7 +34,8 @@ def as_of_join(probes: DataFrame, history: DataFrame, probe_id: str = "msg_id")
         return F.last("_known", ignorenulls=True).over(sequence.rowsBetween(Window.unboundedPreceding, -1))
 
     return (
-        sliced.withColumns({"earlier": last_known(F.asc("micros")), "later": last_known(F.desc("micros"))})
+        slices.spread(sliced)
+        .withColumns({"earlier": last_known(F.asc("micros")), "later": last_known(F.desc("micros"))})
         .where("_is_probe")
         .drop("_is_probe", "_id", "_known", SLICE)
     )

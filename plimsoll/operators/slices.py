@@ -2,12 +2,13 @@
 
 A plain window gives each group to one task, and one vessel id can hold a third of a feed.
 `Slices` cuts such groups into consecutive ranges of about equal size, so that a window can run per
-slice. The number of cuts follows the number of shuffle partitions and not the data.
+slice. The number of cuts follows the number of partitions and not the data.
 
 A sample decides only where the cuts go. Results are exact, and the same for any sample.
 """
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -32,7 +33,7 @@ class Slices:
     """Where to cut rows that are grouped by `keys` and ascending by `order`, nulls first.
 
     A cut holds the `keys` and `order` of the row with which a slice starts. `large_groups` are the
-    hashes of the groups that have cuts.
+    hashes of the groups that have cuts. `n_tasks` is how many tasks the rows fill, if planned for a limit.
     """
 
     keys: Sequence[str]
@@ -40,6 +41,7 @@ class Slices:
     cut_type: StructType
     cuts: list[dict]
     large_groups: list[int]
+    n_tasks: int = 1
 
     @classmethod
     def plan(
@@ -49,18 +51,21 @@ class Slices:
         order: Sequence[str],
         identity: Sequence[str] = (),
         n_rows: int | None = None,
+        rows_per_task: int | None = None,
     ) -> "Slices":
         """Find the large groups and where to cut them.
 
         Rows that tie in `order` stay in one slice, so it should tell a group's rows apart. If some
         plain columns do that alone, name them as `identity`: the sample is then drawn right at the
         scan, before anything is computed. A known, small `n_rows` spares the sample altogether.
+        With `rows_per_task`, the slices are fine enough for `spread` to give a task about so many rows.
         """
         cut_type = StructType([rows.schema[name] for name in (*keys, *order)]).toNullable()
         is_small = n_rows is not None and n_rows < 2 * MIN_SLICE_ROWS.get(rows.sparkSession)
-        by_group = [] if is_small else _choose_cuts(rows, keys, order, identity or cut_type.names)
+        identity = identity or cut_type.names
+        by_group, n_tasks = ([], 1) if is_small else _choose_cuts(rows, keys, order, identity, rows_per_task)
         cuts = [cut for group in by_group for cut in json.loads(group.cuts)]
-        return cls(keys, order, cut_type, cuts, [group.hash for group in by_group])
+        return cls(keys, order, cut_type, cuts, [group.hash for group in by_group], n_tasks)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column `SLICE`: in a large group the number of cuts at or before the row, elsewhere 0."""
@@ -72,6 +77,15 @@ class Slices:
             searched = searched.withColumn(SLICE, F.when(self.cut(further - 1) <= point, further).otherwise(found))
         return searched.drop("_point").withColumn(SLICE, evaluated_once(F.zeroifnull(found)))
 
+    def spread(self, assigned: DataFrame) -> DataFrame:
+        """Partition rows by `keys` and `SLICE` over at least `n_tasks`, which spares a window its own shuffle.
+
+        Adaptive execution never adds partitions for a window, and merges them by their compressed size.
+        """
+        if self.n_tasks == 1:
+            return assigned
+        return assigned.repartition(_partition_count(assigned.sparkSession, self.n_tasks), *self.keys, SLICE)
+
     def cut(self, number: Column) -> Column:
         """The cut that ends the slice of this number; null if there is none."""
         return F.get(self._sorted_cuts, number)
@@ -118,18 +132,24 @@ class Slices:
         return F.sort_array(F.from_json(F.lit(json.dumps(self.cuts)), ArrayType(self.cut_type)))
 
 
-def slice_count(spark: SparkSession) -> int:
+def slice_count(spark: SparkSession, n_tasks: int = 1) -> int:
     """Into how many slices a large table is cut: several per shuffle partition, so that hashing balances them."""
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = _partition_count(spark, n_tasks)
     return min(_SLICES_PER_PARTITION * n_partitions, max(n_partitions, _ENOUGH_SLICES))
 
 
+def _partition_count(spark: SparkSession, n_tasks: int) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_tasks)
+
+
 def _group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], identity: Sequence[str]) -> list:
-    """The `hash` and, as JSON, the `cuts` of each group that fills at least two slices."""
+def _choose_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], identity: Sequence[str], rows_per_task: int | None
+) -> tuple[list, int]:
+    """The `hash` and, as JSON, the `cuts` of each group that fills at least two slices, and the tasks all rows fill."""
     spark = rows.sparkSession
     slice_rows = MIN_SLICE_ROWS.get(spark)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -138,15 +158,17 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ide
     try:
         n_sampled = sample.count()
         if n_sampled < 2 * stride:
-            return []
+            return [], 1
+        n_tasks = math.ceil(n_sampled * slice_rows / stride / rows_per_task) if rows_per_task else 1
         cuts = F.filter("points", lambda _, place: (place > 0) & (place % stride == 0))
-        return (
-            sample.sample(min(1.0, stride * slice_count(spark) / n_sampled), seed=0)
+        by_group = (
+            sample.sample(min(1.0, stride * slice_count(spark, n_tasks) / n_sampled), seed=0)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list(F.struct(*keys, *order))).alias("points"))
             .where(F.size("points") >= 2 * stride)
             .select(_group_hash(keys).alias("hash"), F.to_json(cuts).alias("cuts"))
             .collect()
         )
+        return by_group, n_tasks
     finally:
         sample.unpersist()

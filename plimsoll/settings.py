@@ -25,6 +25,9 @@ SPLIT_BYTES = Setting("spark.plimsoll.splitBytes", 16 << 20)
 # A group that must be put in order is not cut into slices of fewer rows than this.
 MIN_SLICE_ROWS = Setting("spark.plimsoll.minSliceRows", 8192)
 
+# An as-of join takes more tasks than there are shuffle partitions if each would sort more rows than this on average.
+MAX_SORTED_ROWS_PER_TASK = Setting("spark.plimsoll.maxSortedRowsPerTask", 250_000)
+
 # A graph is contracted in parallel until it has no more edges than this.
 MAX_EDGES_PER_TASK = Setting("spark.plimsoll.maxEdgesPerTask", 500_000)
 

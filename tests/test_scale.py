@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from plimsoll import settings
 from plimsoll.operators import series
+from plimsoll.operators.as_of import as_of_join
 from plimsoll.operators.interpolation import interpolate
 from plimsoll.operators.joins import balanced_lookup
 from plimsoll.operators.slices import SLICE, Slices
@@ -43,6 +44,16 @@ def test_no_slice_holds_a_large_share_of_the_rows(spark, keys, hot_micros):
     assert largest_group(Slices.plan(rows, keys, ["micros", "msg_id"]).assign(rows), *keys, SLICE) < N_ROWS / 12
 
 
+def test_an_as_of_join_takes_more_tasks_for_more_rows(spark):
+    rows, limit = skewed_feed(spark, "id"), N_ROWS // 20
+    with overriding(spark, {"spark.plimsoll.maxSortedRowsPerTask": str(limit), "spark.sql.shuffle.partitions": "1"}):
+        joined = as_of_join(rows.where("msg_id % 7 = 0"), rows)
+        joined = materialize(joined.withColumn("task", F.spark_partition_id()))
+    n_probes = len(range(0, N_ROWS, 7))
+    assert joined.count() == joined.where("earlier.msg_id = msg_id AND later.msg_id = msg_id").count() == n_probes
+    assert largest_group(joined, "task") < n_probes / 8
+
+
 def test_a_flood_of_copies_is_dropped_before_the_shuffle(spark):
     track = series.overlapping_slices(skewed_feed(spark, "0"))
     hot = track.agg(F.collect_set(F.when(F.col("mmsi") == "hot", F.col("msg_id"))))
