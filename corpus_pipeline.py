@@ -62,7 +62,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Its `ids` are padded with the end id. `lengths`, `doc_ids` and `starts` describe its pieces in order.
     """
     vocabulary = Vocabulary(spark, queries.PACKING_VOCABULARY, by_word=True)
-    placed = packing.place_pieces(packing.cut_pieces(docs, vocabulary, queries.WINDOW, queries.END_ID), queries.WINDOW)
+    pieces = packing.cut_pieces(docs, vocabulary, queries.WINDOW, queries.END_ID, compress=True)
+    placed = packing.place_pieces(pieces, queries.WINDOW)
     return packing.assemble_sequences(placed, queries.WINDOW, queries.END_ID, doc_ids="doc_id", starts="start")
 
 

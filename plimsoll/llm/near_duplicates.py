@@ -23,7 +23,7 @@ from plimsoll.llm.texts import one_text_each, portionwise
 from plimsoll.operators.components import with_components
 from plimsoll.operators.joins import lookup, matching, measured_broadcasts, without
 from plimsoll.settings import Setting
-from plimsoll.workspace import materialize, materialize_counted
+from plimsoll.workspace import materialize, materialize_counted, materialize_result
 
 # A tile is two blocks of nodes, each with about this many shingles and registers in all.
 BLOCK_SIZE = Setting("spark.plimsoll.llm.blockSize", 1 << 18)
@@ -47,7 +47,9 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group of `group_near_duplicates`: that with the smallest id, once even if it is repeated."""
-    firsts = materialize(_documents_with_firsts(docs, similarity).where("key = first.key").select("key"))
+    firsts = materialize_result(
+        docs.sparkSession, lambda: _documents_with_firsts(docs, similarity).where("key = first.key").select("key")
+    )
     distinct = set_aside(docs, key=document_key()).dropDuplicates(["key"])
     # The rows are shuffled by their key already, so a broadcast of the keys would save nothing.
     return restore(distinct.join(firsts.hint("merge"), "key", "left_semi"), docs)

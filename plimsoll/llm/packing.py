@@ -10,29 +10,35 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plimsoll.llm.frames import restore, set_aside
 from plimsoll.llm.ordering import store_with_spread_keys, with_prefix_sum
 from plimsoll.llm.packing_plan import Pattern, plan_sequences
-from plimsoll.llm.texts import places, portion_bounds
+from plimsoll.llm.texts import PORTION_BYTES, places, portion_bounds
 from plimsoll.llm.vocabulary import ENCODING_BYTES, Vocabulary
 
 _ID = np.dtype("<u4")
+_HALF_ID = np.dtype("<u2")
 _SLOTS = pa.schema({name: pa.int64() for name in ("length", "first_rank", "repeats", "first_sequence", "offset")})
 
 
-def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int, end_id: int) -> DataFrame:
+def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int, end_id: int, compress: bool = False) -> DataFrame:
     """Encode each whole text, append `end_id`, and cut the ids into full windows and a remainder.
 
     A piece has `doc_id`, `start` (the document's ids before it), `length`, `doc_tokens` and `ids`,
     as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Every row
     is a document of its own, even if its id is null or it is repeated. Other columns are not read.
+
+    With `compress`, a piece has `compressed_ids` instead of `ids`. They take much less disk on their
+    way to `assemble_sequences`, which makes the same sequences of them.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return texts.mapInArrow(partial(_pieces, vocabulary, window, end_id), schema)
+    pieces = texts.mapInArrow(partial(_pieces, vocabulary, window, end_id, compress), schema)
+    return pieces.withColumnRenamed("ids", "compressed_ids") if compress else pieces
 
 
 def place_pieces(pieces: DataFrame, window: int) -> DataFrame:
@@ -64,15 +70,19 @@ def assemble_sequences(placed: DataFrame, window: int, pad_id: int, **listed: st
     `listed` names further lists like `lengths`, each with the column of the pieces that fills it.
     """
     listed = {"lengths": "length", **listed}
-    pieces = F.sort_array(F.collect_list(F.struct(*dict.fromkeys(["offset", *listed.values(), "ids"]))))
-    joined = F.aggregate(pieces["ids"], F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    padded = F.call_function("rpad", joined, F.lit(window * _ID.itemsize), F.lit(np.array(pad_id, _ID).tobytes()))
+    carried = "ids" if "ids" in placed.columns else "compressed_ids"
+    pieces = F.sort_array(F.collect_list(F.struct(*dict.fromkeys(["offset", *listed.values(), carried]))))
     lists = (pieces[column].alias(name) for name, column in listed.items())
-    return placed.groupBy("sequence_id").agg(padded.alias("ids"), *lists)
+    gathered = placed.groupBy("sequence_id").agg(pieces[carried].alias("ids"), *lists)
+    if carried != "ids":
+        gathered = gathered.mapInArrow(partial(_expanded, window), gathered.schema)
+    joined = F.aggregate("ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    padded = F.call_function("rpad", joined, F.lit(window * _ID.itemsize), F.lit(np.array(pad_id, _ID).tobytes()))
+    return gathered.withColumn("ids", padded)
 
 
 def _pieces(
-    vocabulary: Vocabulary, window: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    vocabulary: Vocabulary, window: int, end_id: int, compress: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last in portion_bounds(batch["text"], ENCODING_BYTES):
@@ -82,17 +92,39 @@ def _pieces(
             n_pieces = -(-doc_tokens // window)
             owners, starts = np.repeat(np.arange(len(encoded)), n_pieces), window * places(n_pieces)
             lengths = np.minimum(window, doc_tokens[owners] - starts)
+            pieces = np.split(ids, np.cumsum(lengths)[:-1])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(first + owners),
                     "start": starts,
                     "length": lengths,
                     "doc_tokens": doc_tokens[owners],
-                    "ids": [piece.tobytes() for piece in np.split(ids, np.cumsum(lengths)[:-1])],
+                    "ids": _compressed(pieces) if compress else [piece.tobytes() for piece in pieces],
                 }
             )
 
 
+def _compressed(pieces: list[np.ndarray]) -> list[bytes]:
+    """The upper halves of the ids are mostly zero, and cost nearly nothing once they lie together."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [compress(piece.view(_HALF_ID).reshape(-1, 2).T.tobytes()) for piece in pieces]
+
+
+def _expanded(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Undo `_compressed` for the pieces that each sequence lists in `ids`, a few sequences at a time."""
+    decompress, n_rows = zstandard.ZstdDecompressor().decompress, max(1, PORTION_BYTES // (window * _ID.itemsize))
+
+    def plain(piece: bytes) -> bytes:
+        return np.frombuffer(decompress(piece), _HALF_ID).reshape(2, -1).T.tobytes()
+
+    for batch in batches:
+        place, field = batch.schema.get_field_index("ids"), batch.field("ids")
+        for first in range(0, len(batch), n_rows):
+            some = batch.slice(first, n_rows)
+            ids = pa.array([list(map(plain, pieces)) for pieces in some["ids"].to_pylist()], field.type)
+            yield some.set_column(place, field, ids)
+
+
 def _slots(patterns: list[Pattern]) -> pa.Table:
     """A row for each place in each pattern, with the ranks of the pieces that take it."""
     slots, n_placed, n_sequences = [], Counter(), 0

@@ -10,7 +10,8 @@ from plimsoll.llm import hyperminhash, queries, queries_sql
 from plimsoll.llm.near_duplicates import BLOCK_SIZE, drop_near_duplicates, group_near_duplicates
 from plimsoll.llm.shingles import Similarity
 from plimsoll.settings import overriding
-from plimsoll.workspace import materialize
+from plimsoll.sources import files
+from plimsoll.workspace import materialize, scratch, scratch_scope
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, numbered, prose
 from tests.support.frames import assert_same_rows, records
@@ -85,6 +86,13 @@ def test_grouping_broadcasts_nothing_on_an_estimate_and_restores_the_limits(spar
     assert [spark.conf.get(limit) for limit in limits] == before
 
 
+def test_dropping_copies_frees_its_working_tables(spark):
+    with scratch_scope(spark):
+        kept = drop_near_duplicates(documents(spark, numbered([prose(0, 30)] * 2)))
+        assert len(list(files.folder_names(scratch(spark, "rows").rpartition("/")[0]))) == 1
+        assert [row["doc_id"] for row in records(kept)] == [0]
+
+
 def test_an_empty_table(spark):
     assert group_near_duplicates(documents(spark, [])).count() == 0
 

@@ -69,6 +69,18 @@ def test_odd_documents_come_back_out_of_the_sequences(spark, byte_vocabulary):
     )
 
 
+def test_compressed_pieces_are_smaller_and_make_the_same_sequences(spark, byte_vocabulary):
+    docs = documents(spark, corpus.numbered([*corpus.ODD_TEXTS, corpus.prose(1, 100_000)]))
+    plain, compressed = (packing.cut_pieces(docs, byte_vocabulary, 1024, 70_000, flag) for flag in (False, True))
+    n_bytes = sum(len(row["ids"]) for row in records(plain))
+    assert sum(len(row["compressed_ids"]) for row in records(compressed)) < 0.4 * n_bytes
+
+    def sequences(pieces):
+        return packing.assemble_sequences(packing.place_pieces(pieces, 1024), 1024, pad_id=70_001, doc_ids="doc_id")
+
+    assert_same_rows(sequences(compressed), sequences(plain))
+
+
 def test_a_hot_length_is_placed_alike_in_any_layout(spark):
     pieces = spark.range(9000).selectExpr("id AS doc_id", "0L AS start", "IF(id % 3 = 0, 7L, 1 + id % 61) AS length")
     placed = records(packing.place_pieces(pieces, 64))
