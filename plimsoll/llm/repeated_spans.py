unrepeated_texts: find repeats in one shuffle of the spans

Symptom: unrepeated_texts shuffled about ten times as much as it read.
Evidence: On 0.10 GB it shuffled 1,039 MB, some 810 of them span rows, which were counted, joined to the counts, reduced to first occurrences and joined again; a copied passage added a row for every word.
Fix: Repeats within a portion of texts are settled where they are hashed, and the other spans are ranked after a single shuffle; windows go through it in blocks, and singly only where different blocks share an anchor. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1047 -> 626 s, shuffle 4.32 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 2.43 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 7626 -> 3703 s, shuffle 61.73 -> 30.40 GB, spill 0.00 -> 0.00 GB, read 51.82 -> 24.28 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 973 -> 235 MB; with hot keys, at 0.6 GB of input CPU 609 -> 366 s, shuffle 1.23 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 0.72 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 271 -> 101 MB.

@@ -1,20 +1,24 @@
 """Remove passages that were seen before, by hashing every run of a few sentences and every long window of words.
 
-Repeats are found by hashes and offsets. The first occurrence of each span comes from an
-aggregate, so a passage that is in a third of all documents is never gathered in one task.
-
-There is a window for every word, so those that cannot recur are ruled out first. A window's anchor
-is the least hash among its runs of half its length. Neighbours mostly share one, and equal windows
-always have equal ones, so no repeat is lost by looking only where an anchor recurs.
+Repeats are found by hashes and offsets, in one shuffle of the spans. Those within a portion of
+texts are settled before it, so a passage that is in a third of all documents sends its task one
+row per portion, of the thousands of rows that a portion has.
+
+There is a window for every word, so most are settled in blocks first. A window's anchor is the
+least hash among its runs of half its length, and a block is the neighbouring windows that share
+one. A block with the same words as an earlier one is a repeat as a whole. Equal windows always have
+equal anchors, so single windows need comparing only where different blocks have the same anchor.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plimsoll.llm.frames import restore, set_aside
@@ -23,7 +27,7 @@ from plimsoll.operators.joins import lookup
 from plimsoll.workspace import materialize, materialize_result
 
 _DOCUMENT = ["doc_id", "text_hash"]
-_SPAN = "doc_id bigint, text_hash bigint, span bigint, start int, n_bytes int"
+_SPAN = "doc_id bigint, text_hash bigint, span bigint, anchor bigint, start int, n_bytes int"
 _STOPS = list(b".!?")
 _CLOSERS = list(b"\"')]")
 
@@ -47,8 +51,14 @@ _TEXT_WITHIN = """
         'origin', span.start, 'text', string(substring(bytes, span.start + 1, span.end - span.start)))))[0])
 """
 
-# Of each run of words: its hash, the number of its first word, and that of the word after its last.
-Runs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+class Runs(NamedTuple):
+    """Of each run of words: its hash, the number of its first word, that of the word after its last, and any anchor."""
+
+    hashes: np.ndarray
+    firsts: np.ndarray
+    ends: np.ndarray
+    anchors: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
@@ -78,24 +88,26 @@ class SpanShape:
         sentences = hash_runs(words.hashes(), bounds[:-1], np.diff(bounds))
         firsts, ends = self._runs(bounds)
         firsts, ends = firsts[ends < len(bounds)], ends[ends < len(bounds)]
-        return hash_runs(sentences, firsts, ends - firsts), bounds[firsts], bounds[ends]
+        return Runs(hash_runs(sentences, firsts, ends - firsts), bounds[firsts], bounds[ends])
 
     def windows(self, words: Words) -> Runs:
         """The window that starts with each word."""
         hashes = _sliding_hashes(words.hashes(), self.window_words)
         firsts = np.arange(len(hashes))
-        return hashes, firsts, firsts + self.window_words
+        return Runs(hashes, firsts, firsts + self.window_words)
 
     def anchors(self, words: Words) -> Runs:
-        """Each occurrence of an anchor, with the words of all the windows that share it."""
+        """The block of each occurrence of an anchor: the words of all the windows that share it."""
         anchor_words = (self.window_words + 1) // 2
         hashes = _sliding_hashes(words.hashes(), anchor_words)
         places = _sliding_argmin(hashes, self.window_words - anchor_words + 1)
         text_ends = np.repeat(words.bounds[1:], np.diff(words.bounds))[: len(places)]
         firsts = np.flatnonzero(np.arange(len(places)) + self.window_words <= text_ends)
         places = places[firsts]
-        opens, closes = np.diff(places, prepend=-1) != 0, np.diff(places, append=-1) != 0
-        return hashes[places[opens]], firsts[opens], firsts[closes] + self.window_words
+        opens, closes = np.flatnonzero(np.diff(places, prepend=-1)), np.flatnonzero(np.diff(places, append=-1))
+        both_halves = mix(hashes[firsts]) + hashes[firsts + self.window_words - anchor_words]
+        blocks = hash_runs(both_halves, opens, closes + 1 - opens)
+        return Runs(blocks, firsts[opens], firsts[closes] + self.window_words, hashes[places[opens]])
 
     def _runs(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first sentence of every span and the one after its last, regardless of where texts end."""
@@ -126,10 +138,12 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     """
     text_hash = F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("bigint"), text_hash.alias("text_hash"), F.lit(0).alias("origin"), "text")
-    windows = materialize_result(docs.sparkSession, lambda: _later(_spans(_anchored(texts, shape), shape.windows)))
+    blocks = materialize_result(docs.sparkSession, lambda: _blocks(texts, shape))
+    copies, in_doubt = (blocks.where(condition).drop("is_repeat") for condition in ("is_repeat", "NOT is_repeat"))
+    windows = materialize_result(docs.sparkSession, lambda: _later(_spans(_anchored(texts, in_doubt), shape.windows)))
     sentences = materialize_result(docs.sparkSession, lambda: _later(_spans(texts, shape.sentence_runs)))
-    both = windows.union(sentences).select(*_DOCUMENT, F.inline("stretches"))
-    stretches = materialize(_merged(both).withColumnRenamed("stretches", "removed"))
+    repeats = copies.union(windows).union(sentences).select(*_DOCUMENT, F.inline("stretches"))
+    stretches = materialize(_merged(repeats).withColumnRenamed("stretches", "removed"))
 
     cleaned = (
         lookup(set_aside(docs, doc_id=F.col("doc_id"), text_hash=text_hash), stretches, _DOCUMENT)
@@ -142,7 +156,9 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
 def _spans(texts: DataFrame, runs_of: Callable[[Words], Runs]) -> DataFrame:
     """Each run's document, hash and range of bytes, which includes the white space after it.
 
-    A text may be a part of its document, which begins at the byte `origin`.
+    A text may be a part of its document, which begins at the byte `origin`. `span` is null where
+    runs repeat earlier ones of their own portion. So is `anchor`, and also where two earlier
+    blocks of the portion have it, which is enough to tell all others that it is shared.
     """
     return texts.mapInArrow(partial(_located, runs_of), _SPAN)
 
@@ -150,52 +166,91 @@ def _spans(texts: DataFrame, runs_of: Callable[[Words], Runs]) -> DataFrame:
 def _located(runs_of: Callable[[Words], Runs], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end in portion_bounds(batch["text"]):
-            words = Words(batch["text"][start:end])
-            hashes, firsts, ends = runs_of(words)
+            portion = _in_order(batch[start:end])
+            words = Words(portion["text"])
+            hashes, firsts, ends = _settled(_within_texts(runs_of(words), words))
             owners = np.searchsorted(words.bounds, firsts, side="right") - 1
-            fits = ends <= words.bounds[owners + 1]
-            owners, first_word = owners[fits], words.starts[firsts[fits]]
-            next_word = np.append(words.starts, len(words.data))[ends[fits]]
-            origins = batch["origin"].to_numpy()[start + owners]
-            spans = {
-                "span": hashes[fits].view(np.int64),
+            first_word, next_word = words.starts[firsts], np.append(words.starts, len(words.data))[ends]
+            origins = portion["origin"].to_numpy()[owners]
+            ranges = {
                 "start": (origins + first_word - words.text_starts[owners]).astype(np.int32),
                 "n_bytes": (np.minimum(next_word, words.text_starts[owners + 1] - 1) - first_word).astype(np.int32),
             }
-            yield pa.record_batch({name: batch[name].take(start + owners) for name in _DOCUMENT} | spans)
+            yield pa.record_batch({name: portion[name].take(owners) for name in _DOCUMENT} | hashes | ranges)
+
+
+def _in_order(portion: pa.RecordBatch) -> pa.RecordBatch:
+    """Each text once, from the earliest to the latest."""
+    places = zip(*(portion[name].to_pylist() for name in (*_DOCUMENT, "origin")))
+    rows = {(place[0] is None, place): number for number, place in enumerate(places)}
+    return portion.take([rows[place] for place in sorted(rows)])
+
+
+def _within_texts(runs: Runs, words: Words) -> Runs:
+    """The runs that end in the text in which they begin."""
+    fits = runs.ends <= words.bounds[np.searchsorted(words.bounds, runs.firsts, side="right")]
+    return Runs(*(values[fits] for values in runs if values is not None))
+
 
+def _settled(runs: Runs) -> tuple[dict[str, pa.Array], np.ndarray, np.ndarray]:
+    """The `span` and `anchor`, first words and ends of a portion's runs. Repeats that overlap become one run."""
+    is_repeat = pd.Index(runs.hashes).duplicated()
+    opens = ~(is_repeat & np.roll(is_repeat, 1) & (runs.firsts < np.roll(runs.ends, 1)))
+    spans, anchors = pa.array(runs.hashes.view(np.int64), mask=is_repeat), pa.nulls(len(opens), pa.int64())
+    if runs.anchors is not None:
+        n_blocks = pd.Series(~is_repeat).groupby(runs.anchors, sort=False).cumsum().to_numpy()
+        anchors = pa.array(runs.anchors.view(np.int64), mask=is_repeat | (n_blocks > 2))
+    hashes = {"span": spans.filter(opens), "anchor": anchors.filter(opens)}
+    return hashes, runs.firsts[opens], runs.ends[np.roll(opens, -1)]
 
-def _anchored(texts: DataFrame, shape: SpanShape) -> DataFrame:
-    """The parts of the texts whose anchors recur, which hold every occurrence of every repeated window."""
-    stretches = materialize_result(texts.sparkSession, lambda: _merged(_recurring(_spans(texts, shape.anchors))))
+
+def _blocks(texts: DataFrame, shape: SpanShape) -> DataFrame:
+    """The `stretches` of each document that repeat whole blocks, with `is_repeat`, and without it those in doubt.
+
+    A block is in doubt if it is no repeat but a different one has its anchor. Such blocks hold
+    every other repeat of a window, and the first occurrence of that window.
+    """
+    blocks = _recurring(_spans(texts, shape.anchors), "anchor")
+    n_different = F.count_if(~F.col("is_repeat")).over(Window.partitionBy("anchor", "salt"))
+    blocks = blocks.withColumn("shares_anchor", F.isnull("anchor") | (n_different > 1))
+    return _merged(blocks.where("is_repeat OR shares_anchor"), "is_repeat")
+
+
+def _anchored(texts: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The parts of the texts within the `stretches` around shared anchors."""
     return lookup(texts, stretches, _DOCUMENT, "inner").select(*_DOCUMENT, F.expr(_TEXT_WITHIN))
 
 
 def _later(spans: DataFrame) -> DataFrame:
     """The `stretches` of each document that are covered by repeats of earlier spans."""
-    repeated = _recurring(spans)
-    place = F.struct(F.isnull("doc_id").alias("lacks_id"), *_DOCUMENT, "start")
-    firsts = repeated.groupBy("span").agg(F.min(place).alias("first"))
-    return _merged(lookup(repeated, firsts, ["span"]).where(place != F.col("first")))
+    return _merged(_recurring(spans, "span").where("is_repeat"))
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """The `stretches` of each document that its spans cover, even where one lies within another."""
-    ranges = F.collect_set(F.struct("start", "end"))
-    covered = spans.groupBy(*_DOCUMENT).agg(*(F.sort_array(ranges[side]).alias(side) for side in ("start", "end")))
+def _merged(spans: DataFrame, *kinds: str) -> DataFrame:
+    """The `stretches` of each document that its spans of each kind cover, even where one lies within another."""
+    keys, ranges = [*_DOCUMENT, *kinds], F.collect_set(F.struct("start", "end"))
+    covered = spans.groupBy(*keys).agg(*(F.sort_array(ranges[side]).alias(side) for side in ("start", "end")))
     covered = covered.withColumn("spans", F.arrays_zip("start", "end"))
-    return covered.select(*_DOCUMENT, F.expr(_MERGED_SPANS).alias("stretches"))
-
+    return covered.select(*keys, F.expr(_MERGED_SPANS).alias("stretches"))
 
-def _recurring(spans: DataFrame) -> DataFrame:
-    """The spans whose hash occurs more than once. Storing those hashes frees the count's shuffle before the join's."""
 
-    def find() -> DataFrame:
-        stored = materialize(spans)
-        hashes = materialize(stored.groupBy("span").count().where("count > 1").select("span"))
-        return lookup(stored, hashes, ["span"], "left_semi")
+def _recurring(spans: DataFrame, key: str) -> DataFrame:
+    """The spans whose `key` occurs more than once, with `is_repeat` on those that equal an earlier span.
 
-    return materialize_result(spans.sparkSession, find).withColumn("end", F.col("start") + F.col("n_bytes"))
+    A null key is known to recur, and its `salt` spreads such rows over the tasks. Both windows
+    follow one order, so they share a shuffle and a sort.
+    """
+    place = F.asc_nulls_last("doc_id"), "text_hash", "start"
+    same_key = Window.partitionBy(key, "salt").orderBy("span", *place)
+    same_span = Window.partitionBy(key, "salt", "span").orderBy(*place)
+    n_rows = F.count("*").over(same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (
+        spans.withColumn("salt", F.when(F.isnull(key), F.hash(*_DOCUMENT)))
+        .withColumn("recurs", F.isnull(key) | (n_rows > 1))
+        .where("recurs")
+        .withColumn("is_repeat", F.isnull("span") | (F.rank().over(same_span) > 1))
+        .withColumn("end", F.col("start") + F.col("n_bytes"))
+    )
 
 
 def _doublings(width: int) -> Iterator[int]:

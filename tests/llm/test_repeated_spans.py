@@ -4,7 +4,9 @@ import itertools
 import random
 import re
 
-from plimsoll.llm import queries
+import pytest
+
+from plimsoll.llm import queries, repeated_spans
 from plimsoll.llm.repeated_spans import SpanShape, remove_repeated_spans
 from tests.llm import corpus
 from tests.llm.corpus import documents, numbered, prose
@@ -141,6 +143,56 @@ def test_anchors_lose_no_window_of_excerpts_or_of_texts_that_repeat_themselves(s
     assert cleaned == cleaned_in_order(texts)
 
 
+@pytest.fixture
+def hashed(monkeypatch):
+    """The tables of spans that are made during a test, by the name of their kind."""
+    tables, spans_of = {}, repeated_spans._spans
+
+    def recording(texts, runs_of):
+        return tables.setdefault(runs_of.__name__, spans_of(texts, runs_of))
+
+    monkeypatch.setattr(repeated_spans, "_spans", recording)
+    return tables
+
+
+def test_each_kind_of_span_is_shuffled_once(spark, stored_plans):
+    remove_repeated_spans(documents(spark, numbered([prose(0, 80)] * 2)))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*\b(?:span|anchor)#", "".join(stored_plans))) == 3
+
+
+def test_single_windows_are_compared_only_at_the_ends_of_a_copied_passage(spark, hashed):
+    passage = prose(0, 5000)
+    texts = [f"So {passage} then.", f"Well now {passage} but no."]
+    docs = documents(spark, numbered(texts)).repartitionByRange(2, "doc_id")
+    assert column(remove_repeated_spans(docs), "text", "doc_id") == [texts[0], "Well now but no."]
+    assert hashed["windows"].count() < 200
+
+
+def test_a_passage_in_every_document_makes_no_large_group(spark, hashed):
+    texts = [f"{prose(seed, 30)} {prose(0, 90)} {prose(seed + 1000, 30)}" for seed in range(1, 300)]
+    docs = documents(spark, numbered(texts)).repartition(3)
+    assert column(remove_repeated_spans(docs), "text", "doc_id") == cleaned_in_order(texts)
+    for kind, key in (("anchors", "anchor"), ("windows", "span"), ("sentence_runs", "span")):
+        assert hashed[kind].dropna(subset=key).groupBy(key).count().where("count > 8").isEmpty()
+
+
+@pytest.mark.parametrize(("n_tasks", "window_words"), [(1, 51), (7, 51), (7, 8)])
+def test_null_and_repeated_rows_count_alike_in_any_order_and_task(spark, n_tasks, window_words):
+    draw, words, shape = random.Random(0), prose(0, 1500).split(), SpanShape(window_words=window_words)
+    excerpts = [" ".join(words[first : first + draw.randrange(30, 200)]) for first in draw.choices(range(1400), k=60)]
+    texts = [corpus.edited(text, seed, seed % 3) for seed, text in enumerate(excerpts)] + [None, "", "la " * 200]
+    rows = [{"doc_id": draw.choice([None, None, *range(-10, 10)]), "text": text} for text in texts + texts[::3]]
+    rows += rows[::2]
+    docs = documents(spark, draw.sample(rows, len(rows))).repartition(n_tasks).selectExpr("*", "text AS old")
+
+    distinct = docs.dropna(subset="text").selectExpr("doc_id IS NULL AS last", "doc_id", "xxhash64(text) AS h", "text")
+    in_order = [(row["doc_id"], row["text"]) for row in records(distinct.distinct().sort("last", "doc_id", "h"))]
+    expected = dict(zip(in_order, cleaned_in_order([text for _, text in in_order], shape=shape)))
+    found = records(remove_repeated_spans(docs, shape))
+    assert len(found) == len(rows)
+    assert [row["text"] for row in found] == [expected.get((row["doc_id"], row["old"])) for row in found]
+
+
 def test_odd_rows_and_clashing_names(spark):
     rows = corpus.odd_rows()
     found = corpus.undisturbed(
