voyage_log: scan the messages four times instead of nine

Symptom: voyage_log read about twelve rows for every message it was given.
Evidence: On 2 million messages it read 24.4 million rows in 57 stages; each windowed step sampled its input anew, the searches for shared ids and spikes shuffled the same fixes separately, and the draught lookup scanned all messages three times.
Fix: One scan stores the draught reports and the sample, and slices planned once from it serve all three windows along the tracks, so the two searches read one shuffle and the track is stored once instead of twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 992 -> 934 s, shuffle 3.02 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.37 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3649 -> 3535 s, shuffle 27.37 -> 24.79 GB, spill 0.00 -> 0.00 GB, read 25.43 -> 14.43 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1107 -> 921 s, shuffle 3.36 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.24 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -5,7 +5,8 @@ the one with the greatest `msg_id` counts. The structs `prev`, `this` and `next`
 neighbours and itself.
 
 A very busy id is cut into slices that overlap by one row. Any two neighbours then share exactly
-one slice, so a single shuffle serves however skewed the ids are.
+one slice, so a single shuffle serves however skewed the ids are. Planning the slices takes a scan,
+which a caller can spare by passing the `slices` of the same rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,6 +24,9 @@ from plimsoll.workspace import materialize
 # A longer silence means that reception was lost.
 MAX_GAP = 30 * MINUTE
 
+# The columns by which rows are sampled when slices are planned.
+IDENTITY = ["msg_id"]
+
 # The row at a cut has two copies: one closes the slice before it, the other opens the next.
 _BORDER = "_border"
 _CLOSES, _INSIDE, _OPENS = -1, 0, 1
@@ -44,10 +48,15 @@ def readings(messages: DataFrame) -> DataFrame:
     return timed(messages.where(known("draught")), "draught")
 
 
-def overlapping_slices(timed_rows: DataFrame) -> DataFrame:
+def plan_slices(timed_rows: DataFrame) -> Slices:
+    """Where to cut the series of busy ids. The row at each cut must be among the rows that are then sliced."""
+    slices = Slices.plan(timed_rows, ["mmsi"], ["micros", "msg_id"], identity=IDENTITY)
+    return replace(slices, cuts=list({(cut["mmsi"], cut["micros"]): cut for cut in slices.cuts}.values()))
+
+
+def overlapping_slices(timed_rows: DataFrame, slices: Slices | None = None) -> DataFrame:
     """The series with the column `SLICE`, partitioned and sorted by vessel and slice."""
-    slices = Slices.plan(timed_rows, ["mmsi"], ["micros", "msg_id"], identity=["msg_id"])
-    slices = replace(slices, cuts=list({(cut["mmsi"], cut["micros"]): cut for cut in slices.cuts}.values()))
+    slices = slices or plan_slices(timed_rows)
     number, mmsi, micros = F.col(SLICE), F.col("mmsi"), F.col("micros")
 
     def at_instant_of(cut: Column) -> Column:
@@ -75,15 +84,17 @@ def without_overlap(sliced: DataFrame) -> DataFrame:
     return sliced.where(F.col(_BORDER) != _CLOSES).drop(SLICE, _BORDER)
 
 
-def with_next(timed_rows: DataFrame, *columns: str) -> DataFrame:
+def with_next(timed_rows: DataFrame, *columns: str, slices: Slices | None = None) -> DataFrame:
     """The series with `micros` and `columns` in the structs `this` and `next`, which is null at the end."""
-    return without_overlap(_paired(timed_rows, columns)).drop("prev")
+    return without_overlap(_paired(timed_rows, columns, slices)).drop("prev")
 
 
-def where_neighbours(timed_rows: DataFrame, columns: Sequence[str], condition: Column) -> DataFrame:
+def where_neighbours(
+    timed_rows: DataFrame, columns: Sequence[str], condition: Column, slices: Slices | None = None
+) -> DataFrame:
     """The rows of the series for which a condition on `prev`, `this` and `next` holds."""
     return (
-        _paired(timed_rows, columns)
+        _paired(timed_rows, columns, slices)
         .where((F.col(_BORDER) != _INSIDE) | condition)
         .groupBy(*timed_rows.columns)
         .agg(*(F.max(side).alias(side) for side in ("prev", "this", "next")))
@@ -92,7 +103,11 @@ def where_neighbours(timed_rows: DataFrame, columns: Sequence[str], condition: C
 
 
 def summarize_runs(
-    timed_rows: DataFrame, columns: Sequence[str], continues: Column, **totals: tuple[Callable, Column]
+    timed_rows: DataFrame,
+    columns: Sequence[str],
+    continues: Column,
+    slices: Slices | None = None,
+    **totals: tuple[Callable, Column],
 ) -> DataFrame:
     """One row per run of a series, with `run_start`, `run_end`, `n_rows` and the `totals`.
 
@@ -103,7 +118,7 @@ def summarize_runs(
     border = F.col(_BORDER)
     totals = {"run_end": (F.max, F.col("micros")), "n_rows": (F.sum, (border != _OPENS).cast("int")), **totals}
     pieces = (
-        _with_run_start(timed_rows, columns, continues)
+        _with_run_start(timed_rows, columns, continues, slices)
         .groupBy("mmsi", SLICE, "run_start")
         .agg(
             F.when(F.every(border == _INSIDE), F.col("run_start")).alias("_uncut"),
@@ -145,17 +160,20 @@ def _along() -> WindowSpec:
     return Window.partitionBy("mmsi", SLICE).orderBy("micros", "msg_id")
 
 
-def _paired(timed_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _paired(timed_rows: DataFrame, columns: Sequence[str], slices: Slices | None) -> DataFrame:
     along = _along()
     return (
-        overlapping_slices(timed_rows)
+        overlapping_slices(timed_rows, slices)
         .withColumn("this", F.struct("micros", *columns))
         .withColumns({"prev": F.lag("this").over(along), "next": F.lead("this").over(along)})
     )
 
 
-def _with_run_start(timed_rows: DataFrame, columns: Sequence[str], continues: Column) -> DataFrame:
+def _with_run_start(
+    timed_rows: DataFrame, columns: Sequence[str], continues: Column, slices: Slices | None = None
+) -> DataFrame:
     """`run_start` is null where the run began in an earlier slice."""
     starts_run = (F.col(_BORDER) != _OPENS) & ~is_true(continues)
     so_far = _along().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _paired(timed_rows, columns).withColumn("run_start", F.max(F.when(starts_run, F.col("micros"))).over(so_far))
+    run_start = F.max(F.when(starts_run, F.col("micros"))).over(so_far)
+    return _paired(timed_rows, columns, slices).withColumn("run_start", run_start)

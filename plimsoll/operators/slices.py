@@ -10,7 +10,7 @@ A sample decides only where the cuts go. Results are exact, and the same for any
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 from plimsoll.functions.columns import evaluated_once
 from plimsoll.operators.joins import lookup
 from plimsoll.settings import MIN_SLICE_ROWS
+from plimsoll.workspace import materialize_measured
 
 SLICE = "_slice"
 
@@ -86,6 +87,13 @@ class Slices:
             return assigned
         return assigned.repartition(_partition_count(assigned.sparkSession, self.n_tasks), *self.keys, SLICE)
 
+    def store_subset(self, rows: DataFrame) -> tuple[DataFrame, "Slices"]:
+        """Store some of the rows that were planned for. Also return their slices: the cuts whose own rows remain."""
+        point = F.struct(*self.cut_type.names)
+        marked = self.assign(rows).withColumn("_cut", F.when(self.cut(F.col(SLICE) - 1) == point, F.to_json(point)))
+        stored, found = materialize_measured(marked.drop(SLICE), cuts=F.collect_set("_cut"))
+        return stored.drop("_cut"), replace(self, cuts=[json.loads(cut) for cut in found["cuts"]])
+
     def cut(self, number: Column) -> Column:
         """The cut that ends the slice of this number; null if there is none."""
         return F.get(self._sorted_cuts, number)
@@ -138,6 +146,12 @@ def slice_count(spark: SparkSession, n_tasks: int = 1) -> int:
     return min(_SLICES_PER_PARTITION * n_partitions, max(n_partitions, _ENOUGH_SLICES))
 
 
+def in_sample(spark: SparkSession, identity: Sequence[str]) -> Column:
+    """True for the rows that `Slices.plan` looks at. A table that holds these can stand in for all."""
+    slice_rows = MIN_SLICE_ROWS.get(spark)
+    return F.xxhash64(*identity) <= 2**64 * min(_SAMPLES_PER_SLICE, slice_rows) // slice_rows - 2**63 - 1
+
+
 def _partition_count(spark: SparkSession, n_tasks: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_tasks)
 
@@ -153,8 +167,7 @@ def _choose_cuts(
     spark = rows.sparkSession
     slice_rows = MIN_SLICE_ROWS.get(spark)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    is_sampled = F.xxhash64(*identity) <= 2**64 * stride // slice_rows - 2**63 - 1
-    sample = rows.where(is_sampled).select(*keys, *order).persist()
+    sample = rows.where(in_sample(spark, identity)).select(*keys, *order).persist()
     try:
         n_sampled = sample.count()
         if n_sampled < 2 * stride:

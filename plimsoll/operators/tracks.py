@@ -10,7 +10,17 @@ from plimsoll.functions.time import MINUTE, instant, utc_day
 from plimsoll.operators.as_of import as_of_join
 from plimsoll.operators.joins import without
 from plimsoll.operators.medians import lower_medians
-from plimsoll.operators.series import MAX_GAP, fixes, label_runs, readings, summarize_runs, where_neighbours, with_next
+from plimsoll.operators.series import (
+    MAX_GAP,
+    fixes,
+    label_runs,
+    plan_slices,
+    readings,
+    summarize_runs,
+    where_neighbours,
+    with_next,
+)
+from plimsoll.operators.slices import Slices
 from plimsoll.workspace import materialize
 
 IMPOSSIBLE_KMH = 100.0
@@ -25,11 +35,11 @@ def segments(messages: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     )
 
 
-def spikes(messages: DataFrame, max_kmh: float = IMPOSSIBLE_KMH) -> DataFrame:
+def spikes(messages: DataFrame, max_kmh: float = IMPOSSIBLE_KMH, slices: Slices | None = None) -> DataFrame:
     """Fixes reached and left impossibly fast, although their neighbours agree with each other."""
     kmh_in, kmh_out = speed_kmh("prev", "this"), speed_kmh("this", "next")
     is_spike = (kmh_in > max_kmh) & (kmh_out > max_kmh) & (speed_kmh("prev", "next") <= max_kmh)
-    return where_neighbours(fixes(messages), ["lat", "lon"], is_spike).select(
+    return where_neighbours(fixes(messages), ["lat", "lon"], is_spike, slices).select(
         "msg_id",
         "mmsi",
         F.timestamp_micros("micros").alias("event_time"),
@@ -38,10 +48,10 @@ def spikes(messages: DataFrame, max_kmh: float = IMPOSSIBLE_KMH) -> DataFrame:
     )
 
 
-def shared_identities(messages: DataFrame, max_kmh: float = IMPOSSIBLE_KMH) -> DataFrame:
+def shared_identities(messages: DataFrame, max_kmh: float = IMPOSSIBLE_KMH, slices: Slices | None = None) -> DataFrame:
     """Per vessel id, its legs and impossible jumps. It is `shared` with five jumps and over a tenth of the legs."""
     return (
-        with_next(fixes(messages), "lat", "lon")
+        with_next(fixes(messages), "lat", "lon", slices=slices)
         .where("next IS NOT NULL")
         .groupBy("mmsi")
         .agg(F.count("*").alias("n_legs"), F.count_if(speed_kmh("this", "next") > max_kmh).alias("n_jumps"))
@@ -49,11 +59,14 @@ def shared_identities(messages: DataFrame, max_kmh: float = IMPOSSIBLE_KMH) -> D
     )
 
 
-def trusted_fixes(messages: DataFrame, *columns: str) -> DataFrame:
-    """The fixes of the ids that are not shared, without their spikes."""
-    single = without(fixes(messages, *columns), shared_identities(messages).where("shared"), ["mmsi"])
+def trusted_fixes(messages: DataFrame, *columns: str, slices: Slices | None = None) -> DataFrame:
+    """The fixes of the ids that are not shared, without their spikes. `slices` are those of all fixes."""
+    # With the same slices, both searches read one shuffle of the fixes.
+    slices = slices or plan_slices(fixes(messages))
+    single = without(fixes(messages, *columns), shared_identities(messages, slices=slices).where("shared"), ["mmsi"])
+    spiked = spikes(messages, slices=slices).withColumn("micros", F.unix_micros("event_time"))
     # A spike goes with all the fixes of its instant, so that none that it superseded takes its place.
-    return without(single, spikes(messages).withColumn("micros", F.unix_micros("event_time")), ["mmsi", "micros"])
+    return without(single, spiked, ["mmsi", "micros"])
 
 
 def resample(messages: DataFrame, every: int = 10 * MINUTE, max_gap: int = MAX_GAP) -> DataFrame:

@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plimsoll.functions.columns import named
-from plimsoll.functions.fields import lying_still
+from plimsoll.functions.fields import known, lying_still
 from plimsoll.functions.geo import distance_km, grid_cell
 from plimsoll.functions.time import HOUR
 from plimsoll.operators.as_of import as_of_join
 from plimsoll.operators.interpolation import interpolate
 from plimsoll.operators.joins import lookup
 from plimsoll.operators.regions import HARBOUR_CELLS_PER_DEGREE, harbour_areas
-from plimsoll.operators.series import readings, summarize_runs
+from plimsoll.operators.series import IDENTITY, fixes, plan_slices, readings, summarize_runs
+from plimsoll.operators.slices import Slices, in_sample
 from plimsoll.operators.tracks import trusted_fixes
 from plimsoll.schema import WEATHER_PARAMETERS, pick
 from plimsoll.workspace import materialize
@@ -25,7 +26,10 @@ def voyage_log(messages: DataFrame, forecasts: DataFrame, max_gap: int = 6 * HOU
     Shared ids and position spikes are left out, and so is a passage with a silence above `max_gap`.
     The draught is the one last reported by the arrival. The weather is the mean over all fixes.
     """
-    track = interpolate(materialize(_fixes_with_berths(messages)), forecasts, _WEATHER, "micros")
+    extract = materialize(_draught_reports_and_sample(messages))
+    slices = plan_slices(fixes(extract))
+    berthed, slices = slices.store_subset(_fixes_with_berths(messages, slices))
+    track = interpolate(berthed, forecasts, _WEATHER, "micros")
     # A run is a berthed fix and the fixes at sea after it. The arrival is the fix that follows its last.
     totals = {
         "origin": (F.max, F.col("berth")),
@@ -36,11 +40,11 @@ def voyage_log(messages: DataFrame, forecasts: DataFrame, max_gap: int = 6 * HOU
     for name in _WEATHER:
         before_next = F.when(F.isnotnull("next"), F.col(name))
         totals |= {f"{name}_sum": (F.sum, before_next), f"{name}_count": (F.sum, F.when(F.isnotnull(before_next), 1))}
-    runs = summarize_runs(materialize(track), ["lat", "lon", "berth", *_WEATHER], F.isnull("berth"), **totals)
+    runs = summarize_runs(track, ["lat", "lon", "berth", *_WEATHER], F.isnull("berth"), slices, **totals)
 
     voyages = runs.where((F.col("origin") != F.col("arrival.berth")) & (F.col("longest_gap") <= max_gap))
     voyages = materialize(voyages.withColumn("micros", F.col("arrival.micros")))
-    return as_of_join(voyages, readings(messages), probe_id="run_start").select(
+    return as_of_join(voyages, readings(extract), probe_id="run_start").select(
         "mmsi",
         *named(departed_at=F.timestamp_micros("run_start"), arrived_at=F.timestamp_micros("micros")),
         *named(from_y=F.col("origin.area_y"), from_x=F.col("origin.area_x")),
@@ -52,9 +56,15 @@ def voyage_log(messages: DataFrame, forecasts: DataFrame, max_gap: int = 6 * HOU
     )
 
 
-def _fixes_with_berths(messages: DataFrame) -> DataFrame:
+def _draught_reports_and_sample(messages: DataFrame) -> DataFrame:
+    """What the passes for the draughts and for planning slices need of the messages, so that one scan serves them."""
+    is_needed = known("draught") | in_sample(messages.sparkSession, IDENTITY)
+    return messages.where(is_needed).select("msg_id", "mmsi", "timestamp", "lat", "lon", "draught")
+
+
+def _fixes_with_berths(messages: DataFrame, slices: Slices) -> DataFrame:
     """The fixes of single ships without their spikes. Those lying still in a harbour name it as `berth`."""
-    smooth = trusted_fixes(messages, "speed").select("*", *grid_cell(HARBOUR_CELLS_PER_DEGREE))
+    smooth = trusted_fixes(messages, "speed", slices=slices).select("*", *grid_cell(HARBOUR_CELLS_PER_DEGREE))
     in_cells = lookup(smooth, harbour_areas(messages), ["cell_y", "cell_x"])
     berth = F.when(lying_still() & F.isnotnull("area_y"), F.struct("area_y", "area_x"))
     return in_cells.select("msg_id", "mmsi", "micros", "lat", "lon", berth.alias("berth"))

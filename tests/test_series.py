@@ -45,6 +45,19 @@ def test_every_row_meets_its_true_neighbours(spark, rows):
     assert_same_rows(found.selectExpr("prev.msg_id AS before", "msg_id AS this", "next.msg_id AS after"), expected)
 
 
+def test_a_subset_meets_its_true_neighbours_though_rows_at_cuts_are_gone(spark, rows):
+    table = frame(spark, SCHEMA, rows)
+    planned = series.plan_slices(table)
+    gone = [cut["msg_id"] for cut in planned.cuts[::2]]
+    stored, slices = planned.store_subset(table.where(~F.col("msg_id").isin(gone)))
+    assert slices.cuts and sorted(slices.cuts, key=str) == sorted(planned.cuts[1::2], key=str)
+
+    ids = [[row["msg_id"] for row in track] for track in tracks([row for row in rows if row["msg_id"] not in gone])]
+    expected = [{"this": this, "after": after} for track in ids for this, after in zip(track, [*track[1:], None])]
+    found = series.with_next(stored, "msg_id", slices=slices)
+    assert_same_rows(found.selectExpr("msg_id AS this", "next.msg_id AS after"), expected)
+
+
 def test_runs_continue_across_cuts(spark, rows):
     runs = [list(run) for track in tracks(rows) for _, run in itertools.groupby(track, key=lambda row: row["level"])]
     table, continues = frame(spark, SCHEMA, rows), F.expr("level = prev.level")

@@ -5,6 +5,7 @@ import itertools
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from plimsoll.operators import lanes
@@ -12,12 +13,13 @@ from plimsoll.operators.regions import harbour_areas
 from plimsoll.operators.series import fixes
 from plimsoll.operators.shared_tracks import split_shared_tracks
 from plimsoll.operators.simplify import simplify
+from plimsoll.operators.voyages import voyage_log
 from plimsoll.plans import tracks
 from plimsoll.plans.terms_sql import HALF_HOUR, SERIES
 from plimsoll.settings import MIN_SLICE_ROWS, overriding
-from plimsoll.sources.tables import read_messages
+from plimsoll.sources.tables import SCHEMAS, read_messages
 from tests.conftest import TINY_LIMITS
-from tests.support.frames import assert_same_rows, column, message_frame, records, run_sql, stamp
+from tests.support.frames import assert_same_rows, column, frame, message_frame, records, run_sql, stamp
 
 DAY = 48 * HALF_HOUR
 
@@ -100,6 +102,33 @@ def voyage(mmsi: str, detour: float, eastward: bool, spike_at: int | None = None
     ]
 
 
+def test_the_voyage_log_reads_the_messages_four_times(spark, tiny_limits):
+    reports = [fix for number in range(4) for fix in voyage(f"ship {number}", 0, True)]
+    messages, n_read = message_frame(spark, reports), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    log = voyage_log(messages.mapInArrow(counted, messages.schema), frame(spark, SCHEMAS["weather_nodes"], []))
+    assert column(log, "n_fixes", "mmsi") == [42] * 4
+    assert n_read.value == 4 * len(reports)
+
+
+@pytest.mark.parametrize("slice_rows", [1, 8192], ids=["cuts at every fix", "no cuts"])
+def test_the_voyage_log_bears_spikes_nulls_and_repeated_rows(spark, slice_rows):
+    reports = voyage("laden", 0, True) + voyage("spiked", 0, False, spike_at=30)
+    reports += [fix | {missing: None} for fix in reports[:64:4] for missing in ("mmsi", "timestamp", "lat")]
+    draughts = [(stamp(-5), 4.0), (stamp(100), 9.5), (stamp(200), 0.0), (None, 7.0), (stamp(600), 3.0)]
+    reports += [{"mmsi": mmsi, "timestamp": at, "draught": deep} for mmsi in ("laden", None) for at, deep in draughts]
+    messages = message_frame(spark, [report | {"msg_id": number // 2} for number, report in enumerate(reports)] * 2)
+    with overriding(spark, {MIN_SLICE_ROWS.key: str(slice_rows), "spark.sql.shuffle.partitions": "32"}):
+        log = voyage_log(messages, frame(spark, SCHEMAS["weather_nodes"], []))
+        found = sorted(map(tuple, log.select("mmsi", "n_fixes", "draught", "mean_wind_speed").collect()))
+    assert found == [("laden", 42, 9.5, None), ("spiked", 41, None, None)]
+
+
 def test_the_lane_follows_the_usual_route_and_only_a_detour_leaves_it(spark):
     usual = [fix for number in range(8) for fix in voyage(f"usual {number}", 0, number % 2 == 0)]
     messages = message_frame(spark, usual + voyage("straight", -0.1, True) + voyage("spiked", 0, False, spike_at=30))
