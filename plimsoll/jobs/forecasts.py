reenrich_revised_weather: shuffle by day only if a task has many days

Symptom: reenrich_revised_weather shuffled about four times as much as it read.
Evidence: On 2 million messages it shuffled 299 MB, of which 229 gathered the enriched and the corrected rows by day though each task held only a few days.
Fix: Tasks write their own rows unless one could have more than spark.plimsoll.maxDaysPerTask days, which a scan of the dates tells beforehand. Joins and broadcasts are unchanged.
Effect: at 1 GB of input CPU 981 -> 965 s, shuffle 5.69 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 2.05 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 3074 -> 3293 s, shuffle 34.46 -> 21.59 GB, spill 0.00 -> 0.00 GB, read 10.42 -> 12.43 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 956 -> 924 s, shuffle 5.72 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 2.05 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -1,17 +1,19 @@
 """Keep the weather lookup table current, and correct enriched messages when forecasts are revised."""
 
 import datetime
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plimsoll.functions.columns import filter_barrier, is_true, named, quoted
-from plimsoll.functions.time import DAY, instant, utc_day
+from plimsoll.functions.time import DAY, instant, utc_day, written_date
 from plimsoll.operators.grid import NODE, STANDARD_GRID, Grid, current_nodes, is_usable, issues, node_rows
 from plimsoll.operators.interpolation import WeatherTiles, blend
 from plimsoll.operators.messages import POSITIONED, having
 from plimsoll.operators.weather_checks import as_bits, in_any_corner
 from plimsoll.schema import WEATHER_PARAMETERS
+from plimsoll.settings import MAX_DAYS_PER_TASK, overriding
 from plimsoll.sources.store import StoredTable
 from plimsoll.workspace import materialize_measured
 
@@ -65,12 +67,18 @@ def first_issues(forecasts: DataFrame) -> DataFrame:
 
 
 def store_enriched(messages: DataFrame, forecasts: DataFrame, folder: str, grid: Grid = STANDARD_GRID) -> None:
-    """Store the positioned messages with their `event_time` and weather, divided by day of sending."""
+    """Store the positioned messages with their `event_time` and weather, divided by day of sending.
+
+    Their dates are scanned first. If each task has few days it writes its own rows, with no shuffle by day.
+    """
     table = StoredTable(messages.sparkSession, folder, "day")
     timed = having(messages, POSITIONED).withColumn("event_time", instant())
     nodes = _record_applied(table, current_nodes(forecasts, WEATHER_PARAMETERS, grid))
-    enriched = WeatherTiles.of_nodes(nodes, grid).interpolate(timed, F.unix_micros("event_time"))
-    table.replace(table.gathered(enriched.withColumn("day", utc_day("event_time"))))
+    tiles = WeatherTiles.of_nodes(nodes, grid)
+    enriched = tiles.interpolate(timed, F.unix_micros("event_time")).withColumn("day", utc_day("event_time"))
+    gather = _most_days_per_task(timed, tiles) > MAX_DAYS_PER_TASK.get(table.spark)
+    with _writing_days(table.spark, gather):
+        table.replace(table.gathered(enriched) if gather else enriched)
 
 
 def apply_revisions(forecasts: DataFrame, folder: str, grid: Grid = STANDARD_GRID) -> DataFrame:
@@ -92,11 +100,30 @@ def apply_revisions(forecasts: DataFrame, folder: str, grid: Grid = STANDARD_GRI
         corrected[column] = F.when(is_revised, new).otherwise(old)
         changes.append(F.when(is_revised, F.struct(*named(parameter_name=F.lit(name), old_value=old, new_value=new))))
     _record_applied(table, nodes.drop("revised"))
-    table.replace_partitions(compared.withColumns(corrected).drop(*fresh), days)
+    gather = len(days) > MAX_DAYS_PER_TASK.get(table.spark)
+    with _writing_days(table.spark, gather):
+        table.replace_partitions(compared.withColumns(corrected).drop(*fresh), days, gather)
     # `stored` still reads the files of the earlier version, which an update leaves in place.
     return compared.select("msg_id", F.inline(F.array(*changes))).where("parameter_name IS NOT NULL")
 
 
+def _most_days_per_task(timed: DataFrame, tiles: WeatherTiles) -> int:
+    """How many days a task can have after the join with `tiles`. A shuffled join can give it any of them.
+
+    The dates are taken as written, which costs far less than reading the times.
+    """
+    task = F.spark_partition_id() if tiles.is_broadcast else F.lit(0)
+    days = timed.select(*named(task=task, day=written_date().try_cast("date"))).distinct()
+    return days.groupBy("task").count().agg(F.max("count")).first()[0] or 0
+
+
+def _writing_days(spark: SparkSession, is_gathered: bool) -> AbstractContextManager[None]:
+    """Unless the rows are gathered, let a task keep a file open for each day, or Spark would sort all its rows."""
+    # A zone can move a time to the day before or after its written date, and unreadable times have a file too.
+    n_files = 3 * MAX_DAYS_PER_TASK.get(spark) + 1
+    return overriding(spark, {} if is_gathered else {"spark.sql.maxConcurrentOutputFileWriters": str(n_files + 1)})
+
+
 def _applied(table: StoredTable) -> StoredTable:
     """The node values behind the messages' present version. An update is numbered for their next one.
 

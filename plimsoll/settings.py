@@ -37,6 +37,9 @@ MAX_FIXES_PER_TASK = Setting("spark.plimsoll.maxFixesPerTask", 200_000)
 # The weather grid or a table of vessels is broadcast if it takes no more memory than this, and shuffled otherwise.
 MAX_BROADCAST_BYTES = Setting("spark.plimsoll.maxBroadcastBytes", 128 << 20)
 
+# Enriched messages are gathered by day before writing only if a task could have rows of more days than this.
+MAX_DAYS_PER_TASK = Setting("spark.plimsoll.maxDaysPerTask", 16)
+
 
 @contextmanager
 def overriding(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:

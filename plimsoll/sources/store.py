@@ -85,11 +85,11 @@ class StoredTable:
         added = self._update(rows, state["folders"], state["notes"])
         return self._read(added, rows.schema), set(map(_partition, added))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Drop these partitions and add `rows`. The other partitions' files are not touched."""
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], gather: bool = True) -> None:
+        """Drop these partitions and add `rows`, by default `gathered`. The other partitions' files are not touched."""
         state = self._state()
         kept = [name for name in state["folders"] if _partition(name) not in partitions]
-        self._update(self.gathered(rows), kept, state["notes"])
+        self._update(self.gathered(rows) if gather else rows, kept, state["notes"])
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `rows` fall in as `combine(stored, rows)`. A new table takes `rows`."""

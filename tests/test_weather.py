@@ -15,7 +15,7 @@ from plimsoll.operators.interpolation import interpolate, interpolate_direction
 from plimsoll.plans import weather, weather_sql
 from plimsoll.plans.terms_sql import NODES, SERIES, SIX_HOURS
 from plimsoll.schema import WEATHER_PARAMETERS
-from plimsoll.settings import MAX_BROADCAST_BYTES, overriding
+from plimsoll.settings import MAX_BROADCAST_BYTES, MAX_DAYS_PER_TASK, overriding
 from plimsoll.sources.store import StoredTable
 from plimsoll.sources.tables import SCHEMAS, read_forecasts, read_messages
 from tests.support.frames import (
@@ -96,6 +96,61 @@ def test_a_value_that_comes_late_or_returns_to_an_earlier_one_is_corrected(spark
         assert column(StoredTable(spark, str(tmp_path)).read(), "temperature") == [issue[-1]]
 
 
+def temperatures(spark, revised_steps: list[int]):
+    """Forecasts of 280 at one place for ten days, and a second issue of 290 for some of the six-hour steps."""
+    issues = [(step, 0, 280.0) for step in range(40)] + [(step, 1, 290.0) for step in revised_steps]
+    rows = [("Temperature", at(360 * step), 0.0, 0.0, at(number), value) for step, number, value in issues]
+    return frame(spark, SCHEMAS["weather_nodes"], rows)
+
+
+@pytest.mark.parametrize(
+    ("layout", "broadcast_bytes", "revised_steps", "shuffled"),
+    [
+        ("timestamp", 1 << 20, [2], [False, False]),
+        ("mmsi", 1 << 20, [2, 6, 10, 14, 18], [True, True]),
+        ("timestamp", 0, [2], [True, False]),
+    ],
+    ids=["in order of time", "many days in a task", "shuffled by tile"],
+)
+def test_messages_are_shuffled_by_day_only_if_a_task_could_have_many_days(
+    spark, tmp_path, monkeypatch, layout, broadcast_bytes, revised_steps, shuffled
+):
+    plans, update = [], StoredTable._update
+
+    def noting_the_plan(table, rows, *arguments):
+        if table.partition_by:
+            plans.append(plan_of(rows))
+        return update(table, rows, *arguments)
+
+    monkeypatch.setattr(StoredTable, "_update", noting_the_plan)
+    reports = [{"mmsi": str(hour % 4), "timestamp": stamp(60 * hour), "lat": 0.0, "lon": 0.0} for hour in range(192)]
+    messages, issues = message_frame(spark, reports).repartitionByRange(4, layout), temperatures(spark, revised_steps)
+    with overriding(spark, {MAX_DAYS_PER_TASK.key: "4", MAX_BROADCAST_BYTES.key: str(broadcast_bytes)}):
+        forecasts.store_enriched(messages, forecasts.first_issues(issues), str(tmp_path))
+        assert forecasts.apply_revisions(issues, str(tmp_path)).count() == 11 * len(revised_steps)
+    assert ["hashpartitioning(day" in plan for plan in plans] == shuffled
+    assert len(StoredTable(spark, str(tmp_path)).read().inputFiles()) < 12
+
+
+@pytest.mark.parametrize("max_days", [0, 16], ids=["gathered", "written in place"])
+def test_a_revision_reaches_one_step_each_way_and_keeps_null_and_repeated_rows(spark, tmp_path, max_days):
+    times = [*map(stamp, (1080, 1260, 1440, 1620, 1800)), "2024-03-01T23:00:00-04:00", "soon"]
+    reports = [{"msg_id": number, "timestamp": time, "lat": 0.0, "lon": 0.0} for number, time in enumerate(times)]
+    reports += [reports[2], reports[2] | {"msg_id": None}]
+    reports += [reports[2] | {"msg_id": 7, key: None, "nil_keys": [key]} for key in ("timestamp", "lat")]
+    messages, issues = message_frame(spark, reports), temperatures(spark, [4])
+    with overriding(spark, {MAX_DAYS_PER_TASK.key: str(max_days)}):
+        forecasts.store_enriched(messages, forecasts.first_issues(issues), str(tmp_path))
+        changes = forecasts.apply_revisions(issues, str(tmp_path))
+        assert forecasts.apply_revisions(issues, str(tmp_path)).isEmpty()
+
+    expected = [(1, 285.0), (2, 290.0), (2, 290.0), (None, 290.0), (3, 285.0), (5, 285.0)]
+    assert_same_rows(changes.select("msg_id", "new_value"), frame(spark, "msg_id bigint, new_value double", expected))
+    compared = ["msg_id", "timestamp", *WEATHER_PARAMETERS]
+    stored = StoredTable(spark, str(tmp_path)).read()
+    assert_same_rows(stored.select(compared), interpolate(messages, issues).select(compared))
+
+
 def test_a_small_batch_reads_little_of_a_large_grid_and_is_not_shuffled(spark, sample_dir, monkeypatch):
     issues, scans = read_forecasts(spark, sample_dir), []
     messages = read_messages(spark, sample_dir).select("msg_id", "timestamp", "lat", "lon")
